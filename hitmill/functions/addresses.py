@@ -56,9 +56,13 @@ def client_ip(forwarded_for: Column, remote_addr: Column) -> Column:
 
 def address_key(text: Column) -> Column:
     """The key shared by all spellings of an address; null if it is invalid or has a scope."""
-    ipv4_key = F.concat(F.lit("4"), _ipv4_digits(text))
-    ipv6_key = F.concat(F.lit("6"), _ipv6_digits(text))
-    return F.lower(F.when(matches_whole(text, IPV4), ipv4_key).when(matches_whole(text, IPV6), ipv6_key))
+
+    def ipv6_key(spelling: Column) -> Column:
+        return F.when(matches_whole(spelling, IPV6), F.concat(F.lit("6"), _ipv6_digits(spelling)))
+
+    # A lambda is not inlined into generated code, which would grow too large for the JIT compiler.
+    otherwise_ipv6 = F.transform(F.array(text), ipv6_key)[0]
+    return F.lower(F.when(matches_whole(text, IPV4), F.concat(F.lit("4"), _ipv4_digits(text))).otherwise(otherwise_ipv6))
 
 
 def format_address_key(version: int, number: int) -> str:

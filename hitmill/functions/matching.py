@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitmill.functions.regexes import any_word_regex, jvm_regex, required_words, shortest_prefixes
+from hitmill.functions.regexes import jvm_regex, required_words, shortest_prefixes, word_finder
 
 Patterns = tuple[tuple[int, str], ...]
 
@@ -52,7 +52,7 @@ def matching_signatures(agent: Column, signatures: Patterns) -> Column:
     found = _ids_where([(rule_id, agent.rlike(regex)) for rule_id, regex in index.unindexed])
     if index.word_regex:
         by_word = F.from_json(F.lit(index.by_word), "map<string, array<struct<id: bigint, regex: string>>>")
-        words = F.array_distinct(F.regexp_extract_all(agent, F.lit(f"(?=({index.word_regex}))"), 1))
+        words = F.array_distinct(F.regexp_extract_all(agent, F.lit(index.word_regex), 1))
         candidates = F.flatten(F.transform(words, lambda word: by_word[word]))
         confirmed = F.filter(candidates, lambda candidate: F.rlike(agent, candidate["regex"]))
         found = F.concat(found, confirmed["id"])
@@ -78,7 +78,7 @@ def _index_signatures(signatures: Patterns) -> _SignatureIndex:
         for word in sorted({filed_under[word] for word in required[pattern]}):
             by_word[word].append({"id": rule_id, "regex": jvm_regex(pattern)})
     return _SignatureIndex(
-        word_regex=any_word_regex(sorted(by_word)) if by_word else "",
+        word_regex=word_finder(sorted(by_word)) if by_word else "",
         by_word=json.dumps(by_word),
         unindexed=tuple((rule_id, jvm_regex(pattern)) for rule_id, pattern in signatures if not required[pattern]),
     )

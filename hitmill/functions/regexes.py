@@ -22,7 +22,8 @@ _TOKEN = re.compile(
 _PYTHON_FLAGS = "(?dU)"
 
 # An alternation with more branches than this is divided into guarded groups of this size.
-_BRANCHES_PER_GUARD = 6
+_BRANCHES_PER_GUARD = 8
+_PREVIEW_LENGTH = 6
 
 
 def jvm_regex(pattern: str) -> str:
@@ -80,17 +81,23 @@ def shortest_prefixes(words: Iterable[str]) -> dict[str, str]:
     return prefixes
 
 
-def any_word_regex(words: Sequence[str]) -> str:
-    """A pattern for any of some sorted words, none of which starts with another.
+def word_finder(words: Sequence[str]) -> str:
+    """A pattern whose group 1 finds every occurrence of sorted words, none of which starts with another.
 
-    The JVM tries the branches of an alternation one by one at every position. Writing common
-    beginnings once, and guarding wide choices by their first letters, leaves a few tries per
-    position however many words there are.
+    The JVM tries the branches of an alternation one by one at every position. A cheap look at the
+    next few characters rules out most positions. For the others, writing common beginnings once
+    and guarding wide choices by their first letters leaves a few tries, however many words there are.
     """
+    columns = itertools.islice(zip(*words, strict=False), _PREVIEW_LENGTH)
+    preview = "".join(f"[{''.join(map(re.escape, sorted(set(column))))}]" for column in columns)
+    return f"(?={preview})(?=({_any_word(words)}))"
+
+
+def _any_word(words: Sequence[str]) -> str:
     if len(words) == 1:
         return re.escape(words[0])
     branches = [
-        (re.escape(initial), any_word_regex([word[1:] for word in group]))
+        (re.escape(initial), _any_word([word[1:] for word in group]))
         for initial, group in itertools.groupby(words, key=lambda word: word[0])
     ]
     return _choice(branches)

@@ -38,10 +38,10 @@ def uri_path(uri: Column) -> Column:
     """
     cleaned = F.regexp_replace(uri, r"[\t\r\n]", "")
     start = rf"\A[\x00-\x20]*+(?:{_SCHEME})?+"
-    has_bracket = uri.contains("[") | uri.contains("]")
-    bad_host = has_bracket & cleaned.rlike(rf"{start}//(?!{_BRACKETED_HOST})[^/?#]*[\[\]]")
+    bad_host = cleaned.rlike(rf"{start}//(?!{_BRACKETED_HOST})[^/?#]*[\[\]]")
     path = F.regexp_extract(cleaned, f"{start}(?://[^/?#]*+)?+((?:[^?#]*/)?+[^?#;]*+)", 1)
-    return F.when(~bad_host, path)
+    is_plain = uri.rlike(r"\A/(?!/)[^\t\r\n;?#]*+(?:[?#]|\z)")
+    return F.when(is_plain, page_of(uri)).when(~bad_host, path)
 
 
 def page_of(url: Column) -> Column:

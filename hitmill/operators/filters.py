@@ -1,9 +1,11 @@
 """The filter chain: which requests are tracked, and why the others are not.
 
 Every function takes *records*: rows with the 17 log fields, in which null is a missing key.
-The whole chain runs in the stage that reads them; it shuffles nothing.
+The whole chain runs in the stage that reads them; it shuffles nothing. Its larger expressions
+are built once per process, because a stream plans the chain again for every increment.
 """
 
+import functools
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 
@@ -27,11 +29,20 @@ _MATCHERS: Mapping[str, tuple[str, Callable[[Column, Patterns], Column]]] = {
 
 def with_request_parts(records: DataFrame) -> DataFrame:
     """Add what the rules look at: the repaired `uri`, its `url_path`, the `client_ip` and its `address` key."""
+    from_fields, from_parts = _request_parts()
+    return records.withColumns(from_fields).withColumns(from_parts)
+
+
+@functools.cache
+def _request_parts() -> tuple[dict[str, Column], dict[str, Column]]:
     client = client_ip(F.col("http_x_forwarded_for"), F.col("remote_addr"))
-    located = records.withColumns({"uri": repair_slashes(F.col("request_uri")), "client_ip": client})
-    return located.withColumns({"url_path": uri_path(F.col("uri")), "address": address_key(F.col("client_ip"))})
+    return (
+        {"uri": repair_slashes(F.col("request_uri")), "client_ip": client},
+        {"url_path": uri_path(F.col("uri")), "address": address_key(F.col("client_ip"))},
+    )
 
 
+@functools.lru_cache(maxsize=64)
 def matching_rules(kind: str, patterns: Patterns) -> Column:
     """The ids of all `path`, `extension` or `bot` rules that match a row of `with_request_parts`."""
     subject, matcher = _MATCHERS[kind]
@@ -98,9 +109,9 @@ def with_scoped_verdicts(records: DataFrame, rule_sets: Mapping[int, RuleSet], s
     for kind in _MATCHERS:
         rows = rows.withColumn(f"_{kind}_rule", F.when(undecided, _first_rule(kind, rule_sets, scope)))
         undecided &= F.col(f"_{kind}_rule").isNull()
-    has_networks = scope.isin([key for key, patterns in networks.items() if patterns])
-    decided = with_fields_of(rows, _decision(has_networks, from_lines="parsed" in records.columns))
-    return decided.drop("network_rules", *(f"_{kind}_rule" for kind in _MATCHERS))
+    rows = rows.withColumn("_has_networks", scope.isin([key for key, patterns in networks.items() if patterns]))
+    decided = with_fields_of(rows, _decision(from_lines="parsed" in records.columns))
+    return decided.drop("network_rules", "_has_networks", *(f"_{kind}_rule" for kind in _MATCHERS))
 
 
 def _first_rule(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> Column:
@@ -116,7 +127,8 @@ def _first_rule(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> C
     return F.coalesce(*choices, F.lit(None).cast("bigint"))
 
 
-def _decision(has_networks: Column, from_lines: bool) -> Column:
+@functools.cache
+def _decision(from_lines: bool) -> Column:
     def outcome(verdict: str, rule_id: Column | None = None, reason: str | None = None) -> Column:
         return F.struct(
             F.lit(verdict).alias("verdict"),
@@ -142,7 +154,7 @@ def _decision(has_networks: Column, from_lines: bool) -> Column:
         .when(*dropped("bot", F.col("_bot_rule")))
         .when(*error("http_x_forwarded_for is missing", F.isnull("http_x_forwarded_for")))
         .when(*error("remote_addr is missing", F.isnull("remote_addr") & ~written_as_null("remote_addr")))
-        .when(*error("client address is unparsable", has_networks & F.isnull("address")))
+        .when(*error("client address is unparsable", F.col("_has_networks") & F.isnull("address")))
         .when(*dropped("address", F.array_min("network_rules")))
         .when(*error("request_uri is missing", F.isnull("request_uri")))
         .when(*error("geoip_country_code is missing", F.isnull("geoip_country_code")))

@@ -4,6 +4,7 @@ A join on `address between low and high` alone would be a nested loop. The block
 flattened into disjoint ranges, each within one /16, and joined by hash on that prefix.
 """
 
+import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -29,17 +30,27 @@ def with_network_rules(rows: DataFrame, networks: Patterns) -> DataFrame:
 
 def with_scoped_network_rules(rows: DataFrame, networks: Mapping[int, Patterns], scope: Column) -> DataFrame:
     """Like `with_network_rules`, testing each row against the blocks listed for its `scope`."""
-    ranges = [(key, *piece) for key, patterns in networks.items() for piece in _disjoint_ranges(patterns)]
-    if not ranges:
+    ranges = _range_table(tuple(networks.items()))
+    if ranges.num_rows == 0:
         return rows.withColumn("network_rules", no_rules())
-    columns = ["_scope", "_low", "_high", "network_rules"]
-    table = rows.sparkSession.createDataFrame(pa.table(list(map(list, zip(*ranges, strict=True))), names=columns))
-    if len(ranges) <= BROADCAST_ROWS.of(rows.sparkSession):
+    table = rows.sparkSession.createDataFrame(ranges)
+    if ranges.num_rows <= BROADCAST_ROWS.of(rows.sparkSession):
         table = F.broadcast(table)
     address = F.col("address")
     same_prefix = F.substring(address, 1, _PREFIX_LENGTH) == F.substring("_low", 1, _PREFIX_LENGTH)
     inside = (scope == F.col("_scope")) & same_prefix & address.between(F.col("_low"), F.col("_high"))
-    return rows.join(table, inside, "left").drop(*columns[:3])
+    return rows.join(table, inside, "left").drop("_scope", "_low", "_high")
+
+
+@functools.lru_cache(maxsize=8)
+def _range_table(networks_by_scope: tuple[tuple[int, Patterns], ...]) -> pa.Table:
+    return pa.Table.from_pylist(
+        [
+            {"_scope": scope, "_low": low, "_high": high, "network_rules": rule_ids}
+            for scope, networks in networks_by_scope
+            for low, high, rule_ids in _disjoint_ranges(networks)
+        ]
+    )
 
 
 def _disjoint_ranges(networks: Patterns) -> Iterator[tuple[str, str, list[int]]]:

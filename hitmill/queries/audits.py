@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.plans import clients, crawlers, log_quality, rule_audits
 from hitmill.rules import RuleSet
-from hitmill.sources.tables import read_requests, read_rules, read_table
+from hitmill.sources.tables import read_lines, read_requests, read_rules, read_table
 from hitmill.storage.scratch import materialize
 
 
@@ -63,12 +63,12 @@ def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the raw lines carry, to notice changes of log format."""
-    return log_quality.field_profile(read_table(spark, data_dir, "log_lines"))
+    return log_quality.field_profile(read_lines(spark, data_dir))
 
 
 def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that repeat lines of other files, which an import would count twice."""
-    return log_quality.overlapping_files(read_table(spark, data_dir, "log_lines"))
+    return log_quality.overlapping_files(read_lines(spark, data_dir))
 
 
 def log_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

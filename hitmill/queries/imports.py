@@ -17,7 +17,7 @@ from hitmill.schema import LOG_FIELDS
 from hitmill.settings import ImportSettings
 from hitmill.sources.archive import restore_lines, restore_uploads
 from hitmill.sources.log_files import read_numbered_lines
-from hitmill.sources.tables import read_archive, read_rules, read_table
+from hitmill.sources.tables import read_archive, read_lines, read_rules, read_table
 from hitmill.storage.payloads import read_payloads, write_payloads
 from hitmill.storage.scratch import materialize, new_folder
 
@@ -125,4 +125,4 @@ def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every archived line into the 17 log fields."""
-    return parse_records(read_table(spark, data_dir, "log_lines")).select("file_id", "line_no", "parsed", *LOG_FIELDS)
+    return parse_records(read_lines(spark, data_dir)).select("file_id", "line_no", "parsed", *LOG_FIELDS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.queries.imports import import_settings, recorded_tracker
-from hitmill.sources.tables import read_archive, read_hits, read_requests, read_rules, read_table
+from hitmill.sources.tables import read_archive, read_hits, read_lines, read_requests, read_rules, read_table
 from hitmill.storage.scratch import new_folder
 from hitmill.streaming.dedupe import RequestDeduplicator
 from hitmill.streaming.imports import BatchFiller, FileImport, LineImport
@@ -75,7 +75,7 @@ def stream_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:
     """All files growing at once, as when they are tailed."""
-    return Replay(read_table(spark, data_dir, "log_lines"), "line_no")
+    return Replay(read_lines(spark, data_dir), "line_no")
 
 
 def _arriving_requests(spark: SparkSession, data_dir: str) -> Replay:

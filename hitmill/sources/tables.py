@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfiltered requests, already split into the 17 log fields."""
-    return read_table(spark, data_dir, "access_log")
+    return _on_all_cores(read_table(spark, data_dir, "access_log"), "record_id")
 
 
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,11 @@ def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tracked_hits")
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered raw lines of the archived log files."""
+    return _on_all_cores(read_table(spark, data_dir, "log_lines"), "file_id", "line_no")
+
+
 def read_rules(spark: SparkSession, data_dir: str) -> RuleSet:
     """The exclusion rules in force."""
     return RuleSet.from_table(read_table(spark, data_dir, "exclusion_rules"))
@@ -54,10 +59,16 @@ def read_rules(spark: SparkSession, data_dir: str) -> RuleSet:
 
 def read_archive(spark: SparkSession, data_dir: str) -> LogSet:
     """The archived log files with their numbered lines."""
-    return LogSet(read_table(spark, data_dir, "log_files"), read_table(spark, data_dir, "log_lines"))
+    return LogSet(read_table(spark, data_dir, "log_files"), read_lines(spark, data_dir))
 
 
 def split_by_arrival(rows: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows received before a moment, and the others."""
     early = F.col("received_at") < moment
     return rows.where(early), rows.where(~early)
+
+
+def _on_all_cores(table: DataFrame, *key: str) -> DataFrame:
+    """Spread a table too small to be read by most cores, since parsing and matching cost far more than moving it."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *key) if 2 * table.rdd.getNumPartitions() < cores else table
