@@ -4,6 +4,8 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from hitmill.plans.importing import run_import
 from hitmill.session import build_session
 from hitmill.settings import load_settings
@@ -19,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--report", help="new folder for the counts and status of every file, as JSON lines")
     options = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     settings = load_settings(options.settings)
     report = run_import(
         spark, options.paths, settings, dry_run=options.dry_run, ledger_folder=options.ledger, check=False

@@ -25,11 +25,10 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in the text, ignoring ASCII case."""
+def shingles(text: Column, length: int) -> Column:
+    """The distinct runs of so many code points in the text."""
     # The first look-ahead keeps a run from starting in the middle of a surrogate pair.
-    runs = F.regexp_extract_all(ascii_lower(text), F.lit(r"(?s)(?![\uDC00-\uDFFF])(?=(.{3}))"), 1)
-    return F.array_distinct(runs)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{length}}}))"), 1))
 
 
 def identity(*values: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import trigrams
+from hitmill.functions.text import shingles
 from hitmill.learning.classifier import Classifier, held_out_quality
 from hitmill.plans.crawlers import AGENT, distinct_agents
 from hitmill.rules import RuleSet
@@ -32,7 +32,7 @@ def cross_validate_agents(requests: DataFrame, rules: RuleSet, model_folder: str
 
     @inheritable_thread_target(requests.sparkSession)
     def train_without(held_out: int) -> Classifier:
-        estimator = LogisticRegression(regParam=1e-4, standardization=False, maxIter=15)
+        estimator = LogisticRegression(regParam=1e-4, standardization=False, maxIter=20)
         return Classifier.train(estimator, examples.where(fold != held_out))
 
     with ThreadPoolExecutor() as pool:
@@ -49,8 +49,11 @@ def score_agents(agents: DataFrame, model_folder: str) -> DataFrame:
 
 
 def _with_features(agents: DataFrame) -> DataFrame:
-    """Hashed trigrams of the agent with all numbers made alike, so that a new version looks like the old."""
-    shape = F.concat(F.lit("^"), F.regexp_replace(AGENT, "[0-9]+", "0"), F.lit("$"))
-    hashing = HashingTF(inputCol="_grams", outputCol="_counts", numFeatures=_HASHED_FEATURES, binary=True)
-    hashed = hashing.transform(agents.withColumn("_grams", trigrams(shape)))
-    return Normalizer(inputCol="_counts", outputCol="features").transform(hashed).drop("_grams", "_counts")
+    """The agent's words, and pieces of its layout, in which `ZorpBot/2.1` is `AaAa/0.0`. Both are hashed."""
+    layout = F.concat(F.lit("^"), F.col(AGENT), F.lit("$"))
+    for run, mark in (("[0-9]+", "0"), ("[a-z]+", "a"), ("[A-Z]+", "A")):
+        layout = F.regexp_replace(layout, run, mark)
+    terms = F.concat(F.regexp_extract_all(AGENT, F.lit("[A-Z]?[a-z]+"), 0), shingles(layout, 4))
+    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=_HASHED_FEATURES, binary=True)
+    hashed = hashing.transform(agents.withColumn("_terms", terms))
+    return Normalizer(inputCol="_counts", outputCol="features").transform(hashed).drop("_terms", "_counts")

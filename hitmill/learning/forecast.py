@@ -1,4 +1,9 @@
-"""Forecasting each site's hourly hits from its weekly rhythm."""
+"""Forecasting each site's hourly hits from its weekly rhythm.
+
+The model is a level per site, times a factor for the hour of the day, times one for the day of
+the week. Factors come from the square roots of the counts, and the busiest hours are capped when
+the level is taken, so that a crawler's burst does not pass for a habit.
+"""
 
 import datetime
 
@@ -12,42 +17,49 @@ from hitmill.storage.scratch import materialize
 # A site's own rhythm gets as much weight as that of all sites once it has this many training hits.
 _HITS_FOR_OWN_RHYTHM = 20_000
 
+_CAP_PERCENTILE = 0.98
+
 
 def forecast_hourly_hits(hits: DataFrame, start: datetime.datetime, hours: int = 168, weeks: int = 8) -> DataFrame:
     """For each site with hits before `start`: `forecast` and `actual` hits in the hours from then on.
 
-    The model is fitted to the last `weeks` before `start`. It is a level per site, times a factor
-    for the hour of the day, times one for the day of the week. Factors come from the square roots
-    of the counts and the level is a median, so that a crawler's burst does not become a habit.
+    Only the last `weeks` before `start` are learned from. A site thus has a bounded number of
+    hourly rows, and the windows over a site stay small.
     """
-    begin, hour = int(start.timestamp()), F.col("hour")
+    grid = _with_rhythm(_hourly_grid(hits, int(start.timestamp()), hours, weeks))
+    site, known = Window.partitionBy("idsite"), F.col("known")
+    capped = grid.withColumn("cap", F.greatest(F.percentile(known, _CAP_PERCENTILE).over(site), F.lit(1)))
+    observed, expected = (F.sum(F.when(known.isNotNull(), term)) for term in (F.least(known, "cap"), F.col("rhythm")))
+    level = F.coalesce(F.try_divide(observed.over(site), expected.over(site)), F.lit(0.0))
+    return (
+        capped.withColumn("forecast", level * F.col("rhythm"))
+        .where(known.isNull())
+        .select("idsite", F.timestamp_seconds("hour").alias("hour_start"), F.col("hits").alias("actual"), "forecast")
+    )
+
+
+def _hourly_grid(hits: DataFrame, start: int, hours: int, weeks: int) -> DataFrame:
+    """Every site and `hour` with its `hits`, which are also `known` if the hour lies before the start."""
+    hour = F.col("hour")
     counts = materialize(hourly_hits(hits), "hourly-hits")
-    history = counts.where(hour < begin)
-    first = max(history.agg(F.coalesce(F.min(hour), F.lit(begin))).first()[0], begin - weeks * WEEK)
-    calendar = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(begin + (hours - 1) * HOUR), F.lit(HOUR)))
+    history = counts.where(hour < start)
+    first = max(history.agg(F.coalesce(F.min(hour), F.lit(start))).first()[0], start - weeks * WEEK)
+    calendar = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(start + (hours - 1) * HOUR), F.lit(HOUR)))
     grid = history.select("idsite").distinct().withColumn("hour", calendar).join(counts, ["idsite", "hour"], "left")
-    grid = grid.fillna(0, ["hits"]).withColumn("known", F.when(hour < begin, F.col("hits")))
-
-    # A site has one row per hour of a few weeks, so the windows over it are small.
-    site = Window.partitionBy("idsite")
-    root = F.sqrt("known")
-    grid = grid.withColumns(
-        {
-            "time_of_day": F.pmod(hour, F.lit(DAY)),
-            "day_of_week": floor_to(F.pmod(hour, F.lit(WEEK)), DAY),
-            "site_hits": F.sum("known").over(site),
-            "site_root": F.avg(root).over(site),
-        }
-    )
-    grid = materialize(grid, "hourly-grid")
+    return materialize(grid.fillna(0, ["hits"]).withColumn("known", F.when(hour < start, F.col("hits"))), "hourly-grid")
+
+
+def _with_rhythm(grid: DataFrame) -> DataFrame:
+    """Add `rhythm`, the product of the seasonal factors. Small sites lean on the factors of all sites."""
+    site, root = Window.partitionBy("idsite"), F.sqrt("known")
+    seasons = {"time_of_day": F.pmod("hour", F.lit(DAY)), "day_of_week": floor_to(F.pmod("hour", F.lit(WEEK)), DAY)}
+    grid = grid.withColumns(seasons | {"site_hits": F.sum("known").over(site), "site_root": F.avg(root).over(site)})
     own_weight = F.col("site_hits") / (F.col("site_hits") + _HITS_FOR_OWN_RHYTHM)
     shaped, rhythm = grid, F.lit(1.0)
-    for season in ("time_of_day", "day_of_week"):
-        shared = grid.groupBy(season).agg(F.try_divide(F.avg(root), F.avg("site_root")).alias(f"all_{season}"))
+    for season in seasons:
         own = F.try_divide(F.avg(root).over(Window.partitionBy("idsite", season)), F.col("site_root"))
         rhythm *= F.coalesce(own_weight * own + (1 - own_weight) * F.col(f"all_{season}"), F.lit(1.0)) ** 2
+        # One row per hour of the day, or per day of the week.
+        shared = grid.groupBy(season).agg(F.try_divide(F.avg(root), F.avg("site_root")).alias(f"all_{season}"))
         shaped = shaped.join(F.broadcast(shared), season)
-    level = F.coalesce(F.median(F.try_divide("known", "rhythm")).over(site), F.lit(0.0))
-    return shaped.withColumn("rhythm", rhythm).withColumn("forecast", level * F.col("rhythm")).where(hour >= begin).select(
-        "idsite", F.timestamp_seconds(hour).alias("hour_start"), F.col("hits").alias("actual"), "forecast"
-    )
+    return shaped.withColumn("rhythm", rhythm)

@@ -14,10 +14,10 @@ from hitmill.storage.scratch import materialize
 def suggest_signatures(requests: DataFrame, labels: DataFrame, rules: RuleSet, min_evidence: int = 10) -> DataFrame:
     """New patterns, each with the unlisted automated `agents` and `requests` that it takes on and an `example`.
 
-    Candidates are the words and word endings of automated agents. They hold no digits, so they
-    also match future versions. A candidate is out if it matches any agent that looks human, or if
-    fewer than `min_evidence` requests and labels stand behind it. Every automated agent is then
-    assigned to its candidate that covers the most agents, which keeps the list short.
+    Candidates are the product names of automated agents and endings of these, such as `-http`.
+    They name no version, so they also match future ones. A candidate is out if it matches any
+    agent that looks human, or if fewer than `min_evidence` requests and labels stand behind it.
+    Every automated agent then goes to its candidate that covers the most, which keeps the list short.
     """
     agents = _classified_agents(requests, labels, rules)
     candidates = materialize(agents.withColumn("pattern", F.explode(_candidates(F.col(AGENT)))), "signature-candidates")
@@ -67,6 +67,7 @@ def _candidates(agent: Column) -> Column:
         found = F.regexp_extract_all(agent, F.lit(jvm_regex(finder)), 0)
         return F.transform(found, lambda text: F.format_string(template, text))
 
-    whole_words = patterns(r"\b[A-Za-z]{5,}\b", r"\b%s\b")
+    first_words = patterns(r"^[A-Za-z]{5,}\b", r"^%s\b")
+    products = patterns(r"(?<= )[A-Za-z]{5,}(?=[/ ]\d)", r" %s[/ ]\d")
     endings = patterns(r"(?<=[a-z])[A-Z-][a-z]{2,}\b", r"[a-z]%s\b")
-    return F.array_union(whole_words, endings)
+    return F.array_distinct(F.concat(first_words, products, endings))

@@ -29,17 +29,19 @@ _MATCHERS: Mapping[str, tuple[str, Callable[[Column, Patterns], Column]]] = {
 
 def with_request_parts(records: DataFrame) -> DataFrame:
     """Add what the rules look at: the repaired `uri`, its `url_path`, the `client_ip` and its `address` key."""
-    from_fields, from_parts = _request_parts()
-    return records.withColumns(from_fields).withColumns(from_parts)
+    parts = _request_parts()
+    located = records.withColumns({name: parts[name] for name in ("uri", "client_ip")})
+    return located.withColumns({name: parts[name] for name in ("url_path", "address")})
 
 
 @functools.cache
-def _request_parts() -> tuple[dict[str, Column], dict[str, Column]]:
-    client = client_ip(F.col("http_x_forwarded_for"), F.col("remote_addr"))
-    return (
-        {"uri": repair_slashes(F.col("request_uri")), "client_ip": client},
-        {"url_path": uri_path(F.col("uri")), "address": address_key(F.col("client_ip"))},
-    )
+def _request_parts() -> dict[str, Column]:
+    return {
+        "uri": repair_slashes(F.col("request_uri")),
+        "url_path": uri_path(F.col("uri")),
+        "client_ip": client_ip(F.col("http_x_forwarded_for"), F.col("remote_addr")),
+        "address": address_key(F.col("client_ip")),
+    }
 
 
 @functools.lru_cache(maxsize=64)
@@ -86,7 +88,7 @@ def with_network_outcome(records: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def with_verdicts(records: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add the request parts, `verdict`, `rule_id` and `reason`.
+    """Add `uri`, `url_path`, `client_ip`, `verdict`, `rule_id` and `reason`.
 
     Rules are tried in the order path, extension, bot, address, and the first kind that matches
     is the verdict, with its lowest matching `rule_id`. A request that lacks a field needed by the
@@ -97,21 +99,29 @@ def with_verdicts(records: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def trackable(records: DataFrame, rules: RuleSet) -> DataFrame:
-    """The records that the whole chain keeps, with their request parts."""
+    """The records that the whole chain keeps, with the columns of `with_verdicts`."""
     return with_verdicts(records, rules).where(F.col("verdict") == KEPT)
 
 
 def with_scoped_verdicts(records: DataFrame, rule_sets: Mapping[int, RuleSet], scope: Column) -> DataFrame:
     """Like `with_verdicts` in a single pass, judging each row by the rule set that `scope` names."""
     networks = {key: rules.patterns("address") for key, rules in rule_sets.items()}
-    rows = with_scoped_network_rules(with_request_parts(records), networks, scope)
-    undecided = F.col("url_path").isNotNull()
-    for kind in _MATCHERS:
-        rows = rows.withColumn(f"_{kind}_rule", F.when(undecided, _first_rule(kind, rule_sets, scope)))
-        undecided &= F.col(f"_{kind}_rule").isNull()
-    rows = rows.withColumn("_has_networks", scope.isin([key for key, patterns in networks.items() if patterns]))
-    decided = with_fields_of(rows, _decision(from_lines="parsed" in records.columns))
-    return decided.drop("network_rules", "_has_networks", *(f"_{kind}_rule" for kind in _MATCHERS))
+    first = {kind: _first_rule(kind, rule_sets, scope) for kind in _MATCHERS}
+    past_paths = F.isnull("_path_rule")
+    past_extensions = past_paths & F.isnull("_extension_rule")
+    last_steps = {
+        "_bot_rule": F.when(past_extensions, first["bot"]),
+        "address": F.when(past_extensions, _request_parts()["address"]),
+        "_has_networks": scope.isin([key for key, patterns in networks.items() if patterns]),
+    }
+    rows = (
+        with_request_parts(records)
+        .withColumn("_path_rule", first["path"])
+        .withColumn("_extension_rule", F.when(past_paths, first["extension"]))
+        .withColumns(last_steps)
+    )
+    decided = with_fields_of(with_scoped_network_rules(rows, networks, scope), _decision("parsed" in records.columns))
+    return decided.drop("_path_rule", "_extension_rule", *last_steps, "network_rules")
 
 
 def _first_rule(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> Column:

@@ -1,7 +1,8 @@
 """Finding the excluded networks that a client address lies in.
 
 A join on `address between low and high` alone would be a nested loop. The blocks are therefore
-flattened into disjoint ranges, each within one /16, and joined by hash on that prefix.
+flattened into disjoint ranges, and joined by hash on a prefix of the address: a long prefix for
+narrow ranges, a short one for wide ranges. Either way an address meets only a few of them.
 """
 
 import functools
@@ -18,43 +19,58 @@ from hitmill.functions.matching import Patterns, no_rules
 from hitmill.limits import BROADCAST_ROWS
 from hitmill.rules import parse_network
 
-_PREFIX_BITS = 16
-_PREFIX_LENGTH = 1 + _PREFIX_BITS // 4
 _ADDRESS_BITS = {4: 32, 6: 128}
+_PREFIX_BITS = {"narrow": {4: 24, 6: 48}, "wide": {4: 12, 6: 12}}
+
+# A range is narrow if it spans no more than this many long prefixes.
+_NARROW_SPAN = 16
 
 
 def with_network_rules(rows: DataFrame, networks: Patterns) -> DataFrame:
-    """Add `network_rules`, the ids of the rules whose block holds the key in `address`, else null or empty."""
+    """Add `network_rules`, the ids of the rules whose block holds the key in `address`."""
     return with_scoped_network_rules(rows, {0: networks}, F.lit(0))
 
 
 def with_scoped_network_rules(rows: DataFrame, networks: Mapping[int, Patterns], scope: Column) -> DataFrame:
     """Like `with_network_rules`, testing each row against the blocks listed for its `scope`."""
-    ranges = _range_table(tuple(networks.items()))
-    if ranges.num_rows == 0:
-        return rows.withColumn("network_rules", no_rules())
-    table = rows.sparkSession.createDataFrame(ranges)
-    if ranges.num_rows <= BROADCAST_ROWS.of(rows.sparkSession):
-        table = F.broadcast(table)
-    address = F.col("address")
-    same_prefix = F.substring(address, 1, _PREFIX_LENGTH) == F.substring("_low", 1, _PREFIX_LENGTH)
-    inside = (scope == F.col("_scope")) & same_prefix & address.between(F.col("_low"), F.col("_high"))
-    return rows.join(table, inside, "left").drop("_scope", "_low", "_high")
+    spark, address = rows.sparkSession, F.col("address")
+    tables = _range_tables(tuple(networks.items()))
+    for width, ranges in tables.items():
+        table = spark.createDataFrame(ranges)
+        if ranges.num_rows <= BROADCAST_ROWS.of(spark):
+            table = F.broadcast(table)
+        length = F.when(address.startswith("4"), _key_length(width, 4)).otherwise(_key_length(width, 6))
+        same_prefix = (scope == F.col("_scope")) & (F.left(address, length) == F.col("_prefix"))
+        inside = same_prefix & address.between(F.col("_low"), F.col("_high"))
+        rows = rows.join(table, inside, "left").drop("_scope", "_prefix", "_low", "_high")
+    found = [f"_{width}_rules" for width in tables]
+    return rows.withColumn("network_rules", F.coalesce(*found, no_rules())).drop(*found)
+
+
+def _key_length(width: str, version: int) -> int:
+    return 1 + _PREFIX_BITS[width][version] // 4
 
 
 @functools.lru_cache(maxsize=8)
-def _range_table(networks_by_scope: tuple[tuple[int, Patterns], ...]) -> pa.Table:
-    return pa.Table.from_pylist(
-        [
-            {"_scope": scope, "_low": low, "_high": high, "network_rules": rule_ids}
-            for scope, networks in networks_by_scope
-            for low, high, rule_ids in _disjoint_ranges(networks)
-        ]
-    )
-
-
-def _disjoint_ranges(networks: Patterns) -> Iterator[tuple[str, str, list[int]]]:
-    """First key, last key and rule ids of ranges that neither overlap nor cross a prefix."""
+def _range_tables(networks_by_scope: tuple[tuple[int, Patterns], ...]) -> dict[str, pa.Table]:
+    """The narrow and the wide ranges, each cut so that it lies within one prefix."""
+    rows = defaultdict(list)
+    for scope, networks in networks_by_scope:
+        for version, start, stop, rule_ids in _disjoint_ranges(networks):
+            sizes = {width: 1 << (_ADDRESS_BITS[version] - bits[version]) for width, bits in _PREFIX_BITS.items()}
+            width = "narrow" if stop - start <= _NARROW_SPAN * sizes["narrow"] else "wide"
+            for first in range(start - start % sizes[width], stop, sizes[width]):
+                low = format_address_key(version, max(start, first))
+                high = format_address_key(version, min(stop, first + sizes[width]) - 1)
+                prefix = low[: _key_length(width, version)]
+                rows[width].append(
+                    {"_scope": scope, "_prefix": prefix, "_low": low, "_high": high, f"_{width}_rules": rule_ids}
+                )
+    return {width: pa.Table.from_pylist(ranges) for width, ranges in rows.items()}
+
+
+def _disjoint_ranges(networks: Patterns) -> Iterator[tuple[int, int, int, list[int]]]:
+    """IP version, start, exclusive end and rule ids of every stretch that the same rules cover."""
     toggled = defaultdict(set)
     for rule_id, pattern in networks:
         block = parse_network(pattern)
@@ -64,8 +80,5 @@ def _disjoint_ranges(networks: Patterns) -> Iterator[tuple[str, str, list[int]]]
     covering: set[int] = set()
     for (version, start), (_, stop) in itertools.pairwise(sorted(toggled)):
         covering ^= toggled[version, start]
-        prefix_size = 1 << (_ADDRESS_BITS[version] - _PREFIX_BITS)
-        while covering and start < stop:
-            end = min(stop, start - start % prefix_size + prefix_size)
-            yield format_address_key(version, start), format_address_key(version, end - 1), sorted(covering)
-            start = end
+        if covering:
+            yield version, start, stop, sorted(covering)

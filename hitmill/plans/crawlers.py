@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.addresses import is_address
-from hitmill.functions.text import trigrams
+from hitmill.functions.text import ascii_lower, shingles
 from hitmill.functions.values import byte_count, epoch_seconds, is_given, milliseconds, total, utc_day
 from hitmill.operators.filters import first_bot_rule, matching_rules, with_request_parts
 from hitmill.operators.graphs import connected_components
@@ -76,7 +76,7 @@ def unlisted_bot_candidates(
 def agents_resembling_bots(requests: DataFrame, rules: RuleSet, threshold: float = 0.5) -> DataFrame:
     """Each unlisted `agent` whose trigrams are similar enough to a listed `bot_agent`'s, with one such bot."""
     agents = distinct_agents(requests.where(F.length(AGENT) >= 3), rules)
-    sets = agents.select(F.col(AGENT).alias("item"), trigrams(F.col(AGENT)).alias("tokens"), F.col("listed").alias("known"))
+    sets = agents.select(AGENT, shingles(ascii_lower(F.col(AGENT)), 3), "listed").toDF("item", "tokens", "known")
     return find_similar_partners(sets, threshold).withColumnsRenamed({"item": "agent", "partner": "bot_agent"})
 
 

@@ -9,6 +9,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Log files are many and of very different sizes, so tasks are balanced by bytes rather than by files.
+    "spark.sql.files.openCostInBytes": "128k",
+    # The JVM never compiles a larger method, so a stage with long rule lists is better left unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and graph algorithms repeat their plans, and can then reuse code that is already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type carries statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression is slow for plans built from rule lists.

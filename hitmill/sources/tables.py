@@ -1,5 +1,6 @@
 """The Parquet tables of a log warehouse, read with declared schemas."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from hitmill.rules import RuleSet
 from hitmill.schema import HIT_FIELDS, LOG_FIELDS, text_columns
 from hitmill.sources.log_files import LogSet
+from hitmill.storage import files
+
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 SCHEMAS = {
     "log_files": "file_id bigint, path string, site_id bigint, arrived_at timestamp, readable boolean",
@@ -39,7 +43,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfiltered requests, already split into the 17 log fields."""
-    return _on_all_cores(read_table(spark, data_dir, "access_log"), "record_id")
+    return _read_on_all_cores(spark, data_dir, "access_log", ["record_id"])
 
 
 def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def read_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered raw lines of the archived log files."""
-    return _on_all_cores(read_table(spark, data_dir, "log_lines"), "file_id", "line_no")
+    return _read_on_all_cores(spark, data_dir, "log_lines", ["file_id", "line_no"])
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> RuleSet:
@@ -68,7 +72,9 @@ def split_by_arrival(rows: DataFrame, moment: datetime) -> tuple[DataFrame, Data
     return rows.where(early), rows.where(~early)
 
 
-def _on_all_cores(table: DataFrame, *key: str) -> DataFrame:
-    """Spread a table too small to be read by most cores, since parsing and matching cost far more than moving it."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *key) if 2 * table.rdd.getNumPartitions() < cores else table
+def _read_on_all_cores(spark: SparkSession, data_dir: str, name: str, key: Sequence[str]) -> DataFrame:
+    """Spread a table too small to be read by all cores, since parsing and matching cost far more than moving it."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    few_files = len(table.inputFiles()) < cores
+    is_small = few_files and files.size(spark, f"{data_dir}/{name}.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores, *key) if is_small else table

@@ -1,5 +1,6 @@
 import os
 
+import hypothesis
 import pytest
 
 from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
@@ -7,6 +8,16 @@ from hitmill.session import build_session
 from tests.odd_warehouse import write_odd_warehouse
 from tests.support import spark_settings
 
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    phases=[hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,6 +46,12 @@ def odd_dir(tmp_path_factory):
     return write_odd_warehouse(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(params=["odd", "sample"])
+def data_dir(request, odd_dir, sample_dir):
+    """The awkward warehouse, then a realistic one."""
+    return odd_dir if request.param == "odd" else sample_dir(0.01)
+
+
 @pytest.fixture
 def large_scale_plans(spark):
     """Make tiny tables take the plans of huge ones: split hot groups and broadcast nothing that grows."""

@@ -2,14 +2,22 @@
 
 import contextlib
 import datetime
+import io
+import ipaddress
+import itertools
 import json
 import math
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
+from hypothesis import strategies as st
 
+from hitmill.queries.sql import statement
 from hitmill.schema import LOG_FIELDS, text_columns
 from hitmill.sources.tables import SCHEMAS
+from hitmill.storage import files
 
 # A made-up request that every rule lets through.
 REQUEST = {
@@ -55,6 +63,16 @@ def evaluate(spark, function, texts):
     return [row[0] for row in table.select(function(table["text"])).collect()]
 
 
+def joined(*pieces):
+    """A strategy for texts put together from these pieces."""
+    return st.lists(st.sampled_from(pieces), max_size=8).map("".join)
+
+
+def batches_of(strategy, size=150):
+    """Many examples at once, since one Spark job per example would be slow."""
+    return st.lists(strategy, min_size=size, max_size=size)
+
+
 def stored_rows(data_dir, table):
     """A warehouse table as dicts, read without Spark."""
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -74,6 +92,31 @@ def run_sql(data_dir, statement):
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def from_shared(data_dir, name, columns, where="true"):
+    """Some columns of one of the statements that the queries' SQL is built from."""
+    return run_sql(data_dir, f"SELECT {columns} FROM ({statement(f'shared/{name}')}) WHERE {where}")
+
+
+def plan_of(frame, mode="simple"):
+    """The text that `explain` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def parsed_address(spelling):
+    """The standard library's reading of an address, or None."""
+    try:
+        return ipaddress.ip_address(spelling)
+    except ValueError:
+        return None
+
+
+def assert_matches_sql(frame, data_dir, name):
+    """Compare a DataFrame with what the named SQL statement gives for a warehouse."""
+    assert_same_rows(dicts(frame), run_sql(data_dir, statement(name)))
+
+
 def assert_same_rows(actual, expected):
     """Compare two lists of dicts as multisets, allowing for floating-point error."""
     actual, expected = (sorted(map(_normalized, rows), key=_exact_part) for rows in (actual, expected))
@@ -115,3 +158,17 @@ def spark_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextlib.contextmanager
+def stopped_at_commit(number, raised=InterruptedError):
+    """Expect the block to fail, as in a crash, just before its n-th table commit would be published."""
+    publish, calls = files.publish_text, itertools.count(1)
+
+    def publish_or_stop(*arguments):
+        if next(calls) == number:
+            raise InterruptedError("stopped by the test")
+        publish(*arguments)
+
+    with mock.patch.object(files, "publish_text", publish_or_stop), pytest.raises(raised, match="stopped by the test"):
+        yield
