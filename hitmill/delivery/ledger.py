@@ -51,10 +51,11 @@ class DeliveryLedger:
         )
         owed = batches.join(history, BATCH_KEY, "left").where(~F.coalesce("settled", F.lit(False)))
         attempt = F.coalesce("posts", F.lit(0)) + 1
-        posts = transport.prepare(owed.select(*BATCH_KEY, attempt.alias("attempt"), "n_hits", "submitted_so_far", "body"))
+        posts = owed.select(*BATCH_KEY, attempt.alias("attempt"), "n_hits", "submitted_so_far", "body")
         connections = tracker.connections or batches.sparkSession.sparkContext.defaultParallelism
         receipts = (
-            posts.repartition(connections, "file_id", quotient(F.col("batch_no"), _BATCHES_PER_LANE))
+            transport.prepare(posts)
+            .repartition(connections, "file_id", quotient(F.col("batch_no"), _BATCHES_PER_LANE))
             .sortWithinPartitions(BATCH_KEY)
             .mapInArrow(Sender(tracker, transport, self._journal_folder, stop_after), from_arrow_schema(RECEIPT))
         )

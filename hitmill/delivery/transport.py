@@ -38,13 +38,13 @@ RECEIPT = pa.schema(
 
 @dataclass(frozen=True)
 class Tracker:
-    """Where hits go. `connections` caps the posts in flight, and defaults to the cluster's cores."""
+    """Where hits go. `connections` caps the posts in flight to spare the tracker; None uses every core."""
 
     url: str
     token: str = field(repr=False)
     https_proxy: str | None = field(default=None, repr=False)
     timeout_seconds: float = 60.0
-    connections: int | None = None
+    connections: int | None = 8
 
     @property
     def endpoint(self) -> str:

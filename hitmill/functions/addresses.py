@@ -7,7 +7,7 @@ Keys of one family sort like the numbers they stand for, and the two families ne
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hitmill.functions.values import matches_whole
+from hitmill.functions.values import bind, matches_whole
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _GROUP = "[0-9A-Fa-f]{1,4}+"
@@ -60,9 +60,8 @@ def address_key(text: Column) -> Column:
     def ipv6_key(spelling: Column) -> Column:
         return F.when(matches_whole(spelling, IPV6), F.concat(F.lit("6"), _ipv6_digits(spelling)))
 
-    # A lambda is not inlined into generated code, which would grow too large for the JIT compiler.
-    otherwise_ipv6 = F.transform(F.array(text), ipv6_key)[0]
-    return F.lower(F.when(matches_whole(text, IPV4), F.concat(F.lit("4"), _ipv4_digits(text))).otherwise(otherwise_ipv6))
+    ipv4_key = F.concat(F.lit("4"), _ipv4_digits(text))
+    return F.lower(F.when(matches_whole(text, IPV4), ipv4_key).otherwise(bind(text, ipv6_key)))
 
 
 def format_address_key(version: int, number: int) -> str:
@@ -76,6 +75,11 @@ def subnet(key: Column) -> Column:
     return _by_family(key, ipv4, F.concat(_leading_groups(key, 3), F.lit("::/48")))
 
 
+def address_text(key: Column) -> Column:
+    """The address of a key, with all digits of an IPv6 address written out."""
+    return _by_family(key, _leading_octets(key, 4), _leading_groups(key, 8))
+
+
 def masked_address(key: Column) -> Column:
     """The address with all but its first 16 bits (IPv4) or 48 bits (IPv6) set to zero."""
     ipv4 = F.concat(_leading_octets(key, 2), F.lit(".0.0"))

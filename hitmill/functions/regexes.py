@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 _TOKEN = re.compile(
     r"""
       (?P<set>     \[ \^? \]? (?: \\. | [^\]\\] )* \] )
-    | (?P<escape>  \\ (?: x\w{2} | u\w{4} | U\w{8} | N\{[^}]*\} | [0-9]{1,3} | [A-Za-z] ) )
+    | (?P<escape>  \\ (?: x\w{2} | u\w{4} | U\w{8} | N\{[^}]*\} | [0-9]{1,3} | [A-Za-z] ) | \(\?P=\w+\) )
     | (?P<repeat>  [*+?] | \{ (?: [0-9]+ | [0-9]*,[0-9]* ) \} )
     | (?P<open>    \( (?: \?P<\w+> | \?[aiLmsux]+ (?=\)) )? )
     | (?P<close>   \) )
@@ -36,13 +36,16 @@ def _jvm_spelling(token: re.Match) -> str:
     if token.lastgroup == "set":
         # The JVM would read these two signs as nested sets and intersections.
         return "[" + re.sub(r"(\\.)|([\[&])", lambda sign: sign[1] or "\\" + sign[2], text[1:], flags=re.DOTALL)
+    # Group names may hold only ASCII letters and digits there.
     if text.startswith("(?P<"):
-        return "("
+        return f"(?<g{text[4:-1].encode().hex()}>"
+    if text.startswith("(?P="):
+        return rf"\k<g{text[4:-1].encode().hex()}>"
     if text.startswith("{,"):
         return "{0" + text[1:]
     if text.startswith(r"\U"):
         return rf"\x{{{text[2:]}}}"
-    return {"{": r"\{", r"\Z": r"\z"}.get(text, text)
+    return {"{": r"\{", r"\Z": r"\z", r"\v": r"\x0B", r"\0": r"\x00"}.get(text, text)
 
 
 def required_words(pattern: str) -> list[str]:

@@ -5,6 +5,8 @@ value is well-formed, so no value can fail a job. Instants are epoch seconds, an
 are derived from them by arithmetic, which makes results independent of the session's time zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` names it.
+
+    The projection that holds this is also kept out of whole-stage code generation, where large
+    expressions would be fused into one method that is too long for the JVM to compile.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def is_given(text: Column) -> Column:
     """False for the three ways of logging an absent value: null, empty and a dash."""
     return text.isNotNull() & ~text.isin("", "-")

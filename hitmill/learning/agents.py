@@ -1,16 +1,14 @@
 """Learning from the signature list what the user agent of a bot looks like."""
 
 import functools
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.text import shingles
-from hitmill.learning.classifier import Classifier, held_out_quality
+from hitmill.learning.classifier import Classifier, held_out_quality, in_parallel
 from hitmill.plans.crawlers import AGENT, distinct_agents
 from hitmill.rules import RuleSet
 from hitmill.storage.scratch import materialize
@@ -30,13 +28,11 @@ def cross_validate_agents(requests: DataFrame, rules: RuleSet, model_folder: str
     examples = materialize(_with_features(agents), "agent-features")
     fold = F.col("fold")
 
-    @inheritable_thread_target(requests.sparkSession)
     def train_without(held_out: int) -> Classifier:
         estimator = LogisticRegression(regParam=1e-4, standardization=False, maxIter=20)
         return Classifier.train(estimator, examples.where(fold != held_out))
 
-    with ThreadPoolExecutor() as pool:
-        *by_fold, of_all = pool.map(train_without, range(FOLDS + 1))
+    *by_fold, of_all = in_parallel(requests.sparkSession, train_without, range(FOLDS + 1))
     folds = [classifier.score(examples.where(fold == n)) for n, classifier in enumerate(by_fold)]
     scored = functools.reduce(DataFrame.union, folds)
     of_all.save(requests.sparkSession, model_folder, held_out_quality(scored))

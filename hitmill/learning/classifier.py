@@ -2,9 +2,12 @@
 
 import json
 import logging
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 UNDECIDED = 0.5
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -53,6 +58,13 @@ class Classifier:
         return self.model.transform(rows).select(*others, vector_to_array("probability")[1].alias("score"))
 
 
+def in_parallel(spark: SparkSession, fit: Callable[[int], Model], variants: Iterable[int]) -> list[Model]:
+    """Fit several models side by side. One fit is a chain of small jobs that would leave the cluster idle."""
+    with ThreadPoolExecutor() as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), variant) for variant in variants]
+        return [pending.result() for pending in fits]
+
+
 def held_out_quality(scored: DataFrame) -> dict:
     """The area under the ROC curve of `score` against `label`, with the number of examples behind it."""
     positives, negatives = _label_counts(scored)

@@ -50,7 +50,7 @@ def score_unusual_clients(requests: DataFrame, rules: RuleSet) -> DataFrame:
         {name: (F.col(name) + typical[name] * _PRIOR_REQUESTS) / (size + _PRIOR_REQUESTS) for name in habits}
     )
     excesses = _excesses(clients, [*habits, *amounts])
-    strongest = F.greatest(*(F.struct(excess.alias("by"), F.lit(name).alias("name")) for name, excess in excesses.items()))
+    strongest = F.greatest(*(F.struct(by.alias("by"), F.lit(name).alias("name")) for name, by in excesses.items()))
     return clients.select(
         "client_ip",
         "requests",

@@ -73,7 +73,8 @@ def _variable_segments(segments: DataFrame, min_values: int, min_section_request
     """The pairs of `slot` and `segment` that are values rather than structure."""
     plain = segments.where(~F.col("segment").startswith("{id}") & (F.col("segment") != ""))
     usage = plain.groupBy("slot", "segment").agg(F.sum("paths").alias("paths"), F.sum("requests").alias("requests"))
-    usage = with_group_values(materialize(usage, "segment-usage"), ["slot"], values=F.count("*"), all_paths=F.sum("paths"))
+    usage = materialize(usage, "segment-usage")
+    usage = with_group_values(usage, ["slot"], values=F.count("*"), all_paths=F.sum("paths"))
     structural = (F.col("paths") > 1) & (F.col("paths") * min_values >= F.col("all_paths"))
     one_of_many = (F.col("values") >= min_values) & ~structural
     rare_section = F.col("requests") < min_section_requests

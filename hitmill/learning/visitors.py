@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.urls import page_of
 from hitmill.functions.values import DAY, HOUR, epoch_seconds, is_given, status_code
-from hitmill.learning.classifier import Classifier, held_out_quality
+from hitmill.learning.classifier import Classifier, held_out_quality, in_parallel
 from hitmill.schema import VISITOR
 from hitmill.storage.scratch import materialize
 
@@ -73,17 +73,19 @@ def _with_features(behaviour: DataFrame) -> DataFrame:
     return behaviour.select(*VISITOR, array_to_vector(F.array(*traits)).alias("features"))
 
 
-def segment_visitors(hits: DataFrame, segments: int = 5) -> DataFrame:
+def segment_visitors(hits: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
     """Each visitor with its `SEGMENT_FEATURES` and its k-means `segment`.
 
     Most visitors share their features with many others, so the model is fitted to the distinct
-    points, weighted by their visitors.
+    points, weighted by their visitors. The best of some `restarts` guards against an unlucky start.
     """
     visitors = materialize(visitor_behaviour(hits).select(*VISITOR, *SEGMENT_FEATURES), "visitor-traits")
     features = array_to_vector(F.array(*SEGMENT_FEATURES))
     points = materialize(visitors.groupBy(*SEGMENT_FEATURES).count(), "distinct-traits")
     if points.isEmpty():
         return visitors.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3, seed=0)
-    model = k_means.fit(points.withColumn("features", features))
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=1e-3)
+    training = points.withColumn("features", features)
+    models = in_parallel(hits.sparkSession, lambda seed: k_means.fit(training, {k_means.seed: seed}), range(restarts))
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(visitors.withColumn("features", features)).drop("features")

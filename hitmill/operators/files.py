@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.operators.skew import is_broadcastable
+from hitmill.limits import BROADCAST_ROWS
 from hitmill.schema import BAD, DROPPED, KEPT
 
 ACCEPTED = "accepted"
@@ -28,7 +28,10 @@ def lines_of(lines: DataFrame, files: DataFrame, columns: Sequence[str] = ()) ->
     has, so that the shuffle join is balanced even if one file holds most of the lines.
     """
     lines, files = with_stretch(lines), files.select("file_id", *columns)
-    if is_broadcastable(files):
+    count, first, last = files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    # New files have neighbouring ids, so this lets the scan skip most of a long history.
+    lines = lines.where(F.col("file_id").between(first, last))
+    if count <= BROADCAST_ROWS.of(lines.sparkSession):
         return lines.join(F.broadcast(files), "file_id")
     stretches = lines.select("file_id", "stretch").distinct().join(files, "file_id")
     return lines.join(stretches, ["file_id", "stretch"])

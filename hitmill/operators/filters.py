@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hitmill.functions.addresses import address_key, client_ip
 from hitmill.functions.matching import Patterns, matching_globs, matching_signatures, matching_suffixes
 from hitmill.functions.urls import repair_slashes, uri_path
+from hitmill.functions.values import bind
 from hitmill.operators.networks import with_network_rules, with_scoped_network_rules
 from hitmill.operators.projection import with_computed, with_fields_of
 from hitmill.rules import RuleSet
@@ -106,26 +107,18 @@ def trackable(records: DataFrame, rules: RuleSet) -> DataFrame:
 def with_scoped_verdicts(records: DataFrame, rule_sets: Mapping[int, RuleSet], scope: Column) -> DataFrame:
     """Like `with_verdicts` in a single pass, judging each row by the rule set that `scope` names."""
     networks = {key: rules.patterns("address") for key, rules in rule_sets.items()}
-    first = {kind: _first_rule(kind, rule_sets, scope) for kind in _MATCHERS}
-    past_paths = F.isnull("_path_rule")
-    past_extensions = past_paths & F.isnull("_extension_rule")
-    last_steps = {
-        "_bot_rule": F.when(past_extensions, first["bot"]),
-        "address": F.when(past_extensions, _request_parts()["address"]),
+    findings = {
+        "_match": F.coalesce(*(_first_match(kind, rule_sets, scope) for kind in _MATCHERS)),
         "_has_networks": scope.isin([key for key, patterns in networks.items() if patterns]),
+        # Taken in the same projection as the matchers, the key costs no further copy of the row.
+        "address": _request_parts()["address"],
     }
-    rows = (
-        with_request_parts(records)
-        .withColumn("_path_rule", first["path"])
-        .withColumn("_extension_rule", F.when(past_paths, first["extension"]))
-        .withColumns(last_steps)
-    )
-    decided = with_fields_of(with_scoped_network_rules(rows, networks, scope), _decision("parsed" in records.columns))
-    return decided.drop("_path_rule", "_extension_rule", *last_steps, "network_rules")
+    rows = with_scoped_network_rules(with_request_parts(records).withColumns(findings), networks, scope)
+    return with_fields_of(rows, _decision(from_lines="parsed" in records.columns)).drop(*findings, "network_rules")
 
 
-def _first_rule(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> Column:
-    """The lowest matching rule of a row's scope. Scopes with the same patterns share one matcher."""
+def _first_match(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> Column:
+    """The `kind` and lowest `rule_id` that match in a row's scope, else null. Equal lists share a matcher."""
     scopes_by_patterns = defaultdict(list)
     for key, rules in rule_sets.items():
         scopes_by_patterns[rules.patterns(kind)].append(key)
@@ -134,19 +127,23 @@ def _first_rule(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> C
         for patterns, keys in scopes_by_patterns.items()
         if patterns
     ]
-    return F.coalesce(*choices, F.lit(None).cast("bigint"))
+
+    def labelled(rule_id: Column) -> Column:
+        return F.when(rule_id.isNotNull(), F.struct(F.lit(kind).alias("kind"), rule_id.alias("rule_id")))
+
+    return bind(F.coalesce(*choices, F.lit(None).cast("bigint")), labelled)
 
 
 @functools.cache
 def _decision(from_lines: bool) -> Column:
-    def outcome(verdict: str, rule_id: Column | None = None, reason: str | None = None) -> Column:
+    def outcome(verdict: str | Column, rule_id: Column | None = None, reason: str | None = None) -> Column:
         return F.struct(
             F.lit(verdict).alias("verdict"),
             F.lit(rule_id).cast("bigint").alias("rule_id"),
             F.lit(reason).cast("string").alias("reason"),
         )
 
-    def dropped(kind: str, rule_id: Column) -> tuple[Column, Column]:
+    def dropped(kind: str | Column, rule_id: Column) -> tuple[Column, Column]:
         return rule_id.isNotNull(), outcome(kind, rule_id)
 
     def error(reason: str, condition: Column) -> tuple[Column, Column]:
@@ -159,9 +156,7 @@ def _decision(from_lines: bool) -> Column:
         F.when(~F.col("parsed") if from_lines else F.lit(False), outcome("malformed", reason="not one JSON object"))
         .when(*error("request_uri is null", written_as_null("request_uri")))
         .when(*error("request_uri has a malformed host", F.isnull("url_path")))
-        .when(*dropped("path", F.col("_path_rule")))
-        .when(*dropped("extension", F.col("_extension_rule")))
-        .when(*dropped("bot", F.col("_bot_rule")))
+        .when(*dropped(F.col("_match.kind"), F.col("_match.rule_id")))
         .when(*error("http_x_forwarded_for is missing", F.isnull("http_x_forwarded_for")))
         .when(*error("remote_addr is missing", F.isnull("remote_addr") & ~written_as_null("remote_addr")))
         .when(*error("client address is unparsable", F.col("_has_networks") & F.isnull("address")))

@@ -31,7 +31,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     size, lumped_size = members.agg(F.count("*"), F.count_if(F.col("stand_in") == lump)).first()
     even_share = 1 / max(size, 1)
 
-    along_edges = SkewedTable(edges, ["src"]).join(out_weights).withColumn("share", F.col("weight") / F.col("out_weight"))
+    share = F.col("weight") / F.col("out_weight")
+    along_edges = SkewedTable(edges, ["src"]).join(out_weights).withColumn("share", share)
     from_lump = members.select(lump.alias("src"), F.col("node").alias("dst"), F.lit(even_share).alias("share"))
     flows = materialize(along_edges.select(from_lump.columns).union(from_lump), "rank-flows")
     # This empty flow keeps the lump in every step, even in a graph where it has no members.

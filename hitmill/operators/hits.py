@@ -56,7 +56,8 @@ def outcome_columns(site_id: str | Column) -> list[Column]:
 
 def kept_hits(judged: DataFrame) -> DataFrame:
     """The judged lines that are kept, with the fields of their hit in place of their text and verdict."""
-    return judged.where(F.col("verdict") == KEPT).select("*", "hit.*").drop("line", "verdict", "rule_id", "reason", "hit")
+    kept = judged.where(F.col("verdict") == KEPT)
+    return kept.select("*", "hit.*").drop("line", "verdict", "rule_id", "reason", "hit")
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:

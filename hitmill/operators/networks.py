@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hitmill.functions.addresses import format_address_key
 from hitmill.functions.matching import Patterns, no_rules
-from hitmill.limits import BROADCAST_ROWS
+from hitmill.operators.skew import broadcast_if_few
 from hitmill.rules import parse_network
 
 _ADDRESS_BITS = {4: 32, 6: 128}
@@ -36,9 +36,7 @@ def with_scoped_network_rules(rows: DataFrame, networks: Mapping[int, Patterns],
     spark, address = rows.sparkSession, F.col("address")
     tables = _range_tables(tuple(networks.items()))
     for width, ranges in tables.items():
-        table = spark.createDataFrame(ranges)
-        if ranges.num_rows <= BROADCAST_ROWS.of(spark):
-            table = F.broadcast(table)
+        table = broadcast_if_few(spark.createDataFrame(ranges), ranges.num_rows)
         length = F.when(address.startswith("4"), _key_length(width, 4)).otherwise(_key_length(width, 6))
         same_prefix = (scope == F.col("_scope")) & (F.left(address, length) == F.col("_prefix"))
         inside = same_prefix & address.between(F.col("_low"), F.col("_high"))

@@ -23,9 +23,9 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_broadcastable(narrow: DataFrame) -> bool:
-    """Whether a stored table of a few fixed-width columns has few enough rows to broadcast."""
-    return narrow.count() <= BROADCAST_ROWS.of(narrow.sparkSession)
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of a few fixed-width columns for broadcast, provided that its row count allows it."""
+    return F.broadcast(narrow) if rows <= BROADCAST_ROWS.of(narrow.sparkSession) else narrow
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.addresses import first_hop, has_valid_first_hop, is_address, subnet
+from hitmill.functions.addresses import address_text, first_hop, has_valid_first_hop, is_address, subnet
 from hitmill.functions.values import HOUR, byte_count, floor_to, is_given, total
 from hitmill.operators.filters import first_bot_rule, with_request_parts
 from hitmill.operators.hits import timed
 from hitmill.operators.networks import with_network_rules
 from hitmill.operators.projection import with_computed
+from hitmill.operators.skew import SkewedTable
 from hitmill.rules import RuleSet
+from hitmill.storage.scratch import materialize
 
 
 def forwarded_header_audit(requests: DataFrame) -> DataFrame:
@@ -33,23 +35,47 @@ def forwarded_header_audit(requests: DataFrame) -> DataFrame:
 
 def subnet_traffic(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Traffic per client /24 or /48, with the part that is from bots or already excluded."""
+    return _by_subnet(_by_address(requests, rules))
+
+
+def suggest_network_blocks(
+    requests: DataFrame, rules: RuleSet, min_requests: int = 20, min_bot_percent: int = 90
+) -> DataFrame:
+    """New address rules for machines that mostly run listed bots, and so would pass under another agent.
+
+    A `block` is a whole subnet if that has several addresses and qualifies as a whole, and else a
+    single address. `other_requests` are those that only the new rule would drop.
+    """
+    count, bots = F.col("requests"), F.col("bot_requests")
+    qualifies = (count >= min_requests) & (bots * 100 >= count * min_bot_percent)
+    addresses = materialize(_by_address(requests, rules).where(~F.col("excluded")), "open-addresses")
+    subnets = _by_subnet(addresses).where(qualifies & (F.col("addresses") > 1))
+    singles = SkewedTable(addresses.where(qualifies), ["subnet"]).join(subnets, "left_anti")
+    counts = [count, bots, (count - bots).alias("other_requests")]
+    return subnets.select(F.col("subnet").alias("block"), "addresses", *counts).union(
+        singles.select(address_text(F.col("address")), F.lit(1), *counts)
+    )
+
+
+def _by_address(requests: DataFrame, rules: RuleSet) -> DataFrame:
+    """Traffic per valid client address, however spelled, with its `subnet` and whether it is `excluded`."""
     located = with_computed(with_request_parts(requests), key=F.col("address")).where(F.col("key").isNotNull())
     addresses = located.groupBy(F.col("key").alias("address")).agg(
         F.count("*").alias("requests"),
         F.count(first_bot_rule(F.col("http_user_agent"), rules)).alias("bot_requests"),
         total(byte_count(F.col("bytes_sent"))).alias("bytes"),
     )
-    excluded = F.array_min("network_rules").isNotNull()
-    return (
-        with_network_rules(addresses, rules.patterns("address"))
-        .groupBy(subnet(F.col("address")).alias("subnet"))
-        .agg(
-            total("requests").alias("requests"),
-            F.count("*").alias("addresses"),
-            total("bot_requests").alias("bot_requests"),
-            total(F.when(excluded, F.col("requests"))).alias("excluded_requests"),
-            total("bytes").alias("bytes"),
-        )
+    placed = {"subnet": subnet(F.col("address")), "excluded": F.size("network_rules") > 0}
+    return with_network_rules(addresses, rules.patterns("address")).withColumns(placed).drop("network_rules")
+
+
+def _by_subnet(addresses: DataFrame) -> DataFrame:
+    return addresses.groupBy("subnet").agg(
+        total("requests").alias("requests"),
+        F.count("*").alias("addresses"),
+        total("bot_requests").alias("bot_requests"),
+        total(F.when(F.col("excluded"), F.col("requests"))).alias("excluded_requests"),
+        total("bytes").alias("bytes"),
     )
 
 

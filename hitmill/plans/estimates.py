@@ -51,7 +51,8 @@ def server_time_quantiles(requests: DataFrame, rank_error: float = 0.002) -> Dat
     """Median, 90th and 99th percentile of the response time per host and day."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("ms", [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-    days = timed_responses(requests).groupBy("http_host", "day").agg(F.count("*").alias("requests"), quantiles.alias("q"))
+    by_day = timed_responses(requests).groupBy("http_host", "day")
+    days = by_day.agg(F.count("*").alias("requests"), quantiles.alias("q"))
     return days.withColumns({f"p{percent}_ms": F.col("q")[i] for i, percent in enumerate(percents)}).drop("q")
 
 

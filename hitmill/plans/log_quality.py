@@ -1,31 +1,42 @@
-"""Checks of the logs themselves: changes of format, files that overlap, and periods that are missing."""
+"""Checks of the logs themselves: their format and faults, overlaps between files, delays and gaps."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.text import fingerprint, repair_escapes
 from hitmill.functions.urls import bare_host
-from hitmill.functions.values import HOUR
-from hitmill.operators.hits import timed
+from hitmill.functions.values import DAY, HOUR, WEEK, matches_whole, total
+from hitmill.operators.hits import judge_lines, timed
 from hitmill.operators.projection import with_computed
 from hitmill.operators.records import parsable_lines
 from hitmill.operators.skew import SkewedTable
 from hitmill.operators.spans import bucket_spans, merge_spans
-from hitmill.schema import LOG_FIELDS
+from hitmill.rules import RuleSet
+from hitmill.schema import BAD, KEPT, LOG_FIELDS
+from hitmill.sources.log_files import LogSet
 from hitmill.storage.scratch import materialize
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_PLAIN_STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\x[0-9A-Fa-f]{2})*+'
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Lines and files per top-level key and JSON type; log fields that a line lacks count as `missing`.
 
     Each line is first reduced to its shape, by emptying string values and shortening numbers.
-    A file has few shapes, so only those are shuffled and taken apart.
+    A file has few shapes, so only those are shuffled and taken apart. Most lines have the usual
+    shape, which one pattern recognizes at a fraction of the cost of parsing them.
     """
+    line = F.col("line")
+    # Valid whatever its values are, a usual line is handed to the parser as the shortest object.
+    is_usual = matches_whole(line, rf"\{{{_usual_members(_PLAIN_STRING_BODY)}\}}")
+    checked = with_computed(lines, usual=is_usual).withColumn("line", F.when(F.col("usual"), "{}").otherwise(line))
     key_or_value = rf'("{_STRING_BODY}")(?=\s*+:)|("){_STRING_BODY}(")|([0-9])[0-9.eE+-]*+'
-    shape = F.regexp_replace(repair_escapes(F.col("line")), key_or_value, "$1$2$3$4")
-    shapes = parsable_lines(lines).groupBy("file_id", shape.alias("shape")).count()
+    reduced = F.regexp_replace(repair_escapes(line), key_or_value, "$1$2$3$4")
+    shape = F.when(F.col("usual"), f"{{{_usual_members('')}}}").otherwise(reduced)
+    shapes = parsable_lines(checked).groupBy("file_id", shape.alias("shape")).count()
     members = with_computed(shapes, members=F.map_entries(F.from_json("shape", "map<string, string>")))
     return (
         members.select("file_id", "count", F.inline(_typed_fields(F.col("members"))))
@@ -38,6 +49,10 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def _usual_members(value: str) -> str:
+    return ",".join(f'"{field}":"{value}"' for field in LOG_FIELDS)
+
+
 def _typed_fields(members: Column) -> Column:
     """Every key of a shape and every log field, with the type of the key's last value."""
     last_first = F.reverse(members)
@@ -87,6 +102,54 @@ def overlapping_files(lines: DataFrame) -> DataFrame:
     return overlaps.join(sizes, "file_id").withColumn("share", F.col("shared_lines") / F.col("size")).drop("size")
 
 
+def rejection_causes(logs: LogSet, rules: RuleSet) -> DataFrame:
+    """Per `reason` for a bad line: how many lines and files have it, and the hits that it holds back.
+
+    `sole_cause_files` have no other fault, so fixing this one would release `recoverable_hits`.
+    """
+    causes = (
+        judge_lines(logs.lines, rules, site_id="")
+        .where(F.col("verdict").isin(KEPT, *BAD))
+        .groupBy("file_id", "reason")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+        .join(logs.files.where("readable"), "file_id", "left_semi")
+    )
+    # By now a file has one row per reason, and one without a reason for its kept lines.
+    file = Window.partitionBy("file_id")
+    hits, is_sole = F.sum(F.when(F.isnull("reason"), F.col("lines"))).over(file), F.count("reason").over(file) == 1
+    example = F.min(F.struct("file_id", "line_no"))
+    return (
+        causes.withColumns({"hits": hits, "sole": is_sole})
+        .where(F.isnotnull("reason"))
+        .groupBy("reason")
+        .agg(
+            F.sum("lines").alias("bad_lines"),
+            F.count("*").alias("files"),
+            F.count_if("sole").alias("sole_cause_files"),
+            total(F.when(F.col("sole"), F.col("hits"))).alias("recoverable_hits"),
+            example["file_id"].alias("example_file_id"),
+            example["line_no"].alias("example_line_no"),
+        )
+    )
+
+
+def shipping_delays(requests: DataFrame, limits: Sequence[int] = (60, 600, 2 * HOUR, DAY, WEEK)) -> DataFrame:
+    """Per host: the requests that reach the store `within_seconds`, and the share that has arrived by then.
+
+    The limit is null for those later than all limits. This tells what a stream's `horizon` would lose.
+    """
+    delay = F.unix_seconds("received_at") - F.col("instant")
+    band = F.coalesce(*(F.when(delay <= limit, limit) for limit in sorted(limits)))
+    bands = (
+        timed(requests, "time_iso8601")
+        .groupBy("http_host", band.alias("within_seconds"))
+        .agg(F.count("*").alias("requests"), F.max(delay).alias("longest_delay"))
+    )
+    host = Window.partitionBy("http_host")
+    arrived = F.sum("requests").over(host.orderBy(F.asc_nulls_last("within_seconds")))
+    return bands.withColumn("arrived_share", arrived / F.sum("requests").over(host))
+
+
 def coverage_gaps(requests: DataFrame, seconds: int = HOUR) -> DataFrame:
     """The periods longer than `seconds` between two requests to the same host."""
     by_spelling = bucket_spans(timed(requests, "time_iso8601"), ["http_host"], "instant", seconds, {})

@@ -10,6 +10,8 @@ from hitmill.operators.skew import with_group_values
 from hitmill.operators.spans import event_spans
 from hitmill.storage.scratch import materialize
 
+_MICROSECONDS = 1_000_000
+
 
 def is_acknowledged() -> Column:
     """Whether a receipt records success. A post without an answer has failed."""
@@ -86,7 +88,7 @@ def confirm_receipts(receipts: DataFrame, hits: DataFrame, seconds: int) -> Data
     opens and closes the periods in which a post would see it, and a running sum over these changes
     passes the receipts in time order.
     """
-    allowance = seconds * 1_000_000
+    allowance = seconds * _MICROSECONDS
     sightings = hits.withColumn("at", F.unix_micros("received_at"))
     periods = event_spans(sightings, ["batch_id", "batch_pos"], "at", allowance, {})
     opening_and_closing = F.stack(F.lit(2), F.col("start") - allowance, F.lit(1), F.col("end") + 1, F.lit(-1))
@@ -97,9 +99,9 @@ def confirm_receipts(receipts: DataFrame, hits: DataFrame, seconds: int) -> Data
         changes.unionByName(posts, allowMissingColumns=True)
         .groupBy("batch_id", "at", "receipt_id", "n_hits")
         .agg(total("change").alias("change"))
-        .withColumn("period", floor_to(F.col("at"), allowance))
+        .withColumn("second", floor_to(F.col("at"), _MICROSECONDS))
     )
-    swept = OrderedGroups.sliced_by(timeline, ["batch_id"], ["at", "receipt_id"], "period")
+    swept = OrderedGroups.sliced_by(timeline, ["batch_id"], ["at", "receipt_id"], "second")
     return (
         swept.with_columns(matched_hits=running_sum(F.col("change")))
         .rows.where(F.isnotnull("receipt_id"))

@@ -22,7 +22,11 @@ def traffic_mix(requests: DataFrame, rules: RuleSet) -> DataFrame:
         with_verdicts(requests, rules)
         .withColumns({"day": day, "bytes": byte_count(F.col("bytes_sent"))})
         .groupBy("http_host", "day", "verdict")
-        .agg(F.count("*").alias("requests"), total("bytes").alias("bytes"), F.count_distinct("client_ip").alias("clients"))
+        .agg(
+            F.count("*").alias("requests"),
+            total("bytes").alias("bytes"),
+            F.count_distinct("client_ip").alias("clients"),
+        )
     )
     all_verdicts = Window.partitionBy("http_host", "day")
     return mix.withColumn("share", F.col("requests") / F.sum("requests").over(all_verdicts))
@@ -80,7 +84,7 @@ def suffix_false_positives(requests: DataFrame, rules: RuleSet) -> DataFrame:
     path, suffixes = F.col("url_path"), rules.patterns("extension")
     dotted = tuple((rule_id, suffix if suffix.startswith(".") else f".{suffix}") for rule_id, suffix in suffixes)
     longest_first = sorted({suffix for _, suffix in suffixes}, key=lambda suffix: (-len(suffix), suffix))
-    longest = F.coalesce(*(F.when(path.endswith(suffix), suffix) for suffix in longest_first), F.lit(None).cast("string"))
+    longest = F.coalesce(*(F.when(path.endswith(end), end) for end in longest_first), F.lit(None).cast("string"))
     unsound = F.when(F.array_min(matching_suffixes(path, dotted)).isNull(), longest)
     suspects = with_computed(with_request_parts(requests), suffix=unsound).where(F.col("suffix").isNotNull())
     # Only a path rule comes before the extension rules, so every other suspect was dropped by its suffix.

@@ -150,4 +150,5 @@ def search_terms(hits: DataFrame, search_path: str = SEARCH_PATH, parameter: str
     url = F.col("url")
     term = F.regexp_replace(F.trim(F.lower(query_parameter(url, parameter))), " {2,}", " ")
     searches = with_computed(hits.where(url.contains(search_path) & (page_path(url) == search_path)), term=term)
-    return searches.where(F.col("term") != "").groupBy("idsite", "term").agg(F.count("*").alias("searches"), _visitors())
+    by_term = searches.where(F.col("term") != "").groupBy("idsite", "term")
+    return by_term.agg(F.count("*").alias("searches"), _visitors())

@@ -56,7 +56,8 @@ def prepare_site_imports(logs: LogSet, sites: dict[int, ImportSettings], folder:
     configured = F.col("batch_size").isNotNull()
     records = parse_records(lines_of(logs.lines, files.where(configured & F.col("readable")), ["site_id"]))
     verdicts = with_scoped_verdicts(records, {key: settings.active_rules for key, settings in sites.items()}, site_id)
-    judged = JudgedLogs.store(LogSet(files, logs.lines), verdicts.select("file_id", "line_no", *outcome_columns(site_id)))
+    outcomes = verdicts.select("file_id", "line_no", *outcome_columns(site_id))
+    judged = JudgedLogs.store(LogSet(files, logs.lines), outcomes)
 
     batches = file_payloads(judged.hits(["batch_size"]), F.col("batch_size"), keys=["idsite", "file_id"])
     write_payloads(batches, folder, partition_by=["idsite"])

@@ -122,15 +122,18 @@ def download_funnel(hits: DataFrame) -> DataFrame:
         F.max(reached).alias("reached")
     )
     stages = enumerate(("visits", "searched", "viewed", "downloaded"))
-    return by_visit.groupBy("idsite", "week").agg(*(F.count_if(F.col("reached") >= n).alias(name) for n, name in stages))
+    counts = [F.count_if(F.col("reached") >= stage).alias(name) for stage, name in stages]
+    return by_visit.groupBy("idsite", "week").agg(*counts)
 
 
 def download_attribution(hits: DataFrame, window_seconds: int = WEEK) -> DataFrame:
     """For each download, the last hit within the window that an outside site referred, if there is one."""
     marked = with_referral(hits).withColumn("download", page_path(F.col("url")).startswith(DOWNLOAD_FOLDER))
     is_touch = F.isnotnull("source")
-    steps = _in_hit_order(marked.where(is_touch | F.col("download")), source=F.col("source"), download=F.col("download"))
-    downloads = steps.with_columns(touch=latest(F.when(is_touch, F.struct(*_HIT_ORDER, "source")))).rows.where("download")
+    relevant = marked.where(is_touch | F.col("download"))
+    steps = _in_hit_order(relevant, source=F.col("source"), download=F.col("download"))
+    touch = F.when(is_touch, F.struct(*_HIT_ORDER, "source"))
+    downloads = steps.with_columns(touch=latest(touch)).rows.where("download")
     lag = F.col("instant") - F.col("touch.instant")
     credit = F.struct(F.col("touch.hit_id").alias("touch_hit_id"), "touch.source", lag.alias("lag_seconds"))
     return downloads.withColumn("credit", F.when(lag <= window_seconds, credit)).select("hit_id", "idsite", "credit.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.plans import clients, crawlers, log_quality, rule_audits
 from hitmill.rules import RuleSet
-from hitmill.sources.tables import read_lines, read_requests, read_rules, read_table
+from hitmill.sources.tables import read_archive, read_lines, read_requests, read_rules, read_table
 from hitmill.storage.scratch import materialize
 
 
@@ -56,6 +56,11 @@ def subnet_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.subnet_traffic(read_requests(spark, data_dir), read_rules(spark, data_dir))
 
 
+def suggest_network_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subnets and addresses that send almost only bot traffic and are not yet excluded."""
+    return clients.suggest_network_blocks(read_requests(spark, data_dir), read_rules(spark, data_dir))
+
+
 def request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients that send ten or more requests within a minute, with their worst burst."""
     return clients.request_bursts(read_requests(spark, data_dir))
@@ -71,6 +76,16 @@ def overlapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_quality.overlapping_files(read_lines(spark, data_dir))
 
 
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why files are rejected, and how many hits fixing each cause would recover."""
+    return log_quality.rejection_causes(read_archive(spark, data_dir), read_rules(spark, data_dir))
+
+
+def shipping_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each host's requests take to reach the store, to choose how long streams should wait."""
+    return log_quality.shipping_delays(read_requests(spark, data_dir))
+
+
 def log_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of over an hour in which a host logged nothing, a sign of lost files or downtime."""
     return log_quality.coverage_gaps(read_requests(spark, data_dir))

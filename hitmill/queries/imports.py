@@ -22,7 +22,7 @@ from hitmill.storage.payloads import read_payloads, write_payloads
 from hitmill.storage.scratch import materialize, new_folder
 
 # No request ever reaches this tracker: rehearsals are answered by `recorded_tracker`.
-REHEARSAL_TRACKER = Tracker(url="https://tracker.invalid", token="rehearsal")
+REHEARSAL_TRACKER = Tracker(url="https://tracker.invalid", token="rehearsal", connections=None)
 
 
 def import_settings(spark: SparkSession, data_dir: str) -> ImportSettings:

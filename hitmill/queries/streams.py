@@ -31,7 +31,8 @@ def stream_batch_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import and post each file as it arrives, and return the delivery totals per day."""
     archive, settings = read_archive(spark, data_dir), import_settings(spark, data_dir)
-    job = FileImport(spark, new_folder(spark, "file-import"), archive.lines, settings, recorded_tracker(spark, data_dir))
+    transport = recorded_tracker(spark, data_dir)
+    job = FileImport(spark, new_folder(spark, "file-import"), archive.only, settings, transport)
     backfill(job, Replay(archive.files, "arrived_at"))
     return job.totals.read()
 

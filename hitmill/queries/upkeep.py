@@ -10,6 +10,8 @@ from hitmill.plans import hit_exports, hit_upkeep, receipts, request_tables
 from hitmill.sources.tables import read_hits, read_requests, read_rules, read_table, split_by_arrival
 from hitmill.storage.scratch import materialize, new_folder
 
+_THROWAWAY_SECRET = secrets.token_bytes(32)
+
 
 def typed_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests with real time and number types, noting every value that would not convert."""
@@ -56,9 +58,9 @@ def remove_resent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("batch_id", "batch_pos", "hit_id", "received_at", "url", "cdt", "copies")
 
 
-def anonymize_hits(spark: SparkSession, data_dir: str, secret: bytes | None = None) -> DataFrame:
-    """Export the hits without personal detail. Without a `secret`, pseudonyms match no other export's."""
-    return materialize(hit_exports.anonymized(read_hits(spark, data_dir), secret or secrets.token_bytes(32)), "export")
+def anonymize_hits(spark: SparkSession, data_dir: str, secret: bytes = _THROWAWAY_SECRET) -> DataFrame:
+    """Export the hits without personal detail. Pass a `secret` to get pseudonyms that match earlier exports."""
+    return materialize(hit_exports.anonymized(read_hits(spark, data_dir), secret), "anonymized-export")
 
 
 def sample_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

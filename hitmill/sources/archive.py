@@ -39,7 +39,8 @@ def restore_uploads(uploads: DataFrame, folder: str) -> LogSet:
 
 def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
     texts.write.partitionBy("file_id").text(folder)
-    return scan_lines(texts.sparkSession, [folder], partition_columns="file_id bigint")
+    file_id = F.substring_index(F.substring_index("source_file", "=", -1), "/", 1).cast("bigint")
+    return scan_lines(texts.sparkSession, [folder]).withColumn("file_id", file_id)
 
 
 def _renumber(lines: DataFrame, archived: DataFrame) -> DataFrame:

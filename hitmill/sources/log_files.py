@@ -17,9 +17,8 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitmill.limits import BROADCAST_ROWS
 from hitmill.operators.files import lines_of
-from hitmill.operators.skew import is_broadcastable
+from hitmill.operators.skew import broadcast_if_few
 from hitmill.storage.files import locate
 from hitmill.storage.scratch import materialize
 
@@ -45,20 +44,19 @@ class LogSet:
         return replace(self, files=files, lines=lines)
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str], partition_columns: str = "") -> DataFrame:
-    """The `line`, `source_file` and `position` of every line, after any declared partition columns.
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `source_file`, `position` and `line` of every line in some files or folders.
 
     LF, CR LF and CR end a line, and bytes that are not UTF-8 become U+FFFD.
     """
-    text = spark.read.schema(", ".join(filter(None, ["value string", partition_columns]))).text(list(paths))
+    text = spark.read.schema("value string").text(list(paths), recursiveFileLookup=True)
     source_file = F.col("_metadata.file_path")
     position = F.struct(
         source_file.alias("part"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("count"),
     )
-    line = F.make_valid_utf8("value")
-    return text.withColumns({"line": line, "source_file": source_file, "position": position}).drop("value")
+    return text.select(source_file, position, F.make_valid_utf8("value")).toDF("source_file", "position", "line")
 
 
 def number_lines(stored: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def number_lines(stored: DataFrame) -> DataFrame:
     in_file_order = Window.partitionBy("file_id").orderBy(F.length("part"), "part", "offset")
     shift = F.sum("lines").over(in_file_order) - F.col("last_count")
     shifts = materialize(splits.select("file_id", "_split", shift.alias("_shift")), "splits")
-    shifted = lines.join(F.broadcast(shifts) if is_broadcastable(shifts) else shifts, ["file_id", "_split"])
+    shifted = lines.join(broadcast_if_few(shifts, shifts.count()), ["file_id", "_split"])
     return shifted.withColumn("line_no", F.col("position.count") + F.col("_shift")).drop("position", "_split", "_shift")
 
 
@@ -89,18 +87,28 @@ def open_logs(spark: SparkSession, paths: Sequence[str]) -> LogSet:
         found = list({file.file_id: file for file in pool.map(lambda path: _probe(spark, path), paths)}.values())
     schema = "file_id bigint, path string, readable boolean, modified_ms bigint, uri string, name string"
     files = spark.createDataFrame(found, schema).withColumn("arrived_at", F.timestamp_millis("modified_ms"))
-    owners = files.select(F.xxhash64(_canonical("uri")).alias("_uri"), "file_id")
-    if len(found) <= BROADCAST_ROWS.of(spark):
-        owners = F.broadcast(owners)
+    owners = broadcast_if_few(files.select(_uri_key("uri"), "file_id"), len(found))
     literal_names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name) for file in found if file.readable]
-    lines = scan_lines(spark, literal_names).withColumn("_uri", F.xxhash64(_canonical("source_file")))
+    lines = scan_lines(spark, literal_names).select("*", _uri_key("source_file"))
     listed = files.select("file_id", "path", "arrived_at", "readable")
     return LogSet(listed, lines.join(owners, "_uri").drop("_uri"), number_lines)
 
 
-def _canonical(uri: str) -> Column:
-    """One spelling for `file:/a` and `file:///a`."""
-    return F.replace(F.col(uri), F.lit(":///"), F.lit(":/"))
+def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10_000) -> DataFrame:
+    """A stream with the `path` of each log that is moved, complete, into a folder or its subfolders."""
+    reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_increment)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, schema=schema, recursiveFileLookup=True).select("path")
+
+
+def open_arrivals(increment: DataFrame) -> LogSet:
+    """Open the files of one increment of `watch_folder`, which bounds their number."""
+    return open_logs(increment.sparkSession, [row.path for row in increment.collect()])
+
+
+def _uri_key(column: str) -> Column:
+    """A short key that is the same for `file:/a` and `file:///a`."""
+    return F.xxhash64(F.replace(F.col(column), F.lit(":///"), F.lit(":/"))).alias("_uri")
 
 
 class _File(NamedTuple):

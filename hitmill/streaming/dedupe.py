@@ -24,7 +24,8 @@ class RequestDeduplicator(StreamJob):
         self.requests = self.table("requests", text_columns(LOG_FIELDS))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keyed = _thin_repeats(stream.select("received_at", *LOG_FIELDS, fingerprint(identity(*LOG_FIELDS)).alias("key")))
+        key = fingerprint(identity(*LOG_FIELDS))
+        keyed = _thin_repeats(stream.select("received_at", *LOG_FIELDS, key.alias("key")))
         if self._horizon:
             return keyed.withWatermark("received_at", self._horizon).dropDuplicatesWithinWatermark(["key"])
         return keyed.dropDuplicates(["key"])

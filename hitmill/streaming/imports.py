@@ -1,5 +1,7 @@
 """Importing continuously: line by line into a table, into full batches, or file by file to the tracker."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,8 @@ class BatchFiller(StreamJob):
     """Gives each hit of a stream of lines a lasting place in its file's batches, and stores full `batches`.
 
     The places are kept in the table `hits` rather than in per-file stream state, because state
-    would pass all hits of a large file through one task.
+    would pass all hits of a large file through one task. A small index tells how far each file
+    has got and which increments hold parts of a batch, so that the others need not be read again.
     """
 
     _END = "end-of-stream"
@@ -51,8 +54,9 @@ class BatchFiller(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ImportSettings):
         super().__init__(spark, folder)
         self._settings = settings
-        place = "file_id bigint, line_no bigint, hit_no bigint, batch_no bigint, batch_pos int"
-        self.hits = self.table("hits", f"{place}, load string, {text_columns(HIT_FIELDS)}")
+        part = "file_id bigint, batch_no bigint, load string, hit_no bigint"
+        self._parts = self.table("parts", part)
+        self.hits = self.table("hits", f"{part}, batch_pos int, line_no bigint, {text_columns(HIT_FIELDS)}")
         self.batches = self.table("batches", PAYLOAD_COLUMNS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -61,17 +65,24 @@ class BatchFiller(StreamJob):
         return kept_hits(judge_lines(stream, self._settings.active_rules, self._settings.site_id))
 
     def store(self, increment: DataFrame, load: str) -> None:
-        size = self._settings.batch_size
+        size, is_new = self._settings.batch_size, F.col("load") == load
+        self.hits.append(assign_batches(self._numbered_on(increment), size).withColumn("load", F.lit(load)), load)
+        new_parts = self.hits.read().where(is_new).groupBy(*BATCH_KEY, "load").agg(F.max("hit_no").alias("hit_no"))
+        self._parts.append(new_parts, load)
+
+        parts = self._parts.read()
+        filled = parts.where(is_new & (F.col("hit_no") % size == 0)).select(BATCH_KEY)
+        loads = [row.load for row in parts.join(filled, BATCH_KEY, "left_semi").select("load").distinct().collect()]
+        hits = self.hits.read().where(F.col("load").isin(loads)).join(filled, BATCH_KEY, "left_semi")
+        self.batches.append(encode_file_batches(hits), load)
+
+    def _numbered_on(self, increment: DataFrame) -> DataFrame:
+        """The increment's hits with a `hit_no` that continues each file's count."""
         arrived = materialize(increment, "arrived-hits")
-        placed = self.hits.read().groupBy("file_id").agg(F.max("hit_no").alias("placed"))
+        placed = self._parts.read().groupBy("file_id").agg(F.max("hit_no").alias("placed"))
         counts = arrived.select("file_id").distinct().join(placed, "file_id", "left").fillna(0)
         numbered = number_file_hits(lines_of(arrived, materialize(counts, "file-counts"), ["placed"]))
-        continued = numbered.withColumns({"hit_no": F.col("placed") + F.col("hit_no"), "load": F.lit(load)})
-        self.hits.append(assign_batches(continued, size), load)
-
-        hits = self.hits.read()
-        filled = hits.where((F.col("load") == load) & (F.col("batch_pos") == size)).select(BATCH_KEY)
-        self.batches.append(encode_file_batches(hits.join(filled, BATCH_KEY, "left_semi")), load)
+        return numbered.withColumn("hit_no", F.col("placed") + F.col("hit_no"))
 
     def finish(self) -> None:
         """End the stream by writing the batches that never filled."""
@@ -80,8 +91,9 @@ class BatchFiller(StreamJob):
 
 
 class FileImport(StreamJob):
-    """Imports and posts each file of a stream of arrivals, whose lines lie in the table `lines`.
+    """Imports and posts each file of a stream of arrivals, whole or not at all.
 
+    `open_files` turns arrivals into logs: `open_arrivals` for a watched folder, or an archive's `only`.
     It keeps a `ledger` of receipts, the `status` of every file and `totals` per day of arrival.
     """
 
@@ -91,19 +103,19 @@ class FileImport(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        lines: DataFrame,
+        open_files: Callable[[DataFrame], LogSet],
         settings: ImportSettings,
         transport: HttpTransport | None = None,
     ):
         super().__init__(spark, folder)
-        self._lines, self._settings, self._transport = lines, settings, transport
+        self._open_files, self._settings, self._transport = open_files, settings, transport
         counts = "found bigint, submitted bigint, delivered bigint, failed_batches bigint, first_bad_line bigint"
         self.ledger = DeliveryLedger(spark, f"{folder}/ledger")
         self.status = self.table("status", f"file_id bigint, path string, state string, ok boolean, {counts}")
         self.totals = self.table("totals", ", ".join(["arrival_day date", *(f"{n} bigint" for n in self._TOTALS)]))
 
     def store(self, increment: DataFrame, load: str) -> None:
-        logs = LogSet(increment, self._lines).only(increment)
+        logs = self._open_files(increment)
         files = materialize(deliver_logs(logs, self._settings, self.ledger, self._transport, run=load), "file-status")
         self.status.append(files, load)
         added = files.select(

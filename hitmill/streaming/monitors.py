@@ -58,7 +58,8 @@ class ErrorAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self._min_errors, self._min_percent, self._horizon = min_errors, min_percent, horizon
-        schema = "http_host string, window_start timestamp, requests bigint, errors bigint, error_rate double, week date"
+        counts = "requests bigint, errors bigint, error_rate double"
+        schema = f"http_host string, window_start timestamp, {counts}, week date"
         self.alerts = self.table("alerts", schema, partition_by="week")
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -58,4 +58,5 @@ class VisitTracker(StreamJob):
         first_day = arrived.agg(utc_day(F.min("start") - VISIT_GAP)).scalar()
         near = (F.col("end") >= F.col("earliest")) & (F.col("start") <= F.col("latest"))
         recent = self._spans.read().where(F.col("end_day") >= first_day)
-        return self._spans.partitions_of(recent.join(reach, (F.struct(*VISITOR) == F.col("visitor")) & near, "left_semi"))
+        same_visitor = F.struct(*VISITOR) == F.col("visitor")
+        return self._spans.partitions_of(recent.join(reach, same_visitor & near, "left_semi"))

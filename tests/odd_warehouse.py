@@ -30,22 +30,31 @@ ODD_URIS = [
     *("/search?x=1&q=%C3%9C+%20b%&q=2", "/search?q=%ED%A0%80%F0%9F", "/search?q=+", "/search#?q=a", "/search?aq=1"),
     *("/search?q=ΟΔΟΣ", "/searching?q=1", "/caf\xc3\xa9", "/caf\xe9", "/a//b/", "/admin/mexico", "/" + "x/" * 300),
 ]
-ODD_TIMES = [None, "", "-", "2024-02-30T00:00:00Z", "2024-03-05T10:00:00", "2024-03-05T24:00:00Z", "2024-03-05T1:00:00Z"]
-ODD_NUMBERS = [None, "", "-", "099", "600", "200\n", " 1", "1e3", "٢٠٠", "-1", "1.5", "0.000", "9" * 13, "181.0", "90.0"]
+ODD_TIMES = [None, "", "-", "2024-02-30T00:00:00Z", "2024-03-05T10:00:00", "2024-03-05T24:00:00Z", "2024-3-5T1:00:00Z"]
+ODD_NUMBERS = [
+    *(None, "", "-", "099", "600", "200\n", " 1", "1e3", "٢٠٠"),
+    *("-1", "1.5", "0.000", "9" * 13, "181.0", "90.0"),
+]
 REFERRERS = ["https://a.example/", "https://a.example/records/1?x#y", "https://find.example/?q=1", "", "-"]
-ODD_REFERRERS = [None, "a.example", "://x", "https://", "HTTP://u@p@WWW.A.example:8080/", "app+x://www.www.b:/", "x://www."]
+ODD_REFERRERS = [
+    *(None, "a.example", "://x", "https://", "HTTP://u@p@WWW.A.example:8080/", "app+x://www.www.b:/", "x://www."),
+    *(f"https://a.example{uri}" for uri in ODD_URIS),
+]
 ACCEPTS = ["text/html", "*/*", "", "application/ld+json;q=0.9, TEXT/Html ; q=0.90"]
 ODD_ACCEPTS = [None, "a/b;q=0", "x, a/b;q=.5;q=0,c/d;q=1", "a/b;level=1; Q=2 ,c/d", "a%2Bb/c", "a/b;q=0.0x", ";q=3,a/b"]
 ODD_LINES = [
     *("", " ", "null", "[1]", "{}", "{ }", '{"a":1,}', '{"a":NaN}', "{'a':1}", '{"a":"\\xZZ"}', '{"a":{"b":1}'),
     *('{"a":1}]', '{"a":1} {"b":2}', '{"a":"x\ty"}', '{"a":"x\ny"}', '\ufeff{"request_uri":"/a.js"}', '{"a":01}'),
-    *('{"request_uri":\r"/a.js"}', '{"request_uri":null}', '{"request_uri":1,"request_uri":"/a.js","\\u0061":[{}]," :":-1e3}'),
+    *('{"request_uri":\r"/a.js"}', '{"request_uri":null}'),
+    '{"request_uri":1,"request_uri":"/a.js","\\u0061":[{}]," :":-1e3}',
 ]
 RULES = [
     *(("path", glob) for glob in ("/admin/*", "/d/[!0-5a]", "/admin/*", "/never?")),
     *(("extension", suffix) for suffix in ("js", "png", "ico", "co", ".css")),
-    *(("bot", regex) for regex in (r"ZorpBot/[\d.]+", "^Solo$", "(?<!HQ)[ _]Wing/", "Quill(?!Pad)", "tail ", "(", ".*Bot/")),
-    *(("address", block) for block in ("10.1.0.0/16", "10.9.9.9/8", "192.0.2.7", "2001:db8:bad::/48", "1.2.3.4/33", "x")),
+    *(("bot", regex) for regex in (r"ZorpBot/[\d.]+", "^Solo$", "(?<!HQ)[ _]Wing/", "Quill(?!Pad)")),
+    *(("bot", regex) for regex in ("tail ", "(", ".*Bot/")),
+    *(("address", block) for block in ("10.1.0.0/16", "10.9.9.9/8", "192.0.2.7", "2001:db8:bad::/48")),
+    *(("address", block) for block in ("1.2.3.4/33", "x")),
     ("other", "*"),
 ]
 
@@ -105,7 +114,7 @@ class _Draw(random.Random):
             "status": self.mostly(["200", "200", "304", "404", "410", "500"], ODD_NUMBERS),
             "bytes_sent": self.mostly(["0", "512", "9" * 12], ODD_NUMBERS),
             "request_time": self.mostly(["0.120", "1.000", "59.000", "4.097", "9000.000"], ODD_NUMBERS),
-            "http_referer": self.mostly(REFERRERS, ODD_REFERRERS + [f"https://a.example{uri}" for uri in ODD_URIS], 0.4),
+            "http_referer": self.mostly(REFERRERS, ODD_REFERRERS, 0.4),
             "http_user_agent": BROWSERS[0] if hot else self.mostly(BROWSERS, BOTS + OTHER_AGENTS, 0.6),
             "http_accept": self.mostly(ACCEPTS, ODD_ACCEPTS, odd_share),
             "geoip_country_code": self.mostly(["CH", "DE", ""], [None, "unknown"], odd_share / 2),
@@ -117,6 +126,8 @@ class _Draw(random.Random):
     def access_log(self):
         requests = [self.request(_MARCH) for _ in range(700)]
         script = {"http_user_agent": "fetch-http/2", "http_referer": "-", "request_uri": "/records/1"}
+        for crawler in ("192.0.2.8", "192.0.2.9", "203.0.113.77", "2001:db8:7::1"):
+            requests += [self.request(_MARCH) | {"http_x_forwarded_for": crawler, "http_user_agent": BOTS[0]}] * 20
         requests += [self.request(_MARCH) | script for _ in range(12)] + self.choices(requests, k=60)
         return [
             {"record_id": 3 * number, "received_at": self.moment(_MARCH), **request}
@@ -167,7 +178,8 @@ class _Draw(random.Random):
     def line(self, odd_share):
         request = self.request(_MARCH, odd_share)
         members = {key: request[key] for key in LOG_FIELDS if request[key] is not None or self.random() < 0.5}
-        members |= self.mostly([{}], [{"status": 200, "Status": [1], "tls": {"request_uri": None}, "scheme": True}], 0.1)
+        unusual = {"status": 200, "Status": [1], "tls": {"request_uri": None}, "scheme": True}
+        members |= self.mostly([{}], [unusual], 0.1)
         text = json.dumps(members, separators=self.mostly([(",", ":")], [(", ", " : ")])).replace("\\u00", "\\x")
         return self.mostly([text], [f" {text}\t"], 0.1)
 
@@ -184,7 +196,8 @@ class _Draw(random.Random):
         return self.sample(rows, len(rows))
 
     def log_uploads(self):
-        pieces = [b"a", b"\n", b"\r", b"\r\n", b"\xff", b"\xc2\x85", b"\xe2\x80\xa8", b"\xed\xa0\x80", b"\xf0\x9f", b"\0"]
+        pieces = [b"a", b"\n", b"\r", b"\r\n", b"\xff", b"\xc2\x85", b"\xe2\x80\xa8"]
+        pieces += [b"\xed\xa0\x80", b"\xf0\x9f", b"\0"]
         contents = [b"", b"\n", b"\r\r\n", *(b"".join(self.choices(pieces, k=self.randrange(20))) for _ in range(25))]
         return [{"upload_id": n, "file_name": "../_same.gz", "content": content} for n, content in enumerate(contents)]
 
@@ -207,7 +220,8 @@ class _Draw(random.Random):
     def tracker_replies(self):
         posts = [(file_id, batch, attempt) for file_id in range(30) for batch in range(3) for attempt in range(1, 5)]
         return [
-            {"file_id": file_id, "batch_no": batch, "attempt": attempt, "http_status": self.choice([200, 204, 500, 503])}
+            {"file_id": file_id, "batch_no": batch, "attempt": attempt}
+            | {"http_status": self.choice([200, 204, 500, 503])}
             for file_id, batch, attempt in self.sample(posts, 280)
         ]
 

@@ -26,7 +26,7 @@ def test_unique_visitors(spark, data_dir):
 
 def test_server_time_quantiles(spark, data_dir):
     exact = defaultdict(list)
-    for row in from_shared(data_dir, "typed_requests", "http_host, day, ms", where="day IS NOT NULL AND ms IS NOT NULL"):
+    for row in from_shared(data_dir, "typed_requests", "http_host, day, ms", "day IS NOT NULL AND ms IS NOT NULL"):
         exact[row["http_host"], row["day"]].append(row["ms"])
     rows = estimates.approx_server_time_quantiles(spark, data_dir).collect()
     assert {row[:2]: row.requests for row in rows} == {key: len(times) for key, times in exact.items()}
@@ -56,7 +56,8 @@ def test_seen_requests(spark, data_dir, year):
     identified = [row for row in stored_rows(data_dir, "access_log") if row["request_id"] not in (None, "", "-")]
     history = {row["request_id"] for row in identified if row["received_at"] < cut}
     answers = estimates.approx_seen_requests(spark, data_dir, cut).collect()
-    assert sorted(row.record_id for row in answers) == sorted(r["record_id"] for r in identified if r["received_at"] >= cut)
+    new_records = [row["record_id"] for row in identified if row["received_at"] >= cut]
+    assert sorted(row.record_id for row in answers) == sorted(new_records)
     assert all(row.maybe_seen for row in answers if row.request_id in history)
     false_alarms = {row.request_id for row in answers if row.maybe_seen} - history
     assert len(false_alarms) <= (0.01 * len(answers) if history else 0)
@@ -64,7 +65,8 @@ def test_seen_requests(spark, data_dir, year):
 
 def test_similar_agents(spark, data_dir):
     columns = "DISTINCT http_user_agent AS agent, bot_rule IS NOT NULL AS listed"
-    listed = {row["agent"]: row["listed"] for row in from_shared(data_dir, "judged_requests", columns, "len(agent) >= 3")}
+    agents = from_shared(data_dir, "judged_requests", columns, "len(agent) >= 3")
+    listed = {row["agent"]: row["listed"] for row in agents}
     lowered = {agent: agent.encode().lower().decode() for agent in listed}
     trigrams = {agent: {text[n : n + 3] for n in range(len(text) - 2)} for agent, text in lowered.items()}
     similar = {

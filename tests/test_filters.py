@@ -81,7 +81,8 @@ def test_a_field_is_only_required_of_lines_that_get_far_enough(spark, rules):
 
 
 def test_a_kept_line_becomes_the_eighteen_field_hit(spark, rules):
-    whole, sparse = dicts(judge_lines(lines(spark, log_line(), log_line("scheme", "http_accept", "status")), rules, "7"))
+    texts = lines(spark, log_line(), log_line("scheme", "http_accept", "status"))
+    whole, sparse = dicts(judge_lines(texts, rules, "7"))
     assert whole["hit"] == {
         "url": "https://www.example.org/items/42",
         "urlref": "https://ref.example/",
@@ -102,7 +103,8 @@ def test_a_kept_line_becomes_the_eighteen_field_hit(spark, rules):
         "queuedtracking": "0",
         "dp": "1",
     }
-    assert sparse["hit"] == whole["hit"] | {"url": "None://www.example.org/items/42", "dimension1": "", "dimension2": None}
+    differences = {"url": "None://www.example.org/items/42", "dimension1": "", "dimension2": None}
+    assert sparse["hit"] == whole["hit"] | differences
 
 
 def test_without_rules_nothing_is_dropped_and_no_address_is_unparsable(spark):
@@ -141,8 +143,8 @@ def test_required_words(pattern, words):
     assert required_words(pattern) == words
 
 
-REGEX_PIECES = ("a", "ab", "b", "ü", " ", "|", "?", "*", ".", "^", "$", r"\Z", r"\d", r"\.", r"\b", "{", "{,2}", "[a&&b]")
-REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]", r"\x61")
+REGEX_PIECES = (" ", *r"a ab b ü | ? * . ^ $ \Z \d \. \b { {,2} [a&&b]".split())
+REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", "(?P=x_1)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]", r"\x61")
 
 
 @given(
@@ -156,7 +158,7 @@ def test_signatures_match_like_python_regular_expressions(spark, signatures, age
 
 
 @given(
-    batches_of(joined("*", "?", "a", "/", ".", "[", "]", "[a-c]", "[!a]", "[c-a]", "^", "-", "\\", "(", "&&", "{1}"), 40),
+    batches_of(joined(*r"* ? a / . [ ] [a-c] [!a] [c-a] ^ - \ ( && {1}".split()), 40),
     batches_of(joined("a", "b", "A", "/", ".", "[", "]", "^", "-", "\\", "(", "&", "\n", "🦊")),
 )
 def test_globs_match_like_the_standard_library(spark, globs, uris):
@@ -167,7 +169,8 @@ def test_globs_match_like_the_standard_library(spark, globs, uris):
 
 def test_a_signature_is_found_at_the_end_of_a_very_long_agent(spark):
     patterns = RuleSet.from_lists(bots=[".*Zorp", "Zo", "orpBot$"]).patterns("bot")
-    assert matched_ids(spark, matching_signatures, patterns, ["x" * 200_000 + "ZorpBot", "x" * 200_000]) == [{1, 2, 3}, set()]
+    agents = ["x" * 200_000 + "ZorpBot", "x" * 200_000]
+    assert matched_ids(spark, matching_signatures, patterns, agents) == [{1, 2, 3}, set()]
 
 
 @given(batches_of(st.tuples(st.ip_addresses(), st.integers(0, 128)), 40))

@@ -71,13 +71,14 @@ def test_slashes_are_halved_once_and_only_after_a_leading_pair(spark):
     assert_cases(spark, urls.repair_slashes, cases)
 
 
-@given(batches_of(joined("/", "//", "a", ".js", ";", "?", "#", " ", "\t", "\n", "\x01", "%zz", "|", "é", "/:", " http:")))
+@given(batches_of(joined(*"/ // a .js ; ? # %zz | é /:".split(), " ", "\t", "\n", "\x01", " http:")))
 def test_the_path_is_cut_out_like_the_standard_library_does(spark, uris):
     assert evaluate(spark, urls.uri_path, uris) == [urllib.parse.urlparse(uri).path for uri in uris]
 
 
 def test_a_host_with_stray_brackets_has_no_path(spark):
-    cases = {"//[::1]/a": "/a", "x://[::1]:80?q": "", "//[::1/a": None, "x://h]/": None, "//[1.2.3.4]/": None, "/[": "/["}
+    cases = {"//[::1]/a": "/a", "x://[::1]:80?q": "", "/[": "/["}
+    cases |= dict.fromkeys(["//[::1/a", "x://h]/", "//[1.2.3.4]/"])
     assert_cases(spark, urls.uri_path, cases)
 
 

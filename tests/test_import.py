@@ -80,7 +80,8 @@ def test_a_post_holds_the_token_and_whole_hits_in_line_order(spark, settings, wr
     tracker = FakeTracker(tmp_path / "posts")
     path = write_log("a.log", *pages(6), log_line("http_referer", request_uri="/6", http_user_agent="Bot ü"))
     ledger = tmp_path / "led ger"
-    report = run_import(spark, [path], replace(settings, exclude_bots=False), transport=tracker, ledger_folder=str(ledger))
+    with_bots = replace(settings, exclude_bots=False)
+    report = run_import(spark, [path], with_bots, transport=tracker, ledger_folder=str(ledger))
     assert report.ok
     assert tracker.urls() == urls(7)
     assert [(post["token_auth"], len(post["requests"])) for post in tracker.posts()] == [

@@ -35,7 +35,8 @@ def reported_area(folder):
 
 def test_the_agent_model_separates_held_out_bots_and_can_be_loaded(spark, sample_dir, tmp_path):
     data_dir = sample_dir(0.01)
-    agents = cross_validate_agents(read_requests(spark, data_dir), read_rules(spark, data_dir), str(tmp_path)).toPandas()
+    requests, rules = read_requests(spark, data_dir), read_rules(spark, data_dir)
+    agents = cross_validate_agents(requests, rules, str(tmp_path)).toPandas()
     assert set(agents.fold) == {0, 1, 2}
     assert 0.9 <= area_under_roc(agents.score, agents.listed) == pytest.approx(reported_area(tmp_path), abs=0.01)
     # Both agents are made up for the test.
@@ -70,9 +71,11 @@ def test_contradicting_labels_count_as_none(spark, odd_dir):
 
 def test_segments_are_compact_and_built_on_exact_features(spark, data_dir):
     segmented = models.cluster_visitors(spark, data_dir)
-    features = """cip, ua, log10(count(*)) AS log_hits, count(*) FILTER (urlref NOT IN ('', '-')) / count(*) AS referred_share,
+    features = """cip, ua, log10(count(*)) AS log_hits,
+        count(*) FILTER (urlref NOT IN ('', '-')) / count(*) AS referred_share,
         count(*) FILTER (status_code >= 400) / count(*) AS error_share, count(DISTINCT page) / count(*) AS page_share"""
-    assert_same_rows(dicts(segmented.drop("segment")), from_shared(data_dir, "typed_hits", features, "true GROUP BY ALL"))
+    expected = from_shared(data_dir, "typed_hits", features, "true GROUP BY ALL")
+    assert_same_rows(dicts(segmented.drop("segment")), expected)
     visitors = segmented.toPandas()
     points = visitors[list(SEGMENT_FEATURES)]
     by_segment = points.groupby(visitors.segment)
@@ -115,7 +118,8 @@ def test_a_probing_client_scores_highest(spark):
 
 def test_a_suggested_signature_covers_a_family_and_no_browser(spark):
     # All agents and labels are made up for the test.
-    scripts = [{"http_user_agent": f"{name}-http/{n}.0", "http_referer": "-"} for name in ("zorp", "quill") for n in range(6)]
+    family = [f"{name}-http/{version}.0" for name in ("zorp", "quill") for version in range(6)]
+    scripts = [{"http_user_agent": agent, "http_referer": "-"} for agent in family]
     browsers = [{"http_user_agent": f"Navira/5.0 Vexlund/{n}"} for n in (1, 1, 1, 2)]
     disguised = [{"http_user_agent": "Navira/5.0 Vexlund/3", "http_referer": ""}] * 20
     listed = [{"http_user_agent": "KnownBot/1", "http_referer": ""}] * 20
@@ -127,7 +131,8 @@ def test_a_suggested_signature_covers_a_family_and_no_browser(spark):
 
 def test_suggested_signatures_match_no_agent_that_loads_assets(spark, sample_dir):
     suggested = models.suggest_bot_signatures(spark, sample_dir(0.01)).collect()
-    browsing = "bot_rule IS NULL AND agent <> '' GROUP BY agent HAVING count(extension_rule) > greatest(1, count(*) / 2)"
+    browsing = """bot_rule IS NULL AND agent <> ''
+        GROUP BY agent HAVING count(extension_rule) > greatest(1, count(*) / 2)"""
     browsers = from_shared(sample_dir(0.01), "judged_requests", "http_user_agent AS agent", browsing)
     assert suggested and browsers
     for row in suggested:

@@ -61,7 +61,8 @@ def test_sliced_windows_equal_plain_ones(skewed, slicing):
 
 
 def test_a_span_continues_after_exactly_the_gap(spark):
-    events = spark.createDataFrame([(None, time, 1) for time in (-11, -1, 9, 9, 20, 29, 39, 50)], "k int, t long, n int")
+    times = (-11, -1, 9, 9, 20, 29, 39, 50)
+    events = spark.createDataFrame([(None, time, 1) for time in times], "k int, t long, n int")
     spans = event_spans(events, ["k"], "t", 10, {"n": F.sum}).orderBy("span_no").select("span_no", "start", "end", "n")
     assert list(map(tuple, spans.collect())) == [(1, -11, 9, 4), (2, 20, 39, 3), (3, 50, 50, 1)]
 
@@ -78,7 +79,8 @@ def test_distances_follow_long_ways_and_ignore_cycles(spark):
     edges = [(f"n{n}", f"n{n + 1}") for n in range(12)] + [("n3", "n1"), ("a", "n1"), ("z", "n0"), ("n12", "a")]
     origins = spark.createDataFrame([("n0",), ("a",)], "node string")
     found = graphs.distances(origins, spark.createDataFrame(edges, "src string, dst string")).collect()
-    assert sorted(map(tuple, found)) == sorted([("a", 0, "a"), ("n0", 0, "n0"), *((f"n{n}", n, "a") for n in range(1, 13))])
+    expected = [("a", 0, "a"), ("n0", 0, "n0"), *((f"n{n}", n, "a") for n in range(1, 13))]
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("edges", [[], [("a", "b", 1), ("b", "a", 3), ("c", "a", 1), ("c", "b", 2)], [("a", "b", 1)]])
@@ -108,7 +110,8 @@ def test_every_set_with_a_similar_partner_gets_one(spark):
     pairs = found.collect()
     expected = [item for item in sets.keys() - known if any(similarity(item, other) >= 0.5 for other in known)]
     assert sorted(pair.item for pair in pairs) == sorted(expected)
-    assert all(pair.partner in known and pair.similarity == similarity(pair.item, pair.partner) >= 0.5 for pair in pairs)
+    assert {pair.partner for pair in pairs} <= known
+    assert all(pair.similarity == similarity(pair.item, pair.partner) >= 0.5 for pair in pairs)
 
 
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):

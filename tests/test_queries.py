@@ -14,6 +14,7 @@ from hitmill.queries import audits, filtering, imports, reports, streams, upkeep
 from hitmill.queries.sql import statement, statement_names
 from hitmill.schema import HIT_FIELDS
 from hitmill.sources.tables import read_hits
+from tests.odd_warehouse import write_warehouse
 from tests.support import assert_matches_sql, assert_same_rows, dicts, parsed_address, plan_of, run_sql, stored_rows
 
 QUERIES = {
@@ -37,6 +38,11 @@ def test_on_the_sample_warehouse(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir(0.001)), sample_dir(0.001), name)
 
 
+@pytest.mark.parametrize("query", [imports.import_logs, imports.scan_log_files, streams.stream_visits])
+def test_on_empty_tables(spark, tmp_path, query):
+    assert query(spark, write_warehouse(tmp_path, {})).collect() == []
+
+
 def test_scan_log_files(spark, data_dir):
     expected = [
         {"upload_id": upload["upload_id"], "line_no": number, "line": line.decode(errors="replace")}
@@ -101,7 +107,8 @@ def test_anonymize_hits(spark, data_dir):
         return "{}.{}.0.0".format(*address.packed) if address.version == 4 else f"{address.packed[:6].hex(':', 2)}::"
 
     def pseudonym(*parts):
-        return hmac.new(secret, json.dumps(parts, separators=",:", ensure_ascii=False).encode(), hashlib.sha256).hexdigest()
+        message = json.dumps(parts, separators=(",", ":"), ensure_ascii=False)
+        return hmac.new(secret, message.encode(), hashlib.sha256).hexdigest()
 
     columns = "hit_id, idsite, cdt, country, cip, ua, page, referring_page, CAST(day AS TEXT) AS day"
     expected = [
@@ -111,4 +118,5 @@ def test_anonymize_hits(spark, data_dir):
         for hit in run_sql(data_dir, f"SELECT {columns} FROM ({statement('shared/typed_hits')})")
     ]
     assert_same_rows(dicts(upkeep.anonymize_hits(spark, data_dir, secret)), expected)
-    assert not re.search("made-up|3636363636|5C5C5C5C5C", plan_of(anonymized(read_hits(spark, data_dir), secret), "extended"))
+    plan = plan_of(anonymized(read_hits(spark, data_dir), secret), "extended")
+    assert not re.search("made-up|3636363636|5C5C5C5C5C", plan)

@@ -56,7 +56,7 @@ def test_a_line_that_is_not_exactly_one_object_has_no_fields(spark):
         assert {record[field] for field in LOG_FIELDS} == {None}
 
 
-@given(batches_of(joined('"a":1', '"status":"x"', '"b":', ",", "{", "}", "[", "]", '"', "\\", " ", "NaN", "0", r"\x41")))
+@given(batches_of(joined(" ", *r'"a":1 "status":"x" "b": , { } [ ] " \ NaN 0 \x41'.split())))
 def test_a_line_parses_exactly_if_a_strict_json_parser_finds_one_object(spark, insides):
     texts = [f"{{{inside}}}" for inside in insides] + [f' {{"status":{inside}}}' for inside in insides] + insides
     expected = [text for text in texts if is_one_object(text)]

@@ -119,7 +119,8 @@ def test_each_site_gets_a_folder_of_its_own_batches(spark, odd_dir, tmp_path):
 def test_a_replay_holds_every_hit_unchanged_and_in_time_order(spark, odd_dir, tmp_path):
     export_in_time_order(read_hits(spark, odd_dir), str(tmp_path / "out"), batch_size=5)
     volumes = sorted((tmp_path / "out" / "idsite=1").glob("volume=*/part-*"))
-    replayed = [hit for file in volumes for line in file.read_bytes().splitlines() for hit in json.loads(line)["requests"]]
+    bodies = [json.loads(line) for file in volumes for line in file.read_bytes().splitlines()]
+    replayed = [hit for body in bodies for hit in body["requests"]]
     in_order = f"FROM ({statement('shared/typed_hits')}) WHERE idsite = '1' ORDER BY instant NULLS LAST, hit_id"
     assert len(replayed) > 5 * BATCHES_PER_VOLUME
     assert replayed == run_sql(odd_dir, f"SELECT {', '.join(HIT_FIELDS)} {in_order}")

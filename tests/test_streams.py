@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hitmill.queries.imports import import_settings
 from hitmill.queries.sql import statement
+from hitmill.sources.log_files import open_arrivals, watch_folder
 from hitmill.sources.tables import read_archive, read_hits, read_lines, read_requests, read_rules, read_table
 from hitmill.streaming.dedupe import RequestDeduplicator
 from hitmill.streaming.imports import BatchFiller, FileImport, LineImport
@@ -18,7 +19,7 @@ from hitmill.streaming.receipts import ReceiptMatcher
 from hitmill.streaming.replay import Replay, backfill
 from hitmill.streaming.visits import VisitTracker
 from tests.fake_tracker import FakeTracker
-from tests.support import assert_matches_sql, run_sql, stopped_at_commit
+from tests.support import assert_matches_sql, log_line, run_sql, stopped_at_commit
 
 
 def scrambled(table):
@@ -66,7 +67,7 @@ def test_batch_filler(spark, odd_dir, tmp_path):
 
 def test_file_import_posts_nothing_twice(spark, odd_dir, tmp_path):
     archive, tracker = read_archive(spark, odd_dir), FakeTracker(tmp_path / "posts", {(1, 1): 500})
-    job = FileImport(spark, str(tmp_path / "job"), archive.lines, import_settings(spark, odd_dir), tracker)
+    job = FileImport(spark, str(tmp_path / "job"), archive.only, import_settings(spark, odd_dir), tracker)
     run_with_a_crash(job, scrambled(archive.files), at_commit=3)
     sizes = [batch["n_hits"] for batch in run_sql(odd_dir, statement("deliver_batches"))]
     assert sorted(len(post["requests"]) for post in tracker.posts()) == sorted(sizes)
@@ -75,6 +76,18 @@ def test_file_import_posts_nothing_twice(spark, odd_dir, tmp_path):
     assert job.status.read().count() == archive.files.count()
 
 
+def test_file_import_from_a_watched_folder(spark, odd_dir, tmp_path):
+    tracker, inbox = FakeTracker(tmp_path / "posts"), tmp_path / "inbox"
+    job = FileImport(spark, str(tmp_path / "job"), open_arrivals, import_settings(spark, odd_dir), tracker)
+    inbox.mkdir()
+    for arrivals in ({"a 1.log": log_line(request_uri="/a"), "bad.log": "{"}, {"b.log": log_line(request_uri="/b")}):
+        for name, text in arrivals.items():
+            (inbox / name).write_text(text)
+        job.start(watch_folder(spark, str(inbox))).awaitTermination()
+    assert tracker.urls() == ["https://www.example.org/a", "https://www.example.org/b"]
+    assert sorted(row.state for row in job.status.read().collect()) == ["accepted", "accepted", "rejected"]
+
+
 def test_verdict_monitor_with_a_horizon_that_no_request_exceeds(spark, odd_dir, tmp_path):
     job = VerdictMonitor(spark, str(tmp_path), read_rules(spark, odd_dir), horizon="30 days")
     run_with_a_crash(job, scrambled(read_requests(spark, odd_dir)), at_commit=1)
