@@ -6,7 +6,7 @@ Lineage is cut by storing the state every few steps; between two cuts the edges
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.skew import SkewedTable, with_group_values
@@ -16,71 +16,75 @@ _STEPS_PER_CUT = 5
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, unused_name: str) -> DataFrame:
-    """The `score` of each `node` under weighted PageRank, for stored nodes and edges with a `weight`.
+    """The `score` of each `node` under PageRank, for stored edges with a `weight`.
 
     Nodes without outgoing edges spread their score evenly. They all behave alike, so they are
     iterated as one lumped node called `unused_name` (Ipsen and Selee, 2007) and told apart in the
     last step. That shrinks the graph, and no step has to wait for a global sum.
     """
     lump = F.lit(unused_name)
-    out_weights = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    members = nodes.join(out_weights.withColumnRenamed("src", "node"), "node", "left").select(
-        "node", F.when(F.isnull("out_weight"), lump).otherwise(F.col("node")).alias("stand_in")
-    )
-    members = materialize(members, "rank-nodes")
-    size, lumped_size = members.agg(F.count("*"), F.count_if(F.col("stand_in") == lump)).first()
+    out_weights = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
+    nodes = materialize(nodes.join(out_weights, "node", "left"), "rank-nodes")
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.isnull("out_weight"))).first()
     even_share = 1 / max(size, 1)
+    even_score = F.when(F.col("dst") == lump, dead_ends * even_share).otherwise(even_share)
 
-    share = F.col("weight") / F.col("out_weight")
-    along_edges = SkewedTable(edges, ["src"]).join(out_weights).withColumn("share", share)
-    from_lump = members.select(lump.alias("src"), F.col("node").alias("dst"), F.lit(even_share).alias("share"))
-    flows = materialize(along_edges.select(from_lump.columns).union(from_lump), "rank-flows")
-    # This empty flow keeps the lump in every step, even in a graph where it has no members.
-    idle = nodes.sparkSession.range(1).select(lump.alias("src"), lump.alias("dst"), F.lit(0.0).alias("share"))
-    lumped_flows = (
-        SkewedTable(flows, ["dst"])
-        .join(members.withColumnRenamed("node", "dst"))
-        .select("src", F.col("stand_in").alias("dst"), "share")
-        .union(idle)
-        .groupBy("src", "dst")
-        .agg(F.sum("share").alias("share"))
-    )
-    lumped_flows = materialize(lumped_flows, "rank-lumped-flows")
-    even_score = F.when(F.col("dst") == lump, lumped_size * even_share).otherwise(even_share)
-
-    def step(scores: DataFrame, over: SkewedTable) -> DataFrame:
-        received = over.join(scores).groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        score = (1 - damping) * even_score + damping * F.col("received")
-        return received.select(F.col("dst").alias("src"), score.alias("score"))
-
-    scores = lumped_flows.where(F.col("src") == lump).select(F.col("dst").alias("src"), even_score.alias("score"))
-    lumped = SkewedTable(lumped_flows, ["src"])
+    def step(scores: DataFrame, flows: SkewedTable) -> DataFrame:
+        received = flows.join(scores).groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+        return received.select("dst", (1 - damping) * even_score + damping * F.col("received")).toDF("src", "score")
+
+    all_flows = materialize(_flows(nodes, edges, lump, even_share), "rank-flows")
+    lumped_flows = materialize(_into_lump(all_flows, nodes, lump), "rank-lumped-flows")
+    scores = lumped_flows.where(F.col("src") == lump).select("dst", even_score).toDF("src", "score")
+    among_lumped = SkewedTable(lumped_flows, ["src"])
     for done in range(1, iterations):
-        scores = step(scores, lumped)
+        scores = step(scores, among_lumped)
         if done % _STEPS_PER_CUT == 0:
             scores = materialize(scores, "rank-scores")
-    return step(scores, SkewedTable(flows, ["src"])).withColumnRenamed("src", "node")
+    return step(scores, SkewedTable(all_flows, ["src"])).toDF("node", "score")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, lump: Column, even_share: float) -> DataFrame:
+    """The `share` of its score that each node passes along each edge, and the lump to every node."""
+    weighted = SkewedTable(edges, ["src"]).join(nodes.withColumnRenamed("node", "src"))
+    along_edges = weighted.select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+    return along_edges.union(nodes.select(lump, "node", F.lit(even_share)))
+
+
+def _into_lump(flows: DataFrame, nodes: DataFrame, lump: Column) -> DataFrame:
+    """The same flows, with those into nodes without outgoing edges redirected to the lump."""
+    target = F.when(F.isnull("out_weight"), lump).otherwise(F.col("dst"))
+    redirected = SkewedTable(flows, ["dst"]).join(nodes.withColumnRenamed("node", "dst"))
+    # An empty flow keeps the lump in every step, even in a graph where it has no members.
+    idle = flows.sparkSession.range(1).select(lump, lump, F.lit(0.0))
+    lumped = redirected.select("src", target.alias("dst"), "share").union(idle)
+    return lumped.groupBy("src", "dst").agg(F.sum("share").alias("share"))
 
 
 def distances(origins: DataFrame, edges: DataFrame) -> DataFrame:
-    """For each `node` that can be reached from `origins`: its `depth` and the least `origin` at that depth."""
-    outgoing = SkewedTable(edges.select("src", "dst"), ["src"])
-    reached = materialize(origins.select("node", F.lit(0).alias("depth"), F.col("node").alias("origin")), "reached")
+    """For each `node` that can be reached from `origins`: its `depth` and the least `origin` at that depth.
+
+    Edges into nodes already reached are dropped at every cut, so the deep levels work on little.
+    """
+    found = [materialize(origins.select("node", F.lit(0), "node").toDF("node", "depth", "origin"), "reached")]
     depth = 0
-    while not (frontier := reached.where(F.col("depth") == depth)).isEmpty():
-        levels = []
-        for _ in range(_STEPS_PER_CUT):
-            depth += 1
-            frontier = (
-                outgoing.join(frontier.select(F.col("node").alias("src"), "origin"))
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min("origin").alias("origin"))
-                .join(reached.select("node"), "node", "left_anti")
-            )
-            levels.append(frontier.select("node", F.struct(F.lit(depth).alias("depth"), "origin").alias("way")))
-        nearest = functools.reduce(DataFrame.union, levels).groupBy("node").agg(F.min("way").alias("way"))
-        reached = materialize(reached.union(nearest.select("node", "way.*")), "reached")
-    return reached
+    while not (frontier := found[-1].where(F.col("depth") == depth)).isEmpty():
+        reached = found[-1].select(F.col("node").alias("dst"))
+        edges = materialize(SkewedTable(edges.select("src", "dst"), ["dst"]).join(reached, "left_anti"), "open-edges")
+        found.append(materialize(_next_levels(frontier, SkewedTable(edges, ["src"]), depth), "reached"))
+        depth += _STEPS_PER_CUT
+    return functools.reduce(DataFrame.union, found)
+
+
+def _next_levels(frontier: DataFrame, edges: SkewedTable, depth: int) -> DataFrame:
+    """The nodes within a few steps of the frontier, each with its shortest way."""
+    levels = []
+    for step in range(1, _STEPS_PER_CUT + 1):
+        arrivals = edges.join(frontier.select(F.col("node").alias("src"), "origin"))
+        frontier = arrivals.groupBy(F.col("dst").alias("node")).agg(F.min("origin").alias("origin"))
+        levels.append(frontier.select("node", F.struct(F.lit(depth + step).alias("depth"), "origin").alias("way")))
+    nearest = functools.reduce(DataFrame.union, levels).groupBy("node").agg(F.min("way").alias("way"))
+    return nearest.select("node", "way.*")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from hitmill.operators.batches import DEFAULT_BATCH_SIZE, assign_batches, to_pay
 from hitmill.operators.hits import with_day
 from hitmill.operators.ordering import OrderedGroups, running_sum
 from hitmill.schema import HIT_FIELDS, VISITOR
+from hitmill.storage.files import write_parquet
 
 # One file of a replay holds this many consecutive batches.
 BATCHES_PER_VOLUME = 64
@@ -39,6 +40,11 @@ def anonymized(hits: DataFrame, secret: bytes) -> DataFrame:
     )
 
 
+def export_anonymized(hits: DataFrame, secret: bytes, folder: str) -> DataFrame:
+    """Write the `anonymized` hits, and nothing else, to a new folder and return its content."""
+    return write_parquet(anonymized(hits, secret), folder)
+
+
 def _hmac_sha256(spark: SparkSession, secret: bytes, message: Column) -> Column:
     """RFC 2104. The key enters as data, because a literal would show in plans and event logs."""
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")

@@ -25,15 +25,16 @@ _FILE_COLUMNS = (
 
 
 class HitStore:
-    """A table of hits partitioned by day, with a ledger of the files that were handled.
+    """A table of `hits` partitioned by day, a ledger of the `files` handled, and a list of those `not_imported`.
 
-    The hits are committed before the ledger. A run that stops between the two is repeated from
-    its start, and then replaces the hits that it had stored, so nothing is lost or doubled.
+    The ledger is committed last. A run that stops before that is repeated from its start, and then
+    replaces what it had stored, so nothing is lost or doubled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.hits = StoredTable(spark, f"{folder}/hits", HIT_COLUMNS, partition_by="day")
         self.files = StoredTable(spark, f"{folder}/files", _FILE_COLUMNS)
+        self.not_imported = StoredTable(spark, f"{folder}/not-imported", _FILE_COLUMNS)
 
     def add(self, logs: LogSet, settings: ImportSettings, replace_paths: bool = False) -> None:
         """Store the hits of the accepted files among those not handled before.
@@ -46,17 +47,14 @@ class HitStore:
             return
         judged = JudgedLogs.of(logs.only(new_files), settings)
         states = judged.files.select(handled.columns)
-        wanted = handled.withColumn("new", F.lit(False)).unionByName(states.withColumn("new", F.lit(True)))
-        wanted = wanted.where(is_accepted())
+        known = handled.withColumn("new", F.lit(False)).unionByName(states.withColumn("new", F.lit(True)))
+        wanted = known.where(is_accepted())
         if replace_paths:
             wanted = materialize(_newest_per_path(wanted), "current-files")
         self._swap_hits(keep=wanted.where(~F.col("new")), add=replace(judged, files=wanted.where("new")).hits())
+        self.not_imported.replace(known.where(~is_accepted()))
         self.files.append(states)
 
-    def not_imported(self) -> DataFrame:
-        """The files that were unreadable or rejected, with the first bad line of the latter."""
-        return self.files.read().where(~is_accepted())
-
     def paths(self) -> DataFrame:
         """Per path: `versions` handled, `current_file_id`, and the `n_hits` and `last_line` stored for it."""
         stored = self.hits.read().groupBy("file_id").agg(F.count("*").alias("n"), F.max("line_no").alias("last"))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hitmill.plans import clients, crawlers, log_quality, rule_audits
 from hitmill.rules import RuleSet
 from hitmill.sources.tables import read_archive, read_lines, read_requests, read_rules, read_table
-from hitmill.storage.scratch import materialize
+from hitmill.storage.files import write_parquet
+from hitmill.storage.scratch import new_folder
 
 
 def traffic_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the rules with the proposed edits applied, and show how verdicts would change."""
     current = read_table(spark, data_dir, "exclusion_rules")
     edited = rule_audits.apply_rule_changes(current, read_table(spark, data_dir, "rule_changes"))
-    proposed = RuleSet.from_table(materialize(edited, "proposed-rules"))
+    proposed = RuleSet.from_table(write_parquet(edited, new_folder(spark, "proposed-rules")))
     return rule_audits.verdict_changes(read_requests(spark, data_dir), RuleSet.from_table(current), proposed)
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.plans import crawlers, estimates
 from hitmill.sources.tables import read_hits, read_requests, read_rules, split_by_arrival
-from hitmill.storage.scratch import materialize, new_folder
+from hitmill.storage.files import write_parquet
+from hitmill.storage.scratch import new_folder
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique visitors per day, week and overall, from small stored daily sketches."""
-    stored = materialize(estimates.daily_visitor_sketches(read_hits(spark, data_dir)), "visitor-sketches")
-    return estimates.unique_visitors(stored)
+    sketches = estimates.daily_visitor_sketches(read_hits(spark, data_dir))
+    return estimates.unique_visitors(write_parquet(sketches, new_folder(spark, "visitor-sketches")))
 
 
 def approx_server_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,12 +109,13 @@ def deliver_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_resume(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Deliver in several runs, the first of them stopped and resumed, and report each batch's fate."""
     batches = materialize(bulk_requests(read_archive(spark, data_dir), import_settings(spark, data_dir)), "batches")
-    ledger, transport = DeliveryLedger(spark, new_folder(spark, "ledger")), recorded_tracker(spark, data_dir)
-    ledger.deliver(batches, REHEARSAL_TRACKER, transport, run="run-1", stop_after=1)
+    folder, transport = new_folder(spark, "ledger"), recorded_tracker(spark, data_dir)
+    DeliveryLedger(spark, folder).deliver(batches, REHEARSAL_TRACKER, transport, run="run-1", stop_after=1)
+    reopened = DeliveryLedger(spark, folder)
     for run in range(1, runs + 1):
-        ledger.deliver(batches, REHEARSAL_TRACKER, transport, run=f"run-{run}")
-    write_payloads(ledger.undelivered(batches), new_folder(spark, "undelivered"))
-    return ledger.batch_status()
+        reopened.deliver(batches, REHEARSAL_TRACKER, transport, run=f"run-{run}")
+    write_payloads(reopened.undelivered(batches), new_folder(spark, "undelivered"))
+    return reopened.batch_status()
 
 
 def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hitmill.plans import hit_exports, hit_upkeep, receipts, request_tables
 from hitmill.sources.tables import read_hits, read_requests, read_rules, read_table, split_by_arrival
-from hitmill.storage.scratch import materialize, new_folder
+from hitmill.storage.files import write_parquet
+from hitmill.storage.scratch import new_folder
 
 _THROWAWAY_SECRET = secrets.token_bytes(32)
 
@@ -54,13 +55,13 @@ def repair_escaped_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_resent_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored hits without the doubles left by batches that were sent more than once."""
-    cleaned = materialize(hit_upkeep.without_resent(read_hits(spark, data_dir)), "cleaned-hits")
+    cleaned = write_parquet(hit_upkeep.without_resent(read_hits(spark, data_dir)), new_folder(spark, "cleaned-hits"))
     return cleaned.select("batch_id", "batch_pos", "hit_id", "received_at", "url", "cdt", "copies")
 
 
 def anonymize_hits(spark: SparkSession, data_dir: str, secret: bytes = _THROWAWAY_SECRET) -> DataFrame:
     """Export the hits without personal detail. Pass a `secret` to get pseudonyms that match earlier exports."""
-    return materialize(hit_exports.anonymized(read_hits(spark, data_dir), secret), "anonymized-export")
+    return hit_exports.export_anonymized(read_hits(spark, data_dir), secret, new_folder(spark, "anonymized-hits"))
 
 
 def sample_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

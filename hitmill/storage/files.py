@@ -1,8 +1,8 @@
-"""The few file-system calls that DataFrames do not offer, on any storage that Spark can reach."""
+"""Files and folders on any storage that Spark can reach. Nothing here replaces what already exists."""
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -44,6 +44,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder, and return them as read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

@@ -14,7 +14,7 @@ PAYLOAD_COLUMNS = ", ".join([*(f"{name} bigint" for name in _HEADER), "body stri
 
 def write_payloads(batches: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write each batch of `file_payloads` to a new folder, with the request nested under `body`."""
-    header = F.rtrim(F.to_json(F.struct(*_HEADER)), F.lit("}"))
+    header = F.substring_index(F.to_json(F.struct(*_HEADER)), "}", 1)
     document = F.concat(header, F.lit(',"body":'), F.col("body"), F.lit("}"))
     batches.select(*partition_by, document).write.partitionBy(*partition_by).text(folder)
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.storage.files import locate
+from hitmill.storage.files import locate, write_parquet
 
 _folders_in_scope: contextvars.ContextVar[list[str]] = contextvars.ContextVar("folders_in_scope")
 
@@ -31,9 +31,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the copy is columnar and of known size, so later steps read only the
     columns they need and Spark can choose their joins by size.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return write_parquet(rows, new_folder(rows.sparkSession, label))
 
 
 @contextlib.contextmanager

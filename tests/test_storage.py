@@ -75,7 +75,7 @@ def test_the_hit_store_ends_the_same_after_stopped_repeated_and_reordered_runs(s
         store.add(archive, settings, replace_paths=True)
     assert_matches_sql(store.paths(), odd_dir, "import_incremental")
     failed = {row["file_id"] for row in run_sql(odd_dir, statement("validate_log_files")) if row["state"] != "accepted"}
-    assert {row.file_id for row in store.not_imported().collect()} == failed
+    assert {row.file_id for row in store.not_imported.read().collect()} == failed
 
 
 def test_the_request_table_ends_the_same_however_it_is_loaded(spark, odd_dir, tmp_path):
