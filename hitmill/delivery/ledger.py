@@ -46,10 +46,10 @@ class DeliveryLedger:
         """
         run = run or uuid.uuid4().hex
         transport = transport or HttpTransport()
-        history = self.receipts().groupBy(BATCH_KEY).agg(
-            F.count("*").alias("posts"), F.bool_or(F.col("ok") | (F.col("run") == run)).alias("settled")
-        )
-        owed = batches.join(history, BATCH_KEY, "left").where(~F.coalesce("settled", F.lit(False)))
+        earlier = self.receipts()
+        settled = earlier.where(F.col("ok") | (F.col("run") == run))
+        post_counts = earlier.groupBy(BATCH_KEY).agg(F.count("*").alias("posts"))
+        owed = batches.join(settled, BATCH_KEY, "left_anti").join(post_counts, BATCH_KEY, "left")
         attempt = F.coalesce("posts", F.lit(0)) + 1
         posts = owed.select(*BATCH_KEY, attempt.alias("attempt"), "n_hits", "submitted_so_far", "body")
         connections = tracker.connections or batches.sparkSession.sparkContext.defaultParallelism

@@ -1,13 +1,14 @@
-"""Finding one similar known set for each unknown set, without comparing all pairs.
+"""Finding one similar known set for each unknown set, without measuring all pairs.
 
 With every set's tokens sorted from rare to common, two sets can only be similar enough if they
-share an early token, and if enough tokens remain after it (Xiao et al., 2008). Since one partner
-suffices, each set first tries the two most promising holders of each of its early tokens, which
-settles nearly all that have a partner in linear work. Only the remaining sets try every holder
-that passes the bound, so no partner is missed.
+share an early token, if enough tokens remain after it (Xiao et al., 2008), and if small bitmaps
+of their tokens differ little (Sandes et al., 2020). Since one partner suffices, each set first
+tries the two most promising holders of each of its early tokens, which settles most that have a
+partner in linear work. The other sets are tested against the bounds of every holder inside a
+salted join, and only the few pairs that pass are produced. So no partner is missed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.text import fingerprint
@@ -15,6 +16,8 @@ from hitmill.operators.projection import with_computed
 from hitmill.operators.skew import SkewedTable
 from hitmill.storage.scratch import materialize
 
+_BITMAP_WORDS = [f"bits_{index}" for index in range(12)]
+
 # Keeps a floating-point error from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
@@ -28,59 +31,59 @@ def find_similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     hashed = F.transform("tokens", lambda token: F.xxhash64(token))
     sets = materialize(sets.withColumns({"id": fingerprint(F.col("item")), "tokens": hashed}), "token-sets")
     postings = materialize(_early_tokens(sets, threshold), "early-tokens")
-    holders = postings.where("known").select("token", F.struct("size", "remaining", "id").alias("holder"))
+    holders = postings.where("known").select("token", F.col("outline").alias("holder"))
+    seekers = postings.where(~F.col("known")).select("token", "outline.*")
 
     # The largest set that a holder can still be similar to by way of this token.
     reach = F.col("holder.remaining") * (1 + threshold) / threshold - F.col("holder.size")
-    promising = holders.groupBy("token").agg(
-        F.min("holder").alias("smallest"), F.max(F.struct(reach, "holder"))["holder"].alias("widest")
-    )
-    seekers = (
-        SkewedTable(postings.where(~F.col("known")), ["token"])
-        .join(promising)
-        .where(_suffices(F.col("remaining"), F.col("smallest.size"), threshold))
-        .where(_suffices(F.col("widest.remaining"), F.col("widest.size"), threshold))
-    )
-    seekers = materialize(seekers, "seeking-tokens")
-    first_tries = seekers.select("id", F.explode(F.array("smallest.id", "widest.id")).alias("partner_id"))
-    settled = materialize(_best_similar(first_tries, sets, threshold), "settled-items")
-
-    possible = _suffices(F.least("remaining", "holder.remaining"), F.col("holder.size"), threshold)
-    unsettled = SkewedTable(seekers.join(settled, "id", "left_anti").drop("smallest", "widest"), ["token"])
-    other_tries = unsettled.join(holders).where(possible).select("id", F.col("holder.id").alias("partner_id"))
-    return settled.unionByName(_best_similar(other_tries, sets, threshold)).drop("id")
-
-
-def _suffices(overlap: Column, other_size: Column, threshold: float) -> Column:
-    """Whether so many shared tokens would make the row's set similar to one of the other size."""
-    return overlap * (1 + threshold) + _SLACK >= (F.col("size") + other_size) * threshold
+    smallest_and_widest = F.array(F.min("holder"), F.max(F.struct(reach, "holder"))["holder"])
+    promising = holders.groupBy("token").agg(F.explode(smallest_and_widest).alias("holder"))
+    settled = materialize(_best_partners(seekers, promising, sets, threshold), "settled-items")
+    unsettled = seekers.join(settled, "id", "left_anti")
+    return settled.unionByName(_best_partners(unsettled, holders, sets, threshold)).drop("id")
 
 
 def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each token that could be the first one shared with a partner, and how many `remaining` start there.
+    """Each `token` that could be the first one a set shares with a partner, with an `outline` of the set.
 
     Tokens that only one side has can never be shared. Leaving them out tightens every bound.
     """
     tokens = sets.select("id", "known", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
     pairs = F.count_if("known").cast("double") * F.count_if(~F.col("known"))
     shareable = tokens.groupBy("token").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("token", 6), F.lit(len(_BITMAP_WORDS)))
+    remaining = (F.col("more_common") + 1).alias("remaining")
     return (
         SkewedTable(tokens, ["token"])
-        .join(shareable)
+        .join(materialize(shareable, "shareable-tokens"))
         .groupBy("id", "known", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("pairs", "token")), asc=False)["token"].alias("common_first"))
-        .select("id", "known", "size", F.posexplode("common_first").alias("more_common", "token"))
-        .select("id", "known", "size", "token", (F.col("more_common") + 1).alias("remaining"))
-        .where(F.col("remaining") + _SLACK >= F.col("size") * threshold)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pairs", "token")), asc=False)["token"].alias("common_first"),
+            F.count("*").alias("shareable"),
+            *(F.bit_or(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS)),
+        )
+        .select("*", F.posexplode("common_first").alias("more_common", "token"))
+        .select("known", "token", F.struct("size", remaining, "id", "shareable", *_BITMAP_WORDS).alias("outline"))
+        .where(F.col("outline.remaining") + _SLACK >= F.col("outline.size") * threshold)
     )
 
 
-def _best_similar(tries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Measure the pairs of `id` and `partner_id`, and keep each item's best if it is similar enough."""
+def _best_partners(seekers: DataFrame, holders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Measure the pairs that share a token and pass the bounds, and keep each seeker's best if it is similar."""
+    holder, shared = F.col("holder"), F.col("shared")
+    needed = (F.col("size") + holder["size"]) * (threshold / (1 + threshold)) - _SLACK
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(holder[name])) for name in _BITMAP_WORDS)
+    candidates = (
+        SkewedTable(seekers, ["token"])
+        .join(holders)
+        .where(F.least("remaining", holder["remaining"]) >= needed)
+        .where((F.col("shareable") + holder["shareable"] - differing) / 2 >= needed)
+        .select("id", holder["id"].alias("partner_id"))
+        .distinct()
+    )
     partners = sets.where("known").select("id", "item", "tokens").toDF("partner_id", "partner", "partner_tokens")
-    pairs = SkewedTable(materialize(tries.distinct(), "candidate-pairs"), ["partner_id"]).join(partners)
-    pairs = pairs.join(sets.where(~F.col("known")), "id")
-    shared = F.col("shared")
+    pairs = SkewedTable(materialize(candidates, "candidate-pairs"), ["partner_id"]).join(partners).join(sets, "id")
     return (
         with_computed(pairs, shared=F.size(F.array_intersect("tokens", "partner_tokens")))
         .withColumn("similarity", shared / (F.size("tokens") + F.size("partner_tokens") - shared))

@@ -19,7 +19,7 @@ from hitmill.sources.archive import restore_lines, restore_uploads
 from hitmill.sources.log_files import read_numbered_lines
 from hitmill.sources.tables import read_archive, read_lines, read_rules, read_table
 from hitmill.storage.payloads import read_payloads, write_payloads
-from hitmill.storage.scratch import materialize, new_folder
+from hitmill.storage.scratch import new_folder
 
 # No request ever reaches this tracker: rehearsals are answered by `recorded_tracker`.
 REHEARSAL_TRACKER = Tracker(url="https://tracker.invalid", token="rehearsal", connections=None)
@@ -93,9 +93,7 @@ def import_multi_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bulk_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the bulk requests of all accepted files to a folder, and return them as read back."""
-    folder = new_folder(spark, "payloads")
-    write_payloads(bulk_requests(read_archive(spark, data_dir), import_settings(spark, data_dir)), folder)
-    return read_payloads(spark, folder).drop("submitted_so_far")
+    return _stored_payloads(spark, data_dir).drop("submitted_so_far")
 
 
 def deliver_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,7 @@ def deliver_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_resume(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Deliver in several runs, the first of them stopped and resumed, and report each batch's fate."""
-    batches = materialize(bulk_requests(read_archive(spark, data_dir), import_settings(spark, data_dir)), "batches")
+    batches = _stored_payloads(spark, data_dir)
     folder, transport = new_folder(spark, "ledger"), recorded_tracker(spark, data_dir)
     DeliveryLedger(spark, folder).deliver(batches, REHEARSAL_TRACKER, transport, run="run-1", stop_after=1)
     reopened = DeliveryLedger(spark, folder)
@@ -127,3 +125,9 @@ def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every archived line into the 17 log fields."""
     return parse_records(read_lines(spark, data_dir)).select("file_id", "line_no", "parsed", *LOG_FIELDS)
+
+
+def _stored_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_folder(spark, "payloads")
+    write_payloads(bulk_requests(read_archive(spark, data_dir), import_settings(spark, data_dir)), folder)
+    return read_payloads(spark, folder)

@@ -37,13 +37,22 @@ class StoredTable:
 
     A change may carry the name of its `load`. The table remembers these names and ignores a
     load that it has already taken, which makes stopped or repeated jobs safe to run again.
+    Very large rows need `rows_per_file`, because a reader decodes thousands of a file's rows at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition_by: str | None = None,
+        rows_per_file: int = 0,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later changes do not affect the result."""
@@ -100,10 +109,11 @@ class StoredTable:
         target = f"{self.path}/{commit}"
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self.partition_by is None:
-            rows.write.parquet(target)
+            rows.write.options(**self._options).parquet(target)
             return [commit]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target)
+        balanced = rows.hint("rebalance", self.partition_by)
+        balanced.write.options(**self._options).partitionBy(self.partition_by).parquet(target)
         return [f"{commit}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
 
     @staticmethod

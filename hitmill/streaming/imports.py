@@ -57,7 +57,7 @@ class BatchFiller(StreamJob):
         part = "file_id bigint, batch_no bigint, load string, hit_no bigint"
         self._parts = self.table("parts", part)
         self.hits = self.table("hits", f"{part}, batch_pos int, line_no bigint, {text_columns(HIT_FIELDS)}")
-        self.batches = self.table("batches", PAYLOAD_COLUMNS)
+        self.batches = self.table("batches", PAYLOAD_COLUMNS, rows_per_file=256)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         if self.batches.has_load(self._END):
