@@ -26,7 +26,7 @@ def forecast_hourly_hits(hits: DataFrame, start: datetime.datetime, hours: int =
     Only the last `weeks` before `start` are learned from. A site thus has a bounded number of
     hourly rows, and the windows over a site stay small.
     """
-    grid = _with_rhythm(_hourly_grid(hits, int(start.timestamp()), hours, weeks))
+    grid = _with_rhythm(_hourly_grid(hits, int(start.timestamp()) // HOUR * HOUR, hours, weeks))
     site, known = Window.partitionBy("idsite"), F.col("known")
     capped = grid.withColumn("cap", F.greatest(F.percentile(known, _CAP_PERCENTILE).over(site), F.lit(1)))
     observed, expected = (F.sum(F.when(known.isNotNull(), term)) for term in (F.least(known, "cap"), F.col("rhythm")))

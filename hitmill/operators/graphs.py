@@ -90,7 +90,7 @@ def _next_levels(frontier: DataFrame, edges: SkewedTable, depth: int) -> DataFra
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, the least node connected to it. That node itself has no row.
 
-    Alternating large-star and small-star steps (Kiveris et al., 2014) contract a component in a
+    Alternating large-star and small-star steps (Kiveris et al., 2014) collapse a component in a
     number of passes that grows with the logarithm of its size, not with its diameter.
     """
     src, dst, least = F.col("src"), F.col("dst"), F.col("least")

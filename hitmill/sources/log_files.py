@@ -6,6 +6,7 @@ An import stores its judged lines anyway, so it reads the text once and never sh
 """
 
 import hashlib
+import logging
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,8 +23,14 @@ from hitmill.operators.skew import broadcast_if_few
 from hitmill.storage.files import locate
 from hitmill.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _PROBING_THREADS = 16
 
+# Spark skips a hidden file, which would then pass for empty and fully imported. It inflates a
+# compressed one in a single task, and fails the whole read if that file is damaged.
+_UNSAFE_NAME = re.compile(r"(?:/[._][^/]*|\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\Z", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class LogSet:
@@ -78,7 +85,7 @@ def read_numbered_lines(logs: LogSet) -> DataFrame:
 
 
 def open_logs(spark: SparkSession, paths: Sequence[str]) -> LogSet:
-    """The named files. One that is missing or cannot be opened is listed as unreadable and stops nothing.
+    """The named plain-text files. One that cannot be read is listed as unreadable and stops nothing.
 
     A file's id follows from its location, size and modification time, so it is the same in every
     run until the file changes. A file that is named twice is read once.
@@ -125,14 +132,20 @@ def _probe(spark: SparkSession, path: str) -> _File:
         system, location = locate(spark, path)
         status = system.getFileStatus(location)
         system.open(location).close()
-    except (Py4JJavaError, IllegalArgumentException):
-        return _File(_stable_id(path), path)
-    name = status.getPath().toString()
-    # Spark skips such names as hidden, which would make the file look empty and fully imported.
-    hidden = re.search(r"/[._][^/]*\Z|\._COPYING_\Z", name) is not None
-    modified_ms = status.getModificationTime()
+    except Py4JJavaError as failure:
+        return _unreadable(path, failure.java_exception.toString())
+    except IllegalArgumentException as failure:
+        return _unreadable(path, str(failure))
+    name, modified_ms = status.getPath().toString(), status.getModificationTime()
+    if _UNSAFE_NAME.search(name):
+        return _unreadable(path, "hidden and compressed files are not read")
     file_id = _stable_id(f"{name}|{status.getLen()}|{modified_ms}")
-    return _File(file_id, path, not hidden, modified_ms, status.getPath().toUri().toString(), name)
+    return _File(file_id, path, True, modified_ms, status.getPath().toUri().toString(), name)
+
+
+def _unreadable(path: str, reason: str) -> _File:
+    logger.warning("Cannot read %s: %s", path, reason)
+    return _File(_stable_id(path), path)
 
 
 def _stable_id(text: str) -> int:

@@ -7,7 +7,6 @@ A table has one writer at a time.
 """
 
 import bisect
-import datetime
 import json
 import uuid
 from collections.abc import Collection, Sequence
@@ -19,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from hitmill.storage import files
 
-Partition = datetime.date | None
+# A date as ISO text. Logs can hold dates beyond the range of Python's own type.
+Partition = str | None
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -70,7 +70,8 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows fall into. There is one per date, so the calendar bounds them."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        dates = rows.select(self.partition_by).distinct()
+        return {row[0] for row in dates.select(F.col(self.partition_by).cast("string")).collect()}
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add rows."""
@@ -118,7 +119,7 @@ class StoredTable:
 
     @staticmethod
     def _within(folders: list[str], partitions: Collection[Partition]) -> list[str]:
-        names = {partition.isoformat() if partition else _NULL_PARTITION for partition in partitions}
+        names = {partition or _NULL_PARTITION for partition in partitions}
         return [folder for folder in folders if folder.rpartition("=")[2] in names]
 
     def _manifest_path(self, version: int) -> str:

@@ -14,8 +14,8 @@ from hitmill.streaming.job import StreamJob
 class RequestDeduplicator(StreamJob):
     """Appends to `requests` every combination of the 17 log fields when it is first seen.
 
-    The state is a 16-byte fingerprint per request, so large streams should use the RocksDB state
-    store. A `horizon` such as "14 days" forgets fingerprints that long after they were received.
+    The state is a 16-byte fingerprint per request, which the recommended settings keep on disk.
+    A `horizon` such as "14 days" forgets fingerprints that long after they were received.
     """
 
     def __init__(self, spark: SparkSession, folder: str, horizon: str | None = None):

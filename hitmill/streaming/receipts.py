@@ -1,6 +1,6 @@
 """Matching a stream of receipts with the stream of hits that the tracker stores."""
 
-import datetime
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +36,12 @@ class ReceiptMatcher(StreamJob):
 
     def store(self, increment: DataFrame, load: str) -> None:
         instant = F.unix_seconds(F.coalesce("sent_at", "received_at"))
-        arrived = materialize(increment.withColumn("day", utc_day(instant)), "arrivals")
+        arrived = materialize(increment.distinct().withColumn("day", utc_day(instant)), "arrivals")
         self._receipts.append(arrived.where(F.isnotnull("sent_at")), load)
         self._hits.append(arrived.where(F.isnotnull("received_at")), load)
 
         affected = F.explode(F.array("day", utc_day(instant - self._seconds))).alias("day")
         days = self.outcomes.partitions_of(arrived.select(affected))
-        hit_days = days | {day + datetime.timedelta(days=1) for day in days}
+        hit_days = days | {str(date.fromisoformat(day) + timedelta(days=1)) for day in days}
         outcomes = confirm_receipts(self._receipts.read(days), self._hits.read(hit_days), self._seconds)
         self.outcomes.replace(outcomes.withColumn("day", utc_day(F.unix_seconds("sent_at"))), days, load)

@@ -3,10 +3,9 @@ import os
 import hypothesis
 import pytest
 
-from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
 from hitmill.session import build_session
 from tests.odd_warehouse import write_odd_warehouse
-from tests.support import spark_settings
+from tests.support import LARGE_SCALE_PLANS, spark_settings
 
 hypothesis.settings.register_profile(
     "spark",
@@ -54,7 +53,6 @@ def data_dir(request, odd_dir, sample_dir):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Make tiny tables take the plans of huge ones: split hot groups and broadcast nothing that grows."""
-    settings = {HOT_GROUP_ROWS.setting: "3", BROADCAST_ROWS.setting: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with spark_settings(spark, settings):
+    """Make tiny tables take the plans of huge ones."""
+    with spark_settings(spark, LARGE_SCALE_PLANS):
         yield

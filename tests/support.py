@@ -14,11 +14,19 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import strategies as st
 
+from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
 from hitmill.queries.sql import statement
 from hitmill.schema import LOG_FIELDS, text_columns
 from hitmill.sources.tables import SCHEMAS
 from hitmill.storage import files
 
+# Settings under which hot groups are split, and nothing that grows is broadcast, however small the tables.
+LARGE_SCALE_PLANS = {
+    HOT_GROUP_ROWS.setting: "3",
+    BROADCAST_ROWS.setting: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # A made-up request that every rule lets through.
 REQUEST = {
     "request_id": "r1",

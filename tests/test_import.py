@@ -56,6 +56,7 @@ def test_each_file_succeeds_or_fails_on_its_own(spark, settings, write_log, tmp_
         write_log("empty.log"),
         write_log("bad.log", *pages(5, "bad"), "{", ""),
         write_log("_hidden.log", *pages(1)),
+        write_log("damaged.log.gz", *pages(1)),
         str(tmp_path / "missing.log"),
         str(tmp_path / "posts"),
         good,
@@ -71,7 +72,7 @@ def test_each_file_succeeds_or_fails_on_its_own(spark, settings, write_log, tmp_
         "filtered.log": ("accepted", 1, 1, 0, 0, None, True),
         "empty.log": ("accepted", 0, 0, 0, 0, None, True),
         "bad.log": ("rejected", None, None, None, None, 6, False),
-        **dict.fromkeys(["_hidden.log", "missing.log", "posts"], unreadable),
+        **dict.fromkeys(["_hidden.log", "damaged.log.gz", "missing.log", "posts"], unreadable),
     }
     assert sorted(tracker.urls()) == urls(4) + urls(3, "exact")
 

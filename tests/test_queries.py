@@ -6,6 +6,7 @@ import json
 import re
 import urllib.parse
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,7 +16,16 @@ from hitmill.queries.sql import statement, statement_names
 from hitmill.schema import HIT_FIELDS
 from hitmill.sources.tables import read_hits
 from tests.odd_warehouse import write_warehouse
-from tests.support import assert_matches_sql, assert_same_rows, dicts, parsed_address, plan_of, run_sql, stored_rows
+from tests.support import (
+    LARGE_SCALE_PLANS,
+    assert_matches_sql,
+    assert_same_rows,
+    dicts,
+    parsed_address,
+    plan_of,
+    run_sql,
+    stored_rows,
+)
 
 QUERIES = {
     name: getattr(module, name)
@@ -25,17 +35,29 @@ QUERIES = {
 }
 
 
-@pytest.mark.usefixtures("large_scale_plans")
-@pytest.mark.parametrize("name", [name for name in statement_names() if not name.startswith("stream_")])
-def test_on_awkward_and_skewed_rows(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, odd_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, sample_dir):
+    """The selected comparisons, run side by side because planning rather than data takes their time."""
+    warehouses = {"sample": (spark.newSession(), sample_dir(0.001)), "odd": (spark.newSession(), odd_dir)}
+    for setting, value in LARGE_SCALE_PLANS.items():
+        warehouses["odd"][0].conf.set(setting, value)
 
+    def compare(warehouse, name):
+        session, data_dir = warehouses[warehouse]
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, data_dir, name)
+        return result
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["warehouse"], case["name"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize("warehouse", ["sample", "odd"])
 @pytest.mark.parametrize("name", statement_names())
-def test_on_the_sample_warehouse(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir(0.001)), sample_dir(0.001), name)
+def test_a_query_equals_its_statement(comparisons, warehouse, name):
+    matched = comparisons[warehouse, name].result()
+    assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(matched))
 
 
 @pytest.mark.parametrize("query", [imports.import_logs, imports.scan_log_files, streams.stream_visits])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hitmill.plans.hit_exports import BATCHES_PER_VOLUME, export_in_time_order
 from hitmill.plans.hit_store import HitStore
 from hitmill.plans.hit_upkeep import DailyRollup, purge_excluded, store_by_day, without_resent
-from hitmill.plans.request_tables import RequestTable
+from hitmill.plans.request_tables import RequestTable, store_typed_requests
 from hitmill.plans.sites import prepare_site_imports, settings_by_site
 from hitmill.queries.imports import import_settings
 from hitmill.queries.sql import statement
@@ -20,7 +20,7 @@ from hitmill.schema import HIT_FIELDS
 from hitmill.sources.tables import read_archive, read_hits, read_requests, read_rules, read_table
 from hitmill.storage.scratch import materialize, new_folder, scratch_scope
 from hitmill.storage.table import StoredTable
-from tests.support import assert_matches_sql, run_sql, stopped_at_commit
+from tests.support import assert_matches_sql, records, run_sql, stopped_at_commit
 
 MONDAY, TUESDAY = datetime.date(2024, 1, 1), datetime.date(2024, 1, 2)
 
@@ -52,10 +52,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark, table):
-    before, tuesday_files = table.read(), table.read([TUESDAY]).inputFiles()
-    table.replace(spark.createDataFrame([(MONDAY, 4)], table.schema), partitions=[MONDAY, None])
+    before, tuesday_files = table.read(), table.read([str(TUESDAY)]).inputFiles()
+    table.replace(spark.createDataFrame([(MONDAY, 4)], table.schema), partitions=[str(MONDAY), None])
     assert (numbers(before), numbers(table.read())) == ([1, 2, 3], [2, 4])
-    assert table.read([TUESDAY]).inputFiles() == tuesday_files
+    assert table.read([str(TUESDAY)]).inputFiles() == tuesday_files
+
+
+def test_days_at_the_ends_of_the_calendar_can_be_stored_and_replaced(spark, tmp_path):
+    times = ["0001-01-01T00:00:00+01:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-01:00"]
+    table = store_typed_requests(records(spark, *({"time_iso8601": time} for time in times)), str(tmp_path))
+    days = table.partitions_of(table.read())
+    assert days == {"0000-12-31", "1582-10-10", "+10000-01-01"}
+    table.replace(table.read().limit(0), days)
+    assert table.read().isEmpty()
 
 
 def test_a_load_is_taken_once_and_a_stopped_one_not_at_all(table):
