@@ -28,7 +28,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     if options.report:
         report.files.write.json(options.report)
-    report.files.drop("file_id").orderBy("ok", "path").show(len(options.paths), truncate=False)
+    outcome = () if options.dry_run else ("delivered", "first_bad_line")
+    summary = report.files.select("path", "state", "found", "filtered", "to_submit", *outcome, "ok")
+    summary.orderBy("ok", "path").show(len(options.paths), truncate=False)
     return 0 if report.ok else 1
 
 

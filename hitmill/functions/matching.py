@@ -8,6 +8,7 @@ Matchers are plain expressions, so they need no shuffle, cannot skew and also wo
 import fnmatch
 import functools
 import json
+import re
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -76,9 +77,14 @@ def _index_signatures(signatures: Patterns) -> _SignatureIndex:
     by_word = defaultdict(list)
     for rule_id, pattern in signatures:
         for word in sorted({filed_under[word] for word in required[pattern]}):
-            by_word[word].append({"id": rule_id, "regex": jvm_regex(pattern)})
+            by_word[word].append({"id": rule_id, "regex": _searchable(pattern)})
     return _SignatureIndex(
         word_regex=word_finder(sorted(by_word)) if by_word else "",
         by_word=json.dumps(by_word),
-        unindexed=tuple((rule_id, jvm_regex(pattern)) for rule_id, pattern in signatures if not required[pattern]),
+        unindexed=tuple((rule_id, _searchable(pattern)) for rule_id, pattern in signatures if not required[pattern]),
     )
+
+
+def _searchable(signature: str) -> str:
+    """The signature without a leading `.*` or the `+` of a leading `.+`, which only make a search quadratic."""
+    return jvm_regex(re.sub(r"\A(?:\.\*|(\.)\+)(?![?+])", r"\1", signature))

@@ -103,12 +103,11 @@ class OrderedGroups:
         return cls(slices, keys, order, _SLICE)
 
     @classmethod
-    def with_hot_groups_split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def with_hot_groups_split(cls, rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Self:
         """Cut only the hot groups into ranges. All others cost no more than under a plain window."""
-        hot = HotKeys.find(rows, keys)
         if not hot:
-            return cls(rows, keys, order)
-        split = cls.in_ranges(rows.where(hot.is_hot()), keys, order)
+            return cls(rows, hot.keys, order)
+        split = cls.in_ranges(rows.where(hot.is_hot()), hot.keys, order)
         return replace(split, sliced=rows.where(~hot.is_hot()).unionByName(split.sliced, allowMissingColumns=True))
 
     @property

@@ -1,6 +1,5 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -41,16 +40,14 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Sample the keys once. There cannot be more hot groups than pieces in the whole table."""
-        spark = rows.sparkSession
+        """Sample the keys once. A hot group is larger than a piece, so there are fewer of them than pieces."""
+        spark, size, piece_rows = rows.sparkSession, F.col("count"), F.col("piece_rows")
         least_rows = HOT_GROUP_ROWS.of(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
-        all_pieces = piece_count(spark)
-        sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-        sizes = dict(sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(all_pieces + 1))
-        piece_rows = sizes.pop(None, 0) / all_pieces
-        least_sampled = max(piece_rows, least_rows * fraction)
-        return cls(keys, {key: math.ceil(size / piece_rows) for key, size in sizes.items() if size > least_sampled})
+        sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+        measured = sizes.withColumn("piece_rows", sizes.agg(F.sum(size) / piece_count(spark)).scalar())
+        hot = measured.where((size > piece_rows) & (size > least_rows * fraction))
+        return cls(keys, dict(hot.select("hash", F.ceil(size / piece_rows)).collect()))
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)

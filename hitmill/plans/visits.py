@@ -15,7 +15,7 @@ from hitmill.functions.urls import page_of, page_path
 from hitmill.functions.values import WEEK, quotient, utc_day, utc_week
 from hitmill.operators.hits import timed
 from hitmill.operators.ordering import OrderedGroups, following, latest, previous
-from hitmill.operators.skew import with_group_values
+from hitmill.operators.skew import HotKeys, with_group_values
 from hitmill.operators.spans import event_spans
 from hitmill.plans.importing import JudgedLogs
 from hitmill.plans.site_reports import SEARCH_PATH, with_referral
@@ -130,8 +130,8 @@ def download_attribution(hits: DataFrame, window_seconds: int = WEEK) -> DataFra
     """For each download, the last hit within the window that an outside site referred, if there is one."""
     marked = with_referral(hits).withColumn("download", page_path(F.col("url")).startswith(DOWNLOAD_FOLDER))
     is_touch = F.isnotnull("source")
-    relevant = marked.where(is_touch | F.col("download"))
-    steps = _in_hit_order(relevant, source=F.col("source"), download=F.col("download"))
+    relevant = marked.where(is_touch | F.col("download")).select(*SITE_VISITOR, "hit_id", "cdt", "source", "download")
+    steps = _in_hit_order(materialize(relevant, "touches"), source=F.col("source"), download=F.col("download"))
     touch = F.when(is_touch, F.struct(*_HIT_ORDER, "source"))
     downloads = steps.with_columns(touch=latest(touch)).rows.where("download")
     lag = F.col("instant") - F.col("touch.instant")
@@ -156,7 +156,7 @@ def weekly_retention(hits: DataFrame) -> DataFrame:
 def _in_hit_order(hits: DataFrame, **columns: Column) -> OrderedGroups:
     named = (column.alias(name) for name, column in columns.items())
     steps = timed(hits, "cdt").select(*SITE_VISITOR, *_HIT_ORDER, *named)
-    return OrderedGroups.with_hot_groups_split(steps, SITE_VISITOR, _HIT_ORDER)
+    return OrderedGroups.with_hot_groups_split(steps, HotKeys.find(hits, SITE_VISITOR), _HIT_ORDER)
 
 
 def _is_break(earlier: Column, later: Column) -> Column:

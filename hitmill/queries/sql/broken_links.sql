@@ -5,5 +5,6 @@ WITH taken AS MATERIALIZED (FROM ${shared/typed_hits} WHERE instant IS NOT NULL)
     WHERE dimension2 IN ('404', '410')
     GROUP BY ALL
 )
-SELECT *, EXISTS (FROM taken t WHERE t.idsite = m.idsite AND t.page = m.page AND dimension2 = '200' AND instant > last_seen) AS recovered
+SELECT *, EXISTS (FROM taken t WHERE t.idsite = m.idsite AND t.page = m.page AND dimension2 = '200'
+    AND instant > last_seen) AS recovered
 FROM missing m

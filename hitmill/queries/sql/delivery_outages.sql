@@ -1,5 +1,6 @@
 WITH posts AS (
-    SELECT DISTINCT receipt_id, batch_id, http_status, sent_at AT TIME ZONE 'UTC' AS sent, http_status IS DISTINCT FROM 200 AS failed
+    SELECT DISTINCT receipt_id, batch_id, http_status, sent_at AT TIME ZONE 'UTC' AS sent, http_status IS DISTINCT
+    FROM 200 AS failed
     FROM delivery_receipts
 ), streaks AS (
     SELECT *, lead(sent) OVER in_order AS next_sent,

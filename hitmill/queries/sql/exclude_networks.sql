@@ -1,2 +1,3 @@
-SELECT record_id, client_ip, CASE WHEN unparsable THEN 'unparsable' WHEN address_rule IS NULL THEN 'passed' ELSE 'excluded' END AS outcome
+SELECT record_id, client_ip, CASE WHEN unparsable THEN 'unparsable' WHEN address_rule IS NULL THEN 'passed'
+    ELSE 'excluded' END AS outcome
 FROM ${shared/judged_requests}

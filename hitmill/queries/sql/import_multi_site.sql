@@ -10,7 +10,8 @@ WITH sites AS (FROM site_settings WHERE batch_size >= 1), rules AS (
     SELECT file_id, CASE
         WHEN batch_size IS NULL THEN 'misconfigured' WHEN NOT readable THEN 'unreadable'
         WHEN bool_or(verdict IN ('malformed', 'error')) THEN 'rejected' ELSE 'accepted'
-    END AS state, CAST(site_id AS TEXT) AS idsite, count(verdict) AS found, count(*) FILTER (verdict = 'kept') AS to_submit,
+    END AS state, CAST(site_id AS TEXT) AS idsite, count(verdict) AS found,
+        count(*) FILTER (verdict = 'kept') AS to_submit,
         (to_submit + batch_size - 1) // batch_size AS batches
     FROM log_files LEFT JOIN sites USING (site_id) LEFT JOIN ${shared/filter_chain} USING (file_id)
     GROUP BY file_id, site_id, readable, batch_size

@@ -1,7 +1,9 @@
 WITH members AS ${shared/json_members}, expected AS (
     SELECT file_id, line_no, unnest([
-        'request_id', 'time_iso8601', 'remote_addr', 'http_x_forwarded_for', 'scheme', 'http_host', 'request_uri', 'status',
-        'bytes_sent', 'request_time', 'http_referer', 'http_user_agent', 'http_accept', 'geoip_country_code', 'geoip_city',
+        'request_id', 'time_iso8601', 'remote_addr', 'http_x_forwarded_for', 'scheme', 'http_host', 'request_uri',
+            'status',
+        'bytes_sent', 'request_time', 'http_referer', 'http_user_agent', 'http_accept', 'geoip_country_code',
+            'geoip_city',
         'geoip_latitude', 'geoip_longitude'
     ]) AS key
     FROM ${shared/json_objects}

@@ -1,6 +1,8 @@
-WITH kept AS MATERIALIZED (SELECT DISTINCT line, hit.* FROM ${shared/judged_lines} WHERE readable AND sound AND verdict = 'kept'),
+WITH kept AS MATERIALIZED (SELECT DISTINCT line, hit.* FROM ${shared/judged_lines} WHERE readable AND sound
+    AND verdict = 'kept'),
     time_texts AS (SELECT cdt AS text FROM kept),
-    steps AS (SELECT {cip: cip, ua: ua} AS owner, line AS step_id, instant, seconds FROM kept JOIN ${shared/instants} ON text = cdt)
+    steps AS (SELECT {cip: cip, ua: ua} AS owner, line AS step_id, instant, seconds FROM kept JOIN ${shared/instants}
+        ON text = cdt)
 SELECT day, count(*) AS visits, count(DISTINCT owner) AS visitors, CAST(sum(size) AS BIGINT) AS hits,
     count(*) FILTER (size = 1) AS bounces, avg(duration) AS mean_seconds
 FROM (

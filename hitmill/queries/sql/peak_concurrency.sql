@@ -8,6 +8,7 @@ WITH flights AS MATERIALIZED (
         ON a.http_host IS NOT DISTINCT FROM b.http_host AND a.day = b.day AND b.starts <= a.starts AND a.starts < b.ends
     GROUP BY ALL
 )
-SELECT http_host, day, count(*) AS requests, max(level) AS peak, epoch_ms(first(starts ORDER BY level DESC, starts)) AS peak_at
+SELECT http_host, day, count(*) AS requests, max(level) AS peak,
+    epoch_ms(first(starts ORDER BY level DESC, starts)) AS peak_at
 FROM levels
 GROUP BY ALL

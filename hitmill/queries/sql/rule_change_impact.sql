@@ -3,7 +3,8 @@ WITH edits AS (
 ), proposed AS (
     WITH records AS ${shared/typed_requests}, rules AS (
         SELECT rule_id, kind, pattern, 0 AS scope FROM exclusion_rules ANTI JOIN edits USING (rule_id)
-        UNION ALL SELECT rule_id, kind, pattern, 0 FROM edits WHERE NOT deleted AND kind IS NOT NULL AND pattern IS NOT NULL
+        UNION ALL SELECT rule_id, kind, pattern, 0 FROM edits WHERE NOT deleted AND kind IS NOT NULL
+            AND pattern IS NOT NULL
     )
     SELECT record_id, verdict AS new_verdict FROM ${shared/filter_chain}
 )

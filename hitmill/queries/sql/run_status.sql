@@ -1,5 +1,6 @@
 WITH sent AS (
-    SELECT run_id, source_file, batch_id, count(*) AS tries, max(n_hits) AS size, count(*) FILTER (http_status = 200) > 0 AS delivered
+    SELECT run_id, source_file, batch_id, count(*) AS tries, max(n_hits) AS size,
+        count(*) FILTER (http_status = 200) > 0 AS delivered
     FROM (SELECT DISTINCT * FROM delivery_receipts)
     GROUP BY ALL
 )

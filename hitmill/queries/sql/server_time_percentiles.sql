@@ -1,5 +1,6 @@
 WITH sections AS (
-    SELECT idsite, split_part(page_path, '/', 2) AS section, count(*) AS hits, list(ms ORDER BY ms) AS times, avg(ms) AS mean_ms
+    SELECT idsite, split_part(page_path, '/', 2) AS section, count(*) AS hits, list(ms ORDER BY ms) AS times,
+        avg(ms) AS mean_ms
     FROM ${shared/typed_hits}
     WHERE ms IS NOT NULL
     GROUP BY ALL

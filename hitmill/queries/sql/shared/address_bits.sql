@@ -2,7 +2,8 @@
 WITH spellings AS (
     SELECT DISTINCT text, regexp_extract(text, '[^:]*$') AS tail FROM address_texts
 ), dotted AS (
-    SELECT *, CASE WHEN regexp_full_match(tail, '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)')
+    SELECT *, CASE WHEN regexp_full_match(tail,
+        '((25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)')
         THEN array_to_string([lpad(hex(TRY_CAST(octet AS INT)), 2, '0') FOR octet IN string_split(tail, '.')], '')
     END AS tail_hex
     FROM spellings

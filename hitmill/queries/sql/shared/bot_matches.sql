@@ -1,7 +1,8 @@
 -- Every pair of an agent of agents(agent) and a bot rule of `rules` that matches it. DuckDB has no
 -- look-around, so a leading (?<!..) or a final (?!..) is judged by counting matches with and without it.
 WITH signatures AS (
-    SELECT *, regexp_extract(pattern, '^\(\?<!([^)]*)\)', 1) AS not_after, regexp_extract(pattern, '\(\?!(.*)\)$', 1) AS not_before,
+    SELECT *, regexp_extract(pattern, '^\(\?<!([^)]*)\)', 1) AS not_after,
+        regexp_extract(pattern, '\(\?!(.*)\)$', 1) AS not_before,
         replace(regexp_replace(pattern, '^\(\?<![^)]*\)|\(\?!.*\)$', '', 'g'), '\d', '\p{Nd}') AS core
     FROM rules
     WHERE kind = 'bot'

@@ -1,6 +1,7 @@
 -- tracked_hits with its valid values converted, and with page and page path.
 WITH time_texts AS (SELECT cdt AS text FROM tracked_hits)
-SELECT tracked_hits.*, instant, seconds, CAST(instant AS DATE) AS day, CAST(date_trunc('week', instant) AS DATE) AS week,
+SELECT tracked_hits.*, instant, seconds, CAST(instant AS DATE) AS day,
+    CAST(date_trunc('week', instant) AS DATE) AS week,
     if(regexp_full_match(dimension2, '[1-5]\d\d'), TRY_CAST(dimension2 AS INT), NULL) AS status_code,
     if(regexp_full_match(bw_bytes, '\d{1,12}'), TRY_CAST(bw_bytes AS BIGINT), NULL) AS size,
     if(regexp_full_match(pf_srv, '\d{1,6}\.\d{3}'), TRY_CAST(replace(pf_srv, '.', '') AS BIGINT), NULL) AS ms,

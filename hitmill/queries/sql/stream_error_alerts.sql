@@ -1,4 +1,5 @@
-SELECT http_host, window_start, count(*) AS requests, count(*) FILTER (status_code >= 500) AS errors, errors / requests AS error_rate
+SELECT http_host, window_start, count(*) AS requests, count(*) FILTER (status_code >= 500) AS errors,
+    errors / requests AS error_rate
 FROM (
     SELECT *, time_bucket(INTERVAL 15 MINUTE, instant) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM ${shared/typed_requests}

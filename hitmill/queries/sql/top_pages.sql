@@ -1,4 +1,5 @@
-SELECT idsite, week, CAST(row_number() OVER (PARTITION BY idsite, week ORDER BY views DESC, visitors DESC, page) AS INT) AS place,
+SELECT idsite, week, CAST(row_number() OVER (PARTITION BY idsite, week ORDER BY views DESC, visitors DESC,
+    page) AS INT) AS place,
     page, views, visitors
 FROM (
     SELECT idsite, week, page, count(*) AS views, count(DISTINCT visitor) AS visitors

@@ -1,7 +1,9 @@
 WITH counts AS MATERIALIZED (
-    SELECT idsite, date_trunc('hour', instant) AS hour_start, count(*) AS n FROM ${shared/typed_hits} WHERE instant IS NOT NULL GROUP BY ALL
+    SELECT idsite, date_trunc('hour', instant) AS hour_start, count(*) AS n FROM ${shared/typed_hits}
+    WHERE instant IS NOT NULL GROUP BY ALL
 ), calendar AS (
-    SELECT idsite, unnest(generate_series((SELECT min(hour_start) FROM counts), (SELECT max(hour_start) FROM counts), INTERVAL 1 HOUR)) AS hour_start
+    SELECT idsite, unnest(generate_series((SELECT min(hour_start) FROM counts), (SELECT max(hour_start) FROM counts),
+        INTERVAL 1 HOUR)) AS hour_start
     FROM (SELECT DISTINCT idsite FROM counts)
 ), hours AS (
     SELECT idsite, hour_start, coalesce(n, 0) AS hits, list(coalesce(n, 0)) OVER (

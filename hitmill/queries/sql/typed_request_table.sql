@@ -4,7 +4,8 @@ WITH typed AS (
         if(regexp_full_match(geoip_longitude, '-?\d+(\.\d+)?') AND abs(east) <= 180, east, NULL) AS longitude
     FROM ${shared/typed_requests}
 )
-SELECT record_id, instant AS requested_at, day, status_code, size AS bytes, ms AS server_ms, latitude, longitude, concat_ws(
+SELECT record_id, instant AS requested_at, day, status_code, size AS bytes, ms AS server_ms, latitude, longitude,
+    concat_ws(
     ',',
     if(size IS NULL AND bytes_sent NOT IN ('', '-'), 'bytes_sent', NULL),
     if(latitude IS NULL AND geoip_latitude NOT IN ('', '-'), 'geoip_latitude', NULL),

@@ -143,7 +143,7 @@ def test_required_words(pattern, words):
     assert required_words(pattern) == words
 
 
-REGEX_PIECES = (" ", *r"a ab b ü | ? * . ^ $ \Z \d \. \b { {,2} [a&&b]".split())
+REGEX_PIECES = (" ", *r"a ab b ü | ? * . .* .+ ^ $ \Z \d \. \b { {,2} [a&&b]".split())
 REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", "(?P=x_1)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]", r"\x61")
 
 

@@ -43,7 +43,7 @@ def test_sliced_windows_equal_plain_ones(skewed, slicing):
     groups = {
         "by column": lambda: OrderedGroups.sliced_by(rows, ["key"], ["id"], "band"),
         "in ranges": lambda: OrderedGroups.in_ranges(rows, ["key"], ["id"]),
-        "hot groups": lambda: OrderedGroups.with_hot_groups_split(rows, ["key"], ["id"]),
+        "hot groups": lambda: OrderedGroups.with_hot_groups_split(rows, HotKeys.find(rows, ["key"]), ["id"]),
     }[slicing]()
     number, window = F.col("id"), Window.partitionBy("key").orderBy("id")
     sliced = groups.with_columns(
