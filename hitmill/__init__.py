@@ -1,18 +1,18 @@
 """Turn web access logs into analytics hits with Spark, and analyse both."""
 
-from hitmill.delivery.transport import HttpTransport, Tracker
+from hitmill.delivery.transport import Tracker, Transport
 from hitmill.plans.importing import ImportFailed, ImportReport, run_import
 from hitmill.rules import RuleSet
 from hitmill.session import build_session
 from hitmill.settings import ImportSettings, load_settings
 
 __all__ = [
-    "HttpTransport",
     "ImportFailed",
     "ImportReport",
     "ImportSettings",
     "RuleSet",
     "Tracker",
+    "Transport",
     "build_session",
     "load_settings",
     "run_import",

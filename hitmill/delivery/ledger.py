@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmill.delivery.transport import ACKNOWLEDGED, RECEIPT, HttpTransport, Sender, Tracker
+from hitmill.delivery.transport import ACKNOWLEDGED, RECEIPT, HttpTransport, Sender, Tracker, Transport
 from hitmill.functions.values import quotient
 from hitmill.storage.files import locate
 from hitmill.storage.table import StoredTable
@@ -34,7 +34,7 @@ class DeliveryLedger:
         self,
         batches: DataFrame,
         tracker: Tracker,
-        transport: HttpTransport | None = None,
+        transport: Transport | None = None,
         run: str | None = None,
         stop_after: int | None = None,
     ) -> None:

@@ -1,5 +1,6 @@
 """The part of delivery that runs on executors: transports and the posting loop."""
 
+import abc
 import contextlib
 import datetime
 import json
@@ -60,16 +61,24 @@ class Tracker:
 Send = Callable[[bytes, Mapping], int]
 
 
-class HttpTransport:
-    """Posts over HTTP, on one kept-alive connection per task. Subclass it to deliver another way."""
+class Transport(abc.ABC):
+    """A way of getting payloads to a tracker. Instances are pickled and sent to the executors."""
 
     def prepare(self, posts: DataFrame) -> DataFrame:
         """A chance to add columns that sending needs."""
         return posts
 
+    @abc.abstractmethod
+    def connect(self, tracker: Tracker) -> contextlib.AbstractContextManager[Send]:
+        """Open a connection. This is called on an executor, once per task."""
+
+
+class HttpTransport(Transport):
+    """Posts over HTTP, through the tracker's proxy if it has one."""
+
     @contextlib.contextmanager
     def connect(self, tracker: Tracker) -> Iterator[Send]:
-        """Open a connection. This is called on an executor, once per task."""
+        """Keep one connection alive for all posts of a task."""
         options = {
             "headers": {"Content-Type": "application/json"},
             "proxies": {"https": tracker.https_proxy} if tracker.https_proxy else None,
@@ -79,7 +88,7 @@ class HttpTransport:
             yield lambda payload, _: session.post(tracker.endpoint, data=payload, **options).status_code
 
 
-class RecordedTransport(HttpTransport):
+class RecordedTransport(Transport):
     """Answers from a table of `file_id`, `batch_no`, `attempt` and `http_status`, without a network.
 
     A post that is not listed is acknowledged. The answers reach the executors by a join.
@@ -134,7 +143,7 @@ class Sender:
     """The function that a delivery task runs: batches in, receipts out."""
 
     tracker: Tracker
-    transport: HttpTransport
+    transport: Transport
     journal_folder: str
     stop_after: int | None = None
 

@@ -43,9 +43,11 @@ def _jvm_spelling(token: re.Match) -> str:
         return rf"\k<g{text[4:-1].encode().hex()}>"
     if text.startswith("{,"):
         return "{0" + text[1:]
+    if re.fullmatch(r"\\(?:0[0-7]?|[0-7]{3})", text):
+        return rf"\x{int(text[1:], 8):02X}"
     if text.startswith(r"\U"):
         return rf"\x{{{text[2:]}}}"
-    return {"{": r"\{", r"\Z": r"\z", r"\v": r"\x0B", r"\0": r"\x00"}.get(text, text)
+    return {"{": r"\{", r"\Z": r"\z", r"\v": r"\x0B"}.get(text, text)
 
 
 def required_words(pattern: str) -> list[str]:

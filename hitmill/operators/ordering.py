@@ -21,7 +21,12 @@ _SLICE = "_slice"
 
 
 class Scan(NamedTuple):
-    """A window function, taken apart into the work within a slice and the work across slices."""
+    """A window function, taken apart into the work within a slice and the work across slices.
+
+    `within` is the function over a slice's rows. `summary` aggregates a slice, given a row's
+    position. `across` turns the summaries of a group's slices into what one of them lacks, and
+    `combine` joins that with the result of `within`.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -82,7 +87,11 @@ def _up_to(window: WindowSpec, last: int) -> WindowSpec:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and ordered by `order`, which must be unique within a group."""
+    """Rows grouped by `keys` and ordered by `order`, which must be unique within a group.
+
+    Use one of the class methods, which differ in how they slice. A row without a slice belongs to
+    a group that is small enough to stay whole.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import DeliveryLedger
-from hitmill.delivery.transport import HttpTransport
+from hitmill.delivery.transport import Transport
 from hitmill.functions.values import total
 from hitmill.operators.batches import file_payloads
 from hitmill.operators.files import file_states, if_accepted, is_accepted, lines_of
@@ -74,7 +74,7 @@ def run_import(
     settings: ImportSettings,
     *,
     dry_run: bool = False,
-    transport: HttpTransport | None = None,
+    transport: Transport | None = None,
     ledger_folder: str | None = None,
     check: bool = True,
 ) -> ImportReport:
@@ -120,7 +120,7 @@ def deliver_logs(
     logs: LogSet,
     settings: ImportSettings,
     ledger: DeliveryLedger,
-    transport: HttpTransport | None = None,
+    transport: Transport | None = None,
     run: str | None = None,
 ) -> DataFrame:
     """Post the hits of the accepted files and return the `file_status` of all."""

@@ -14,21 +14,32 @@ from hitmill.storage import files
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 SCHEMAS = {
+    # The files handed to the import; a path may have been shipped several times.
     "log_files": "file_id bigint, path string, site_id bigint, arrived_at timestamp, readable boolean",
+    # Their raw lines. Line numbers rise in file order and may have gaps.
     "log_lines": "file_id bigint, line_no bigint, line string",
+    # Small log files that were uploaded whole, as bytes.
     "log_uploads": "upload_id bigint, file_name string, content binary",
+    # Unfiltered requests from a log store, split into fields; null is a missing key.
     "access_log": f"record_id bigint, received_at timestamp, {text_columns(LOG_FIELDS)}",
+    # The hits that the tracker stored, with the batch and place in which each came.
     "tracked_hits": f"hit_id bigint, batch_id bigint, batch_pos int, received_at timestamp, {text_columns(HIT_FIELDS)}",
+    # The sender's record of earlier imports: one receipt per post, without a status if no answer came.
     "delivery_receipts": (
         "receipt_id bigint, run_id bigint, source_file string, batch_id bigint, attempt bigint, "
         "n_hits int, sent_at timestamp, http_status int"
     ),
+    # Answers to play back when an import is rehearsed. Posts that are not listed succeed.
     "tracker_replies": "file_id bigint, batch_no bigint, attempt bigint, http_status int",
+    # Visitors labelled by hand as programs or people; `holdout` sets one aside for testing.
     "visitor_labels": "cip string, ua string, automated boolean, holdout boolean",
+    # The rules in force.
     "exclusion_rules": "rule_id bigint, kind string, pattern string",
+    # Proposed edits of those rules.
     "rule_changes": (
         "change_id bigint, rule_id bigint, changed_at timestamp, deleted boolean, kind string, pattern string"
     ),
+    # The batch size and rule lists of single sites.
     "site_settings": (
         "site_id bigint, batch_size int, exclude_bots boolean, "
         "paths array<string>, extensions array<string>, addresses array<string>"

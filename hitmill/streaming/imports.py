@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import BATCH_KEY, DeliveryLedger
-from hitmill.delivery.transport import HttpTransport
+from hitmill.delivery.transport import Transport
 from hitmill.functions.values import total, utc_day
 from hitmill.operators.batches import assign_batches, encode_file_batches, number_file_hits
 from hitmill.operators.files import is_accepted, lines_of
@@ -105,7 +105,7 @@ class FileImport(StreamJob):
         folder: str,
         open_files: Callable[[DataFrame], LogSet],
         settings: ImportSettings,
-        transport: HttpTransport | None = None,
+        transport: Transport | None = None,
     ):
         super().__init__(spark, folder)
         self._open_files, self._settings, self._transport = open_files, settings, transport

@@ -26,7 +26,7 @@ class StreamJob:
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan. A job with several inputs takes them all here."""
         return stream
 
     def store(self, increment: DataFrame, load: str) -> None:

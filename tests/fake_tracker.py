@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark import cloudpickle
 
-from hitmill.delivery.transport import HttpTransport, Tracker
+from hitmill.delivery.transport import Tracker, Transport
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRACKER = Tracker("https://tracker.invalid", token='made-up "token"', connections=2)
 
 
-class FakeTracker(HttpTransport):
+class FakeTracker(Transport):
     """`answers` maps `(batch_no, attempt)` to a status, or to an exception to raise instead of posting."""
 
     def __init__(self, folder, answers=None):

@@ -144,11 +144,12 @@ def test_required_words(pattern, words):
 
 
 REGEX_PIECES = (" ", *r"a ab b ü | ? * . .* .+ ^ $ \Z \d \. \b { {,2} [a&&b]".split())
-REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", "(?P=x_1)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]", r"\x61")
+REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", "(?P=x_1)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]")
+REGEX_ESCAPES = (r"\x61", r"\141", r"\U00000061", r"\0", r"\v")
 
 
 @given(
-    batches_of(joined(*REGEX_PIECES, *REGEX_GROUPS), 60),
+    batches_of(joined(*REGEX_PIECES, *REGEX_GROUPS, *REGEX_ESCAPES), 60),
     batches_of(joined("a", "ab", "b", "A", "ü", " ", ".", "1", "٣", "\n", "\r", "{", "&", "["), 100),
 )
 def test_signatures_match_like_python_regular_expressions(spark, signatures, agents):
