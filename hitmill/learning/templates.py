@@ -21,37 +21,17 @@ def url_templates(requests: DataFrame, min_values: int = 8, min_section_requests
 
     Identifiers are recognized by their form and become `{id}`. Other variable parts are learned:
     where a section's paths of one length have `min_values` different segments at one position,
-    these become `{name}`, keeping their file type. A segment stays literal if several different
-    paths go on from it or vary before it. Sections themselves stay literal unless they are rare.
+    these become `{name}`, keeping their file type. A segment that a good share of those paths have
+    in common stays literal, and so does the section itself unless it is rare.
     """
-    shape, segment = F.col("shape"), F.col("segment")
-    located = with_computed(with_request_parts(requests), path=F.col("url_path"))
-    paths = (
-        located.where(F.col("path").startswith("/") & (F.col("http_host") != ""))
-        .groupBy(bare_host(F.col("http_host")).alias("host"), "path")
-        .agg(F.count("*").alias("requests"), F.count_if(status_code(F.col("status")) >= 400).alias("errors"))
-    )
-    shapes = paths.groupBy("host", F.regexp_replace("path", _IDENTIFIER, "{id}").alias("shape")).agg(
-        F.count("*").alias("paths"),
-        F.sum("requests").alias("requests"),
-        F.sum("errors").alias("errors"),
-        F.max(F.struct("requests", "path")).alias("example"),
-    )
-    shapes = materialize(shapes.withColumn("shape_id", fingerprint(shape)), "path-shapes")
-
-    parts = F.split(shape, "/")
-    segments = shapes.withColumns({"section": F.xxhash64(parts[1]), "length": F.size(parts)}).select(
-        "host", "shape_id", "paths", "requests", "section", "length", F.posexplode(parts).alias("position", "segment")
-    )
-    slot = F.when(F.col("position") > 1, F.struct("section", "length"))
-    segments = segments.where(F.col("position") > 0).withColumn("slot", F.struct("host", "position", slot.alias("in")))
-    variable = _variable_segments(segments, min_values, min_section_requests)
-    named = F.concat(F.lit("{name}"), F.regexp_extract(segment, _FILE_TYPE, 0))
+    shapes = materialize(_path_shapes(requests), "path-shapes")
+    segments = _segments(shapes)
+    named = F.concat(F.lit("{name}"), F.regexp_extract("segment", _FILE_TYPE, 0))
     in_order = F.sort_array(F.collect_list(F.struct("position", "segment")))["segment"]
     templates = (
         SkewedTable(segments, ["slot", "segment"])
-        .join(variable, "left")
-        .withColumn("segment", F.when(F.col("variable"), named).otherwise(segment))
+        .join(_variable_segments(segments, min_values, min_section_requests), "left")
+        .withColumn("segment", F.when(F.col("variable"), named).otherwise(F.col("segment")))
         .groupBy("host", "shape_id")
         .agg(F.concat(F.lit("/"), F.array_join(in_order, "/")).alias("template"))
     )
@@ -69,6 +49,33 @@ def url_templates(requests: DataFrame, min_values: int = 8, min_section_requests
     )
 
 
+def _path_shapes(requests: DataFrame) -> DataFrame:
+    """Traffic per host and `shape`, which is a path with its identifiers masked."""
+    paths = (
+        with_computed(with_request_parts(requests), path=F.col("url_path"))
+        .where(F.col("path").startswith("/") & (F.col("http_host") != ""))
+        .groupBy(bare_host(F.col("http_host")).alias("host"), "path")
+        .agg(F.count("*").alias("requests"), F.count_if(status_code(F.col("status")) >= 400).alias("errors"))
+    )
+    shapes = paths.groupBy("host", F.regexp_replace("path", _IDENTIFIER, "{id}").alias("shape")).agg(
+        F.count("*").alias("paths"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
+        F.max(F.struct("requests", "path")).alias("example"),
+    )
+    return shapes.withColumn("shape_id", fingerprint(F.col("shape")))
+
+
+def _segments(shapes: DataFrame) -> DataFrame:
+    """Each `segment` of each shape, with the `slot` in which it competes with those of other shapes."""
+    parts = F.split("shape", "/")
+    segments = shapes.withColumns({"section": F.xxhash64(parts[1]), "length": F.size(parts)}).select(
+        "host", "shape_id", "paths", "requests", "section", "length", F.posexplode(parts).alias("position", "segment")
+    )
+    within = F.when(F.col("position") > 1, F.struct("section", "length")).alias("within")
+    return segments.where(F.col("position") > 0).withColumn("slot", F.struct("host", "position", within))
+
+
 def _variable_segments(segments: DataFrame, min_values: int, min_section_requests: int) -> DataFrame:
     """The pairs of `slot` and `segment` that are values rather than structure."""
     plain = segments.where(~F.col("segment").startswith("{id}") & (F.col("segment") != ""))

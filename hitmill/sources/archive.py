@@ -7,6 +7,8 @@ from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum
 from hitmill.sources.log_files import LogSet, number_lines, scan_lines
 
+_SHELVES = 256
+
 
 def restore_lines(archive: LogSet, folder: str, keep_line_numbers: bool = False) -> LogSet:
     """Write each archived log as JSON-lines text in its own subfolder, and open that text.
@@ -38,7 +40,9 @@ def restore_uploads(uploads: DataFrame, folder: str) -> LogSet:
 
 
 def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
-    texts.write.partitionBy("file_id").text(folder)
+    # Spark lists each top-level subfolder in a task of its own, so neighbouring logs share one.
+    shelf = F.pmod(F.shiftright("file_id", 3), F.lit(_SHELVES))
+    texts.withColumn("shelf", shelf).write.partitionBy("shelf", "file_id").text(folder)
     file_id = F.substring_index(F.substring_index("source_file", "=", -1), "/", 1).cast("bigint")
     return scan_lines(texts.sparkSession, [folder]).withColumn("file_id", file_id)
 
