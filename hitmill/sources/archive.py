@@ -1,5 +1,7 @@
 """Putting logs that are archived in tables back into text files, to import them as they first came."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ def restore_lines(archive: LogSet, folder: str, keep_line_numbers: bool = False)
     line = F.col("line")
     fragile = line.contains("\n") | line.contains("\r") | line.startswith("\ufeff")
     one_line = F.when(fragile, F.concat(F.lit(" "), F.translate(line, "\r\n", "\t\t"))).otherwise(line)
-    in_order = archive.lines.repartitionByRange("file_id", "line_no").sortWithinPartitions("file_id", "line_no")
-    lines = _write_and_scan(in_order.select("file_id", one_line.alias("value")), folder)
+    ranged = archive.lines.repartitionByRange("file_id", "line_no")
+    lines = _write_and_scan(ranged.withColumn("value", one_line), folder, order=["line_no"])
     if not keep_line_numbers:
         return LogSet(archive.files, lines, number_lines)
     return LogSet(archive.files, lines, lambda stored: _renumber(number_lines(stored), archive.lines))
@@ -34,15 +36,17 @@ def restore_uploads(uploads: DataFrame, folder: str) -> LogSet:
     # The text writer ends every row with LF, which therefore takes the place of the content's own.
     length = F.length(content) - F.endswith(content, F.lit(b"\n")).cast("int")
     named = uploads.withColumnsRenamed({"upload_id": "file_id", "file_name": "path"})
-    texts = named.where(F.length(content) > 0).select("file_id", F.substring(content, 1, length).cast("string"))
+    texts = named.where(F.length(content) > 0).withColumn("value", F.substring(content, 1, length).cast("string"))
     lines = _write_and_scan(texts.repartition("file_id"), folder)
     return LogSet(named.select("file_id", "path", F.lit(True).alias("readable")), lines, number_lines)
 
 
-def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
+def _write_and_scan(texts: DataFrame, folder: str, order: Sequence[str] = ()) -> DataFrame:
     # Spark lists each top-level subfolder in a task of its own, so neighbouring logs share one.
     shelf = F.pmod(F.shiftright("file_id", 3), F.lit(_SHELVES))
-    texts.withColumn("shelf", shelf).write.partitionBy("shelf", "file_id").text(folder)
+    # The order must begin with the partition columns, or the writer replaces it with a sort of its own.
+    in_order = texts.withColumn("shelf", shelf).sortWithinPartitions("shelf", "file_id", *order)
+    in_order.select("shelf", "file_id", "value").write.partitionBy("shelf", "file_id").text(folder)
     file_id = F.substring_index(F.substring_index("source_file", "=", -1), "/", 1).cast("bigint")
     return scan_lines(texts.sparkSession, [folder]).withColumn("file_id", file_id)
 
