@@ -87,6 +87,13 @@ class SkewedTable:
         return scattered.join(repeated, [*keys, "_piece"], how).drop("_piece")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored, narrow table: by broadcast if its row count allows it, and else with hot keys split."""
+    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return SkewedTable(rows, keys).join(lookup, how)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give every row aggregates of its whole group, without a window that would gather the group.
 

@@ -9,7 +9,7 @@ import contextvars
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
+def only_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a computation returns, and remove the scratch folders that it made on the way."""
+    folder = new_folder(spark, label)
+    with scratch_scope(spark):
+        return write_parquet(compute(), folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
