@@ -66,7 +66,7 @@ def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:
         F.max(reach).alias("most_reach"),
     )
     in_reach = (size <= F.col("most_reach")) & (reach >= F.col("least_size"))
-    meeting = SkewedTable(placed, ["shingle"]).join(strays).where(in_reach)
+    meeting = SkewedTable(placed, ["shingle"]).join(strays).where(F.col("stray") | in_reach)
     meeting = meeting.withColumn("columns", F.ceil(F.col("holders") / _VISITORS_PER_TILE))
     # Shingles with the same strays share their tiles, so a text is not sent once for each of them.
     crowd = F.xxhash64("main", "members", "columns").alias("crowd")
