@@ -75,7 +75,7 @@ class Block(NamedTuple):
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks of a page and its block elements, both in page order. Any text can be parsed."""
     parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     return parser.blocks, parser.elements
 
@@ -128,6 +128,10 @@ class _BlockParser(HTMLParser):
             self._parts.append(data)
             self._link_characters += len(data.strip()) if self._link_opened_in else 0
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers take `<![` for the start of a comment, while some versions of the base class refuse it."""
+        return self.parse_bogus_comment(start)
+
     def close(self) -> None:
         super().close()
         while self._current:

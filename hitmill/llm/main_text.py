@@ -25,8 +25,12 @@ THRESHOLD = 0.4
 
 _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 
-# The weights of a block and its neighbours.
-_KERNEL = np.array([1, 4, 12, 4, 1]) / 22
+# The weights of a block's neighbours by distance, and what is left of them if they lie in another container.
+_KERNEL = {1: 0.6, 2: 0.15}
+_ACROSS_CONTAINERS = 0.1
+
+# Paths beside a headline count so many times, which tells a very short article from a long notice.
+_HEADLINE_FACTOR = 4
 
 # A block with more link text than this is a menu entry, unless it is a heading or passes on its own.
 _MOST_LINK_SHARE = 0.8
@@ -51,7 +55,8 @@ def _extract(html: str, threshold: float) -> str:
     numbers = _contenders(blocks, eligible)
     if not numbers:
         return ""
-    scores = _smoothed(_path_scores([blocks[number] for number in numbers]))
+    contenders = [blocks[number] for number in numbers]
+    scores = _smoothed(_path_scores(contenders), contenders)
     passing = {*itertools.compress(numbers, scores >= threshold * scores.max())}
     kept = passing | _companions(blocks, elements, passing, eligible)
     return "\n".join(blocks[number].text for number in sorted(kept | _headline(blocks, kept, eligible)))
@@ -100,20 +105,29 @@ def _path_scores(blocks: Sequence[Block]) -> np.ndarray:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
+    headed = {_container(block.element) for block in blocks if block.element.tag == "h1"}
 
     def fused(alike: list[Block]) -> float:
         length = sum(len(block.text) * (1 - block.link_share) for block in alike)
         marks = sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share) for block in alike)
-        containers = len({_container(block.element) for block in alike})
-        length_ratio, mark_ratio = (total / (len(alike) * containers**3) ** 0.25 for total in (length, marks))
-        return length_ratio**0.75 * (1 + mark_ratio) ** 0.25
+        containers = {_container(block.element) for block in alike}
+        length_ratio, mark_ratio = (total / (len(alike) * len(containers) ** 3) ** 0.25 for total in (length, marks))
+        return length_ratio**0.75 * (1 + mark_ratio) ** 0.25 * (_HEADLINE_FACTOR if containers & headed else 1)
 
     scores = {path: fused(alike) for path, alike in by_path.items()}
     return np.array([scores[block.element.path] for block in blocks])
 
 
-def _smoothed(scores: np.ndarray) -> np.ndarray:
-    return np.convolve(np.pad(scores, len(_KERNEL) // 2, mode="edge"), _KERNEL, mode="valid")
+def _smoothed(scores: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
+    containers = np.array([_container(block.element) for block in blocks])
+    totals, weights = scores.copy(), np.ones(len(scores))
+    for distance, weight in _KERNEL.items():
+        earlier, later = slice(None, -distance), slice(distance, None)
+        closeness = weight * np.where(containers[earlier] == containers[later], 1, _ACROSS_CONTAINERS)
+        for own, other in ((earlier, later), (later, earlier)):
+            totals[own] += closeness * scores[other]
+            weights[own] += closeness
+    return totals / weights
 
 
 def _container(element: Element) -> Element:
