@@ -21,9 +21,9 @@ COMMON_INSULTS = dict.fromkeys(
     map(Term, "asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scumbag stupid".split()), 0.9
 )
 
-# Log odds per unit of `evidence`, before any training: the constant, then for each of plain,
-# misspelled and merely mentioned terms, their amount and their density.
-UNTRAINED_COEFFICIENTS = (-3.0, 3.5, 1.0, 2.0, 1.0, 0.2, 0.1)
+# Log odds per unit of `evidence`, before any training: the constant, then the amount and the density
+# of abusive terms, of the part of those that is owed to misspellings, and of mere mentions.
+UNTRAINED_COEFFICIENTS = (-3.0, 3.5, 1.0, -1.0, 0.0, 0.2, 0.1)
 
 
 class Hit(NamedTuple):
@@ -110,8 +110,9 @@ class _Finder:
             for hit in hits:
                 amounts[row, 2 if hit.abuse < 0.5 else min(hit.edits, 1)] += hit.weight * hit.abuse
                 word_counts[row] = word_count
-        measures = np.stack([amounts, 100 * amounts / word_counts], axis=2).reshape(len(texts), 6)
-        return np.column_stack([np.ones(len(texts)), np.log1p(measures)])
+        exact, misspelled, mentioned = amounts.T[:, :, None] * np.hstack([np.ones_like(word_counts), 100 / word_counts])
+        abusive = np.log1p(exact + misspelled)
+        return np.column_stack([np.ones(len(texts)), abusive, abusive - np.log1p(exact), np.log1p(mentioned)])
 
 
 def _words(characters: Characters) -> Words:
