@@ -20,6 +20,21 @@ from hitmill.storage.scratch import new_folder
 # Losing a good document is worse than keeping a poor one, so the bar is below one half.
 _QUALITY_THRESHOLD = 0.3
 
+# What `archived_pages` must find if nothing is lost on the way, for DuckDB.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), originals AS (
+    SELECT *, CASE WHEN payload_bytes >= 100 THEN min(page_id) OVER (PARTITION BY payload_digest) END AS original
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN original < page_id THEN 'revisit' ELSE 'response' END AS record_type,
+       nullif(original, page_id) AS refers_to, CAST(NULL AS TEXT) AS problem
+FROM originals
+"""
+
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those with a known shape, and the places of all."""
@@ -73,7 +88,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in scratch space, and list what reading and verifying those archives finds."""
     archives = write_warc(read_texts(spark, data_dir, "pages"), new_folder(spark, "archives"))
-    return page_index(read_warc(archives)).drop("path", "offset")
+    return page_index(read_warc(archives)).drop("url", "path", "offset")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
