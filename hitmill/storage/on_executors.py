@@ -1,13 +1,8 @@
 """Reaching shared storage from the Python side of a task, where Spark's own readers are not at hand."""
 
 import re
-import sys
 
 import pyarrow.fs
-from pyspark import cloudpickle
-
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
