@@ -3,10 +3,3 @@
 Nothing else in the library depends on this package. Its operators read whole texts, so a task
 needs memory in proportion to the longest one, and otherwise a fixed amount.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the functions they run, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
