@@ -64,11 +64,6 @@ def address_key(text: Column) -> Column:
     return F.lower(F.when(matches_whole(text, IPV4), ipv4_key).otherwise(bind(text, ipv6_key)))
 
 
-def format_address_key(version: int, number: int) -> str:
-    """What `address_key` gives for the address of this IP version and numeric value."""
-    return f"4{number:08x}" if version == 4 else f"6{number:032x}"
-
-
 def subnet(key: Column) -> Column:
     """The /24 of an IPv4 key, or the /48 of an IPv6 key, in CIDR notation."""
     ipv4 = F.concat(_leading_octets(key, 3), F.lit(".0/24"))

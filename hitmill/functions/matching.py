@@ -10,12 +10,23 @@ import functools
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+import pyarrow as pa
+import regex
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.functions.regexes import jvm_regex, required_words, shortest_prefixes, word_finder
+from hitmill.functions.regexes import (
+    jvm_regex,
+    python_regex,
+    repeats_a_group,
+    required_words,
+    shortest_prefixes,
+    word_finder,
+)
 
 Patterns = tuple[tuple[int, str], ...]
 
@@ -32,10 +43,23 @@ def matching_globs(text: Column, globs: Patterns) -> Column:
     """The globs that match all of the text, case-sensitively. `*` also crosses slashes."""
     if not globs:
         return no_rules()
-    regexes = [(rule_id, fnmatch.translate(glob)) for rule_id, glob in globs]
-    any_glob = "|".join(regex for _, regex in regexes)
-    tests = [(rule_id, text.rlike(jvm_regex(rf"\A{regex}"))) for rule_id, regex in regexes]
-    return F.when(text.rlike(jvm_regex(rf"\A(?:{any_glob})")), _ids_where(tests))
+    tests = [(rule_id, text.rlike(any_glob([glob]))) for rule_id, glob in globs]
+    return F.when(text.rlike(any_glob(glob for _, glob in globs)), _ids_where(tests))
+
+
+def any_glob(globs: Iterable[str]) -> str:
+    """One pattern for `rlike` that matches what any of the globs does."""
+    return jvm_regex(rf"\A(?:{'|'.join(map(fnmatch.translate, globs)) or '(?!)'})")
+
+
+def any_glob_of(globs: Column | str) -> Column:
+    """`any_glob` for a column of lists, in which nulls are ignored."""
+
+    @F.arrow_udf("string")
+    def translate(lists: pa.Array) -> pa.Array:
+        return pa.array([any_glob(listed or ()) for listed in lists.to_pylist()], pa.string())
+
+    return translate(F.array_compact(globs))
 
 
 def matching_suffixes(text: Column, suffixes: Patterns) -> Column:
@@ -43,23 +67,48 @@ def matching_suffixes(text: Column, suffixes: Patterns) -> Column:
     return _ids_where([(rule_id, text.endswith(suffix)) for rule_id, suffix in suffixes])
 
 
+def is_signature(pattern: str) -> bool:
+    """Whether a pattern is a regular expression that can be run."""
+    try:
+        return re.escape(pattern) == pattern or bool(regex.compile(python_regex(pattern)))
+    except (regex.error, OverflowError, ValueError, KeyError):
+        return False
+
+
 def matching_signatures(agent: Column, signatures: Patterns) -> Column:
     """The valid regular expressions that match anywhere in a non-empty user agent.
 
     One scan of the agent finds the words that signatures require, and only the few signatures
     filed under those words are then run. Signatures that require no word are always run.
+    Python takes part only if some signature is beyond the JVM.
     """
     index = _index_signatures(signatures)
-    found = _ids_where([(rule_id, agent.rlike(regex)) for rule_id, regex in index.unindexed])
+    found = _ids_where([(rule_id, agent.rlike(pattern)) for rule_id, pattern in index.unindexed])
     if index.word_regex:
         by_word = F.from_json(F.lit(index.by_word), "map<string, array<struct<id: bigint, regex: string>>>")
         words = F.array_distinct(F.regexp_extract_all(agent, F.lit(index.word_regex), 1))
         candidates = F.flatten(F.transform(words, lambda word: by_word[word]))
         confirmed = F.filter(candidates, lambda candidate: F.rlike(agent, candidate["regex"]))
         found = F.concat(found, confirmed["id"])
+    if index.beyond_jvm:
+        found = F.concat(found, _matching_in_python(agent, index.beyond_jvm))
     return F.when(agent != "", found)
 
 
+def _matching_in_python(agent: Column, signatures: Patterns) -> Column:
+    """Match with an engine that keeps its choices on the heap. It sees only agents with a required word."""
+    compiled = [(rule_id, regex.compile(python_regex(_searchable(pattern)))) for rule_id, pattern in signatures]
+
+    @F.arrow_udf("array<bigint>")
+    def match(agents: pa.Array) -> pa.Array:
+        found = ([rule_id for rule_id, one in compiled if one.search(text)] if text else [] for text in agents.to_pylist())
+        return pa.array(found, pa.list_(pa.int64()))
+
+    words = [word[:_INDEX_WORD_LENGTH] for _, pattern in signatures for word in required_words(pattern) or [""]]
+    is_candidate = agent.rlike(word_finder(sorted(set(shortest_prefixes(words).values()))))
+    return match(F.when(is_candidate, F.make_valid_utf8(agent)))
+
+
 def _ids_where(tests: list[tuple[int, Column]]) -> Column:
     return F.array(*(F.when(test, rule_id) for rule_id, test in tests)).cast("array<bigint>")
 
@@ -68,23 +117,42 @@ class _SignatureIndex(NamedTuple):
     word_regex: str
     by_word: str
     unindexed: Patterns
+    beyond_jvm: Patterns
 
 
 @functools.lru_cache(maxsize=16)
 def _index_signatures(signatures: Patterns) -> _SignatureIndex:
-    required = {pattern: [word[:_INDEX_WORD_LENGTH] for word in required_words(pattern)] for _, pattern in signatures}
+    spelled = {pattern: jvm_regex(_searchable(pattern)) for _, pattern in signatures if _suits_jvm(pattern)}
+    required = {pattern: [word[:_INDEX_WORD_LENGTH] for word in required_words(pattern)] for pattern in spelled}
     filed_under = shortest_prefixes(word for words in required.values() for word in words)
     by_word = defaultdict(list)
     for rule_id, pattern in signatures:
-        for word in sorted({filed_under[word] for word in required[pattern]}):
-            by_word[word].append({"id": rule_id, "regex": _searchable(pattern)})
+        for word in sorted({filed_under[word] for word in required.get(pattern, ())}):
+            by_word[word].append({"id": rule_id, "regex": spelled[pattern]})
     return _SignatureIndex(
         word_regex=word_finder(sorted(by_word)) if by_word else "",
         by_word=json.dumps(by_word),
-        unindexed=tuple((rule_id, _searchable(pattern)) for rule_id, pattern in signatures if not required[pattern]),
+        unindexed=tuple((rule_id, spelled[pattern]) for rule_id, pattern in signatures if required.get(pattern) == []),
+        beyond_jvm=tuple((rule_id, pattern) for rule_id, pattern in signatures if pattern not in spelled),
     )
 
 
 def _searchable(signature: str) -> str:
     """The signature without a leading `.*` or the `+` of a leading `.+`, which only make a search quadratic."""
-    return jvm_regex(re.sub(r"\A(?:\.\*|(\.)\+)(?![?+])", r"\1", signature))
+    return re.sub(r"\A(?:\.\*|(\.)\+)(?![?+])", r"\1", signature)
+
+
+@functools.lru_cache(maxsize=1 << 16)
+def _suits_jvm(signature: str) -> bool:
+    """Whether the JVM accepts a signature and can run it on an agent of any length."""
+    try:
+        if re.escape(signature) != signature:
+            _jvm_compiler(SparkSession.active())(jvm_regex(signature))
+    except IllegalArgumentException:
+        return False
+    return not repeats_a_group(signature)
+
+
+@functools.lru_cache(maxsize=1)
+def _jvm_compiler(spark: SparkSession):
+    return spark._jvm.java.util.regex.Pattern.compile

@@ -1,4 +1,7 @@
-"""Preparing rule patterns, which are written in Python's dialect, for Spark's regex functions."""
+"""Preparing rule patterns, which are written in Perl's or Python's dialect, for the engines that run them.
+
+Nearly all run on the JVM. The few that it cannot run, or not on every text, use the `regex` module.
+"""
 
 import itertools
 import re
@@ -6,10 +9,11 @@ from collections.abc import Iterable, Sequence
 
 _TOKEN = re.compile(
     r"""
-      (?P<set>     \[ \^? \]? (?: \\. | [^\]\\] )* \] )
-    | (?P<escape>  \\ (?: x\w{2} | u\w{4} | U\w{8} | N\{[^}]*\} | [0-9]{1,3} | [A-Za-z] ) | \(\?P=\w+\) )
+      (?P<set>     \[ \^? \]? (?: \[:\^?[a-z]+:\] | \\. | [^\]\\] )* \] )
+    | (?P<escape>  \\ (?: x\w{2} | u\w{4} | U\w{8} | [NpP]\{[^}]*\} | [pP]\w | g<\w+> | [0-9]{1,3} | [A-Za-z] )
+                   | \(\?P=\w+\) )
     | (?P<repeat>  [*+?] | \{ (?: [0-9]+ | [0-9]*,[0-9]* ) \} )
-    | (?P<open>    \( (?: \?P<\w+> | \?[aiLmsux]+ (?=\)) )? )
+    | (?P<open>    \( (?: \?P?<\w+> | \?[A-Za-z-]+ (?=[):]) :? )? )
     | (?P<close>   \) )
     | (?P<branch>  \| )
     | (?P<special> [.^$] )
@@ -18,27 +22,61 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 
+_PERL_ONLY = re.compile(
+    r"""
+      \\Q (?P<quoted> .*? ) (?: \\E | \Z )
+    | \\x \{ (?P<code> [0-9A-Fa-f]{1,6} ) \}
+    | \\k < (?P<name> \w+ ) >
+    | \\c (?P<control> [A-Za-z] )
+    | \\ .
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
 # Only LF ends a line, and classes such as \d cover all of Unicode.
 _PYTHON_FLAGS = "(?dU)"
 
+# The JVM's spelling of those POSIX classes that are not simply a property of the same name.
+_POSIX_CLASSES = {"word": r"\w", "ascii": r"\p{ASCII}", "xdigit": r"\p{XDigit}", "punct": r"\p{Punct}$+<=>^`|~"}
+
+# The JVM may use its stack for every round of a repeated group. So many rounds are safe.
+_SAFE_ROUNDS = 16
+
 # An alternation with more branches than this is divided into guarded groups of this size.
 _BRANCHES_PER_GUARD = 8
 _PREVIEW_LENGTH = 6
 
 
+def python_regex(pattern: str) -> str:
+    """The pattern without the few Perl spellings that the `regex` module lacks."""
+
+    def respelled(found: re.Match) -> str:
+        match found.lastgroup:
+            case "quoted":
+                return re.escape(found["quoted"])
+            case "code":
+                return rf"\U{found['code']:0>8}"
+            case "name":
+                return f"(?P={found['name']})"
+            case "control":
+                return rf"\x{ord(found['control']) % 32:02X}"
+        return found[0]
+
+    return _PERL_ONLY.sub(respelled, pattern)
+
+
 def jvm_regex(pattern: str) -> str:
-    """A valid Python pattern, spelled so that it means the same on the JVM."""
-    return _PYTHON_FLAGS + _TOKEN.sub(_jvm_spelling, pattern)
+    """A valid pattern, spelled so that it means the same on the JVM if the JVM accepts it."""
+    return _PYTHON_FLAGS + _TOKEN.sub(_jvm_spelling, python_regex(pattern))
 
 
 def _jvm_spelling(token: re.Match) -> str:
     text = token.group()
     if token.lastgroup == "set":
-        # The JVM would read these two signs as nested sets and intersections.
-        return "[" + re.sub(r"(\\.)|([\[&])", lambda sign: sign[1] or "\\" + sign[2], text[1:], flags=re.DOTALL)
+        return "[" + re.sub(r"(?s)\[:(\^?)([a-z]+):\]|\\U\w{8}|\\.|[\[&]", _jvm_set_member, text[1:])
     # Group names may hold only ASCII letters and digits there.
-    if text.startswith("(?P<"):
-        return f"(?<g{text[4:-1].encode().hex()}>"
+    if named := re.fullmatch(r"\(\?P?<(\w+)>", text):
+        return f"(?<g{named[1].encode().hex()}>"
     if text.startswith("(?P="):
         return rf"\k<g{text[4:-1].encode().hex()}>"
     if text.startswith("{,"):
@@ -50,17 +88,34 @@ def _jvm_spelling(token: re.Match) -> str:
     return {"{": r"\{", r"\Z": r"\z", r"\v": r"\x0B"}.get(text, text)
 
 
+def _jvm_set_member(member: re.Match) -> str:
+    if posix := member[2]:
+        return f"[{member[1]}" + _POSIX_CLASSES.get(posix, rf"\p{{{posix.title()}}}") + "]"
+    # The JVM would read these two signs as nested sets and intersections.
+    return "\\" + member[0] if member[0] in "[&" else _jvm_spelling(member)
+
+
+def repeats_a_group(pattern: str) -> bool:
+    """Whether a long enough text could make the JVM run out of stack on this pattern."""
+    for before, token in itertools.pairwise(_TOKEN.finditer(python_regex(pattern))):
+        if (before.lastgroup == "close" or before[0] in (r"\R", r"\X")) and token.lastgroup == "repeat":
+            most = "1" if token[0] == "?" else token[0].strip("{}").rpartition(",")[2]
+            if not most.isdigit() or int(most) > _SAFE_ROUNDS:
+                return True
+    return False
+
+
 def required_words(pattern: str) -> list[str]:
     """Literal texts of which every match of the pattern contains at least one.
 
     They are the longest run of plain characters in each top-level alternative. The list is empty
-    if nothing can be promised, as for a pattern with global flags or with no plain characters.
+    if nothing can be promised, as for a pattern with flags, with comments or with no plain characters.
     """
     alternatives = [[""]]
     depth = 0
-    for token in _TOKEN.finditer(pattern):
+    for token in _TOKEN.finditer(python_regex(pattern)):
         kind, text, runs = token.lastgroup, token.group(), alternatives[-1]
-        if kind == "open" and text[-1].isalpha():
+        if kind == "open" and (text[-1].isalpha() or token.string.startswith("(?#", token.start())):
             return []
         depth += (kind == "open") - (kind == "close")
         if depth == 0 and kind == "branch":

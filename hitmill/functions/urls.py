@@ -13,7 +13,7 @@ from hitmill.functions.addresses import IPV6
 from hitmill.functions.text import ascii_lower
 
 _SCHEME = "[A-Za-z][A-Za-z0-9+.-]*+:"
-_BRACKETED_HOST = rf"\[{IPV6}\](?::[0-9]*+)?(?:[/?#]|\z)"
+_BRACKETED_HOST = rf"(?:[^/?#\[\]]*@)?\[{IPV6}(?:%[^%/?#\[\]]++)?\](?::[^/?#\[\]]*+)?(?:[/?#]|\z)"
 
 # How an absent scheme or host is spelled in a hit's URL.
 ABSENT_URL_PART = "None"
@@ -34,7 +34,8 @@ def page_url(scheme: Column, host: Column, uri: Column) -> Column:
 def uri_path(uri: Column) -> Column:
     """The bare path: no scheme, host, query, fragment or parameters of the last segment.
 
-    Null if the URI names a host with square brackets that is no bracketed IPv6 address.
+    Null if the URI names a host with square brackets that is no bracketed IPv6 address,
+    which may have a scope, a user before it and a port after it.
     """
     cleaned = F.regexp_replace(uri, r"[\t\r\n]", "")
     start = rf"\A[\x00-\x20]*+(?:{_SCHEME})?+"

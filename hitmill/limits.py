@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 @dataclass(frozen=True)
 class Limit:
-    """A number of rows, with the name of the session setting that overrides it."""
+    """A size, with the name of the session setting that overrides it."""
 
     setting: str
     default: int
@@ -23,7 +23,19 @@ BROADCAST_ROWS = Limit("spark.hitmill.broadcastRows", 1_000_000)
 # A group below this size is never split, whatever share of the table it holds.
 HOT_GROUP_ROWS = Limit("spark.hitmill.hotGroupRows", 10_000)
 
-# Rules and site settings are configuration: they are fetched and compiled into the plan.
+# A log file is read by one task for every so many bytes.
+SPLIT_BYTES = Limit("spark.hitmill.splitBytes", 128 << 20)
+
+# A delivery task posts about so many batches, and their receipts are committed before the next one starts.
+BATCHES_PER_TASK = Limit("spark.hitmill.batchesPerTask", 1000)
+
+# A stored table merges so many small commits to one partition into a larger one. It must be at least 2.
+COMMITS_PER_MERGE = Limit("spark.hitmill.commitsPerMerge", 8)
+
+# Address rules up to this number travel in the plan; longer lists are prepared and joined in the cluster.
+INLINE_ADDRESS_RULES = Limit("spark.hitmill.inlineAddressRules", 20_000)
+
+# Globs, suffixes and signatures are configuration: they are fetched and compiled into the plan.
 CONFIGURATION_ROWS = Limit("spark.hitmill.configurationRows", 1_000_000)
 
 

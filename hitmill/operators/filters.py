@@ -6,8 +6,9 @@ are built once per process, because a stream plans the chain again for every inc
 """
 
 import functools
-from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,10 @@ from hitmill.functions.addresses import address_key, client_ip
 from hitmill.functions.matching import Patterns, matching_globs, matching_signatures, matching_suffixes
 from hitmill.functions.urls import repair_slashes, uri_path
 from hitmill.functions.values import bind
-from hitmill.operators.networks import with_network_rules, with_scoped_network_rules
+from hitmill.operators.networks import Networks, with_network_rules
 from hitmill.operators.projection import with_computed, with_fields_of
 from hitmill.rules import RuleSet
-from hitmill.schema import KEPT
+from hitmill.schema import KEPT, REASONS
 
 _MATCHERS: Mapping[str, tuple[str, Callable[[Column, Patterns], Column]]] = {
     "path": ("uri", matching_globs),
@@ -79,7 +80,7 @@ def _unmatched(records: DataFrame, rules: RuleSet, kind: str) -> DataFrame:
 
 def with_network_outcome(records: DataFrame, rules: RuleSet) -> DataFrame:
     """Add `outcome`: `excluded`, `passed`, or `unparsable` if there are address rules but no address to test."""
-    networks = rules.patterns("address")
+    networks = rules.networks
     outcome = (
         F.when(F.lit(bool(networks)) & F.col("address").isNull(), "unparsable")
         .when(F.array_min("network_rules").isNotNull(), "excluded")
@@ -96,7 +97,7 @@ def with_verdicts(records: DataFrame, rules: RuleSet) -> DataFrame:
     step it has reached is an `error`, explained by `reason`. All others are `kept`.
     Rows of `parse_records` may also be `malformed`, and their explicit nulls are respected.
     """
-    return with_scoped_verdicts(records, {0: rules}, F.lit(0))
+    return with_chain_verdicts(records, Chain.of(rules))
 
 
 def trackable(records: DataFrame, rules: RuleSet) -> DataFrame:
@@ -104,34 +105,45 @@ def trackable(records: DataFrame, rules: RuleSet) -> DataFrame:
     return with_verdicts(records, rules).where(F.col("verdict") == KEPT)
 
 
-def with_scoped_verdicts(records: DataFrame, rule_sets: Mapping[int, RuleSet], scope: Column) -> DataFrame:
-    """Like `with_verdicts` in a single pass, judging each row by the rule set that `scope` names."""
-    networks = {key: rules.patterns("address") for key, rules in rule_sets.items()}
-    findings = {
-        "_match": F.coalesce(*(_first_match(kind, rule_sets, scope) for kind in _MATCHERS)),
-        "_has_networks": scope.isin([key for key, patterns in networks.items() if patterns]),
-        # Taken in the same projection as the matchers, the key costs no further copy of the row.
-        "address": _request_parts()["address"],
-    }
-    rows = with_scoped_network_rules(with_request_parts(records).withColumns(findings), networks, scope)
-    return with_fields_of(rows, _decision(from_lines="parsed" in records.columns)).drop(*findings, "network_rules")
+@dataclass(frozen=True)
+class Chain:
+    """The rules as expressions over a row, so that they may differ from row to row.
+
+    `matches` gives the ids of the matching path, extension and bot rules. `first` chooses the
+    deciding one among such ids, or among those of the `networks` of the row's `scope`.
+    """
+
+    matches: Mapping[str, Column]
+    networks: Networks
+    has_networks: Column
+    scope: Column | int = 0
+    first: Callable[[Column], Column] = F.array_min
 
+    @classmethod
+    def of(cls, rules: RuleSet) -> Self:
+        """The same rules for every row."""
+        matches = {kind: matching_rules(kind, rules.patterns(kind)) for kind in _MATCHERS}
+        return cls(matches, rules.networks, F.lit(bool(rules.networks)))
 
-def _first_match(kind: str, rule_sets: Mapping[int, RuleSet], scope: Column) -> Column:
-    """The `kind` and lowest `rule_id` that match in a row's scope, else null. Equal lists share a matcher."""
-    scopes_by_patterns = defaultdict(list)
-    for key, rules in rule_sets.items():
-        scopes_by_patterns[rules.patterns(kind)].append(key)
-    choices = [
-        F.when(scope.isin(keys), F.array_min(matching_rules(kind, patterns)))
-        for patterns, keys in scopes_by_patterns.items()
-        if patterns
-    ]
 
-    def labelled(rule_id: Column) -> Column:
-        return F.when(rule_id.isNotNull(), F.struct(F.lit(kind).alias("kind"), rule_id.alias("rule_id")))
+def with_chain_verdicts(records: DataFrame, chain: Chain) -> DataFrame:
+    """Like `with_verdicts`, for rules that may depend on the row."""
 
-    return bind(F.coalesce(*choices, F.lit(None).cast("bigint")), labelled)
+    def first_match(kind: str) -> Column:
+        def labelled(rule_id: Column) -> Column:
+            return F.when(rule_id.isNotNull(), F.struct(F.lit(kind).alias("kind"), rule_id.alias("rule_id")))
+
+        return bind(chain.first(chain.matches[kind]).cast("bigint"), labelled)
+
+    findings = {
+        "_match": F.coalesce(*map(first_match, _MATCHERS)),
+        "_has_networks": chain.has_networks,
+        # Taken in the same projection as the matchers, the key costs no further copy of the row.
+        "address": _request_parts()["address"],
+    }
+    rows = with_network_rules(with_request_parts(records).withColumns(findings), chain.networks, chain.scope)
+    rows = rows.withColumn("_network_rule", chain.first(F.col("network_rules"))).drop("network_rules")
+    return with_fields_of(rows, _decision(from_lines="parsed" in records.columns)).drop(*findings, "_network_rule")
 
 
 @functools.cache
@@ -140,7 +152,7 @@ def _decision(from_lines: bool) -> Column:
         return F.struct(
             F.lit(verdict).alias("verdict"),
             F.lit(rule_id).cast("bigint").alias("rule_id"),
-            F.lit(reason).cast("string").alias("reason"),
+            F.lit(REASONS.get(reason)).cast("string").alias("reason"),
         )
 
     def dropped(kind: str | Column, rule_id: Column) -> tuple[Column, Column]:
@@ -153,16 +165,16 @@ def _decision(from_lines: bool) -> Column:
         return F.col("explicit_null")[field] if from_lines else F.lit(False)
 
     return (
-        F.when(~F.col("parsed") if from_lines else F.lit(False), outcome("malformed", reason="not one JSON object"))
-        .when(*error("request_uri is null", written_as_null("request_uri")))
-        .when(*error("request_uri has a malformed host", F.isnull("url_path")))
+        F.when(~F.col("parsed") if from_lines else F.lit(False), outcome("malformed", reason="malformed"))
+        .when(*error("null_uri", written_as_null("request_uri")))
+        .when(*error("bad_uri", F.isnull("url_path")))
         .when(*dropped(F.col("_match.kind"), F.col("_match.rule_id")))
-        .when(*error("http_x_forwarded_for is missing", F.isnull("http_x_forwarded_for")))
-        .when(*error("remote_addr is missing", F.isnull("remote_addr") & ~written_as_null("remote_addr")))
-        .when(*error("client address is unparsable", F.col("_has_networks") & F.isnull("address")))
-        .when(*dropped("address", F.array_min("network_rules")))
-        .when(*error("request_uri is missing", F.isnull("request_uri")))
-        .when(*error("geoip_country_code is missing", F.isnull("geoip_country_code")))
-        .when(*error("http_accept is null", written_as_null("http_accept")))
+        .when(*error("no_forwarded_for", F.isnull("http_x_forwarded_for")))
+        .when(*error("no_remote_addr", F.isnull("remote_addr") & ~written_as_null("remote_addr")))
+        .when(*error("bad_client_address", F.col("_has_networks") & F.isnull("address")))
+        .when(*dropped("address", F.col("_network_rule")))
+        .when(*error("no_uri", F.isnull("request_uri")))
+        .when(*error("null_accept", written_as_null("http_accept")))
+        .when(*error("no_country", F.isnull("geoip_country_code")))
         .otherwise(outcome(KEPT))
     )

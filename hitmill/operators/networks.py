@@ -2,81 +2,99 @@
 
 A join on `address between low and high` alone would be a nested loop. The blocks are therefore
 flattened into disjoint ranges, and joined by hash on a prefix of the address: a long prefix for
-narrow ranges, a short one for wide ranges. Either way an address meets only a few of them.
+narrow blocks, a short one for wide blocks. Either way an address meets only a few ranges.
 """
 
 import functools
-import itertools
+import logging
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmill.functions.addresses import format_address_key
+from hitmill.functions.blocks import PREFIX_DIGITS, cut_at_prefixes, disjoint_ranges
 from hitmill.functions.matching import Patterns, no_rules
 from hitmill.operators.skew import broadcast_if_few
-from hitmill.rules import parse_network
-
-_ADDRESS_BITS = {4: 32, 6: 128}
-_PREFIX_BITS = {"narrow": {4: 24, 6: 48}, "wide": {4: 12, 6: 12}}
-
-# A range is narrow if it spans no more than this many long prefixes.
-_NARROW_SPAN = 16
-
-
-def with_network_rules(rows: DataFrame, networks: Patterns) -> DataFrame:
-    """Add `network_rules`, the ids of the rules whose block holds the key in `address`."""
-    return with_scoped_network_rules(rows, {0: networks}, F.lit(0))
+from hitmill.storage.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+_PLACE = {"scope": pa.int64(), "width": pa.string(), "prefix": pa.string()}
+_PIECES = pa.schema(_PLACE | {"low": pa.string(), "high": pa.string(), "rule_id": pa.int64()})
+_RANGES = pa.schema(_PLACE | {"low": pa.string(), "high": pa.string(), "rules": pa.list_(pa.int64())})
+
+_INVALID = "invalid"
+
+
+@dataclass(frozen=True, eq=False)
+class Networks:
+    """Address rules as a table of ranges, with the number of rows of each width. False if there are none."""
+
+    ranges: pa.Table | DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    @functools.lru_cache(maxsize=8)
+    def from_patterns(cls, patterns: Patterns) -> Self:
+        """The ranges of a short list, worked out without a Spark job."""
+        by_place = defaultdict(list)
+        for piece in (piece for rule in patterns for piece in cut_at_prefixes(*rule)):
+            by_place[piece["width"], piece["prefix"]].append(piece | {"scope": 0})
+        rows = [pieces[0] | stretch for pieces in by_place.values() for stretch in disjoint_ranges(pieces)]
+        widths = [row["width"] for row in rows]
+        return cls(pa.Table.from_pylist(rows, _RANGES), {width: widths.count(width) for width in sorted(set(widths))})
+
+    @classmethod
+    def from_table(cls, rules: DataFrame, scope: str | None = None) -> Self:
+        """The ranges of any number of rows with `rule_id` and `pattern`, for each value of a `scope` column."""
+
+        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pieces = [
+                    piece | {"scope": rule["scope"]}
+                    for rule in batch.to_pylist()
+                    for piece in [*cut_at_prefixes(rule["rule_id"], rule["pattern"])] or [{"width": _INVALID}]
+                ]
+                yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+
+        def flatten(of_one_prefix: pa.Table) -> pa.Table:
+            pieces = of_one_prefix.to_pylist()
+            return pa.Table.from_pylist([pieces[0] | stretch for stretch in disjoint_ranges(pieces)], _RANGES)
+
+        scoped = rules.select((F.col(scope) if scope else F.lit(0)).alias("scope"), "rule_id", "pattern")
+        pieces = materialize(scoped.mapInArrow(cut, from_arrow_schema(_PIECES)), "network-pieces")
+        sizes = dict(sorted(pieces.groupBy("width").count().collect()))
+        if invalid := sizes.pop(_INVALID, 0):
+            logger.warning("Ignoring %d invalid address rules", invalid)
+        grouped = pieces.where(F.col("width") != _INVALID).groupBy(*_PLACE)
+        ranges = materialize(grouped.applyInArrow(flatten, from_arrow_schema(_RANGES)), "network-ranges")
+        # A piece begins at most one range and ends at most one.
+        return cls(ranges, {width: 2 * count for width, count in sizes.items()})
+
+    def __bool__(self) -> bool:
+        return bool(self.sizes)
+
+
+def with_network_rules(rows: DataFrame, networks: Networks, scope: Column | int = 0) -> DataFrame:
+    """Add `network_rules`, the ids of the rules of a row's `scope` whose block holds the key in `address`."""
+    address, found = F.col("address"), [f"_{width}_rules" for width in networks.sizes]
+    for (width, size), rules in zip(networks.sizes.items(), found, strict=True):
+        table = _of_width(rows.sparkSession, networks.ranges, width).drop("width").toDF("_scope", "_prefix", "_low", "_high", rules)
+        length = 1 + F.when(address.startswith("4"), PREFIX_DIGITS[width][4]).otherwise(PREFIX_DIGITS[width][6])
+        same_prefix = (F.col("_scope") == scope) & (F.left(address, length) == F.col("_prefix"))
+        inside = same_prefix & address.between(F.col("_low"), F.col("_high"))
+        rows = rows.join(broadcast_if_few(table, size), inside, "left").drop("_scope", "_prefix", "_low", "_high")
+    all_found = F.concat(no_rules(), *(F.coalesce(rules, no_rules()) for rules in found))
+    return rows.withColumn("network_rules", all_found).drop(*found)
 
 
-def with_scoped_network_rules(rows: DataFrame, networks: Mapping[int, Patterns], scope: Column) -> DataFrame:
-    """Like `with_network_rules`, testing each row against the blocks listed for its `scope`."""
-    spark, address = rows.sparkSession, F.col("address")
-    tables = _range_tables(tuple(networks.items()))
-    for width, ranges in tables.items():
-        table = broadcast_if_few(spark.createDataFrame(ranges), ranges.num_rows)
-        length = F.when(address.startswith("4"), _key_length(width, 4)).otherwise(_key_length(width, 6))
-        same_prefix = (scope == F.col("_scope")) & (F.left(address, length) == F.col("_prefix"))
-        inside = same_prefix & address.between(F.col("_low"), F.col("_high"))
-        rows = rows.join(table, inside, "left").drop("_scope", "_prefix", "_low", "_high")
-    found = [f"_{width}_rules" for width in tables]
-    return rows.withColumn("network_rules", F.coalesce(*found, no_rules())).drop(*found)
-
-
-def _key_length(width: str, version: int) -> int:
-    return 1 + _PREFIX_BITS[width][version] // 4
-
-
-@functools.lru_cache(maxsize=8)
-def _range_tables(networks_by_scope: tuple[tuple[int, Patterns], ...]) -> dict[str, pa.Table]:
-    """The narrow and the wide ranges, each cut so that it lies within one prefix."""
-    rows = defaultdict(list)
-    for scope, networks in networks_by_scope:
-        for version, start, stop, rule_ids in _disjoint_ranges(networks):
-            sizes = {width: 1 << (_ADDRESS_BITS[version] - bits[version]) for width, bits in _PREFIX_BITS.items()}
-            width = "narrow" if stop - start <= _NARROW_SPAN * sizes["narrow"] else "wide"
-            for first in range(start - start % sizes[width], stop, sizes[width]):
-                low = format_address_key(version, max(start, first))
-                high = format_address_key(version, min(stop, first + sizes[width]) - 1)
-                prefix = low[: _key_length(width, version)]
-                rows[width].append(
-                    {"_scope": scope, "_prefix": prefix, "_low": low, "_high": high, f"_{width}_rules": rule_ids}
-                )
-    return {width: pa.Table.from_pylist(ranges) for width, ranges in rows.items()}
-
-
-def _disjoint_ranges(networks: Patterns) -> Iterator[tuple[int, int, int, list[int]]]:
-    """IP version, start, exclusive end and rule ids of every stretch that the same rules cover."""
-    toggled = defaultdict(set)
-    for rule_id, pattern in networks:
-        block = parse_network(pattern)
-        first = int(block.network_address)
-        toggled[block.version, first].add(rule_id)
-        toggled[block.version, first + block.num_addresses].add(rule_id)
-    covering: set[int] = set()
-    for (version, start), (_, stop) in itertools.pairwise(sorted(toggled)):
-        covering ^= toggled[version, start]
-        if covering:
-            yield version, start, stop, sorted(covering)
+def _of_width(spark: SparkSession, ranges: pa.Table | DataFrame, width: str) -> DataFrame:
+    if isinstance(ranges, DataFrame):
+        return ranges.where(F.col("width") == width)
+    return spark.createDataFrame(ranges.filter(pc.field("width") == width))

@@ -66,7 +66,7 @@ def _by_address(requests: DataFrame, rules: RuleSet) -> DataFrame:
         total(byte_count(F.col("bytes_sent"))).alias("bytes"),
     )
     placed = {"subnet": subnet(F.col("address")), "excluded": F.size("network_rules") > 0}
-    return with_network_rules(addresses, rules.patterns("address")).withColumns(placed).drop("network_rules")
+    return with_network_rules(addresses, rules.networks).withColumns(placed).drop("network_rules")
 
 
 def _by_subnet(addresses: DataFrame) -> DataFrame:

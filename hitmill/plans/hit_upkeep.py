@@ -54,7 +54,7 @@ def purge_excluded(table: StoredTable, rules: RuleSet) -> DataFrame:
 
 
 def _with_removal(hits: DataFrame, rules: RuleSet) -> DataFrame:
-    located = with_network_rules(hits.withColumn("address", address_key(F.col("cip"))), rules.patterns("address"))
+    located = with_network_rules(hits.withColumn("address", address_key(F.col("cip"))), rules.networks)
     is_bot, is_excluded = first_bot_rule(F.col("ua"), rules).isNotNull(), F.array_min("network_rules").isNotNull()
     return with_computed(located, removal=F.when(is_bot, "bot").when(is_excluded, "address"))
 

@@ -3,12 +3,14 @@
 `requests` are unfiltered rows with a `record_id` and the 17 log fields.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.matching import matching_suffixes, no_rules
 from hitmill.functions.values import byte_count, epoch_seconds, total, utc_day
-from hitmill.operators.filters import matching_rules, with_request_parts, with_verdicts
+from hitmill.operators.filters import first_bot_rule, matching_rules, trackable, with_request_parts, with_verdicts
 from hitmill.operators.networks import with_network_rules
 from hitmill.operators.projection import with_computed
 from hitmill.rules import RuleSet
@@ -41,7 +43,7 @@ def rule_usage(requests: DataFrame, rule_table: DataFrame) -> DataFrame:
     matched = [matching_rules(kind, rules.patterns(kind)) for kind in ("path", "extension", "bot")]
     all_matched = F.concat(*(F.coalesce(ids, no_rules()) for ids in [*matched, F.col("network_rules")]))
     combinations = (
-        with_network_rules(with_request_parts(requests), rules.patterns("address"))
+        with_network_rules(with_request_parts(requests), rules.networks)
         .groupBy(F.array_distinct(F.array_compact(all_matched)).alias("rule_ids"))
         .agg(F.count("*").alias("requests"), F.max(epoch_seconds(F.col("time_iso8601"))).alias("latest"))
     )
@@ -79,6 +81,14 @@ def verdict_changes(requests: DataFrame, current: RuleSet, proposed: RuleSet) ->
     )
 
 
+def hits_by_signature_list(requests: DataFrame, rules: RuleSet, **lists: Sequence[str]) -> DataFrame:
+    """Per agent: the `requests` that all but the bot rules keep, and how many stay under each named list."""
+    agent = F.col("http_user_agent")
+    agents = trackable(requests, rules.without("bot")).groupBy(agent).agg(F.count("*").alias("requests"))
+    spared = {name: first_bot_rule(agent, RuleSet.from_lists(bots=listed)).isNull() for name, listed in lists.items()}
+    return agents.withColumns({name: F.when(stays, F.col("requests")).otherwise(0) for name, stays in spared.items()})
+
+
 def suffix_false_positives(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Paths dropped as assets although no dot precedes the ending, with the hits that this loses."""
     path, suffixes = F.col("url_path"), rules.patterns("extension")

@@ -12,8 +12,8 @@ WITH records AS (
         WHEN remote_addr IS NULL AND 'remote_addr' NOT IN null_keys THEN 'remote_addr is missing'
         WHEN unparsable THEN 'client address is unparsable'
         WHEN request_uri IS NULL THEN 'request_uri is missing'
-        WHEN geoip_country_code IS NULL THEN 'geoip_country_code is missing'
-        ELSE 'http_accept is null'
+        WHEN 'http_accept' IN null_keys THEN 'http_accept is null'
+        ELSE 'geoip_country_code is missing'
     END AS reason
     FROM ${shared/filter_chain}
 ), by_file AS (

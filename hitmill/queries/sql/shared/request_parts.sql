@@ -4,7 +4,7 @@ WITH repaired AS (
         regexp_replace(regexp_replace(regexp_replace(
             uri, '^[\x00-\x20]+', ''), '[\t\r\n]', '', 'g'), '^[A-Za-z][A-Za-z0-9+.-]*:', '') AS schemeless,
         regexp_extract(schemeless, '^//([^/?#]*)', 1) AS uri_host,
-        regexp_extract(uri_host, '^\[(.*)\](:\d*)?$', 1) AS bracketed,
+        regexp_extract(uri_host, '^(?:[^\[\]]*@)?\[([^%]*)(%[^%\[\]]+)?\](:[^\[\]]*)?$', 1) AS bracketed,
         string_split(http_x_forwarded_for, ', ')[1] AS first_hop,
         regexp_replace(first_hop, '^([^%]*:[^%]*)%[^%/]+$', '\1') AS unscoped_hop
     FROM records

@@ -1,26 +1,22 @@
 """Exclusion rules: which requests are not worth tracking."""
 
 import functools
-import ipaddress
 import logging
-import re
-import warnings
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hitmill.functions.matching import Patterns
-from hitmill.functions.regexes import jvm_regex
-from hitmill.limits import fetch_configuration
+from hitmill.functions.blocks import parse_network
+from hitmill.functions.matching import Patterns, is_signature
+from hitmill.limits import INLINE_ADDRESS_RULES, fetch_configuration
+from hitmill.operators.networks import Networks
 from hitmill.schema import DROPPED
 
 logger = logging.getLogger(__name__)
 
-Network = ipaddress.IPv4Network | ipaddress.IPv6Network
-
 
 class Rule(NamedTuple):
     """A `path` glob, an `extension` suffix, a `bot` regular expression or an `address` block."""
@@ -32,25 +28,34 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Checked rules. Those in `invalid` match nothing, and are logged when the set is made."""
+    """Checked rules. Those in `invalid` match nothing, and are logged when the set is made.
+
+    A long list of address rules is not among `rules`: it stays in the cluster, as `stored_networks`.
+    """
 
     rules: tuple[Rule, ...] = ()
     invalid: tuple[Rule, ...] = ()
+    stored_networks: Networks | None = None
 
     @classmethod
-    def checked(cls, rules: Iterable[Rule]) -> Self:
-        """Sort rules into valid and invalid ones. Signatures need an active Spark session for this."""
+    def checked(cls, rules: Iterable[Rule], origin: str = "the rules") -> Self:
+        """Sort rules into valid and invalid ones. `origin` tells the log where they come from."""
         valid, invalid = [], []
         for rule in sorted(rules):
             (valid if _is_valid(rule.kind, rule.pattern) else invalid).append(rule)
         for rule in invalid:
-            logger.warning("Ignoring invalid %s rule %s: %r", rule.kind, rule.rule_id, rule.pattern)
+            logger.warning("Ignoring invalid %s rule %s of %s: %r", rule.kind, rule.rule_id, origin, rule.pattern)
         return cls(tuple(valid), tuple(invalid))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        """The rules of a table with the columns `rule_id`, `kind` and `pattern`."""
-        return cls.checked(Rule(*row) for row in fetch_configuration(table.select(*Rule._fields)))
+        """The rules of a table with the columns `rule_id`, `kind` and `pattern`. It may hold any number of addresses."""
+        table, few = table.select(*Rule._fields), INLINE_ADDRESS_RULES.of(table.sparkSession)
+        if len(rows := table.take(few + 1)) <= few:
+            return cls.checked(map(Rule._make, rows))
+        is_address = F.col("kind") == "address"
+        others = cls.checked(map(Rule._make, fetch_configuration(table.where(~is_address))))
+        return replace(others, stored_networks=Networks.from_table(table.where(is_address)))
 
     @classmethod
     def from_lists(
@@ -59,53 +64,32 @@ class RuleSet:
         extensions: Iterable[str] = (),
         bots: Iterable[str] = (),
         addresses: Iterable[str] = (),
+        origin: str = "the rules",
     ) -> Self:
         """Rules numbered from 1 in the order given."""
         lists = zip(DROPPED, (paths, extensions, bots, addresses), strict=True)
         entries = [(kind, pattern) for kind, patterns in lists for pattern in patterns]
-        return cls.checked(Rule(rule_id, *entry) for rule_id, entry in enumerate(entries, 1))
+        return cls.checked((Rule(rule_id, *entry) for rule_id, entry in enumerate(entries, 1)), origin)
 
     def patterns(self, kind: str) -> Patterns:
-        """The `(rule_id, pattern)` pairs of one kind."""
+        """The `(rule_id, pattern)` pairs of one kind among `rules`."""
         return tuple((rule.rule_id, rule.pattern) for rule in self.rules if rule.kind == kind)
 
+    @property
+    def networks(self) -> Networks:
+        """The address rules, ready to be joined."""
+        return self.stored_networks or Networks.from_patterns(self.patterns("address"))
+
     def without(self, kind: str) -> Self:
         """The same rules with one kind switched off."""
-        return type(self)(tuple(rule for rule in self.rules if rule.kind != kind), self.invalid)
-
-
-def parse_network(pattern: str) -> Network | None:
-    """The block of an address with an optional prefix length; bits beyond the prefix are ignored."""
-    if not re.fullmatch(r"[0-9A-Fa-f:.]+(/[0-9]+)?", pattern):
-        return None
-    try:
-        return ipaddress.ip_network(pattern, strict=False)
-    except ValueError:
-        return None
+        remaining = tuple(rule for rule in self.rules if rule.kind != kind)
+        return type(self)(remaining, self.invalid, None if kind == "address" else self.stored_networks)
 
 
 @functools.lru_cache(maxsize=1 << 16)
 def _is_valid(kind: str, pattern: str) -> bool:
     if kind == "bot":
-        return _compiles(pattern)
+        return is_signature(pattern)
     if kind == "address":
         return parse_network(pattern) is not None
     return kind in DROPPED
-
-
-def _compiles(signature: str) -> bool:
-    """Whether both Python and the JVM accept a signature, so that it cannot fail inside a task."""
-    if re.escape(signature) == signature:
-        return True
-    try:
-        with warnings.catch_warnings(action="ignore", category=FutureWarning):
-            re.compile(signature)
-        _jvm_compiler(SparkSession.active())(jvm_regex(signature))
-    except (re.error, OverflowError, IllegalArgumentException):
-        return False
-    return True
-
-
-@functools.lru_cache(maxsize=1)
-def _jvm_compiler(spark: SparkSession):
-    return spark._jvm.java.util.regex.Pattern.compile

@@ -52,6 +52,22 @@ KEPT = "kept"
 DROPPED = ("path", "extension", "bot", "address")
 BAD = ("malformed", "error")
 
+# Why a line can be bad: short names with their explanations, in the order in which they are tested.
+REASONS = {
+    "malformed": "not one JSON object",
+    "null_uri": "request_uri is null",
+    "bad_uri": "request_uri has a malformed host",
+    "no_forwarded_for": "http_x_forwarded_for is missing",
+    "no_remote_addr": "remote_addr is missing",
+    "bad_client_address": "client address is unparsable",
+    "no_uri": "request_uri is missing",
+    "null_accept": "http_accept is null",
+    "no_country": "geoip_country_code is missing",
+}
+
+# The cause that reports give for each explanation. They do not tell a null URI from a malformed one.
+CAUSES = {text: name for name, text in REASONS.items()} | {REASONS["null_uri"]: "bad_uri"}
+
 
 def text_columns(names: tuple[str, ...]) -> str:
     """The DDL for string columns of these names."""

@@ -5,14 +5,14 @@ import ipaddress
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hitmill.defaults import BOT_SIGNATURES, STATIC_EXTENSIONS
 from hitmill.functions.addresses import address_key
 from hitmill.functions.matching import matching_globs, matching_signatures
 from hitmill.functions.regexes import required_words
-from hitmill.limits import CONFIGURATION_ROWS
+from hitmill.limits import CONFIGURATION_ROWS, INLINE_ADDRESS_RULES
 from hitmill.operators.filters import with_network_outcome, with_verdicts
 from hitmill.operators.hits import judge_lines
 from hitmill.operators.networks import with_network_rules
@@ -116,14 +116,15 @@ def test_without_rules_nothing_is_dropped_and_no_address_is_unparsable(spark):
 
 def test_invalid_rules_are_reported(spark, caplog):
     bad_blocks = ["10.0.0.0/255.0.0.0", "fe80::1%0", " 10.0.0.1", "10.0.0.0/"]
-    rules = RuleSet.from_lists(bots=["ok", "a(", "(a)(?(1)b)"], addresses=["10.0.0.1/8", *bad_blocks])
-    assert [rule.pattern for rule in rules.invalid] == ["a(", "(a)(?(1)b)", *bad_blocks]
+    rules = RuleSet.from_lists(bots=["ok", "a(", "(a)(?(2)b)"], addresses=["10.0.0.1/8", *bad_blocks])
+    assert [rule.pattern for rule in rules.invalid] == ["a(", "(a)(?(2)b)", *bad_blocks]
     assert "invalid bot rule 2" in caplog.text
 
 
 def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
     table = spark.createDataFrame([(n, "extension", "js") for n in range(3)], SCHEMAS["exclusion_rules"])
-    with spark_settings(spark, {CONFIGURATION_ROWS.setting: "2"}), pytest.raises(ValueError, match="more than 2"):
+    limits = {CONFIGURATION_ROWS.setting: "2", INLINE_ADDRESS_RULES.setting: "2"}
+    with spark_settings(spark, limits), pytest.raises(ValueError, match="more than 2"):
         RuleSet.from_table(table)
 
 
@@ -136,6 +137,7 @@ def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
         (r"\x41bc{0,2}", ["b"]),
         (r"[|(]ab", ["ab"]),
         (r"(?i)bot", []),
+        (r"\p{Lu}or\Q+p\E?", ["or+"]),
         (r"bot|\d+", []),
     ],
 )
@@ -143,6 +145,13 @@ def test_required_words(pattern, words):
     assert required_words(pattern) == words
 
 
+def python_accepts(pattern):
+    try:
+        return bool(re.compile(pattern))
+    except re.error:
+        return False
+
+
 REGEX_PIECES = (" ", *r"a ab b ü | ? * . .* .+ ^ $ \Z \d \. \b { {,2} [a&&b]".split())
 REGEX_GROUPS = ("(a|b)", "(?P<x_1>a)", "(?P=x_1)", r"\1", "(?!b)", "(?<!a)", "(?i)", "(?i:a)", "[[a]", "[^]a]")
 REGEX_ESCAPES = (r"\x61", r"\141", r"\U00000061", r"\0", r"\v")
@@ -153,7 +162,8 @@ REGEX_ESCAPES = (r"\x61", r"\141", r"\U00000061", r"\0", r"\v")
     batches_of(joined("a", "ab", "b", "A", "ü", " ", ".", "1", "٣", "\n", "\r", "{", "&", "["), 100),
 )
 def test_signatures_match_like_python_regular_expressions(spark, signatures, agents):
-    patterns = RuleSet.from_lists(bots=signatures).patterns("bot")
+    patterns = RuleSet.from_lists(bots=filter(python_accepts, signatures)).patterns("bot")
+    assert len(patterns) == sum(map(python_accepts, signatures))
     expected = [{rule_id for rule_id, regex in patterns if agent and re.search(regex, agent)} for agent in agents]
     assert matched_ids(spark, matching_signatures, patterns, agents) == expected
 
@@ -174,14 +184,36 @@ def test_a_signature_is_found_at_the_end_of_a_very_long_agent(spark):
     assert matched_ids(spark, matching_signatures, patterns, agents) == [{1, 2, 3}, set()]
 
 
-@given(batches_of(st.tuples(st.ip_addresses(), st.integers(0, 128)), 40))
-def test_every_block_that_holds_an_address_is_found(spark, drawn):
-    patterns = RuleSet.from_lists(addresses=[f"{address}/{bits}" for address, bits in drawn]).patterns("address")
-    blocks = {rule_id: ipaddress.ip_network(pattern, strict=False) for rule_id, pattern in patterns}
+def test_perl_style_signatures_are_understood(spark):
+    signatures = [
+        *(r"\p{Lu}orpBot", r"(?<n>Zorp)Bot", r"ZorpBot\z", r"\QZorpBot\E", r"Zorp(?i)bot", r"Zorp\h?Bot"),
+        *(r"(?<!cu|power )Bot", r"[[:upper:]]orpBot", r"Z(?<o>o)rpB\k<o>t", r"\x{5A}orp[[:^digit:]]", r"(Z)?(?(1)orpB|x)"),
+    ]
+    rules = RuleSet.from_lists(bots=signatures)
+    found = matched_ids(spark, matching_signatures, rules.patterns("bot"), ["ZorpBot", "zorp cuBot power Bot", None])
+    assert (rules.invalid, found) == ((), [{*range(1, len(signatures) + 1)}, set(), set()])
+
+
+def test_a_repeated_group_judges_a_very_long_agent_in_full(spark):
+    rules = RuleSet.from_lists(bots=[r"Zorp(?:\w|\s)+Bot", r"^(?:ab|c){2,}$", "Quill"])
+    cases = {"Zorp" + "x " * 100_000 + "Bot": "bot", "Zorp" + "x " * 100_000: "kept", "abc" * 70_000: "bot"}
+    assert_verdicts(spark, rules, "http_user_agent", cases | {"Quill": "bot", "": "kept", None: "kept"})
+
+
+@pytest.mark.parametrize("inline_rules", ["20000", "1"])
+@settings(max_examples=3)
+@given(batches_of(st.tuples(st.ip_addresses(), st.integers(0, 128)), 100))
+def test_every_block_that_holds_an_address_is_found_however_long_the_list(spark, inline_rules, drawn):
+    rows = [(n, "address", f"{address}/{bits}") for n, (address, bits) in enumerate(drawn)]
+    with spark_settings(spark, {INLINE_ADDRESS_RULES.setting: inline_rules, CONFIGURATION_ROWS.setting: "1"}):
+        networks = RuleSet.from_table(spark.createDataFrame(rows, SCHEMAS["exclusion_rules"])).networks
+    valid = [(n, block) for n, block in enumerate(drawn) if block[1] <= block[0].max_prefixlen]
+    blocks = {n: ipaddress.ip_network(block, strict=False) for n, block in valid}
     clients = [address for address, _ in drawn] + [block[end] for block in blocks.values() for end in (0, -1)]
     clients += [address - 1 for address in clients if int(address)]
     table = spark.createDataFrame([(str(address),) for address in clients], "text string")
-    found = with_network_rules(table.withColumn("address", address_key(table["text"])), patterns).collect()
+    found = with_network_rules(table.withColumn("address", address_key(table["text"])), networks).collect()
     assert len(found) == len(clients)
     for row in found:
-        assert row.network_rules == [n for n, block in blocks.items() if ipaddress.ip_address(row.text) in block]
+        client = ipaddress.ip_address(row.text)
+        assert sorted(row.network_rules) == [n for n, block in blocks.items() if client in block]
