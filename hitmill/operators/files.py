@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.limits import BROADCAST_ROWS
-from hitmill.schema import BAD, DROPPED, KEPT
+from hitmill.schema import BAD, CAUSES, DROPPED, KEPT
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -37,33 +37,65 @@ def lines_of(lines: DataFrame, files: DataFrame, columns: Sequence[str] = ()) ->
     return lines.join(stretches, ["file_id", "stretch"])
 
 
+def line_number_shift() -> Column:
+    """For a row per split, with its lines `found` and their `last_count`: what turns a count into a line number."""
+    in_file_order = Window.partitionBy("file_id").orderBy(F.length("part"), "part", "offset")
+    return F.sum("found").over(in_file_order) - F.col("last_count")
+
+
 def file_states(files: DataFrame, judged: DataFrame) -> DataFrame:
     """Add `state` and the number of lines per verdict to each file, in one pass over its judged lines.
 
     The counts are `found`, `by_<kind>`, `to_submit`, `malformed_lines` and `error_lines`, and are
-    all 0 for an empty or unreadable file. Numbered lines also give `first_bad_line`.
+    all 0 for an empty or unreadable file. A file that is not accepted has a `cause` and, in words, a
+    `problem`. For a rejected file they are those of its `first_bad_line`.
     """
+    unopened = F.when(~F.col("readable"), F.col("problem") if "problem" in files.columns else "it cannot be opened")
+    tallied = files.join(_tallies(judged), "file_id", "left").withColumn("_unread", F.coalesce(unopened, "read_error"))
+    was_read, bad = F.isnull("_unread"), F.col("first_bad")
+    columns = {
+        "state": F.when(~was_read, UNREADABLE).when(bad.isNotNull(), REJECTED).otherwise(ACCEPTED),
+        "first_bad_line": F.when(was_read, bad["line_no"]),
+        "cause": F.when(was_read, bad["cause"]).otherwise(UNREADABLE),
+        "problem": F.coalesce("_unread", bad["problem"]),
+        **{name: F.coalesce(F.when(was_read, F.col(name)), F.lit(0)) for name in _line_counts()},
+    }
+    return tallied.withColumns(columns).drop("first_bad", "read_error", "_unread")
+
+
+def _line_counts() -> dict[str, Column]:
     verdict = F.col("verdict")
-    counts = {
+    return {
         "found": F.count("*"),
         **{f"by_{kind}": F.count_if(verdict == kind) for kind in DROPPED},
         "to_submit": F.count_if(verdict == KEPT),
         **{f"{kind}_lines": F.count_if(verdict == kind) for kind in BAD},
     }
-    line_no = F.col("line_no") if "line_no" in judged.columns else F.lit(None).cast("bigint")
-    tallies = judged.groupBy("file_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.min(F.when(verdict.isin(*BAD), line_no)).alias("first_bad_line"),
-    )
-    readable = F.col("readable")
-    state = F.when(~readable, UNREADABLE).when(F.col("malformed_lines") + F.col("error_lines") > 0, REJECTED)
-    return files.join(tallies, "file_id", "left").withColumns(
-        {
-            "state": state.otherwise(ACCEPTED),
-            "first_bad_line": F.when(readable, F.col("first_bad_line")),
-            **{name: F.coalesce(F.when(readable, F.col(name)), F.lit(0)) for name in counts},
-        }
-    )
+
+
+def _tallies(judged: DataFrame) -> DataFrame:
+    """Per file: the line counts, a `read_error` and the `first_bad` line.
+
+    Lines are first counted per reason and split, with fixed-width values only, so they are never
+    sorted. Lines that have no number yet need none but that of the first bad one.
+    """
+    counts = [count.alias(name) for name, count in _line_counts().items()]
+    read_error = F.col("read_error") if "read_error" in judged.columns else F.lit(None).cast("string")
+    keys = ["file_id", "reason", read_error.alias("read_error")]
+    if "line_no" in judged.columns:
+        groups = judged.groupBy(*keys).agg(*counts, F.min("line_no").alias("line_no"))
+    else:
+        groups = judged.groupBy(*keys, "position.part", "position.offset").agg(
+            *counts, F.min("position.count").alias("first_count"), F.max("position.count").alias("last_count")
+        )
+        groups = groups.repartition("file_id")
+        groups = groups.withColumn("last_count", F.max("last_count").over(Window.partitionBy("file_id", "part", "offset")))
+        groups = groups.withColumn("line_no", F.col("first_count") + line_number_shift())
+    reason = F.col("reason")
+    cause = F.coalesce(*(F.when(reason == text, name) for text, name in CAUSES.items()))
+    bad = F.when(reason.isNotNull(), F.struct("line_no", cause.alias("cause"), reason.alias("problem")))
+    totals = (F.sum(name).alias(name) for name in _line_counts())
+    return groups.groupBy("file_id").agg(*totals, F.min(bad).alias("first_bad"), F.min("read_error").alias("read_error"))
 
 
 def is_accepted() -> Column:

@@ -1,13 +1,17 @@
 """Putting logs that are archived in tables back into text files, to import them as they first came."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum
-from hitmill.sources.log_files import LogSet, number_lines, scan_lines
+from hitmill.sources.log_files import LogSet, number_lines
+from hitmill.storage import files
+from hitmill.storage.on_executors import file_system
+from hitmill.storage.scratch import materialize
 
 _SHELVES = 256
 
@@ -24,36 +28,58 @@ def restore_lines(archive: LogSet, folder: str, keep_line_numbers: bool = False)
     fragile = line.contains("\n") | line.contains("\r") | line.startswith("\ufeff")
     one_line = F.when(fragile, F.concat(F.lit(" "), F.translate(line, "\r\n", "\t\t"))).otherwise(line)
     ranged = archive.lines.repartitionByRange("file_id", "line_no")
-    lines = _write_and_scan(ranged.withColumn("value", one_line), folder, order=["line_no"])
+    lines = _write_and_scan(ranged.withColumn("value", one_line), folder)
     if not keep_line_numbers:
         return LogSet(archive.files, lines, number_lines)
     return LogSet(archive.files, lines, lambda stored: _renumber(number_lines(stored), archive.lines))
 
 
-def restore_uploads(uploads: DataFrame, folder: str) -> LogSet:
-    """Write the `content` of each upload as a file, and open these files under their `upload_id`."""
-    content = F.col("content")
-    # The text writer ends every row with LF, which therefore takes the place of the content's own.
-    length = F.length(content) - F.endswith(content, F.lit(b"\n")).cast("int")
-    named = uploads.withColumnsRenamed({"upload_id": "file_id", "file_name": "path"})
-    texts = named.where(F.length(content) > 0).withColumn("value", F.substring(content, 1, length).cast("string"))
-    lines = _write_and_scan(texts.repartition("file_id"), folder)
-    return LogSet(named.select("file_id", "path", F.lit(True).alias("readable")), lines, number_lines)
+def lay_out(contents: DataFrame, folder: str) -> None:
+    """Write the `content` of each row as a file under its relative `path` in a new folder.
+
+    Content is compressed if its path ends like a compressed file's.
+    """
+    if files.exists(contents.sparkSession, folder):
+        raise FileExistsError(folder)
+    files.make_folder(contents.sparkSession, folder)
+    location = files.qualified(contents.sparkSession, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(location)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                if ".." in path.split("/"):
+                    raise ValueError(f"{path!r} leads out of the folder")
+                system.create_dir(f"{root}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{root}/{path}") as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["path"])
+
+    contents.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def _write_and_scan(texts: DataFrame, folder: str, order: Sequence[str] = ()) -> DataFrame:
+def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
+    """Write each `value` as a line. Spark chose the names of these files, so its own text source can read them."""
     # Spark lists each top-level subfolder in a task of its own, so neighbouring logs share one.
     shelf = F.pmod(F.shiftright("file_id", 3), F.lit(_SHELVES))
     # The order must begin with the partition columns, or the writer replaces it with a sort of its own.
-    in_order = texts.withColumn("shelf", shelf).sortWithinPartitions("shelf", "file_id", *order)
+    in_order = texts.withColumn("shelf", shelf).sortWithinPartitions("shelf", "file_id", "line_no")
     in_order.select("shelf", "file_id", "value").write.partitionBy("shelf", "file_id").text(folder)
-    file_id = F.substring_index(F.substring_index("source_file", "=", -1), "/", 1).cast("bigint")
-    return scan_lines(texts.sparkSession, [folder]).withColumn("file_id", file_id)
+    part = F.col("_metadata.file_path")
+    position = F.struct(
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("count"),
+    )
+    file_id = F.substring_index(F.substring_index(part, "=", -1), "/", 1).cast("bigint")
+    text = texts.sparkSession.read.schema("value string").text(folder, recursiveFileLookup=True)
+    return text.select(file_id, position, F.make_valid_utf8("value")).toDF("file_id", "position", "line")
 
 
 def _renumber(lines: DataFrame, archived: DataFrame) -> DataFrame:
-    """Give the n-th line of each file the n-th lowest of its archived numbers."""
+    """Give the n-th line of each file the n-th lowest of its archived numbers. The result is stored."""
     numbers = with_stretch(archived.select("file_id", "line_no"))
     in_order = OrderedGroups.sliced_by(numbers, ["file_id"], ["line_no"], "stretch")
     ranked = in_order.with_columns(_rank=running_sum(F.lit(1))).rows.drop("stretch")
-    return lines.withColumnRenamed("line_no", "_rank").join(ranked, ["file_id", "_rank"]).drop("_rank")
+    renumbered = lines.withColumnRenamed("line_no", "_rank").join(ranked, ["file_id", "_rank"]).drop("_rank")
+    return materialize(renumbered, "renumbered-lines")

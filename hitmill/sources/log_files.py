@@ -1,43 +1,31 @@
-"""Reading log files as lines.
+"""Log files with their lines.
 
 Large files are read in parallel splits, so a line's number is not known during the scan. Lines
 carry a `position` instead, which `number_lines` turns into `line_no` once they have been stored.
 An import stores its judged lines anyway, so it reads the text once and never shuffles it.
 """
 
-import hashlib
-import logging
-import re
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.operators.files import lines_of
+from hitmill.operators.files import line_number_shift, lines_of
 from hitmill.operators.skew import broadcast_if_few
-from hitmill.storage.files import locate
+from hitmill.sources.listing import list_files
+from hitmill.sources.reading import read_lines
 from hitmill.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-_PROBING_THREADS = 16
-
-# Spark skips a hidden file, which would then pass for empty and fully imported. It inflates a
-# compressed one in a single task, and fails the whole read if that file is damaged.
-_UNSAFE_NAME = re.compile(r"(?:/[._][^/]*|\.(?:_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd))\Z", re.IGNORECASE)
-
 
 @dataclass(frozen=True)
 class LogSet:
     """Log files with their lines.
 
-    `files` has `file_id`, `path`, `arrived_at` and `readable`. `lines` has `file_id`, `line`, and
-    either `line_no` or a `position` that `numbered` replaces by it in a stored copy of the lines.
+    `files` has `file_id`, `path`, `arrived_at` and `readable`, and may name the `problem` of an unreadable
+    file. `lines` has `file_id`, `line`, and either `line_no` or a `position` that `numbered` replaces by
+    it in a stored copy of the lines. A row of theirs with a `read_error` makes its file unreadable.
     Lines whose file is not listed, or not readable, are ignored by every job.
     """
 
@@ -51,30 +39,29 @@ class LogSet:
         return replace(self, files=files, lines=lines)
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The `source_file`, `position` and `line` of every line in some files or folders.
+class _ListedLogs(LogSet):
+    def only(self, files: DataFrame) -> Self:
+        """The other files are not even opened."""
+        return replace(self, files=files, lines=read_lines(self.files.join(files, "file_id", "left_semi")))
+
+
+def open_logs(spark: SparkSession, paths: Sequence[str]) -> LogSet:
+    """The files behind some paths, folders or patterns; see `list_files` and `read_lines`.
 
-    LF, CR LF and CR end a line, and bytes that are not UTF-8 become U+FFFD.
+    A file that cannot be listed or read is unreadable and stops nothing.
     """
-    text = spark.read.schema("value string").text(list(paths), recursiveFileLookup=True)
-    source_file = F.col("_metadata.file_path")
-    position = F.struct(
-        source_file.alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("count"),
-    )
-    return text.select(source_file, position, F.make_valid_utf8("value")).toDF("source_file", "position", "line")
+    listed = list_files(spark, paths)
+    known = {"arrived_at": F.timestamp_millis("modified_ms"), "readable": F.isnull("problem")}
+    return _ListedLogs(listed.withColumns(known).drop("modified_ms"), read_lines(listed), number_lines)
 
 
 def number_lines(stored: DataFrame) -> DataFrame:
     """Replace `position` by `line_no`, from 1 in each `file_id`, whose parts follow in name order."""
     lines = stored.withColumn("_split", F.xxhash64("position.part", "position.offset"))
     splits = lines.groupBy("file_id", "_split", "position.part", "position.offset").agg(
-        F.count("*").alias("lines"), F.max("position.count").alias("last_count")
+        F.count("*").alias("found"), F.max("position.count").alias("last_count")
     )
-    in_file_order = Window.partitionBy("file_id").orderBy(F.length("part"), "part", "offset")
-    shift = F.sum("lines").over(in_file_order) - F.col("last_count")
-    shifts = materialize(splits.select("file_id", "_split", shift.alias("_shift")), "splits")
+    shifts = materialize(splits.select("file_id", "_split", line_number_shift().alias("_shift")), "splits")
     shifted = lines.join(broadcast_if_few(shifts, shifts.count()), ["file_id", "_split"])
     return shifted.withColumn("line_no", F.col("position.count") + F.col("_shift")).drop("position", "_split", "_shift")
 
@@ -84,25 +71,11 @@ def read_numbered_lines(logs: LogSet) -> DataFrame:
     return logs.numbered(materialize(logs.lines, "lines"))
 
 
-def open_logs(spark: SparkSession, paths: Sequence[str]) -> LogSet:
-    """The named plain-text files. One that cannot be read is listed as unreadable and stops nothing.
+def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10_000) -> DataFrame:
+    """A stream with the `path` of each log that is moved, complete, into a folder or its subfolders.
 
-    A file's id follows from its location, size and modification time, so it is the same in every
-    run until the file changes. A file that is named twice is read once.
+    A name that starts with `_` or `.` marks an upload that is still under way.
     """
-    with ThreadPoolExecutor(_PROBING_THREADS) as pool:
-        found = list({file.file_id: file for file in pool.map(lambda path: _probe(spark, path), paths)}.values())
-    schema = "file_id bigint, path string, readable boolean, modified_ms bigint, uri string, name string"
-    files = spark.createDataFrame(found, schema).withColumn("arrived_at", F.timestamp_millis("modified_ms"))
-    owners = broadcast_if_few(files.select(_uri_key("uri"), "file_id"), len(found))
-    literal_names = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.name) for file in found if file.readable]
-    lines = scan_lines(spark, literal_names).select("*", _uri_key("source_file"))
-    listed = files.select("file_id", "path", "arrived_at", "readable")
-    return LogSet(listed, lines.join(owners, "_uri").drop("_uri"), number_lines)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10_000) -> DataFrame:
-    """A stream with the `path` of each log that is moved, complete, into a folder or its subfolders."""
     reader = spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_increment)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return reader.load(folder, schema=schema, recursiveFileLookup=True).select("path")
@@ -111,42 +84,3 @@ def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10
 def open_arrivals(increment: DataFrame) -> LogSet:
     """Open the files of one increment of `watch_folder`, which bounds their number."""
     return open_logs(increment.sparkSession, [row.path for row in increment.collect()])
-
-
-def _uri_key(column: str) -> Column:
-    """A short key that is the same for `file:/a` and `file:///a`."""
-    return F.xxhash64(F.replace(F.col(column), F.lit(":///"), F.lit(":/"))).alias("_uri")
-
-
-class _File(NamedTuple):
-    file_id: int
-    path: str
-    readable: bool = False
-    modified_ms: int | None = None
-    uri: str | None = None
-    name: str | None = None
-
-
-def _probe(spark: SparkSession, path: str) -> _File:
-    try:
-        system, location = locate(spark, path)
-        status = system.getFileStatus(location)
-        system.open(location).close()
-    except Py4JJavaError as failure:
-        return _unreadable(path, failure.java_exception.toString())
-    except IllegalArgumentException as failure:
-        return _unreadable(path, str(failure))
-    name, modified_ms = status.getPath().toString(), status.getModificationTime()
-    if _UNSAFE_NAME.search(name):
-        return _unreadable(path, "hidden and compressed files are not read")
-    file_id = _stable_id(f"{name}|{status.getLen()}|{modified_ms}")
-    return _File(file_id, path, True, modified_ms, status.getPath().toUri().toString(), name)
-
-
-def _unreadable(path: str, reason: str) -> _File:
-    logger.warning("Cannot read %s: %s", path, reason)
-    return _File(_stable_id(path), path)
-
-
-def _stable_id(text: str) -> int:
-    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8]) >> 1
