@@ -5,20 +5,24 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from hitmill.plans.importing import run_import
 from hitmill.session import build_session
 from hitmill.settings import load_settings
 
+# The folder of --report has them all.
+_FAILURES_SHOWN = 100
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run an import and return the exit status: 0 only if every file succeeded."""
     parser = argparse.ArgumentParser(prog="hitmill", description="Send JSON access logs to a tracker as hits.")
-    parser.add_argument("paths", nargs="+", help="log files, on any storage that Spark can read")
+    parser.add_argument("paths", nargs="+", help="log files, folders of them, or patterns")
     parser.add_argument("--settings", default="settings.toml", help="see settings.example.toml")
     parser.add_argument("--dry-run", action="store_true", help="check and count the files, but post nothing")
     parser.add_argument("--ledger", help="folder for receipts; with it, a second run posts only what is still owed")
-    parser.add_argument("--report", help="new folder for the counts and status of every file, as JSON lines")
+    parser.add_argument("--report", help="new folder for the status of every file and for every failure, as JSON lines")
     options = parser.parse_args(argv)
 
     spark = SparkSession.getActiveSession() or build_session()
@@ -27,10 +31,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         spark, options.paths, settings, dry_run=options.dry_run, ledger_folder=options.ledger, check=False
     )
     if options.report:
-        report.files.write.json(options.report)
-    outcome = () if options.dry_run else ("delivered", "first_bad_line")
-    summary = report.files.select("path", "state", "found", "filtered", "to_submit", *outcome, "ok")
-    summary.orderBy("ok", "path").show(len(options.paths), truncate=False)
+        report.files.write.json(f"{options.report}/files")
+        report.failures.write.json(f"{options.report}/failures")
+    counts = ("found", "filtered", "to_submit", *(() if options.dry_run else ("delivered",)))
+    totals = (F.sum(name).alias(name) for name in counts)
+    report.files.groupBy("state", "ok").agg(F.count("*").alias("files"), *totals).orderBy("state", "ok").show()
+    if not report.ok:
+        report.failures.drop("file_id").orderBy("path", "batch_no").show(_FAILURES_SHOWN, truncate=False)
     return 0 if report.ok else 1
 
 

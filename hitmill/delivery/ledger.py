@@ -1,6 +1,8 @@
 """Delivering batches so that a stopped, failed or repeated run posts only what is still owed."""
 
+import itertools
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,27 +10,35 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.delivery.transport import ACKNOWLEDGED, RECEIPT, HttpTransport, Sender, Tracker, Transport
 from hitmill.functions.values import quotient
-from hitmill.storage.files import locate
+from hitmill.limits import BATCHES_PER_TASK
+from hitmill.operators.skew import broadcast_if_few
+from hitmill.storage import files
+from hitmill.storage.scratch import materialize, new_folder, scratch_scope
 from hitmill.storage.table import StoredTable
 
 BATCH_KEY = ["file_id", "batch_no"]
+_IDENTITY = [*BATCH_KEY, "digest"]
 
 # This many consecutive batches of a file go out in order over one connection; a longer file uses several.
 _BATCHES_PER_LANE = 16
 
+# A reader decodes thousands of a file's rows at once, which must not be that many request bodies.
+_BODIES_PER_FILE = 256
+
 
 class DeliveryLedger:
     """A durable table with one receipt per post.
 
     Delivery is at least once: hits carry no id, so a batch is stored twice if its executor is
     lost between the tracker's answer and the journal entry for it. That is one batch per lost task.
-    A ledger belongs to one way of batching; use a new one after changing rules or batch size.
+
+    A receipt holds a `digest` of what was posted and where, so it never vouches for other hits
+    that come under the same batch number after a change of rules, batch size, site or endpoint.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        system, location = locate(spark, f"{folder}/journal")
-        self._journal_folder = system.makeQualified(location).toString()
-        self._receipts = StoredTable(spark, f"{folder}/receipts", from_arrow_schema(RECEIPT).add("run", "string"))
+        self._spark, self._journals = spark, files.qualified(spark, f"{folder}/journal")
+        self._receipts = StoredTable(spark, f"{folder}/receipts", from_arrow_schema(RECEIPT))
 
     def deliver(
         self,
@@ -37,43 +47,96 @@ class DeliveryLedger:
         transport: Transport | None = None,
         run: str | None = None,
         stop_after: int | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Post once each batch of `file_payloads` that the tracker has not yet acknowledged.
 
         A failed post stops nothing. Calling this again with the same `run` name continues that
         run, posting only the batches it has not tried; a new name also retries failed ones.
         `stop_after` ends the call once each connection has made so many posts.
+
+        Nothing is posted of a file that has an acknowledged batch unlike its present ones, since
+        that would lose some hits and double others. Returns the `batch_status` of these batches,
+        with `changed` set for those of such files.
         """
-        run = run or uuid.uuid4().hex
-        transport = transport or HttpTransport()
-        earlier = self.receipts()
-        settled = earlier.where(F.col("ok") | (F.col("run") == run))
-        post_counts = earlier.groupBy(BATCH_KEY).agg(F.count("*").alias("posts"))
-        owed = batches.join(settled, BATCH_KEY, "left_anti").join(post_counts, BATCH_KEY, "left")
-        attempt = F.coalesce("posts", F.lit(0)) + 1
-        posts = owed.select(*BATCH_KEY, attempt.alias("attempt"), "n_hits", "submitted_so_far", "body")
-        connections = tracker.connections or batches.sparkSession.sparkContext.defaultParallelism
-        receipts = (
-            transport.prepare(posts)
-            .repartition(connections, "file_id", quotient(F.col("batch_no"), _BATCHES_PER_LANE))
-            .sortWithinPartitions(BATCH_KEY)
-            .mapInArrow(Sender(tracker, transport, self._journal_folder, stop_after), from_arrow_schema(RECEIPT))
+        run, transport = run or uuid.uuid4().hex, transport or HttpTransport()
+        self._recover()
+        digest = F.xxhash64(F.lit(tracker.endpoint), "first_line", "last_line", "body").alias("digest")
+        stored = materialize(
+            batches.select(*BATCH_KEY, digest, "n_hits", "submitted_so_far", "body"), "batches", _BODIES_PER_FILE
         )
-        self._receipts.append(receipts.withColumn("run", F.lit(run)))
+        planned = materialize(self._planned(stored.select(*_IDENTITY, "n_hits"), run), "planned-posts")
+        owed = planned.where(F.isnotnull("attempt")).select(*BATCH_KEY, "attempt")
+        count, connections = owed.count(), tracker.connections or self._spark.sparkContext.defaultParallelism
+        posts = stored.join(broadcast_if_few(transport.prepare(owed), count), BATCH_KEY)
+        with scratch_scope(self._spark):
+            for wave in itertools.islice(_waves(posts, count, connections), None if stop_after is None else 1):
+                self._post(wave, Sender(tracker, transport, f"{self._journals}/{uuid.uuid4().hex}", run, stop_after))
+        outcomes = _batch_status(self.receipts(), _IDENTITY).drop("n_hits")
+        status = planned.join(outcomes, _IDENTITY, "left").drop("digest", "attempt")
+        return status.fillna({"attempts": 0, "delivered": False})
 
     def receipts(self) -> DataFrame:
         """Every post so far, with `ok`. Reading them posts nothing."""
         return self._receipts.read().withColumn("ok", F.col("http_status").eqNullSafe(ACKNOWLEDGED))
 
+    def acknowledged(self) -> DataFrame:
+        """The keys of the batches that the tracker has taken, also in a run that was stopped."""
+        self._recover()
+        return self.receipts().where("ok").select(BATCH_KEY)
+
     def batch_status(self) -> DataFrame:
-        """For each batch that was ever posted: `n_hits`, `attempts`, `last_status` and `delivered`."""
-        return self.receipts().groupBy(BATCH_KEY).agg(
-            F.max("n_hits").alias("n_hits"),
-            F.count("*").alias("attempts"),
-            F.max_by("http_status", "attempt").alias("last_status"),
-            F.bool_or("ok").alias("delivered"),
-        )
+        """For each batch that was ever posted: `n_hits`, `attempts`, `last_status`, `last_error` and `delivered`."""
+        return _batch_status(self.receipts(), BATCH_KEY)
 
     def undelivered(self, batches: DataFrame) -> DataFrame:
         """Those of the batches that the tracker has not acknowledged."""
-        return batches.join(self.receipts().where("ok"), BATCH_KEY, "left_anti")
+        return batches.join(self.acknowledged(), BATCH_KEY, "left_anti")
+
+    def _planned(self, batches: DataFrame, run: str) -> DataFrame:
+        """Add `changed`, and the next `attempt` of each batch that is neither acknowledged nor tried in this run."""
+        earlier = self.receipts()
+        outdated = earlier.where("ok").join(batches, _IDENTITY, "left_anti")
+        changed = outdated.select("file_id", F.lit(True).alias("changed")).distinct()
+        settled = F.bool_or(F.col("ok") | (F.col("run") == run)).alias("settled")
+        history = earlier.groupBy(BATCH_KEY).agg(F.count("*").alias("posts"), settled)
+        known = batches.join(changed, "file_id", "left").join(history, BATCH_KEY, "left")
+        known = known.fillna({"changed": False, "posts": 0, "settled": False})
+        attempt = F.when(~F.col("changed") & ~F.col("settled"), F.col("posts") + 1)
+        return known.select(*batches.columns, "changed", attempt.alias("attempt"))
+
+    def _post(self, wave: DataFrame, sender: Sender) -> None:
+        """Post a wave and commit its receipts, after which its journal is no longer needed."""
+        with files.folder_until_success(self._spark, sender.journal_folder):
+            receipts = wave.mapInArrow(sender, from_arrow_schema(RECEIPT))
+            self._receipts.append(receipts, load=sender.journal_folder.rpartition("/")[2])
+
+    def _recover(self) -> None:
+        """Commit the receipts of waves that were stopped, from the journals that they left."""
+        for wave in files.list_names(self._spark, self._journals) if files.exists(self._spark, self._journals) else ():
+            if not self._receipts.has_load(wave):
+                reader = self._spark.read.schema(self._receipts.schema).options(recursiveFileLookup=True)
+                self._receipts.append(reader.json(f"{self._journals}/{wave}", pathGlobFilter="*.json"), wave)
+
+
+def _waves(posts: DataFrame, count: int, connections: int) -> Iterator[DataFrame]:
+    """The posts in groups with one task per connection. Fewer connections mean more waves, not larger tasks."""
+    spark, lane = posts.sparkSession, ("file_id", quotient(F.col("batch_no"), _BATCHES_PER_LANE))
+    wave_count = -(-count // (connections * BATCHES_PER_TASK.of(spark)))
+    waves = [posts][:wave_count]
+    if wave_count > 1:
+        folder = new_folder(spark, "waves")
+        dealt = posts.withColumn("wave", F.pmod(F.xxhash64(*lane), F.lit(wave_count))).hint("rebalance", "wave")
+        dealt.write.option("maxRecordsPerFile", _BODIES_PER_FILE).partitionBy("wave").parquet(folder)
+        names = [name for name in files.list_names(spark, folder) if name.startswith("wave=")]
+        waves = (spark.read.schema(posts.schema).parquet(f"{folder}/{name}") for name in names)
+    return (wave.repartition(connections, *lane).sortWithinPartitions(BATCH_KEY) for wave in waves)
+
+
+def _batch_status(receipts: DataFrame, keys: list[str]) -> DataFrame:
+    return receipts.groupBy(keys).agg(
+        F.max_by("n_hits", "attempt").alias("n_hits"),
+        F.count("*").alias("attempts"),
+        F.max_by("http_status", "attempt").alias("last_status"),
+        F.max_by("error", "attempt").alias("last_error"),
+        F.bool_or("ok").alias("delivered"),
+    )

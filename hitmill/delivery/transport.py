@@ -5,28 +5,31 @@ import contextlib
 import datetime
 import json
 import re
-import sys
+import textwrap
+import urllib.parse
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-import pyarrow.fs
 import requests
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks carry this module with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from hitmill.storage.on_executors import file_system
 
 # Where the tracker takes bulk requests, below its base URL, and the only answer that means success.
 TRACKING_PATH = "/piwik.php"
 ACKNOWLEDGED = 200
 
+# An error may quote the whole request. A receipt keeps so many characters of its message.
+_MESSAGE_LENGTH = 1000
+
 RECEIPT = pa.schema(
     [
         ("file_id", pa.int64()),
         ("batch_no", pa.int64()),
+        ("digest", pa.int64()),
+        ("run", pa.string()),
         ("attempt", pa.int64()),
         ("n_hits", pa.int64()),
         ("submitted_so_far", pa.int64()),
@@ -56,6 +59,14 @@ class Tracker:
         """A stored request body with the token added, ready to be sent."""
         return f'{{"token_auth":{json.dumps(self.token)},{body[1:]}'.encode()
 
+    def without_secrets(self, message: str) -> str:
+        """A message with the token, however it is quoted, and the credentials in URLs blotted out."""
+        quoted = {self.token, json.dumps(self.token)[1:-1], urllib.parse.quote(self.token, safe="")}
+        for spelling in sorted(quoted | {urllib.parse.quote_plus(self.token)}, key=len, reverse=True):
+            if letters := spelling.replace("\\", ""):
+                message = re.sub(r"\\*".join(map(re.escape, letters)), "[token]", message)
+        return re.sub(r"(?<=://)[^/@\s]+@", "", message)
+
 
 # Takes the bytes to post and the columns of their batch, and returns the HTTP status.
 Send = Callable[[bytes, Mapping], int]
@@ -65,12 +76,12 @@ class Transport(abc.ABC):
     """A way of getting payloads to a tracker. Instances are pickled and sent to the executors."""
 
     def prepare(self, posts: DataFrame) -> DataFrame:
-        """A chance to add columns that sending needs."""
+        """A chance to add narrow columns that sending needs to each `file_id`, `batch_no` and `attempt`."""
         return posts
 
     @abc.abstractmethod
     def connect(self, tracker: Tracker) -> contextlib.AbstractContextManager[Send]:
-        """Open a connection. This is called on an executor, once per task."""
+        """Open a connection. This is called on an executor: once per task, and again after any error."""
 
 
 class HttpTransport(Transport):
@@ -119,23 +130,21 @@ class Journal:
     """
 
     def __init__(self, folder: str):
-        local = re.match("file:/*(/.*)", folder)
-        location = local[1] if local else re.sub("^s3[an]:", "s3:", folder)
-        self._system, self._folder = pyarrow.fs.FileSystem.from_uri(location)
-
-    def outcome(self, batch: Mapping, post: Callable[[Mapping], dict]) -> dict:
-        """The noted outcome of this attempt at a batch; if there is none, post it and note that."""
-        entry = f"{self._folder}/{batch['file_id'] % 1024}/{batch['batch_no'] // 1024}"
-        name = f"{entry}/{batch['file_id']}-{batch['batch_no']}-{batch['attempt']}.json"
+        self._system, self._folder = file_system(folder)
+
+    def receipt(self, batch: Mapping, post: Callable[[Mapping], dict]) -> dict:
+        """The noted receipt for a batch; if there is none, post the batch and note its receipt."""
+        shelf = f"{self._folder}/{(batch['file_id'] + batch['batch_no']) % 32}"
+        name = f"{shelf}/batch-{batch['file_id']}-{batch['batch_no']}.json"
         with contextlib.suppress(FileNotFoundError), self._system.open_input_stream(name) as noted:
             return json.loads(noted.read())
-        self._system.create_dir(entry)
-        outcome = post(batch)
+        self._system.create_dir(shelf)
+        receipt = post(batch)
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         with self._system.open_output_stream(draft) as note:
-            note.write(json.dumps(outcome).encode())
+            note.write(json.dumps(receipt).encode())
         self._system.move(draft, name)
-        return outcome
+        return receipt
 
 
 @dataclass(frozen=True)
@@ -145,28 +154,43 @@ class Sender:
     tracker: Tracker
     transport: Transport
     journal_folder: str
+    run: str
     stop_after: int | None = None
 
     def __call__(self, chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         journal = Journal(self.journal_folder)
-        posts = 0
-
-        def post(batch: Mapping) -> dict:
-            nonlocal posts
-            posts += 1
-            outcome = {"sent_at": datetime.datetime.now(datetime.UTC).isoformat()}
-            try:
-                return outcome | {"http_status": send(self.tracker.authorized(batch["body"]), batch)}
-            except Exception as failure:
-                # Only the type is kept, because the message may quote the request and its token.
-                return outcome | {"error": type(failure).__name__}
-
-        with self.transport.connect(self.tracker) as send:
+        with contextlib.closing(_Connection(self.tracker, self.transport)) as connection:
             for chunk in chunks:
                 receipts = []
                 for batch in chunk.to_pylist():
-                    if posts == self.stop_after:
+                    if connection.posts == self.stop_after:
                         break
-                    outcome = journal.outcome(batch, post)
-                    receipts.append(batch | outcome | {"sent_at": datetime.datetime.fromisoformat(outcome["sent_at"])})
+                    receipt = journal.receipt(batch | {"run": self.run}, connection.post)
+                    receipts.append(receipt | {"sent_at": datetime.datetime.fromisoformat(receipt["sent_at"])})
                 yield pa.RecordBatch.from_pylist(receipts, schema=RECEIPT)
+
+
+class _Connection:
+    """Connects when there is something to post. An error fails that post alone, and the next connects anew."""
+
+    def __init__(self, tracker: Tracker, transport: Transport):
+        self._tracker, self._transport = tracker, transport
+        self._opened, self._send, self.posts = contextlib.ExitStack(), None, 0
+
+    def post(self, batch: Mapping) -> dict:
+        self.posts += 1
+        receipt = {name: batch.get(name) for name in RECEIPT.names}
+        receipt["sent_at"] = datetime.datetime.now(datetime.UTC).isoformat()
+        try:
+            self._send = self._send or self._opened.enter_context(self._transport.connect(self._tracker))
+            return receipt | {"http_status": self._send(self._tracker.authorized(batch["body"]), batch)}
+        except Exception as failure:
+            self.close()
+            message = self._tracker.without_secrets(f"{type(failure).__name__}: {failure}")
+            return receipt | {"error": textwrap.shorten(message, _MESSAGE_LENGTH)}
+
+    def close(self) -> None:
+        self._send = None
+        # Every answer is in by now, so a failure to hang up loses nothing.
+        with contextlib.suppress(Exception):
+            self._opened.close()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import DeliveryLedger
@@ -26,6 +26,11 @@ from hitmill.storage.scratch import materialize, new_folder
 
 LINE_COUNTS = ("found", *(f"by_{kind}" for kind in DROPPED), "to_submit")
 
+_CHANGED = (
+    "the ledger shows that the file was delivered under other rules, another batch size, site or endpoint; "
+    "import it with those settings, or use a new ledger to post it all again"
+)
+
 
 @dataclass(frozen=True)
 class JudgedLogs:
@@ -44,7 +49,7 @@ class JudgedLogs:
     @classmethod
     def store(cls, logs: LogSet, judged: DataFrame) -> Self:
         """Keep lines that were judged elsewhere, without their raw text."""
-        lines = logs.numbered(materialize(judged.drop("line", "source_file"), "judged-lines"))
+        lines = logs.numbered(materialize(judged.drop("line"), "judged-lines"))
         return cls(materialize(file_states(logs.files, lines), "file-states"), lines)
 
     def hits(self, file_columns: Sequence[str] = ()) -> DataFrame:
@@ -54,9 +59,10 @@ class JudgedLogs:
 
 @dataclass(frozen=True)
 class ImportReport:
-    """One row per file with its counts, `ok` and `run_ok`, and whether every file succeeded."""
+    """One row per file with its counts, `ok` and `run_ok`, the rows of `failures_of`, and whether there are none."""
 
     files: DataFrame
+    failures: DataFrame
     ok: bool
 
 
@@ -78,7 +84,7 @@ def run_import(
     ledger_folder: str | None = None,
     check: bool = True,
 ) -> ImportReport:
-    """Import log files, given by their paths or already opened.
+    """Import log files, given as paths, folders and patterns or already opened.
 
     A dry run parses, filters and counts in a single pass and posts nothing. With a lasting
     `ledger_folder`, importing the same files again posts only the batches still unacknowledged.
@@ -86,31 +92,24 @@ def run_import(
     """
     logs = logs if isinstance(logs, LogSet) else open_logs(spark, logs)
     if dry_run:
-        files = count_logs(logs, settings.active_rules).withColumn("ok", is_accepted())
+        files, batches = validate_logs(logs, settings.active_rules).withColumn("ok", is_accepted()), None
     else:
         ledger = DeliveryLedger(spark, ledger_folder or new_folder(spark, "ledger"))
-        files = deliver_logs(logs, settings, ledger, transport)
+        files, batches = deliver_logs(logs, settings, ledger, transport)
     counts = if_accepted(filtered=F.col("found") - F.col("to_submit"), **{name: F.col(name) for name in LINE_COUNTS})
     files = materialize(files.withColumns(counts), "import-report")
     run_ok = files.where(~F.col("ok")).isEmpty()
-    report = ImportReport(files.withColumn("run_ok", F.lit(run_ok)), run_ok)
+    report = ImportReport(files.withColumn("run_ok", F.lit(run_ok)), failures_of(files, batches), run_ok)
     if check and not run_ok:
         raise ImportFailed(report)
     return report
 
 
-def count_logs(logs: LogSet, rules: RuleSet) -> DataFrame:
+def validate_logs(logs: LogSet, rules: RuleSet) -> DataFrame:
     """The `file_states` of logs, from one pass that builds no hit and stores no line."""
     return file_states(logs.files, judge_lines(logs.lines, rules, site_id=""))
 
 
-def validate_logs(logs: LogSet, rules: RuleSet) -> DataFrame:
-    """Like `count_logs`, but with `first_bad_line` even if the lines have to be numbered first."""
-    if "line_no" in logs.lines.columns:
-        return count_logs(logs, rules)
-    return JudgedLogs.store(logs, judge_lines(logs.lines, rules, site_id="").drop("hit")).files
-
-
 def bulk_requests(logs: LogSet, settings: ImportSettings) -> DataFrame:
     """The batches that importing these logs would post; see `file_payloads`."""
     return file_payloads(JudgedLogs.of(logs, settings).hits(), settings.batch_size)
@@ -122,19 +121,19 @@ def deliver_logs(
     ledger: DeliveryLedger,
     transport: Transport | None = None,
     run: str | None = None,
-) -> DataFrame:
-    """Post the hits of the accepted files and return the `file_status` of all."""
-    if settings.tracker is None:
-        raise ValueError("posting needs a tracker in the settings")
+) -> tuple[DataFrame, DataFrame]:
+    """Post the hits of the accepted files; return the `file_status` of all, and the status of each batch."""
+    tracker = settings.required_tracker()
     judged = JudgedLogs.of(logs, settings)
-    ledger.deliver(file_payloads(judged.hits(), settings.batch_size), settings.tracker, transport, run)
-    return file_status(judged.files, ledger.batch_status())
+    batches = ledger.deliver(file_payloads(judged.hits(), settings.batch_size), tracker, transport, run)
+    return file_status(judged.files, batches), batches
 
 
 def file_status(states: DataFrame, batch_status: DataFrame) -> DataFrame:
     """Add `batches`, `failed_batches`, `submitted`, `delivered` and `ok` to file states.
 
-    A file is ok if it was accepted and none of its batches failed, also if it had none.
+    A file is ok if it was accepted and none of its batches failed, also if it had none. Otherwise its
+    `cause` is `post_failed`, with the first such post as its `problem`, or `settings_changed`.
     """
     delivered = F.col("delivered")
     totals = {
@@ -143,9 +142,37 @@ def file_status(states: DataFrame, batch_status: DataFrame) -> DataFrame:
         "submitted": total("n_hits"),
         "delivered": total(F.when(delivered, F.col("n_hits"))),
     }
-    posted = batch_status.groupBy("file_id").agg(*(column.alias(name) for name, column in totals.items()))
+    first_failure = F.min(F.when(~delivered, F.struct("batch_no", *_batch_failure()))).alias("failure")
+    posted = batch_status.groupBy("file_id").agg(first_failure, *(column.alias(name) for name, column in totals.items()))
     return (
         states.join(posted, "file_id", "left")
         .withColumns(if_accepted(**{name: F.coalesce(name, F.lit(0)) for name in totals}))
+        .withColumns({name: F.coalesce(name, f"failure.{name}") for name in ("cause", "problem")})
         .withColumn("ok", F.col("failed_batches").eqNullSafe(0))
+        .drop("failure")
+    )
+
+
+def failures_of(files: DataFrame, batch_status: DataFrame | None) -> DataFrame:
+    """One row for each file that sent nothing, and for each post that failed.
+
+    The columns are `file_id`, `path`, `cause`, a rejected file's first bad `line_no`, a post's `batch_no`,
+    `n_hits` and `http_status`, and the `detail` in words.
+    """
+    post = {"batch_no": "bigint", "n_hits": "bigint", "http_status": "int"}
+    blanks = (F.lit(None).cast(kind).alias(name) for name, kind in post.items())
+    whole = files.where(F.col("cause") != "post_failed").select(
+        "file_id", "path", "cause", F.col("first_bad_line").alias("line_no"), *blanks, "problem"
     )
+    if batch_status is not None:
+        failed = batch_status.where(~F.col("delivered") & ~F.col("changed"))
+        failed = failed.withColumn("http_status", F.col("last_status")).select("file_id", *post, *_batch_failure())
+        whole = whole.unionByName(failed.join(files.select("file_id", "path"), "file_id"), allowMissingColumns=True)
+    return whole.withColumnRenamed("problem", "detail")
+
+
+def _batch_failure() -> list[Column]:
+    changed = F.col("changed")
+    answer = F.coalesce("last_error", F.format_string("the tracker answered with status %s", "last_status"))
+    cause = F.when(changed, "settings_changed").otherwise("post_failed")
+    return [cause.alias("cause"), F.when(changed, _CHANGED).otherwise(answer).alias("problem")]

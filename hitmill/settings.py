@@ -1,6 +1,9 @@
 """The settings of an import, and reading them from a TOML file."""
 
+import json
+import logging
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -9,6 +12,8 @@ from hitmill.delivery.transport import Tracker
 from hitmill.operators.batches import DEFAULT_BATCH_SIZE, checked_batch_size
 from hitmill.rules import RuleSet
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SITE_ID = "1"
 
 
@@ -30,6 +35,30 @@ class ImportSettings:
         """The rules that apply once the bot switch is taken into account."""
         return self.rules if self.exclude_bots else self.rules.without("bot")
 
+    def required_tracker(self) -> Tracker:
+        """The tracker, for an import that is about to post. Hits cannot be taken back, so doubts are logged now."""
+        if self.tracker is None:
+            raise ValueError("posting needs a tracker in the settings")
+        if {pattern for _, pattern in self.active_rules.patterns("bot")} == set(BOT_SIGNATURES):
+            logger.warning("Only the short built-in list excludes bots, so many will become hits; set signatures_file")
+        return self.tracker
+
+
+def parse_signatures(file_name: str, content: str) -> list[str]:
+    """The valid patterns of a signature file, untrimmed: a JSON list in a `.json` file, else one per line.
+
+    Invalid ones are logged with the file's name and their place in it.
+    """
+    listed = json.loads(content) if file_name.endswith(".json") else filter(None, content.split("\n"))
+    return [pattern for _, pattern in RuleSet.from_lists(bots=listed, origin=file_name).patterns("bot")]
+
+
+def combined_signatures(listed: Sequence[str], mode: str) -> tuple[str, ...]:
+    """The signatures in force if a list is to `extend` the built-in ones or to `replace` them."""
+    if mode not in ("extend", "replace"):
+        raise ValueError(f'signatures_mode must be "extend" or "replace", not {mode!r}')
+    return (*BOT_SIGNATURES, *listed) if mode == "extend" else tuple(listed)
+
 
 def load_settings(path: str) -> ImportSettings:
     """Read a file laid out like `settings.example.toml`."""
@@ -38,13 +67,14 @@ def load_settings(path: str) -> ImportSettings:
     site_id = str(target.pop("site_id", DEFAULT_SITE_ID))
     batch_size = target.pop("batch_size", DEFAULT_BATCH_SIZE)
     signatures = BOT_SIGNATURES
-    if "signatures_file" in exclude:
-        listing = (Path(path).parent / exclude["signatures_file"]).read_text(encoding="utf-8")
-        signatures = tuple(line for line in listing.split("\n") if line)
+    if file_name := exclude.get("signatures_file"):
+        listed = parse_signatures(file_name, (Path(path).parent / file_name).read_text(encoding="utf-8"))
+        signatures = combined_signatures(listed, exclude.get("signatures_mode", "replace"))
     rules = RuleSet.from_lists(
         paths=exclude.get("paths", ()),
         extensions=exclude.get("extensions", STATIC_EXTENSIONS),
         bots=signatures,
         addresses=exclude.get("addresses", ()),
+        origin=path,
     )
     return ImportSettings(rules, site_id, exclude.get("bots", True), Tracker(**target) if target else None, batch_size)

@@ -1,6 +1,8 @@
 """Files and folders on any storage that Spark can reach. Nothing here replaces what already exists."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+@contextlib.contextmanager
+def folder_until_success(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder for a block, and remove it again unless the block fails."""
+    system, location = locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    yield
+    system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     system, location = locate(spark, target)
@@ -50,9 +63,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, rows_per_file: int = 0) -> DataFrame:
     """Write rows to a new folder, and return them as read from there."""
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -25,13 +25,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Compute the rows once and read them back from shared storage, which cuts their lineage.
 
     Unlike a checkpoint, the copy is columnar and of known size, so later steps read only the
     columns they need and Spark can choose their joins by size.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, label))
+    return write_parquet(rows, new_folder(rows.sparkSession, label), rows_per_file)
 
 
 @contextlib.contextmanager

@@ -1,5 +1,7 @@
 """The import from real files to a fake tracker. The damaged files are made up for the tests."""
 
+import contextlib
+import gzip
 import json
 from dataclasses import replace
 from pathlib import Path
@@ -10,15 +12,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from hitmill.__main__ import main
+from hitmill.defaults import BOT_SIGNATURES
 from hitmill.delivery.ledger import DeliveryLedger
 from hitmill.delivery.transport import HttpTransport
+from hitmill.limits import BATCHES_PER_TASK, SPLIT_BYTES
 from hitmill.plans.importing import ImportFailed, bulk_requests, run_import, validate_logs
 from hitmill.rules import RuleSet
 from hitmill.schema import HIT_FIELDS
 from hitmill.settings import ImportSettings, load_settings
 from hitmill.sources.log_files import open_logs, read_numbered_lines
 from tests.fake_tracker import TRACKER, FakeTracker
-from tests.support import log_line, spark_settings
+from tests.support import log_line, spark_settings, stopped_at_commit
 
 
 @pytest.fixture
@@ -55,10 +59,10 @@ def test_each_file_succeeds_or_fails_on_its_own(spark, settings, write_log, tmp_
         write_log("filtered.log", log_line(request_uri="/a.js")),
         write_log("empty.log"),
         write_log("bad.log", *pages(5, "bad"), "{", ""),
-        write_log("_hidden.log", *pages(1)),
+        write_log("_hidden.log", *pages(1, "hidden")),
         write_log("damaged.log.gz", *pages(1)),
         str(tmp_path / "missing.log"),
-        str(tmp_path / "posts"),
+        str(tmp_path / "none*.log"),
         good,
     ]
     tracker = FakeTracker(tmp_path / "posts")
@@ -72,9 +76,10 @@ def test_each_file_succeeds_or_fails_on_its_own(spark, settings, write_log, tmp_
         "filtered.log": ("accepted", 1, 1, 0, 0, None, True),
         "empty.log": ("accepted", 0, 0, 0, 0, None, True),
         "bad.log": ("rejected", None, None, None, None, 6, False),
-        **dict.fromkeys(["_hidden.log", "damaged.log.gz", "missing.log", "posts"], unreadable),
+        "_hidden.log": ("accepted", 1, 0, 1, 1, None, True),
+        **dict.fromkeys(["damaged.log.gz", "missing.log", "none*.log"], unreadable),
     }
-    assert sorted(tracker.urls()) == urls(4) + urls(3, "exact")
+    assert sorted(tracker.urls()) == urls(4) + urls(3, "exact") + urls(1, "hidden")
 
 
 def test_a_post_holds_the_token_and_whole_hits_in_line_order(spark, settings, write_log, tmp_path):
@@ -104,7 +109,7 @@ def test_failed_posts_stop_nothing_and_only_they_are_posted_again(spark, setting
     receipts = DeliveryLedger(spark, options["ledger_folder"]).receipts().orderBy("batch_no")
     assert receipts.select("http_status", "error", "submitted_so_far").collect() == [
         (204, None, 3),
-        (None, "ConnectionError", 6),
+        (None, "ConnectionError: [token]", 6),
         (200, None, 7),
     ]
     assert run_import(spark, paths, settings, **options).ok
@@ -156,7 +161,7 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, settings, writ
     endings = [b"\r\n", b"\n", b"\r"]
     content = b"".join(text.encode() + endings[n % 3] for n, text in enumerate(texts))
     (tmp_path / "a.log").write_bytes(content + b"\xff\xc2\x85")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "257"}):
+    with spark_settings(spark, {SPLIT_BYTES.setting: "17"}):
         numbered = read_numbered_lines(open_logs(spark, [str(tmp_path / "a.log")]))
         states = validate_logs(open_logs(spark, [write_log("b.log", *pages(4), "x", "y")]), settings.rules)
     assert dict(numbered.select("line_no", "line").collect()) == dict(enumerate([*texts, "�\x85"], 1))
@@ -192,5 +197,118 @@ def test_the_command_line_reports_and_signals_failure(spark, write_log, tmp_path
     options = ["--dry-run", "--settings", write_log("settings.toml", "[exclude]", 'signatures_file = "bots.txt"')]
     good = write_log("a.log", log_line(http_user_agent="Zorp 1"), log_line(http_user_agent="Zorp"))
     assert main([good, *options, "--report", str(tmp_path / "report")]) == 0
-    assert by_name(spark.read.json(str(tmp_path / "report")), "by_bot", "to_submit") == {"a.log": (1, 1)}
+    assert by_name(spark.read.json(f"{tmp_path}/report/files"), "by_bot", "to_submit") == {"a.log": (1, 1)}
     assert main([good, write_log("b.log", "{"), *options]) == 1
+
+
+def test_folders_and_patterns_find_every_file_whatever_its_name(spark, tmp_path):
+    names = ["_a.log", ".old/.b.log", "web=1/c [1]%20T00:00.log", "old/2024/d.log.gz", "old/e.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        content = f"\N{BYTE ORDER MARK}{name}\r\n".encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    (tmp_path / "old/loop").symlink_to(tmp_path)
+
+    def found(*paths):
+        logs = open_logs(spark, [f"{tmp_path}/{path}" for path in paths])
+        rows = read_numbered_lines(logs).join(logs.files, "file_id").collect()
+        assert all(row.line == f"\N{BYTE ORDER MARK}{Path(row.path).relative_to(tmp_path)}" for row in rows)
+        return sorted(row.line[1:] for row in rows)
+
+    assert found("", names[2]) == sorted(names)
+    assert found("*/*.log", "o?d/20[0-9][0-9]") == sorted(names[1:4])
+    assert found() == []
+
+
+def test_a_file_that_is_rotated_away_or_cut_after_listing_fails_alone(spark, settings, write_log, tmp_path):
+    paths = [write_log(f"{name}.log", *pages(2, name)) for name in "abc"]
+    (tmp_path / "d.gz").write_bytes(gzip.compress("\n".join(pages(900)).encode())[:-20])
+    logs, tracker = open_logs(spark, [*paths, str(tmp_path / "d.gz")]), FakeTracker(tmp_path / "posts")
+    Path(paths[0]).rename(tmp_path / "a.log.1")
+    write_log("b.log")
+    report = run_import(spark, logs, settings, transport=tracker, check=False)
+    failures = by_name(report.failures, "cause", "detail")
+    assert {name: cause for name, (cause, _) in failures.items()} == dict.fromkeys(["a.log", "b.log", "d.gz"], "unreadable")
+    assert "No such file" in failures["a.log"][1] and "cut or replaced" in failures["b.log"][1]
+    assert tracker.urls() == urls(2, "c")
+
+
+def test_failures_are_reported_with_their_causes_also_by_a_dry_run(spark, settings, write_log, tmp_path):
+    bad_lines = {
+        "malformed": "{",
+        "bad_uri": log_line(request_uri=None),
+        "no_forwarded_for": log_line("remote_addr", http_x_forwarded_for=None),
+        "no_remote_addr": log_line("remote_addr", "request_uri"),
+        "bad_client_address": log_line(http_x_forwarded_for="", remote_addr=None),
+        "no_uri": log_line("request_uri", http_accept=None),
+        "null_accept": log_line("geoip_country_code", http_accept=None),
+        "no_country": log_line("geoip_country_code"),
+    }
+    paths = [write_log(cause, *pages(2), line, "x") for cause, line in bad_lines.items()] + [write_log("a", *pages(4))]
+    settings = replace(settings, rules=RuleSet.from_lists(addresses=["10.0.0.0/8"]))
+    options = {"transport": FakeTracker(tmp_path / "posts", {(1, 1): 403}), "check": False}
+    dry, real = (run_import(spark, paths, settings, dry_run=dry_run, **options).failures for dry_run in (True, False))
+    columns = ("cause", "line_no", "batch_no", "n_hits", "http_status")
+    assert by_name(dry, *columns) == {cause: (cause, 3, None, None, None) for cause in bad_lines}
+    assert by_name(real, *columns) == by_name(dry, *columns) | {"a": ("post_failed", None, 1, 1, 403)}
+
+
+def test_a_failed_connection_fails_one_batch_and_is_tried_again_for_the_next(spark, settings, write_log, tmp_path):
+    class SlowToWake(FakeTracker):
+        tries = 0
+
+        @contextlib.contextmanager
+        def connect(self, tracker):
+            self.tries += 1
+            if self.tries == 1:
+                raise OSError(f"https://user:made-up@proxy.invalid refused {tracker.authorized('{}')!r}")
+            with super().connect(tracker) as send:
+                yield send
+            raise OSError("cannot hang up")
+
+    tracker = SlowToWake(tmp_path / "posts")
+    report = run_import(spark, [write_log("a.log", *pages(5))], settings, transport=tracker, check=False)
+    (failure,) = report.failures.collect()
+    assert (failure.cause, failure.batch_no, tracker.urls()) == ("post_failed", 0, urls(5)[3:])
+    assert failure.detail.startswith("OSError: https://proxy.invalid refused") and "made-up" not in failure.detail
+
+
+def test_a_ledger_never_vouches_for_hits_under_other_settings(spark, settings, write_log, tmp_path):
+    tracker, paths = FakeTracker(tmp_path / "posts"), [write_log("a.log", *pages(7))]
+    options = {"transport": tracker, "ledger_folder": str(tmp_path / "ledger"), "check": False}
+    original = replace(settings, rules=RuleSet.from_lists(paths=["/[0-3]"]))
+    assert run_import(spark, paths, original, **options).ok
+    elsewhere = replace(TRACKER, url="https://other.invalid")
+    for change in ({"rules": RuleSet()}, {"batch_size": 2}, {"site_id": "8"}, {"tracker": elsewhere}):
+        report = run_import(spark, paths, replace(original, **change), **options)
+        assert (report.ok, by_name(report.failures, "cause")) == (False, {"a.log": ("settings_changed",)})
+    without_effect = replace(original, rules=RuleSet.from_lists(paths=["/[0-3]", "/other"]))
+    assert run_import(spark, paths, without_effect, **options).ok
+    assert tracker.urls() == urls(7)[4:]
+
+
+def test_receipts_are_committed_wave_by_wave_and_their_journals_removed(spark, settings, write_log, tmp_path):
+    paths = [write_log(f"{n}.log", *pages(4, f"{n}-")) for n in range(8)]
+    batches = bulk_requests(open_logs(spark, paths), settings)
+    ledger, tracker = DeliveryLedger(spark, str(tmp_path / "ledger")), FakeTracker(tmp_path / "posts")
+    with spark_settings(spark, {BATCHES_PER_TASK.setting: "2"}):
+        with stopped_at_commit(2):
+            ledger.deliver(batches, TRACKER, tracker)
+        assert 0 < ledger.receipts().count() < len(tracker.posts())
+        status = ledger.deliver(batches, TRACKER, tracker)
+    assert [(row.attempts, row.delivered) for row in status.collect()] == [(1, True)] * 16
+    assert sorted(tracker.urls()) == [url for n in range(8) for url in urls(4, f"{n}-")]
+    assert len([*(tmp_path / "ledger/journal").iterdir()]) == 1
+
+
+def test_a_signature_file_extends_or_replaces_the_short_list_that_is_warned_of(spark, write_log, caplog):
+    def loaded(*lines):
+        settings = replace(load_settings(write_log("settings.toml", "[exclude]", *lines)), tracker=TRACKER)
+        settings.required_tracker()
+        return [pattern for _, pattern in settings.rules.patterns("bot")]
+
+    write_log("bots.txt", "Zorp ", "", "a(")
+    assert loaded('signatures_file = "bots.txt"') == ["Zorp "]
+    assert loaded('signatures_file = "bots.txt"', 'signatures_mode = "extend"') == [*BOT_SIGNATURES, "Zorp "]
+    assert "of bots.txt: 'a('" in caplog.text and "built-in" not in caplog.text
+    assert loaded() == [*BOT_SIGNATURES] and "built-in" in caplog.text
