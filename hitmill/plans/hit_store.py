@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.operators.files import is_accepted, lines_of
+from hitmill.operators.files import is_accepted
 from hitmill.operators.hits import bad_lines, judge_lines, kept_hits, with_day
+from hitmill.operators.skew import join_lookup
 from hitmill.plans.importing import JudgedLogs
 from hitmill.schema import DROPPED, HIT_FIELDS, KEPT, text_columns
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet
-from hitmill.storage.scratch import materialize
+from hitmill.storage.scratch import materialize, scratch_scope
 from hitmill.storage.table import StoredTable
 
 HIT_COLUMNS = f"file_id bigint, line_no bigint, day date, {text_columns(HIT_FIELDS)}"
@@ -27,32 +28,42 @@ _FILE_COLUMNS = (
 class HitStore:
     """A table of `hits` partitioned by day, a ledger of the `files` handled, and a list of those `not_imported`.
 
-    The ledger is committed last. A run that stops before that is repeated from its start, and then
-    replaces what it had stored, so nothing is lost or doubled.
+    The ledger knows the days of each file's hits, so a run reads only the days from which it removes some.
+    A run notes its files as unfinished first and commits the ledger last. If it stops in between, the
+    next run removes what it had stored and starts over, so nothing is lost or doubled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.hits = StoredTable(spark, f"{folder}/hits", HIT_COLUMNS, partition_by="day")
-        self.files = StoredTable(spark, f"{folder}/files", _FILE_COLUMNS)
+        self.files = StoredTable(spark, f"{folder}/files", f"{_FILE_COLUMNS}, days array<date>")
         self.not_imported = StoredTable(spark, f"{folder}/not-imported", _FILE_COLUMNS)
+        self._begun = StoredTable(spark, f"{folder}/begun", "file_id bigint, days array<date>")
 
     def add(self, logs: LogSet, settings: ImportSettings, replace_paths: bool = False) -> None:
         """Store the hits of the accepted files among those not handled before.
 
         With `replace_paths`, a path keeps only the hits of its newest accepted file.
         """
-        handled = self.files.read()
-        new_files = materialize(logs.files.join(handled, "file_id", "left_anti"), "new-files")
-        if new_files.isEmpty():
-            return
-        judged = JudgedLogs.of(logs.only(new_files), settings)
-        states = judged.files.select(handled.columns)
-        known = handled.withColumn("new", F.lit(False)).unionByName(states.withColumn("new", F.lit(True)))
-        wanted = known.where(is_accepted())
+        with scratch_scope(self.hits.spark):
+            handled = self.files.read()
+            new_files = materialize(logs.files.join(handled, "file_id", "left_anti"), "new-files")
+            if not new_files.isEmpty():
+                self._store(JudgedLogs.of(logs.only(new_files), settings), handled, replace_paths)
+
+    def _store(self, judged: JudgedLogs, handled: DataFrame, replace_paths: bool) -> None:
+        # The day is wrapped because a set would drop the null of hits without a valid time.
+        days = with_day(kept_hits(judged.lines)).groupBy("file_id").agg(F.collect_set(F.struct("day"))["day"].alias("days"))
+        states = materialize(judged.files.join(days, "file_id", "left").select(handled.columns), "file-days")
+        unfinished = self._begun.read().join(handled, "file_id", "left_anti")
+        wanted, obsolete = states.where(is_accepted()), unfinished
         if replace_paths:
-            wanted = materialize(_newest_per_path(wanted), "current-files")
-        self._swap_hits(keep=wanted.where(~F.col("new")), add=replace(judged, files=wanted.where("new")).hits())
-        self.not_imported.replace(known.where(~is_accepted()))
+            rivals = _newest_per_path(handled.where(is_accepted()).join(wanted, "path", "left_semi"))
+            newest = materialize(_newest_per_path(rivals.unionByName(wanted)), "newest-files")
+            obsolete = obsolete.union(rivals.join(newest, "file_id", "left_anti").select("file_id", "days"))
+            wanted = wanted.join(newest, "file_id", "left_semi")
+        self._begun.replace(unfinished.union(wanted.select("file_id", "days")))
+        self._swap_hits(obsolete, replace(judged, files=wanted).hits())
+        self.not_imported.append(states.where(~is_accepted()).join(self.not_imported.read(), "file_id", "left_anti"))
         self.files.append(states)
 
     def paths(self) -> DataFrame:
@@ -71,13 +82,13 @@ class HitStore:
             )
         )
 
-    def _swap_hits(self, keep: DataFrame, add: DataFrame) -> None:
-        """In one commit, add hits and drop those of files not in `keep`, rewriting only the days that lose some."""
-        file_days = self.hits.read().select("file_id", "day").distinct()
-        losing = self.hits.partitions_of(file_days.join(keep, "file_id", "left_anti"))
-        rows = with_day(add)
+    def _swap_hits(self, obsolete: DataFrame, added: DataFrame) -> None:
+        """In one commit, add hits and drop those of obsolete files, rewriting only the days that lose some."""
+        losing = self.hits.partitions_of(obsolete.select(F.explode("days").alias("day")))
+        rows = with_day(added).drop("stretch")
         if losing:
-            rows = rows.unionByName(lines_of(self.hits.read(losing), keep))
+            gone = materialize(obsolete.select("file_id").distinct(), "obsolete-files")
+            rows = rows.unionByName(join_lookup(self.hits.read(losing), gone, ["file_id"], "left_anti"))
         self.hits.replace(rows, losing)
 
 
@@ -89,22 +100,25 @@ def _newest_per_path(files: DataFrame) -> DataFrame:
 class SortedLines:
     """Three tables that account for every line: `hits`, `dropped` requests and a `quarantine` of bad lines.
 
-    No file is rejected here. A bad line is kept as it came, so that it can be repaired and imported.
+    No file is rejected here. A bad line is kept as it came, and the hits that `salvage` finds in it
+    are kept apart as `recovered`, since one line may then hold several.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.hits = StoredTable(spark, f"{folder}/hits", HIT_COLUMNS, partition_by="day")
         self.dropped = StoredTable(spark, f"{folder}/dropped", _DROPPED_COLUMNS)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_COLUMNS)
+        self.recovered = StoredTable(spark, f"{folder}/recovered", f"record_no int, {HIT_COLUMNS}", partition_by="day")
 
     def add(self, lines: DataFrame, settings: ImportSettings, load: str) -> None:
         """Sort numbered lines into the tables. Repeating a `load` completes it and doubles nothing."""
         verdict = F.col("verdict")
         judged = judge_lines(lines.select("file_id", "line_no", "line"), settings.active_rules, settings.site_id)
-        judged = materialize(judged.withColumn("line", F.when(verdict != KEPT, F.col("line"))), "judged-lines")
-        self.hits.append(with_day(kept_hits(judged)), load)
-        self.dropped.append(judged.where(verdict.isin(*DROPPED)), load)
-        self.quarantine.append(bad_lines(judged), load)
+        with scratch_scope(self.hits.spark):
+            judged = materialize(judged.withColumn("line", F.when(verdict != KEPT, F.col("line"))), "judged-lines")
+            self.hits.append(with_day(kept_hits(judged)), load)
+            self.dropped.append(judged.where(verdict.isin(*DROPPED)), load)
+            self.quarantine.append(bad_lines(judged), load)
 
     def destinations(self) -> DataFrame:
         """Where each line went, with a hit's `url` and `cip` or a bad line's `raw_line`."""

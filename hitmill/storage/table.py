@@ -3,19 +3,23 @@
 Overwriting Parquet in place loses data if a job stops halfway. Here every change writes new
 folders, then publishes a numbered JSON manifest of the folders that now make up the table.
 Nothing is deleted; folders that the latest manifest does not list are left to a retention policy.
-A table has one writer at a time.
+Small commits are merged as they pile up, so neither the manifest nor the files that a reader opens
+grow with the age of the table. A table has one writer at a time.
 """
 
 import bisect
 import json
+import urllib.parse
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hitmill.limits import COMMITS_PER_MERGE
 from hitmill.storage import files
 
 # A date as ISO text. Logs can hold dates beyond the range of Python's own type.
@@ -24,12 +28,16 @@ Partition = str | None
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Folders that hold so many bytes together are not worth rewriting.
+_LARGEST_MERGE_BYTES = 16 << 30
+
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
-    folders: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
+    # Each folder with the number of merges behind it, or None if it is large enough to be left alone.
+    folders: dict[str, int | None] = field(default_factory=dict)
+    load: str | None = None
 
 
 class StoredTable:
@@ -38,6 +46,7 @@ class StoredTable:
     A change may carry the name of its `load`. The table remembers these names and ignores a
     load that it has already taken, which makes stopped or repeated jobs safe to run again.
     Very large rows need `rows_per_file`, because a reader decodes thousands of a file's rows at once.
+    If later rows supersede earlier ones, `condense` can drop those whenever commits are merged.
     """
 
     def __init__(
@@ -47,26 +56,23 @@ class StoredTable:
         schema: str | StructType,
         partition_by: str | None = None,
         rows_per_file: int = 0,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._condense = condense
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later changes do not affect the result."""
         folders = self._latest().folders
-        if partitions is not None:
-            folders = self._within(folders, partitions)
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
+        return self._read(folders if partitions is None else self._within(folders, partitions))
 
     def has_load(self, load: str) -> bool:
         """Whether a change of this name has been committed."""
-        return load in self._latest().loads
+        return load == self._latest().load or files.exists(self.spark, self._load_path(load))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows fall into. There is one per date, so the calendar bounds them."""
@@ -81,15 +87,15 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[Partition] | None = None, load: str | None = None
     ) -> None:
         """Drop the given partitions, by default everything, and add rows, which may fall into any partition."""
-        before = self._latest()
-        if load in before.loads:
+        if load is not None and self.has_load(load):
             return
+        before = self._latest()
         dropped = set(before.folders if partitions is None else self._within(before.folders, partitions))
-        after = _Manifest(
-            version=before.version + 1,
-            folders=[folder for folder in before.folders if folder not in dropped] + self._write(rows),
-            loads=before.loads if load is None else [*before.loads, load],
-        )
+        staying = {folder: merges for folder, merges in before.folders.items() if folder not in dropped}
+        after = _Manifest(before.version + 1, self._merged(staying | dict.fromkeys(self._write(rows), 0)), load)
+        # A manifest names only its own load. That of the one before is remembered by a marker from now on.
+        if before.load is not None:
+            files.make_folder(self.spark, self._load_path(before.load))
         files.publish_text(self.spark, self._manifest_path(after.version), json.dumps(asdict(after)))
 
     def upsert(
@@ -105,6 +111,26 @@ class StoredTable:
         written = rows if delete_where is None else rows.where(~delete_where)
         self.replace(unchanged.unionByName(written), touched, load)
 
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
+
+    def _merged(self, folders: dict[str, int | None]) -> dict[str, int | None]:
+        """Rewrite as one the folders of a partition that has too many of the same age. A row is seldom moved."""
+        kinds = {folder: (folder.partition("/")[2], merges) for folder, merges in folders.items() if merges is not None}
+        piles = {kind for kind, count in Counter(kinds.values()).items() if count >= COMMITS_PER_MERGE.of(self.spark)}
+        if not piles:
+            return folders
+        merges = min(merges for _, merges in piles)
+        piled = [folder for folder, kind in kinds.items() if kind in piles and kind[1] == merges]
+        if sum(files.size(self.spark, f"{self.path}/{folder}") for folder in piled) > _LARGEST_MERGE_BYTES:
+            return self._merged(folders | dict.fromkeys(piled))
+        others = {folder: folders[folder] for folder in folders.keys() - piled}
+        rewritten = self._write(self._condense(self._read(piled)).hint("rebalance"))
+        return self._merged(others | dict.fromkeys(rewritten, merges + 1))
+
     def _write(self, rows: DataFrame) -> list[str]:
         commit = f"commit=c{uuid.uuid4().hex[:16]}"
         target = f"{self.path}/{commit}"
@@ -118,10 +144,13 @@ class StoredTable:
         return [f"{commit}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
 
     @staticmethod
-    def _within(folders: list[str], partitions: Collection[Partition]) -> list[str]:
+    def _within(folders: Collection[str], partitions: Collection[Partition]) -> list[str]:
         names = {partition or _NULL_PARTITION for partition in partitions}
         return [folder for folder in folders if folder.rpartition("=")[2] in names]
 
+    def _load_path(self, load: str) -> str:
+        return f"{self.path}/_loads/load-{urllib.parse.quote(load, safe='')}"
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 

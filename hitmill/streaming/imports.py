@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.delivery.ledger import BATCH_KEY, DeliveryLedger
-from hitmill.delivery.transport import Transport
+from hitmill.delivery.transport import RECEIPT, Transport
 from hitmill.functions.values import total, utc_day
 from hitmill.operators.batches import assign_batches, encode_file_batches, number_file_hits
 from hitmill.operators.files import is_accepted, lines_of
@@ -44,9 +45,8 @@ class LineImport(StreamJob):
 class BatchFiller(StreamJob):
     """Gives each hit of a stream of lines a lasting place in its file's batches, and stores full `batches`.
 
-    The places are kept in the table `hits` rather than in per-file stream state, because state
-    would pass all hits of a large file through one task. A small index tells how far each file
-    has got and which increments hold parts of a batch, so that the others need not be read again.
+    Stream state would pass all hits of a large file through one task, so a table takes its place. It holds
+    only each file's tail: the hits of its open batch, or its last hit, which tells how far the file has got.
     """
 
     _END = "end-of-stream"
@@ -54,9 +54,9 @@ class BatchFiller(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: ImportSettings):
         super().__init__(spark, folder)
         self._settings = settings
-        part = "file_id bigint, batch_no bigint, load string, hit_no bigint"
-        self._parts = self.table("parts", part)
-        self.hits = self.table("hits", f"{part}, batch_pos int, line_no bigint, {text_columns(HIT_FIELDS)}")
+        place = "file_id bigint, line_no bigint, hit_no bigint, batch_no bigint, batch_pos int"
+        self.hits = self.table("hits", f"{place}, {text_columns(HIT_FIELDS)}")
+        self._tails = self.table("tails", f"{place}, {text_columns(HIT_FIELDS)}")
         self.batches = self.table("batches", PAYLOAD_COLUMNS, rows_per_file=256)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -65,36 +65,45 @@ class BatchFiller(StreamJob):
         return kept_hits(judge_lines(stream, self._settings.active_rules, self._settings.site_id))
 
     def store(self, increment: DataFrame, load: str) -> None:
-        size, is_new = self._settings.batch_size, F.col("load") == load
-        self.hits.append(assign_batches(self._numbered_on(increment), size).withColumn("load", F.lit(load)), load)
-        new_parts = self.hits.read().where(is_new).groupBy(*BATCH_KEY, "load").agg(F.max("hit_no").alias("hit_no"))
-        self._parts.append(new_parts, load)
-
-        parts = self._parts.read()
-        filled = parts.where(is_new & (F.col("hit_no") % size == 0)).select(BATCH_KEY)
-        loads = [row.load for row in parts.join(filled, BATCH_KEY, "left_semi").select("load").distinct().collect()]
-        hits = self.hits.read().where(F.col("load").isin(loads)).join(filled, BATCH_KEY, "left_semi")
-        self.batches.append(encode_file_batches(hits), load)
-
-    def _numbered_on(self, increment: DataFrame) -> DataFrame:
+        # The tails are committed last, so an increment that comes again gives its hits the same places.
+        if self._tails.has_load(load):
+            return
+        tails = self._tails.read()
+        placed = assign_batches(self._numbered_on(increment, tails), self._settings.batch_size)
+        placed = materialize(placed.select(tails.columns), "placed-hits")
+        self.hits.append(placed, load)
+        filled = placed.where(self._ends_batch()).select(BATCH_KEY)
+        unsent = tails.where(~self._ends_batch()).union(placed)
+        self.batches.append(encode_file_batches(unsent.join(filled, BATCH_KEY, "left_semi")), load)
+
+        everything = tails.union(placed)
+        last_hits = everything.groupBy("file_id").agg(F.max("hit_no").alias("hit_no"))
+        counters = everything.where(self._ends_batch()).join(last_hits, ["file_id", "hit_no"], "left_semi")
+        self._tails.replace(unsent.join(filled, BATCH_KEY, "left_anti").unionByName(counters), load=load)
+
+    def finish(self) -> None:
+        """End the stream by writing the batches that never filled."""
+        self.batches.append(encode_file_batches(self._tails.read().where(~self._ends_batch())), self._END)
+
+    def _ends_batch(self) -> Column:
+        return F.col("batch_pos") == self._settings.batch_size
+
+    @staticmethod
+    def _numbered_on(increment: DataFrame, tails: DataFrame) -> DataFrame:
         """The increment's hits with a `hit_no` that continues each file's count."""
         arrived = materialize(increment, "arrived-hits")
-        placed = self._parts.read().groupBy("file_id").agg(F.max("hit_no").alias("placed"))
+        placed = tails.groupBy("file_id").agg(F.max("hit_no").alias("placed"))
         counts = arrived.select("file_id").distinct().join(placed, "file_id", "left").fillna(0)
         numbered = number_file_hits(lines_of(arrived, materialize(counts, "file-counts"), ["placed"]))
         return numbered.withColumn("hit_no", F.col("placed") + F.col("hit_no"))
 
-    def finish(self) -> None:
-        """End the stream by writing the batches that never filled."""
-        unfinished = self.hits.read().join(self.batches.read(), BATCH_KEY, "left_anti")
-        self.batches.append(encode_file_batches(unfinished), self._END)
-
 
 class FileImport(StreamJob):
     """Imports and posts each file of a stream of arrivals, whole or not at all.
 
     `open_files` turns arrivals into logs: `open_arrivals` for a watched folder, or an archive's `only`.
-    It keeps a `ledger` of receipts, the `status` of every file and `totals` per day of arrival.
+    It keeps all `receipts`, the `status` of every file and `totals` per day of arrival. A file arrives only
+    once, so each increment has a ledger of its own and reads nothing of the earlier ones.
     """
 
     _TOTALS = ("files", "accepted_files", "ok_files", "hits_submitted", "hits_delivered")
@@ -110,13 +119,16 @@ class FileImport(StreamJob):
         super().__init__(spark, folder)
         self._open_files, self._settings, self._transport = open_files, settings, transport
         counts = "found bigint, submitted bigint, delivered bigint, failed_batches bigint, first_bad_line bigint"
-        self.ledger = DeliveryLedger(spark, f"{folder}/ledger")
-        self.status = self.table("status", f"file_id bigint, path string, state string, ok boolean, {counts}")
+        outcome = "state string, ok boolean, cause string, problem string"
+        self.receipts = self.table("receipts", from_arrow_schema(RECEIPT).toDDL())
+        self.status = self.table("status", f"file_id bigint, path string, {outcome}, {counts}")
         self.totals = self.table("totals", ", ".join(["arrival_day date", *(f"{n} bigint" for n in self._TOTALS)]))
 
     def store(self, increment: DataFrame, load: str) -> None:
-        logs = self._open_files(increment)
-        files = materialize(deliver_logs(logs, self._settings, self.ledger, self._transport, run=load), "file-status")
+        ledger = DeliveryLedger(self.spark, f"{self.folder}/ledgers/{load}")
+        files, _ = deliver_logs(self._open_files(increment), self._settings, ledger, self._transport, run=load)
+        files = materialize(files, "file-status")
+        self.receipts.append(ledger.receipts(), load)
         self.status.append(files, load)
         added = files.select(
             utc_day(F.unix_seconds("arrived_at")).alias("arrival_day"),

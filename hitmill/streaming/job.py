@@ -38,9 +38,9 @@ class StreamJob:
         writer = self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._take)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def table(self, name: str, schema: str, partition_by: str | None = None, rows_per_file: int = 0) -> StoredTable:
+    def table(self, name: str, schema: str, partition_by: str | None = None, **options) -> StoredTable:
         """A table in the job's folder."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, rows_per_file)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, partition_by, **options)
 
     def _take(self, increment: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.functions.values import DAY, utc_day
+from hitmill.operators.skew import broadcast_if_few
 from hitmill.plans.receipts import confirm_receipts, is_acknowledged
 from hitmill.storage.scratch import materialize
 from hitmill.streaming.job import StreamJob
 
 _RECEIPT = "receipt_id bigint, batch_id bigint, n_hits int, sent_at timestamp"
+_TIME = "instant bigint, day date"
 
 
 class ReceiptMatcher(StreamJob):
-    """Keeps `outcomes`: for each acknowledged post, how many of its hits were stored within `seconds`.
+    """Keeps, for each acknowledged post, how many of its hits were stored within `seconds`.
 
     A stream-stream outer join holds unmatched receipts back until a watermark passes, and loses
-    rows if one stream lags. So both sides are stored by day, and every increment works out anew
-    the outcomes of the days that it can affect. Start it with the receipts, then the hits.
+    rows if one stream lags. So both sides are stored, and an increment works out anew only the outcomes
+    of its own batches, from the rows near it in time. Start it with the receipts, then the hits.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seconds: int = 300):
@@ -26,9 +28,14 @@ class ReceiptMatcher(StreamJob):
             raise ValueError("hits must be expected within a day of their post")
         super().__init__(spark, folder)
         self._seconds = seconds
-        self._receipts = self.table("receipts", f"{_RECEIPT}, day date", "day")
-        self._hits = self.table("hits", "batch_id bigint, batch_pos int, received_at timestamp, day date", "day")
-        self.outcomes = self.table("outcomes", f"{_RECEIPT}, matched_hits bigint, confirmed boolean, day date", "day")
+        self._receipts = self.table("receipts", f"{_RECEIPT}, {_TIME}", "day")
+        self._hits = self.table("hits", f"batch_id bigint, batch_pos int, received_at timestamp, {_TIME}", "day")
+        outcome = f"{_RECEIPT}, day date, matched_hits bigint, confirmed boolean"
+        self._outcomes = self.table("outcomes", outcome, "day", condense=_latest)
+
+    def outcomes(self) -> DataFrame:
+        """Every receipt so far with its `matched_hits`, and whether that makes it `confirmed`."""
+        return _latest(self._outcomes.read())
 
     def transform(self, receipts: DataFrame, hits: DataFrame) -> DataFrame:
         posts = receipts.where(is_acknowledged()).select("receipt_id", "batch_id", "n_hits", "sent_at")
@@ -36,12 +43,23 @@ class ReceiptMatcher(StreamJob):
 
     def store(self, increment: DataFrame, load: str) -> None:
         instant = F.unix_seconds(F.coalesce("sent_at", "received_at"))
-        arrived = materialize(increment.distinct().withColumn("day", utc_day(instant)), "arrivals")
+        arrived = materialize(increment.distinct().withColumns({"instant": instant, "day": utc_day(instant)}), "arrivals")
         self._receipts.append(arrived.where(F.isnotnull("sent_at")), load)
         self._hits.append(arrived.where(F.isnotnull("received_at")), load)
 
+        rows, first, last = arrived.agg(F.count("*"), F.min(instant) - self._seconds, F.max(instant)).fillna(0).first()
+        batches = broadcast_if_few(arrived.select("batch_id").distinct(), rows)
         affected = F.explode(F.array("day", utc_day(instant - self._seconds))).alias("day")
-        days = self.outcomes.partitions_of(arrived.select(affected))
+        days = self._outcomes.partitions_of(arrived.select(affected))
         hit_days = days | {str(date.fromisoformat(day) + timedelta(days=1)) for day in days}
-        outcomes = confirm_receipts(self._receipts.read(days), self._hits.read(hit_days), self._seconds)
-        self.outcomes.replace(outcomes.withColumn("day", utc_day(F.unix_seconds("sent_at"))), days, load)
+        receipts = self._receipts.read(days).where(F.col("instant").between(first, last))
+        hits = self._hits.read(hit_days).where(F.col("instant").between(first, last + self._seconds))
+        own = (side.join(batches, "batch_id", "left_semi") for side in (receipts, hits))
+        outcomes = confirm_receipts(*own, self._seconds)
+        self._outcomes.append(outcomes.withColumn("day", utc_day(F.unix_seconds("sent_at"))), load)
+
+
+def _latest(outcomes: DataFrame) -> DataFrame:
+    """Hits only ever come in, so a receipt's latest outcome is its best."""
+    receipts = outcomes.groupBy("receipt_id", "batch_id", "n_hits", "sent_at", "day")
+    return receipts.agg(F.max("matched_hits").alias("matched_hits"), F.bool_or("confirmed").alias("confirmed"))

@@ -11,29 +11,30 @@ from hitmill.plans.visits import VISIT_GAP
 from hitmill.rules import RuleSet
 from hitmill.schema import VISITOR
 from hitmill.storage.scratch import materialize
-from hitmill.storage.table import Partition
 from hitmill.streaming.job import StreamJob
 
 _MEASURES = {"hits": F.sum, "bytes": total}
+_VISIT = [*VISITOR, "start", "end", *_MEASURES]
 
 
 class VisitTracker(StreamJob):
     """Merges trackable requests into stored visits. A late request may extend one or join two.
 
     Spark's session windows need a watermark and drop what comes after it. Here the table is the
-    state instead, and an increment rewrites only the days in which a visit that it touches ends.
+    state instead. An increment rewrites nothing: it adds the visits that it made with a `sign` of 1,
+    and those that these supersede with -1. Such pairs vanish when the table merges its commits.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: RuleSet):
         super().__init__(spark, folder)
         self._rules = rules
-        schema = "cip string, ua string, start bigint, end bigint, hits bigint, bytes bigint, end_day date"
-        self._spans = self.table("visits", schema, partition_by="end_day")
+        schema = "cip string, ua string, start bigint, end bigint, hits bigint, bytes bigint, end_day date, sign int"
+        self._changes = self.table("visits", schema, partition_by="end_day", condense=_net)
 
     def visits(self) -> DataFrame:
         """All visits so far, those that may still grow included."""
         times = [F.timestamp_seconds("start").alias("started_at"), F.timestamp_seconds("end").alias("ended_at")]
-        return self._spans.read().select(*VISITOR, *times, *_MEASURES)
+        return _net(self._changes.read()).select(*VISITOR, *times, *_MEASURES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timed(trackable(stream, self._rules), "time_iso8601").select(
@@ -46,17 +47,21 @@ class VisitTracker(StreamJob):
 
     def store(self, increment: DataFrame, load: str) -> None:
         arrived = materialize(bucket_spans(increment, VISITOR, "instant", VISIT_GAP, _MEASURES), "arrived-spans")
-        days = self._days_within_reach(arrived)
-        spans = arrived.unionByName(self._spans.read(days).drop("end_day"))
-        merged = merge_spans(spans, VISITOR, VISIT_GAP, _MEASURES)
-        self._spans.replace(merged.withColumn("end_day", utc_day(F.col("end"))), days, load)
+        touched = materialize(self._within_reach(arrived), "touched-visits")
+        merged = merge_spans(arrived.unionByName(touched), VISITOR, VISIT_GAP, _MEASURES)
+        changes = merged.select(*_VISIT, F.lit(1).alias("sign")).union(touched.withColumn("sign", F.lit(-1)))
+        self._changes.append(changes.withColumn("end_day", utc_day(F.col("end"))), load)
 
-    def _days_within_reach(self, arrived: DataFrame) -> set[Partition]:
+    def _within_reach(self, arrived: DataFrame) -> DataFrame:
+        """The stored visits that the arrived spans may merge with. Files of visits that ended before are skipped."""
+        earliest = F.lit(arrived.agg(F.min("start") - VISIT_GAP).first()[0]).cast("bigint")
+        recent = self._changes.read().where((F.col("end_day") >= utc_day(earliest)) & (F.col("end") >= earliest))
         reach = arrived.groupBy(F.struct(*VISITOR).alias("visitor")).agg(
             (F.min("start") - VISIT_GAP).alias("earliest"), (F.max("end") + VISIT_GAP).alias("latest")
         )
-        first_day = arrived.agg(utc_day(F.min("start") - VISIT_GAP)).scalar()
         near = (F.col("end") >= F.col("earliest")) & (F.col("start") <= F.col("latest"))
-        recent = self._spans.read().where(F.col("end_day") >= first_day)
-        same_visitor = F.struct(*VISITOR) == F.col("visitor")
-        return self._spans.partitions_of(recent.join(reach, same_visitor & near, "left_semi"))
+        return _net(recent.join(reach, (F.struct(*VISITOR) == F.col("visitor")) & near, "left_semi")).select(_VISIT)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*_VISIT, "end_day").agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
