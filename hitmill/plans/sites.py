@@ -1,63 +1,49 @@
-"""Preparing the imports of many sites in one pass, each file under its own site's settings."""
+"""Preparing the imports of many sites in one pass, each file under its own site's settings.
 
-import logging
+The settings are joined to the lines as data, so the plan is the same for any number of sites.
+"""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.limits import fetch_configuration
+from hitmill.functions.matching import any_glob_of
 from hitmill.operators.batches import batch_count, file_payloads
 from hitmill.operators.files import if_accepted, lines_of
-from hitmill.operators.filters import with_scoped_verdicts
+from hitmill.operators.filters import Chain, matching_rules, with_chain_verdicts
 from hitmill.operators.hits import outcome_columns
+from hitmill.operators.networks import Networks
 from hitmill.operators.records import parse_records
+from hitmill.operators.skew import SkewedTable
 from hitmill.plans.importing import JudgedLogs
 from hitmill.rules import RuleSet
-from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet
 from hitmill.storage.payloads import write_payloads
-
-logger = logging.getLogger(__name__)
+from hitmill.storage.scratch import materialize
 
 MISCONFIGURED = "misconfigured"
 
 
-def settings_by_site(site_settings: DataFrame, shared: RuleSet) -> dict[int, ImportSettings]:
-    """The usable settings of each site, with the bot signatures of `shared`. Unusable ones are logged."""
-    signatures = tuple(rule for rule in shared.rules if rule.kind == "bot")
-    usable = {}
-    for site in fetch_configuration(site_settings):
-        own = RuleSet.from_lists(**{name: _entries(site, name) for name in ("paths", "extensions", "addresses")})
-        try:
-            usable[site.site_id] = ImportSettings(
-                RuleSet(own.rules + signatures, own.invalid),
-                site_id=str(site.site_id),
-                exclude_bots=site.exclude_bots,
-                batch_size=site.batch_size,
-            )
-        except ValueError as problem:
-            logger.warning("Not importing site %s: %s", site.site_id, problem)
-    return usable
-
-
-def _entries(site: Row, name: str) -> list[str]:
-    return [pattern for pattern in site[name] or () if pattern is not None]
-
-
-def prepare_site_imports(logs: LogSet, sites: dict[int, ImportSettings], folder: str) -> DataFrame:
+def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet, folder: str) -> DataFrame:
     """Write the bulk requests of files that have a `site_id` to one subfolder per site.
 
-    Returns each file's `state`, `idsite`, `found`, `to_submit` and `batches`. A file whose site
-    has no usable settings is `misconfigured`, and its lines are not read.
+    A site has its own paths, extensions and addresses, and may use the bot signatures of `shared`.
+    Returns each file's `state`, `idsite`, `found`, `to_submit` and `batches`. A file whose site is
+    unknown or has a batch size below 1 is `misconfigured`, and its lines are not read.
     """
-    site_id = F.col("site_id")
-    sizes = [F.when(site_id == key, settings.batch_size) for key, settings in sites.items()]
-    files = logs.files.withColumn("batch_size", F.coalesce(*sizes, F.lit(None).cast("int")))
-    configured = F.col("batch_size").isNotNull()
-    records = parse_records(lines_of(logs.lines, files.where(configured & F.col("readable")), ["site_id"]))
-    verdicts = with_scoped_verdicts(records, {key: settings.active_rules for key, settings in sites.items()}, site_id)
-    outcomes = verdicts.select("file_id", "line_no", *outcome_columns(site_id))
-    judged = JudgedLogs.store(LogSet(files, logs.lines), outcomes)
+    sites, networks = _usable_sites(site_settings)
+    files = materialize(SkewedTable(logs.files, ["site_id"]).join(sites.select("site_id", "batch_size"), "left"), "files")
+    site_id, configured = F.col("site_id"), F.col("batch_size").isNotNull()
+    lines = lines_of(logs.lines, files.where(configured & F.col("readable")), ["site_id"])
+
+    # A site's own rules have no ids, so a match counts as one of rule 0.
+    own_rules = {
+        "path": F.array(F.when(F.rlike("uri", "path_regex"), 0)),
+        "extension": F.array(F.when(F.exists("extensions", lambda suffix: F.endswith("url_path", suffix)), 0)),
+        "bot": F.when(F.col("exclude_bots"), matching_rules("bot", shared.patterns("bot"))),
+    }
+    chain = Chain(own_rules, networks, F.col("has_networks"), scope=site_id)
+    verdicts = with_chain_verdicts(parse_records(SkewedTable(lines, ["site_id"]).join(sites)), chain)
+    judged = JudgedLogs.store(LogSet(files, logs.lines), verdicts.select("file_id", "line_no", *outcome_columns(site_id)))
 
     batches = file_payloads(judged.hits(["batch_size"]), F.col("batch_size"), keys=["idsite", "file_id"])
     write_payloads(batches, folder, partition_by=["idsite"])
@@ -70,3 +56,13 @@ def prepare_site_imports(logs: LogSet, sites: dict[int, ImportSettings], folder:
     )
     states = judged.files.withColumn("state", F.when(configured, F.col("state")).otherwise(MISCONFIGURED))
     return states.withColumns(counts).select("file_id", "state", *counts)
+
+
+def _usable_sites(site_settings: DataFrame) -> tuple[DataFrame, Networks]:
+    """The sites that can be imported, stored with their globs as one `path_regex`, and all their networks."""
+    usable = site_settings.where(F.col("batch_size") >= 1)
+    blocks = usable.select("site_id", F.posexplode(F.array_compact("addresses")).alias("rule_id", "pattern"))
+    networks = Networks.from_table(blocks, scope="site_id")
+    with_networks = networks.ranges.select("scope", F.lit(True)).toDF("site_id", "has_networks").distinct()
+    sites = usable.withColumn("path_regex", any_glob_of("paths")).drop("paths", "addresses")
+    return materialize(sites.join(with_networks, "site_id", "left").fillna({"has_networks": False}), "sites"), networks

@@ -1,16 +1,19 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import re
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from hitmill.operators.filters import exclude_bots
 from hitmill.operators.hits import judge_lines, kept_hits
 from hitmill.plans.crawlers import distinct_agents
-from hitmill.plans.importing import bulk_requests
+from hitmill.plans.importing import JudgedLogs, bulk_requests
+from hitmill.plans.sites import prepare_site_imports
 from hitmill.queries import reports
 from hitmill.queries.imports import import_settings
-from hitmill.sources.tables import read_archive, read_rules, read_table
+from hitmill.sources.tables import SCHEMAS, read_archive, read_rules, read_table
 from tests.support import plan_of, spark_settings
 
 
@@ -49,3 +52,14 @@ def test_hits_are_batched_with_two_shuffles_and_never_by_file_alone(spark, odd_d
 
 def test_the_top_pages_are_cut_before_the_ranking_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(reports.top_pages(spark, odd_dir)))
+
+
+def test_a_thousand_sites_are_judged_by_the_same_plan_as_eight(spark, odd_dir, tmp_path):
+    def plan_for(count):
+        own = [(n, 5, n % 2 == 0, [f"/{n}/*"], [f"x{n}"], [f"10.{n % 256}.0.0/16", "10.0.0.1"]) for n in range(count)]
+        sites = spark.createDataFrame(own, SCHEMAS["site_settings"])
+        with mock.patch.object(JudgedLogs, "store", side_effect=InterruptedError) as store, pytest.raises(InterruptedError):
+            prepare_site_imports(read_archive(spark, odd_dir), sites, read_rules(spark, odd_dir), str(tmp_path))
+        return re.sub(r"\d+|Location: .*", "", plan_of(store.call_args.args[1]))
+
+    assert plan_for(1000) == plan_for(8)

@@ -13,7 +13,7 @@ from hitmill.plans.hit_exports import BATCHES_PER_VOLUME, export_in_time_order
 from hitmill.plans.hit_store import HitStore
 from hitmill.plans.hit_upkeep import DailyRollup, purge_excluded, store_by_day, without_resent
 from hitmill.plans.request_tables import RequestTable, store_typed_requests
-from hitmill.plans.sites import prepare_site_imports, settings_by_site
+from hitmill.plans.sites import prepare_site_imports
 from hitmill.queries.imports import import_settings
 from hitmill.queries.sql import statement
 from hitmill.schema import HIT_FIELDS
@@ -115,13 +115,13 @@ def test_purging_or_cleaning_twice_removes_nothing_more(spark, odd_dir, tmp_path
 
 
 def test_each_site_gets_a_folder_of_its_own_batches(spark, odd_dir, tmp_path):
-    sites = settings_by_site(read_table(spark, odd_dir, "site_settings"), read_rules(spark, odd_dir))
-    report = prepare_site_imports(read_archive(spark, odd_dir), sites, str(tmp_path / "out")).collect()
+    sites, rules = read_table(spark, odd_dir, "site_settings"), read_rules(spark, odd_dir)
+    report = prepare_site_imports(read_archive(spark, odd_dir), sites, rules, str(tmp_path / "out")).collect()
     for site in ("1", "2"):
         files = (tmp_path / "out" / f"idsite={site}").glob("part-*")
         batches = [json.loads(line)["body"]["requests"] for file in files for line in file.read_bytes().splitlines()]
         assert len(batches) == sum(row.batches for row in report if row.idsite == site) > 0
-        assert max(map(len, batches)) == sites[int(site)].batch_size
+        assert max(map(len, batches)) == sites.where(F.col("site_id") == site).first().batch_size
         assert {hit["idsite"] for batch in batches for hit in batch} == {site}
 
 
