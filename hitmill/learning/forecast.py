@@ -1,65 +1,90 @@
 """Forecasting each site's hourly hits from its weekly rhythm.
 
-The model is a level per site, times a factor for the hour of the day, times one for the day of
-the week. Factors come from the square roots of the counts, and the busiest hours are capped when
-the level is taken, so that a crawler's burst does not pass for a habit.
+All training hours count, recent weeks more than old ones. They are summed per site and hour of the
+week, so a site has 168 rows however long its history. An hour's busiest week is held against its
+second busiest, which discounts a crawler's single burst but keeps a peak that recurs.
+
+The forecast is a level per site, times a factor for the hour of the day, times one for the day of
+the week. Where an hour's own weeks clearly disagree with that, they are believed instead.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.values import DAY, HOUR, WEEK, floor_to
+from hitmill.functions.values import DAY, HOUR, WEEK, quotient
 from hitmill.plans.load import hourly_hits
 from hitmill.storage.scratch import materialize
 
 # A site's own rhythm gets as much weight as that of all sites once it has this many training hits.
 _HITS_FOR_OWN_RHYTHM = 20_000
 
-_CAP_PERCENTILE = 0.98
+# A count within so many standard deviations of another is put down to chance.
+_DEVIATIONS = 3
+
+
+def forecast_hourly_hits(
+    hits: DataFrame, start: datetime.datetime, hours: int = 168, half_life_weeks: float = 12
+) -> DataFrame:
+    """For each site with hits before `start`: `forecast` and `actual` hits in the hours from then on."""
+    origin, hour = int(start.timestamp()) // HOUR * HOUR, F.col("hour")
+    counts = materialize(hourly_hits(hits), "hourly-hits")
+    week = _with_rhythm(materialize(_typical_week(counts.where(hour < origin), origin, half_life_weeks), "typical-week"))
+
+    mean, site = F.col("mean"), Window.partitionBy("idsite")
+    smooth = F.col("rhythm") * F.coalesce(F.try_divide(F.sum(mean).over(site), F.sum("rhythm").over(site)), F.lit(0.0))
+    noise = _DEVIATIONS**2 * F.greatest("variance", smooth) / F.greatest("weeks", F.lit(1))
+    own_weight = F.when(F.col("weeks") > 1, F.greatest(1 - F.try_divide(noise, (mean - smooth) ** 2), F.lit(0.0)))
+    modelled = week.withColumn("forecast", smooth + F.coalesce(own_weight * (mean - smooth), F.lit(0.0)))
 
+    last = origin + (hours - 1) * HOUR
+    calendar = F.explode(F.when(origin + F.col("slot") <= last, F.sequence(origin + F.col("slot"), F.lit(last), F.lit(WEEK))))
+    compared = modelled.withColumn("hour", calendar).join(counts, ["idsite", "hour"], "left").fillna(0, ["hits"])
+    return compared.select("idsite", F.timestamp_seconds(hour).alias("hour_start"), F.col("hits").alias("actual"), "forecast")
 
-def forecast_hourly_hits(hits: DataFrame, start: datetime.datetime, hours: int = 168, weeks: int = 8) -> DataFrame:
-    """For each site with hits before `start`: `forecast` and `actual` hits in the hours from then on.
 
-    Only the last `weeks` before `start` are learned from. A site thus has a bounded number of
-    hourly rows, and the windows over a site stay small.
+def _typical_week(history: DataFrame, origin: int, half_life_weeks: float) -> DataFrame:
+    """Per site and `slot`, the seconds into a week that begins at `origin`: the `mean` and `variance` of its `weeks`.
+
+    The mean is null for a slot that the history is too short to hold.
     """
-    grid = _with_rhythm(_hourly_grid(hits, int(start.timestamp()) // HOUR * HOUR, hours, weeks))
-    site, known = Window.partitionBy("idsite"), F.col("known")
-    capped = grid.withColumn("cap", F.greatest(F.percentile(known, _CAP_PERCENTILE).over(site), F.lit(1)))
-    observed, expected = (F.sum(F.when(known.isNotNull(), term)) for term in (F.least(known, "cap"), F.col("rhythm")))
-    level = F.coalesce(F.try_divide(observed.over(site), expected.over(site)), F.lit(0.0))
-    return (
-        capped.withColumn("forecast", level * F.col("rhythm"))
-        .where(known.isNull())
-        .select("idsite", F.timestamp_seconds("hour").alias("hour_start"), F.col("hits").alias("actual"), "forecast")
+    hour, slot, decay = F.col("hour"), F.col("slot"), 0.5 ** (1 / half_life_weeks)
+    first = history.agg(F.coalesce(F.min(hour), F.lit(origin))).first()[0]
+    weeks = quotient(origin - first + slot, WEEK)
+    weight = F.pow(decay, quotient(origin - 1 - hour, WEEK))
+
+    busiest_first = Window.partitionBy("idsite", "slot").orderBy(F.desc("hits"))
+    second = F.nth_value("hits", 2).over(busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    second = F.coalesce(second, F.lit(0))
+    credible = F.least("hits", F.when(weeks > 1, second + _DEVIATIONS * F.sqrt(second + 1)))
+    sums = (
+        history.withColumn("slot", F.pmod(hour - origin, F.lit(WEEK)))
+        .withColumn("credible", credible)
+        .groupBy("idsite", "slot")
+        .agg(*(F.sum(weight * F.col("credible") ** power).alias(f"sum_{power}") for power in (1, 2)))
     )
+    slots = history.select("idsite").distinct().withColumn("slot", F.explode(F.lit([*range(0, WEEK, HOUR)])))
+    grid = slots.withColumn("slot", slot.cast("bigint")).join(sums, ["idsite", "slot"], "left").fillna(0)
+    mean, square = (F.try_divide(F.col(f"sum_{power}") * (1 - decay), 1 - F.pow(decay, weeks)) for power in (1, 2))
+    return grid.select("idsite", slot, weeks.alias("weeks"), mean.alias("mean"), (square - mean**2).alias("variance"))
 
 
-def _hourly_grid(hits: DataFrame, start: int, hours: int, weeks: int) -> DataFrame:
-    """Every site and `hour` with its `hits`, which are also `known` if the hour lies before the start."""
-    hour = F.col("hour")
-    counts = materialize(hourly_hits(hits), "hourly-hits")
-    history = counts.where(hour < start)
-    first = max(history.agg(F.coalesce(F.min(hour), F.lit(start))).first()[0], start - weeks * WEEK)
-    calendar = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(start + (hours - 1) * HOUR), F.lit(HOUR)))
-    grid = history.select("idsite").distinct().withColumn("hour", calendar).join(counts, ["idsite", "hour"], "left")
-    return materialize(grid.fillna(0, ["hits"]).withColumn("known", F.when(hour < start, F.col("hits"))), "hourly-grid")
-
-
-def _with_rhythm(grid: DataFrame) -> DataFrame:
-    """Add `rhythm`, the product of the seasonal factors. Small sites lean on the factors of all sites."""
-    site, root = Window.partitionBy("idsite"), F.sqrt("known")
-    seasons = {"time_of_day": F.pmod("hour", F.lit(DAY)), "day_of_week": floor_to(F.pmod("hour", F.lit(WEEK)), DAY)}
-    grid = grid.withColumns(seasons | {"site_hits": F.sum("known").over(site), "site_root": F.avg(root).over(site)})
+def _with_rhythm(week: DataFrame) -> DataFrame:
+    """Add `rhythm`, the product of the seasonal factors. Small sites lean on the factors of all sites.
+
+    Factors come from square roots, so that one busy hour of the week does not lift its whole day.
+    """
+    site, root = Window.partitionBy("idsite"), F.sqrt("mean")
+    seasons: dict[str, Column] = {"time_of_day": F.pmod("slot", F.lit(DAY)), "day_of_week": quotient(F.col("slot"), DAY)}
+    site_hits = F.sum(F.col("mean") * F.col("weeks")).over(site)
+    week = week.withColumns(seasons | {"site_hits": site_hits, "site_root": F.avg(root).over(site)})
     own_weight = F.col("site_hits") / (F.col("site_hits") + _HITS_FOR_OWN_RHYTHM)
-    shaped, rhythm = grid, F.lit(1.0)
+    shaped, rhythm = week, F.lit(1.0)
     for season in seasons:
         own = F.try_divide(F.avg(root).over(Window.partitionBy("idsite", season)), F.col("site_root"))
         rhythm *= F.coalesce(own_weight * own + (1 - own_weight) * F.col(f"all_{season}"), F.lit(1.0)) ** 2
         # One row per hour of the day, or per day of the week.
-        shared = grid.groupBy(season).agg(F.try_divide(F.avg(root), F.avg("site_root")).alias(f"all_{season}"))
+        shared = week.groupBy(season).agg(F.try_divide(F.avg(root), F.avg("site_root")).alias(f"all_{season}"))
         shaped = shaped.join(F.broadcast(shared), season)
     return shaped.withColumn("rhythm", rhythm)

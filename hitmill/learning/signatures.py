@@ -10,29 +10,39 @@ from hitmill.plans.crawlers import AGENT, agent_behaviour, with_bot_rule
 from hitmill.rules import RuleSet
 from hitmill.storage.scratch import materialize
 
+# Programs send a referrer now and then. So many signs of browsing are tolerated per automated agent.
+_STRAY_BROWSING = 0.05
+
 
 def suggest_signatures(requests: DataFrame, labels: DataFrame, rules: RuleSet, min_evidence: int = 10) -> DataFrame:
     """New patterns, each with the unlisted automated `agents` and `requests` that it takes on and an `example`.
 
     Candidates are the product names of automated agents and endings of these, such as `-http`.
-    They name no version, so they also match future ones. A candidate is out if it matches any
-    agent that looks human, or if fewer than `min_evidence` requests and labels stand behind it.
-    Every automated agent then goes to its candidate that covers the most, which keeps the list short.
+    They name no version, so they also match future ones. Each is tried on all unlisted agents. It is out
+    if one of them looks human, if those that cannot be judged alone browse when taken together, or if
+    fewer than `min_evidence` requests and labels stand behind it. `other_agents` and `other_requests` tell
+    what it would drop of the unjudged. Every automated agent goes to its candidate that covers the
+    most, which keeps the list short.
     """
-    agents = _classified_agents(requests, labels, rules)
+    agents, automated = _classified_agents(requests, labels, rules), F.col("automated")
     candidates = materialize(agents.withColumn("pattern", F.explode(_candidates(F.col(AGENT)))), "signature-candidates")
-    safe = (
-        candidates.groupBy("pattern")
-        .agg(F.bool_and("automated").alias("safe"), F.count("*").alias("covered"), F.sum("evidence").alias("support"))
-        .where(F.col("safe") & (F.col("support") >= min_evidence))
+    effects = candidates.groupBy("pattern").agg(
+        F.count_if(automated).alias("covered"),
+        total(F.when(automated, F.col("evidence"))).alias("support"),
+        F.count_if(~automated).alias("human_agents"),
+        F.count_if(automated.isNull()).alias("other_agents"),
+        *(total(F.when(automated.isNull(), F.col(name))).alias(f"other_{name}") for name in ("requests", "browsing")),
     )
-    merit = F.struct("covered", F.length("pattern").alias("specificity"), "pattern")
+    spares_browsers = (F.col("human_agents") == 0) & (F.col("other_browsing") <= F.col("covered") * _STRAY_BROWSING)
+    safe = effects.where(spares_browsers & (F.col("support") >= min_evidence))
+    described = ("pattern", "other_agents", "other_requests")
+    merit = F.struct("covered", F.length("pattern").alias("specificity"), *described)
     return (
         SkewedTable(candidates.where("automated"), ["pattern"])
         .join(safe)
         .groupBy(AGENT, "requests", "automated_labels")
-        .agg(F.max(merit)["pattern"].alias("pattern"))
-        .groupBy("pattern")
+        .agg(F.max(merit).alias("best"))
+        .groupBy(*(f"best.{name}" for name in described))
         .agg(
             F.count("*").alias("agents"),
             F.sum("requests").alias("requests"),
@@ -43,7 +53,7 @@ def suggest_signatures(requests: DataFrame, labels: DataFrame, rules: RuleSet, m
 
 
 def _classified_agents(requests: DataFrame, labels: DataFrame, rules: RuleSet) -> DataFrame:
-    """Unlisted agents that are clearly `automated` or clearly not. Those in between are left out."""
+    """Unlisted agents with their `evidence`, how much of it is `browsing`, and `automated` where that is clear."""
     votes = labels.where(F.col("ua") != "").select(
         F.col("ua").alias(AGENT),
         F.col("automated").cast("int").alias("automated_labels"),
@@ -56,7 +66,7 @@ def _classified_agents(requests: DataFrame, labels: DataFrame, rules: RuleSet) -
     browsing = F.greatest("asset_requests", "referred_requests") + F.col("human_labels")
     evidence = F.col("requests") + F.col("automated_labels") + F.col("human_labels")
     automated = F.when(browsing <= evidence * 0.2, True).when((browsing >= evidence * 0.5) & (browsing > 1), False)
-    classified = agents.withColumns({"automated": automated, "evidence": evidence}).where(F.isnotnull("automated"))
+    classified = agents.withColumns({"automated": automated, "evidence": evidence, "browsing": browsing})
     return with_bot_rule(classified, rules).where(~F.col("listed"))
 
 

@@ -1,11 +1,12 @@
 """Discovering the URL templates of each site, such as `/records/{id}/notes`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.functions.matching import any_glob_of
 from hitmill.functions.text import fingerprint
 from hitmill.functions.urls import bare_host
-from hitmill.functions.values import status_code
+from hitmill.functions.values import status_code, total
 from hitmill.operators.filters import with_request_parts
 from hitmill.operators.projection import with_computed
 from hitmill.operators.skew import SkewedTable, with_group_values
@@ -17,14 +18,19 @@ _FILE_TYPE = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,11}\z"
 
 
 def url_templates(requests: DataFrame, min_values: int = 8, min_section_requests: int = 3) -> DataFrame:
-    """Per host and `template`: its `paths`, `requests`, `error_share`, an `example` and a `glob` for path rules.
+    """Per host and `template`: its `paths`, `requests`, `error_share`, an `example` and `globs` for path rules.
 
     Identifiers are recognized by their form and become `{id}`. Other variable parts are learned:
     where a section's paths of one length have `min_values` different segments at one position,
     these become `{name}`, keeping their file type. A segment that a good share of those paths have
     in common stays literal, and so does the section itself unless it is rare.
+
+    A glob's `*` crosses slashes, so the globs are tried on all of the host's URIs. They drop
+    `dropped_requests` of the template's own and `other_requests` of `other_templates`. They are `safe`
+    if they drop no other, and name a section of the site rather than any.
     """
-    shapes = materialize(_path_shapes(requests), "path-shapes")
+    uris = materialize(_uris(requests), "uris")
+    shapes = materialize(_path_shapes(uris), "path-shapes")
     segments = _segments(shapes)
     named = F.concat(F.lit("{name}"), F.regexp_extract("segment", _FILE_TYPE, 0))
     in_order = F.sort_array(F.collect_list(F.struct("position", "segment")))["segment"]
@@ -35,35 +41,70 @@ def url_templates(requests: DataFrame, min_values: int = 8, min_section_requests
         .groupBy("host", "shape_id")
         .agg(F.concat(F.lit("/"), F.array_join(in_order, "/")).alias("template"))
     )
+    templates = materialize(templates, "shape-templates")
+    summaries = shapes.join(templates, ["host", "shape_id"]).groupBy("host", "template").agg(
+        F.sum("paths").alias("paths"),
+        F.sum("requests").alias("requests"),
+        (F.sum("errors") / F.sum("requests")).alias("error_share"),
+        F.max("example")["path"].alias("example"),
+        F.bool_or("has_hex_id").alias("has_hex_id"),
+    )
+    summaries = materialize(summaries.withColumn("globs", _globs()).drop("has_hex_id"), "templates")
+    effects = _effects_of_globs(summaries, SkewedTable(uris, ["host", "shape_id"]).join(templates))
+    safe = (F.col("other_requests") == 0) & ~F.col("template").rlike(r"\A/\{(?:id|name)\}")
+    return summaries.join(effects, ["host", "template"], "left").fillna(0).withColumn("safe", safe)
+
+
+def _globs() -> Column:
+    """For a template: a glob of its bare paths, and one of those with a query, fragment or parameters."""
     literal = F.regexp_replace("template", r"[*?\[]", "[$0]")
-    return (
-        shapes.join(templates, ["host", "shape_id"])
-        .groupBy("host", "template")
-        .agg(
-            F.sum("paths").alias("paths"),
-            F.sum("requests").alias("requests"),
-            (F.sum("errors") / F.sum("requests")).alias("error_share"),
-            F.max("example")["path"].alias("example"),
-        )
-        .withColumn("glob", F.regexp_replace(literal, r"\{(?:id|name)\}", "*"))
+    identifier = F.when(F.col("has_hex_id"), "[0-9a-fA-F-]*").otherwise("[0-9]*")
+    bare = F.replace(F.replace(literal, F.lit("{id}"), identifier), F.lit("{name}"), F.lit("?*"))
+    return F.when(bare.endswith("*"), F.array(bare)).otherwise(F.array(bare, F.concat(bare, F.lit("[?#;]*"))))
+
+
+def _fixed_section(path: Column) -> Column:
+    """The first segment with its slashes, or nothing if it is the only one or is variable."""
+    return F.regexp_extract(path, r"\A/(?!\{(?:id|name)\})[^/]*/", 0)
+
+
+def _effects_of_globs(templates: DataFrame, uris: DataFrame) -> DataFrame:
+    """What each template's globs drop. A URI meets only the templates of its own path, of its section and of none."""
+    template, uri = F.col("template"), F.col("uri")
+    reach = F.when(template.rlike(r"\{(?:id|name)\}|;"), _fixed_section(template)).otherwise(template)
+    rules = templates.select("host", template, reach.alias("reach"), any_glob_of("globs").alias("regex"))
+    reaches = F.array_distinct(F.array(F.regexp_extract(uri, r"\A[^?#;]*", 0), _fixed_section(uri), F.lit("")))
+    exposed = uris.select("host", uri, "requests", template.alias("own"), F.explode(reaches).alias("reach"))
+    pairs = SkewedTable(materialize(exposed, "exposed-uris"), ["host", "reach"]).join(materialize(rules, "glob-rules"))
+    is_own = F.col("own") == template
+    return pairs.where(F.rlike(uri, "regex")).groupBy("host", template).agg(
+        total(F.when(is_own, F.col("requests"))).alias("dropped_requests"),
+        total(F.when(~is_own, F.col("requests"))).alias("other_requests"),
+        F.count_distinct(F.when(~is_own, F.col("own"))).alias("other_templates"),
     )
 
 
-def _path_shapes(requests: DataFrame) -> DataFrame:
-    """Traffic per host and `shape`, which is a path with its identifiers masked."""
-    paths = (
+def _uris(requests: DataFrame) -> DataFrame:
+    """Traffic per host and `uri`, with its `path` and its `shape`, which is the path with its identifiers masked."""
+    return (
         with_computed(with_request_parts(requests), path=F.col("url_path"))
         .where(F.col("path").startswith("/") & (F.col("http_host") != ""))
-        .groupBy(bare_host(F.col("http_host")).alias("host"), "path")
+        .groupBy(bare_host(F.col("http_host")).alias("host"), "uri", "path")
         .agg(F.count("*").alias("requests"), F.count_if(status_code(F.col("status")) >= 400).alias("errors"))
+        .withColumn("shape", F.regexp_replace("path", _IDENTIFIER, "{id}"))
+        .withColumn("shape_id", fingerprint(F.col("shape")))
     )
-    shapes = paths.groupBy("host", F.regexp_replace("path", _IDENTIFIER, "{id}").alias("shape")).agg(
+
+
+def _path_shapes(uris: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("requests", "errors")]
+    identifiers = F.regexp_extract_all("path", F.lit(_IDENTIFIER), 0)
+    return uris.groupBy("host", "shape_id", "shape", "path").agg(*sums).groupBy("host", "shape_id", "shape").agg(
         F.count("*").alias("paths"),
-        F.sum("requests").alias("requests"),
-        F.sum("errors").alias("errors"),
+        *sums,
         F.max(F.struct("requests", "path")).alias("example"),
+        F.bool_or(F.exists(identifiers, lambda found: found.rlike(r"\A[^0-9]"))).alias("has_hex_id"),
     )
-    return shapes.withColumn("shape_id", fingerprint(F.col("shape")))
 
 
 def _segments(shapes: DataFrame) -> DataFrame:

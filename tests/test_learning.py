@@ -15,6 +15,7 @@ from hitmill.learning.forecast import forecast_hourly_hits
 from hitmill.learning.signatures import suggest_signatures
 from hitmill.learning.templates import url_templates
 from hitmill.learning.visitors import SEGMENT_FEATURES, learn_automation, score_visitors
+from hitmill.operators.filters import exclude_paths
 from hitmill.plans.load import hourly_hits
 from hitmill.queries import models
 from hitmill.rules import RuleSet
@@ -160,4 +161,43 @@ def test_templates_account_for_every_path_and_their_globs_match(spark, data_dir)
     templates = models.learn_url_templates(spark, data_dir).collect()
     (taken,) = from_shared(data_dir, "located_requests", "count(*) AS n", "path LIKE '/%' AND http_host <> ''")
     assert sum(row.requests for row in templates) == taken["n"]
-    assert all(fnmatch.fnmatchcase(row.example, row.glob) for row in templates)
+    assert all(fnmatch.fnmatchcase(row.example, row.globs[0]) for row in templates)
+
+
+def test_a_script_that_poses_as_one_of_many_rare_browsers_gives_no_signature(spark):
+    # All agents are made up for the test.
+    browsers = [{"http_user_agent": f"Mozilla/5.0 Firefox/{n}.0", "request_uri": "/a.js"} for n in range(200)]
+    script = [{"http_user_agent": "Mozilla/5.0 Firefox/999.0", "http_referer": "-"}] * 500
+    labels = spark.createDataFrame([], SCHEMAS["visitor_labels"])
+    assert suggest_signatures(records(spark, *browsers, *script), labels, RuleSet.from_lists(extensions=["js"])).isEmpty()
+
+
+def test_globs_drop_their_own_requests_and_own_up_to_all_others(spark):
+    uris = ["/search", "/search?q=a", "/search;x", "/searches", "/about", "/7", "/8?x=1"]
+    uris += [f"/records/{n}{tail}" for n in range(3) for tail in ("", "/notes?x=1")]
+    requests = records(spark, *({"request_uri": uri} for uri in uris))
+    templates = url_templates(requests).collect()
+    assert {row.template: (row.globs, row.other_requests, row.safe) for row in templates} == {
+        "/search": (["/search", "/search[?#;]*"], 0, True),
+        "/searches": (["/searches", "/searches[?#;]*"], 0, True),
+        "/about": (["/about", "/about[?#;]*"], 0, True),
+        "/{id}": (["/[0-9]*"], 0, False),
+        "/records/{id}": (["/records/[0-9]*"], 3, False),
+        "/records/{id}/notes": (["/records/[0-9]*/notes", "/records/[0-9]*/notes[?#;]*"], 0, True),
+    }
+    for row in templates:
+        dropped = len(uris) - exclude_paths(requests, RuleSet.from_lists(paths=row.globs)).count()
+        assert (row.dropped_requests, dropped) == (row.requests, row.requests + row.other_requests)
+
+
+def test_old_weeks_and_recurring_peaks_shape_the_forecast_but_a_single_burst_does_not(spark):
+    def at(site, weeks_back, hour, count):
+        return site, f"{START + datetime.timedelta(weeks=-weeks_back, hours=hour):%Y-%m-%dT%H:%M:%SZ}", count
+
+    hours = [at("old", 20, hour, 30) for hour in range(168)] + [at("peak", week, 40, 1000) for week in range(1, 21)]
+    hours += [at("burst", week, hour, 5) for week in range(1, 21) for hour in range(168)] + [at("burst", 1, 40, 9000)]
+    hits = spark.createDataFrame(hours, "idsite string, cdt string, n int").selectExpr("*", "explode(sequence(1, n))")
+    week = forecast_hourly_hits(hits, START).toPandas().pivot(index="hour_start", columns="idsite", values="forecast")
+    assert week["old"].min() > 0
+    assert week["peak"].iloc[40] == pytest.approx(1000, rel=0.02) and week["peak"].sum() < 1100
+    assert week["burst"].between(3, 8).all()
