@@ -1,14 +1,19 @@
-"""Finding one similar known set for each unknown set, without measuring all pairs.
-
-With every set's tokens sorted from rare to common, two sets can only be similar enough if they
-share an early token, if enough tokens remain after it (Xiao et al., 2008), and if small bitmaps
-of their tokens differ little (Sandes et al., 2020). Since one partner suffices, each set first
-tries the two most promising holders of each of its early tokens, which settles most that have a
-partner in linear work. The other sets are tested against the bounds of every holder inside a
-salted join, and only the few pairs that pass are produced. So no partner is missed.
+"""Finding one similar known set for each unknown set, with a bounded amount of work for each.
+
+Sets are filed in buckets by bands of their MinHash signatures, from long bands, which only close
+sets share, down to single tokens. The known sets of a bucket resemble each other, and one partner
+suffices, so one of them stands for the bucket however full it is. A set thus meets at most one
+candidate per bucket, each is measured exactly, and a set that has a partner looks no further.
+
+The result is approximate only in that a partner can be missed: one that is alike to others in
+every band and holds no shared token that tells it from them.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.text import fingerprint
@@ -16,74 +21,61 @@ from hitmill.operators.projection import with_computed
 from hitmill.operators.skew import SkewedTable
 from hitmill.storage.scratch import materialize
 
-_BITMAP_WORDS = [f"bits_{index}" for index in range(12)]
-
-# Keeps a floating-point error from excluding a pair that lies exactly on the threshold.
-_SLACK = 1e-9
+_BANDS = 64
 
 
 def find_similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     """For sets with `item`, distinct `tokens` and `known`: each unknown `item` with a `partner` and `similarity`.
 
     The partner is a known item whose Jaccard similarity reaches the threshold, though not
-    necessarily the most similar one. An item that has no such partner gives no row.
+    necessarily the most similar one. An item for which none is found gives no row.
     """
     hashed = F.transform("tokens", lambda token: F.xxhash64(token))
-    sets = materialize(sets.withColumns({"id": fingerprint(F.col("item")), "tokens": hashed}), "token-sets")
-    postings = materialize(_early_tokens(sets, threshold), "early-tokens")
-    holders = postings.where("known").select("token", F.col("outline").alias("holder"))
-    seekers = postings.where(~F.col("known")).select("token", "outline.*")
-
-    # The largest set that a holder can still be similar to by way of this token.
-    reach = F.col("holder.remaining") * (1 + threshold) / threshold - F.col("holder.size")
-    smallest_and_widest = F.array(F.min("holder"), F.max(F.struct(reach, "holder"))["holder"])
-    promising = holders.groupBy("token").agg(F.explode(smallest_and_widest).alias("holder"))
-    settled = materialize(_best_partners(seekers, promising, sets, threshold), "settled-items")
+    sets = sets.where(F.size("tokens") > 0).withColumns({"id": fingerprint(F.col("item")), "tokens": hashed})
+    sets = materialize(sets, "token-sets")
+    holders, seekers = sets.where("known"), sets.where(~F.col("known"))
+    close = candidate_pairs(seekers, holders, _band_keys("tokens", lengths=(6, 4)))
+    settled = materialize(_best_partners(close, seekers, holders, threshold), "settled-items")
     unsettled = seekers.join(settled, "id", "left_anti")
-    return settled.unionByName(_best_partners(unsettled, holders, sets, threshold)).drop("id")
+    distant = candidate_pairs(unsettled, holders, F.concat(_band_keys("tokens", lengths=(3, 2)), "tokens"))
+    return settled.unionByName(_best_partners(distant, seekers, holders, threshold)).drop("id")
 
 
-def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each `token` that could be the first one a set shares with a partner, with an `outline` of the set.
+def candidate_pairs(seekers: DataFrame, holders: DataFrame, buckets: Column) -> DataFrame:
+    """Each seeker's `id` with the `partner_id` of the holder that stands for each of its buckets, stored.
 
-    Tokens that only one side has can never be shared. Leaving them out tightens every bound.
+    That is the smallest, which has the least that a seeker can lack, or in every second bucket a random one.
     """
-    tokens = sets.select("id", "known", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    pairs = F.count_if("known").cast("double") * F.count_if(~F.col("known"))
-    shareable = tokens.groupBy("token").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
-    word = F.pmod(F.shiftright("token", 6), F.lit(len(_BITMAP_WORDS)))
-    remaining = (F.col("more_common") + 1).alias("remaining")
-    return (
-        SkewedTable(tokens, ["token"])
-        .join(materialize(shareable, "shareable-tokens"))
-        .groupBy("id", "known", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("pairs", "token")), asc=False)["token"].alias("common_first"),
-            F.count("*").alias("shareable"),
-            *(F.bit_or(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS)),
-        )
-        .select("*", F.posexplode("common_first").alias("more_common", "token"))
-        .select("known", "token", F.struct("size", remaining, "id", "shareable", *_BITMAP_WORDS).alias("outline"))
-        .where(F.col("outline.remaining") + _SLACK >= F.col("outline.size") * threshold)
-    )
+    bucket = F.col("bucket")
+    rank = F.struct(F.size("tokens") * F.pmod(bucket, F.lit(2)), F.xxhash64("id", bucket), "id")
+    leaders = holders.withColumn("bucket", F.explode(buckets)).groupBy(bucket).agg(F.min(rank)["id"].alias("partner_id"))
+    visits = materialize(seekers.select("id", F.explode(buckets).alias("bucket")), "bucket-visits")
+    return materialize(SkewedTable(visits, ["bucket"]).join(leaders).select("id", "partner_id").distinct(), "candidates")
 
 
-def _best_partners(seekers: DataFrame, holders: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Measure the pairs that share a token and pass the bounds, and keep each seeker's best if it is similar."""
-    holder, shared = F.col("holder"), F.col("shared")
-    needed = (F.col("size") + holder["size"]) * (threshold / (1 + threshold)) - _SLACK
-    differing = sum(F.bit_count(F.col(name).bitwiseXOR(holder[name])) for name in _BITMAP_WORDS)
-    candidates = (
-        SkewedTable(seekers, ["token"])
-        .join(holders)
-        .where(F.least("remaining", holder["remaining"]) >= needed)
-        .where((F.col("shareable") + holder["shareable"] - differing) / 2 >= needed)
-        .select("id", holder["id"].alias("partner_id"))
-        .distinct()
-    )
-    partners = sets.where("known").select("id", "item", "tokens").toDF("partner_id", "partner", "partner_tokens")
-    pairs = SkewedTable(materialize(candidates, "candidate-pairs"), ["partner_id"]).join(partners).join(sets, "id")
+def _band_keys(tokens: str, lengths: Sequence[int]) -> Column:
+    """For each length, a key for every one of `_BANDS` choices of that many values of a set's signature."""
+    generator = np.random.default_rng(0)
+    multipliers = generator.integers(1 << 62, size=_BANDS) * 2 + 1
+    # Multiplying a signature by this matrix adds up each band's values with random weights.
+    weights = np.zeros((_BANDS, _BANDS * len(lengths)), np.int64)
+    for band, length in enumerate(np.repeat(lengths, _BANDS)):
+        weights[generator.choice(_BANDS, length, replace=False), band] = generator.integers(1 << 62, size=length) * 2 + 1
+
+    @F.arrow_udf("array<bigint>")
+    def keys(sets: pa.Array) -> pa.Array:
+        values, starts = sets.flatten().to_numpy(), sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+        signatures = np.stack([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers], axis=1)
+        return pa.FixedSizeListArray.from_arrays((signatures @ weights).ravel(), weights.shape[1]).cast(sets.type)
+
+    return keys(tokens)
+
+
+def _best_partners(candidates: DataFrame, seekers: DataFrame, holders: DataFrame, threshold: float) -> DataFrame:
+    """Measure the candidates, and keep each seeker's best if it is similar."""
+    shared = F.col("shared")
+    partners = holders.select("id", "item", "tokens").toDF("partner_id", "partner", "partner_tokens")
+    pairs = SkewedTable(candidates, ["partner_id"]).join(partners).join(seekers, "id")
     return (
         with_computed(pairs, shared=F.size(F.array_intersect("tokens", "partner_tokens")))
         .withColumn("similarity", shared / (F.size("tokens") + F.size("partner_tokens") - shared))

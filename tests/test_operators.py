@@ -2,12 +2,14 @@
 
 import itertools
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hitmill.operators import graphs
+from hitmill.operators import similarity
 from hitmill.operators.bloom import probe_bloom_filter, write_bloom_filter
 from hitmill.operators.ordering import OrderedGroups, following, group_sum, latest, previous, running_sum
 from hitmill.operators.similarity import find_similar_partners
@@ -114,6 +116,21 @@ def test_every_set_with_a_similar_partner_gets_one(spark):
     assert all(pair.similarity == similarity(pair.item, pair.partner) >= 0.5 for pair in pairs)
 
 
+def test_many_near_misses_neither_hide_a_partner_nor_multiply_the_candidates(spark):
+    common = [f"common{n}" for n in range(30)]
+
+    def family(prefix, count, known):
+        return [(f"{prefix}{n}", common + [f"{prefix}{n}-{k}" for k in range(17)], known) for n in range(count)]
+
+    seekers = family("seeker", 400, False)
+    partners = [(f"of-{item}", tokens[:32] + [f"{item}+{k}" for k in range(15)], True) for item, tokens, _ in seekers[:40]]
+    sets = spark.createDataFrame(seekers + partners + family("decoy", 4000, True), "item string, tokens array<string>, known boolean")
+    with mock.patch.object(similarity, "_best_partners", wraps=similarity._best_partners) as measured:
+        pairs = find_similar_partners(sets, 0.5).collect()
+    assert sorted(pair.partner for pair in pairs) == sorted(item for item, *_ in partners)
+    assert sum(call.args[0].count() for call in measured.call_args_list) < 100 * len(seekers)
+
+
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):
     values = spark.range(40_000).withColumn("value", F.md5(F.col("id").cast("string")))
     write_bloom_filter(values.where("id < 20000"), "value", str(tmp_path / "filter"))
