@@ -1,11 +1,15 @@
 """Audits of the rules, the clients and the logs themselves."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hitmill.defaults import BOT_SIGNATURES
 from hitmill.plans import clients, crawlers, log_quality, rule_audits
 from hitmill.rules import RuleSet
+from hitmill.settings import combined_signatures, parse_signatures
 from hitmill.sources.tables import read_archive, read_lines, read_requests, read_rules, read_table
-from hitmill.storage.files import write_parquet
+from hitmill.storage.files import publish_text, read_text, write_parquet
 from hitmill.storage.scratch import new_folder
 
 
@@ -27,6 +31,20 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_audits.verdict_changes(read_requests(spark, data_dir), RuleSet.from_table(current), proposed)
 
 
+def extend_bot_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the bot rules as a signature file, and show which agents become hits without it and under each mode."""
+    rules, path = read_rules(spark, data_dir), f"{new_folder(spark, 'signatures')}/bots.json"
+    publish_text(spark, path, json.dumps([rule.pattern for rule in rules.rules + rules.invalid if rule.kind == "bot"]))
+    listed = parse_signatures(path, read_text(spark, path))
+    return rule_audits.hits_by_signature_list(
+        read_requests(spark, data_dir),
+        rules,
+        hits_builtin=BOT_SIGNATURES,
+        hits_replaced=combined_signatures(listed, "replace"),
+        hits_extended=combined_signatures(listed, "extend"),
+    )
+
+
 def suffix_false_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real pages that are dropped only because their name ends like a file type."""
     return rule_audits.suffix_false_positives(read_requests(spark, data_dir), read_rules(spark, data_dir))

@@ -12,11 +12,15 @@ from hitmill.operators.files import lines_of
 from hitmill.operators.records import parse_records
 from hitmill.plans.hit_store import HitStore, SortedLines
 from hitmill.plans.importing import LINE_COUNTS, bulk_requests, run_import, validate_logs
-from hitmill.plans.sites import prepare_site_imports, settings_by_site
+from hitmill.plans.reimports import LINE_KEY, LineLedger, OverlappingLogs
+from hitmill.plans.rule_audits import apply_rule_changes
+from hitmill.plans.salvage import salvage
+from hitmill.plans.sites import prepare_site_imports
+from hitmill.rules import RuleSet
 from hitmill.schema import LOG_FIELDS
 from hitmill.settings import ImportSettings
-from hitmill.sources.archive import restore_lines, restore_uploads
-from hitmill.sources.log_files import read_numbered_lines
+from hitmill.sources.archive import lay_out, restore_lines
+from hitmill.sources.log_files import open_logs, read_numbered_lines
 from hitmill.sources.tables import read_archive, read_lines, read_rules, read_table
 from hitmill.storage.payloads import read_payloads, write_payloads
 from hitmill.storage.scratch import new_folder
@@ -35,6 +39,11 @@ def recorded_tracker(spark: SparkSession, data_dir: str) -> RecordedTransport:
     return RecordedTransport(read_table(spark, data_dir, "tracker_replies"))
 
 
+def willing_tracker(spark: SparkSession, data_dir: str) -> RecordedTransport:
+    """A transport that acknowledges every post."""
+    return RecordedTransport(read_table(spark, data_dir, "tracker_replies").limit(0))
+
+
 def import_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole import, from text files to posted batches, and report each file and the run."""
     logs = restore_lines(read_archive(spark, data_dir), new_folder(spark, "logs"))
@@ -44,6 +53,12 @@ def import_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.files.select("file_id", "path", "state", *counts, "ok", "run_ok")
 
 
+def import_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the import and say why it failed: unreadable files, first bad lines and refused posts."""
+    settings, transport = import_settings(spark, data_dir), recorded_tracker(spark, data_dir)
+    return run_import(spark, read_archive(spark, data_dir), settings, transport=transport, check=False).failures
+
+
 def import_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what an import of the text files would drop and send, without sending anything."""
     logs = restore_lines(read_archive(spark, data_dir), new_folder(spark, "logs"))
@@ -77,18 +92,49 @@ def import_incremental(
     return store.paths()
 
 
+def import_new_lines(
+    spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2024, 3, 21, tzinfo=UTC)
+) -> DataFrame:
+    """Import overlapping files in two runs, posting only the lines that no earlier file brought."""
+    archive, settings = read_archive(spark, data_dir), import_settings(spark, data_dir)
+    imports, is_early = OverlappingLogs(spark, new_folder(spark, "overlapping")), F.col("arrived_at") < second_run_from
+    first, second = (
+        imports.add(archive.only(archive.files.where(chosen)), settings, willing_tracker(spark, data_dir))
+        for chosen in (is_early, ~is_early)
+    )
+    new_hits = F.col("submitted").alias("new_hits")
+    return first.union(second).select("file_id", "state", "known_hits", new_hits, "batches", "first_new_line")
+
+
+def backfill_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the files, then again under the edited rules; list the hits that were still owed or are now excluded."""
+    archive, settings = read_archive(spark, data_dir), import_settings(spark, data_dir)
+    folder = new_folder(spark, "line-ledger")
+    before = LineLedger(spark, folder).backfill(archive, settings, recorded_tracker(spark, data_dir))
+    edited = apply_rule_changes(*(read_table(spark, data_dir, name) for name in ("exclusion_rules", "rule_changes")))
+    proposed = replace(settings, rules=RuleSet.from_table(edited))
+    after = LineLedger(spark, folder).backfill(archive, proposed, willing_tracker(spark, data_dir))
+    compared = after.actions.join(before.verdicts.withColumnRenamed("verdict", "old_verdict"), LINE_KEY)
+    new_verdict = F.col("verdict").alias("new_verdict")
+    return compared.select(*LINE_KEY, "action", "old_verdict", new_verdict, "batch_no", "url", "cip", "cdt")
+
+
 def import_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the good lines of damaged files too, and tell for every line where it went."""
-    archive = read_archive(spark, data_dir)
-    tables = SortedLines(spark, new_folder(spark, "sorted-lines"))
-    tables.add(lines_of(archive.lines, archive.files.where("readable")), import_settings(spark, data_dir), "archive")
-    return tables.destinations()
+    return _sorted_lines(spark, data_dir).destinations()
+
+
+def salvage_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the quarantined lines, and tell what became of each record in them."""
+    records = salvage(_sorted_lines(spark, data_dir), import_settings(spark, data_dir))
+    shown = (f"hit.{field}" for field in ("url", "cip", "cdt", "country", "dimension1"))
+    return records.select(*LINE_KEY, "record_no", "verdict", *shown)
 
 
 def import_multi_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each site's bulk requests under that site's own rules and batch size, and report each file."""
-    sites = settings_by_site(read_table(spark, data_dir, "site_settings"), read_rules(spark, data_dir))
-    return prepare_site_imports(read_archive(spark, data_dir), sites, new_folder(spark, "site-payloads"))
+    sites, folder = read_table(spark, data_dir, "site_settings"), new_folder(spark, "site-payloads")
+    return prepare_site_imports(read_archive(spark, data_dir), sites, read_rules(spark, data_dir), folder)
 
 
 def export_bulk_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +164,11 @@ def import_resume(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFram
 
 def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the uploaded files out in a folder and read them as numbered lines."""
-    logs = restore_uploads(read_table(spark, data_dir, "log_uploads"), new_folder(spark, "uploads"))
-    return read_numbered_lines(logs).select(F.col("file_id").alias("upload_id"), "line_no", "line")
+    folder, name = new_folder(spark, "uploads"), F.col("upload_id").cast("string").alias("path")
+    lay_out(read_table(spark, data_dir, "log_uploads").select(name, "content"), folder)
+    logs = open_logs(spark, [folder])
+    uploads = logs.files.withColumn("upload_id", F.substring_index("path", "/", -1).cast("bigint"))
+    return lines_of(read_numbered_lines(logs), uploads, ["upload_id"]).select("upload_id", "line_no", "line")
 
 
 def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +176,12 @@ def parse_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(read_lines(spark, data_dir)).select("file_id", "line_no", "parsed", *LOG_FIELDS)
 
 
+def _sorted_lines(spark: SparkSession, data_dir: str) -> SortedLines:
+    archive, tables = read_archive(spark, data_dir), SortedLines(spark, new_folder(spark, "sorted-lines"))
+    tables.add(lines_of(archive.lines, archive.files.where("readable")), import_settings(spark, data_dir), "archive")
+    return tables
+
+
 def _stored_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "payloads")
     write_payloads(bulk_requests(read_archive(spark, data_dir), import_settings(spark, data_dir)), folder)

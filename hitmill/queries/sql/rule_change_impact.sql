@@ -1,11 +1,5 @@
-WITH edits AS (
-    FROM rule_changes QUALIFY row_number() OVER (PARTITION BY rule_id ORDER BY changed_at DESC, change_id DESC) = 1
-), proposed AS (
-    WITH records AS ${shared/typed_requests}, rules AS (
-        SELECT rule_id, kind, pattern, 0 AS scope FROM exclusion_rules ANTI JOIN edits USING (rule_id)
-        UNION ALL SELECT rule_id, kind, pattern, 0 FROM edits WHERE NOT deleted AND kind IS NOT NULL
-            AND pattern IS NOT NULL
-    )
+WITH proposed AS (
+    WITH records AS ${shared/typed_requests}, rules AS ${shared/proposed_rules}
     SELECT record_id, verdict AS new_verdict FROM ${shared/filter_chain}
 )
 SELECT verdict AS old_verdict, new_verdict, count(*) AS requests, count(DISTINCT client_ip) AS clients,

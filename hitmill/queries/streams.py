@@ -7,6 +7,7 @@ from hitmill.sources.tables import read_archive, read_hits, read_lines, read_req
 from hitmill.storage.scratch import new_folder
 from hitmill.streaming.dedupe import RequestDeduplicator
 from hitmill.streaming.imports import BatchFiller, FileImport, LineImport
+from hitmill.streaming.live_rules import LiveFilter
 from hitmill.streaming.monitors import ErrorAlerts, VerdictMonitor
 from hitmill.streaming.receipts import ReceiptMatcher
 from hitmill.streaming.replay import Replay, backfill
@@ -71,7 +72,15 @@ def stream_receipt_match(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = Replay(read_table(spark, data_dir, "delivery_receipts"), "sent_at")
     hits = Replay(read_hits(spark, data_dir).select("batch_id", "batch_pos", "received_at"), "received_at")
     backfill(job, receipts, hits)
-    return job.outcomes.read().drop("sent_at", "day")
+    return job.outcomes().drop("sent_at", "day")
+
+
+def stream_rule_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filter live requests while the rules are edited, judging each by the rules in force when it arrived."""
+    job = LiveFilter(spark, new_folder(spark, "live-filter"), read_table(spark, data_dir, "exclusion_rules"))
+    changes = Replay(read_table(spark, data_dir, "rule_changes"), "changed_at")
+    backfill(job, _arriving_requests(spark, data_dir), changes)
+    return job.verdicts.read().select("record_id", "verdict", "rule_id", "rules_as_of")
 
 
 def _arriving_lines(spark: SparkSession, data_dir: str) -> Replay:

@@ -2,16 +2,18 @@
 
 import hashlib
 import hmac
+import inspect
 import json
 import re
 import urllib.parse
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from hitmill.plans.hit_exports import anonymized
-from hitmill.queries import audits, filtering, imports, reports, streams, upkeep
+from hitmill.queries import audits, estimates, filtering, imports, models, reports, streams, upkeep
 from hitmill.queries.sql import statement, statement_names
 from hitmill.schema import HIT_FIELDS
 from hitmill.sources.tables import read_hits
@@ -28,10 +30,10 @@ from tests.support import (
 )
 
 QUERIES = {
-    name: getattr(module, name)
-    for module in (imports, filtering, audits, upkeep, reports, streams)
-    for name in statement_names()
-    if hasattr(module, name)
+    name: function
+    for module in (imports, filtering, audits, upkeep, reports, streams, estimates, models)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and name[0] != "_" and function.__annotations__["return"] is DataFrame
 }
 
 
@@ -60,16 +62,34 @@ def test_a_query_equals_its_statement(comparisons, warehouse, name):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan_of(matched))
 
 
-@pytest.mark.parametrize("query", [imports.import_logs, imports.scan_log_files, streams.stream_visits])
-def test_on_empty_tables(spark, tmp_path, query):
-    assert query(spark, write_warehouse(tmp_path, {})).collect() == []
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    """The selected queries on a warehouse without rows, run side by side."""
+    data_dir = write_warehouse(tmp_path_factory.mktemp("empty"), {})
+    names = [item.callspec.params["name"] for item in request.session.items if "empty_results" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda name: QUERIES[name](spark, data_dir).collect(), name) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(empty_results, name):
+    assert empty_results[name].result() == []
+
+
+def test_import_failure_report(spark, data_dir):
+    states, posts = (run_sql(data_dir, statement(name)) for name in ("validate_log_files", "deliver_batches"))
+    expected = [(row["file_id"], row["first_bad_line"], None, None, None) for row in states if row["state"] != "accepted"]
+    expected += [(row["file_id"], None, row["batch_no"], row["n_hits"], row["http_status"]) for row in posts if not row["ok"]]
+    failures = imports.import_failure_report(spark, data_dir).collect()
+    assert Counter((row.file_id, *row[3:7]) for row in failures) == Counter(expected)
+    assert all(row.cause and row.detail for row in failures)
 
 
 def test_scan_log_files(spark, data_dir):
     expected = [
         {"upload_id": upload["upload_id"], "line_no": number, "line": line.decode(errors="replace")}
         for upload in stored_rows(data_dir, "log_uploads")
-        for number, line in enumerate(upload["content"].removeprefix(b"\xef\xbb\xbf").splitlines(), 1)
+        for number, line in enumerate(upload["content"].splitlines(), 1)
     ]
     assert_same_rows(dicts(imports.scan_log_files(spark, data_dir)), expected)
 

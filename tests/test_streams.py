@@ -14,6 +14,7 @@ from hitmill.sources.log_files import open_arrivals, watch_folder
 from hitmill.sources.tables import read_archive, read_hits, read_lines, read_requests, read_rules, read_table
 from hitmill.streaming.dedupe import RequestDeduplicator
 from hitmill.streaming.imports import BatchFiller, FileImport, LineImport
+from hitmill.streaming.live_rules import LiveFilter
 from hitmill.streaming.monitors import ErrorAlerts, VerdictMonitor
 from hitmill.streaming.receipts import ReceiptMatcher
 from hitmill.streaming.replay import Replay, backfill
@@ -131,4 +132,13 @@ def test_receipt_matcher_with_the_receipts_running_ahead(spark, odd_dir, tmp_pat
     job = ReceiptMatcher(spark, str(tmp_path))
     receipts = Replay(read_table(spark, odd_dir, "delivery_receipts"), "sent_at", increments=1)
     run_with_a_crash(job, receipts, scrambled(read_hits(spark, odd_dir)), at_commit=3)
-    assert_matches_sql(job.outcomes.read().drop("sent_at", "day"), odd_dir, "stream_receipt_match")
+    assert_matches_sql(job.outcomes().drop("sent_at", "day"), odd_dir, "stream_receipt_match")
+
+
+def test_live_filter_with_the_changes_coming_late_and_out_of_order(spark, sample_dir, tmp_path):
+    data_dir = sample_dir(0.001)
+    job = LiveFilter(spark, str(tmp_path), read_table(spark, data_dir, "exclusion_rules"))
+    requests = Replay(read_requests(spark, data_dir), "received_at", increments=1)
+    run_with_a_crash(job, requests, scrambled(read_table(spark, data_dir, "rule_changes")), at_commit=4)
+    verdicts = job.verdicts.read().select("record_id", "verdict", "rule_id", "rules_as_of")
+    assert_matches_sql(verdicts, data_dir, "stream_rule_updates")
