@@ -1,8 +1,6 @@
 """Token ids for many texts at once, computed only once for each distinct word."""
 
-import itertools
 import json
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +10,7 @@ from tokenizers import Tokenizer
 from hitmill.llm.arrays import bounds_of
 
 # The memo of a task stops growing here. Frequent words come early, so they are the ones it holds.
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
 
 # Words are encoded in strings of this many, since every string has a fixed cost.
 _WORDS_PER_STRING = 64
@@ -35,7 +33,8 @@ class Encoder:
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, number in self._tokenizer.get_vocab().items():
             self._token_bytes[number] = len(token)
-        self._memo: dict[str, bytes] = {}
+        # The memo: pieces of text, and the ids of each as bytes.
+        self._pieces, self._encoded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
@@ -50,23 +49,20 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> list[np.ndarray]:
         pieces, first_pieces = _cut_after_words(texts)
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        fresh = self._encode_pieces([piece for piece in distinct if piece not in self._memo])
-        encoded = pa.array([fresh.get(piece) or self._memo[piece] for piece in distinct], pa.large_binary())
-        self._memo.update(itertools.islice(fresh.items(), _REMEMBERED_WORDS - len(self._memo)))
-        data, bounds = _bytes_and_bounds(encoded.take(coded.indices))
+        known = len(self._pieces)
+        # A dictionary lists values in order of appearance, so the new pieces follow the remembered ones.
+        coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
+        encoded = pa.concat_arrays([self._encoded, self._encode_pieces(coded.dictionary[known:])])
+        self._pieces, self._encoded = coded.dictionary[:_REMEMBERED_WORDS], encoded[:_REMEMBERED_WORDS]
+        data, bounds = _bytes_and_bounds(encoded.take(coded.indices[known:]))
         return np.split(data.view("<u4"), bounds[first_pieces[1:-1]] // 4)
 
-    def _encode_pieces(self, pieces: Sequence[str]) -> dict[str, bytes]:
-        """Words with a space before them are encoded many to a string, and told apart by their lengths in bytes."""
-        words = [piece for piece in pieces if piece[0] == " " and piece[1:].isalpha()]
-        strings = ("".join(words[at : at + _WORDS_PER_STRING]) for at in range(0, len(words), _WORDS_PER_STRING))
-        ids = np.concatenate([self._ids(""), *map(self._ids, strings)])
-        cuts = 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds_of([len(word.encode()) for word in words]))
-        data = ids.tobytes()
-        known = dict(zip(words, (data[start:end] for start, end in itertools.pairwise(cuts.tolist())), strict=True))
-        return known | {piece: self._ids(piece).tobytes() for piece in pieces if piece not in known}
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Pieces are encoded many to a string where the tokenizer must cut between them, then told apart by length."""
+        data, bounds = _bytes_and_bounds(pieces)
+        is_break = ~_is_sure_cut(data)[bounds] | (np.arange(len(bounds)) % _WORDS_PER_STRING == 0)
+        ids = np.concatenate([self._ids(""), *map(self._ids, _cut(data, bounds[is_break], pieces.type).to_pylist())])
+        return _cut(ids.view(np.uint8), 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds), pa.large_binary())
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -82,20 +78,29 @@ def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(packed.buffers()[2], np.uint8, bounds[-1]), bounds
 
 
+def _cut(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts in non-empty pieces, and the number of each text's first piece.
+    """The texts in non-empty pieces, and the number of each text's first piece."""
+    data, bounds = _bytes_and_bounds(texts)
+    is_cut = _is_sure_cut(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(data, cuts, pa.large_string()), cuts.searchsorted(bounds)
 
-    A cut is made only where the bytes prove that the tokenizer cuts too: between an ASCII letter and
-    an ASCII character that is none, and before a space that follows a visible character.
+
+def _is_sure_cut(data: np.ndarray) -> np.ndarray:
+    """For each place before, between and after the bytes, whether they prove that the tokenizer cuts there.
+
+    It does between an ASCII letter and an ASCII character that is none, and before a space that
+    follows a visible character.
     """
-    data, bounds = _bytes_and_bounds(texts)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_visible = (data > 0x20) & (data < 0x7F)
     # The second byte of U+00C0 to U+07FF, a range without white space.
     is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_visible[:-1] & (data[1:] == 0x20)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, cuts.searchsorted(bounds)
+    return is_cut
