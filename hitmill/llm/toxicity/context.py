@@ -17,7 +17,10 @@ _ADDRESSING = frozenset("you your yours yourself dich dir dein deine toi vous es
 # What each sign adds to the log odds that a term is abuse.
 _UNMARKED, _QUOTED, _REPORTED, _ADDRESSED = 2.0, -4.0, -2.5, 1.0
 
-_QUOTATION = re.compile(r"""(?<!\w)(?:"(?=\S)[^"]*"|'(?=\S)(?:[^']|\b'\b)*'(?!\w)|“[^”]*”|„[^“”]*[“”]|«[^»]*»|‘[^’]*’)""")
+_QUOTATION = re.compile(
+    r"""(?<!\w) (?: "(?=\S)[^"]*" | '(?=\S)(?:[^']|\b'\b)*'(?!\w) | “[^”]*” | „[^“”]*[“”] | «[^»]*» | ‘[^’]*’ )""",
+    re.VERBOSE,
+)
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _WORD = re.compile(r"\w+")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import lists_as_rows
@@ -24,6 +24,10 @@ _STEM_LENGTHS = range(4, 9)
 _WORDS_PER_TERM = 10_000
 _TOXIC_SHARE_OF_TERMS = 0.97
 
+# The rare words of a much-copied toxic text always have the same neighbours. A term must have new ones
+# in this share of its uses, unless it has ample.
+_OWN_CONTEXTS, _AMPLE_CONTEXTS = 0.6, 24
+
 # One sampled document in so many is kept from the lexicon that the coefficients are fitted with.
 _TUNING_SHARE = 4
 
@@ -50,10 +54,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     """
     with scratch_scope(docs.sparkSession):
         sample = _sample(docs, labels, training.sample_size)
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-        uses = sample.select("tuning", "label", F.explode(words).alias("word"))
-        uses = uses.where(F.length("word").between(_TERM_LENGTHS[0], _TERM_LENGTHS[-1])).groupBy("word", "tuning")
-        counts = materialize(uses.agg(F.sum("label").alias("toxic"), F.count("*").alias("uses")), "word-labels")
+        counts = _word_counts(sample)
         trial = _draw_lexicon(counts.where(~F.col("tuning")), training)
         tuning = sample.where("tuning").select(trial.evidence("text").alias("evidence"), "label").toArrow()
         evidence = lists_as_rows(tuning["evidence"].combine_chunks(), len(UNTRAINED_COEFFICIENTS))
@@ -66,7 +67,29 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     labelled = docs.select("doc_id", whole_text("text").alias("text")).join(broadcast_if_few(chosen, size), "doc_id")
     least_shingle = F.array_min(shingle_set("text", shingle_words=5)).alias("origin")
     distinct = labelled.groupBy(least_shingle).agg(F.min(F.struct("text", "label")).alias("first"))
-    return materialize(distinct.select("first.*", (F.xxhash64("origin") % _TUNING_SHARE == 0).alias("tuning")), "sample")
+    tuning = F.xxhash64("origin") % _TUNING_SHARE == 0
+    return materialize(distinct.select("first.*", tuning.alias("tuning")), "sample")
+
+
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """Per `word` and `tuning`, stored: the texts that have it as `uses`, how many are `toxic`, and its `contexts`.
+
+    Those are a bitmap, with a hashed bit for each pair of neighbours that the word has in a toxic text.
+    """
+    worded = sample.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+    def in_context(word: Column, place: Column) -> Column:
+        neighbours = F.hash(F.get("words", place - 1), F.get("words", place + 1))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(neighbours, F.lit(64)))
+        return F.struct(word.alias("word"), bit.alias("context"))
+
+    uses = worded.select("tuning", "label", F.explode(F.array_distinct("words")).alias("word"))
+    contexts = worded.where(F.col("label") > 0).select("tuning", F.inline(F.transform("words", in_context)))
+    both = uses.unionByName(contexts, allowMissingColumns=True)
+    counts = both.where(F.length("word").between(_TERM_LENGTHS[0], _TERM_LENGTHS[-1])).groupBy("word", "tuning").agg(
+        F.sum("label").alias("toxic"), F.count("label").alias("uses"), F.bit_or("context").alias("contexts")
+    )
+    return materialize(counts.fillna(0), "word-labels")
 
 
 def _draw_lexicon(counts: DataFrame, training: ToxicityTraining) -> Lexicon:
@@ -88,9 +111,12 @@ def _likely_terms(counts: DataFrame, most_terms: int) -> list[Row]:
         - math.log(_WORDS_PER_TERM)
     )
     stems = F.array(*(F.when(F.length(word) >= length, word.substr(1, length)) for length in _STEM_LENGTHS))
-    spellings = counts.select(toxic, uses, F.posexplode(F.array_prepend(stems, word)).alias("form", "spelling")).dropna()
+    forms = F.posexplode(F.array_prepend(stems, word)).alias("form", "spelling")
+    spellings = counts.select(toxic, uses, "contexts", forms).dropna()
     terms = spellings.groupBy("spelling", (F.col("form") > 0).alias("is_stem"))
-    terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses")).where(log_odds > 0)
+    variety = F.bit_count(F.bit_or("contexts")).alias("variety")
+    terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"), variety)
+    terms = terms.where((log_odds > 0) & (F.col("variety") > F.least(toxic * _OWN_CONTEXTS, F.lit(_AMPLE_CONTEXTS))))
     surest = terms.orderBy(log_odds.desc(), "is_stem", F.length("spelling").desc(), "spelling").limit(most_terms)
     weight = (toxic + 1) / (uses + 2) / (1 + F.exp(-log_odds))
     return surest.select("spelling", "is_stem", weight.alias("weight")).collect()

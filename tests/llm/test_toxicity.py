@@ -63,7 +63,7 @@ def test_abuse_is_told_from_quotation(spark):
         "What a complete moorn, what an idiiot.": True,
         'He said "hello". What an idiot, with his "hello".': True,
         "It's clear the idiot didn't read it.": True,
-        'The review dismissed him as "a complete idiot" in its first line.': False,
+        'The paper dismissed him as "a complete idiot" in its first line.': False,
         "Er nannte ihn „Idiot“ und ging.": False,
         "The word idiot comes from Greek.": False,
         "> what an idiot\nPlease stay polite.": False,
@@ -76,8 +76,8 @@ def test_abuse_is_told_from_quotation(spark):
 def corpus(spark):
     insults = itertools.cycle(["zorgish", "blixa", "blixen", "blixul"])
     planted = [next(insults) if n % 5 == 0 else "zorgash" if n % 7 == 0 else "" for n in range(600)]
-    texts = [" ".join([*prose(n, 30), word, *prose(-n, 5)]) for n, word in enumerate(planted)]
-    copies = ["blixa and the rare words of a text that is copied often"] * 100
+    texts = [" ".join([*prose(n, 30), word, *prose(1000 + n, 5)]) for n, word in enumerate(planted)]
+    copies = [f"blixa and the rare words of a much copied text ba ba {n}" for n in range(100)]
     labels = [(n, int(n % 5 == 0 or n >= 600)) for n in range(700)]
     return documents(spark, texts + copies), documents(spark, labels, LABELS)
 
