@@ -123,7 +123,8 @@ def _postings(items: DataFrame, entries: int, mean_length: float) -> DataFrame:
     rarity = F.log1p((entries - holders + 0.5) / (holders + 0.5))
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / mean_length)
     impact = rarity * count * (_SATURATION + 1) / (count + damping)
-    return with_group_values(counted, ["term"], holders=F.count("*")).select("item", "piece", "term", impact.alias("impact"))
+    postings = with_group_values(counted, ["term"], holders=F.count("*"))
+    return postings.select("item", "piece", "term", impact.alias("impact"))
 
 
 def _words(texts: pa.Array) -> tuple[Characters, Words]:
@@ -182,5 +183,6 @@ class _Search:
         found = np.convolve(contained(self._runs(words), runs_of_text), np.ones(rules.run_words)) > 0
         parts = np.split(found, [self._items["question_words"][item].as_py()])
         shares = [part.sum() / max(len(part), 1) for part in parts]
-        whole_part = any(part.sum() >= max(rules.least_part_words, rules.least_part_overlap * len(part)) for part in parts)
+        long_enough = [part for part in parts if part.sum() >= max(rules.least_part_words, 1)]
+        whole_part = any(part.mean() >= rules.least_part_overlap for part in long_enough)
         return (found.mean(), *shares) if whole_part or found.mean() >= rules.least_overlap else None

@@ -60,8 +60,8 @@ class Element:
     declared: "Element | None" = None
 
     def __post_init__(self):
-        # The innermost element, this one included, that is not part of running text.
-        self.layout = self.parent.layout if self.tag in PROSE_TAGS else self
+        # The innermost element, this one included, that may lay out the page.
+        self.layout = self if _may_lay_out(self.tag) else self.parent.layout
 
 
 class Block(NamedTuple):
@@ -145,9 +145,9 @@ class _BlockParser(HTMLParser):
             self._close_implied(*_IMPLIED_ENDS[tag])
         parent, words = self._current, _name_words(attributes)
         # Layout elements all have the same few tags, so their class is part of the path.
-        step = parent.path, tag, None if tag in PROSE_TAGS else attributes.get("class")
+        step = parent.path, tag, attributes.get("class") if _may_lay_out(tag) else None
         element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1), len(self.blocks))
-        declares = tag in ("article", "main") or "main" == attributes.get("role") or "articleBody" in attributes.values()
+        declares = {tag, attributes.get("role"), attributes.get("itemprop")} & {"article", "main", "articleBody"}
         element.declared = element if declares else parent.declared
         is_page_header = (tag == "header" or "header" in words) and not element.declared
         element.is_furniture = (
@@ -180,6 +180,11 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_characters = [], 0
 
 
+def _may_lay_out(tag: str) -> bool:
+    """Table cells hold data within an article, but also the columns of whole pages."""
+    return tag == "td" or tag not in PROSE_TAGS
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 

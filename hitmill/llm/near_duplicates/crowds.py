@@ -47,7 +47,8 @@ def pivot_pairs(early: DataFrame) -> DataFrame:
     """Each node `a` with the pivots `b` that it might be linked to."""
     pivot = F.col("pivot")
     possible = (F.col("size") <= pivot["reach"]) & (pivot["size"] <= F.col("reach"))
-    return early.where(possible & (F.col("node") != pivot["node"])).select("node", "pivot.node").toDF("a", "b").distinct()
+    spokes = early.where(possible & (F.col("node") != pivot["node"]))
+    return spokes.select("node", "pivot.node").toDF("a", "b").distinct()
 
 
 def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:

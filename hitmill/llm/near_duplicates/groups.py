@@ -89,7 +89,8 @@ def _components(docs: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
 
 def _candidate_sets(docs: DataFrame, texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The `shingles` and `size` of each `node` that has a candidate or is `crowded`, stored."""
-    ends = candidates.select(F.explode(F.array_compact(F.array("a", "b"))).alias("node"), F.isnull("b").alias("crowded"))
+    node = F.explode(F.array_compact(F.array("a", "b")))
+    ends = candidates.select(node.alias("node"), F.isnull("b").alias("crowded"))
     nodes = ends.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
     wanted = texts.join(nodes, "node").select("doc_id", "digest", "node", F.col("n_shingles").alias("size"), "crowded")
     found = _matching(docs, materialize(wanted, "wanted-texts"), "inner")

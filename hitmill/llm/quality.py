@@ -28,7 +28,9 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", text_statistics("text").alias("inputs")), "text-statistics")
 
 
-def fit_quality(measured: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()) -> CalibratedRidge:
+def fit_quality(
+    measured: DataFrame, labels: DataFrame, training: QualityTraining = QualityTraining()
+) -> CalibratedRidge:
     """Learn `quality` from all labelled documents that are not held out. Scales come from all documents."""
     values = [F.col("inputs")[number] for number in range(len(STATISTICS))]
     moments = measured.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))).first()

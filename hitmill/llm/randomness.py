@@ -46,7 +46,7 @@ def assess(token: str) -> Assessment | None:
     """Run the battery on a token of three or more characters; None if no encoding can spell it.
 
     Passing the tests proves little about a short token and much about a long one. So the null
-    hypothesis is turned round: the token is written text, whose departure grows with its length.
+    hypothesis is reversed: the token is written text, whose departure grows with its length.
     """
     symbols = set(token)
     encoding = next((name for name, alphabet in ENCODINGS.items() if symbols.issubset(alphabet)), None)

@@ -90,7 +90,8 @@ def read_warc(archives: DataFrame, largest_record: int = 256 << 20) -> DataFrame
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for record in (record for batch in batches for path in batch["path"].to_pylist() for record in records_of(path)):
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        for record in itertools.chain.from_iterable(map(records_of, paths)):
             held.append(record)
             size += len(record.get("payload") or b"") + 1024
             if size >= _BYTES_PER_BATCH:

@@ -13,7 +13,7 @@ ODD_ROWS = [
     (2, "twice the same row"),
     (2, "twice the same row"),
     (2, "the same id again"),
-    (3, "\x00 İß 🦊 x y ﻿\U0010ffff"),
+    (3, "\x00 İß 🦊\u2028x\u00a0y \ufeff\U0010ffff"),
     (2**63 - 1, " ".join(f"w{n}" for n in range(150_000))),
     (4, "z" * 50_000),
 ]
@@ -53,4 +53,5 @@ def prose(seed, count):
 def sentences(seed, count):
     """The same as a text with capitals, commas and full stops."""
     words = prose(seed, count)
-    return " ".join(f"{' '.join(words[at : at + 4]).capitalize()}, {' '.join(words[at + 4 : at + 9])}." for at in range(0, count, 9))
+    clauses = ((" ".join(words[at : at + 4]), " ".join(words[at + 4 : at + 9])) for at in range(0, count, 9))
+    return " ".join(f"{first.capitalize()}, {second}." for first, second in clauses)

@@ -12,7 +12,8 @@ from tests.support import plan_of, stored_rows
 
 ITEM_COLUMNS = "item_id bigint, question string, answer string"
 ITEMS = [(n, " ".join(prose(n, 20)), " ".join(prose(100 + n, 6))) for n in range(1, 30)]
-ITEMS += [(30, " ".join(prose(30, 400)), "yes"), (31, "a b", None), (32, None, None), (None, None, "one of no name"), ITEMS[0]]
+ITEMS += [(30, " ".join(prose(30, 400)), "yes")]
+ITEMS += [(31, "a b", None), (32, None, None), (None, None, "one of no name"), ITEMS[0]]
 
 
 @pytest.mark.parametrize("threshold", [0.05, 0.9, 2.0, 3.5])
@@ -79,7 +80,7 @@ def test_odd_rows_stay_without_a_shuffle_and_nothing_leaks_from_no_items(spark):
 
 def test_a_sample_is_flagged_where_an_item_stands_verbatim(spark, sample_dir):
     def normal(rows):
-        return {row.get("doc_id", row.get("item_id")): " ".join(re.findall(r"\w+", row["text"].lower())) for row in rows}
+        return {key: " ".join(re.findall(r"\w+", text.lower())) for key, text, *_ in map(dict.values, rows)}
 
     texts, items = (normal(stored_rows(sample_dir(0.01), table)) for table in ("documents", "benchmark"))
     expected = {doc_id: ",".join(str(n) for n, item in items.items() if item in text) for doc_id, text in texts.items()}

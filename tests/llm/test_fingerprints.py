@@ -41,7 +41,8 @@ def test_a_small_edit_of_a_long_text_is_read_from_the_fingerprints_alone(spark):
 def test_missing_fingerprints_and_those_of_other_widths_have_no_difference(spark):
     table = documents(spark, ["a"]).select(fingerprint("text").alias("a"), fingerprint("text", 16).alias("b"))
     table = table.selectExpr("*", "CAST(NULL AS string) AS missing")
-    assert table.select(fingerprint_difference("a", "b"), fingerprint_difference("a", "missing")).first() == (None, None)
+    differences = table.select(fingerprint_difference("a", "b"), fingerprint_difference("a", "missing"))
+    assert differences.first() == (None, None)
 
 
 def test_a_fingerprint_has_a_fixed_size_and_depends_on_the_paragraphs_only(spark):

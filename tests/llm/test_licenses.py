@@ -20,7 +20,7 @@ def described(text, scan):
     return [(one.label, text[one.start : one.end], one.edits) for one in scan.findings if not one.superseded]
 
 
-@given(batches_of(joined("MIT ", "mit", "License", " license ", "Apache-", "general public\n", "é", "d", "_", " ")))
+@given(batches_of(joined("MIT ", "mit", "License", " license ", "Apache-", "general public\n", *"éd_\xa0")))
 def test_exact_names_are_found_where_their_words_follow_each_other(spark, texts):
     for text, scan in zip(texts, applied(spark, scan_licenses, texts), strict=True):
         words = words_of(text)
@@ -30,7 +30,8 @@ def test_exact_names_are_found_where_their_words_follow_each_other(spark, texts)
             for name, label in LICENSE_NAMES.items()
             if words[at : at + len(name.split())] == name.split()
         ]
-        assert [(one.word, one.label) for one in scan.findings if one.notice in LICENSE_NAMES and not one.edits] == expected
+        exact = [one for one in scan.findings if one.notice in LICENSE_NAMES and not one.edits]
+        assert [(one.word, one.label) for one in exact] == expected
         assert scan.n_words == len(words)
 
 

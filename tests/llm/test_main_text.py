@@ -18,13 +18,16 @@ MENU = "<ul>" + '<li><a href="/">A page, to visit.</a></li>' * 30 + "</ul>"
 COMMENTS = "".join(f'<div class="c"><div class="w">Someone</div><p>{sentences(n, 27)}</p></div>' for n in range(10, 18))
 
 LAYOUTS = {
-    "semantic tags": f"<header><h1>Site</h1>{ASIDE}</header><nav>{MENU}</nav><main><article><header><h1>Title</h1></header>"
-    f"{STORY}<aside>{ASIDE}</aside></article><section id=comments><article>{A * 5}</article></section></main><footer>{ASIDE}",
-    "nameless boxes": f'<div class="a">{MENU}</div><div class="b">{ASIDE}</div><div class="d"><h1>Title</h1>{STORY}</div>'
+    "semantic tags": f"<header><h1>Site</h1>{ASIDE}</header><nav>{MENU}</nav>"
+    f"<main><article><header><h1>Title</h1></header>{STORY}<aside>{ASIDE}</aside></article>"
+    f"<section id=comments><article>{A * 5}</article></section></main><footer>{ASIDE}",
+    "nameless boxes": f'<div class="a">{MENU}</div><div class="b">{ASIDE}</div>'
+    f'<div class="d"><h1>Title</h1>{STORY}</div>'
     f'<div class="e">{COMMENTS}</div><div class="f"><p>{ASIDE}</p></div>',
     "a table": f'<table><tr><td class="a">{MENU}<p>{ASIDE}<td class="b"><h1>Title</h1>{STORY}<tr><td>{ASIDE}</table>',
     "a headline apart": f'<div class="t"><h1>Title</h1></div><div class="b">{STORY}</div><div class="f">{ASIDE}</div>',
-    "misleading wrappers": f'<form><div class="page sidebar-left"><div class="post tag-cookies"><h1>Title</h1>{STORY}</div>'
+    "misleading wrappers": '<form><div class="page sidebar-left">'
+    f'<div class="post tag-cookies"><h1>Title</h1>{STORY}</div>'
     f'<div class="cookieNotice">{A}</div></div></form>',
     "adverts within": f'<article><h1>Title</h1><div class="ad-slot"><p>{ASIDE}</div><div class="x">{STORY}</div>{MENU}'
     f'<form><label>Name</label><p>{ASIDE}</form><p hidden>{A}</p><div style="display: none">{B}</div></article>',
@@ -75,10 +78,12 @@ def test_the_articles_of_a_sample_are_found_also_without_their_tags(spark, sampl
 
     pages = {row["page_id"]: row["html"] for row in stored_rows(sample_dir(0.01), "pages")}
     rows = queries.page_texts(spark, sample_dir(0.01)).collect()
-    assert {row.page_id: row[2:] for row in rows} == {n: (article(page), len(article(page))) for n, page in pages.items()}
+    assert {row.page_id: row.text for row in rows} == {page_id: article(page) for page_id, page in pages.items()}
+    assert all(row.n_chars == len(row.text) for row in rows)
 
     def nameless(page):
-        opened = re.sub("<(article|nav|footer)>", lambda tag: f'<div class="x{len(tag[1])}">', page.replace('"ad"', '"y"'))
+        unmarked = page.replace('class="ad"', 'class="y"')
+        opened = re.sub("<(article|nav|footer)>", lambda tag: f'<div class="x{len(tag[1])}">', unmarked)
         return re.sub("</(article|nav|footer)>", "</div>", opened)
 
     found = applied(spark, main_text, [*map(nameless, pages.values())])

@@ -117,7 +117,7 @@ def test_the_threshold_short_texts_and_odd_rows(spark):
     words = prose(5, 40)
     at_threshold = [(10, " ".join(words[:12])), (11, " ".join(words[:10]))]
     just_below = [(12, " ".join(words[20:35])), (13, " ".join(words[20:32]))]
-    short = [(14, "One  two"), (15, "one\ntwo"), (16, "one two three"), (17, "É"), (18, "é"), (19, "A text without an id")]
+    short = [*enumerate(["One  two", "one\ntwo", "one two three", "É", "é", "A text without an id"], 14)]
     groups = near_duplicate_groups(documents(spark, ODD_ROWS + at_threshold + just_below + short))
     alone = {-5: 0, 0: 0, 1: 0, 3: 1, 4: 1, 2**63 - 1: 149_996, 10: 8, 12: 11, 13: 8, 14: 1, 16: 1, 17: 1, 18: 1, 19: 1}
     expected = [(doc_id, size, doc_id, True) for doc_id, size in alone.items()] + [(2, 1, 2, True)] * 3

@@ -20,7 +20,7 @@ from hitmill.llm.tokens import Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, sentences
 from tests.support import batches_of, joined, plan_of, stored_rows
 
-PIECES = [" ", " ", "  ", "\n", " ", " ", *"the word é × ' 's ll 12 . ! 🦊 中 <|endoftext|> \x00".split(" ")]
+PIECES = [" ", " ", "  ", "\n", "\u00a0", "\u2003", *"the word é × ' 's ll 12 . ! 🦊 中 <|endoftext|> \x00".split(" ")]
 
 
 def definition(name="byte_bpe_50k.json"):
@@ -75,7 +75,8 @@ def assert_gapless(pieces, capacity):
 
 
 def test_every_token_of_a_sample_lies_in_one_piece_with_little_padding(spark, sample_dir, ids_of):
-    expected = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in stored_rows(sample_dir(0.01), "documents")}
+    stored = stored_rows(sample_dir(0.01), "documents")
+    expected = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in stored}
     packed = queries.packed_sequences(spark, sample_dir(0.01))
     pieces, covered = packed.collect(), defaultdict(int)
     for piece in sorted(pieces):
@@ -99,6 +100,7 @@ def test_odd_rows_are_packed_whole_across_many_pools(spark, ids_of):
 
 def test_a_task_makes_the_same_sequences_in_whatever_order_its_rows_come(spark):
     rows = [(n, sentences(n, 20 + n % 3)) for n in range(200)]
-    packed = (pack_documents(documents(spark, order).coalesce(1), packing=Packing(pool_bytes=4000)) for order in (rows, rows[::-1]))
+    tables = (documents(spark, order).coalesce(1) for order in (rows, rows[::-1]))
+    packed = (pack_documents(table, packing=Packing(pool_bytes=4000)) for table in tables)
     first, second = (table.collect() for table in packed)
     assert first == second

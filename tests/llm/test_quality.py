@@ -20,13 +20,15 @@ def features(count):
 
 
 def examples(spark, labels):
-    return documents(spark, [*zip(POINTS.tolist(), map(float, labels), strict=True)], "inputs array<double>, label double")
+    rows = [*zip(POINTS.tolist(), map(float, labels), strict=True)]
+    return documents(spark, rows, "inputs array<double>, label double")
 
 
 def test_statistics_of_a_text_worked_by_hand(spark):
     measured, *blank = applied(spark, text_statistics, ["Go on.\nGo on.\n12 $", None, ""])
     values = dict(zip(STATISTICS, measured, strict=True))
-    assert np.expm1([values["words"], values["words_per_line"], values["words_per_sentence"]]) == pytest.approx([6, 2, 3])
+    magnitudes = {"words": 6, "words_per_line": 2, "words_per_sentence": 3}
+    assert {name: np.expm1(values[name]) for name in magnitudes} == pytest.approx(magnitudes)
     shares = {"capitals": 2 / 19, "symbols": 1 / 19, "words_without_letters": 2 / 6, "repeated_words": 2 / 6}
     shares |= {"commonest_word": 1 / 6, "repeated_lines": 1 / 3, "finished_lines": 2 / 3}
     assert {name: values[name] ** 2 for name in shares} == pytest.approx(shares)
@@ -50,7 +52,7 @@ def test_isotonic_pools_what_falls():
     assert (knots.tolist(), levels.tolist()) == ([0, 1.75, 3], [0, 3 / 8, 1])
 
 
-def test_a_round_boundary_is_learned_and_noise_is_calibrated(spark):
+def test_a_circular_boundary_is_learned_and_noise_is_calibrated(spark):
     inside = (POINTS**2).sum(axis=1) < 2
     table = examples(spark, inside & (np.arange(len(POINTS)) % 10 < 7))
     model = CalibratedRidge.fit(table, features(128), penalty=0.05)
