@@ -101,7 +101,7 @@ def _matching_in_python(agent: Column, signatures: Patterns) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def match(agents: pa.Array) -> pa.Array:
-        found = ([rule_id for rule_id, one in compiled if one.search(text)] if text else [] for text in agents.to_pylist())
+        found = ([rule_id for rule_id, one in compiled if text and one.search(text)] for text in agents.to_pylist())
         return pa.array(found, pa.list_(pa.int64()))
 
     words = [word[:_INDEX_WORD_LENGTH] for _, pattern in signatures for word in required_words(pattern) or [""]]

@@ -39,8 +39,8 @@ _PYTHON_FLAGS = "(?dU)"
 # The JVM's spelling of those POSIX classes that are not simply a property of the same name.
 _POSIX_CLASSES = {"word": r"\w", "ascii": r"\p{ASCII}", "xdigit": r"\p{XDigit}", "punct": r"\p{Punct}$+<=>^`|~"}
 
-# The JVM may use its stack for every round of a repeated group. So many rounds are safe.
-_SAFE_ROUNDS = 16
+# The JVM may use its stack each time that it repeats a group. So many repeats are safe.
+_SAFE_REPEATS = 16
 
 # An alternation with more branches than this is divided into guarded groups of this size.
 _BRANCHES_PER_GUARD = 8
@@ -100,7 +100,7 @@ def repeats_a_group(pattern: str) -> bool:
     for before, token in itertools.pairwise(_TOKEN.finditer(python_regex(pattern))):
         if (before.lastgroup == "close" or before[0] in (r"\R", r"\X")) and token.lastgroup == "repeat":
             most = "1" if token[0] == "?" else token[0].strip("{}").rpartition(",")[2]
-            if not most.isdigit() or int(most) > _SAFE_ROUNDS:
+            if not most.isdigit() or int(most) > _SAFE_REPEATS:
                 return True
     return False
 

@@ -10,7 +10,7 @@ the week. Where an hour's own weeks clearly disagree with that, they are believe
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.values import DAY, HOUR, WEEK, quotient
@@ -30,7 +30,8 @@ def forecast_hourly_hits(
     """For each site with hits before `start`: `forecast` and `actual` hits in the hours from then on."""
     origin, hour = int(start.timestamp()) // HOUR * HOUR, F.col("hour")
     counts = materialize(hourly_hits(hits), "hourly-hits")
-    week = _with_rhythm(materialize(_typical_week(counts.where(hour < origin), origin, half_life_weeks), "typical-week"))
+    typical = _typical_week(counts.where(hour < origin), origin, half_life_weeks)
+    week = _with_rhythm(materialize(typical, "typical-week"))
 
     mean, site = F.col("mean"), Window.partitionBy("idsite")
     smooth = F.col("rhythm") * F.coalesce(F.try_divide(F.sum(mean).over(site), F.sum("rhythm").over(site)), F.lit(0.0))
@@ -38,10 +39,11 @@ def forecast_hourly_hits(
     own_weight = F.when(F.col("weeks") > 1, F.greatest(1 - F.try_divide(noise, (mean - smooth) ** 2), F.lit(0.0)))
     modelled = week.withColumn("forecast", smooth + F.coalesce(own_weight * (mean - smooth), F.lit(0.0)))
 
-    last = origin + (hours - 1) * HOUR
-    calendar = F.explode(F.when(origin + F.col("slot") <= last, F.sequence(origin + F.col("slot"), F.lit(last), F.lit(WEEK))))
+    first, last = origin + F.col("slot"), origin + (hours - 1) * HOUR
+    calendar = F.explode(F.when(first <= last, F.sequence(first, F.lit(last), F.lit(WEEK))))
     compared = modelled.withColumn("hour", calendar).join(counts, ["idsite", "hour"], "left").fillna(0, ["hits"])
-    return compared.select("idsite", F.timestamp_seconds(hour).alias("hour_start"), F.col("hits").alias("actual"), "forecast")
+    hour_start = F.timestamp_seconds(hour).alias("hour_start")
+    return compared.select("idsite", hour_start, F.col("hits").alias("actual"), "forecast")
 
 
 def _typical_week(history: DataFrame, origin: int, half_life_weeks: float) -> DataFrame:
@@ -55,8 +57,8 @@ def _typical_week(history: DataFrame, origin: int, half_life_weeks: float) -> Da
     weight = F.pow(decay, quotient(origin - 1 - hour, WEEK))
 
     busiest_first = Window.partitionBy("idsite", "slot").orderBy(F.desc("hits"))
-    second = F.nth_value("hits", 2).over(busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    second = F.coalesce(second, F.lit(0))
+    all_weeks = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    second = F.coalesce(F.nth_value("hits", 2).over(all_weeks), F.lit(0))
     credible = F.least("hits", F.when(weeks > 1, second + _DEVIATIONS * F.sqrt(second + 1)))
     sums = (
         history.withColumn("slot", F.pmod(hour - origin, F.lit(WEEK)))
@@ -76,7 +78,7 @@ def _with_rhythm(week: DataFrame) -> DataFrame:
     Factors come from square roots, so that one busy hour of the week does not lift its whole day.
     """
     site, root = Window.partitionBy("idsite"), F.sqrt("mean")
-    seasons: dict[str, Column] = {"time_of_day": F.pmod("slot", F.lit(DAY)), "day_of_week": quotient(F.col("slot"), DAY)}
+    seasons = {"time_of_day": F.pmod("slot", F.lit(DAY)), "day_of_week": quotient(F.col("slot"), DAY)}
     site_hits = F.sum(F.col("mean") * F.col("weeks")).over(site)
     week = week.withColumns(seasons | {"site_hits": site_hits, "site_root": F.avg(root).over(site)})
     own_weight = F.col("site_hits") / (F.col("site_hits") + _HITS_FOR_OWN_RHYTHM)

@@ -89,13 +89,15 @@ def _tallies(judged: DataFrame) -> DataFrame:
             *counts, F.min("position.count").alias("first_count"), F.max("position.count").alias("last_count")
         )
         groups = groups.repartition("file_id")
-        groups = groups.withColumn("last_count", F.max("last_count").over(Window.partitionBy("file_id", "part", "offset")))
+        split = Window.partitionBy("file_id", "part", "offset")
+        groups = groups.withColumn("last_count", F.max("last_count").over(split))
         groups = groups.withColumn("line_no", F.col("first_count") + line_number_shift())
     reason = F.col("reason")
     cause = F.coalesce(*(F.when(reason == text, name) for text, name in CAUSES.items()))
     bad = F.when(reason.isNotNull(), F.struct("line_no", cause.alias("cause"), reason.alias("problem")))
     totals = (F.sum(name).alias(name) for name in _line_counts())
-    return groups.groupBy("file_id").agg(*totals, F.min(bad).alias("first_bad"), F.min("read_error").alias("read_error"))
+    failures = F.min(bad).alias("first_bad"), F.min("read_error").alias("read_error")
+    return groups.groupBy("file_id").agg(*totals, *failures)
 
 
 def is_accepted() -> Column:

@@ -85,7 +85,8 @@ def with_network_rules(rows: DataFrame, networks: Networks, scope: Column | int
     """Add `network_rules`, the ids of the rules of a row's `scope` whose block holds the key in `address`."""
     address, found = F.col("address"), [f"_{width}_rules" for width in networks.sizes]
     for (width, size), rules in zip(networks.sizes.items(), found, strict=True):
-        table = _of_width(rows.sparkSession, networks.ranges, width).drop("width").toDF("_scope", "_prefix", "_low", "_high", rules)
+        table = _of_width(rows.sparkSession, networks.ranges, width).drop("width")
+        table = table.toDF("_scope", "_prefix", "_low", "_high", rules)
         length = 1 + F.when(address.startswith("4"), PREFIX_DIGITS[width][4]).otherwise(PREFIX_DIGITS[width][6])
         same_prefix = (F.col("_scope") == scope) & (F.left(address, length) == F.col("_prefix"))
         inside = same_prefix & address.between(F.col("_low"), F.col("_high"))

@@ -52,7 +52,8 @@ def _versions(rule_table: DataFrame, changes: DataFrame) -> DataFrame:
     """Each state of each edited rule, from `since` up to `until` in microseconds. A deleted rule has no kind."""
     original = rule_table.join(changes, "rule_id", "left_semi").withColumn("since", F.lit(_ALWAYS[0]))
     kind = F.when(~F.col("deleted"), F.col("kind")).alias("kind")
-    edits = changes.distinct().select("rule_id", kind, "pattern", F.unix_micros("changed_at").alias("since"), "change_id")
+    since = F.unix_micros("changed_at").alias("since")
+    edits = changes.distinct().select("rule_id", kind, "pattern", since, "change_id")
     until = F.lead("since", default=_ALWAYS[1]).over(Window.partitionBy("rule_id").orderBy("since", "change_id"))
     states = original.unionByName(edits, allowMissingColumns=True).withColumn("until", until)
     return states.withColumn("version", F.xxhash64("rule_id", "since")).where(F.col("since") < F.col("until"))

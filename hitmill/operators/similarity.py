@@ -48,9 +48,11 @@ def candidate_pairs(seekers: DataFrame, holders: DataFrame, buckets: Column) ->
     """
     bucket = F.col("bucket")
     rank = F.struct(F.size("tokens") * F.pmod(bucket, F.lit(2)), F.xxhash64("id", bucket), "id")
-    leaders = holders.withColumn("bucket", F.explode(buckets)).groupBy(bucket).agg(F.min(rank)["id"].alias("partner_id"))
+    filed = holders.withColumn("bucket", F.explode(buckets))
+    leaders = filed.groupBy(bucket).agg(F.min(rank)["id"].alias("partner_id"))
     visits = materialize(seekers.select("id", F.explode(buckets).alias("bucket")), "bucket-visits")
-    return materialize(SkewedTable(visits, ["bucket"]).join(leaders).select("id", "partner_id").distinct(), "candidates")
+    met = SkewedTable(visits, ["bucket"]).join(leaders)
+    return materialize(met.select("id", "partner_id").distinct(), "candidates")
 
 
 def _band_keys(tokens: str, lengths: Sequence[int]) -> Column:
@@ -60,7 +62,8 @@ def _band_keys(tokens: str, lengths: Sequence[int]) -> Column:
     # Multiplying a signature by this matrix adds up each band's values with random weights.
     weights = np.zeros((_BANDS, _BANDS * len(lengths)), np.int64)
     for band, length in enumerate(np.repeat(lengths, _BANDS)):
-        weights[generator.choice(_BANDS, length, replace=False), band] = generator.integers(1 << 62, size=length) * 2 + 1
+        members = generator.choice(_BANDS, length, replace=False)
+        weights[members, band] = generator.integers(1 << 62, size=length) * 2 + 1
 
     @F.arrow_udf("array<bigint>")
     def keys(sets: pa.Array) -> pa.Array:

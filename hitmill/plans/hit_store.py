@@ -52,7 +52,8 @@ class HitStore:
 
     def _store(self, judged: JudgedLogs, handled: DataFrame, replace_paths: bool) -> None:
         # The day is wrapped because a set would drop the null of hits without a valid time.
-        days = with_day(kept_hits(judged.lines)).groupBy("file_id").agg(F.collect_set(F.struct("day"))["day"].alias("days"))
+        own_days = F.collect_set(F.struct("day"))["day"].alias("days")
+        days = with_day(kept_hits(judged.lines)).groupBy("file_id").agg(own_days)
         states = materialize(judged.files.join(days, "file_id", "left").select(handled.columns), "file-days")
         unfinished = self._begun.read().join(handled, "file_id", "left_anti")
         wanted, obsolete = states.where(is_accepted()), unfinished

@@ -22,7 +22,8 @@ from hitmill.rules import RuleSet
 from hitmill.schema import DROPPED, HIT_FIELDS
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet, open_logs
-from hitmill.storage.scratch import materialize, new_folder
+from hitmill.storage.files import write_parquet
+from hitmill.storage.scratch import materialize, new_folder, scratch_scope
 
 LINE_COUNTS = ("found", *(f"by_{kind}" for kind in DROPPED), "to_submit")
 
@@ -90,14 +91,18 @@ def run_import(
     `ledger_folder`, importing the same files again posts only the batches still unacknowledged.
     Unless `check` is off, `ImportFailed` is raised at the end if any file did not succeed.
     """
-    logs = logs if isinstance(logs, LogSet) else open_logs(spark, logs)
-    if dry_run:
-        files, batches = validate_logs(logs, settings.active_rules).withColumn("ok", is_accepted()), None
-    else:
-        ledger = DeliveryLedger(spark, ledger_folder or new_folder(spark, "ledger"))
-        files, batches = deliver_logs(logs, settings, ledger, transport)
-    counts = if_accepted(filtered=F.col("found") - F.col("to_submit"), **{name: F.col(name) for name in LINE_COUNTS})
-    files = materialize(files.withColumns(counts), "import-report")
+    folder = new_folder(spark, "import-report")
+    with scratch_scope(spark):
+        logs = logs if isinstance(logs, LogSet) else open_logs(spark, logs)
+        if dry_run:
+            files, batches = validate_logs(logs, settings.active_rules).withColumn("ok", is_accepted()), None
+        else:
+            ledger = DeliveryLedger(spark, ledger_folder or new_folder(spark, "ledger"))
+            files, batches = deliver_logs(logs, settings, ledger, transport)
+        counts = {"filtered": F.col("found") - F.col("to_submit"), **{name: F.col(name) for name in LINE_COUNTS}}
+        files = write_parquet(files.withColumns(if_accepted(**counts)), f"{folder}/files")
+        if batches is not None:
+            batches = write_parquet(batches.where(~F.col("delivered")), f"{folder}/failed-batches")
     run_ok = files.where(~F.col("ok")).isEmpty()
     report = ImportReport(files.withColumn("run_ok", F.lit(run_ok)), failures_of(files, batches), run_ok)
     if check and not run_ok:
@@ -143,7 +148,8 @@ def file_status(states: DataFrame, batch_status: DataFrame) -> DataFrame:
         "delivered": total(F.when(delivered, F.col("n_hits"))),
     }
     first_failure = F.min(F.when(~delivered, F.struct("batch_no", *_batch_failure()))).alias("failure")
-    posted = batch_status.groupBy("file_id").agg(first_failure, *(column.alias(name) for name, column in totals.items()))
+    sums = (column.alias(name) for name, column in totals.items())
+    posted = batch_status.groupBy("file_id").agg(first_failure, *sums)
     return (
         states.join(posted, "file_id", "left")
         .withColumns(if_accepted(**{name: F.coalesce(name, F.lit(0)) for name in totals}))

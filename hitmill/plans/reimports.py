@@ -73,7 +73,8 @@ class LineLedger:
         lines = lines.join(self.delivered().withColumn("delivered", F.lit(True)), LINE_KEY, "left")
         is_kept, is_delivered = F.col("verdict") == KEPT, F.isnotnull("delivered")
         action = F.when(is_kept, "send").otherwise("retract").alias("action")
-        actions = materialize(lines.where(is_kept != is_delivered).select(*LINE_KEY, action, "verdict", "hit.*"), "actions")
+        due = lines.where(is_kept != is_delivered)
+        actions = materialize(due.select(*LINE_KEY, action, "verdict", "hit.*"), "actions")
 
         sent = materialize(assign_batches(number_file_hits(actions.where(is_kept)), settings.batch_size), "sent")
         places, ledger = self._records_of(uuid.uuid4().hex)
@@ -86,8 +87,9 @@ class LineLedger:
         return Backfill(file_status(judged.files, batch_status), judged.lines.select(*LINE_KEY, "verdict"), done)
 
     def _records_of(self, run: str) -> tuple[StoredTable, DeliveryLedger]:
-        places = StoredTable(self._spark, f"{self._runs}/{run}/places", "file_id bigint, line_no bigint, batch_no bigint")
-        return places, DeliveryLedger(self._spark, f"{self._runs}/{run}")
+        folder = f"{self._runs}/{run}"
+        places = StoredTable(self._spark, f"{folder}/places", "file_id bigint, line_no bigint, batch_no bigint")
+        return places, DeliveryLedger(self._spark, folder)
 
 
 class OverlappingLogs:

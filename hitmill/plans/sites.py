@@ -31,7 +31,7 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
     unknown or has a batch size below 1 is `misconfigured`, and its lines are not read.
     """
     sites, networks = _usable_sites(site_settings)
-    files = materialize(SkewedTable(logs.files, ["site_id"]).join(sites.select("site_id", "batch_size"), "left"), "files")
+    files = SkewedTable(logs.files, ["site_id"]).join(sites.select("site_id", "batch_size"), "left")
     site_id, configured = F.col("site_id"), F.col("batch_size").isNotNull()
     lines = lines_of(logs.lines, files.where(configured & F.col("readable")), ["site_id"])
 
@@ -43,7 +43,8 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
     }
     chain = Chain(own_rules, networks, F.col("has_networks"), scope=site_id)
     verdicts = with_chain_verdicts(parse_records(SkewedTable(lines, ["site_id"]).join(sites)), chain)
-    judged = JudgedLogs.store(LogSet(files, logs.lines), verdicts.select("file_id", "line_no", *outcome_columns(site_id)))
+    outcomes = verdicts.select("file_id", "line_no", *outcome_columns(site_id))
+    judged = JudgedLogs.store(LogSet(files, logs.lines), outcomes)
 
     batches = file_payloads(judged.hits(["batch_size"]), F.col("batch_size"), keys=["idsite", "file_id"])
     write_payloads(batches, folder, partition_by=["idsite"])

@@ -159,7 +159,7 @@ def import_resume(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFram
     for run in range(1, runs + 1):
         reopened.deliver(batches, REHEARSAL_TRACKER, transport, run=f"run-{run}")
     write_payloads(reopened.undelivered(batches), new_folder(spark, "undelivered"))
-    return reopened.batch_status()
+    return reopened.batch_status().drop("last_error")
 
 
 def scan_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

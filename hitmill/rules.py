@@ -49,7 +49,7 @@ class RuleSet:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
-        """The rules of a table with the columns `rule_id`, `kind` and `pattern`. It may hold any number of addresses."""
+        """The rules of a table of `rule_id`, `kind` and `pattern`. It may hold any number of addresses."""
         table, few = table.select(*Rule._fields), INLINE_ADDRESS_RULES.of(table.sparkSession)
         if len(rows := table.take(few + 1)) <= few:
             return cls.checked(map(Rule._make, rows))

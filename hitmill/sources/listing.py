@@ -44,13 +44,16 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     root, working = files.qualified(spark, "/").rstrip("/"), files.qualified(spark, ".")
 
     def location(path: str) -> str:
-        return path if re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path) else f"{root if path[:1] == '/' else working + '/'}{path}"
+        if path.startswith("/"):
+            return root + path
+        return path if re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path) else f"{working}/{path}"
 
     named = pa.Table.from_pylist([{"path": path, "location": location(path)} for path in paths], _ENTRIES)
     pending, count, levels = spark.createDataFrame(named), len(paths), []
     while count or not levels:
         tasks = max(min(count, spark.sparkContext.defaultParallelism), 1)
-        levels.append(materialize(pending.repartition(tasks).mapInArrow(_explore, from_arrow_schema(_ENTRIES)), "listing"))
+        entries = pending.repartition(tasks).mapInArrow(_explore, from_arrow_schema(_ENTRIES))
+        levels.append(materialize(entries, "listing"))
         pending = levels[-1].where(F.isnull("file_id"))
         count = pending.count()
     found = functools.reduce(DataFrame.union, levels).where(F.isnotnull("file_id")).drop("patterns")
@@ -88,7 +91,7 @@ def _children(path: str, location: str, patterns: list[str]) -> list[dict]:
         own = posixpath.join(path, info.base_name), posixpath.join(location, info.base_name)
         if patterns and not fnmatch.fnmatchcase(info.base_name, patterns[0]):
             continue
-        # A link to a folder above would lead round in circles.
+        # A link to a folder above would never end.
         if info.type == FileType.Directory and not f"{_canonical(location)}/".startswith(f"{_canonical(own[1])}/"):
             entries.append({"path": own[0], "location": own[1], "patterns": patterns[1:]})
         elif info.is_file and len(patterns) <= 1:

@@ -42,16 +42,16 @@ def read_lines(listed: DataFrame) -> DataFrame:
     split_bytes = SPLIT_BYTES.of(spark)
     is_compressed = F.substring_index("location", ".", -1).isin(*_CODECS)
     step = F.when(is_compressed, size).otherwise(split_bytes)
-    splits = listed.where(F.isnull("problem")).select(
-        "file_id", "location", size, F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)).alias("start")
-    )
+    start = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)).alias("start")
+    splits = listed.where(F.isnull("problem")).select("file_id", "location", size, start)
     splits = splits.withColumn("stop", F.least(F.col("start") + step, size))
     work = (F.col("stop") - F.col("start")) * F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1) + _OPENING_BYTES
     count, total_work = splits.agg(F.count("*"), F.sum(work)).fillna(0).first()
     tasks = min(count, max(spark.sparkContext.defaultParallelism, total_work // split_bytes))
     lines = splits.repartition(max(tasks, 1)).mapInArrow(_read_splits, from_arrow_schema(_LINES))
     position = F.struct(F.lit("").alias("part"), "offset", "count").alias("position")
-    return lines.select("file_id", position, F.make_valid_utf8(F.col("line").cast("string")).alias("line"), "read_error")
+    line = F.make_valid_utf8(F.col("line").cast("string")).alias("line")
+    return lines.select("file_id", position, line, "read_error")
 
 
 def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +59,8 @@ def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_id, done = split.pop("file_id"), 0
         try:
             for lines in _whole_lines(_blocks(**split)):
-                place = (np.full(len(lines), file_id), np.full(len(lines), split["start"]), done + np.arange(len(lines)))
+                counts = np.arange(done, done + len(lines))
+                place = np.full_like(counts, file_id), np.full_like(counts, split["start"]), counts
                 yield pa.record_batch([*place, lines, pa.nulls(len(lines), pa.string())], schema=_LINES)
                 done += len(lines)
         except (OSError, pa.ArrowException) as failure:

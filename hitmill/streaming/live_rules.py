@@ -26,7 +26,8 @@ class LiveFilter(StreamJob):
         self._rule_table = rule_table
         self._changes = self.table("changes", SCHEMAS["rule_changes"])
         request = f"record_id bigint, received_at timestamp, day date, {text_columns(_JUDGED_FIELDS)}"
-        self.verdicts = self.table("verdicts", f"{request}, verdict string, rule_id bigint, rules_as_of timestamp", "day")
+        outcome = "verdict string, rule_id bigint, rules_as_of timestamp"
+        self.verdicts = self.table("verdicts", f"{request}, {outcome}", partition_by="day")
 
     def transform(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
         day = utc_day(F.unix_seconds("received_at")).alias("day")

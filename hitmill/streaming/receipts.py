@@ -43,7 +43,8 @@ class ReceiptMatcher(StreamJob):
 
     def store(self, increment: DataFrame, load: str) -> None:
         instant = F.unix_seconds(F.coalesce("sent_at", "received_at"))
-        arrived = materialize(increment.distinct().withColumns({"instant": instant, "day": utc_day(instant)}), "arrivals")
+        dated = increment.distinct().withColumns({"instant": instant, "day": utc_day(instant)})
+        arrived = materialize(dated, "arrivals")
         self._receipts.append(arrived.where(F.isnotnull("sent_at")), load)
         self._hits.append(arrived.where(F.isnotnull("received_at")), load)
 

@@ -187,7 +187,8 @@ def test_a_signature_is_found_at_the_end_of_a_very_long_agent(spark):
 def test_perl_style_signatures_are_understood(spark):
     signatures = [
         *(r"\p{Lu}orpBot", r"(?<n>Zorp)Bot", r"ZorpBot\z", r"\QZorpBot\E", r"Zorp(?i)bot", r"Zorp\h?Bot"),
-        *(r"(?<!cu|power )Bot", r"[[:upper:]]orpBot", r"Z(?<o>o)rpB\k<o>t", r"\x{5A}orp[[:^digit:]]", r"(Z)?(?(1)orpB|x)"),
+        *(r"(?<!cu|power )Bot", r"[[:upper:]]orpBot", r"Z(?<o>o)rpB\k<o>t", r"\x{5A}orp[[:^digit:]]"),
+        r"(Z)?(?(1)orpB|x)",
     ]
     rules = RuleSet.from_lists(bots=signatures)
     found = matched_ids(spark, matching_signatures, rules.patterns("bot"), ["ZorpBot", "zorp cuBot power Bot", None])

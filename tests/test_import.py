@@ -228,7 +228,7 @@ def test_a_file_that_is_rotated_away_or_cut_after_listing_fails_alone(spark, set
     write_log("b.log")
     report = run_import(spark, logs, settings, transport=tracker, check=False)
     failures = by_name(report.failures, "cause", "detail")
-    assert {name: cause for name, (cause, _) in failures.items()} == dict.fromkeys(["a.log", "b.log", "d.gz"], "unreadable")
+    assert by_name(report.failures, "cause") == dict.fromkeys(["a.log", "b.log", "d.gz"], ("unreadable",))
     assert "No such file" in failures["a.log"][1] and "cut or replaced" in failures["b.log"][1]
     assert tracker.urls() == urls(2, "c")
 

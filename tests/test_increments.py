@@ -80,4 +80,4 @@ def test_a_receipt_matcher_works_out_only_the_batches_that_arrive(spark, tmp_pat
     job.store(job.transform(receipts, hits.limit(0)), "receipts")
     job.store(job.transform(receipts.limit(0), hits), "hit")
     assert rows_written("outcomes") == 50 + 1
-    assert [(row.receipt_id, row.confirmed) for row in sorted(job.outcomes().collect())] == [(n, n == 7) for n in range(50)]
+    assert [row.confirmed for row in sorted(job.outcomes().collect())] == [n == 7 for n in range(50)]

@@ -169,7 +169,8 @@ def test_a_script_that_poses_as_one_of_many_rare_browsers_gives_no_signature(spa
     browsers = [{"http_user_agent": f"Mozilla/5.0 Firefox/{n}.0", "request_uri": "/a.js"} for n in range(200)]
     script = [{"http_user_agent": "Mozilla/5.0 Firefox/999.0", "http_referer": "-"}] * 500
     labels = spark.createDataFrame([], SCHEMAS["visitor_labels"])
-    assert suggest_signatures(records(spark, *browsers, *script), labels, RuleSet.from_lists(extensions=["js"])).isEmpty()
+    requests, rules = records(spark, *browsers, *script), RuleSet.from_lists(extensions=["js"])
+    assert suggest_signatures(requests, labels, rules).isEmpty()
 
 
 def test_globs_drop_their_own_requests_and_own_up_to_all_others(spark):

@@ -123,8 +123,9 @@ def test_many_near_misses_neither_hide_a_partner_nor_multiply_the_candidates(spa
         return [(f"{prefix}{n}", common + [f"{prefix}{n}-{k}" for k in range(17)], known) for n in range(count)]
 
     seekers = family("seeker", 400, False)
-    partners = [(f"of-{item}", tokens[:32] + [f"{item}+{k}" for k in range(15)], True) for item, tokens, _ in seekers[:40]]
-    sets = spark.createDataFrame(seekers + partners + family("decoy", 4000, True), "item string, tokens array<string>, known boolean")
+    partners = [(f"of-{item}", own[:32] + [f"{item}+{k}" for k in range(15)], True) for item, own, _ in seekers[:40]]
+    rows = seekers + partners + family("decoy", 4000, True)
+    sets = spark.createDataFrame(rows, "item string, tokens array<string>, known boolean")
     with mock.patch.object(similarity, "_best_partners", wraps=similarity._best_partners) as measured:
         pairs = find_similar_partners(sets, 0.5).collect()
     assert sorted(pair.partner for pair in pairs) == sorted(item for item, *_ in partners)

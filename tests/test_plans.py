@@ -58,7 +58,8 @@ def test_a_thousand_sites_are_judged_by_the_same_plan_as_eight(spark, odd_dir, t
     def plan_for(count):
         own = [(n, 5, n % 2 == 0, [f"/{n}/*"], [f"x{n}"], [f"10.{n % 256}.0.0/16", "10.0.0.1"]) for n in range(count)]
         sites = spark.createDataFrame(own, SCHEMAS["site_settings"])
-        with mock.patch.object(JudgedLogs, "store", side_effect=InterruptedError) as store, pytest.raises(InterruptedError):
+        stopped_at_storing = mock.patch.object(JudgedLogs, "store", side_effect=InterruptedError)
+        with stopped_at_storing as store, pytest.raises(InterruptedError):
             prepare_site_imports(read_archive(spark, odd_dir), sites, read_rules(spark, odd_dir), str(tmp_path))
         return re.sub(r"\d+|Location: .*", "", plan_of(store.call_args.args[1]))
 

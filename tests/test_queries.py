@@ -78,8 +78,9 @@ def test_on_empty_tables(empty_results, name):
 
 def test_import_failure_report(spark, data_dir):
     states, posts = (run_sql(data_dir, statement(name)) for name in ("validate_log_files", "deliver_batches"))
-    expected = [(row["file_id"], row["first_bad_line"], None, None, None) for row in states if row["state"] != "accepted"]
-    expected += [(row["file_id"], None, row["batch_no"], row["n_hits"], row["http_status"]) for row in posts if not row["ok"]]
+    refused, failed = [row for row in states if row["state"] != "accepted"], [row for row in posts if not row["ok"]]
+    expected = [(row["file_id"], row["first_bad_line"], None, None, None) for row in refused]
+    expected += [(row["file_id"], None, row["batch_no"], row["n_hits"], row["http_status"]) for row in failed]
     failures = imports.import_failure_report(spark, data_dir).collect()
     assert Counter((row.file_id, *row[3:7]) for row in failures) == Counter(expected)
     assert all(row.cause and row.detail for row in failures)

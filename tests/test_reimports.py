@@ -41,7 +41,8 @@ def test_a_backfill_sends_what_is_missing_once_despite_a_crash_and_another_batch
     same, folder = logs(spark, {1: "abcdefgg"}), str(tmp_path / "ledger")
     with stopped_at_commit(2):
         LineLedger(spark, folder).backfill(same, settings, FakeTracker(tmp_path / "first", {(1, 1): 500}))
-    changed, tracker = replace(settings, rules=RuleSet.from_lists(paths=["/[bce]"]), batch_size=1), FakeTracker(tmp_path / "b")
+    changed = replace(settings, rules=RuleSet.from_lists(paths=["/[bce]"]), batch_size=1)
+    tracker = FakeTracker(tmp_path / "second")
     second = LineLedger(spark, folder).backfill(same, changed, tracker)
     assert sorted(second.actions.select("line_no", "action", "batch_no").collect()) == [
         (1, "send", 0),

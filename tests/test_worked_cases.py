@@ -106,7 +106,11 @@ def test_only_a_sole_cause_of_rejection_holds_hits_back(run):
     good, no_country = log_line(), log_line("geoip_country_code")
     contents = [[good, good, "{", "{"], [good, "{", no_country], [no_country], [good]]
     files = [{"file_id": n, "path": str(n), "arrived_at": MONDAY, "readable": n != 2} for n in range(len(contents))]
-    lines = [{"file_id": n, "line_no": k, "line": line} for n, own in enumerate(contents) for k, line in enumerate(own, 1)]
+    lines = [
+        {"file_id": file_id, "line_no": number, "line": line}
+        for file_id, content in enumerate(contents)
+        for number, line in enumerate(content, 1)
+    ]
     assert run(audits.rejection_causes, log_files=files, log_lines=lines) == [
         ("geoip_country_code is missing", 1, 1, 0, 0, 1, 3),
         ("not one JSON object", 3, 2, 1, 2, 0, 3),
@@ -138,7 +142,7 @@ def test_a_block_needs_twenty_requests_and_nine_tenths_of_bots(run):
 
 
 def test_a_bracketed_host_may_have_a_user_a_scope_and_any_port(run):
-    hosts = {"u:p@[::1%eth0]:x": "/a", "@[::1]:": "/a", "[::1]x": None, "[1.2.3.4]": None, "u[@[::1]": None, "[::1%]": None}
+    hosts = {"u:p@[::1%eth0]:x": "/a", "@[::1]:": "/a"} | dict.fromkeys(["[::1]x", "[1.2.3.4]", "u[@[::1]", "[::1%]"])
     requests = numbered("record_id", [request(request_uri=f"http://{host}/a") for host in hosts])
     assert [row[-1] for row in run(filtering.request_urls, access_log=requests)] == [*hosts.values()]
 
@@ -146,7 +150,7 @@ def test_a_bracketed_host_may_have_a_user_a_scope_and_any_port(run):
 def test_extending_the_signatures_never_lets_a_bot_back_in(run):
     agents = [None, "Browser", "Googlebot/2.1", "Zorp 1", "Zorp 1", "Zorp"]
     requests = [request(http_user_agent=agent) for agent in agents] + [request(request_uri="/a.js")]
-    rules = [{"kind": "bot", "pattern": "Zorp "}, {"kind": "bot", "pattern": "("}, {"kind": "extension", "pattern": "js"}]
+    rules = [{"kind": kind, "pattern": text} for kind, text in (("bot", "Zorp "), ("bot", "("), ("extension", "js"))]
     tables = {"access_log": numbered("record_id", requests), "exclusion_rules": numbered("rule_id", rules)}
     assert run(audits.extend_bot_signatures, **tables) == [
         ("Browser", 1, 1, 1, 1),
