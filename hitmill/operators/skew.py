@@ -39,10 +39,13 @@ class HotKeys:
     pieces_by_hash: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
-        """Sample the keys once. A hot group is larger than a piece, so there are fewer of them than pieces."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> Self:
+        """Sample the keys once. A hot group is larger than a piece, so there are fewer of them than pieces.
+
+        If a row leads to `row_cost` times the usual work, groups that much smaller are worth splitting.
+        """
         spark, size, piece_rows = rows.sparkSession, F.col("count"), F.col("piece_rows")
-        least_rows = HOT_GROUP_ROWS.of(spark)
+        least_rows = HOT_GROUP_ROWS.of(spark) / row_cost
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / least_rows)
         sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
         measured = sizes.withColumn("piece_rows", sizes.agg(F.sum(size) / piece_count(spark)).scalar())
@@ -72,9 +75,9 @@ class SkewedTable:
     exactly, and the other side's rows for that key are repeated once per piece.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_cost: int = 1):
         self._rows = rows
-        self._hot = HotKeys.find(rows, keys)
+        self._hot = HotKeys.find(rows, keys, row_cost)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, with the same result as a plain one."""
