@@ -49,7 +49,9 @@ def matching_globs(text: Column, globs: Patterns) -> Column:
 
 def any_glob(globs: Iterable[str]) -> str:
     """One pattern for `rlike` that matches what any of the globs does."""
-    return jvm_regex(rf"\A(?:{'|'.join(map(fnmatch.translate, globs)) or '(?!)'})")
+    # A glob has no POSIX classes, so nothing in it may be taken for the end of one.
+    alternatives = "|".join(map(fnmatch.translate, globs)).replace(":]", r"\:]")
+    return jvm_regex(rf"\A(?:{alternatives or '(?!)'})")
 
 
 def any_glob_of(globs: Column | str) -> Column:

@@ -169,7 +169,7 @@ def test_signatures_match_like_python_regular_expressions(spark, signatures, age
 
 
 @given(
-    batches_of(joined(*r"* ? a / . [ ] [a-c] [!a] [c-a] ^ - \ ( && {1}".split()), 40),
+    batches_of(joined(*r"* ? a / . [ ] [a-c] [!a] [c-a] [a[:alpha:] ^ - \ ( && {1}".split()), 40),
     batches_of(joined("a", "b", "A", "/", ".", "[", "]", "^", "-", "\\", "(", "&", "\n", "🦊")),
 )
 def test_globs_match_like_the_standard_library(spark, globs, uris):
