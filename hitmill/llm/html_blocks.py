@@ -40,11 +40,17 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+_STORY_WORDS = frozenset("article entry post story".split())
+
 # Names such as `has-sidebar` and `tag-cookies` say nothing about what the element itself is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
+# Python refuses to read a number of thousands of digits. Eight are already beyond the last character.
+_ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, repr=False)
 class Element:
@@ -74,8 +80,11 @@ class Block(NamedTuple):
 
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks of a page and its block elements, both in page order. Any text can be parsed."""
+    # A tag that never closes is dropped, as in a browser. Many of them would take the parser quadratic time.
+    if unclosed := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unclosed.start()]
     parser = _BlockParser()
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    parser.feed(_ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
     return parser.blocks, parser.elements
 
@@ -143,13 +152,14 @@ class _BlockParser(HTMLParser):
             self._close_current()
         if tag in _IMPLIED_ENDS:
             self._close_implied(*_IMPLIED_ENDS[tag])
-        parent, words = self._current, _name_words(attributes)
+        # A heading's id only repeats its text.
+        parent, words = self._current, _name_words(attributes | {"id": None} if tag in HEADINGS else attributes)
         # Layout elements all have the same few tags, so their class is part of the path.
         step = parent.path, tag, attributes.get("class") if _may_lay_out(tag) else None
         element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1), len(self.blocks))
         declares = {tag, attributes.get("role"), attributes.get("itemprop")} & {"article", "main", "articleBody"}
         element.declared = element if declares else parent.declared
-        is_page_header = (tag == "header" or "header" in words) and not element.declared
+        is_page_header = (tag == "header" or "header" in words) and not (element.declared or words & _STORY_WORDS)
         element.is_furniture = (
             tag in _FURNITURE_TAGS or is_page_header or bool(words & _FURNITURE_WORDS) or _is_hidden(attributes)
         )

@@ -10,7 +10,7 @@ Every page is judged alone, so nothing is shuffled.
 
 import itertools
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,7 +29,7 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 _KERNEL = {1: 0.6, 2: 0.15}
 _ACROSS_CONTAINERS = 0.1
 
-# Paths beside a headline count so many times, which tells a very short article from a long notice.
+# Paths in the headline's container count so many times, which tells a very short article from a long notice.
 _HEADLINE_FACTOR = 4
 
 # A block with more link text than this is a menu entry, unless it is a heading or passes on its own.
@@ -105,14 +105,15 @@ def _path_scores(blocks: Sequence[Block]) -> np.ndarray:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.element.path].append(block)
-    headed = {_container(block.element) for block in blocks if block.element.tag == "h1"}
+    headed = next((_container(block.element) for block in reversed(blocks) if block.element.tag == "h1"), None)
 
     def fused(alike: list[Block]) -> float:
         length = sum(len(block.text) * (1 - block.link_share) for block in alike)
         marks = sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share) for block in alike)
         containers = {_container(block.element) for block in alike}
         length_ratio, mark_ratio = (total / (len(alike) * len(containers) ** 3) ** 0.25 for total in (length, marks))
-        return length_ratio**0.75 * (1 + mark_ratio) ** 0.25 * (_HEADLINE_FACTOR if containers & headed else 1)
+        is_headed = headed and any(headed.first <= block.element.first < headed.stop for block in alike)
+        return length_ratio**0.75 * (1 + mark_ratio) ** 0.25 * (_HEADLINE_FACTOR if is_headed else 1)
 
     scores = {path: fused(alike) for path, alike in by_path.items()}
     return np.array([scores[block.element.path] for block in blocks])
@@ -139,14 +140,19 @@ def _container(element: Element) -> Element:
 def _companions(
     blocks: Sequence[Block], elements: Sequence[Element], passing: set[int], eligible: Sequence[int]
 ) -> set[int]:
-    """The other running text in the containers and declared articles of the blocks that passed."""
+    """The other running text in the containers and declared articles of the blocks that passed.
+
+    Boxes that repeat after the last of those are left out: that is the shape of comments and teasers.
+    """
     roots = {_container(blocks[number].element) for number in passing}
     roots |= {root.declared for root in roots if root.declared and root.declared.tag == "article"}
     inside, direct = set(roots), set(roots)
+    last = max(passing)
+    trailing = Counter(element.path for element in elements if element.first > last and element.tag not in PROSE_TAGS)
     for element in elements:
         if element.parent in direct and element.tag in _GROUPING_TAGS:
             direct.add(element)
-        if element.parent in inside and element.declared in roots:
+        if element.parent in inside and element.declared in roots and trailing[element.path] < 2:
             inside.add(element)
 
     def belongs(block: Block) -> bool:

@@ -29,6 +29,9 @@ LAYOUTS = {
     "misleading wrappers": '<form><div class="page sidebar-left">'
     f'<div class="post tag-cookies"><h1>Title</h1>{STORY}</div>'
     f'<div class="cookieNotice">{A}</div></div></form>',
+    "nameless comments within": f"<article><h1>Title</h1>{STORY}<div>{COMMENTS}</div></article>",
+    "a header of the post": '<div class="m"><header class="entry-header"><h1 id="social-life">Title</h1></header>'
+    f'<div class="b">{STORY}</div><div class="x">{ASIDE}</div></div>',
     "adverts within": f'<article><h1>Title</h1><div class="ad-slot"><p>{ASIDE}</div><div class="x">{STORY}</div>{MENU}'
     f'<form><label>Name</label><p>{ASIDE}</form><p hidden>{A}</p><div style="display: none">{B}</div></article>',
 }
@@ -44,6 +47,8 @@ FRAGMENTS = {
     "<p>" + "long. " * 200_000: " ".join(["long."] * 200_000),
     f"<nav>{ASIDE}</nav>{MENU}": "",
     "<![if x]><![weird[ ]]>": "",
+    f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
+    "<p>cut off" + "<a " * 20_000: "cut off",
     "": "",
     None: "",
 }
