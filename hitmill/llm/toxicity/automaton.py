@@ -68,9 +68,11 @@ class FuzzyLexicon:
         alive, position = np.flatnonzero(lengths), 0
         while len(alive):
             symbols = self._symbols.take(letters[starts[alive] + position], mode="clip")
-            states[alive] = reached = self._advance(states[alive], symbols)
-            position += 1
-            alive = alive[(reached != _DEAD) & (lengths[alive] > position)]
+            reached = self._advance(states[alive], symbols)
+            # Only the state after a whole stem leads to itself, and it does so whatever follows.
+            is_open = (reached != _DEAD) & (reached != states[alive])
+            states[alive], position = reached, position + 1
+            alive = alive[is_open & (lengths[alive] > position)]
         words = np.flatnonzero(self._verdicts[states, 1] >= 0)
         edits, terms = self._verdicts[states[words]].T
         return words, terms, edits
