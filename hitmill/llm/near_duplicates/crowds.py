@@ -17,6 +17,9 @@ from hitmill.storage.scratch import materialize
 _HELD_PER_TILE = 128
 _VISITORS_PER_TILE = 512
 
+# An early shingle can lead to a comparison of whole sets, so even a few hundred holders are split.
+_ROW_COST = 20
+
 
 def early_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Each `shingle` that can be the rarest one that a `node` shares with a near duplicate, stored.
@@ -39,7 +42,7 @@ def early_shingles(sets: DataFrame, percent: int) -> DataFrame:
         F.min(size).alias("least_size"),
         F.count("*").alias("holders"),
     )
-    summarized = SkewedTable(early, ["shingle"]).join(summaries.where(F.col("holders") > 1))
+    summarized = SkewedTable(early, ["shingle"], _ROW_COST).join(summaries.where(F.col("holders") > 1))
     return materialize(summarized.where(reach >= F.col("least_size")).drop("least_size"), "contested-shingles")
 
 
@@ -67,7 +70,7 @@ def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:
         F.max(reach).alias("most_reach"),
     )
     in_reach = (size <= F.col("most_reach")) & (reach >= F.col("least_size"))
-    meeting = SkewedTable(placed, ["shingle"]).join(strays).where(F.col("stray") | in_reach)
+    meeting = SkewedTable(placed, ["shingle"], _ROW_COST).join(strays).where(F.col("stray") | in_reach)
     meeting = meeting.withColumn("columns", F.ceil(F.col("holders") / _VISITORS_PER_TILE))
     # Shingles with the same strays share their tiles, so a text is not sent once for each of them.
     crowd = F.xxhash64("main", "members", "columns").alias("crowd")
