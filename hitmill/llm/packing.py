@@ -3,7 +3,7 @@
 With attention kept within documents, a piece of n tokens costs about n + n² / (6 * hidden size).
 Steps wait for their slowest sequence, so long pieces should be spread among short ones.
 
-Documents are packed where they lie, a pool of some thousand sequences at a time. So no text or
+Documents are packed where they lie, a pool of some hundred sequences at a time. So no text or
 token is shuffled, memory is fixed, and padding is a fraction of a percent at any size.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.llm.arrays import list_array
-from hitmill.llm.texts import chunk_slices, whole_text
+from hitmill.llm.texts import chunk_slices, use_small_batches, whole_text
 from hitmill.llm.tokens import Encoder
 
 _PIECES = pa.schema(
@@ -48,8 +48,8 @@ class Packing:
     hidden_size: int = 1024
     # A gap below this size is left as padding rather than filled with a scrap of a document.
     smallest_cut: int = 8
-    # The bytes of text that are packed together.
-    pool_bytes: int = 8 << 20
+    # The bytes of text that are packed together. A task needs some twenty times that in memory.
+    pool_bytes: int = 2 << 20
 
     def cost(self, length: int) -> float:
         """The work for one piece, in units of one token's pass through the dense layers."""
@@ -90,7 +90,9 @@ def pack_documents(
             first_id = (pool["partition"][0].as_py() << 32) + sequences_before
             yield _describe(sequences, first_id, pool["doc_id"], tokens, packing, schema)
             sequences_before += len(sequences)
+            pa.default_memory_pool().release_unused()
 
+    use_small_batches(docs.sparkSession)
     # Sorted, a task that is run again makes the same sequences, whatever order its rows arrive in.
     rows = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     ordered = rows.sortWithinPartitions(F.xxhash64("doc_id"), "text").withColumn("partition", F.spark_partition_id())

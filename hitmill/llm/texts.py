@@ -8,7 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -20,9 +20,20 @@ _CHUNK_BYTES = 1 << 18
 # Counted for every row, so that a chunk of empty texts is bounded too.
 _BYTES_PER_ROW = 32
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 _ODD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's default is 64 MB, and every task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def whole_text(text: Column | str) -> Column:
     """A text as all operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -47,6 +58,7 @@ def over_texts(function: Callable[..., pa.Array | list], result: pa.DataType, *t
         parts = (function(*(column[rows] for column in columns)) for rows in chunk_slices(columns[0]))
         return pa.concat_arrays([pa.array(part, result) for part in parts])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_chunks, from_arrow_type(result))(*map(whole_text, texts))
 
 

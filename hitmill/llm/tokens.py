@@ -1,16 +1,15 @@
 """Token ids for many texts at once, computed only once for each distinct word."""
 
-import json
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hitmill.llm.arrays import bounds_of
 
 # The memo of a task stops growing here. Frequent words come early, so they are the ones it holds.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 180_000
 
 # Words are encoded in strings of this many, since every string has a fixed cost.
 _WORDS_PER_STRING = 64
@@ -28,11 +27,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._by_words = _splits_at_words(json.loads(definition))
+        self._by_words = _splits_at_words(self._tokenizer)
         # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
-        for token, number in self._tokenizer.get_vocab().items():
-            self._token_bytes[number] = len(token)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter((len(token or "") for token in tokens), np.int32)
         # The memo: pieces of text, and the ids of each as bytes.
         self._pieces, self._encoded = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
@@ -65,10 +63,10 @@ class Encoder:
         return _cut(ids.view(np.uint8), 4 * bounds_of(self._token_bytes[ids]).searchsorted(bounds), pa.large_binary())
 
 
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    return not definition["normalizer"] and plain.items() <= splitter.items()
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    is_plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    return is_plain and tokenizer.normalizer is None
 
 
 def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

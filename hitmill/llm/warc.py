@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmill.llm.texts import chunk_slices, whole_text
+from hitmill.llm.texts import chunk_slices, use_small_batches, whole_text
 from hitmill.llm.warc_format import encode_record, escape_uri, read_records
 from hitmill.operators.skew import SkewedTable, join_lookup
 from hitmill.storage import files
@@ -67,6 +67,7 @@ def write_warc(
             path = f"{location}/pages-{uuid.uuid4().hex}.warc.gz"
             yield pa.RecordBatch.from_pylist([_fill_file(path, itertools.chain([first], members), file_bytes)])
 
+    use_small_batches(pages.sparkSession)
     written = _with_originals(pages).mapInArrow(write, "path string, records bigint, bytes bigint")
     return files.write_parquet(written, f"{location}/manifest")
 

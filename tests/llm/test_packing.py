@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from hitmill.llm import queries
 from hitmill.llm.packing import Packing, Piece, assemble_sequences, balance, pack_documents
+from hitmill.llm.texts import use_small_batches
 from hitmill.llm.tokens import Encoder
 from tests.llm.support import ODD_ROWS, documents, odd_documents, sentences
 from tests.support import batches_of, joined, plan_of, stored_rows
@@ -104,3 +105,12 @@ def test_a_task_makes_the_same_sequences_in_whatever_order_its_rows_come(spark):
     packed = (pack_documents(table, packing=Packing(pool_bytes=4000)) for table in tables)
     first, second = (table.collect() for table in packed)
     assert first == second
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 100, 1, 1).selectExpr("repeat('x', 100000 + id) AS text")
+    use_small_batches(spark)
+    assert max(row.bytes for row in texts.mapInArrow(sizes, "bytes bigint").collect()) < 3 << 20
