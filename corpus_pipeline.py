@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hitmill.llm.decontamination import drop_contaminated, split_answers
 from hitmill.llm.near_duplicates import drop_near_duplicates
-from hitmill.llm.packing import pack_documents
+from hitmill.llm.packing import Packing, pack_documents
 from hitmill.llm.secrets import redact_secrets
 from hitmill.llm.tables import read_table, read_texts
 from hitmill.llm.toxicity import drop_toxic, fit_toxicity
@@ -41,7 +41,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, with their token ids."""
-    return pack_documents(docs)
+    # The earlier stages have filled the executors' heaps, which leaves less memory for Python than usual.
+    return pack_documents(docs, packing=Packing(pool_bytes=2 << 20, remembered_words=180_000, release_memory=True))
 
 
 STAGES = [

@@ -3,7 +3,7 @@
 With attention kept within documents, a piece of n tokens costs about n + n² / (6 * hidden size).
 Steps wait for their slowest sequence, so long pieces should be spread among short ones.
 
-Documents are packed where they lie, a pool of some hundred sequences at a time. So no text or
+Documents are packed where they lie, a pool of a few megabytes at a time. So no text or
 token is shuffled, memory is fixed, and padding is a fraction of a percent at any size.
 """
 
@@ -49,7 +49,11 @@ class Packing:
     # A gap below this size is left as padding rather than filled with a scrap of a document.
     smallest_cut: int = 8
     # The bytes of text that are packed together. A task needs some twenty times that in memory.
-    pool_bytes: int = 2 << 20
+    pool_bytes: int = 8 << 20
+    # The words whose ids a task keeps at hand. Fewer save memory and cost time.
+    remembered_words: int = 1_000_000
+    # Whether free memory goes back to the system after each pool, from where it is slow to get again.
+    release_memory: bool = False
 
     def cost(self, length: int) -> float:
         """The work for one piece, in units of one token's pass through the dense layers."""
@@ -84,13 +88,14 @@ def pack_documents(
         encoder, sequences_before = None, 0
         ending = np.array([packing.end_of_document], "<u4")
         for pool in _pools(batches, packing.pool_bytes):
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(definition, packing.remembered_words)
             tokens = [np.concatenate([ids, ending]) for ids in encoder.encode(pool["text"])]
             sequences = balance([*map(len, tokens)], packing)
             first_id = (pool["partition"][0].as_py() << 32) + sequences_before
             yield _describe(sequences, first_id, pool["doc_id"], tokens, packing, schema)
             sequences_before += len(sequences)
-            pa.default_memory_pool().release_unused()
+            if packing.release_memory:
+                pa.default_memory_pool().release_unused()
 
     use_small_batches(docs.sparkSession)
     # Sorted, a task that is run again makes the same sequences, whatever order its rows arrive in.

@@ -8,9 +8,6 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hitmill.llm.arrays import bounds_of
 
-# The memo of a task stops growing here. Frequent words come early, so they are the ones it holds.
-_REMEMBERED_WORDS = 180_000
-
 # Words are encoded in strings of this many, since every string has a fixed cost.
 _WORDS_PER_STRING = 64
 
@@ -20,9 +17,11 @@ class Encoder:
 
     A plain byte-level tokenizer never merges across the end of a word. For such a tokenizer texts
     are cut there, and only the pieces not seen before are encoded. Any other encodes whole texts.
+    The memo holds the first `remembered_words`; frequent words come early, so they are among them.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int):
+        self._remembered = slice(remembered_words)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -51,7 +50,7 @@ class Encoder:
         # A dictionary lists values in order of appearance, so the new pieces follow the remembered ones.
         coded = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         encoded = pa.concat_arrays([self._encoded, self._encode_pieces(coded.dictionary[known:])])
-        self._pieces, self._encoded = coded.dictionary[:_REMEMBERED_WORDS], encoded[:_REMEMBERED_WORDS]
+        self._pieces, self._encoded = coded.dictionary[self._remembered], encoded[self._remembered]
         data, bounds = _bytes_and_bounds(encoded.take(coded.indices[known:]))
         return np.split(data.view("<u4"), bounds[first_pieces[1:-1]] // 4)
 

@@ -36,7 +36,7 @@ def ids_of():
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def both_encoders(request):
-    return Encoder(definition(request.param)), Tokenizer.from_str(definition(request.param))
+    return Encoder(definition(request.param), 300), Tokenizer.from_str(definition(request.param))
 
 
 @given(batches_of(st.one_of(joined(*PIECES), st.text()), 200))
