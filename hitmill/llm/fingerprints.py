@@ -9,7 +9,8 @@ matter, but their number does. A null text is empty and has no paragraph.
 """
 
 import base64
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -29,6 +30,9 @@ WIDTH = 8
 # All sums wrap around, so subtraction undoes addition exactly.
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
 
+# Each unit of width is three cells of 16 bytes, which are 64 characters of base64.
+_ENCODED = re.compile("(?:[A-Za-z0-9+/]{64})+")
+
 _DIFFERENCE = pa.struct(
     {"removed": pa.list_(pa.int64()), "added": pa.list_(pa.int64()), "likeness": pa.float64(), "width": pa.int32()}
 )
@@ -52,12 +56,18 @@ def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
 def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
     """What `version_difference` gives, from two stored fingerprints alone.
 
-    It is null if one is missing, if their widths differ, or if they are too small for the difference.
+    It is null if one is missing or damaged, if their widths differ, or if they are too small for the difference.
     """
 
     def subtract(olds: pa.Array, news: pa.Array) -> list[dict | None]:
-        pairs = zip(olds.to_pylist(), news.to_pylist(), strict=True)
-        return [_differences(_decode(a), _decode(b))[0] if len(a) == len(b) > 0 else None for a, b in pairs]
+        versions, rows_by_length, results = (olds.to_pylist(), news.to_pylist()), defaultdict(list), {}
+        for row, pair in enumerate(zip(*versions, strict=True)):
+            if len(pair[0]) == len(pair[1]) and all(map(_ENCODED.fullmatch, pair)):
+                rows_by_length[len(pair[0])].append(row)
+        for rows in rows_by_length.values():
+            tables = (_decode([encoded[row] for row in rows]) for encoded in versions)
+            results.update(zip(rows, _differences(*tables), strict=True))
+        return [*map(results.get, range(len(olds)))]
 
     return over_texts(subtract, _DIFFERENCE, old, new)
 
@@ -95,8 +105,8 @@ def _digests(texts: pa.Array) -> list[list[int]]:
     return [[*_paragraphs(text)] for text in texts.to_pylist()]
 
 
-def _decode(encoded: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(encoded), _CELL).reshape(1, _SECTIONS, -1)
+def _decode(encoded: Sequence[str]) -> np.ndarray:
+    return np.frombuffer(base64.b64decode("".join(encoded)), _CELL).reshape(len(encoded), _SECTIONS, -1)
 
 
 def _tables(digest_lists: Sequence[Sequence[int]], width: int) -> np.ndarray:
@@ -139,8 +149,9 @@ def _differences(olds: np.ndarray, news: np.ndarray) -> list[dict | None]:
 
 def _peel(tables: np.ndarray) -> list[tuple[list[int], list[int]]]:
     """Take out digests that are alone in a cell until none is; for each table, the positive and negative ones."""
-    peeled, progressed = [([], []) for _ in tables], True
-    while progressed:
+    peeled = [([], []) for _ in tables]
+    # Every pass empties a cell of a sound table for good. A damaged one can hand a digest back and forth forever.
+    for _ in range(_SECTIONS * tables.shape[2]):
         progressed = False
         for section in range(_SECTIONS):
             rows, places = np.nonzero(np.abs(tables["count"][:, section]) == 1)
@@ -153,4 +164,6 @@ def _peel(tables: np.ndarray) -> list[tuple[list[int], list[int]]]:
             for row, digest, sign in zip(rows.tolist(), digests.view(np.int64).tolist(), signs.tolist(), strict=True):
                 peeled[row][sign < 0].append(digest)
                 progressed = True
+        if not progressed:
+            break
     return peeled

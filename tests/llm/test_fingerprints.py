@@ -1,5 +1,6 @@
 """Subtracting and peeling fingerprints, against differences of multisets."""
 
+import base64
 import random
 from collections import Counter
 
@@ -51,3 +52,15 @@ def test_a_fingerprint_has_a_fixed_size_and_depends_on_the_paragraphs_only(spark
     assert [found.index(one) for one in found] == [0, 0, 2, 3, 4, 4, 6]
     assert {*map(len, found)} == {64 * WIDTH}
     assert applied(spark, fingerprint, []) == []
+
+
+def test_damaged_fingerprints_have_no_difference_and_leave_the_others_alone(spark):
+    one, empty = applied(spark, fingerprint, ["a", ""])
+    wide = applied(spark, lambda text: fingerprint(text, 2 * WIDTH), ["a", "a\nb"])
+    # Deliberately corrupted for the test. With its first section lost, a table could be peeled forever.
+    table = base64.b64decode(one)
+    blanked = base64.b64encode(table[len(table) // 3 :].rjust(len(table), b"\0")).decode()
+    pairs = [(blanked, empty), (one, empty), (one[:-5], empty[:-5]), tuple(wide), ("é" + one[1:], one), (one, one)]
+    stored = documents(spark, pairs, "a string, b string").coalesce(1)
+    found = [row[0] for row in stored.select(fingerprint_difference("a", "b")["likeness"]).collect()]
+    assert found == [None, 0.0, None, 0.5, None, 1.0]
