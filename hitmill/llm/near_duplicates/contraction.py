@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import mix
+from hitmill.operators.skew import join_lookup
 from hitmill.storage.scratch import materialize
 
 # So many Arrow batches, of 10,000 links unless set otherwise, are contracted together.
@@ -21,19 +22,22 @@ _BATCHES_AT_ONCE = 100
 
 
 def components_of(links: DataFrame) -> DataFrame:
-    """Each `node` of the links `a`, `b`, with one node of its `component` as that component's name."""
+    """Each `node` of the links `a`, `b`, with one node of its `component` as that component's name, stored."""
     a, b = F.col("a"), F.col("b")
     both_ways = links.select(F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))))
     stars = both_ways.hint("rebalance", "a").sortWithinPartitions("a").mapInArrow(_contract, "node long, root long")
     seen = materialize(stars.groupBy("node").agg(F.collect_set("root").alias("roots")), "contracted")
     parents = seen.select("node", F.array_min("roots").alias("component"))
     between = seen.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b")).where(a != b)
-    return parents if between.isEmpty() else renamed(parents, components_of(between))
+    return parents if between.isEmpty() else materialize(renamed(parents, components_of(between)), "components")
 
 
 def renamed(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Rows whose `component` is replaced by the larger one that it is a node of, if there is one."""
-    joined = rows.join(components.toDF("component", "larger"), "component", "left")
+    """Rows whose `component` is replaced by the larger one that it is a node of, if there is one.
+
+    One component may have a large share of the rows, so they are never all sent to one task.
+    """
+    joined = join_lookup(rows, components.toDF("component", "larger"), ["component"], "left")
     return joined.withColumn("component", F.coalesce("larger", "component")).select(rows.columns)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.values import quotient
-from hitmill.operators.skew import SkewedTable
+from hitmill.operators.skew import SkewedTable, join_lookup
 from hitmill.storage.scratch import materialize
 
 # A tile holds about so many texts in memory, while about so many others stream past.
@@ -57,10 +57,11 @@ def pivot_pairs(early: DataFrame) -> DataFrame:
 def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:
     """Seats at which the holders of a shingle that are outside its pivot's component meet all its holders."""
     size, reach, node = F.col("size"), F.col("reach"), F.col("node")
-    placed = early.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # All copies of a text may have the same pivot.
     pivots = components.toDF("pivot", "main")
-    placed = placed.withColumn("pivot", F.col("pivot.node")).join(pivots, "pivot", "left")
-    placed = placed.withColumn("main", F.coalesce("main", "pivot"))
+    placed = join_lookup(early.withColumn("pivot", F.col("pivot.node")), pivots, ["pivot"], "left")
+    placed = placed.join(components, "node", "left")
+    placed = placed.withColumns({"component": F.coalesce("component", "node"), "main": F.coalesce("main", "pivot")})
     placed = materialize(placed.withColumn("stray", F.col("component") != F.col("main")), "placed-shingles")
 
     strays = placed.where("stray").groupBy("shingle").agg(

@@ -63,7 +63,8 @@ def _members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
     near, far = _components(docs, texts, resemblance)
-    placed = renamed(renamed(texts.select("digest", "doc_id", F.col("node").alias("component")), near), far)
+    linked = texts.join(near, "node", "left")
+    placed = renamed(linked.select("digest", "doc_id", F.coalesce("component", "node").alias("component")), far)
     least = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest"))
     heads = with_group_values(materialize(placed, "components"), ["component"], head=least).select("digest", "head")
 
@@ -83,7 +84,7 @@ def _components(docs: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     sets = _candidate_sets(docs, texts, candidates, resemblance.shingle_words)
     early = early_shingles(sets.where("crowded"), resemblance.percent)
     seats = seat_pairs(candidates.dropna(), pivot_pairs(early))
-    near = materialize(components_of(confirm(seats, sets, resemblance.percent)), "near-components")
+    near = components_of(confirm(seats, sets, resemblance.percent))
     return near, components_of(confirm(seat_strays(early, near), sets, resemblance.percent))
 
 

@@ -5,11 +5,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from hitmill.llm import queries
 from hitmill.llm.near_duplicates import Resemblance, crowds, drop_near_duplicates, near_duplicate_groups
 from hitmill.llm.near_duplicates.confirmation import confirm
-from hitmill.llm.near_duplicates.contraction import components_of
+from hitmill.llm.near_duplicates.contraction import components_of, renamed
 from hitmill.llm.near_duplicates.forest import forest_candidates
 from hitmill.llm.near_duplicates.minhash import shingle_set, sketch
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
@@ -113,6 +114,16 @@ def test_a_long_chain_and_a_hub_are_contracted(spark):
     assert least_reachable(nodes, named) == least_reachable(nodes, links)
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_a_component_with_most_of_the_rows_is_renamed_by_several_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "IF(id < 3000, 0, id) AS component")
+    with spark_settings(spark, MANY_SMALL_TASKS):
+        merged = renamed(rows, documents(spark, [(0, 3999), (3999, 3999)], "node bigint, component bigint"))
+        placed = merged.select("component", F.spark_partition_id()).collect()
+    loads = Counter(task for component, task in placed if component == 3999)
+    assert (len(placed), loads.total()) == (4000, 3001) and max(loads.values()) < 2000
+
+
 def test_the_threshold_short_texts_and_odd_rows(spark):
     words = prose(5, 40)
     at_threshold = [(10, " ".join(words[:12])), (11, " ".join(words[:10]))]
