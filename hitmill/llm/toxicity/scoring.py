@@ -43,7 +43,7 @@ _HIT = pa.struct(zip(Hit._fields, ["string", "string", "int64", "int64", "int32"
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with weights from 0 to 1, and the `harmless` words that only look like misspellings of them."""
+    """Terms with weights from 0 to 1, and the `harmless` words that only look or begin like them."""
 
     weights: Mapping[Term, float] = field(default_factory=COMMON_INSULTS.copy)
     harmless: frozenset[str] = frozenset()

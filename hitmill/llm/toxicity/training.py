@@ -95,7 +95,9 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 def _draw_lexicon(counts: DataFrame, training: ToxicityTraining) -> Lexicon:
     weights = dict(training.known_terms) | _without_overlaps(_likely_terms(counts, training.most_terms))
     clean = counts.groupBy("word").agg(F.sum(F.col("uses") - 2 * F.col("toxic")).alias("lead")).where("lead > 0")
-    misread = clean.where(F.exists(Lexicon(weights).hits("word"), lambda hit: hit["edits"] > 0))
+    # An ordinary word may look like a misspelled term, or merely begin like an abusive stem.
+    is_term = F.col("word").isin([term.spelling for term in weights if not term.is_stem])
+    misread = clean.where(~is_term & (F.size(Lexicon(weights).hits("word")) > 0))
     harmless = misread.orderBy(F.desc("lead"), "word").limit(training.most_harmless_words)
     return Lexicon(weights, frozenset(row.word for row in harmless.collect()))
 

@@ -93,6 +93,14 @@ def test_terms_stems_and_harmless_neighbours_are_learned_from_training_labels_al
     assert (flipped.lexicon, flipped.coefficients) == (model.lexicon, pytest.approx(model.coefficients))
 
 
+def test_an_ordinary_word_that_begins_like_an_abusive_stem_is_harmless(spark, corpus):
+    docs, labels = corpus
+    ordinary = [(n, " ".join([*prose(n, 30), "blixberry", "stupid"])) for n in range(700, 704)]
+    clean = documents(spark, [(n, 0) for n, _ in ordinary], LABELS)
+    lexicon = fit_toxicity(docs.union(documents(spark, ordinary)), labels.union(clean)).lexicon
+    assert [*map(len, applied(spark, lexicon.hits, ["blixberry", "blixoth", "stupid"]))] == [0, 1, 1]
+
+
 def test_held_out_accuracy_on_a_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir(0.1)}/labels.parquet")
     rows = queries.document_toxicity(spark, sample_dir(0.1)).where("held_out").join(labels, "doc_id").collect()
