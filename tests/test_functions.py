@@ -29,11 +29,14 @@ def test_addresses_are_read_like_the_standard_library_reads_them(spark, spelling
     def both(column):
         return F.struct(addresses.is_address(column, allow_scope=True), addresses.address_key(column))
 
+    def key_of(address):
+        return f"{address.version}{address.packed.hex()}"
+
     for spelling, (valid, key) in zip(spellings, evaluate(spark, both, spellings), strict=True):
         address = parsed_address(spelling)
         comparable = address is not None and "%" not in spelling
         assert valid == (address is not None), spelling
-        assert key == (addresses.format_address_key(address.version, int(address)) if comparable else None), spelling
+        assert key == (key_of(address) if comparable else None), spelling
 
 
 def test_the_client_is_the_first_hop_only_if_that_is_an_address(spark):
