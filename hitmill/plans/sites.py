@@ -13,7 +13,7 @@ from hitmill.operators.filters import Chain, matching_rules, with_chain_verdicts
 from hitmill.operators.hits import outcome_columns
 from hitmill.operators.networks import Networks
 from hitmill.operators.records import parse_records
-from hitmill.operators.skew import SkewedTable
+from hitmill.operators.skew import SkewedTable, join_lookup
 from hitmill.plans.importing import JudgedLogs
 from hitmill.rules import RuleSet
 from hitmill.sources.log_files import LogSet
@@ -31,7 +31,9 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
     unknown or has a batch size below 1 is `misconfigured`, and its lines are not read.
     """
     sites, networks = _usable_sites(site_settings)
-    files = SkewedTable(logs.files, ["site_id"]).join(sites.select("site_id", "batch_size"), "left")
+    # Stored, the files have a known size. Spark would else estimate it as the product of files and sites.
+    files = join_lookup(logs.files, sites.select("site_id", "batch_size"), ["site_id"], "left")
+    files = materialize(files, "site-files")
     site_id, configured = F.col("site_id"), F.col("batch_size").isNotNull()
     lines = lines_of(logs.lines, files.where(configured & F.col("readable")), ["site_id"])
 
