@@ -13,6 +13,7 @@ from hitmill.operators.filters import first_bot_rule
 from hitmill.operators.hits import with_day
 from hitmill.operators.networks import with_network_rules
 from hitmill.operators.projection import with_computed
+from hitmill.operators.skew import join_lookup
 from hitmill.rules import RuleSet
 from hitmill.schema import VISITOR
 from hitmill.storage.scratch import materialize
@@ -73,12 +74,14 @@ def repair_text(hits: DataFrame) -> DataFrame:
 def without_resent(hits: DataFrame) -> DataFrame:
     """The first received of the hits at each batch position, with their number as `copies`.
 
-    This is an aggregate, not a window, so the copies of a much-resent hit meet before the shuffle.
+    Positions are compared on four narrow columns, and only those with copies are joined back. So while
+    few batches were resent, the hits themselves are neither sorted nor shuffled. `hit_id` must be unique.
     """
-    place = ("batch_id", "batch_pos")
-    others = [name for name in hits.columns if name not in (*place, "received_at", "hit_id", "copies")]
-    first = F.min(F.struct("received_at", "hit_id", *others))
-    return hits.groupBy(*place).agg(first.alias("hit"), F.count("*").alias("copies")).select(*place, "hit.*", "copies")
+    place, first = ["batch_id", "batch_pos"], F.min(F.struct("received_at", "hit_id"))["hit_id"]
+    places = hits.groupBy(place).agg(first.alias("_first"), F.count("*").alias("copies"))
+    resent = materialize(places.where(F.col("copies") > 1), "resent-positions")
+    marked = join_lookup(hits.drop("copies"), resent, place, "left")
+    return marked.where(F.col("hit_id") == F.coalesce("_first", "hit_id")).drop("_first").fillna({"copies": 1})
 
 
 class DailyRollup:

@@ -1,12 +1,12 @@
 """Passing each request of a stream on once, however often and however late it is repeated."""
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hitmill.functions.text import fingerprint, identity
+from hitmill.operators.projection import with_computed
 from hitmill.schema import LOG_FIELDS, text_columns
 from hitmill.streaming.job import StreamJob
 
@@ -25,7 +25,7 @@ class RequestDeduplicator(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         key = fingerprint(identity(*LOG_FIELDS))
-        keyed = _thin_repeats(stream.select("received_at", *LOG_FIELDS, key.alias("key")))
+        keyed = _thin_repeats(with_computed(stream.select("received_at", *LOG_FIELDS), key=key))
         if self._horizon:
             return keyed.withWatermark("received_at", self._horizon).dropDuplicatesWithinWatermark(["key"])
         return keyed.dropDuplicates(["key"])
@@ -42,12 +42,13 @@ def _thin_repeats(rows: DataFrame) -> DataFrame:
     """Keep one row per `key` within each Arrow batch.
 
     Streaming deduplication has no step before its shuffle, so a flood of copies of one request
-    would all land in one task. This leaves that task about one in ten thousand of them.
+    would all land in one task. This leaves that task about one in ten thousand of them. Only the
+    keys go to Python, and however a retried task cuts its batches, a row of every key stays.
     """
 
-    def first_of_each_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["key"].dictionary_encode().indices, return_index=True)
-            yield batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        # A dictionary numbers values in order of appearance, so a new key has a higher number than all before.
+        highest = np.maximum.accumulate(keys.dictionary_encode().indices.to_numpy())
+        return pa.array(np.diff(highest, prepend=-1) > 0)
 
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()("key"))

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from hitmill.operators.filters import exclude_bots
 from hitmill.operators.hits import judge_lines, kept_hits
 from hitmill.plans.crawlers import distinct_agents
+from hitmill.plans.hit_upkeep import without_resent
 from hitmill.plans.importing import JudgedLogs, bulk_requests
 from hitmill.plans.sites import prepare_site_imports
 from hitmill.queries import reports
 from hitmill.queries.imports import import_settings
 from hitmill.sources.tables import SCHEMAS, read_archive, read_rules, read_table
+from hitmill.streaming.dedupe import RequestDeduplicator
 from tests.support import plan_of, spark_settings
 
 
@@ -63,4 +65,17 @@ def test_a_thousand_sites_are_judged_by_the_same_plan_as_eight(spark, odd_dir, t
             prepare_site_imports(read_archive(spark, odd_dir), sites, read_rules(spark, odd_dir), str(tmp_path))
         return re.sub(r"\d+|Location: .*", "", plan_of(store.call_args.args[1]))
 
-    assert plan_for(1000) == plan_for(8)
+    # Where a long line of a plan is cut off would depend on the digits of its ids.
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):
+        assert plan_for(1000) == plan_for(8)
+
+
+def test_a_few_resent_hits_are_removed_without_sorting_or_shuffling_the_store(spark, odd_dir):
+    plan = plan_of(without_resent(read_table(spark, odd_dir, "tracked_hits")))
+    assert not re.search(r"Sort|\bExchange", plan)
+
+
+def test_repeats_are_thinned_before_the_shuffle_and_only_their_keys_reach_python(spark, odd_dir, tmp_path):
+    plan = plan_of(RequestDeduplicator(spark, str(tmp_path)).transform(read_table(spark, odd_dir, "access_log")))
+    assert re.search(r"(?s)Exchange.*ArrowEvalPython \[is_first\(key#\d+\)", plan)
+    assert "MapInArrow" not in plan
