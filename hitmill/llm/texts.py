@@ -82,6 +82,11 @@ class Characters:
         alphabet = np.arange(self.points.max(initial=0) + 1, dtype=np.uint32).view("U1")
         return function(alphabet).take(self.points)
 
+    def line_starts(self, places: np.ndarray) -> np.ndarray:
+        """Where the line of each place begins."""
+        starts = np.append(0, np.flatnonzero(self.points == ord("\n")) + 1)
+        return starts[starts.searchsorted(places, side="right") - 1]
+
     def words(self, is_word_character: Callable[[np.ndarray], np.ndarray]) -> "Words":
         """The longest stretches of characters of a class, which must not hold the line feed."""
         return self.stretches(self.classify(is_word_character))

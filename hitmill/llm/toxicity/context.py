@@ -25,7 +25,7 @@ _SENTENCE_END = re.compile(r"[.!?]\s")
 _WORD = re.compile(r"\w+")
 
 
-def abuse_probability(text: str, start: int, end: int) -> float:
+def abuse_probability(text: str, line_start: int, start: int, end: int) -> float:
     """The chance that the term at a place in a lower-case text is abuse. It is under one half for a mention.
 
     Quotation marks around the term, a line that starts with `>` and words of reporting speak for a
@@ -34,7 +34,7 @@ def abuse_probability(text: str, start: int, end: int) -> float:
     before = text[max(start - _WINDOW_CHARACTERS, 0) : start].rpartition("\n")[2]
     after = text[end : end + _WINDOW_CHARACTERS].partition("\n")[0]
     quotations = _QUOTATION.finditer(before + text[start:end] + after)
-    quoted = before.startswith(">") or any(one.start() < len(before) < one.end() for one in quotations)
+    quoted = text[line_start] == ">" or any(one.start() < len(before) < one.end() for one in quotations)
     near = {
         *_WORD.findall(_SENTENCE_END.split(before)[-1])[-_WINDOW_WORDS:],
         *_WORD.findall(_SENTENCE_END.split(after)[0])[:_WINDOW_WORDS],

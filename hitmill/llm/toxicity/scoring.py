@@ -95,11 +95,12 @@ class _Finder:
         found = [[] for _ in range(len(texts))]
         matching, terms, edits = self._automaton.match(words.letters, words.lengths)
         rows = words.bounds.searchsorted(matching, side="right") - 1
-        places = np.stack([rows, characters.bounds[rows], words.starts[matching], words.ends[matching], terms, edits])
-        for row, origin, start, end, number, distance in places.T.tolist():
+        starts, ends = words.starts[matching], words.ends[matching]
+        places = np.stack([rows, characters.bounds[rows], characters.line_starts(starts), starts, ends, terms, edits])
+        for row, origin, line_start, start, end, number, distance in places.T.tolist():
             word, term = characters.string[start:end], self._terms[number]
             if word not in self._lexicon.harmless and not word.isdigit():
-                judged = self._lexicon.weights[term], abuse_probability(characters.string, start, end)
+                judged = self._lexicon.weights[term], abuse_probability(characters.string, line_start, start, end)
                 found[row].append(Hit(word, term.spelling, start - origin, end - origin, distance, *judged))
         return zip(found, words.counts.tolist(), strict=True)
 

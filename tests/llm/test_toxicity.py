@@ -67,6 +67,9 @@ def test_abuse_is_told_from_quotation(spark):
         "Er nannte ihn „Idiot“ und ging.": False,
         "The word idiot comes from Greek.": False,
         "> what an idiot\nPlease stay polite.": False,
+        f"Look at this:\n> {'and so on ' * 30}what an idiot": False,
+        "> Please stay polite.\nwhat an idiot": True,
+        f"so 3 >{' ' * 151}what an idiot": True,
     }
     scores = applied(spark, ToxicityModel().score, [*cases])
     assert {text: score >= 0.5 for text, score in zip(cases, scores, strict=True)} == cases
