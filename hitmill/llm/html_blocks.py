@@ -42,6 +42,9 @@ _FURNITURE_WORDS = frozenset(
 
 _STORY_WORDS = frozenset("article entry post story".split())
 
+# How the titles of furniture end, as in "Reader comments", "Related stories" and "Share this".
+_FURNITURE_TITLE_ENDS = _FURNITURE_WORDS | _STORY_WORDS | set("articles content links news posts stories this".split())
+
 # Names such as `has-sidebar` and `tag-cookies` say nothing about what the element itself is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -64,6 +67,8 @@ class Element:
     is_furniture: bool = False
     # The innermost element, this one included, that the page declares to be an article or its main part.
     declared: "Element | None" = None
+    # The words of the id, if nothing else makes a section of an article look like furniture.
+    suspect_id: list[str] | None = None
 
     def __post_init__(self):
         # The innermost element, this one included, that may lay out the page.
@@ -160,9 +165,11 @@ class _BlockParser(HTMLParser):
         declares = {tag, attributes.get("role"), attributes.get("itemprop")} & {"article", "main", "articleBody"}
         element.declared = element if declares else parent.declared
         is_page_header = (tag == "header" or "header" in words) and not (element.declared or words & _STORY_WORDS)
-        element.is_furniture = (
-            tag in _FURNITURE_TAGS or is_page_header or bool(words & _FURNITURE_WORDS) or _is_hidden(attributes)
-        )
+        is_surely_furniture = tag in _FURNITURE_TAGS or is_page_header or _is_hidden(attributes)
+        element.is_furniture = is_surely_furniture or bool(words & _FURNITURE_WORDS)
+        is_named_section = tag == "section" and element.declared and element.is_furniture and not is_surely_furniture
+        if is_named_section and not _name_words(attributes | {"id": None}) & _FURNITURE_WORDS:
+            element.suspect_id = _lower_words(attributes.get("id") or "")
         self._open_tags[tag] += 1
         self.elements.append(element)
         self._current = element
@@ -179,6 +186,8 @@ class _BlockParser(HTMLParser):
         self._end_block()
         element, self._current = self._current, self._current.parent
         element.stop = len(self.blocks)
+        if element.suspect_id and element.stop > element.first:
+            element.is_furniture = not _is_chapter_title(self.blocks[element.first], element.suspect_id)
         self._open_tags[element.tag] -= 1
         if element is self._link_opened_in:
             self._link_opened_in = None
@@ -199,6 +208,16 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 
 
+def _is_chapter_title(block: Block, id_words: list[str]) -> bool:
+    """Site generators make a section's id from its title, so `related-work` is a chapter and no box of teasers."""
+    is_title = block.element.tag in HEADINGS and _lower_words(block.text) == id_words
+    return is_title and id_words[-1] not in _FURNITURE_TITLE_ENDS
+
+
+def _lower_words(text: str) -> list[str]:
+    return [word.lower() for word in _NAME_PART.findall(text)]
+
+
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("role", "class", "id"))))
-    return {word.lower() for word in _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", names))} if names else set()
+    return {*_lower_words(_DESCRIPTIVE_NAME.sub("", names))} if names else set()

@@ -70,6 +70,20 @@ def test_markup_white_space_and_odd_pages(extracted, page):
     assert extracted[page] == FRAGMENTS[page]
 
 
+def test_a_chapter_stays_although_the_id_made_from_its_title_sounds_like_furniture(spark):
+    stays = {
+        ('id="related-work"', "2. Related Work"): True,
+        ('id="social-life"', "Social life"): True,
+        ('id="reader-comments"', "Reader comments"): False,
+        ('id="related-stories"', "Related stories"): False,
+        ('id="comment-list"', "What readers think"): False,
+        ('id="social-life" class="promo"', "Social life"): False,
+    }
+    page = "<article><h1>Title</h1><p>{}<section {}><h2>{}</h2><p>{}</section></article>"
+    found = applied(spark, main_text, [page.format(A, names, title, B) for names, title in stays])
+    assert found == ["\n".join(["Title", A, *[title, B] * kept]) for (_, title), kept in stays.items()]
+
+
 def test_the_threshold_decides_which_paths_are_content(spark):
     (lenient,) = applied(spark, lambda page: main_text(page, threshold=0.05), [LAYOUTS["nameless boxes"]])
     assert sentences(10, 27) in lenient
