@@ -1,12 +1,15 @@
-"""Finding one similar known set for each unknown set, with a bounded amount of work for each.
+"""Finding one similar known set for each unknown set, without measuring all pairs.
 
 Sets are filed in buckets by bands of their MinHash signatures, from long bands, which only close
 sets share, down to single tokens. The known sets of a bucket resemble each other, and one partner
-suffices, so one of them stands for the bucket however full it is. A set thus meets at most one
-candidate per bucket, each is measured exactly, and a set that has a partner looks no further.
-
-The result is approximate only in that a partner can be missed: one that is alike to others in
-every band and holds no shared token that tells it from them.
+suffices, so a set first tries one of them for each bucket. That settles most sets that have a
+partner in linear work.
+
+The others are held against all known sets, so no partner is missed. With every set's tokens sorted
+from rare to common, two sets can only be similar enough if they share an early token, if enough
+tokens remain after it (Xiao et al., 2008), and if small bitmaps of their tokens differ little
+(Sandes et al., 2020). A salted join tests these bounds, and only the pairs that pass are measured.
+Its work grows with the product of the unsettled and the known sets that share an early token.
 """
 
 from collections.abc import Sequence
@@ -22,13 +25,20 @@ from hitmill.operators.skew import SkewedTable
 from hitmill.storage.scratch import materialize
 
 _BANDS = 64
+_BITMAP_WORDS = [f"bits_{index}" for index in range(12)]
+
+# A seeker meets many holders of a token, so tokens with so many times fewer seekers are worth splitting.
+_MEETING_COST = 100
+
+# Keeps a floating-point error from excluding a pair that lies exactly on the threshold.
+_SLACK = 1e-9
 
 
 def find_similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     """For sets with `item`, distinct `tokens` and `known`: each unknown `item` with a `partner` and `similarity`.
 
     The partner is a known item whose Jaccard similarity reaches the threshold, though not
-    necessarily the most similar one. An item for which none is found gives no row.
+    necessarily the most similar one. An item that has no such partner gives no row.
     """
     hashed = F.transform("tokens", lambda token: F.xxhash64(token))
     sets = sets.where(F.size("tokens") > 0).withColumns({"id": fingerprint(F.col("item")), "tokens": hashed})
@@ -38,7 +48,10 @@ def find_similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     settled = materialize(_best_partners(close, seekers, holders, threshold), "settled-items")
     unsettled = seekers.join(settled, "id", "left_anti")
     distant = candidate_pairs(unsettled, holders, F.concat(_band_keys("tokens", lengths=(3, 2)), "tokens"))
-    return settled.unionByName(_best_partners(distant, seekers, holders, threshold)).drop("id")
+    settled = settled.unionByName(materialize(_best_partners(distant, seekers, holders, threshold), "settled-items"))
+    unsettled = materialize(seekers.join(settled, "id", "left_anti"), "unsettled-items")
+    possible = _possible_pairs(unsettled.unionByName(holders), threshold)
+    return settled.unionByName(_best_partners(possible, unsettled, holders, threshold)).drop("id")
 
 
 def candidate_pairs(seekers: DataFrame, holders: DataFrame, buckets: Column) -> DataFrame:
@@ -55,6 +68,49 @@ def candidate_pairs(seekers: DataFrame, holders: DataFrame, buckets: Column) ->
     return materialize(met.select("id", "partner_id").distinct(), "candidates")
 
 
+def _possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each unknown set's `id` with the `partner_id` of every known set that the bounds do not rule out, stored."""
+    postings = materialize(_early_tokens(sets, threshold), "early-tokens")
+    holders = postings.where("known").select("token", F.col("outline").alias("holder"))
+    seekers = postings.where(~F.col("known")).select("token", "outline.*")
+    holder = F.col("holder")
+    needed = (F.col("size") + holder["size"]) * (threshold / (1 + threshold)) - _SLACK
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(holder[name])) for name in _BITMAP_WORDS)
+    met = (
+        SkewedTable(seekers, ["token"], _MEETING_COST)
+        .join(holders)
+        .where(F.least("remaining", holder["remaining"]) >= needed)
+        .where((F.col("shareable") + holder["shareable"] - differing) / 2 >= needed)
+    )
+    return materialize(met.select("id", holder["id"].alias("partner_id")).distinct(), "candidates")
+
+
+def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each `token` that could be the first one a set shares with a partner, with an `outline` of the set.
+
+    Tokens that only one side has can never be shared. Leaving them out tightens every bound.
+    """
+    tokens = sets.select("id", "known", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    pairs = F.count_if("known").cast("double") * F.count_if(~F.col("known"))
+    shareable = tokens.groupBy("token").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright("token", 6), F.lit(len(_BITMAP_WORDS)))
+    remaining = (F.col("more_common") + 1).alias("remaining")
+    return (
+        SkewedTable(tokens, ["token"])
+        .join(materialize(shareable, "shareable-tokens"))
+        .groupBy("id", "known", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("pairs", "token")), asc=False)["token"].alias("common_first"),
+            F.count("*").alias("shareable"),
+            *(F.bit_or(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS)),
+        )
+        .select("*", F.posexplode("common_first").alias("more_common", "token"))
+        .select("known", "token", F.struct("size", remaining, "id", "shareable", *_BITMAP_WORDS).alias("outline"))
+        .where(F.col("outline.remaining") + _SLACK >= F.col("outline.size") * threshold)
+    )
+
+
 def _band_keys(tokens: str, lengths: Sequence[int]) -> Column:
     """For each length, a key for every one of `_BANDS` choices of that many values of a set's signature."""
     generator = np.random.default_rng(0)
@@ -78,7 +134,7 @@ def _best_partners(candidates: DataFrame, seekers: DataFrame, holders: DataFrame
     """Measure the candidates, and keep each seeker's best if it is similar."""
     shared = F.col("shared")
     partners = holders.select("id", "item", "tokens").toDF("partner_id", "partner", "partner_tokens")
-    pairs = SkewedTable(candidates, ["partner_id"]).join(partners).join(seekers, "id")
+    pairs = SkewedTable(SkewedTable(candidates, ["partner_id"]).join(partners), ["id"]).join(seekers)
     return (
         with_computed(pairs, shared=F.size(F.array_intersect("tokens", "partner_tokens")))
         .withColumn("similarity", shared / (F.size("tokens") + F.size("partner_tokens") - shared))

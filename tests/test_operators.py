@@ -132,6 +132,19 @@ def test_many_near_misses_neither_hide_a_partner_nor_multiply_the_candidates(spa
     assert sum(call.args[0].count() for call in measured.call_args_list) < 100 * len(seekers)
 
 
+def test_a_partner_is_found_though_shorter_near_misses_hold_every_token_that_it_shares(spark):
+    common = [f"common{n}" for n in range(35)]
+
+    def row(item, shared, own, known):
+        return item, shared + [f"{item}-{k}" for k in range(own)], known
+
+    decoys = [row(f"decoy{n}", common[: n % 35] + common[n % 35 + 1 :], 9, True) for n in range(4000)]
+    seekers = [row(f"seeker{n}", common, 25, False) for n in range(20)]
+    rows = [*decoys, *seekers, row("partner", common, 10, True), row("loner", common, 26, False)]
+    found = find_similar_partners(spark.createDataFrame(rows, "item string, tokens array<string>, known boolean"), 0.5)
+    assert sorted(found.collect()) == sorted((item, "partner", 0.5) for item, *_ in seekers)
+
+
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):
     values = spark.range(40_000).withColumn("value", F.md5(F.col("id").cast("string")))
     write_bloom_filter(values.where("id < 20000"), "value", str(tmp_path / "filter"))
