@@ -34,7 +34,7 @@ _QUESTION = r"(?is)\A(.*\banswer\s*:|.*[.?!\n]\s*(?=[^.?!\n]*[\p{L}\p{N}]))"
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak. An item leaks if enough of all its words, or nearly all of one part, are found."""
+    """What counts as a leak: enough of all the words of an item, or nearly all of one part or of an excerpt."""
 
     # An item is retrieved if a passage gets this share of the BM25 score that the item gives itself.
     retrieval_share: float = 0.4
@@ -43,6 +43,8 @@ class Decontamination:
     least_overlap: float = 0.5
     least_part_overlap: float = 0.8
     least_part_words: int = 13
+    # Any so many consecutive words of an item are an excerpt, however long the item is.
+    excerpt_words: int = 50
     # Longer items are indexed in pieces. Passages are twice this long and overlap by half, so none is split.
     entry_words: int = 64
     # The most words in one index. A larger benchmark takes one pass over the corpus for each such part.
@@ -105,8 +107,9 @@ def _searches(items: DataFrame, rules: Decontamination) -> Iterator[Column]:
     )
     worded = materialize(worded.where(F.size("words") >= rules.run_words), "benchmark-items")
     pieces = F.ceil(F.size("words") / rules.entry_words)
-    words, entries = worded.agg(F.sum(F.size("words")), F.sum(pieces)).fillna(1).first()
-    postings = _postings(worded.withColumn("pieces", pieces), entries, words / entries)
+    totals = worded.agg(F.sum(F.size("words")), F.sum(pieces), F.sum(2 * pieces - 1))
+    words, all_pieces, entries = totals.fillna(1).first()
+    postings = _postings(worded.withColumn("pieces", pieces), entries, words / all_pieces)
     parts = -(-words // rules.index_words)
     for part in range(parts):
         own = [table.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).toArrow() for table in (worded, postings)]
@@ -114,11 +117,16 @@ def _searches(items: DataFrame, rules: Decontamination) -> Iterator[Column]:
 
 
 def _postings(items: DataFrame, entries: int, mean_length: float) -> DataFrame:
-    """The BM25 `impact` of each `term` on each `piece` of each `item`, with frequencies from all items."""
+    """The BM25 `impact` of each `term` on each `piece` of each `item`, with frequencies from all items.
+
+    One more piece lies across each border between two, so that an excerpt is retrieved wherever it begins.
+    """
     uses = items.select("*", F.posexplode("words").alias("position", "term"))
-    piece = quotient(F.col("position") * F.col("pieces"), F.size("words")).alias("piece")
+    half = quotient(F.col("position") * F.col("pieces") * 2, F.size("words"))
+    covering = F.sequence(F.greatest(half - 1, F.lit(0)), F.least(half, 2 * F.col("pieces") - 2))
+    uses = uses.withColumn("piece", F.explode(covering))
     length = (F.size("words") / F.col("pieces")).alias("length")
-    counted = materialize(uses.groupBy("item", piece, length, "term").count(), "benchmark-terms")
+    counted = materialize(uses.groupBy("item", "piece", length, "term").count(), "benchmark-terms")
     count, holders = F.col("count"), F.col("holders")
     rarity = F.log1p((entries - holders + 0.5) / (holders + 0.5))
     damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / mean_length)
@@ -185,4 +193,6 @@ class _Search:
         shares = [part.sum() / max(len(part), 1) for part in parts]
         long_enough = [part for part in parts if part.sum() >= max(rules.least_part_words, 1)]
         whole_part = any(part.mean() >= rules.least_part_overlap for part in long_enough)
-        return (found.mean(), *shares) if whole_part or found.mean() >= rules.least_overlap else None
+        best_excerpt = np.convolve(found, np.ones(rules.excerpt_words)).max() / rules.excerpt_words
+        is_leak = whole_part or best_excerpt >= rules.least_part_overlap or found.mean() >= rules.least_overlap
+        return (found.mean(), *shares) if is_leak else None

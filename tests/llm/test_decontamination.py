@@ -50,7 +50,7 @@ def test_leaks_are_found_wherever_they_lie_and_however_they_are_dressed(spark, r
         around(" ".join(sorted(words))): [],
         around(" ".join(words[:8])): [],
         around(answer): [],
-        around(ITEMS[29][1][:400]): [],
+        around(ITEMS[29][1][:400]): [(30, ITEMS[29][1][:401].count(" ") / 400, 0.0)],
         around("a b"): [],
     }
     rows = sorted(leaks_by_document(documents(spark, [*cases]), documents(spark, ITEMS, ITEM_COLUMNS), rules).collect())
@@ -60,6 +60,16 @@ def test_leaks_are_found_wherever_they_lie_and_however_they_are_dressed(spark, r
         assert whole[:-1] in text[row.leaks[0].start : row.leaks[0].end] and row.leaks[0].score == pytest.approx(1)
 
 
+def test_an_excerpt_of_a_long_item_leaks_wherever_it_begins(spark):
+    words = ITEMS[29][1].split()
+    excerpts = [words[100:290], *(words[start : start + 40] for start in range(361))]
+    excerpts += [["other" if place % 10 == 5 else word for place, word in enumerate(words[30:90])]]
+    clean = [around(" ".join(words[100:120])), around(" ".join(sorted(words[100:290])))]
+    docs = documents(spark, [around(" ".join(excerpt)) for excerpt in excerpts] + clean)
+    kept = drop_contaminated(docs, documents(spark, ITEMS, ITEM_COLUMNS)).collect()
+    assert len(kept) == len(clean) and [row.text for row in kept] == clean
+
+
 def test_an_answer_is_labelled_or_the_last_sentence(spark):
     texts = ["Which? Say it. This one.", "Why?\nAnswer: So. And so.", "Just one sentence.", None]
     assert split_answers(documents(spark, texts, "item_id bigint, text string")).collect() == [
