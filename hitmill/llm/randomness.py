@@ -32,7 +32,7 @@ ENCODINGS = {
 _DEPARTURE_OF_WRITING = 0.65
 
 _NORMAL = statistics.NormalDist()
-_SMALLEST_P = 1e-300
+_SMALLEST_P, _LARGEST_P = 1e-300, math.nextafter(1, 0)
 
 
 class Assessment(NamedTuple):
@@ -55,7 +55,7 @@ def assess(token: str) -> Assessment | None:
     tests = symbol_uniformity, class_uniformity, class_runs, serial_correlation
     fisher = -2 * sum(math.log(max(test(token, ENCODINGS[encoding]), _SMALLEST_P)) for test in tests)
     combined = chi_squared_tail(fisher, 2 * len(tests))
-    departure = -_NORMAL.inv_cdf(min(combined, 0.5)) if combined > _SMALLEST_P else math.inf
+    departure = -_NORMAL.inv_cdf(min(combined, _LARGEST_P)) if combined > _SMALLEST_P else math.inf
     return Assessment(encoding, _NORMAL.cdf(departure - _DEPARTURE_OF_WRITING * math.sqrt(len(token))))
 
 

@@ -31,6 +31,9 @@ SHAPES = {
 # Anything that an encoded key could be. Shorter tokens carry too little evidence to be tested.
 _TOKEN = re.compile("([A-Za-z0-9+/_-]{20,})={0,2}")
 
+# A key may be only a part of a token, as in a path: it ends at any sign that its encoding does not have.
+_KEYS = [re.compile(f"([A-Za-z0-9{signs}]{{20,}})={{0,2}}") for signs in ("+/", "_-", "")]
+
 # Every text with a secret matches this, and Arrow tests it far faster than the patterns above can run.
 _SUSPECT = """[A-Za-z0-9+/_-]{20}|AKIA|(?i:password|passwd|secret|token|key)["']? *[:=]"""
 
@@ -52,8 +55,8 @@ _SPANS = pa.list_(pa.struct(zip(Span._fields, ["string", "int64", "int64", "int6
 def secret_spans(text: Column | str, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
     """Every `Span` of a text, ordered by start and then by kind: those of `SHAPES`, then `random`.
 
-    Spans of different kinds may overlap. The tokens of one text are one family of tests, and
-    `false_discovery_rate` bounds the expected share of written text among its `random` spans.
+    Spans of different kinds may overlap. The tokens of one text and their parts are one family of tests,
+    and `false_discovery_rate` bounds the expected share of written text among those taken for `random`.
     """
 
     def scan(texts: pa.Array) -> list[list[Span]]:
@@ -90,16 +93,29 @@ def _spans(text: str, false_discovery_rate: float) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least_length
     ]
-    tested = [
-        Span("random", *match.span(), match.start(), *assessment)
-        for match in _TOKEN.finditer(text)
-        if (assessment := assess(match[1]))
-    ]
+    keys = {
+        match.span(): match[1]
+        for token in _TOKEN.finditer(text)
+        for pattern in _KEYS
+        for match in pattern.finditer(text, *token.span())
+    }
+    tested = [Span("random", start, end, start, *assess(key)) for (start, end), key in keys.items()]
     accepted = discoveries([span.p_value for span in tested], false_discovery_rate)
-    found = known + [span for span, is_random in zip(tested, accepted, strict=True) if is_random]
+    found = known + _merged([span for span, is_random in zip(tested, accepted, strict=True) if is_random])
     return sorted(found, key=lambda span: span.start)
 
 
+def _merged(spans: list[Span]) -> list[Span]:
+    """One span for all overlapping readings of a key, with the assessment of the first and longest."""
+    merged = []
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if merged and span.start < merged[-1].end:
+            merged[-1] = merged[-1]._replace(end=max(span.end, merged[-1].end))
+        else:
+            merged.append(span)
+    return merged
+
+
 def _redacted(text: str, spans: list[Span]) -> str | None:
     """The text with one placeholder for each stretch of overlapping secrets; None if it has none."""
     parts, position = [], 0
