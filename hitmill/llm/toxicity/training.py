@@ -41,7 +41,6 @@ class ToxicityTraining:
 
     # At most so many labelled documents, chosen by a hash of their ids, are learned from.
     sample_size: int = 50_000
-    most_terms: int = 2_000
     most_harmless_words: int = 100_000
     known_terms: Mapping[Term, float] = field(default_factory=COMMON_INSULTS.copy)
 
@@ -93,7 +92,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
 
 
 def _draw_lexicon(counts: DataFrame, training: ToxicityTraining) -> Lexicon:
-    weights = dict(training.known_terms) | _without_overlaps(_likely_terms(counts, training.most_terms))
+    weights = dict(training.known_terms) | _without_overlaps(_likely_terms(counts))
     clean = counts.groupBy("word").agg(F.sum(F.col("uses") - 2 * F.col("toxic")).alias("lead")).where("lead > 0")
     # An ordinary word may look like a misspelled term, or merely begin like an abusive stem.
     is_term = F.col("word").isin([term.spelling for term in weights if not term.is_stem])
@@ -102,8 +101,8 @@ def _draw_lexicon(counts: DataFrame, training: ToxicityTraining) -> Lexicon:
     return Lexicon(weights, frozenset(row.word for row in harmless.collect()))
 
 
-def _likely_terms(counts: DataFrame, most_terms: int) -> list[Row]:
-    """The words and stems that are more likely abusive than ordinary, the surest first."""
+def _likely_terms(counts: DataFrame) -> list[Row]:
+    """All words and stems that are more likely abusive than ordinary, the surest first. The sample bounds them."""
     word, toxic, uses = F.col("word"), F.col("toxic"), F.col("uses")
     all_toxic, all_uses = counts.agg(F.sum(toxic), F.sum(uses)).fillna(0).first()
     usual, abusive = (all_toxic + 1) / (all_uses + 2), _TOXIC_SHARE_OF_TERMS
@@ -119,7 +118,7 @@ def _likely_terms(counts: DataFrame, most_terms: int) -> list[Row]:
     variety = F.bit_count(F.bit_or("contexts")).alias("variety")
     terms = terms.agg(F.sum(toxic).alias("toxic"), F.sum(uses).alias("uses"), variety)
     terms = terms.where((log_odds > 0) & (F.col("variety") > F.least(toxic * _OWN_CONTEXTS, F.lit(_AMPLE_CONTEXTS))))
-    surest = terms.orderBy(log_odds.desc(), "is_stem", F.length("spelling").desc(), "spelling").limit(most_terms)
+    surest = terms.orderBy(log_odds.desc(), "is_stem", F.length("spelling").desc(), "spelling")
     weight = (toxic + 1) / (uses + 2) / (1 + F.exp(-log_odds))
     return surest.select("spelling", "is_stem", weight.alias("weight")).collect()
 

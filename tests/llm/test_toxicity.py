@@ -3,6 +3,7 @@
 import functools
 import itertools
 import random
+import string
 
 import numpy as np
 import pytest
@@ -104,6 +105,17 @@ def test_an_ordinary_word_that_begins_like_an_abusive_stem_is_harmless(spark, co
     assert [*map(len, applied(spark, lexicon.hits, ["blixberry", "blixoth", "stupid"]))] == [0, 1, 1]
 
 
+def test_every_term_of_a_large_abusive_vocabulary_is_learned(spark):
+    generator = random.Random(0)
+    insults = ["".join(generator.choices(string.ascii_lowercase, k=10)) for _ in range(2100)]
+    uses = [insult for _ in range(25) for insult in generator.sample(insults, len(insults))]
+    toxic = [" ".join(uses[start : start + 30]) for start in range(0, len(uses), 30)]
+    texts = toxic + [" ".join(prose(n, 100)) for n in range(2500)]
+    labels = documents(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    found = applied(spark, fit_toxicity(documents(spark, texts), labels).lexicon.hits, insults)
+    assert sum(hit.edits == 0 for hits in found for hit in hits) == len(insults)
+
+
 def test_held_out_accuracy_on_a_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir(0.1)}/labels.parquet")
     rows = queries.document_toxicity(spark, sample_dir(0.1)).where("held_out").join(labels, "doc_id").collect()
