@@ -77,6 +77,9 @@ def scan_licenses(
     of its first `word`, its `edits`, and as `score` the share of the notice that is intact. It covers
     whole words. It is `superseded` if it overlaps a finding with another label that explains more
     characters, as "general public license" does within "lesser general public license".
+
+    A notice may have an edit for every `characters_per_edit`. A shorter one may still have one in a
+    word of more than half that length, such as "license", while the acronym beside it must be exact.
     """
     return over_texts(_NoticeSearch(notices, characters_per_edit, most_edits), _SCAN, text)
 
@@ -109,8 +112,8 @@ class _NoticeSearch:
             words = " ".join(_WORD.findall(phrase.encode().lower().decode()))
             if not words:
                 raise ValueError(f"the notice {phrase!r} has no word")
-            edits = min(len(words) // characters_per_edit, most_edits)
-            pattern = regex.compile(f"(?b)(?<= )(?! )(?:{regex.escape(words)}){{e<={edits}}}(?<! )(?= )")
+            edits, spelling = _tolerance(words, characters_per_edit, most_edits)
+            pattern = regex.compile(f"(?b)(?<= )(?! ){spelling}(?<! )(?= )")
             self._notices.append(_Notice(phrase, label, words, edits, pattern))
             cuts = [len(words) * part // (edits + 1) for part in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:], strict=False):
@@ -162,7 +165,25 @@ class _NoticeSearch:
                 if match := notice.pattern.search(joined[first : start + len(notice.words) + margin]):
                     verified = _Match(first + match.start(), first + match.end(), sum(match.fuzzy_counts), notice)
                     found.setdefault((verified.start, number), verified)
-        return [found[place] for place in sorted(found)]
+        return _closest_spellings([found[place] for place in sorted(found)])
+
+
+def _tolerance(words: str, characters_per_edit: int, most_edits: int) -> tuple[int, str]:
+    """How many edits a notice may have, and a pattern that allows them."""
+    edits, longest = min(len(words) // characters_per_edit, most_edits), max(words.split(" "), key=len)
+    if edits or not most_edits or longest == words or 2 * len(longest) <= characters_per_edit:
+        return edits, f"(?:{regex.escape(words)}){{e<={edits}}}"
+    before, word, after = map(regex.escape, words.partition(longest))
+    # "Licensed" and "licenses" are words of their own, not misspellings.
+    return 1, f"{before}(?!{word}[ds] )(?:{word}){{e<=1}}{after}"
+
+
+def _closest_spellings(matches: list[_Match]) -> list[_Match]:
+    """Leave out a damaged match if another spelling of its licence fits the same words at least as well."""
+    closest = {}
+    for match in sorted(matches, key=lambda match: match.edits):
+        closest.setdefault((match.start, match.end, match.notice.label), match)
+    return [one for one in matches if not one.edits or closest[one.start, one.end, one.notice.label] is one]
 
 
 def _superseded(matches: list[_Match]) -> list[bool]:

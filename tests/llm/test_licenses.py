@@ -61,6 +61,20 @@ def test_spans_point_into_the_original_text_and_the_best_notice_wins(spark):
     assert dict(zip(cases, map(described, cases, applied(spark, scan_licenses, [*cases])), strict=True)) == cases
 
 
+def test_a_short_notice_may_have_an_edit_but_not_in_its_acronym(spark):
+    # These misspellings are made up for the test.
+    word = "license"
+    damaged = {word[:at] + edit + word[at + 1 :] for at in range(len(word)) for edit in ("", "x", "x" + word[at])}
+    cases = {f"{name} {one}": [(name, f"{name} {one}", 1)] for name in ("mit", "bsd", "isc") for one in damaged} | {
+        "under the MIT Licnse.": [("mit", "MIT Licnse", 1)],
+        "a BSD licence applies": [("bsd", "BSD licence", 1)],
+        "MIT License": [("mit", "MIT License", 0)],
+        "MIT Licence": [("mit", "MIT Licence", 0)],
+    }
+    cases |= dict.fromkeys(["MIX license", "its license", "BSD lcnse", "submit licnse", "MIT licenses", "CC BY-NA"], [])
+    assert dict(zip(cases, map(described, cases, applied(spark, scan_licenses, [*cases])), strict=True)) == cases
+
+
 def test_odd_rows_have_no_findings_and_no_notice_spans_two_texts(spark):
     texts = [text for _, text in ODD_ROWS] + ["MIT", "license"]
     assert applied(spark, scan_licenses, texts) == [(len(words_of(text)), []) for text in texts]
