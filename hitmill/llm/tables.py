@@ -14,6 +14,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
     # The test items that must not be trained on.
     "benchmark": "item_id bigint, text string",
+    # Chats, with one row for each turn.
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
