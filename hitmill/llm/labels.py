@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_held_out() -> Column:
-    """True for a fixed fifth of all `doc_id` values, and false for null."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+def is_held_out(fold: int = 0) -> Column:
+    """True for one of five fixed folds of all `doc_id` values, and false for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(fold)
 
 
 def training_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hitmill.llm.decontamination import leaks_by_document, split_answers
 from hitmill.llm.labels import is_held_out
+from hitmill.llm.language_model import fit_language_model
 from hitmill.llm.licenses import LICENSE_NAMES, scan_licenses
 from hitmill.llm.main_text import main_text
 from hitmill.llm.near_duplicates import near_duplicate_groups
@@ -20,6 +21,9 @@ from hitmill.storage.scratch import new_folder
 # Losing a good document is worse than keeping a poor one, so the bar is below one half.
 _QUALITY_THRESHOLD = 0.3
 
+# The language model is tested on other documents than the classifiers are.
+_LANGUAGE_MODEL_FOLD = 1
+
 # What `archived_pages` must find if nothing is lost on the way, for DuckDB.
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
@@ -130,6 +134,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model of four fifths of the corpus."""
+    docs, held_out = read_texts(spark, data_dir, "documents"), is_held_out(_LANGUAGE_MODEL_FOLD)
+    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 
