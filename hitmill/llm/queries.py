@@ -92,7 +92,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in scratch space, and list what reading and verifying those archives finds."""
     archives = write_warc(read_texts(spark, data_dir, "pages"), new_folder(spark, "archives"))
-    return page_index(read_warc(archives)).drop("url", "path", "offset")
+    return page_index(read_warc(archives, with_payloads=False)).drop("url", "path", "offset")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Web archives: writing pages as WARC files in which equal payloads are stored once, and reading such files.
 
-Executors open the files themselves, through `pyarrow.fs`, and hold one record at a time.
+Executors open the files themselves, through `pyarrow.fs`. A reader holds a few megabytes, however large a record is.
 """
 
 import datetime
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.llm.texts import chunk_slices, use_small_batches, whole_text
-from hitmill.llm.warc_format import encode_record, escape_uri, read_records
+from hitmill.llm.warc_format import Record, encode_record, escape_uri, read_records
 from hitmill.operators.skew import SkewedTable, join_lookup
 from hitmill.storage import files
 from hitmill.storage.on_executors import file_system
@@ -27,6 +27,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 
 _BYTES_PER_BATCH = 8 << 20
+_PAYLOAD_PART = ("payload", "payload_start")
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -35,6 +36,10 @@ _RECORDS = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.map_(pa.string(), pa.string()),
         "payload": pa.binary(),
+        "payload_start": pa.int64(),
+        "is_last": pa.bool_(),
+        "payload_bytes": pa.int64(),
+        "payload_sha256": pa.string(),
         "problem": pa.string(),
     }
 )
@@ -72,37 +77,42 @@ def write_warc(
     return files.write_parquet(written, f"{location}/manifest")
 
 
-def read_warc(archives: DataFrame, largest_record: int = 256 << 20) -> DataFrame:
+def read_warc(archives: DataFrame, with_payloads: bool = True, part_bytes: int = 16 << 20) -> DataFrame:
     """The records of the files in the column `path`: that path, and the fields of `warc_format.Record`.
 
+    A payload of more than about `part_bytes` takes several rows. Unless `with_payloads`, payloads are
+    measured and verified but not returned, and every record is one row.
+
     Damage never stops the job: it is a row with a `problem`, which is `unreadable` for a file that
     cannot be opened. Null paths are ignored, and a repeated one is read once.
     """
+    schema = pa.schema(column for column in _RECORDS if with_payloads or column.name not in _PAYLOAD_PART)
 
     def records_of(path: str) -> Iterator[dict]:
         system, name = file_system(path)
         try:
             stream = system.open_input_file(name)
         except (FileNotFoundError, PermissionError):
-            yield {"path": path, "problem": "unreadable"}
+            yield {"path": path, **vars(Record(problem="unreadable"))}
         else:
             with stream:
-                yield from ({"path": path, **record._asdict()} for record in read_records(stream, largest_record))
+                parts = read_records(stream, part_bytes)
+                yield from ({"path": path, **vars(part)} for part in parts if with_payloads or part.is_last)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         paths = (path for batch in batches for path in batch["path"].to_pylist())
         for record in itertools.chain.from_iterable(map(records_of, paths)):
             held.append(record)
-            size += len(record.get("payload") or b"") + 1024
+            size += len(record["payload"]) + 1024
             if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(held, _RECORDS)
+                yield pa.RecordBatch.from_pylist(held, schema)
                 held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, _RECORDS)
+        yield pa.RecordBatch.from_pylist(held, schema)
 
     # A path is tiny but stands for much work, so Spark must not size these tasks by bytes.
     paths = materialize(archives.select("path").dropna().distinct(), "archive-paths")
-    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))
+    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, from_arrow_schema(schema))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -117,10 +127,11 @@ def page_index(records: DataFrame) -> DataFrame:
         return F.col("headers")[f"warc-{name}"]
 
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    entries = records.where(header("type").isin("response", "revisit") | F.isnotnull("problem")).select(
+    is_page = header("type").isin("response", "revisit") | F.isnotnull("problem")
+    entries = records.where(F.col("is_last") & is_page).select(
         header("page-id").try_cast("bigint").alias("page_id"),
-        F.length("payload").cast("bigint").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
+        "payload_bytes",
+        F.col("payload_sha256").alias("payload_digest"),
         header("type").alias("record_type"),
         F.coalesce(header("refers-to"), header("record-id")).alias("response"),
         header("target-uri").alias("url"),

@@ -1,11 +1,17 @@
-"""WARC records (ISO 28500) as bytes: one gzip member for each, read sequentially in bounded steps."""
+"""WARC records (ISO 28500) as bytes: one gzip member for each, read sequentially in bounded steps.
+
+A record's header is parsed first. Its block is then framed, counted and hashed piece by piece as it
+inflates, so no record is too large to be read.
+"""
 
 import base64
 import hashlib
+import itertools
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
+from typing import BinaryIO
 
 _GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -18,22 +24,32 @@ _LINE_FOLD = re.compile(r"\r\n[ \t]+")
 _ESCAPED_IN_VALUES = re.compile(r"[\x00-\x20\x7f]")
 
 
-class Record(NamedTuple):
+@dataclass
+class Record:
     """A record at `offset` in its file, of `length` compressed bytes. Header names are in lower case.
 
-    `payload` is the HTTP body as stored, or the whole block if that is no HTTP message. `problem` is
-    None if the record is sound, and else one of `truncated`, `corrupt_member`, `too_large`, `bad_header`,
-    `bad_length`, `block_digest` and `payload_digest`.
+    The payload is the HTTP body as stored, or the whole block if that is no HTTP message. A large one
+    comes in parts: `payload` holds the bytes from `payload_start` on, and only the part that `is_last` has
+    the record's `length`, `payload_bytes`, `payload_sha256` and `problem`. That is None if the record is
+    sound, and else `truncated`, `corrupt_member`, `bad_header`, `bad_length`, `block_digest` or `payload_digest`.
     """
 
-    offset: int
-    length: int
+    offset: int | None = None
+    length: int | None = None
     headers: dict[str, str] | None = None
     http_headers: dict[str, str] | None = None
-    payload: bytes | None = None
+    payload: bytearray = field(default_factory=bytearray)
+    payload_start: int = 0
+    is_last: bool = True
+    payload_bytes: int | None = None
+    payload_sha256: str | None = None
     problem: str | None = None
 
 
+class _Damage(Exception):
+    """A record is not sound. The message is its `problem`."""
+
+
 def digest_of(content: bytes) -> str:
     """A labelled digest, as WARC headers hold it."""
     return f"sha256:{hashlib.sha256(content).hexdigest()}"
@@ -51,14 +67,24 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
     return zlib.compress(head.encode() + _BLANK_LINE + block + _BLANK_LINE, level, _GZIP_FRAMING)
 
 
-def read_records(stream: BinaryIO, largest_record: int) -> Iterator[Record]:
-    """Every record of a compressed file. After damage, reading goes on at the next member that can be found."""
+def read_records(stream: BinaryIO, part_bytes: int) -> Iterator[Record]:
+    """Every record of a compressed file, with its payload in parts of about `part_bytes`.
+
+    After damage, reading goes on at the next member that can be found.
+    """
     members = _Members(stream)
     while members.remain():
-        offset = members.offset
-        content, problem = members.inflate_next(largest_record)
-        place = Record(offset, members.offset - offset)
-        yield place._replace(problem=problem) if problem else _parse(place, content)
+        record, content = Record(members.offset), members.inflate_next()
+        try:
+            for piece in _payload(record, content):
+                if len(record.payload) >= part_bytes:
+                    yield replace(record, is_last=False)
+                    record.payload_start, record.payload = record.payload_start + len(record.payload), bytearray()
+                record.payload += piece
+        except _Damage as damage:
+            record.problem = _damage_in(content) or str(damage)
+        record.length = members.offset - record.offset
+        yield record
 
 
 class _Members:
@@ -71,23 +97,19 @@ class _Members:
         self._pending = self._pending or self._stream.read(_READ_BYTES)
         return bool(self._pending)
 
-    def inflate_next(self, largest: int) -> tuple[bytes, str | None]:
-        """The content of a member and its problem. One that is too large is gone through, but not held."""
-        inflater, parts, size, start = zlib.decompressobj(_GZIP_FRAMING), [], 0, self.offset
+    def inflate_next(self) -> Iterator[bytes]:
+        """The content of one member, in pieces."""
+        inflater, start, problem = zlib.decompressobj(_GZIP_FRAMING), self.offset, "truncated"
         try:
             while not inflater.eof and self.remain():
-                part = inflater.decompress(self._pending, _INFLATE_BYTES)
+                piece = inflater.decompress(self._pending, _INFLATE_BYTES)
                 self._keep(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
-                size += len(part)
-                if size <= largest:
-                    parts.append(part)
+                yield piece
         except zlib.error:
-            self._seek_member(start + 1)
-            return b"", "corrupt_member"
+            problem = "corrupt_member"
         if not inflater.eof:
             self._seek_member(start + 1)
-            return b"", "truncated"
-        return (b"".join(parts), None) if size <= largest else (b"", "too_large")
+            raise _Damage(problem)
 
     def _keep(self, rest: bytes) -> None:
         self.offset += len(self._pending) - len(rest)
@@ -106,40 +128,87 @@ class _Members:
         self._keep(b"")
 
 
-def _parse(record: Record, content: bytes) -> Record:
-    head, _, rest = content.partition(_BLANK_LINE)
+class _Tally:
+    """Counts and hashes the pieces that pass through it, by the algorithm of a `declared` digest and by others."""
+
+    def __init__(self, declared: str | None, *algorithms: str):
+        label, _, self._declared = (declared or "").partition(":")
+        self._algorithm = None if declared is None else label.lower().replace("-", "")
+        known = {self._algorithm, *algorithms} & hashlib.algorithms_available
+        self.hashes, self.size = {name: hashlib.new(name) for name in known}, 0
+
+    def passing(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        for piece in pieces:
+            self.size += len(piece)
+            for running in self.hashes.values():
+                running.update(piece)
+            yield piece
+
+    def agrees(self) -> bool:
+        """Whether the digest, in hex or base32, is that of the pieces. A missing one agrees, an unknown kind not."""
+        running = self.hashes.get(self._algorithm)
+        if running is None or not running.digest_size:
+            return self._algorithm is None
+        in_base32 = base64.b32encode(running.digest()).decode().rstrip("=")
+        return self._declared.lower() == running.hexdigest() or self._declared.upper().rstrip("=") == in_base32
+
+
+def _payload(record: Record, content: Iterator[bytes]) -> Iterator[bytes]:
+    """The pieces of a member's payload. The record's other fields are filled in as they become known."""
+    head, rest = _split_head(content, b"WARC/")
     headers = _fields(head)
     if not head.startswith(b"WARC/") or not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
-        return record._replace(problem="bad_header")
-    length = int(headers["content-length"])
-    block, record = rest[:length], record._replace(headers=headers)
-    if rest[length:] != _BLANK_LINE:
-        return record._replace(problem="bad_length")
-    record = record._replace(payload=block)
-    if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, body = block.partition(_BLANK_LINE)
-        record = record._replace(http_headers=_fields(http_head), payload=body)
-    if not _agrees(headers.get("warc-block-digest"), block):
-        return record._replace(problem="block_digest")
+        raise _Damage("bad_header")
+    record.headers = headers
     # A revisit carries the digest of a payload that is stored elsewhere.
-    if headers.get("warc-type") != "revisit" and not _agrees(headers.get("warc-payload-digest"), record.payload):
-        return record._replace(problem="payload_digest")
-    return record
+    payload_digest = None if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
+    block, payload = _Tally(headers.get("warc-block-digest")), _Tally(payload_digest, "sha256")
+    pieces = block.passing(_framed(rest, int(headers["content-length"])))
+    if headers.get("content-type", "").startswith("application/http"):
+        http_head, pieces = _split_head(pieces)
+        record.http_headers = _fields(http_head)
+    yield from filter(None, payload.passing(pieces))
+    record.payload_bytes, record.payload_sha256 = payload.size, payload.hashes["sha256"].hexdigest()
+    for tally, problem in ((block, "block_digest"), (payload, "payload_digest")):
+        if not tally.agrees():
+            raise _Damage(problem)
+
+
+def _split_head(pieces: Iterator[bytes], beginning: bytes = b"") -> tuple[bytes, Iterator[bytes]]:
+    """What comes before the first blank line, and the pieces after it. Nothing is gathered after a wrong beginning."""
+    head = bytearray()
+    for piece in pieces:
+        searched = max(len(head) - len(_BLANK_LINE), 0)
+        head += piece
+        if (end := head.find(_BLANK_LINE, searched)) >= 0:
+            return head[:end], itertools.chain([head[end + len(_BLANK_LINE) :]], pieces)
+        if not head.startswith(beginning[: len(head)]):
+            break
+    return head, pieces
+
+
+def _framed(pieces: Iterator[bytes], length: int) -> Iterator[bytes]:
+    """The first `length` bytes, which a blank line and nothing else must follow."""
+    trailer = b""
+    for piece in pieces:
+        yield piece[:length]
+        trailer = (trailer + piece[length:])[: len(_BLANK_LINE) + 1]
+        length = max(length - len(piece), 0)
+    if trailer != _BLANK_LINE:
+        raise _Damage("bad_length")
+
+
+def _damage_in(content: Iterator[bytes]) -> str | None:
+    """Pass over the rest of a member. Damage to the member itself explains whatever was wrong with its record."""
+    try:
+        for _ in content:
+            pass
+    except _Damage as damage:
+        return str(damage)
+    return None
 
 
 def _fields(head: bytes) -> dict[str, str]:
     """The named fields after the first line."""
     lines = _LINE_FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")[1:]
     return {name.strip().lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-
-
-def _agrees(declared: str | None, content: bytes) -> bool:
-    """Whether content has a digest given in hex or base32. A missing digest agrees, and an unreadable one does not."""
-    if declared is None:
-        return True
-    algorithm, _, value = declared.partition(":")
-    try:
-        digest = hashlib.new(algorithm.lower().replace("-", ""), content).digest()
-    except (ValueError, TypeError):
-        return False
-    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")

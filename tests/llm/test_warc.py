@@ -5,6 +5,8 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -34,8 +36,8 @@ def member(block, *headers):
     return gzip.compress(b"\r\n".join([b"WARC/1.0", *headers, b"", block, b"", b""]))
 
 
-def read(content, largest=1 << 24):
-    return [*read_records(io.BytesIO(content), largest)]
+def read(content):
+    return [*read_records(io.BytesIO(content), part_bytes=1 << 24)]
 
 
 @pytest.mark.parametrize("settings", [{}, LARGE_SCALE_PLANS])
@@ -80,7 +82,7 @@ NOISY = encode_record({}, random.Random(1).randbytes(9000).hex().encode(), 6)
     [
         ("corrupt_member", NOISY[:500] + bytes(20) + NOISY[520:]),
         ("corrupt_member", b"no gzip at all" * 9000),
-        ("too_large", encode_record({}, bytes(3_000_000), 6)),
+        ("bad_header", gzip.compress(bytes(3_000_000))),
         ("bad_header", gzip.compress(b"something else")),
         ("bad_header", member(b"abc", b"Content-Length: -3")),
         ("bad_length", member(b"abc", b"Content-Length: 2")),
@@ -91,7 +93,33 @@ NOISY = encode_record({}, random.Random(1).randbytes(9000).hex().encode(), 6)
     ids=range(9),
 )
 def test_damage_is_named_and_the_next_record_is_still_read(problem, damaged):
-    assert [record.problem for record in read(NOISY + damaged + NOISY, largest=1 << 20)] == [None, problem, None]
+    assert [record.problem for record in read(NOISY + damaged + NOISY)] == [None, problem, None]
+
+
+def test_a_record_of_any_size_is_measured_and_verified_in_bounded_memory():
+    megabyte, size, digest = bytes(range(256)) * 4096, 300 << 20, hashlib.sha256()
+    for _ in range(300):
+        digest.update(megabyte)
+    head = f"WARC/1.1\r\nWARC-Block-Digest: sha256:{digest.hexdigest()}\r\nContent-Length: {size}\r\n\r\n"
+    packer = zlib.compressobj(1, wbits=16 + zlib.MAX_WBITS)
+    content = b"".join([*map(packer.compress, [head.encode(), *[megabyte] * 300, b"\r\n\r\n"]), packer.flush()])
+    tracemalloc.start()
+    (record,) = (part for part in read_records(io.BytesIO(content), part_bytes=1 << 20) if part.is_last)
+    _, most_memory = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (record.payload_bytes, record.payload_sha256, record.problem) == (size, digest.hexdigest(), None)
+    assert most_memory < 20 << 20
+
+
+def test_a_large_page_comes_in_parts_and_is_listed_whole_with_its_revisits(spark, tmp_path):
+    payload = PAGES[-1][2].encode()
+    archives = write_warc(documents(spark, [(n, "u", payload.decode()) for n in (1, 2)], SCHEMAS["pages"]), str(tmp_path))
+    parts = read_warc(archives, part_bytes=100_000).orderBy("payload_start").collect()
+    assert len(parts) > 20 and b"".join(part.payload for part in parts) == payload
+    whole = len(payload), hashlib.sha256(payload).hexdigest()
+    for with_payloads in (True, False):
+        index = page_index(read_warc(archives, with_payloads, part_bytes=100_000)).collect()
+        assert sorted(row[:5] for row in index) == [(1, *whole, "response", None), (2, *whole, "revisit", 1)]
 
 
 def test_a_cut_member_is_reported_at_the_end_and_in_the_middle():
