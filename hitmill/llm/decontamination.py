@@ -3,13 +3,14 @@
 The items are indexed, and every passage of every text is a query. BM25 ignores the order of words,
 so it also finds items that were reworded a little; what it retrieves is verified on runs of words.
 Words are stretches of letters and digits in lower case, so layout and punctuation hide nothing.
+In scripts that are written without spaces, every letter is a word.
 
 The index travels to the texts, and the corpus is never shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -31,14 +32,23 @@ _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 # The end of the last sentence but one, or a label such as "Answer:".
 _QUESTION = r"(?is)\A(.*\banswer\s*:|.*[.?!\n]\s*(?=[^.?!\n]*[\p{L}\p{N}]))"
 
+# The Unicode blocks of Thai and Lao, Tibetan and Burmese, Khmer, kana and Han, as starts and ends.
+_UNSPACED = np.array(
+    [0x0E00, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000]
+)
+
 
 @dataclass(frozen=True)
 class Decontamination:
-    """What counts as a leak: enough of all the words of an item, or nearly all of one part or of an excerpt."""
+    """What counts as a leak: enough of all the words of an item, or nearly all of one part or of an excerpt.
+
+    An item that is shorter than a run must be found whole. If it lacks a question or an answer, it is
+    a mere phrase that any text might use, and must moreover stand apart, between marks or line ends.
+    """
 
     # An item is retrieved if a passage gets this share of the BM25 score that the item gives itself.
     retrieval_share: float = 0.4
-    # A word of an item is found if it lies in a run of so many that the text has too. Shorter items never leak.
+    # A word of an item is found if it lies in a run of so many that the text has too.
     run_words: int = 4
     least_overlap: float = 0.5
     least_part_overlap: float = 0.8
@@ -79,8 +89,9 @@ def split_answers(items: DataFrame) -> DataFrame:
 def leaks_by_document(docs: DataFrame, items: DataFrame, rules: Decontamination = Decontamination()) -> DataFrame:
     """For every row, `doc_id` and `leaks`: a `Leak` for each item of `item_id`, `question` and `answer` in its text.
 
-    Null texts, questions and answers are empty. Repeated documents each get their result, repeated
-    items count once, and other columns are ignored. Without items, nothing leaks.
+    Null texts, questions and answers are empty, and an item without a word never leaks. Repeated
+    documents each get their result, repeated items count once, and other columns are ignored.
+    Without items, nothing leaks.
     """
     searches = _searches(items, rules)
     found = docs.select("doc_id", "text", next(searches).alias("leaks"))
@@ -105,7 +116,7 @@ def _searches(items: DataFrame, rules: Decontamination) -> Iterator[Column]:
         F.concat("question", "answer").alias("words"),
         F.size("question").alias("question_words"),
     )
-    worded = materialize(worded.where(F.size("words") >= rules.run_words), "benchmark-items")
+    worded = materialize(worded.where(F.size("words") > 0), "benchmark-items")
     pieces = F.ceil(F.size("words") / rules.entry_words)
     totals = worded.agg(F.sum(F.size("words")), F.sum(pieces), F.sum(2 * pieces - 1))
     words, all_pieces, entries = totals.fillna(1).first()
@@ -137,7 +148,9 @@ def _postings(items: DataFrame, entries: int, mean_length: float) -> DataFrame:
 
 def _words(texts: pa.Array) -> tuple[Characters, Words]:
     characters = Characters.of(pc.utf8_lower(texts))
-    return characters, characters.words(np.strings.isalnum)
+    points = characters.points
+    unspaced = _UNSPACED.searchsorted(points, side="right") % 2 == 1 if points.max(initial=0) >= _UNSPACED[0] else None
+    return characters, characters.stretches(characters.classify(np.strings.isalnum), unspaced)
 
 
 def _word_hashes(text: str) -> Column:
@@ -148,6 +161,35 @@ def _word_hashes(text: str) -> Column:
     return over_texts(hashed, pa.list_(pa.int64()), text)
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    return word_grams(hashes, np.array([len(hashes)]), size)[0]
+
+
+@dataclass
+class _Text:
+    """The words of a text that has retrieved some item, with their places in a string."""
+
+    string: str
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    _sorted_runs: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def sorted_runs(self, size: int) -> np.ndarray:
+        if size not in self._sorted_runs:
+            self._sorted_runs[size] = np.sort(_runs(self.hashes, size))
+        return self._sorted_runs[size]
+
+    def has_apart(self, words: np.ndarray) -> bool:
+        """Whether these words stand somewhere with more than spaces between them and their neighbours."""
+
+        def is_break(word: int) -> bool:
+            return word in (0, len(self.hashes)) or bool(self.string[self.ends[word - 1] : self.starts[word]].strip(" "))
+
+        places = np.flatnonzero(_runs(self.hashes, len(words)) == _runs(words, len(words)))
+        return any(is_break(place) and is_break(place + len(words)) for place in places)
+
+
 class _Search:
     """Retrieval and verification against some items."""
 
@@ -157,7 +199,8 @@ class _Search:
         keys, entries = np.unique(self._items["item"].to_numpy().searchsorted(item) << 32 | piece, return_inverse=True)
         self._item_of_entry = keys >> 32
         # Impacts are scaled so that every entry scores 1 against itself, and one threshold serves all.
-        self._index = BlockMaxIndex(term.view(np.uint64), entries, impact / np.bincount(entries, impact)[entries])
+        shares = impact / np.bincount(entries, impact)[entries]
+        self._index = BlockMaxIndex(term.view(np.uint64), entries, shares, rules.retrieval_share)
 
     def __call__(self, texts: pa.Array) -> list[list[Leak]]:
         characters, words = _words(texts)
@@ -167,29 +210,31 @@ class _Search:
         firsts = words.bounds[rows] + stride * ranges(0, passage_counts)
         sizes = np.minimum(2 * stride, words.bounds[rows + 1] - firsts)
         terms = self._index.term_numbers(hashes)[ranges(firsts, sizes)]
-        passages, entries, scores = self._index.search(owners(sizes), terms, self._rules.retrieval_share)
+        passages, entries, scores = self._index.search(owners(sizes), terms)
 
         best = defaultdict(dict)
         for hit in np.lexsort((passages, -scores.round(9))):
             best[rows[passages[hit]]].setdefault(self._item_of_entry[entries[hit]], hit)
         leaks = [[] for _ in range(len(texts))]
         for row, hits in best.items():
-            own_runs = np.sort(self._runs(hashes[words.bounds[row] : words.bounds[row + 1]]))
+            own = slice(*words.bounds[row : row + 2])
+            text = _Text(characters.string, words.starts[own], words.ends[own], hashes[own])
             for item, hit in hits.items():
-                if overlaps := self._verified(item, own_runs):
+                if overlaps := self._verified(item, text):
                     first, origin = firsts[passages[hit]], characters.bounds[row]
                     span = words.starts[first] - origin, words.ends[first + sizes[passages[hit]] - 1] - origin
                     leaks[row].append(Leak(self._items["item_id"][item].as_py(), *span, scores[hit], *overlaps))
         return leaks
 
-    def _runs(self, hashes: np.ndarray) -> np.ndarray:
-        return word_grams(hashes, np.array([len(hashes)]), self._rules.run_words)[0]
-
-    def _verified(self, item: int, runs_of_text: np.ndarray) -> tuple[float, float, float] | None:
+    def _verified(self, item: int, text: _Text) -> tuple[float, float, float] | None:
         """The shares found of an item, of its question and of its answer; None if that is no leak."""
         rules, words = self._rules, self._items["words"][item].values.to_numpy().view(np.uint64)
-        found = np.convolve(contained(self._runs(words), runs_of_text), np.ones(rules.run_words)) > 0
+        size = min(rules.run_words, len(words))
+        found = np.convolve(contained(_runs(words, size), text.sorted_runs(size)), np.ones(size)) > 0
         parts = np.split(found, [self._items["question_words"][item].as_py()])
+        is_phrase = size < rules.run_words and not all(map(len, parts))
+        if not found.any() or (is_phrase and not text.has_apart(words)):
+            return None
         shares = [part.sum() / max(len(part), 1) for part in parts]
         long_enough = [part for part in parts if part.sum() >= max(rules.least_part_words, 1)]
         whole_part = any(part.mean() >= rules.least_part_overlap for part in long_enough)

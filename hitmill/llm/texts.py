@@ -91,10 +91,13 @@ class Characters:
         """The longest stretches of characters of a class, which must not hold the line feed."""
         return self.stretches(self.classify(is_word_character))
 
-    def stretches(self, inside: np.ndarray) -> "Words":
-        """The same for a flag on every character."""
+    def stretches(self, inside: np.ndarray, alone: np.ndarray | None = None) -> "Words":
+        """The same for a flag on every character. One that is also flagged as `alone` is a word by itself."""
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts, ends = edges[0::2], edges[1::2]
+        if alone is not None:
+            cuts = np.flatnonzero(inside[:-1] & inside[1:] & (alone[:-1] | alone[1:])) + 1
+            starts, ends = np.union1d(starts, cuts), np.union1d(ends, cuts)
         return Words(self.points[inside], starts, ends, starts.searchsorted(self.bounds))
 
 

@@ -3,6 +3,10 @@
 Blocks are aligned: each covers the same entries in every posting list (Dimopoulos et al., 2013).
 So the blocks whose maxima cannot add up to the threshold are skipped for all queries in one step,
 and the cursors of all remaining pairs of query and block then advance together, as arrays.
+
+The long lists of common words are never walked. As in MaxScore (Turtle and Flood, 1995), an entry's
+commonest terms are set aside as long as they cannot reach the threshold by themselves. Their sum is
+part of every bound, and they are looked up only for an entry that its rarer terms have brought close.
 """
 
 import itertools
@@ -11,40 +15,65 @@ import numpy as np
 
 from hitmill.llm.arrays import bounds_of, contained, owners, ranges, runs
 
-# Queries are long and share their common words with every entry, so only small blocks bound a score usefully.
+# Queries are long and share words with many entries, so only small blocks bound a score usefully.
 BLOCK_SIZE = 4
 
+# The terms set aside may make up this share of the threshold. More shortens the lists but loosens the bounds.
+_COMMON_SHARE = 0.7
+
 # Queries are taken in groups that touch about so many blocks, which bounds the memory of a search.
-_BLOCKS_PER_STEP = 1 << 20
+_BLOCKS_PER_STEP = 1 << 18
+
+# Bounds are added up in a table of all blocks if at least one in so many is touched, and else by sorting.
+_DENSE_FROM = 32
+
+# Bounds are sums in another order than scores, so they are given this much leeway.
+_ROUNDING = 1e-9
 
 _EXHAUSTED = np.iinfo(np.int32).max
 
 
 class BlockMaxIndex:
-    """An inverted index from 64-bit terms to entries, numbered from 0, with the `impact` of each posting."""
+    """An inverted index from 64-bit terms to entries, numbered from 0, with the `impact` of each posting.
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray):
-        order = np.lexsort((entries, terms))
-        terms, self._entries, self._impacts = terms[order], entries[order], impacts[order]
-        term_starts, _ = runs(terms)
-        self._vocabulary = terms[term_starts]
+    It is built for one positive threshold.
+    """
+
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, threshold: float):
+        self._threshold = threshold
+        self._vocabulary, terms, holders = np.unique(terms, return_inverse=True, return_counts=True)
+        self._blocks = int(entries.max(initial=0)) // BLOCK_SIZE + 1
+
+        commonest_first = np.lexsort((terms, -holders[terms], entries))
+        terms, entries, impacts = terms[commonest_first], entries[commonest_first], impacts[commonest_first]
+        is_common = _running_sums(impacts, *runs(entries)) < _COMMON_SHARE * threshold
+        self._common_terms, self._common_impacts = terms[is_common], impacts[is_common]
+        self._common_bounds = entries[is_common].searchsorted(np.arange(self._blocks * BLOCK_SIZE + 1))
+        # What the rare terms must score at least: for each entry, and for the easiest of each block.
+        set_aside = np.bincount(entries[is_common], impacts[is_common], self._blocks * BLOCK_SIZE)
+        self._needed = threshold - set_aside - _ROUNDING
+        self._needed_in_block = self._needed.reshape(-1, BLOCK_SIZE).min(axis=1)
+
+        rare = np.flatnonzero(~is_common)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        terms, self._entries, self._impacts = terms[rare], entries[rare], impacts[rare]
         # A segment is the part of one posting list that lies in one block.
-        segment_starts = np.union1d(term_starts, runs(self._entries // BLOCK_SIZE)[0])
+        segment_starts = np.union1d(runs(terms)[0], runs(self._entries // BLOCK_SIZE)[0])
         self._segment_bounds = np.append(segment_starts, len(terms))
         self._segment_blocks = self._entries[segment_starts] // BLOCK_SIZE
         self._segment_maxima = np.maximum.reduceat(self._impacts, segment_starts)
-        self._first_segments = segment_starts.searchsorted(term_starts)
+        self._first_segments = terms[segment_starts].searchsorted(np.arange(len(self._vocabulary)))
         self._segment_counts = np.diff(self._first_segments, append=len(segment_starts))
-        self._blocks = int(entries.max(initial=0)) // BLOCK_SIZE + 1
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The number of each term in the vocabulary, or -1."""
         if not len(self._vocabulary):
             return np.full(len(terms), -1)
-        return np.where(contained(terms, self._vocabulary), self._vocabulary.searchsorted(terms), -1)
+        numbers = self._vocabulary.searchsorted(terms)
+        return np.where(self._vocabulary.take(numbers, mode="clip") == terms, numbers, -1)
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
-        """Every query, entry and score at or above a positive threshold, for pairs of query and term number.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every query, entry and score at or above the threshold, for pairs of query and term number.
 
         A query's score for an entry is the sum of the impacts of its distinct terms.
         """
@@ -52,40 +81,44 @@ class BlockMaxIndex:
         pairs = pairs[runs(pairs)[0]]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
         starts, _ = runs(queries)
-        work = bounds_of(self._segment_counts[terms])[starts] + queries[starts] * self._blocks
+        work = bounds_of(self._segment_counts[terms])[starts]
         steps = itertools.pairwise([*starts[runs(work // _BLOCKS_PER_STEP)[0]], len(pairs)])
         found = [(queries[:0], self._entries[:0], self._impacts[:0])]
-        for first, stop in steps:
-            found += self._traverse(*self._live_segments(queries[first:stop], terms[first:stop], threshold), threshold)
+        for step in itertools.starmap(slice, steps):
+            close = self._traverse(*self._live_segments(queries[step], terms[step]))
+            found += (self._completed(*some, pairs[step]) for some in close)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def _live_segments(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    def _live_segments(self, queries: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The segments in the blocks that may hold a result, each with its lane: a number for query and block."""
         counts = self._segment_counts[terms]
         segments = ranges(self._first_segments[terms], counts)
-        lanes = np.repeat((queries - queries[0]) * self._blocks, counts) + self._segment_blocks[segments]
-        is_live = (np.bincount(lanes, self._segment_maxima[segments]) >= threshold)[lanes]
+        blocks = self._segment_blocks[segments]
+        lanes = np.repeat((queries - queries[0]) * self._blocks, counts) + blocks
+        is_dense = (queries[-1] - queries[0] + 1) * self._blocks <= _DENSE_FROM * len(lanes)
+        places = lanes if is_dense else np.unique(lanes, return_inverse=True)[1]
+        is_live = np.bincount(places, self._segment_maxima[segments])[places] >= self._needed_in_block[blocks]
         return lanes[is_live] + queries[0] * self._blocks, segments[is_live]
 
-    def _traverse(self, lanes: np.ndarray, segments: np.ndarray, threshold: float) -> list[tuple[np.ndarray, ...]]:
-        """Run WAND in every lane, with one cursor for each of its segments."""
-        found, cursors = [], self._segment_bounds[segments]
+    def _traverse(self, lanes: np.ndarray, segments: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Run WAND in every lane, with one cursor for each of its segments. Scores are those of the rare terms."""
+        close, cursors = [], self._segment_bounds[segments]
         while len(cursors):
             order = np.argsort(lanes * BLOCK_SIZE + self._entries[cursors] % BLOCK_SIZE)
             lanes, segments, cursors = lanes[order], segments[order], cursors[order]
             entries, (starts, sizes) = self._entries[cursors], runs(lanes)
             lane = owners(sizes)
 
-            # The pivot is the first entry at which the maxima of the cursors so far reach the threshold.
-            running = np.cumsum(self._segment_maxima[segments])
-            bound = running - (running - self._segment_maxima[segments])[starts][lane]
-            pivots = np.minimum.reduceat(np.where(bound >= threshold - 1e-9, entries, _EXHAUSTED), starts)
+            # The pivot is the first entry at which the maxima of the cursors so far are enough.
+            bounds = _running_sums(self._segment_maxima[segments], starts, sizes)
+            is_enough = bounds >= self._needed_in_block[lanes % self._blocks]
+            pivots = np.minimum.reduceat(np.where(is_enough, entries, _EXHAUSTED), starts)
 
             # If no cursor is before the pivot, it is scored and passed. Else those before it skip to it.
             is_aligned = entries[starts] == pivots
             scores = np.add.reduceat(self._impacts[cursors] * (entries == pivots[lane]), starts)
-            hit = is_aligned & (scores >= threshold)
-            found.append((lanes[starts[hit]] // self._blocks, pivots[hit], scores[hit]))
+            hit = is_aligned & (scores >= self._needed.take(pivots, mode="clip"))
+            close.append((lanes[starts[hit]] // self._blocks, pivots[hit], scores[hit]))
 
             is_open = (pivots != _EXHAUSTED)[lane]
             lanes, segments, cursors = lanes[is_open], segments[is_open], cursors[is_open]
@@ -93,4 +126,21 @@ class BlockMaxIndex:
             for _ in range(BLOCK_SIZE):
                 cursors += (cursors < ends) & (self._entries.take(cursors, mode="clip") < targets)
             lanes, segments, cursors = (values[cursors < ends] for values in (lanes, segments, cursors))
-        return found
+        return close
+
+    def _completed(
+        self, queries: np.ndarray, entries: np.ndarray, scores: np.ndarray, asked: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Add the common terms of entries that are among the sorted `asked` pairs, and apply the threshold."""
+        counts = self._common_bounds[entries + 1] - self._common_bounds[entries]
+        postings = ranges(self._common_bounds[entries], counts)
+        is_asked = contained(np.repeat(queries << 32, counts) | self._common_terms[postings], asked)
+        scores = scores + np.bincount(owners(counts), self._common_impacts[postings] * is_asked, len(scores))
+        passes = scores >= self._threshold
+        return queries[passes], entries[passes], scores[passes]
+
+
+def _running_sums(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Cumulative sums that begin afresh with every run."""
+    running = np.cumsum(values)
+    return running - np.repeat((running - values)[starts], sizes)

@@ -1,6 +1,10 @@
 """Retrieval against exhaustive scoring, and leaks planted in texts. All items are made up for the tests."""
 
+import math
+import random
 import re
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -16,21 +20,33 @@ ITEMS += [(30, " ".join(prose(30, 400)), "yes")]
 ITEMS += [(31, "a b", None), (32, None, None), (None, None, "one of no name"), ITEMS[0]]
 
 
+@pytest.mark.parametrize("dense_from", [0, 1000])
 @pytest.mark.parametrize("threshold", [0.05, 0.9, 2.0, 3.5])
-def test_wand_finds_exactly_what_scoring_everything_finds(monkeypatch, threshold):
+def test_wand_finds_exactly_what_scoring_everything_finds(monkeypatch, threshold, dense_from):
     monkeypatch.setattr(wand, "_BLOCKS_PER_STEP", 5000)
+    monkeypatch.setattr(wand, "_DENSE_FROM", dense_from)
     generator, chances = np.random.default_rng(0), 1 / np.arange(1, 201) ** 0.7
     impacts = generator.random((90, 200)) * (generator.random((90, 200)) < chances)
     asked = generator.random((300, 200)) < 2 * chances
     entries, terms = np.nonzero(impacts)
-    index = wand.BlockMaxIndex(terms.astype(np.uint64), entries, impacts[entries, terms])
+    index = wand.BlockMaxIndex(terms.astype(np.uint64), entries, impacts[entries, terms], threshold)
     numbers, terms = np.tile(np.nonzero(asked), 2)
-    found = index.search(numbers, index.term_numbers(terms.astype(np.uint64)), threshold)
+    found = index.search(numbers, index.term_numbers(terms.astype(np.uint64)))
     scores = asked @ impacts.T
     assert sorted(zip(*found[:2], strict=True)) == [*zip(*np.nonzero(scores >= threshold), strict=True)] != []
     assert found[2] == pytest.approx(scores[found[:2]])
 
 
+def test_the_lists_of_words_that_every_entry_has_are_not_walked():
+    count, asked = 20_000, np.array([0, 1, 2, 777], np.uint64)
+    terms = np.column_stack([np.tile([0, 1, 2], (count, 1)), 3 + np.arange(count)]).astype(np.uint64)
+    index = wand.BlockMaxIndex(terms.ravel(), np.arange(count).repeat(4), np.tile([0.05, 0.05, 0.05, 0.3], count), 0.4)
+    with mock.patch.object(wand, "ranges", wraps=wand.ranges) as expanded:
+        _, entries, scores = index.search(np.zeros(4, np.int64), index.term_numbers(asked))
+    assert (entries.tolist(), scores.tolist()) == ([774], [pytest.approx(0.45)])
+    assert sum(call.args[1].sum() for call in expanded.call_args_list) == 4
+
+
 def around(passage, words_before=50):
     return " ".join([*prose(1000 + words_before, words_before), passage, *prose(999, 90)])
 
@@ -70,6 +86,58 @@ def test_an_excerpt_of_a_long_item_leaks_wherever_it_begins(spark):
     assert len(kept) == len(clean) and [row.text for row in kept] == clean
 
 
+def test_scores_are_those_of_bm25_worked_out_from_the_texts(spark):
+    items, generator = [prose(n, 8 + n % 30) for n in range(120)], random.Random(0)
+    texts = [[word for word in item if generator.random() < 0.45] + prose(500 + n, 60) for n, item in enumerate(items)]
+    holders, mean_length = Counter(word for item in items for word in set(item)), np.mean([*map(len, items)])
+
+    def bm25(query, item):
+        damping = 1.2 * (0.25 + 0.75 * len(item) / mean_length)
+        return sum(
+            math.log(1 + (len(items) - holders[word] + 0.5) / (holders[word] + 0.5)) * count * 2.2 / (count + damping)
+            for word, count in Counter(item).items()
+            if word in query
+        )
+
+    shares = {(m, n): bm25(text, item) / bm25(item, item) for m, text in enumerate(texts) for n, item in enumerate(items)}
+    benchmark = documents(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEM_COLUMNS)
+    all_retrieved = Decontamination(run_words=1, least_overlap=0)
+    rows = leaks_by_document(documents(spark, [*map(" ".join, texts)]), benchmark, all_retrieved).collect()
+    found = {(row.doc_id, leak.item_id): leak.score for row in rows for leak in row.leaks}
+    assert found == pytest.approx({pair: share for pair, share in shares.items() if share >= 0.4}) and len(found) > 50
+
+
+def test_items_are_found_with_one_word_in_ten_replaced_dropped_or_added(spark):
+    items, generator = [prose(n, 20 + n % 40) for n in range(300)], random.Random(1)
+
+    def reworded(words):
+        edited = generator.sample(range(len(words)), len(words) // 10)
+        return [generator.choice(["other", "", f"{word} too"]) if at in edited else word for at, word in enumerate(words)]
+
+    docs = documents(spark, [around(" ".join(reworded(item)), n) for n, item in enumerate(items)])
+    benchmark = documents(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEM_COLUMNS)
+    rows = leaks_by_document(docs, benchmark).collect()
+    assert sum([leak.item_id for leak in row.leaks] == [row.doc_id] for row in rows) >= 0.98 * len(items)
+
+
+def test_short_items_and_those_without_spaces_leak_too(spark):
+    question, answer = "长江从哪里流入大海？", "它在上海附近流入东海。"
+    items = [(1, "Australia capital? ", "Canberra."), (2, question, answer), (3, "of the", None), (4, "?", "!")]
+    cases = {
+        "Australia capital? Canberra.": [1],
+        around("australia, capital: CANBERRA"): [1],
+        around("Canberra is the capital of Australia"): [],
+        "Australia capital": [],
+        question + answer: [2],
+        f"今天的题目是{question}答案是{answer}谢谢大家": [2],
+        "上海是一座很大的城市，东海在它的旁边。": [],
+        "Fill in the gap:\nof the\nor else": [3],
+        "Of the": [3],
+    }
+    rows = sorted(leaks_by_document(documents(spark, [*cases]), documents(spark, items, ITEM_COLUMNS)).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [*cases.values()]
+
+
 def test_an_answer_is_labelled_or_the_last_sentence(spark):
     texts = ["Which? Say it. This one.", "Why?\nAnswer: So. And so.", "Just one sentence.", None]
     assert split_answers(documents(spark, texts, "item_id bigint, text string")).collect() == [
