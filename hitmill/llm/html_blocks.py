@@ -1,5 +1,6 @@
 """A web page as a sequence of text blocks, each with the elements that it lies in."""
 
+import enum
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -32,21 +33,24 @@ _IMPLIED_ENDS = {
 }
 
 # How pages mark what surrounds their content: by tag, and by a word in a role, class or id.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo recommended related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer "
+    "footer masthead menu modal nav navbar navigation newsletter notice pagination popup recommended related "
+    "replies reply share sharing sidebar signup social subscribe toolbar topbar widget".split()
 )
 
 _STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | set("body content main page text".split())
 
 # How the titles of furniture end, as in "Reader comments", "Related stories" and "Share this".
 _FURNITURE_TITLE_ENDS = _FURNITURE_WORDS | _STORY_WORDS | set("articles content links news posts stories this".split())
 
-# Names such as `has-sidebar` and `tag-cookies` say nothing about what the element itself is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(?:has|with|without|no|tag|category)[_-]\S*")
+# Names such as `has-sidebar`, `tag-cookies` and `ad-free` say nothing about what the element itself is.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<![^\s_-])(?:(?:has|with|without|no|tag|category)[_-]\S*|[^\s_-]++[_-]++(?:free|enabled|disabled|allowed)\b)"
+)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TAG_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -55,18 +59,33 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Marking(enum.IntEnum):
+    """How plainly a page says that an element is furniture rather than content."""
+
+    NONE = 0
+    # Its name also speaks of content, or it is an article within another, as comments are.
+    DOUBTFUL = 1
+    # By its name, or as a form, in which some sites wrap whole pages.
+    NAMED = 2
+    DECLARED = 3
+    HIDDEN = 4
+
+
 @dataclass(eq=False, repr=False)
 class Element:
-    """A block element. It holds the blocks from `first` up to `stop`, and `path` numbers its tag path."""
+    """A block element. It holds the blocks from `first` up to `stop`."""
 
     tag: str
     parent: "Element | None"
-    path: int
     first: int
     stop: int = 0
-    is_furniture: bool = False
-    # The innermost element, this one included, that the page declares to be an article or its main part.
-    declared: "Element | None" = None
+    # Layout elements all have the same few tags, so their class is part of their path.
+    name: str | None = None
+    marking: Marking = Marking.NONE
+    # The innermost element, this one included, that the page declares to be an article.
+    article: "Element | None" = None
+    # Whether it lies in an article or in the page's declared main part.
+    in_main: bool = False
     # The words of the id, if nothing else makes a section of an article look like furniture.
     suspect_id: list[str] | None = None
 
@@ -98,10 +117,9 @@ class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.elements = [Element("body", None, 0, 0)]
+        self.elements = [Element("body", None, 0)]
         self._current = self.elements[0]
         self._open_tags = Counter()
-        self._paths: dict[tuple, int] = {}
         self._parts: list[str] = []
         self._link_characters = 0
         self._link_opened_in: Element | None = None
@@ -118,7 +136,7 @@ class _BlockParser(HTMLParser):
             self._hidden_tags[tag] += 1
         elif tag in _BLOCK_TAGS:
             self._open(tag, dict(attrs))
-        elif tag in _UNSHOWN_TAGS or _is_hidden(dict(attrs)):
+        elif tag in _UNSHOWN_TAGS or (attrs and (_is_hidden(dict(attrs)) or self._is_inline_furniture(dict(attrs)))):
             self._hidden_by, self._hidden_tags = tag, Counter([tag])
         elif tag == "a" and "href" in dict(attrs):
             self._link_opened_in = self._current
@@ -159,21 +177,23 @@ class _BlockParser(HTMLParser):
             self._close_implied(*_IMPLIED_ENDS[tag])
         # A heading's id only repeats its text.
         parent, words = self._current, _name_words(attributes | {"id": None} if tag in HEADINGS else attributes)
-        # Layout elements all have the same few tags, so their class is part of the path.
-        step = parent.path, tag, attributes.get("class") if _may_lay_out(tag) else None
-        element = Element(tag, parent, self._paths.setdefault(step, len(self._paths) + 1), len(self.blocks))
-        declares = {tag, attributes.get("role"), attributes.get("itemprop")} & {"article", "main", "articleBody"}
-        element.declared = element if declares else parent.declared
-        is_page_header = (tag == "header" or "header" in words) and not (element.declared or words & _STORY_WORDS)
-        is_surely_furniture = tag in _FURNITURE_TAGS or is_page_header or _is_hidden(attributes)
-        element.is_furniture = is_surely_furniture or bool(words & _FURNITURE_WORDS)
-        is_named_section = tag == "section" and element.declared and element.is_furniture and not is_surely_furniture
+        element = Element(tag, parent, len(self.blocks), name=attributes.get("class") if _may_lay_out(tag) else None)
+        declarations = {tag, attributes.get("role"), attributes.get("itemprop")}
+        element.article = element if declarations & {"article", "articleBody"} else parent.article
+        element.in_main = parent.in_main or "main" in declarations or bool(element.article)
+        element.marking = Marking.HIDDEN if _is_hidden(attributes) else _marking(element, words)
+        is_named_section = tag == "section" and element.in_main and Marking.NONE < element.marking < Marking.DECLARED
         if is_named_section and not _name_words(attributes | {"id": None}) & _FURNITURE_WORDS:
             element.suspect_id = _lower_words(attributes.get("id") or "")
         self._open_tags[tag] += 1
         self.elements.append(element)
         self._current = element
 
+    def _is_inline_furniture(self, attributes: dict[str, str | None]) -> bool:
+        """Running text uses names such as `comment` for its own parts, so there only adverts count."""
+        words, is_in_text = _name_words(attributes | {"id": None}), self._current.tag in PROSE_TAGS
+        return bool(words & (_ADVERT_WORDS if is_in_text else _FURNITURE_WORDS)) and not words & _STORY_WORDS
+
     def _close_implied(self, ended: set[str], barriers: set[str]) -> None:
         if any(self._open_tags[tag] for tag in ended):
             element = self._current
@@ -187,7 +207,8 @@ class _BlockParser(HTMLParser):
         element, self._current = self._current, self._current.parent
         element.stop = len(self.blocks)
         if element.suspect_id and element.stop > element.first:
-            element.is_furniture = not _is_chapter_title(self.blocks[element.first], element.suspect_id)
+            is_chapter = _is_chapter_title(self.blocks[element.first], element.suspect_id)
+            element.marking = Marking.NONE if is_chapter else element.marking
         self._open_tags[element.tag] -= 1
         if element is self._link_opened_in:
             self._link_opened_in = None
@@ -204,6 +225,15 @@ def _may_lay_out(tag: str) -> bool:
     return tag == "td" or tag not in PROSE_TAGS
 
 
+def _marking(element: Element, words: set[str]) -> Marking:
+    is_header = element.tag == "header" or "header" in words
+    if element.tag in _FURNITURE_TAGS or (is_header and not (element.in_main or words & _STORY_WORDS)):
+        return Marking.DECLARED if element.tag in _FURNITURE_TAGS | {"header"} else Marking.NAMED
+    if element.tag == "form" or words & _FURNITURE_WORDS:
+        return Marking.DOUBTFUL if words & _CONTENT_WORDS else Marking.NAMED
+    return Marking.DOUBTFUL if element.tag == "article" and element.parent.article else Marking.NONE
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
 

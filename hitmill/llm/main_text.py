@@ -1,171 +1,60 @@
 """The main text of web pages, selected by tag-path ratios (Wu et al., 2013).
 
 The paragraphs of an article share their path from the root, and carry far more text and punctuation
-than the blocks on any other path. So both are added up per path, fused into one score, smoothed
-along the page and compared with a threshold. The blocks that pass mark out the article, which also
-keeps the headings, lists and tables among them, however short.
+than the blocks on any other path. So both are added up per path, and each ratio is then
 
-Every page is judged alone, so nothing is shuffled.
+1. weighted by what the markup says of the path: an article counts more, a box named like an advert less;
+2. smoothed over the tree of paths, so that headings, lists and tables share in the prose beside them;
+3. fused with the other into one score, which a threshold compares with the page's highest.
+
+A block is content exactly if its path passes. Every page is judged alone, so nothing is shuffled.
 """
 
 import itertools
-import re
-from collections import Counter, defaultdict
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from hitmill.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Element, parse_blocks
+from hitmill.llm.html_blocks import parse_blocks
+from hitmill.llm.tag_paths import TagPaths
 from hitmill.llm.texts import over_texts
 
-# A block is content if its smoothed score is at least this share of the page's highest.
+# A path is content if its score is at least this share of the page's highest.
 THRESHOLD = 0.4
 
-_PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
-
-# The weights of a block's neighbours by distance, and what is left of them if they lie in another container.
-_KERNEL = {1: 0.6, 2: 0.15}
-_ACROSS_CONTAINERS = 0.1
-
-# Paths in the headline's container count so many times, which tells a very short article from a long notice.
-_HEADLINE_FACTOR = 4
+# One character of plain text scores 1. A page on which no path reaches this has nothing but furniture.
+LEAST_SCORE = 0.5
 
-# A block with more link text than this is a menu entry, unless it is a heading or passes on its own.
-_MOST_LINK_SHARE = 0.8
-
-# A headline outside the article's container is taken if at most so many blocks lie between them.
-_HEADLINE_DISTANCE = 3
-
-_GROUPING_TAGS = PROSE_TAGS | {"section", "header", "details", "summary"}
+# The shares of the text ratio and the punctuation ratio in their geometric mean.
+_FUSION = np.array([0.75, 0.25])
 
 
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """A page's article: its blocks in page order, each on one line and with character references decoded.
 
     It is empty for a null page and for one without content. Broken markup is read as far as it goes.
+    Rows are independent: repeated ones each get their text, other columns play no part, and no rows give none.
     """
     return over_texts(lambda pages: [_extract(page, threshold) for page in pages.to_pylist()], pa.string(), html)
 
 
 def _extract(html: str, threshold: float) -> str:
     blocks, elements = parse_blocks(html)
-    eligible = _outside_furniture(blocks, elements)
-    numbers = _contenders(blocks, eligible)
-    if not numbers:
-        return ""
-    contenders = [blocks[number] for number in numbers]
-    scores = _smoothed(_path_scores(contenders), contenders)
-    passing = {*itertools.compress(numbers, scores >= threshold * scores.max())}
-    kept = passing | _companions(blocks, elements, passing, eligible)
-    return "\n".join(blocks[number].text for number in sorted(kept | _headline(blocks, kept, eligible)))
-
-
-def _outside_furniture(blocks: Sequence[Block], elements: Sequence[Element]) -> list[int]:
-    """The blocks outside menus, notices and the like.
-
-    An element is no furniture, whatever its name, if it wraps the main element, or most of the text
-    along with a headline.
-    """
-    sizes = [0, *itertools.accumulate(len(block.text) for block in blocks)]
-    headlines = [0, *itertools.accumulate(block.element.tag == "h1" for block in blocks)]
-    main = next((element for element in elements if element.tag == "main" and element.stop > element.first), None)
-    depth_changes = np.zeros(len(blocks) + 1, int)
-    for element in elements:
-        if element.is_furniture:
-            first, stop = element.first, element.stop
-            has_story = headlines[stop] > headlines[first] and 2 * (sizes[stop] - sizes[first]) > sizes[-1]
-            has_main = main and first <= main.first and main.stop <= stop and element.declared in (None, main)
-            if element.tag in ("header", "nav") or not (has_story or has_main):
-                depth_changes[first] += 1
-                depth_changes[stop] -= 1
-    return np.flatnonzero(depth_changes[:-1].cumsum() == 0).tolist()
-
-
-def _contenders(blocks: Sequence[Block], eligible: Sequence[int]) -> list[int]:
-    """The blocks that compete: those with text of their own, within the declared articles if the page has any."""
-    written = [number for number in eligible if blocks[number].link_share < 1]
-    declared = [number for number in written if blocks[number].element.declared]
-    in_articles = [number for number in declared if blocks[number].element.declared.tag == "article"]
-
-    def leads(numbers: list[int]) -> bool:
-        has_headline = any(blocks[number].element.tag == "h1" for number in numbers)
-        return has_headline or 4 * sum(len(blocks[n].text) for n in numbers) > sum(len(blocks[n].text) for n in written)
-
-    return next(filter(leads, (in_articles, declared)), written)
-
-
-def _path_scores(blocks: Sequence[Block]) -> np.ndarray:
-    """For each block, the fused score of its path.
-
-    Text and punctuation are each taken per block and per container. An article has its paragraphs
-    in one container, while comments and teasers each have their own.
-    """
-    by_path = defaultdict(list)
-    for block in blocks:
-        by_path[block.element.path].append(block)
-    headed = next((_container(block.element) for block in reversed(blocks) if block.element.tag == "h1"), None)
-
-    def fused(alike: list[Block]) -> float:
-        length = sum(len(block.text) * (1 - block.link_share) for block in alike)
-        marks = sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share) for block in alike)
-        containers = {_container(block.element) for block in alike}
-        length_ratio, mark_ratio = (total / (len(alike) * len(containers) ** 3) ** 0.25 for total in (length, marks))
-        is_headed = headed and any(headed.first <= block.element.first < headed.stop for block in alike)
-        return length_ratio**0.75 * (1 + mark_ratio) ** 0.25 * (_HEADLINE_FACTOR if is_headed else 1)
-
-    scores = {path: fused(alike) for path, alike in by_path.items()}
-    return np.array([scores[block.element.path] for block in blocks])
-
-
-def _smoothed(scores: np.ndarray, blocks: Sequence[Block]) -> np.ndarray:
-    containers = np.array([_container(block.element) for block in blocks])
-    totals, weights = scores.copy(), np.ones(len(scores))
-    for distance, weight in _KERNEL.items():
-        earlier, later = slice(None, -distance), slice(distance, None)
-        closeness = weight * np.where(containers[earlier] == containers[later], 1, _ACROSS_CONTAINERS)
-        for own, other in ((earlier, later), (later, earlier)):
-            totals[own] += closeness * scores[other]
-            weights[own] += closeness
-    return totals / weights
-
-
-def _container(element: Element) -> Element:
-    """The layout element that holds a block among its siblings."""
-    is_paragraph = element.tag in PROSE_TAGS or (element.stop - element.first == 1 and element.declared is not element)
-    return element.parent.layout if is_paragraph and element.parent else element
-
-
-def _companions(
-    blocks: Sequence[Block], elements: Sequence[Element], passing: set[int], eligible: Sequence[int]
-) -> set[int]:
-    """The other running text in the containers and declared articles of the blocks that passed.
-
-    Boxes that repeat after the last of those are left out: that is the shape of comments and teasers.
-    """
-    roots = {_container(blocks[number].element) for number in passing}
-    roots |= {root.declared for root in roots if root.declared and root.declared.tag == "article"}
-    inside, direct = set(roots), set(roots)
-    last = max(passing)
-    trailing = Counter(element.path for element in elements if element.first > last and element.tag not in PROSE_TAGS)
-    for element in elements:
-        if element.parent in direct and element.tag in _GROUPING_TAGS:
-            direct.add(element)
-        if element.parent in inside and element.declared in roots and trailing[element.path] < 2:
-            inside.add(element)
-
-    def belongs(block: Block) -> bool:
-        element = block.element
-        is_running_text = element in direct or (element in inside and element.tag in PROSE_TAGS)
-        return is_running_text and (block.link_share <= _MOST_LINK_SHARE or element.tag in HEADINGS)
-
-    return {number for number in eligible if belongs(blocks[number])}
-
-
-def _headline(blocks: Sequence[Block], kept: set[int], eligible: Sequence[int]) -> set[int]:
-    """The headline just before an article that has none."""
-    if any(blocks[number].element.tag == "h1" for number in kept):
-        return set()
-    before = eligible[: eligible.index(min(kept))][-_HEADLINE_DISTANCE - 1 :]
-    return {*[number for number in before if blocks[number].element.tag == "h1"][-1:]}
+    paths = TagPaths(blocks, elements)
+    scores = _path_scores(paths)
+    is_content = scores >= max(threshold * scores.max(), LEAST_SCORE)
+    return "\n".join(block.text for block in itertools.compress(blocks, is_content[paths.of_blocks]))
+
+
+def _path_scores(paths: TagPaths) -> np.ndarray:
+    weighted = paths.ratios * paths.weights[:, None]
+    smoothed = np.array([_smoothed(ratios, paths) for ratios in weighted.T.tolist()])
+    return (smoothed.T**_FUSION).prod(axis=1)
+
+
+def _smoothed(ratios: list[float], paths: TagPaths) -> list[float]:
+    """Give each path the highest ratio of any, less what is lost at the steps of the way from there."""
+    for source, target, share in paths.steps:
+        ratios[target] = max(ratios[target], share * ratios[source])
+    return ratios

@@ -1,13 +1,17 @@
 """Main text from pages of many layouts, all made up for the tests."""
 
 import html
+import random
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from hitmill.llm import main_text as extraction
 from hitmill.llm import queries
 from hitmill.llm.main_text import main_text
-from tests.llm.support import applied, sentences
+from tests.llm.support import applied, documents, sentences, with_clashing_columns
 from tests.support import stored_rows
 
 A, B, C = (sentences(seed, 45) for seed in range(3))
@@ -34,6 +38,15 @@ LAYOUTS = {
     f'<div class="b">{STORY}</div><div class="x">{ASIDE}</div></div>',
     "adverts within": f'<article><h1>Title</h1><div class="ad-slot"><p>{ASIDE}</div><div class="x">{STORY}</div>{MENU}'
     f'<form><label>Name</label><p>{ASIDE}</form><p hidden>{A}</p><div style="display: none">{B}</div></article>',
+    **{
+        f"a body named {name}": f'<article><h1>Title</h1><div class="{name}">{STORY}</div></article><div>{ASIDE}</div>'
+        for name in ("article-body ad-free", "entry-content share-enabled", "text-widget", "js-share-target")
+    },
+    "comments as articles": f"<article><h1>Title</h1>{STORY}{f'<article><p>{ASIDE}</p></article>' * 3}</article>",
+    "comments beside the article": f"<article><h1>Title</h1>{STORY}</article>{f'<article><p>{A}</article>' * 5}",
+    "signed comments within": f"<article><h1>Title</h1>{STORY}</p>{COMMENTS}</article>",
+    "inline adverts": f'<article><h1>Title</h1><span class="share">Share</span>{STORY}<span class="advert">Buy!</span>',
+    "a story outside the article": f'<article><h1>Title</h1></article><div class="b">{STORY}</div><div>{ASIDE}</div>',
 }
 
 FRAGMENTS = {
@@ -84,6 +97,55 @@ def test_a_chapter_stays_although_the_id_made_from_its_title_sounds_like_furnitu
     assert found == ["\n".join(["Title", A, *[title, B] * kept]) for (_, title), kept in stays.items()]
 
 
+def test_short_closing_steps_lone_links_and_lesser_titles_stay(spark):
+    steps = "".join(f'<div class="step"><h3>Step {n}</h3><p>Stir.</p></div>' for n in (1, 2))
+    pages = {
+        f"<article><h1>Title</h1>{STORY}{steps}</article>": ["Step 1", "Stir.", "Step 2", "Stir."],
+        f'<article><h1>Title</h1>{STORY}<p><a href="/">The full report</a></article>': ["The full report"],
+        f'<article class="post comments-open"><h2>Title</h2>{STORY}</article><div>{ASIDE}</div>': [],
+    }
+    found = applied(spark, main_text, [*pages])
+    assert [text.split("\n") for text in found] == [["Title", *STORY_LINES, *more] for more in pages.values()]
+
+
+def test_on_nameless_boxes_the_plain_ratios_decide(spark):
+    generator = random.Random(0)
+
+    def box():
+        texts = [sentences(generator.random(), 9 * generator.randint(1, 6)) for _ in range(generator.randint(2, 4))]
+        unpunctuated = [re.sub("[.,]", "", text) for text in texts]
+        return generator.choice("abcd"), generator.choice([texts, unpunctuated])
+
+    def plain(boxes):
+        by_name = defaultdict(list)
+        for name, paragraphs in boxes:
+            by_name[name].append(paragraphs)
+        scores = {}
+        for name, alike in by_name.items():
+            text, spread = "".join(map("".join, alike)), (sum(map(len, alike)) * len(alike) ** 3) ** 0.25
+            scores[name] = (len(text) / spread) ** 0.75 * (1 + len(re.findall("[.,]", text)) / spread) ** 0.25
+        return [text for name, texts in boxes if scores[name] >= 0.4 * max(scores.values()) for text in texts]
+
+    pages = [[box() for _ in range(6)] for _ in range(300)]
+    written = ["".join(f'<div class="{name}"><p>{"<p>".join(texts)}</div>' for name, texts in page) for page in pages]
+    assert [text.split("\n") for text in applied(spark, main_text, written)] == [*map(plain, pages)]
+    assert sum(len(plain(page)) < sum(len(texts) for _, texts in page) for page in pages) > 30
+
+
+def test_without_the_scores_no_markup_finds_the_articles(monkeypatch, sample_dir):
+    pages = [row["html"] for row in stored_rows(sample_dir(0.01), "pages")]
+    scored = [extraction._extract(page, extraction.THRESHOLD) for page in pages]
+    generator = np.random.default_rng(0)
+    monkeypatch.setattr(extraction, "_path_scores", lambda paths: 100 * generator.random(len(paths.ratios)))
+    guessed = [extraction._extract(page, extraction.THRESHOLD) for page in pages]
+    assert np.mean(np.equal(scored, guessed)) < 0.2
+
+
+def test_repeated_rows_each_get_their_text_beside_clashing_columns(spark):
+    pages = with_clashing_columns(documents(spark, [(1, "<p>One.", "x")] * 2, "page_id int, html string, text string"))
+    assert pages.select("text", main_text("html")).collect() == [("x", "One.")] * 2
+
+
 def test_the_threshold_decides_which_paths_are_content(spark):
     (lenient,) = applied(spark, lambda page: main_text(page, threshold=0.05), [LAYOUTS["nameless boxes"]])
     assert sentences(10, 27) in lenient
