@@ -3,7 +3,8 @@
 A word's Levenshtein automaton is intersected with the trie of all terms. A state of that product
 is the set of trie nodes that the word's first letters can reach, each with its fewest edits. States
 are built when first needed and shared by all words, so a word soon costs one lookup per letter,
-whatever the size of the lexicon.
+whatever the size of the lexicon. Swapping two neighbours is one edit: between its two letters, the node
+that the swap leads to is held under its negated number.
 """
 
 from collections.abc import Sequence
@@ -36,7 +37,7 @@ class Term(NamedTuple):
 
     @property
     def allowed_edits(self) -> int:
-        """How many letters after the first may be inserted, dropped or replaced."""
+        """How many letters may be inserted, dropped, replaced or swapped with a neighbour."""
         return sum(len(self.spelling) >= length for length in _EDITS_FROM_LENGTHS)
 
 
@@ -47,7 +48,9 @@ class FuzzyLexicon:
         self._terms = terms
         self._children: list[dict[str, int]] = [{}]
         # The most edits that a term at or below a node allows, and the terms that end at it.
-        self._budgets, self._endings = [0], {}
+        self._budgets, self._endings = [max((term.allowed_edits for term in terms), default=0)], {}
+        # For each node, its last two letters.
+        self._tails = [""]
         for number, term in enumerate(terms):
             self._endings.setdefault(self._insert(term), []).append(number)
         letters = {letter for children in self._children for letter in children}
@@ -84,6 +87,7 @@ class FuzzyLexicon:
                 self._children[node][letter] = len(self._children)
                 self._children.append({})
                 self._budgets.append(0)
+                self._tails.append(self._tails[node][-1:] + letter)
             node = self._children[node][letter]
             self._budgets[node] = max(self._budgets[node], term.allowed_edits)
         return node
@@ -94,7 +98,7 @@ class FuzzyLexicon:
         # For each state, the edits and the term of a word that ends there.
         self._verdicts = np.full((2, 2), _UNKNOWN, np.int32)
         self._number({}, None)
-        self._number({0: 0}, None)
+        self._number(self._with_drops([(0, 0)]), None)
 
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         reached = self._moves[states, symbols]
@@ -108,19 +112,26 @@ class FuzzyLexicon:
 
     def _read(self, nodes: dict[int, int], character: str) -> dict[int, int]:
         """The nodes that are reached from these by one more character, with their fewest edits."""
-        readings, reached = character + LOOK_ALIKES.get(character, ""), {}
-        offers = [(node, edits + 1) for node, edits in nodes.items()]
+        readings, offers = character + LOOK_ALIKES.get(character, ""), []
         for node, edits in nodes.items():
+            if node < 0:
+                offers += [(-node, edits)] if self._tails[-node][0] in readings else []
+                continue
+            offers.append((node, edits + 1))
             for letter, child in self._children[node].items():
-                if letter in readings or (character == MASK and node):
-                    offers.append((child, edits))
-                elif node:
-                    offers.append((child, edits + 1))
+                offers.append((child, edits + (letter not in readings and character != MASK)))
+                swapped = filter(None, map(self._children[child].get, readings))
+                offers += ((-grandchild, edits + 1) for grandchild in swapped)
+        return self._with_drops(offers)
+
+    def _with_drops(self, offers: list[tuple[int, int]]) -> dict[int, int]:
+        """The offered nodes whose edits are allowed, and those that leaving out letters of a term leads on to."""
+        reached = {}
         while offers:
             node, edits = offers.pop()
-            if edits <= self._budgets[node] and edits < reached.get(node, edits + 1):
+            if edits <= self._budgets[abs(node)] and edits < reached.get(node, edits + 1):
                 reached[node] = edits
-                offers += ((child, edits + 1) for child in self._children[node].values())
+                offers += ((child, edits + 1) for child in self._children[node].values()) if node >= 0 else ()
         return reached
 
     def _number(self, nodes: dict[int, int], stem: int | None) -> int:

@@ -24,6 +24,26 @@ _QUOTATION = re.compile(
 _SENTENCE_END = re.compile(r"[.!?]\s")
 _WORD = re.compile(r"\w+")
 
+# The openings of phrases that call someone a name, the words that may come next, and what may follow the name.
+_NAME_CALLING = (
+    "you are|you're|you’re|youre|u r|you|what|such|shut up|get lost|go away|"
+    "du bist|du|so ein|tu es|vous êtes|espèce de|espèce d|eres|pedazo de"
+)
+_INTENSIFIERS = (
+    "a|an|so|such|really|just|little|big|complete|completely|total|totally|absolute|utter|utterly|"
+    "fucking|damn|bloody|dumb|stupid|pathetic|ein|eine|un|une|una|tan"
+)
+_CLAUSE_STARTS = "and|but|who|if|und|et|y"
+
+_OPENING_CHARACTERS = 60
+_OPENING = re.compile(rf"\b(?:{_NAME_CALLING})(?:[ ,]+(?:{_INTENSIFIERS}))*[ ,'’]+\Z")
+_CLOSING = re.compile(rf" *(?:[^\w -]|\Z|(?:{_CLAUSE_STARTS})\b)")
+
+
+def is_name_calling(text: str, start: int, end: int) -> bool:
+    """Whether the word at a place in a lower-case text ends a phrase such as "you are a ..." or "what a ..."."""
+    return bool(_CLOSING.match(text, end) and _OPENING.search(text, max(start - _OPENING_CHARACTERS, 0), start))
+
 
 def abuse_probability(text: str, line_start: int, start: int, end: int) -> float:
     """The chance that the term at a place in a lower-case text is abuse. It is under one half for a mention.

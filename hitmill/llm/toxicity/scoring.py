@@ -1,5 +1,6 @@
 """Scoring texts with a lexicon. Each text is judged alone, in one pass and without a shuffle."""
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from hitmill.llm.arrays import rows_as_lists
 from hitmill.llm.texts import Characters, Words, over_texts
 from hitmill.llm.toxicity.automaton import LOOK_ALIKES, MASK, FuzzyLexicon, Term
-from hitmill.llm.toxicity.context import abuse_probability
+from hitmill.llm.toxicity.context import abuse_probability, is_name_calling
 
 THRESHOLD = 0.5
 
@@ -39,11 +40,35 @@ class Hit(NamedTuple):
 
 
 _HIT = pa.struct(zip(Hit._fields, ["string", "string", "int64", "int64", "int32", "float64", "float64"], strict=True))
+_MATCH = pa.struct({"word": pa.string(), "edits": pa.int32(), "is_hit": pa.bool_()})
+_READINGS = pa.struct({"n_words": pa.int64(), "matches": pa.list_(_MATCH)})
+
+# A term that is spelled right supports misspellings up to so many words away.
+_SUPPORT_WORDS = 3
+
+_REPEATED_LETTER = re.compile(r"(.)\1+")
+
+
+class _Match(NamedTuple):
+    """A word of a chunk that looks like a term."""
+
+    row: int
+    word: str
+    term: Term
+    start: int
+    end: int
+    edits: int
+    is_hit: bool
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms with weights from 0 to 1, and the `harmless` words that only look or begin like them."""
+    """Terms with weights from 0 to 1, and the `harmless` words that only look or begin like them.
+
+    One edit leads from a term to many ordinary words. So a misspelling is a hit only where its window
+    supports abuse: in a phrase that calls someone a name, or next to a term that is spelled right.
+    A term whose letters are merely drawn out needs no support.
+    """
 
     weights: Mapping[Term, float] = field(default_factory=COMMON_INSULTS.copy)
     harmless: frozenset[str] = frozenset()
@@ -53,6 +78,10 @@ class Lexicon:
         finder = _Finder(self)
         return over_texts(lambda texts: [hits for hits, _ in finder.hits(texts)], pa.list_(_HIT), text)
 
+    def readings(self, text: Column | str) -> Column:
+        """A text's `n_words`, and as `matches` each `word` like a term, with its `edits` and whether it `is_hit`."""
+        return over_texts(_Finder(self).readings, _READINGS, text)
+
     def evidence(self, text: Column | str) -> Column:
         """The array that a model's coefficients are applied to."""
         finder = _Finder(self)
@@ -93,17 +122,40 @@ class _Finder:
         characters = Characters.of(pc.utf8_lower(texts))
         words = _words(characters)
         found = [[] for _ in range(len(texts))]
-        matching, terms, edits = self._automaton.match(words.letters, words.lengths)
-        rows = words.bounds.searchsorted(matching, side="right") - 1
-        starts, ends = words.starts[matching], words.ends[matching]
-        places = np.stack([rows, characters.bounds[rows], characters.line_starts(starts), starts, ends, terms, edits])
-        for row, origin, line_start, start, end, number, distance in places.T.tolist():
-            word, term = characters.string[start:end], self._terms[number]
-            if word not in self._lexicon.harmless and not word.isdigit():
-                judged = self._lexicon.weights[term], abuse_probability(characters.string, line_start, start, end)
-                found[row].append(Hit(word, term.spelling, start - origin, end - origin, distance, *judged))
+        matches = [match for match in self._matches(characters, words) if match.is_hit]
+        line_starts = characters.line_starts(np.array([match.start for match in matches], int)).tolist()
+        for (row, word, term, start, end, edits, _), line_start in zip(matches, line_starts, strict=True):
+            origin = characters.bounds[row]
+            judged = self._lexicon.weights[term], abuse_probability(characters.string, line_start, start, end)
+            found[row].append(Hit(word, term.spelling, start - origin, end - origin, edits, *judged))
         return zip(found, words.counts.tolist(), strict=True)
 
+    def readings(self, texts: pa.Array) -> list[tuple[int, list]]:
+        characters = Characters.of(pc.utf8_lower(texts))
+        words = _words(characters)
+        found = [(count, []) for count in words.counts.tolist()]
+        for match in self._matches(characters, words):
+            found[match.row][1].append((match.word, match.edits, match.is_hit))
+        return found
+
+    def _matches(self, characters: Characters, words: Words) -> Iterator[_Match]:
+        """All words that the automaton accepts, but for harmless ones and numbers."""
+        numbers, terms, edits = self._automaton.match(words.letters, words.lengths)
+        rows = words.bounds.searchsorted(numbers, side="right") - 1
+        places = np.stack([rows, numbers, words.starts[numbers], words.ends[numbers], terms, edits]).T.tolist()
+        suspects = {}
+        for row, number, start, end, term, distance in places:
+            word = characters.string[start:end]
+            if word not in self._lexicon.harmless and not word.isdigit():
+                suspects[number] = _Match(row, word, self._terms[term], start, end, distance, is_hit=distance == 0)
+        for number, match in suspects.items():
+            near = filter(None, map(suspects.get, range(number - _SUPPORT_WORDS, number + _SUPPORT_WORDS + 1)))
+            yield match._replace(
+                is_hit=any(other.is_hit and other.row == match.row for other in near)
+                or is_name_calling(characters.string, match.start, match.end)
+                or _is_drawn_out(match.word, match.term.spelling)
+            )
+
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """One row per text, in the order of the coefficients."""
         amounts, word_counts = np.zeros((len(texts), 3)), np.ones((len(texts), 1))
@@ -125,3 +177,10 @@ def _words(characters: Characters) -> Words:
     is_initial = (ends - starts == 1) & np.isin(characters.points[starts], [ord("@"), ord("$")])
     plain[signs] = np.repeat(plain[ends] & (plain[starts - 1] | is_initial), ends - starts)
     return characters.stretches(plain)
+
+
+def _is_drawn_out(word: str, spelling: str) -> bool:
+    """Whether a word only repeats letters of a term. One more "e" or "o" makes too many ordinary words."""
+    if len(word) <= len(spelling) or _REPEATED_LETTER.sub(r"\1", word) != _REPEATED_LETTER.sub(r"\1", spelling):
+        return False
+    return spelling not in (word.replace("ee", "e", 1), word.replace("oo", "o", 1))

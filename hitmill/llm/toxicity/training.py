@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -17,7 +17,6 @@ from hitmill.llm.toxicity.scoring import COMMON_INSULTS, UNTRAINED_COEFFICIENTS,
 from hitmill.operators.skew import broadcast_if_few
 from hitmill.storage.scratch import materialize, scratch_scope
 
-_TERM_LENGTHS = range(3, 33)
 _STEM_LENGTHS = range(4, 9)
 
 # Before any evidence, one word in so many is abusive, and so many of the texts that use it are toxic.
@@ -28,6 +27,9 @@ _TOXIC_SHARE_OF_TERMS = 0.97
 # in this share of its uses, unless it has ample.
 _OWN_CONTEXTS, _AMPLE_CONTEXTS = 0.6, 24
 
+# A word is in ordinary use if it is more than one in so many words of the corpus, and is so often used innocently.
+_WORDS_PER_RARE_WORD, _LEAST_ORDINARY_USES = 1_000_000, 3
+
 # One sampled document in so many is kept from the lexicon that the coefficients are fitted with.
 _TUNING_SHARE = 4
 
@@ -37,11 +39,10 @@ _SHRINKAGE = 0.5
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """Bounds on what is learned from and what is learned. Scoring always covers every text in full."""
+    """What is learned from. Word frequencies and scoring always cover every text in full."""
 
     # At most so many labelled documents, chosen by a hash of their ids, are learned from.
     sample_size: int = 50_000
-    most_harmless_words: int = 100_000
     known_terms: Mapping[Term, float] = field(default_factory=COMMON_INSULTS.copy)
 
 
@@ -54,10 +55,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     with scratch_scope(docs.sparkSession):
         sample = _sample(docs, labels, training.sample_size)
         counts = _word_counts(sample)
-        trial = _draw_lexicon(counts.where(~F.col("tuning")), training)
+        trial, final = (_draw_lexicon(rows, training) for rows in (counts.where(~F.col("tuning")), counts))
+        ordinary = _ordinary_words(docs, final)
+        trial, final = (replace(lexicon, harmless=lexicon.harmless | ordinary) for lexicon in (trial, final))
         tuning = sample.where("tuning").select(trial.evidence("text").alias("evidence"), "label").toArrow()
         evidence = lists_as_rows(tuning["evidence"].combine_chunks(), len(UNTRAINED_COEFFICIENTS))
-        return ToxicityModel(_draw_lexicon(counts, training), _fit_coefficients(evidence, tuning["label"].to_numpy()))
+        return ToxicityModel(final, _fit_coefficients(evidence, tuning["label"].to_numpy()))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -85,7 +88,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     uses = worded.select("tuning", "label", F.explode(F.array_distinct("words")).alias("word"))
     contexts = worded.where(F.col("label") > 0).select("tuning", F.inline(F.transform("words", in_context)))
     both = uses.unionByName(contexts, allowMissingColumns=True)
-    counts = both.where(F.length("word").between(_TERM_LENGTHS[0], _TERM_LENGTHS[-1])).groupBy("word", "tuning").agg(
+    counts = both.groupBy("word", "tuning").agg(
         F.sum("label").alias("toxic"), F.count("label").alias("uses"), F.bit_or("context").alias("contexts")
     )
     return materialize(counts.fillna(0), "word-labels")
@@ -96,11 +99,22 @@ def _draw_lexicon(counts: DataFrame, training: ToxicityTraining) -> Lexicon:
     clean = counts.groupBy("word").agg(F.sum(F.col("uses") - 2 * F.col("toxic")).alias("lead")).where("lead > 0")
     # An ordinary word may look like a misspelled term, or merely begin like an abusive stem.
     is_term = F.col("word").isin([term.spelling for term in weights if not term.is_stem])
-    misread = clean.where(~is_term & (F.size(Lexicon(weights).hits("word")) > 0))
-    harmless = misread.orderBy(F.desc("lead"), "word").limit(training.most_harmless_words)
+    harmless = clean.where(~is_term & (F.size(Lexicon(weights).readings("word")["matches"]) > 0))
     return Lexicon(weights, frozenset(row.word for row in harmless.collect()))
 
 
+def _ordinary_words(docs: DataFrame, lexicon: Lexicon) -> frozenset[str]:
+    """The look-alikes of terms that the whole corpus uses too often, and too innocently, to be misspellings.
+
+    Each has a least share of all words, which bounds their number however large the corpus is.
+    """
+    readings = materialize(docs.select(lexicon.readings("text").alias("read")).select("read.*"), "readings")
+    least_uses = F.greatest(readings.agg(F.sum("n_words")).scalar() / _WORDS_PER_RARE_WORD, F.lit(_LEAST_ORDINARY_USES))
+    uses = readings.select(F.inline("matches")).where("edits > 0").groupBy("word")
+    uses = uses.agg(F.count_if(~F.col("is_hit")).alias("innocent"), F.count_if("is_hit").alias("abusive"))
+    return frozenset(row.word for row in uses.where(F.col("innocent") >= F.greatest(least_uses, "abusive")).collect())
+
+
 def _likely_terms(counts: DataFrame) -> list[Row]:
     """All words and stems that are more likely abusive than ordinary, the surest first. The sample bounds them."""
     word, toxic, uses = F.col("word"), F.col("toxic"), F.col("uses")

@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import math
 import random
 import string
 
@@ -11,24 +12,43 @@ from pyspark.sql import functions as F
 
 from hitmill.llm import queries
 from hitmill.llm.labels import is_held_out
+from hitmill.llm.tables import read_table
 from hitmill.llm.toxicity import Lexicon, Term, ToxicityModel, automaton, drop_toxic, fit_toxicity
 from tests.llm.support import applied, documents, odd_documents, prose
 
 LABELS = "doc_id bigint, toxic int"
 
+# Every one of these has a word within one edit of an insult.
+LOOK_ALIKES = {
+    "The batch job uses lower memory.": False,
+    "The laser cuts the birch plank.": False,
+    "Her lover explained the idiom.": False,
+    "A Mormon church stands there.": False,
+    "You can lower the pitch if you come closer.": False,
+    "You are closer to the ditch than the witch is.": False,
+    "What a laser does to boron is known, and the knot got looser.": False,
+    "You are an idoit.": True,
+    "You are so stpuid.": True,
+    "You are an ediot.": True,
+    "Get lost, you pathetic lsoer!": True,
+    "What an utter imbicile": True,
+    "Nobody likes that bastarrd from next door": True,
+}
+
 
 @functools.cache
 def distance(a, b):
     if not a or not b:
         return len(a + b)
-    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    swapped = [distance(a[2:], b[2:]) + 1] if len(a) > 1 and a[1::-1] == b[:2] else []
+    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]), *swapped)
 
 
 def nearest(word, terms):
     def edits(term):
-        return 0 if term.is_stem and word.startswith(term.spelling) else distance(word[1:], term.spelling[1:])
+        return 0 if term.is_stem and word.startswith(term.spelling) else distance(word, term.spelling)
 
-    near = [(edits(term), number) for number, term in enumerate(terms) if word[0] == term.spelling[0]]
+    near = [(edits(term), number) for number, term in enumerate(terms)]
     return min(((count, number) for count, number in near if count <= terms[number].allowed_edits), default=None)
 
 
@@ -116,6 +136,40 @@ def test_every_term_of_a_large_abusive_vocabulary_is_learned(spark):
     assert sum(hit.edits == 0 for hits in found for hit in hits) == len(insults)
 
 
+def test_a_misspelling_counts_only_where_its_window_supports_abuse(spark, sample_dir):
+    trained = fit_toxicity(*(read_table(spark, sample_dir(0.01), name) for name in ("documents", "labels")))
+    for model in (ToxicityModel(), trained):
+        scores = applied(spark, model.score, [*LOOK_ALIKES])
+        assert {text: score >= 0.5 for text, score in zip(LOOK_ALIKES, scores, strict=True)} == LOOK_ALIKES
+
+
+def test_a_word_that_unlabelled_texts_use_innocently_is_no_misspelling(spark):
+    docs = documents(spark, [f"The Mormon choir sang {n} songs. You idoit!" for n in range(3)] + ["An idoit sang."])
+    lexicon = fit_toxicity(docs, documents(spark, [], LABELS)).lexicon
+    assert [*map(len, applied(spark, lexicon.hits, ["You are a Mormon.", "You are an idoit."]))] == [0, 1]
+
+
+def test_terms_of_any_length_are_learned(spark):
+    insults = ["qx", "z" + "qy" * 20]
+    texts = [" ".join([*prose(n, 30), insults[n % 2] if n % 5 == 0 else "", *prose(1000 + n, 5)]) for n in range(400)]
+    labels = documents(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    assert fit_toxicity(documents(spark, texts), labels).lexicon.weights.keys() >= {*map(Term, insults)}
+
+
+def test_scores_follow_from_counting_the_terms_by_hand(spark):
+    generator, unmarked = random.Random(0), 0.9 / (1 + math.exp(-2))
+
+    def score(words):
+        exact = [place for place, word in enumerate(words) if word == "moron"]
+        misspelled = [at for at, word in enumerate(words) if word == "idoit" and any(abs(at - n) <= 3 for n in exact)]
+        sure, all_found = (unmarked * count for count in (len(exact), len(exact) + len(misspelled)))
+        odds = -3 + 2.5 * math.log1p(all_found) + math.log1p(sure) + math.log1p(100 * all_found / len(words))
+        return 1 / (1 + math.exp(-odds))
+
+    texts = [generator.choices(["moron", "idoit", "tree"], [1, 2, 20], k=1 + n) for n in range(100)]
+    assert applied(spark, ToxicityModel().score, [*map(" ".join, texts)]) == pytest.approx([*map(score, texts)])
+
+
 def test_held_out_accuracy_on_a_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir(0.1)}/labels.parquet")
     rows = queries.document_toxicity(spark, sample_dir(0.1)).where("held_out").join(labels, "doc_id").collect()
