@@ -5,7 +5,6 @@ there. A bounded number of seats are `held` in memory, and all others stream pas
 """
 
 import itertools
-import operator
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -15,9 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.llm.arrays import contained
+from hitmill.llm.near_duplicates.contraction import least_connected
+from hitmill.llm.near_duplicates.tiles import Tile
 
 _LINKS_PER_BATCH = 10_000
 
+# The visitors of a tile are measured in groups that take about so many array cells.
+_CELLS_PER_STEP = 1 << 20
+
 
 class _Seat(NamedTuple):
     block: int
@@ -25,7 +29,7 @@ class _Seat(NamedTuple):
     # Texts of one component are known to be connected and are not compared.
     component: int
     held: bool
-    # The nodes to compare with if they are held; None for all that are.
+    # The nodes to compare with if they are held. In a tile it is None: every seat meets all that are held.
     partners: list[int] | None
     shingles: np.ndarray
 
@@ -52,8 +56,9 @@ def confirm(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links `a`, `b` between components: enough of the true ones to connect all that the true ones connect."""
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = itertools.groupby(_seats(batches), operator.attrgetter("block"))
-        links = itertools.chain.from_iterable(_links(block, percent) for _, block in blocks)
+        blocks = itertools.groupby(_seats(batches), lambda seat: (seat.block, seat.partners is None))
+        found = ((_tile_links if is_tile else _pair_links)(block, percent) for (_, is_tile), block in blocks)
+        links = itertools.chain.from_iterable(found)
         while some := [*itertools.islice(links, _LINKS_PER_BATCH)]:
             yield pa.record_batch([*np.array(some).T], names=["a", "b"])
 
@@ -68,7 +73,34 @@ def _seats(batches: Iterable[pa.RecordBatch]) -> Iterator[_Seat]:
         yield from map(_Seat, *(column.to_pylist() for column in columns), shingles)
 
 
-def _links(block: Iterable[_Seat], percent: int) -> Iterator[tuple[int, int]]:
+def _tile_links(block: Iterator[_Seat], percent: int) -> Iterator[tuple[int, int]]:
+    held, first_visitor = [], []
+    for seat in block:
+        (held if seat.held else first_visitor).append(seat)
+        if first_visitor:
+            break
+    if not held:
+        return
+    tile, components = Tile([seat.shingles for seat in held]), np.array([seat.component for seat in held])
+    for group in _groups(itertools.chain(held, first_visitor, block), tile):
+        visitors, hosts = tile.resembling([seat.shingles for seat in group], percent)
+        named, ranks = np.unique(np.append([seat.component for seat in group], components), return_inverse=True)
+        roots = named[least_connected(np.stack([ranks[visitors], ranks[len(group) + hosts]]), len(named))]
+        yield from zip(named[named != roots], roots[named != roots], strict=True)
+
+
+def _groups(seats: Iterable[_Seat], tile: Tile) -> Iterator[list[_Seat]]:
+    group, cells = [], 0
+    for seat in seats:
+        if cells >= _CELLS_PER_STEP:
+            yield group
+            group, cells = [], 0
+        group.append(seat)
+        cells += tile.cells(len(seat.shingles))
+    yield group
+
+
+def _pair_links(block: Iterable[_Seat], percent: int) -> Iterator[tuple[int, int]]:
     held, merged_into = {}, {}
 
     def root(component: int) -> int:
@@ -77,7 +109,7 @@ def _links(block: Iterable[_Seat], percent: int) -> Iterator[tuple[int, int]]:
         return component
 
     for seat in block:
-        others = held.values() if seat.partners is None else [held[node] for node in seat.partners if node in held]
+        others = [held[node] for node in seat.partners if node in held]
         own = root(seat.component)
         for other in others:
             if (theirs := root(other.component)) != own and _resemble(seat.shingles, other.shingles, percent):

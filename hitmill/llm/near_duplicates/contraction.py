@@ -48,10 +48,10 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Roots are chosen in a scrambled order, which shortens a chain quickly however its nodes are numbered.
         _, firsts, ranks = np.unique(mix(ends), return_index=True, return_inverse=True)
         nodes = ends[firsts]
-        yield pa.record_batch({"node": nodes, "root": nodes[_least_connected(ranks.reshape(2, -1), len(nodes))]})
+        yield pa.record_batch({"node": nodes, "root": nodes[least_connected(ranks.reshape(2, -1), len(nodes))]})
 
 
-def _least_connected(links: np.ndarray, count: int) -> np.ndarray:
+def least_connected(links: np.ndarray, count: int) -> np.ndarray:
     """For each of the nodes 0 to `count` - 1, the least node connected to it."""
     least = np.arange(count)
     while links.size:

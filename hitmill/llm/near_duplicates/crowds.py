@@ -13,9 +13,13 @@ from hitmill.functions.values import quotient
 from hitmill.operators.skew import SkewedTable, join_lookup
 from hitmill.storage.scratch import materialize
 
-# A tile holds about so many texts in memory, while about so many others stream past.
-_HELD_PER_TILE = 128
+# A tile holds up to about so many texts, and so many shingles, in memory.
+_HELD_PER_TILE = 1024
+_SHINGLES_PER_TILE = 1 << 19
+
+# About so many others stream past, or so many for each held text, which is not worth sending for fewer.
 _VISITORS_PER_TILE = 512
+_VISITORS_PER_HELD = 4
 
 # An early shingle can lead to a comparison of whole sets, so even a few hundred holders are split.
 _ROW_COST = 20
@@ -65,17 +69,20 @@ def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:
     placed = materialize(placed.withColumn("stray", F.col("component") != F.col("main")), "placed-shingles")
 
     strays = placed.where("stray").groupBy("shingle").agg(
-        F.ceil(F.count("*") / _HELD_PER_TILE).alias("rows"),
+        F.ceil(F.greatest(F.count("*") / _HELD_PER_TILE, F.sum(size) / _SHINGLES_PER_TILE)).alias("rows"),
+        F.count("*").alias("strays"),
         F.bit_xor(F.xxhash64(node)).alias("members"),
         F.min(size).alias("least_size"),
         F.max(reach).alias("most_reach"),
     )
     in_reach = (size <= F.col("most_reach")) & (reach >= F.col("least_size"))
     meeting = SkewedTable(placed, ["shingle"], _ROW_COST).join(strays).where(F.col("stray") | in_reach)
-    meeting = meeting.withColumn("columns", F.ceil(F.col("holders") / _VISITORS_PER_TILE))
+    visitors = F.greatest(F.lit(_VISITORS_PER_TILE), _VISITORS_PER_HELD * F.col("strays") / F.col("rows"))
+    meeting = meeting.withColumn("columns", F.ceil(F.col("holders") / visitors))
     # Shingles with the same strays share their tiles, so a text is not sent once for each of them.
     crowd = F.xxhash64("main", "members", "columns").alias("crowd")
     meeting = meeting.select(crowd, "node", "component", "stray", "rows", "columns").distinct()
+    meeting = meeting.withColumn("own_row", F.pmod(F.xxhash64(node), "rows"))
 
     def seats(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.withColumn(own, F.pmod(F.xxhash64(node), own)).withColumn(
@@ -84,6 +91,8 @@ def seat_strays(early: DataFrame, components: DataFrame) -> DataFrame:
 
     held = seats(meeting.where("stray"), own="rows", every="columns").withColumn("held", F.lit(True))
     visiting = seats(meeting, own="columns", every="rows").withColumn("held", F.lit(False))
-    partners = F.when(F.col("held"), F.array().cast("array<bigint>"))
+    # The texts held in a tile meet each other there, and of two strays only one need visit the other.
+    visiting = visiting.where(~F.col("stray") | (F.col("rows") > F.col("own_row")))
+    partners = F.lit(None).cast("array<bigint>")
     block = F.xxhash64("crowd", "rows", "columns")
     return held.union(visiting).select(block.alias("block"), "node", "component", "held", partners.alias("partners"))

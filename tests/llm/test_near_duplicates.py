@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from hitmill.llm.near_duplicates.confirmation import confirm
 from hitmill.llm.near_duplicates.contraction import components_of, renamed
 from hitmill.llm.near_duplicates.forest import forest_candidates
 from hitmill.llm.near_duplicates.minhash import shingle_set, sketch
+from hitmill.llm.near_duplicates.tiles import Tile
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose
 from tests.support import spark_settings, stored_rows
 
@@ -105,6 +107,29 @@ def test_the_search_of_crowds_alone_finds_every_link_also_in_small_tiles(spark,
     assert least_reachable(nodes, confirm(seats, sets, 75).collect()) == least_reachable(nodes, expected)
 
 
+def test_a_tile_measures_common_and_rare_shingles_like_sets_do():
+    generator = np.random.default_rng(0)
+    sets = [np.flatnonzero(generator.random(300) < 3 / np.arange(1, 301)) for _ in range(200)]
+    held, visitors = sets[:80], sets[60:]
+    expected = [
+        (m, n)
+        for (m, x), (n, y) in itertools.product(enumerate(map(set, visitors)), enumerate(map(set, held)))
+        if 100 * len(x & y) >= 30 * len(x | y)
+    ]
+    assert [*zip(*Tile(held).resembling(visitors, 30), strict=True)] == expected and 100 < len(expected) < 9000
+
+
+def test_texts_filled_into_one_template_are_grouped_exactly(spark):
+    template, generator = prose(6, 130), random.Random(0)
+    texts = [
+        " ".join(word if place % 10 else f"{word}{generator.randrange(3)}" for place, word in enumerate(template))
+        for _ in range(500)
+    ]
+    expected = expected_groups(dict(enumerate(texts)))
+    assert sorted(near_duplicate_groups(documents(spark, texts)).collect()) == expected
+    assert 10 < sum(kept for *_, kept in expected) < 490
+
+
 def test_a_long_chain_and_a_hub_are_contracted(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 500)] + [(1000, 1001), (1001, 1000)]
     with spark_settings(spark, MANY_SMALL_TASKS):
