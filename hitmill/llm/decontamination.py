@@ -184,7 +184,8 @@ class _Text:
         """Whether these words stand somewhere with more than spaces between them and their neighbours."""
 
         def is_break(word: int) -> bool:
-            return word in (0, len(self.hashes)) or bool(self.string[self.ends[word - 1] : self.starts[word]].strip(" "))
+            is_edge = word in (0, len(self.hashes))
+            return is_edge or bool(self.string[self.ends[word - 1] : self.starts[word]].strip(" "))
 
         places = np.flatnonzero(_runs(self.hashes, len(words)) == _runs(words, len(words)))
         return any(is_break(place) and is_break(place + len(words)) for place in places)

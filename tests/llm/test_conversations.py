@@ -103,7 +103,9 @@ def test_the_search_finds_the_least_of_all_cheapest_paths():
         ]
         paths = [[]]
         for layer in layers:
-            paths = [[*path, move] for path in paths for move in layer if move.source == (path[-1].target if path else 0)]
+            paths = [
+                [*path, move] for path in paths for move in layer if move.source == (path[-1].target if path else 0)
+            ]
         complete = [path for path in paths if (path[-1].target if path else 0) != 1]
         best = min(complete, key=lambda path: (sum(move.cost for move in path), path), default=None)
         assert cheapest_path([*layers, []], 0, [0, 2]) == best

@@ -99,7 +99,9 @@ def test_scores_are_those_of_bm25_worked_out_from_the_texts(spark):
             if word in query
         )
 
-    shares = {(m, n): bm25(text, item) / bm25(item, item) for m, text in enumerate(texts) for n, item in enumerate(items)}
+    shares = {
+        (m, n): bm25(text, item) / bm25(item, item) for m, text in enumerate(texts) for n, item in enumerate(items)
+    }
     benchmark = documents(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEM_COLUMNS)
     all_retrieved = Decontamination(run_words=1, least_overlap=0)
     rows = leaks_by_document(documents(spark, [*map(" ".join, texts)]), benchmark, all_retrieved).collect()
@@ -112,7 +114,7 @@ def test_items_are_found_with_one_word_in_ten_replaced_dropped_or_added(spark):
 
     def reworded(words):
         edited = generator.sample(range(len(words)), len(words) // 10)
-        return [generator.choice(["other", "", f"{word} too"]) if at in edited else word for at, word in enumerate(words)]
+        return [generator.choice(["other", "", f"{word} too"]) if n in edited else word for n, word in enumerate(words)]
 
     docs = documents(spark, [around(" ".join(reworded(item)), n) for n, item in enumerate(items)])
     benchmark = documents(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEM_COLUMNS)

@@ -44,7 +44,8 @@ def test_suffixes_are_sorted_and_their_common_beginnings_measured():
         order = sorted(range(len(symbols)), key=lambda start: symbols[start:])
         agreements = (map(int.__eq__, symbols[a:], symbols[b:]) for a, b in itertools.pairwise(order))
         assert suffix_array(np.array(symbols)).tolist() == order
-        assert lcp_array(np.array(symbols), np.array(order)).tolist() == [0, *([*one].index(False) for one in agreements)]
+        expected = [0, *([*one].index(False) for one in agreements)]
+        assert lcp_array(np.array(symbols), np.array(order)).tolist() == expected
 
 
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(2, 2), RunRule(15, 3)])

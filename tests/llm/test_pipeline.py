@@ -42,6 +42,16 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, corpus_dir):
     assert {row.doc_id for row in pack(spark, docs, corpus_dir).select("doc_id").collect()} == ids
 
 
+def test_a_run_packs_exactly_the_clean_documents_of_a_stored_corpus(spark, tmp_path):
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in CLEAN + PLANTED]
+    for name, table in {"documents": rows, "labels": [(50, 0, 1), (100, 1, 0)], "benchmark": [ITEM]}.items():
+        documents(spark, table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    tokens = pieces.groupBy("doc_id", "doc_tokens").agg(F.sum("length").alias("packed")).collect()
+    assert sorted(row.doc_id for row in tokens) == [*range(100, 120), 203]
+    assert all(row.packed == row.doc_tokens for row in tokens)
+
+
 def test_no_documents_give_no_pieces(spark, corpus_dir):
     packed = corpus_pipeline.run(spark, corpus_dir)
     assert packed.collect() == [] and "sequence_id" in packed.columns

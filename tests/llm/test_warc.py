@@ -113,7 +113,8 @@ def test_a_record_of_any_size_is_measured_and_verified_in_bounded_memory():
 
 def test_a_large_page_comes_in_parts_and_is_listed_whole_with_its_revisits(spark, tmp_path):
     payload = PAGES[-1][2].encode()
-    archives = write_warc(documents(spark, [(n, "u", payload.decode()) for n in (1, 2)], SCHEMAS["pages"]), str(tmp_path))
+    pages = documents(spark, [(n, "u", payload.decode()) for n in (1, 2)], SCHEMAS["pages"])
+    archives = write_warc(pages, str(tmp_path))
     parts = read_warc(archives, part_bytes=100_000).orderBy("payload_start").collect()
     assert len(parts) > 20 and b"".join(part.payload for part in parts) == payload
     whole = len(payload), hashlib.sha256(payload).hexdigest()
