@@ -21,19 +21,21 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("paths", nargs="+", help="log files, folders of them, or patterns")
     parser.add_argument("--settings", default="settings.toml", help="see settings.example.toml")
     parser.add_argument("--dry-run", action="store_true", help="check and count the files, but post nothing")
-    parser.add_argument("--ledger", help="folder for receipts; with it, a second run posts only what is still owed")
+    parser.add_argument("--ledger", help="folder for lasting state; later runs post only new lines and owed hits")
+    parser.add_argument("--live", action="store_true", help="the logs are being written, so unended lines wait")
     parser.add_argument("--report", help="new folder for the status of every file and for every failure, as JSON lines")
     options = parser.parse_args(argv)
+    if options.live and not (options.ledger or options.dry_run):
+        parser.error("--live needs --ledger, or every run would post the same lines again")
 
     spark = SparkSession.getActiveSession() or build_session()
     settings = load_settings(options.settings)
-    report = run_import(
-        spark, options.paths, settings, dry_run=options.dry_run, ledger_folder=options.ledger, check=False
-    )
+    manner = {"dry_run": options.dry_run, "ledger_folder": options.ledger, "live": options.live}
+    report = run_import(spark, options.paths, settings, **manner, check=False)
     if options.report:
         report.files.write.json(f"{options.report}/files")
         report.failures.write.json(f"{options.report}/failures")
-    counts = ("found", "filtered", "to_submit", *(() if options.dry_run else ("delivered",)))
+    counts = ("found", "filtered", "to_submit", *(() if options.dry_run else ("delivered", "owed")))
     totals = (F.sum(name).alias(name) for name in counts)
     report.files.groupBy("state", "ok").agg(F.count("*").alias("files"), *totals).orderBy("state", "ok").show()
     if not report.ok:

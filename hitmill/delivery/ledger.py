@@ -3,6 +3,7 @@
 import itertools
 import uuid
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from hitmill.functions.values import quotient
 from hitmill.limits import BATCHES_PER_TASK
 from hitmill.operators.skew import broadcast_if_few
 from hitmill.storage import files
+from hitmill.storage.buckets import BucketedTable
 from hitmill.storage.scratch import materialize, new_folder, scratch_scope
-from hitmill.storage.table import StoredTable
 
 BATCH_KEY = ["file_id", "batch_no"]
 _IDENTITY = [*BATCH_KEY, "digest"]
@@ -34,11 +35,12 @@ class DeliveryLedger:
 
     A receipt holds a `digest` of what was posted and where, so it never vouches for other hits
     that come under the same batch number after a change of rules, batch size, site or endpoint.
+    Receipts are bucketed by file, and a run reads only those of its own files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._journals = spark, files.qualified(spark, f"{folder}/journal")
-        self._receipts = StoredTable(spark, f"{folder}/receipts", from_arrow_schema(RECEIPT))
+        self._receipts = BucketedTable(spark, f"{folder}/receipts", from_arrow_schema(RECEIPT).toDDL(), "file_id")
 
     def deliver(
         self,
@@ -58,31 +60,34 @@ class DeliveryLedger:
         that would lose some hits and double others. Returns the `batch_status` of these batches,
         with `changed` set for those of such files.
         """
-        run, transport = run or uuid.uuid4().hex, transport or HttpTransport()
+        run = run or uuid.uuid4().hex
         self._recover()
-        digest = F.xxhash64(F.lit(tracker.endpoint), "first_line", "last_line", "body").alias("digest")
-        stored = materialize(
-            batches.select(*BATCH_KEY, digest, "n_hits", "submitted_so_far", "body"), "batches", _BODIES_PER_FILE
-        )
+        stored = _stored(batches, tracker)
         planned = materialize(self._planned(stored.select(*_IDENTITY, "n_hits"), run), "planned-posts")
         owed = planned.where(F.isnotnull("attempt")).select(*BATCH_KEY, "attempt")
-        count, connections = owed.count(), tracker.connections or self._spark.sparkContext.defaultParallelism
-        posts = stored.join(broadcast_if_few(transport.prepare(owed), count), BATCH_KEY)
-        with scratch_scope(self._spark):
-            for wave in itertools.islice(_waves(posts, count, connections), None if stop_after is None else 1):
-                self._post(wave, Sender(tracker, transport, f"{self._journals}/{uuid.uuid4().hex}", run, stop_after))
-        outcomes = _batch_status(self.receipts(), _IDENTITY).drop("n_hits")
+        sender = Sender(tracker, transport or HttpTransport(), self._journals, run, stop_after)
+        self._post_in_waves(stored, owed, sender)
+        outcomes = _batch_status(self._receipts_of(planned), _IDENTITY).drop("n_hits")
         status = planned.join(outcomes, _IDENTITY, "left").drop("digest", "attempt")
         return status.fillna({"attempts": 0, "delivered": False})
 
-    def receipts(self) -> DataFrame:
-        """Every post so far, with `ok`. Reading them posts nothing."""
-        return self._receipts.read().withColumn("ok", F.col("http_status").eqNullSafe(ACKNOWLEDGED))
+    def post_all(
+        self, batches: DataFrame, tracker: Tracker, transport: Transport | None, run: str, attempt: int
+    ) -> DataFrame:
+        """Post every batch as this `attempt` of a new `run`, for a caller who knows what is owed; their status."""
+        stored = _stored(batches, tracker)
+        owed = stored.select(*BATCH_KEY, F.lit(attempt).cast("bigint").alias("attempt"))
+        self._post_in_waves(stored, owed, Sender(tracker, transport or HttpTransport(), self._journals, run))
+        return _batch_status(self.receipts(run), BATCH_KEY).withColumn("changed", F.lit(False))
+
+    def receipts(self, run: str | None = None) -> DataFrame:
+        """Every post so far, or those of one run, with `ok`. Reading them posts nothing."""
+        return _with_ok(self._receipts.read().where(F.lit(True) if run is None else F.col("run") == run))
 
-    def acknowledged(self) -> DataFrame:
+    def acknowledged(self, run: str | None = None) -> DataFrame:
         """The keys of the batches that the tracker has taken, also in a run that was stopped."""
         self._recover()
-        return self.receipts().where("ok").select(BATCH_KEY)
+        return self.receipts(run).where("ok").select(BATCH_KEY)
 
     def batch_status(self) -> DataFrame:
         """For each batch that was ever posted: `n_hits`, `attempts`, `last_status`, `last_error` and `delivered`."""
@@ -92,9 +97,12 @@ class DeliveryLedger:
         """Those of the batches that the tracker has not acknowledged."""
         return batches.join(self.acknowledged(), BATCH_KEY, "left_anti")
 
+    def _receipts_of(self, batches: DataFrame) -> DataFrame:
+        return _with_ok(self._receipts.matching(batches, ["file_id"]))
+
     def _planned(self, batches: DataFrame, run: str) -> DataFrame:
         """Add `changed`, and the next `attempt` of each batch that is neither acknowledged nor tried in this run."""
-        earlier = self.receipts()
+        earlier = self._receipts_of(batches)
         outdated = earlier.where("ok").join(batches, _IDENTITY, "left_anti")
         changed = outdated.select("file_id", F.lit(True).alias("changed")).distinct()
         settled = F.bool_or(F.col("ok") | (F.col("run") == run)).alias("settled")
@@ -104,6 +112,14 @@ class DeliveryLedger:
         attempt = F.when(~F.col("changed") & ~F.col("settled"), F.col("posts") + 1)
         return known.select(*batches.columns, "changed", attempt.alias("attempt"))
 
+    def _post_in_waves(self, stored: DataFrame, owed: DataFrame, sender: Sender) -> None:
+        """Post the stored batches that are owed an `attempt`. Each wave has a journal of its own."""
+        count, connections = owed.count(), sender.tracker.connections or self._spark.sparkContext.defaultParallelism
+        posts = stored.join(broadcast_if_few(sender.transport.prepare(owed), count), BATCH_KEY)
+        with scratch_scope(self._spark):
+            for wave in itertools.islice(_waves(posts, count, connections), None if sender.stop_after is None else 1):
+                self._post(wave, replace(sender, journal_folder=f"{sender.journal_folder}/{uuid.uuid4().hex}"))
+
     def _post(self, wave: DataFrame, sender: Sender) -> None:
         """Post a wave and commit its receipts, after which its journal is no longer needed."""
         with files.folder_until_success(self._spark, sender.journal_folder):
@@ -114,10 +130,20 @@ class DeliveryLedger:
         """Commit the receipts of waves that were stopped, from the journals that they left."""
         for wave in files.list_names(self._spark, self._journals) if files.exists(self._spark, self._journals) else ():
             if not self._receipts.has_load(wave):
-                reader = self._spark.read.schema(self._receipts.schema).options(recursiveFileLookup=True)
+                reader = self._spark.read.schema(from_arrow_schema(RECEIPT)).options(recursiveFileLookup=True)
                 self._receipts.append(reader.json(f"{self._journals}/{wave}", pathGlobFilter="*.json"), wave)
 
 
+def _stored(batches: DataFrame, tracker: Tracker) -> DataFrame:
+    digest = F.xxhash64(F.lit(tracker.endpoint), "first_line", "last_line", "body").alias("digest")
+    needed = batches.select(*BATCH_KEY, digest, "n_hits", "submitted_so_far", "body")
+    return materialize(needed, "batches", _BODIES_PER_FILE)
+
+
+def _with_ok(receipts: DataFrame) -> DataFrame:
+    return receipts.withColumn("ok", F.col("http_status").eqNullSafe(ACKNOWLEDGED))
+
+
 def _waves(posts: DataFrame, count: int, connections: int) -> Iterator[DataFrame]:
     """The posts in groups with one task per connection. Fewer connections mean more waves, not larger tasks."""
     spark, lane = posts.sparkSession, ("file_id", quotient(F.col("batch_no"), _BATCHES_PER_LANE))

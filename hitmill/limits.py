@@ -23,9 +23,12 @@ BROADCAST_ROWS = Limit("spark.hitmill.broadcastRows", 1_000_000)
 # A group below this size is never split, whatever share of the table it holds.
 HOT_GROUP_ROWS = Limit("spark.hitmill.hotGroupRows", 10_000)
 
-# A log file is read by one task for every so many bytes.
+# The lines of a log that one task must read are parsed by one task for every so many bytes.
 SPLIT_BYTES = Limit("spark.hitmill.splitBytes", 128 << 20)
 
+# Spark's text source is given so many files at a time. Their names pass through the driver, and are broadcast.
+FILES_PER_SCAN = Limit("spark.hitmill.filesPerScan", 20_000)
+
 # A delivery task posts about so many batches, and their receipts are committed before the next one starts.
 BATCHES_PER_TASK = Limit("spark.hitmill.batchesPerTask", 1000)
 

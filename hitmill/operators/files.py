@@ -11,6 +11,10 @@ from hitmill.schema import BAD, CAUSES, DROPPED, KEPT
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 UNREADABLE = "unreadable"
+# A file of an earlier run that is gone, though it was still owed hits.
+ABSENT = "absent"
+
+COUNTS = ("found", *(f"by_{kind}" for kind in DROPPED), "to_submit", *(f"{kind}_lines" for kind in BAD))
 
 # Lines are shuffled by file and stretch, never by file alone. A stretch spans 2^14 line numbers.
 _STRETCH_BITS = 14
@@ -43,43 +47,34 @@ def line_number_shift() -> Column:
     return F.sum("found").over(in_file_order) - F.col("last_count")
 
 
-def file_states(files: DataFrame, judged: DataFrame) -> DataFrame:
-    """Add `state` and the number of lines per verdict to each file, in one pass over its judged lines.
+def file_states(files: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add `state` and the number of lines per verdict to each file, from the `file_tallies` of its judged lines.
 
     The counts are `found`, `by_<kind>`, `to_submit`, `malformed_lines` and `error_lines`, and are
     all 0 for an empty or unreadable file. A file that is not accepted has a `cause` and, in words, a
     `problem`. For a rejected file they are those of its `first_bad_line`.
     """
     unopened = F.when(~F.col("readable"), F.col("problem") if "problem" in files.columns else "it cannot be opened")
-    tallied = files.join(_tallies(judged), "file_id", "left").withColumn("_unread", F.coalesce(unopened, "read_error"))
+    tallied = files.join(tallies, "file_id", "left").withColumn("_unread", F.coalesce(unopened, "read_error"))
     was_read, bad = F.isnull("_unread"), F.col("first_bad")
     columns = {
         "state": F.when(~was_read, UNREADABLE).when(bad.isNotNull(), REJECTED).otherwise(ACCEPTED),
         "first_bad_line": F.when(was_read, bad["line_no"]),
         "cause": F.when(was_read, bad["cause"]).otherwise(UNREADABLE),
         "problem": F.coalesce("_unread", bad["problem"]),
-        **{name: F.coalesce(F.when(was_read, F.col(name)), F.lit(0)) for name in _line_counts()},
+        **{name: F.coalesce(F.when(was_read, F.col(name)), F.lit(0)) for name in COUNTS},
     }
     return tallied.withColumns(columns).drop("first_bad", "read_error", "_unread")
 
 
-def _line_counts() -> dict[str, Column]:
-    verdict = F.col("verdict")
-    return {
-        "found": F.count("*"),
-        **{f"by_{kind}": F.count_if(verdict == kind) for kind in DROPPED},
-        "to_submit": F.count_if(verdict == KEPT),
-        **{f"{kind}_lines": F.count_if(verdict == kind) for kind in BAD},
-    }
-
-
-def _tallies(judged: DataFrame) -> DataFrame:
+def file_tallies(judged: DataFrame) -> DataFrame:
     """Per file: the line counts, a `read_error` and the `first_bad` line.
 
     Lines are first counted per reason and split, with fixed-width values only, so they are never
     sorted. Lines that have no number yet need none but that of the first bad one.
     """
-    counts = [count.alias(name) for name, count in _line_counts().items()]
+    per_verdict = (F.count_if(F.col("verdict") == kind) for kind in (*DROPPED, KEPT, *BAD))
+    counts = [count.alias(name) for name, count in zip(COUNTS, (F.count("*"), *per_verdict), strict=True)]
     read_error = F.col("read_error") if "read_error" in judged.columns else F.lit(None).cast("string")
     keys = ["file_id", "reason", read_error.alias("read_error")]
     if "line_no" in judged.columns:
@@ -95,7 +90,7 @@ def _tallies(judged: DataFrame) -> DataFrame:
     reason = F.col("reason")
     cause = F.coalesce(*(F.when(reason == text, name) for text, name in CAUSES.items()))
     bad = F.when(reason.isNotNull(), F.struct("line_no", cause.alias("cause"), reason.alias("problem")))
-    totals = (F.sum(name).alias(name) for name in _line_counts())
+    totals = (F.sum(name).alias(name) for name in COUNTS)
     failures = F.min(bad).alias("first_bad"), F.min("read_error").alias("read_error")
     return groups.groupBy("file_id").agg(*totals, *failures)
 

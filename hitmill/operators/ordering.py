@@ -44,6 +44,16 @@ def running_sum(value: Column) -> Scan:
     )
 
 
+def running_xor(value: Column) -> Scan:
+    """The exclusive or of a non-null integer over the group's rows up to and including this one."""
+    return Scan(
+        within=lambda rows: F.bit_xor(value).over(_up_to(rows, 0)),
+        summary=lambda _: F.bit_xor(value),
+        across=lambda digests, slices: F.bit_xor(digests).over(_up_to(slices, -1)),
+        combine=lambda own, earlier: own.bitwiseXOR(F.coalesce(earlier, F.lit(0))),
+    )
+
+
 def group_sum(value: Column) -> Scan:
     """The sum of a non-null value over the whole group."""
     return Scan(

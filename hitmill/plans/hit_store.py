@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hitmill.operators.files import is_accepted
 from hitmill.operators.hits import bad_lines, judge_lines, kept_hits, with_day
 from hitmill.operators.skew import join_lookup
-from hitmill.plans.importing import JudgedLogs
+from hitmill.plans.judging import JudgedLogs
 from hitmill.schema import DROPPED, HIT_FIELDS, KEPT, text_columns
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import LogSet
+from hitmill.sources.log_files import Logs
 from hitmill.storage.scratch import materialize, scratch_scope
 from hitmill.storage.table import StoredTable
 
@@ -39,7 +39,7 @@ class HitStore:
         self.not_imported = StoredTable(spark, f"{folder}/not-imported", _FILE_COLUMNS)
         self._begun = StoredTable(spark, f"{folder}/begun", "file_id bigint, days array<date>")
 
-    def add(self, logs: LogSet, settings: ImportSettings, replace_paths: bool = False) -> None:
+    def add(self, logs: Logs, settings: ImportSettings, replace_paths: bool = False) -> None:
         """Store the hits of the accepted files among those not handled before.
 
         With `replace_paths`, a path keeps only the hits of its newest accepted file.

@@ -7,7 +7,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,48 +15,27 @@ from hitmill.delivery.ledger import DeliveryLedger
 from hitmill.delivery.transport import Transport
 from hitmill.functions.values import total
 from hitmill.operators.batches import file_payloads
-from hitmill.operators.files import file_states, if_accepted, is_accepted, lines_of
-from hitmill.operators.hits import judge_lines, kept_hits
+from hitmill.operators.files import ABSENT, ACCEPTED, file_states, file_tallies, if_accepted, is_accepted
+from hitmill.operators.hits import judge_lines
+from hitmill.plans.following import LogFollower
+from hitmill.plans.judging import JudgedLogs
 from hitmill.rules import RuleSet
-from hitmill.schema import DROPPED, HIT_FIELDS
+from hitmill.schema import DROPPED
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import LogSet, open_logs
+from hitmill.sources.log_files import LogFiles, Logs, open_logs
 from hitmill.storage.files import write_parquet
-from hitmill.storage.scratch import materialize, new_folder, scratch_scope
+from hitmill.storage.scratch import new_folder, scratch_scope
 
 LINE_COUNTS = ("found", *(f"by_{kind}" for kind in DROPPED), "to_submit")
 
+_OF_LISTING = ("location", "stamp", "has_order_mark")
+
 _CHANGED = (
     "the ledger shows that the file was delivered under other rules, another batch size, site or endpoint; "
     "import it with those settings, or use a new ledger to post it all again"
 )
 
 
-@dataclass(frozen=True)
-class JudgedLogs:
-    """Logs after their one pass through the filter chain: stored `file_states` and `judge_lines`."""
-
-    files: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def of(cls, logs: LogSet, settings: ImportSettings, hit_fields: Sequence[str] = HIT_FIELDS) -> Self:
-        """Judge logs. Naming only the `hit_fields` that will be needed keeps the stored copy small."""
-        judged = judge_lines(logs.lines, settings.active_rules, settings.site_id)
-        unwanted = [name for name in HIT_FIELDS if name not in hit_fields]
-        return cls.store(logs, judged.withColumn("hit", F.col("hit").dropFields(*unwanted)) if unwanted else judged)
-
-    @classmethod
-    def store(cls, logs: LogSet, judged: DataFrame) -> Self:
-        """Keep lines that were judged elsewhere, without their raw text."""
-        lines = logs.numbered(materialize(judged.drop("line"), "judged-lines"))
-        return cls(materialize(file_states(logs.files, lines), "file-states"), lines)
-
-    def hits(self, file_columns: Sequence[str] = ()) -> DataFrame:
-        """The kept lines of accepted files, with the hit fields as columns."""
-        return lines_of(kept_hits(self.lines), self.files.where(is_accepted()), file_columns)
-
-
 @dataclass(frozen=True)
 class ImportReport:
     """One row per file with its counts, `ok` and `run_ok`, the rows of `failures_of`, and whether there are none."""
@@ -77,30 +55,35 @@ class ImportFailed(RuntimeError):
 
 def run_import(
     spark: SparkSession,
-    logs: Sequence[str] | LogSet,
+    logs: Sequence[str] | Logs,
     settings: ImportSettings,
     *,
     dry_run: bool = False,
     transport: Transport | None = None,
     ledger_folder: str | None = None,
+    live: bool = False,
     check: bool = True,
 ) -> ImportReport:
     """Import log files, given as paths, folders and patterns or already opened.
 
-    A dry run parses, filters and counts in a single pass and posts nothing. With a lasting
-    `ledger_folder`, importing the same files again posts only the batches still unacknowledged.
-    Unless `check` is off, `ImportFailed` is raised at the end if any file did not succeed.
+    A dry run parses, filters and counts in a single pass and posts nothing. With a lasting `ledger_folder`, a
+    run posts only the lines that no earlier one has seen and the hits that are still owed; see `LogFollower`.
+    Logs from tables are known there by their ids instead. If logs are `live`, half-written lines wait.
+    Unless `check` is off, `ImportFailed` is raised at the end if any file did not succeed or is owed a hit.
     """
     folder = new_folder(spark, "import-report")
     with scratch_scope(spark):
-        logs = logs if isinstance(logs, LogSet) else open_logs(spark, logs)
+        logs = logs if isinstance(logs, Logs) else open_logs(spark, logs, live)
         if dry_run:
             files, batches = validate_logs(logs, settings.active_rules).withColumn("ok", is_accepted()), None
+        elif ledger_folder and isinstance(logs, LogFiles):
+            dispatch = LogFollower(spark, ledger_folder).catch_up(logs, settings, transport)
+            files, batches = file_status(dispatch.files, dispatch.batches), dispatch.batches
         else:
             ledger = DeliveryLedger(spark, ledger_folder or new_folder(spark, "ledger"))
             files, batches = deliver_logs(logs, settings, ledger, transport)
         counts = {"filtered": F.col("found") - F.col("to_submit"), **{name: F.col(name) for name in LINE_COUNTS}}
-        files = write_parquet(files.withColumns(if_accepted(**counts)), f"{folder}/files")
+        files = write_parquet(files.withColumns(if_accepted(**counts)).drop(*_OF_LISTING), f"{folder}/files")
         if batches is not None:
             batches = write_parquet(batches.where(~F.col("delivered")), f"{folder}/failed-batches")
     run_ok = files.where(~F.col("ok")).isEmpty()
@@ -110,18 +93,18 @@ def run_import(
     return report
 
 
-def validate_logs(logs: LogSet, rules: RuleSet) -> DataFrame:
+def validate_logs(logs: Logs, rules: RuleSet) -> DataFrame:
     """The `file_states` of logs, from one pass that builds no hit and stores no line."""
-    return file_states(logs.files, judge_lines(logs.lines, rules, site_id=""))
+    return file_states(logs.files, logs.scan(lambda lines: file_tallies(judge_lines(lines, rules, site_id=""))))
 
 
-def bulk_requests(logs: LogSet, settings: ImportSettings) -> DataFrame:
+def bulk_requests(logs: Logs, settings: ImportSettings) -> DataFrame:
     """The batches that importing these logs would post; see `file_payloads`."""
     return file_payloads(JudgedLogs.of(logs, settings).hits(), settings.batch_size)
 
 
 def deliver_logs(
-    logs: LogSet,
+    logs: Logs,
     settings: ImportSettings,
     ledger: DeliveryLedger,
     transport: Transport | None = None,
@@ -135,10 +118,11 @@ def deliver_logs(
 
 
 def file_status(states: DataFrame, batch_status: DataFrame) -> DataFrame:
-    """Add `batches`, `failed_batches`, `submitted`, `delivered` and `ok` to file states.
+    """Add `batches`, `failed_batches`, `submitted`, `delivered`, `owed` and `ok` to file states.
 
-    A file is ok if it was accepted and none of its batches failed, also if it had none. Otherwise its
-    `cause` is `post_failed`, with the first such post as its `problem`, or `settings_changed`.
+    A file is ok if it was accepted, or is absent, and none of its batches failed, also if it had none. Otherwise
+    its `cause` is `post_failed`, with the first such post as its `problem`, or `settings_changed`.
+    But for `owed`, the counts are null for a file that was not accepted and posted nothing.
     """
     delivered = F.col("delivered")
     totals = {
@@ -152,9 +136,10 @@ def file_status(states: DataFrame, batch_status: DataFrame) -> DataFrame:
     posted = batch_status.groupBy("file_id").agg(first_failure, *sums)
     return (
         states.join(posted, "file_id", "left")
-        .withColumns(if_accepted(**{name: F.coalesce(name, F.lit(0)) for name in totals}))
+        .withColumns({name: F.coalesce(name, F.when(is_accepted(), 0)) for name in totals})
+        .withColumn("owed", F.coalesce(F.col("submitted") - delivered, F.lit(0)))
         .withColumns({name: F.coalesce(name, f"failure.{name}") for name in ("cause", "problem")})
-        .withColumn("ok", F.col("failed_batches").eqNullSafe(0))
+        .withColumn("ok", F.col("state").isin(ACCEPTED, ABSENT) & F.col("failed_batches").eqNullSafe(0))
         .drop("failure")
     )
 

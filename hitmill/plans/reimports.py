@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import BATCH_KEY, DeliveryLedger
+from hitmill.delivery.outbox import Outbox
 from hitmill.delivery.transport import Transport
-from hitmill.functions.text import fingerprint
-from hitmill.operators.batches import assign_batches, encode_file_batches, file_payloads, number_file_hits
+from hitmill.operators.batches import assign_batches, encode_file_batches, number_file_hits
 from hitmill.operators.files import if_accepted, is_accepted, lines_of
 from hitmill.operators.filters import with_verdicts
-from hitmill.operators.hits import hit_columns, judge_lines
-from hitmill.operators.ordering import OrderedGroups, running_sum
+from hitmill.operators.hits import hit_columns, kept_hits, with_day
+from hitmill.operators.line_keys import LINE_KEY, first_holders, keyed_by_content, keyed_by_number, keyed_by_text
 from hitmill.operators.records import parse_records
-from hitmill.plans.importing import JudgedLogs, file_status
+from hitmill.operators.skew import broadcast_if_few
+from hitmill.plans.importing import file_status
+from hitmill.plans.judging import JudgedLogs
 from hitmill.schema import HIT_FIELDS, KEPT, text_columns
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import LogSet
+from hitmill.sources.log_files import LogFiles, Logs
 from hitmill.storage import files
-from hitmill.storage.scratch import materialize
+from hitmill.storage.buckets import BucketedTable
+from hitmill.storage.scratch import materialize, only_result
 from hitmill.storage.table import StoredTable
 
-LINE_KEY = ["file_id", "line_no"]
+_KEYED_LINE = "key binary, shelf bigint, day date, file_id bigint, line_no bigint"
 
 
 @dataclass(frozen=True)
@@ -44,86 +47,98 @@ class LineLedger:
 
     Each run notes which lines its batches hold before it posts them. Whether a line is delivered thus
     follows from the receipts, even after a crash. `retracted` holds the delivered hits that the latest
-    run over their file no longer keeps; the tracker has no way to take them back. A ledger serves one tracker.
+    run over their line no longer keeps; the tracker has no way to take them back. A ledger serves one tracker.
+
+    Logs from tables are known by their ids. Files are known by their content, so they may be touched or renamed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._runs = spark, f"{folder}/runs"
-        self._delivered = StoredTable(spark, f"{folder}/delivered", "file_id bigint, line_no bigint")
-        hit = f"file_id bigint, line_no bigint, verdict string, {text_columns(HIT_FIELDS)}"
+        self._delivered = BucketedTable(spark, f"{folder}/delivered", _KEYED_LINE, "shelf", partition_by="day")
+        hit = f"key binary, file_id bigint, line_no bigint, verdict string, {text_columns(HIT_FIELDS)}"
         self.retracted = StoredTable(spark, f"{folder}/retracted", hit)
         files.make_folder(spark, self._runs)
 
     def delivered(self) -> DataFrame:
-        """The `file_id` and `line_no` of every hit in an acknowledged batch."""
-        for run in files.list_names(self._spark, self._runs):
-            if not self._delivered.has_load(run):
-                places, ledger = self._records_of(run)
-                self._delivered.append(places.read().join(ledger.acknowledged(), BATCH_KEY, "left_semi"), run)
-        return self._delivered.read()
+        """The `file_id` and `line_no` under which each hit of an acknowledged batch was posted."""
+        self._settle_runs()
+        return self._delivered.read().select(LINE_KEY)
 
-    def backfill(self, logs: LogSet, settings: ImportSettings, transport: Transport | None = None) -> Backfill:
+    def backfill(self, logs: Logs, settings: ImportSettings, transport: Transport | None = None) -> Backfill:
         """Post the hits of accepted files that the tracker lacks, and note those that it should not have."""
-        tracker = settings.required_tracker()
-        hit = F.struct(*hit_columns(settings.site_id)).alias("hit")
-        verdicts = with_verdicts(parse_records(logs.lines), settings.active_rules)
-        judged = JudgedLogs.store(logs, verdicts.select(*logs.lines.columns, "verdict", "reason", hit))
-
-        lines = lines_of(judged.lines, judged.files.where(is_accepted()))
-        lines = lines.join(self.delivered().withColumn("delivered", F.lit(True)), LINE_KEY, "left")
-        is_kept, is_delivered = F.col("verdict") == KEPT, F.isnotnull("delivered")
+        tracker, by_content = settings.required_tracker(), isinstance(logs, LogFiles)
+
+        def with_every_hit(lines: DataFrame) -> DataFrame:
+            hit = F.struct(*hit_columns(settings.site_id)).alias("hit")
+            verdicts = with_verdicts(parse_records(lines), settings.active_rules)
+            return verdicts.select(*lines.columns, "verdict", "reason", hit)
+
+        judged, is_kept = JudgedLogs.by(logs, with_every_hit, digests=by_content), F.col("verdict") == KEPT
+        accepted = lines_of(judged.lines, judged.files.where(is_accepted()))
+        dated = with_day(accepted.withColumns({"is_kept": is_kept, "cdt": F.col("hit.cdt")}))
+        keyed = keyed_by_content(dated) if by_content else keyed_by_number(dated)
+        lines = materialize(first_holders(keyed, "is_kept"), "line-keys")
+        due = self._due(lines)
         action = F.when(is_kept, "send").otherwise("retract").alias("action")
-        due = lines.where(is_kept != is_delivered)
-        actions = materialize(due.select(*LINE_KEY, action, "verdict", "hit.*"), "actions")
+        actions = judged.lines.join(broadcast_if_few(due, due.count()), LINE_KEY)
+        actions = materialize(actions.select(*due.columns, action, "verdict", "hit.*"), "actions")
 
         sent = materialize(assign_batches(number_file_hits(actions.where(is_kept)), settings.batch_size), "sent")
         places, ledger = self._records_of(uuid.uuid4().hex)
         places.append(sent)
         batch_status = ledger.deliver(encode_file_batches(sent), tracker, transport)
-        of_other_files = self.retracted.read().join(judged.files.where(is_accepted()), "file_id", "left_anti")
-        self.retracted.replace(of_other_files.unionByName(actions.where(~is_kept).drop("action")))
+        of_other_lines = self.retracted.read().join(lines, "key", "left_anti")
+        self.retracted.replace(of_other_lines.union(actions.where(~is_kept).select(of_other_lines.columns)))
 
         done = actions.where(~is_kept).unionByName(sent.select(*actions.columns, "batch_no"), allowMissingColumns=True)
-        return Backfill(file_status(judged.files, batch_status), judged.lines.select(*LINE_KEY, "verdict"), done)
+        verdicts = judged.lines.select(*LINE_KEY, "verdict")
+        return Backfill(file_status(judged.files, batch_status), verdicts, done.drop("key", "shelf", "day"))
+
+    def _due(self, lines: DataFrame) -> DataFrame:
+        """The keyed lines that are kept but not delivered, or the other way round, stored."""
+        self._settle_runs()
+        delivered = self._delivered.matching(lines, ["key"]).select("key", F.lit(True).alias("delivered"))
+        due = lines.join(delivered, "key", "left").where(F.col("is_kept") != F.isnotnull("delivered"))
+        return materialize(due.drop("is_kept", "delivered"), "due-lines")
+
+    def _settle_runs(self) -> None:
+        for run in files.list_names(self._spark, self._runs):
+            if not self._delivered.has_load(run):
+                places, ledger = self._records_of(run)
+                self._delivered.append(places.read().join(ledger.acknowledged(), BATCH_KEY, "left_semi"), run)
 
     def _records_of(self, run: str) -> tuple[StoredTable, DeliveryLedger]:
         folder = f"{self._runs}/{run}"
-        places = StoredTable(self._spark, f"{folder}/places", "file_id bigint, line_no bigint, batch_no bigint")
+        places = StoredTable(self._spark, f"{folder}/places", f"{_KEYED_LINE}, batch_no bigint")
         return places, DeliveryLedger(self._spark, folder)
 
 
 class OverlappingLogs:
-    """Imports logs that repeat each other's lines, as rotation, backups and early shipping make them do.
+    """Imports logs that repeat each other's lines anywhere, as merged files, backups and early shipping do.
 
-    The n-th line of one text in a file belongs to the first accepted file that has the text n times. That
-    is stored before anything is posted and never changes, so a repeated run makes the same batches and
-    its `ledger` posts only those that are still owed.
+    The n-th line of one text in a file belongs to the first accepted file that has the text n times. Its hit
+    stays in the `outbox` until the tracker acknowledges it, so later runs post it without needing that file.
     """
 
-    _LINE = ["text_key", "occurrence"]
-
     def __init__(self, spark: SparkSession, folder: str):
-        self._owners = StoredTable(spark, f"{folder}/owners", "text_key binary, occurrence bigint, file_id bigint")
-        self.ledger = DeliveryLedger(spark, folder)
-
-    def add(self, logs: LogSet, settings: ImportSettings, transport: Transport | None = None) -> DataFrame:
-        """Post the lines that no earlier file brought; `file_status` with `known_hits` and `first_new_line`."""
-        tracker = settings.required_tracker()
-        keyed = logs.lines.withColumn("text_key", fingerprint(F.col("line")))
-        judged = JudgedLogs.store(logs, judge_lines(keyed, settings.active_rules, settings.site_id))
-        hits = judged.hits(["arrived_at"])
-        own = self._claim(hits.select(*LINE_KEY, "stretch", "arrived_at", "text_key"))
-        batches = file_payloads(hits.join(own, LINE_KEY, "left_semi"), settings.batch_size)
-        status = file_status(judged.files, self.ledger.deliver(batches, tracker, transport))
-        firsts = own.groupBy("file_id").agg(F.min("line_no").alias("first_new_line"))
-        known = if_accepted(known_hits=F.col("to_submit") - F.col("submitted"))
-        return status.withColumns(known).join(firsts, "file_id", "left")
-
-    def _claim(self, lines: DataFrame) -> DataFrame:
-        """Note the owners of lines not seen before, and return the keys of the lines that their own file owns."""
-        repeats = OrderedGroups.sliced_by(lines, ["file_id", "text_key"], ["line_no"], "stretch")
-        counted = materialize(repeats.with_columns(occurrence=running_sum(F.lit(1))).rows, "occurrences")
-        firsts = counted.groupBy(self._LINE).agg(F.min(F.struct("arrived_at", "file_id"))["file_id"].alias("file_id"))
-        self._owners.append(firsts.join(self._owners.read(), self._LINE, "left_anti"))
-        own = counted.join(self._owners.read(), [*self._LINE, "file_id"], "left_semi")
-        return materialize(own.select(LINE_KEY), "new-lines")
+        self._spark, self.outbox = spark, Outbox(spark, folder)
+
+    def add(self, logs: Logs, settings: ImportSettings, transport: Transport | None = None) -> DataFrame:
+        """Post the lines that no earlier file brought, and the hits that are still owed.
+
+        Returns the `file_status` with `known_hits`, `new_hits` and `first_new_line`, which a repeated run gives
+        again, and with `run_ok`, which is false while a file is not accepted or any hit is owed.
+        """
+        status = only_result(self._spark, "file-status", lambda: self._add(logs, settings, transport))
+        return status.withColumn("run_ok", F.lit(status.where(~F.col("ok")).isEmpty()))
+
+    def _add(self, logs: Logs, settings: ImportSettings, transport: Transport | None) -> DataFrame:
+        judged = JudgedLogs.of(logs, settings, digests=True)
+        hits = kept_hits(judged.lines)
+        keyed = with_day(keyed_by_text(hits.select(*LINE_KEY, "digest", "cdt")))
+        dispatch = self.outbox.send(judged.files, keyed, hits, settings, transport, precedence=("arrived_at",))
+        summaries = F.count("*").alias("own"), F.min("line_no").alias("first_new_line")
+        own = dispatch.own_lines.groupBy("file_id").agg(*summaries)
+        status = file_status(dispatch.files, dispatch.batches).join(own, "file_id", "left")
+        new_hits = F.coalesce("own", F.lit(0))
+        return status.withColumns(if_accepted(new_hits=new_hits, known_hits=F.col("to_submit") - new_hits)).drop("own")

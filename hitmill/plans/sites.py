@@ -14,7 +14,7 @@ from hitmill.operators.hits import outcome_columns
 from hitmill.operators.networks import Networks
 from hitmill.operators.records import parse_records
 from hitmill.operators.skew import SkewedTable, join_lookup
-from hitmill.plans.importing import JudgedLogs
+from hitmill.plans.judging import JudgedLogs
 from hitmill.rules import RuleSet
 from hitmill.sources.log_files import LogSet
 from hitmill.storage.payloads import write_payloads
@@ -46,7 +46,7 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
     chain = Chain(own_rules, networks, F.col("has_networks"), scope=site_id)
     verdicts = with_chain_verdicts(parse_records(SkewedTable(lines, ["site_id"]).join(sites)), chain)
     outcomes = verdicts.select("file_id", "line_no", *outcome_columns(site_id))
-    judged = JudgedLogs.store(LogSet(files, logs.lines), outcomes)
+    judged = JudgedLogs.by(LogSet(files, lines), lambda _: outcomes)
 
     batches = file_payloads(judged.hits(["batch_size"]), F.col("batch_size"), keys=["idsite", "file_id"])
     write_payloads(batches, folder, partition_by=["idsite"])

@@ -5,23 +5,20 @@ A gateway can make one "visitor" of a large share of all hits, so nothing here s
 visitor in one task: visits are built by aggregation, and hit-by-hit steps split hot visitors.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.functions.text import fingerprint
 from hitmill.functions.urls import page_of, page_path
 from hitmill.functions.values import WEEK, quotient, utc_day, utc_week
 from hitmill.operators.hits import timed
 from hitmill.operators.ordering import OrderedGroups, following, latest, previous
 from hitmill.operators.skew import HotKeys, with_group_values
 from hitmill.operators.spans import event_spans
-from hitmill.plans.importing import JudgedLogs
+from hitmill.plans.judging import JudgedLogs
 from hitmill.plans.site_reports import SEARCH_PATH, with_referral
 from hitmill.schema import SITE_VISITOR, VISITOR
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import LogSet
+from hitmill.sources.log_files import Logs
 from hitmill.storage.scratch import materialize
 
 VISIT_GAP = 1800
@@ -50,11 +47,10 @@ def visits(hits: DataFrame) -> DataFrame:
     )
 
 
-def daily_visits_from_logs(logs: LogSet, settings: ImportSettings) -> DataFrame:
+def daily_visits_from_logs(logs: Logs, settings: ImportSettings) -> DataFrame:
     """Visits, visitors and bounces per day, straight from log files. A line shipped twice counts once."""
-    marked = replace(logs, lines=logs.lines.withColumn("text", fingerprint(F.col("line"))))
-    hits = JudgedLogs.of(marked, settings, hit_fields=(*VISITOR, "cdt")).hits()
-    steps = timed(hits, "cdt").select("text", *VISITOR, "instant").distinct().withColumn("hits", F.lit(1))
+    hits = JudgedLogs.of(logs, settings, hit_fields=(*VISITOR, "cdt"), digests=True).hits()
+    steps = timed(hits, "cdt").select("digest", *VISITOR, "instant").distinct().withColumn("hits", F.lit(1))
     return (
         event_spans(steps, VISITOR, "instant", VISIT_GAP, {"hits": F.sum})
         .groupBy(utc_day(F.col("start")).alias("day"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from hitmill.delivery.ledger import DeliveryLedger
 from hitmill.delivery.transport import RecordedTransport, Tracker
 from hitmill.operators.files import lines_of
+from hitmill.operators.line_keys import LINE_KEY
 from hitmill.operators.records import parse_records
 from hitmill.plans.hit_store import HitStore, SortedLines
 from hitmill.plans.importing import LINE_COUNTS, bulk_requests, run_import, validate_logs
-from hitmill.plans.reimports import LINE_KEY, LineLedger, OverlappingLogs
+from hitmill.plans.reimports import LineLedger, OverlappingLogs
 from hitmill.plans.rule_audits import apply_rule_changes
 from hitmill.plans.salvage import salvage
 from hitmill.plans.sites import prepare_site_imports
@@ -102,8 +103,7 @@ def import_new_lines(
         imports.add(archive.only(archive.files.where(chosen)), settings, willing_tracker(spark, data_dir))
         for chosen in (is_early, ~is_early)
     )
-    new_hits = F.col("submitted").alias("new_hits")
-    return first.union(second).select("file_id", "state", "known_hits", new_hits, "batches", "first_new_line")
+    return first.union(second).select("file_id", "state", "known_hits", "new_hits", "batches", "first_new_line")
 
 
 def backfill_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:

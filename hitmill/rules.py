@@ -1,6 +1,7 @@
 """Exclusion rules: which requests are not worth tracking."""
 
 import functools
+import hashlib
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -80,6 +81,11 @@ class RuleSet:
         """The address rules, ready to be joined."""
         return self.stored_networks or Networks.from_patterns(self.patterns("address"))
 
+    def digest(self) -> str:
+        """A text that changes if any rule does."""
+        stored = self.stored_networks.ranges.agg(F.bit_xor(F.xxhash64("*"))).first()[0] if self.stored_networks else 0
+        return hashlib.sha256(ascii((self.rules, stored)).encode()).hexdigest()
+
     def without(self, kind: str) -> Self:
         """The same rules with one kind switched off."""
         remaining = tuple(rule for rule in self.rules if rule.kind != kind)

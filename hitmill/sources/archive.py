@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum
 from hitmill.sources.log_files import LogSet, number_lines
+from hitmill.sources.scanning import text_lines
 from hitmill.storage import files
 from hitmill.storage.on_executors import file_system
 from hitmill.storage.scratch import materialize
@@ -59,21 +60,14 @@ def lay_out(contents: DataFrame, folder: str) -> None:
 
 
 def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
-    """Write each `value` as a line. Spark chose the names of these files, so its own text source can read them."""
+    """Write each `value` as a line. These files are ordinary and nobody else writes them, so none needs routing."""
     # Spark lists each top-level subfolder in a task of its own, so neighbouring logs share one.
     shelf = F.pmod(F.shiftright("file_id", 3), F.lit(_SHELVES))
     # The order must begin with the partition columns, or the writer replaces it with a sort of its own.
     in_order = texts.withColumn("shelf", shelf).sortWithinPartitions("shelf", "file_id", "line_no")
     in_order.select("shelf", "file_id", "value").write.partitionBy("shelf", "file_id").text(folder)
-    part = F.col("_metadata.file_path")
-    position = F.struct(
-        part.alias("part"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("count"),
-    )
-    file_id = F.substring_index(F.substring_index(part, "=", -1), "/", 1).cast("bigint")
-    text = texts.sparkSession.read.schema("value string").text(folder, recursiveFileLookup=True)
-    return text.select(file_id, position, F.make_valid_utf8("value")).toDF("file_id", "position", "line")
+    file_id = F.substring_index(F.substring_index("position.part", "=", -1), "/", 1).cast("bigint")
+    return text_lines(texts.sparkSession, [folder]).select(file_id.alias("file_id"), "position", "line")
 
 
 def _renumber(lines: DataFrame, archived: DataFrame) -> DataFrame:

@@ -1,117 +1,163 @@
-"""Finding the files behind paths, folders and patterns. Executors do it, one level of folders at a time."""
+"""Finding the files behind paths, folders and patterns. Executors do it, one level of folders at a time.
+
+Names are carried as bytes, so that none can be misread, and whatever fails does so for one entry alone.
+"""
 
 import fnmatch
 import functools
 import glob
 import hashlib
-import os
+import itertools
 import posixpath
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from hitmill.sources.reading import READ_ERRORS, can_decompress, edges_of
 from hitmill.storage import files
-from hitmill.storage.on_executors import file_system
+from hitmill.storage.on_executors import entries_of, kind_of, resolved, status_of
 from hitmill.storage.scratch import materialize
 
-# A row is a file, a path that leads nowhere, or a folder with the `patterns` that its next levels must match.
-_ENTRIES = pa.schema(
-    {
-        "path": pa.string(),
-        "location": pa.string(),
-        "patterns": pa.list_(pa.string()),
-        "file_id": pa.int64(),
-        "size": pa.int64(),
-        "modified_ms": pa.int64(),
-        "problem": pa.string(),
-    }
+_NAMED = {"path": pa.string(), "location": pa.binary(), "problem": pa.string()}
+
+# A row that `is_open` is a path that the caller named, or a folder with the `patterns` that its next levels must match.
+_ENTRIES = pa.schema(_NAMED | {"is_open": pa.bool_(), "patterns": pa.list_(pa.binary())})
+
+_FILES = pa.schema(
+    _NAMED
+    | dict.fromkeys(("stamp", "size", "modified_ms"), pa.int64())
+    | dict.fromkeys(("has_order_mark", "is_unended"), pa.bool_())
 )
 
+_ROWS_PER_BATCH = 10_000
+
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each file's `file_id`, `path`, `location`, `size` and `modified_ms`, stored.
+    r"""Each file's `path`, `location`, `stamp`, `size`, `modified_ms`, `has_order_mark` and `is_unended`, stored.
 
     A path names a file, or a folder with all files below it. If it is neither, it is taken for a
-    pattern whose `*`, `?` and `[...]` match within one name. A path that cannot be listed or finds
-    nothing is a row with a `problem`. A file's id follows from its location, size and modification
-    time, so it is the same in every run until the file changes. A file found twice is listed once.
+    pattern whose `*`, `?` and `[...]` match within one name. A path that finds nothing, and an entry that
+    cannot be listed or opened, is a row with a `problem`. A file found twice is listed once.
+
+    The `stamp` tells files apart, and stays the same until a file is written, touched or renamed. `path` is for
+    people: a byte that is not UTF-8 is shown as `\xHH`. To name such a file, use surrogates, as `os.fsdecode` does.
     """
     root, working = files.qualified(spark, "/").rstrip("/"), files.qualified(spark, ".")
 
-    def location(path: str) -> str:
-        if path.startswith("/"):
-            return root + path
-        return path if re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path) else f"{working}/{path}"
-
-    named = pa.Table.from_pylist([{"path": path, "location": location(path)} for path in paths], _ENTRIES)
-    pending, count, levels = spark.createDataFrame(named), len(paths), []
-    while count or not levels:
-        tasks = max(min(count, spark.sparkContext.defaultParallelism), 1)
-        entries = pending.repartition(tasks).mapInArrow(_explore, from_arrow_schema(_ENTRIES))
-        levels.append(materialize(entries, "listing"))
-        pending = levels[-1].where(F.isnull("file_id"))
-        count = pending.count()
-    found = functools.reduce(DataFrame.union, levels).where(F.isnotnull("file_id")).drop("patterns")
-    once = found.groupBy("file_id").agg(F.min(F.struct(*found.drop("file_id").columns)).alias("file"))
-    return materialize(once.select("file_id", "file.*"), "files")
-
-
-def _explore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, location, patterns in (row.values() for batch in batches for row in batch.select([0, 1, 2]).to_pylist()):
+    def named(path: str) -> dict:
+        has_scheme = re.match("[A-Za-z][A-Za-z0-9+.-]*:/", path)
+        location = root + path if path.startswith("/") else path if has_scheme else f"{working}/{path}"
+        return {"path": _shown(_encoded(path)), "location": _encoded(location), "is_open": True}
+
+    pending = spark.createDataFrame(pa.Table.from_pylist([*map(named, paths)], _ENTRIES))
+    levels, open_count, file_count = [], len(paths), 0
+    while open_count or not levels:
+        levels.append(materialize(_expanded(pending, open_count, _explore, _ENTRIES), "listing"))
+        pending = levels[-1].where("is_open")
+        open_count, count = levels[-1].agg(F.count_if("is_open"), F.count("*")).first()
+        file_count += count - open_count
+    found = functools.reduce(DataFrame.union, levels).where(~F.col("is_open"))
+    inspected = _expanded(found.select(*_NAMED), file_count, _inspect, _FILES)
+    once = inspected.groupBy("stamp").agg(F.min(F.struct(*inspected.columns)).alias("file"))
+    return materialize(once.select("file.*"), "files")
+
+
+def changed_files(listed: DataFrame, count: int, decompress: bool = False) -> DataFrame:
+    """The `file_id` of those among `count` files that are no longer as listed or, if asked, fail to `decompress`."""
+
+    def if_changed(file: dict) -> list[dict]:
         try:
-            entries = _resolve(path, location) if patterns is None else _children(path, location, patterns)
-        except (OSError, ValueError) as failure:
-            entries = [_failed(path, location, str(failure))]
-        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+            is_same = _stamp(file["location"], status_of(file["location"]).version) == file["stamp"]
+        except READ_ERRORS:
+            is_same = False
+        return [] if is_same and (not decompress or can_decompress(file["location"])) else [file]
+
+    return _expanded(listed.select("file_id", "location", "stamp"), count, if_changed, pa.schema({"file_id": "int64"}))
+
+
+def _expanded(rows: DataFrame, count: int, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+    """The rows that a function makes of each of `count` rows. These stand for slow calls, so all cores share them."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (result for batch in batches for row in batch.to_pylist() for result in expand(row))
+        while some := [*itertools.islice(made, _ROWS_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(some, schema)
 
+    tasks = max(min(count, rows.sparkSession.sparkContext.defaultParallelism), 1)
+    return rows.repartition(tasks).mapInArrow(in_batches, from_arrow_schema(schema))
 
-def _resolve(path: str, location: str) -> list[dict]:
+
+def _explore(row: dict) -> Iterator[dict]:
+    path, location, patterns = row["path"], row["location"], row["patterns"]
+    try:
+        yield from _resolve(path, location) if patterns is None else _children(path, location, patterns)
+    except READ_ERRORS as failure:
+        yield _leaf(path, location, str(failure))
+
+
+def _resolve(path: str, location: bytes) -> Iterable[dict]:
     """What a path that the caller named stands for."""
-    system, name = file_system(location)
-    if path and (info := system.get_file_info(name)).type != FileType.NotFound:
-        return [_file(path, location, info)] if info.is_file else _children(path, location, [])
+    if path and (kind := kind_of(location)) != FileType.NotFound:
+        return _children(path, location, []) if kind == FileType.Directory else [_leaf(path, location)]
     names = path.split("/")
-    first = next((place for place, name in enumerate(names) if glob.has_magic(name)), None)
-    if first is not None:
-        tail = len("/".join(names[first:]))
-        if entries := _children(path[:-tail], location[:-tail], [*filter(None, names[first:])]):
-            return entries
-    return [_failed(path, location, "no such file")]
-
-
-def _children(path: str, location: str, patterns: list[str]) -> list[dict]:
-    system, name = file_system(location)
-    entries = []
-    for info in system.get_file_info(FileSelector(name)):
-        own = posixpath.join(path, info.base_name), posixpath.join(location, info.base_name)
-        if patterns and not fnmatch.fnmatchcase(info.base_name, patterns[0]):
+    if depth := next((len(names) - place for place, name in enumerate(names) if glob.has_magic(name)), 0):
+        folder, *patterns = location.rsplit(b"/", depth)
+        entries = _children("/".join([*names[:-depth], ""]), folder + b"/", [*filter(None, patterns)])
+        if first := next(entries, None):
+            return itertools.chain([first], entries)
+    return [_leaf(path, location, "no such file")]
+
+
+def _children(path: str, location: bytes, patterns: list[bytes]) -> Iterator[dict]:
+    for name, is_folder in entries_of(location):
+        if patterns and not fnmatch.fnmatchcase(_decoded(name), _decoded(patterns[0])):
             continue
+        entry = _leaf(posixpath.join(path, _shown(name)), posixpath.join(location, name))
         # A link to a folder above would never end.
-        if info.type == FileType.Directory and not f"{_canonical(location)}/".startswith(f"{_canonical(own[1])}/"):
-            entries.append({"path": own[0], "location": own[1], "patterns": patterns[1:]})
-        elif info.is_file and len(patterns) <= 1:
-            entries.append(_file(*own, info))
-    return entries
+        if is_folder and not (resolved(location) + b"/").startswith(resolved(entry["location"]) + b"/"):
+            yield entry | {"is_open": True, "patterns": patterns[1:]}
+        elif not is_folder and len(patterns) <= 1:
+            yield entry
+
+
+def _leaf(path: str, location: bytes, problem: str | None = None) -> dict:
+    return {"path": path, "location": location, "problem": problem, "is_open": False}
+
+
+def _inspect(entry: dict) -> list[dict]:
+    problem = entry["problem"]
+    if problem is None:
+        try:
+            folder, name = posixpath.split(entry["location"])
+            location = posixpath.join(resolved(folder), name)
+            size, modified_ms, version = status_of(location)
+            known = {"location": location, "stamp": _stamp(location, version), "size": size, "modified_ms": modified_ms}
+            return [entry | known | edges_of(location, size)._asdict()]
+        except READ_ERRORS as failure:
+            problem = str(failure)
+    return [entry | {"stamp": _stable_id(entry["path"].encode()), "problem": problem}]
+
+
+def _stamp(location: bytes, version: bytes) -> int:
+    return _stable_id(resolved(location) + version)
 
 
-def _canonical(location: str) -> str:
-    return f"file:{os.path.realpath(file_system(location)[1])}" if location.startswith("file:") else location
+def _stable_id(description: bytes) -> int:
+    return int.from_bytes(hashlib.sha256(description).digest()[:8]) >> 1
 
 
-def _file(path: str, location: str, info: FileInfo) -> dict:
-    modified_ms = (info.mtime_ns or 0) // 1_000_000
-    file_id = _stable_id(f"{_canonical(location)}|{info.size}|{modified_ms}")
-    return {"path": path, "location": location, "file_id": file_id, "size": info.size, "modified_ms": modified_ms}
+def _encoded(name: str) -> bytes:
+    return name.encode(errors="surrogateescape")
 
 
-def _failed(path: str, location: str, problem: str) -> dict:
-    return {"path": path, "location": location, "file_id": _stable_id(path), "problem": problem}
+def _decoded(name: bytes) -> str:
+    return name.decode(errors="surrogateescape")
 
 
-def _stable_id(text: str) -> int:
-    return int.from_bytes(hashlib.sha256(text.encode()).digest()[:8]) >> 1
+def _shown(name: bytes) -> str:
+    return name.decode(errors="backslashreplace")

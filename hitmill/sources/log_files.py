@@ -5,22 +5,23 @@ carry a `position` instead, which `number_lines` turns into `line_no` once they
 An import stores its judged lines anyway, so it reads the text once and never shuffles it.
 """
 
+import abc
+import functools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.operators.files import line_number_shift, lines_of
 from hitmill.operators.skew import broadcast_if_few
 from hitmill.sources.listing import list_files
-from hitmill.sources.reading import read_lines
+from hitmill.sources.scanning import Step, scan_files
 from hitmill.storage.scratch import materialize
 
 
-@dataclass(frozen=True)
-class LogSet:
+class Logs(abc.ABC):
     """Log files with their lines.
 
     `files` has `file_id`, `path`, `arrived_at` and `readable`, and may name the `problem` of an unreadable
@@ -29,30 +30,75 @@ class LogSet:
     Lines whose file is not listed, or not readable, are ignored by every job.
     """
 
+    files: DataFrame
+    lines: DataFrame
+    numbered: Callable[[DataFrame], DataFrame]
+
+    @abc.abstractmethod
+    def scan(self, step: Step) -> DataFrame:
+        """Pass once over the lines, and store only what a step makes of them."""
+
+    @abc.abstractmethod
+    def only(self, files: DataFrame) -> Self:
+        """The same logs narrowed to some of their files, so that the lines of the others are not parsed."""
+
+
+@dataclass(frozen=True)
+class LogSet(Logs):
+    """Logs that are given as tables. A file keeps its id from run to run."""
+
     files: DataFrame
     lines: DataFrame
     numbered: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
+    def scan(self, step: Step) -> DataFrame:
+        return materialize(step(self.lines), "scanned")
+
     def only(self, files: DataFrame) -> Self:
-        """The same logs narrowed to some of their files, so that archived lines of the others are not parsed."""
         lines = lines_of(self.lines, files) if "line_no" in self.lines.columns else self.lines
         return replace(self, files=files, lines=lines)
 
 
-class _ListedLogs(LogSet):
+@dataclass(frozen=True)
+class LogFiles(Logs):
+    """Logs that lie in storage, where they may change or vanish at any time; see `open_logs`."""
+
+    files: DataFrame
+
+    @functools.cached_property
+    def lines(self) -> DataFrame:
+        """A stored copy of the text."""
+        return self.scan(lambda lines: lines)
+
+    def numbered(self, stored: DataFrame) -> DataFrame:
+        """Lines count from 1 in each file."""
+        return number_lines(stored)
+
+    def scan(self, step: Step) -> DataFrame:
+        return scan_files(self.files, step)
+
     def only(self, files: DataFrame) -> Self:
-        """The other files are not even opened."""
-        return replace(self, files=files, lines=read_lines(self.files.join(files, "file_id", "left_semi")))
+        return replace(self, files=self.files.join(files, "file_id", "left_semi"))
+
 
+def open_logs(
+    spark: SparkSession, paths: Sequence[str], live: bool = False, file_id: Callable[[Column], Column] | None = None
+) -> LogFiles:
+    """The files behind some paths, folders or patterns, as far as they go now; see `list_files`.
 
-def open_logs(spark: SparkSession, paths: Sequence[str]) -> LogSet:
-    """The files behind some paths, folders or patterns; see `list_files` and `read_lines`.
+    LF, CR LF and CR end a line, and bytes that are not UTF-8 become U+FFFD. Names ending in `.gz`, `.bz2` and
+    `.zst` are decompressed. A file that cannot be listed or read is unreadable and stops nothing. If the
+    logs are `live`, a last line without a line end is still being written and waits for a later run.
 
-    A file that cannot be listed or read is unreadable and stops nothing.
+    A file's id is its stamp, unless `file_id` derives a unique one from its path, such as a serial number.
     """
-    listed = list_files(spark, paths)
-    known = {"arrived_at": F.timestamp_millis("modified_ms"), "readable": F.isnull("problem")}
-    return _ListedLogs(listed.withColumns(known).drop("modified_ms"), read_lines(listed), number_lines)
+    known = {
+        "file_id": file_id(F.col("path")) if file_id else F.col("stamp"),
+        "arrived_at": F.timestamp_millis("modified_ms"),
+        "readable": F.isnull("problem"),
+        "last_line_waits": F.col("is_unended") & F.lit(live),
+    }
+    return LogFiles(list_files(spark, paths).withColumns(known).drop("modified_ms", "is_unended"))
 
 
 def number_lines(stored: DataFrame) -> DataFrame:
@@ -66,9 +112,9 @@ def number_lines(stored: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", F.col("position.count") + F.col("_shift")).drop("position", "_split", "_shift")
 
 
-def read_numbered_lines(logs: LogSet) -> DataFrame:
+def read_numbered_lines(logs: Logs) -> DataFrame:
     """All lines of the logs with their `line_no`."""
-    return logs.numbered(materialize(logs.lines, "lines"))
+    return logs.numbered(logs.scan(lambda lines: lines))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10_000) -> DataFrame:
@@ -81,6 +127,6 @@ def watch_folder(spark: SparkSession, folder: str, files_per_increment: int = 10
     return reader.load(folder, schema=schema, recursiveFileLookup=True).select("path")
 
 
-def open_arrivals(increment: DataFrame) -> LogSet:
+def open_arrivals(increment: DataFrame) -> LogFiles:
     """Open the files of one increment of `watch_folder`, which bounds their number."""
     return open_logs(increment.sparkSession, [row.path for row in increment.collect()])

@@ -1,13 +1,9 @@
-"""Reading listed files as lines, so that a file that fails does so alone.
-
-Spark's text source cannot serve here: it skips names that start with `_` or `.`, refuses those with
-a colon, drops a byte-order mark, and either fails the whole job for one file or passes that file
-off as empty. So tasks read their byte ranges through Arrow, a block at a time.
-"""
+"""Reading a file from start to end in a task, for the few that Spark's text source refuses, alters or fails on."""
 
+import codecs
 import contextlib
-import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,93 +11,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hitmill.limits import SPLIT_BYTES
-from hitmill.storage.on_executors import file_system
+from hitmill.storage.on_executors import open_file
 
-_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+# The endings of compressed files, with Arrow's names for their codecs.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
-# What opening a file costs, and how much text a compressed byte is expected to hold, for sizing tasks.
-_OPENING_BYTES, _COMPRESSION_RATIO = 1 << 17, 10
+READ_ERRORS = (OSError, ValueError, pa.ArrowException)
 
 _BLOCK_BYTES = 4 << 20
-_LINE_END = re.compile(rb"\r\n|\r|\n")
+_LINES = pa.schema({"file_id": pa.int64(), "count": pa.int64(), "line": pa.binary(), "read_error": pa.string()})
+
 
-_LINES = pa.schema(
-    {"file_id": pa.int64(), "offset": pa.int64(), "count": pa.int64(), "line": pa.binary(), "read_error": pa.string()}
-)
+class Edges(NamedTuple):
+    """Whether a file's text begins with a byte-order mark, and whether it stops within a line."""
 
+    has_order_mark: bool
+    is_unended: bool
 
-def read_lines(listed: DataFrame) -> DataFrame:
-    """`file_id`, `position` and `line` for the files of `list_files`, as far as they went when listed.
 
-    LF, CR LF and CR end a line, and bytes that are not UTF-8 become U+FFFD. Names ending in `.gz`,
-    `.bz2` and `.zst` are decompressed; other files are read in parallel splits. A failure is a row
-    with a `read_error` in place of a line.
+def read_whole_files(listed: DataFrame) -> DataFrame:
+    """`file_id`, `position` and `line` for listed files, as far as they went when listed.
+
+    A failure is a row with a `read_error` in place of a line. A file whose `last_line_waits` is read without it.
     """
-    spark, size = listed.sparkSession, F.col("size")
-    split_bytes = SPLIT_BYTES.of(spark)
-    is_compressed = F.substring_index("location", ".", -1).isin(*_CODECS)
-    step = F.when(is_compressed, size).otherwise(split_bytes)
-    start = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)).alias("start")
-    splits = listed.where(F.isnull("problem")).select("file_id", "location", size, start)
-    splits = splits.withColumn("stop", F.least(F.col("start") + step, size))
-    work = (F.col("stop") - F.col("start")) * F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1) + _OPENING_BYTES
-    count, total_work = splits.agg(F.count("*"), F.sum(work)).fillna(0).first()
-    tasks = min(count, max(spark.sparkContext.defaultParallelism, total_work // split_bytes))
-    lines = splits.repartition(max(tasks, 1)).mapInArrow(_read_splits, from_arrow_schema(_LINES))
-    position = F.struct(F.lit("").alias("part"), "offset", "count").alias("position")
+    files = listed.select("file_id", "location", "size", "last_line_waits")
+    lines = files.mapInArrow(_read, from_arrow_schema(_LINES))
+    position = F.struct(F.lit("").alias("part"), F.lit(0).cast("bigint").alias("offset"), "count").alias("position")
     line = F.make_valid_utf8(F.col("line").cast("string")).alias("line")
     return lines.select("file_id", position, line, "read_error")
 
 
-def _read_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for split in (row for batch in batches for row in batch.to_pylist()):
-        file_id, done = split.pop("file_id"), 0
-        try:
-            for lines in _whole_lines(_blocks(**split)):
-                counts = np.arange(done, done + len(lines))
-                place = np.full_like(counts, file_id), np.full_like(counts, split["start"]), counts
-                yield pa.record_batch([*place, lines, pa.nulls(len(lines), pa.string())], schema=_LINES)
-                done += len(lines)
-        except (OSError, pa.ArrowException) as failure:
-            row = {"file_id": file_id, "offset": split["start"], "count": done, "read_error": str(failure)}
-            yield pa.RecordBatch.from_pylist([row], _LINES)
-
-
-def _blocks(location: str, size: int, start: int, stop: int) -> Iterator[bytes]:
-    """The bytes of the lines that begin within a split."""
-    system, name = file_system(location)
-    with system.open_input_file(name) as file:
+def edges_of(location: bytes, size: int) -> Edges:
+    """A look at both ends of a file. A compressed one is no longer being written, so it counts as ended."""
+    with open_file(location) as file:
+        is_unended = size > 0 and not _codec(location) and file.read_at(1, size - 1) not in b"\r\n"
+    with _text_of(location, size) as text:
+        return Edges(text.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8, is_unended)
+
+
+def can_decompress(location: bytes) -> bool:
+    """False for a compressed file that is cut or damaged anywhere."""
+    try:
+        with _text_of(location, 0) as text:
+            while text.read(_BLOCK_BYTES):
+                pass
+    except READ_ERRORS:
+        return False
+    return True
+
+
+def _codec(location: bytes) -> str | None:
+    return CODECS.get(location.rpartition(b".")[2].decode(errors="replace"))
+
+
+@contextlib.contextmanager
+def _text_of(location: bytes, size: int) -> Iterator[pa.NativeFile]:
+    """The first `size` bytes of a plain file, or all the text of a compressed one."""
+    with open_file(location) as file:
         if file.size() < size:
             raise OSError("the file has been cut or replaced since it was listed")
-        if codec := _CODECS.get(name.rpartition(".")[2]):
-            stream = pa.CompressedInputStream(file, codec)
-        elif (first := _next_line_start(file, start, stop)) < stop:
-            stream = file.get_stream(first, _next_line_start(file, stop, size) - first)
-        else:
-            return
-        with contextlib.closing(stream):
-            yield from iter(lambda: stream.read(_BLOCK_BYTES), b"")
-
-
-def _next_line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
-    """The first place from `offset` on where a line begins, or `limit` if there is none before that."""
-    window = 1 << 12
-    for at in range(offset - 1, limit - 1, window) if offset else ():
-        # One byte more is read to see whether a CR at the window's end has an LF after it.
-        if (end := _LINE_END.search(file.read_at(window + 1, at))) and end.start() < window:
-            return min(at + end.end(), limit)
-    return limit if offset else 0
-
-
-def _whole_lines(blocks: Iterable[bytes]) -> Iterator[list[bytes]]:
+        codec = _codec(location)
+        with pa.CompressedInputStream(file, codec) if codec else file.get_stream(0, size) as text:
+            yield text
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file_id, location, size, last_line_waits in (row.values() for batch in batches for row in batch.to_pylist()):
+        done = 0
+        try:
+            with _text_of(location, size) as text:
+                for lines in _lines_by_block(text, last_line_waits):
+                    counts, no_errors = np.arange(done, done + len(lines)), pa.nulls(len(lines), pa.string())
+                    yield pa.record_batch([np.full_like(counts, file_id), counts, lines, no_errors], schema=_LINES)
+                    done += len(lines)
+        except READ_ERRORS as failure:
+            yield pa.RecordBatch.from_pylist([{"file_id": file_id, "count": done, "read_error": str(failure)}], _LINES)
+
+
+def _lines_by_block(text: pa.NativeFile, last_line_waits: bool) -> Iterator[list[bytes]]:
     unfinished: list[bytes] = []
-    for block in blocks:
+    while block := text.read(_BLOCK_BYTES):
         # A CR at the very end may be half of a line end, so it waits for the next block.
         cut = max(block.rfind(b"\n"), block.rfind(b"\r", 0, -1)) + 1
         if cut:
             yield b"".join([*unfinished, block[:cut]]).splitlines()
             unfinished = []
         unfinished.append(block[cut:])
-    if rest := b"".join(unfinished):
-        yield rest.splitlines()
+    yield b"".join(unfinished).splitlines()[: -1 if last_line_waits else None]

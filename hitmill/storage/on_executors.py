@@ -1,14 +1,90 @@
-"""Reaching shared storage from the Python side of a task, where Spark's own readers are not at hand."""
+"""Reaching shared storage from the Python side of a task, where Spark's own readers are not at hand.
 
+A name on a mounted disk may hold any bytes, so the functions for a user's files take locations as bytes.
+"""
+
+import os
+import posixpath
 import re
+import stat
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
 import pyarrow.fs
 
 
+class FileStatus(NamedTuple):
+    """What the storage says of a file. The `version` changes whenever the file is written, touched or replaced."""
+
+    size: int
+    modified_ms: int
+    version: bytes
+
+
 def file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a path as Hadoop spells it, that is without percent escapes, and the path within it."""
-    if local := re.fullmatch("(?s)(?:file:/*)?(/.*)", location):
-        return pyarrow.fs.LocalFileSystem(), local[1]
+    if path := mounted_path(location.encode()):
+        return pyarrow.fs.LocalFileSystem(), path.decode()
     store, path = re.fullmatch("(?s)([^/]*(?://[^/]*)?)(.*)", re.sub("^s3[an]:", "s3:", location)).groups()
     system, root = pyarrow.fs.FileSystem.from_uri(f"{store}/")
     return system, root.rstrip("/") + path
+
+
+def mounted_path(location: bytes) -> bytes | None:
+    """The operating system's path for a location on a mounted disk, else None."""
+    local = re.fullmatch(b"(?s)(?:file:/*)?(/.*)", location)
+    return local and local[1]
+
+
+def resolved(location: bytes) -> bytes:
+    """The location without links and without `.` and `..` among its names."""
+    path = mounted_path(location)
+    return b"file:" + os.path.realpath(path) if path else location
+
+
+def kind_of(location: bytes) -> pyarrow.fs.FileType:
+    """Whether a location is a `Directory`, is `NotFound`, or is something else."""
+    kinds = pyarrow.fs.FileType
+    if path := mounted_path(location):
+        return kinds.Directory if os.path.isdir(path) else kinds.File if os.path.lexists(path) else kinds.NotFound
+    system, name = file_system(location.decode())
+    return system.get_file_info(name).type
+
+
+def entries_of(folder: bytes) -> Iterator[tuple[bytes, bool]]:
+    """The name of each file, link and subfolder in a folder, and whether it leads to a folder."""
+    if path := mounted_path(folder):
+        with os.scandir(path) as entries:
+            for entry in entries:
+                if entry.is_symlink():
+                    yield entry.name, os.path.isdir(entry.path)
+                elif entry.is_dir() or entry.is_file():
+                    yield entry.name, entry.is_dir()
+    else:
+        system, name = file_system(folder.decode())
+        for info in system.get_file_info(pyarrow.fs.FileSelector(name)):
+            yield posixpath.basename(info.path).encode(), not info.is_file
+
+
+def status_of(location: bytes) -> FileStatus:
+    """The status of a regular file. Anything else raises an `OSError`."""
+    if path := mounted_path(location):
+        found = os.stat(path)
+        is_file, size, modified_ns = stat.S_ISREG(found.st_mode), found.st_size, found.st_mtime_ns
+        hidden_changes = found.st_ino, found.st_ctime_ns
+    else:
+        system, name = file_system(location.decode())
+        info = system.get_file_info(name)
+        is_file, size, modified_ns, hidden_changes = info.is_file, info.size, info.mtime_ns or 0, ()
+    if not is_file:
+        raise OSError("No such file, or not a regular one")
+    return FileStatus(size, modified_ns // 1_000_000, repr((size, modified_ns, *hidden_changes)).encode())
+
+
+def open_file(location: bytes) -> pa.NativeFile:
+    """A file opened for reading at any offset."""
+    if path := mounted_path(location):
+        return pa.OSFile(path)
+    system, name = file_system(location.decode())
+    return system.open_input_file(name)

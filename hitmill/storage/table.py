@@ -47,6 +47,7 @@ class StoredTable:
     load that it has already taken, which makes stopped or repeated jobs safe to run again.
     Very large rows need `rows_per_file`, because a reader decodes thousands of a file's rows at once.
     If later rows supersede earlier ones, `condense` can drop those whenever commits are merged.
+    Files that are written in the order of `sort_by` let a filter on that column skip most of them.
     """
 
     def __init__(
@@ -57,6 +58,7 @@ class StoredTable:
         partition_by: str | None = None,
         rows_per_file: int = 0,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -64,6 +66,12 @@ class StoredTable:
         self.partition_by = partition_by
         self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._condense = condense
+        self._order = [*filter(None, (partition_by, sort_by))]
+
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._latest().version
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some. Later changes do not affect the result."""
@@ -136,10 +144,11 @@ class StoredTable:
         target = f"{self.path}/{commit}"
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self.partition_by is None:
-            rows.write.options(**self._options).parquet(target)
+            in_order = rows.sortWithinPartitions(self._order) if self._order else rows
+            in_order.write.options(**self._options).parquet(target)
             return [commit]
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
+        balanced = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self._order)
         balanced.write.options(**self._options).partitionBy(self.partition_by).parquet(target)
         return [f"{commit}/{name}" for name in files.list_names(self.spark, target) if "=" in name]
 

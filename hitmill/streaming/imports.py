@@ -16,7 +16,7 @@ from hitmill.plans.hit_store import HIT_COLUMNS, QUARANTINE_COLUMNS
 from hitmill.plans.importing import deliver_logs
 from hitmill.schema import BAD, HIT_FIELDS, KEPT, text_columns
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import LogSet
+from hitmill.sources.log_files import Logs
 from hitmill.storage.payloads import PAYLOAD_COLUMNS
 from hitmill.storage.scratch import materialize
 from hitmill.streaming.job import StreamJob
@@ -112,7 +112,7 @@ class FileImport(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        open_files: Callable[[DataFrame], LogSet],
+        open_files: Callable[[DataFrame], Logs],
         settings: ImportSettings,
         transport: Transport | None = None,
     ):

@@ -15,12 +15,12 @@ from hitmill.__main__ import main
 from hitmill.defaults import BOT_SIGNATURES
 from hitmill.delivery.ledger import DeliveryLedger
 from hitmill.delivery.transport import HttpTransport
-from hitmill.limits import BATCHES_PER_TASK, SPLIT_BYTES
+from hitmill.limits import BATCHES_PER_TASK
 from hitmill.plans.importing import ImportFailed, bulk_requests, run_import, validate_logs
 from hitmill.rules import RuleSet
 from hitmill.schema import HIT_FIELDS
 from hitmill.settings import ImportSettings, load_settings
-from hitmill.sources.log_files import open_logs, read_numbered_lines
+from hitmill.sources.log_files import LogSet, open_logs, read_numbered_lines
 from tests.fake_tracker import TRACKER, FakeTracker
 from tests.support import log_line, spark_settings, stopped_at_commit
 
@@ -161,7 +161,7 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, settings, writ
     endings = [b"\r\n", b"\n", b"\r"]
     content = b"".join(text.encode() + endings[n % 3] for n, text in enumerate(texts))
     (tmp_path / "a.log").write_bytes(content + b"\xff\xc2\x85")
-    with spark_settings(spark, {SPLIT_BYTES.setting: "17"}):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "17"}):
         numbered = read_numbered_lines(open_logs(spark, [str(tmp_path / "a.log")]))
         states = validate_logs(open_logs(spark, [write_log("b.log", *pages(4), "x", "y")]), settings.rules)
     assert dict(numbered.select("line_no", "line").collect()) == dict(enumerate([*texts, "�\x85"], 1))
@@ -274,16 +274,17 @@ def test_a_failed_connection_fails_one_batch_and_is_tried_again_for_the_next(spa
 
 
 def test_a_ledger_never_vouches_for_hits_under_other_settings(spark, settings, write_log, tmp_path):
-    tracker, paths = FakeTracker(tmp_path / "posts"), [write_log("a.log", *pages(7))]
+    tracker, opened = FakeTracker(tmp_path / "posts"), open_logs(spark, [write_log("a.log", *pages(7))])
+    archived = LogSet(opened.files, read_numbered_lines(opened))
     options = {"transport": tracker, "ledger_folder": str(tmp_path / "ledger"), "check": False}
     original = replace(settings, rules=RuleSet.from_lists(paths=["/[0-3]"]))
-    assert run_import(spark, paths, original, **options).ok
+    assert run_import(spark, archived, original, **options).ok
     elsewhere = replace(TRACKER, url="https://other.invalid")
     for change in ({"rules": RuleSet()}, {"batch_size": 2}, {"site_id": "8"}, {"tracker": elsewhere}):
-        report = run_import(spark, paths, replace(original, **change), **options)
+        report = run_import(spark, archived, replace(original, **change), **options)
         assert (report.ok, by_name(report.failures, "cause")) == (False, {"a.log": ("settings_changed",)})
     without_effect = replace(original, rules=RuleSet.from_lists(paths=["/[0-3]", "/other"]))
-    assert run_import(spark, paths, without_effect, **options).ok
+    assert run_import(spark, archived, without_effect, **options).ok
     assert tracker.urls() == urls(7)[4:]
 
 

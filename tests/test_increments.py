@@ -12,6 +12,7 @@ from hitmill.rules import RuleSet
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet
 from hitmill.sources.tables import SCHEMAS
+from hitmill.storage.buckets import BucketedTable
 from hitmill.storage.table import StoredTable
 from hitmill.streaming.imports import BatchFiller
 from hitmill.streaming.receipts import ReceiptMatcher
@@ -37,6 +38,31 @@ def test_commits_are_merged_so_that_files_and_manifests_stay_few_and_small(spark
     assert max(manifest.stat().st_size for manifest in tmp_path.glob("_manifests/*.json")) < 300
 
 
+def rows_scanned(frame):
+    """The rows that the Parquet readers of a frame's first table hand on while it is computed."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_a_lookup_in_run_30_scans_no_more_state_than_in_run_3(spark, tmp_path):
+    table, scanned = BucketedTable(spark, str(tmp_path), "id bigint, shelf bigint", bucket_by="shelf"), {}
+    for run in range(1, 31):
+        table.append(spark.range(run * 1000, run * 1000 + 1000, 1, 1).withColumn("shelf", F.lit(run)), str(run))
+        if run in (3, 30):
+            with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+                found = table.matching(spark.range(run * 1000 + 990, 10**5).withColumn("shelf", F.lit(run)), ["id"])
+                scanned[run] = rows_scanned(found), found.count()
+    assert scanned == {3: (1000, 10), 30: (1000, 10)}
+
+
+def test_a_lookup_opens_only_its_own_days(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id bigint, day date", bucket_by="id", partition_by="day")
+    rows = spark.range(20).withColumn("day", F.when(F.col("id") > 0, F.date_from_unix_date(F.col("id").cast("int"))))
+    table.append(rows, "all")
+    found = table.matching(rows.where("id IN (0, 7)"), ["id"])
+    assert (sorted(row.id for row in found.collect()), len(found.inputFiles())) == ([0, 7], 2)
+
+
 def test_a_hit_store_reads_only_the_days_that_lose_hits(spark, tmp_path):
     store, settings = HitStore(spark, str(tmp_path)), ImportSettings(RuleSet())
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hitmill.operators import graphs
 from hitmill.operators import similarity
 from hitmill.operators.bloom import probe_bloom_filter, write_bloom_filter
+from hitmill.operators.line_keys import keyed_by_content
 from hitmill.operators.ordering import OrderedGroups, following, group_sum, latest, previous, running_sum
 from hitmill.operators.similarity import find_similar_partners
 from hitmill.operators.skew import HotKeys, SkewedTable
@@ -152,3 +153,12 @@ def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):
     assert positives.where("id < 20000").count() == 20_000
     assert positives.where("id >= 20000").count() < 100
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 3 * 20_000
+
+
+def test_content_keys_agree_exactly_as_far_as_files_do_across_stretches(spark):
+    length, edited = 40_000, {1: 0, 2: 20_000, 3: 1}
+    numbers = spark.range(1, length + 1).select(F.explode(F.lit([*edited])).alias("file_id"), F.col("id").alias("line_no"))
+    is_edited = F.col("line_no") == F.get(F.lit([*edited.values()]), F.col("file_id") - 1)
+    keyed = keyed_by_content(numbers.withColumn("digest", is_edited.cast("string")))
+    holders = keyed.groupBy("key", "shelf").agg(F.array_sort(F.collect_list("file_id")).cast("string").alias("files"))
+    assert dict(holders.groupBy("files").count().collect()) == {"[1, 2]": 19_999, "[1]": 20_001, "[2]": 20_001, "[3]": length}

@@ -10,10 +10,11 @@ from hitmill.operators.filters import exclude_bots
 from hitmill.operators.hits import judge_lines, kept_hits
 from hitmill.plans.crawlers import distinct_agents
 from hitmill.plans.hit_upkeep import without_resent
-from hitmill.plans.importing import JudgedLogs, bulk_requests
+from hitmill.plans.importing import bulk_requests
 from hitmill.plans.sites import prepare_site_imports
 from hitmill.queries import reports
 from hitmill.queries.imports import import_settings
+from hitmill.sources import log_files
 from hitmill.sources.tables import SCHEMAS, read_archive, read_rules, read_table
 from hitmill.streaming.dedupe import RequestDeduplicator
 from tests.support import plan_of, spark_settings
@@ -60,10 +61,10 @@ def test_a_thousand_sites_are_judged_by_the_same_plan_as_eight(spark, odd_dir, t
     def plan_for(count):
         own = [(n, 5, n % 2 == 0, [f"/{n}/*"], [f"x{n}"], [f"10.{n % 256}.0.0/16", "10.0.0.1"]) for n in range(count)]
         sites = spark.createDataFrame(own, SCHEMAS["site_settings"])
-        stopped_at_storing = mock.patch.object(JudgedLogs, "store", side_effect=InterruptedError)
+        stopped_at_storing = mock.patch.object(log_files, "materialize", side_effect=InterruptedError)
         with stopped_at_storing as store, pytest.raises(InterruptedError):
             prepare_site_imports(read_archive(spark, odd_dir), sites, read_rules(spark, odd_dir), str(tmp_path))
-        return re.sub(r"\d+|Location: .*", "", plan_of(store.call_args.args[1]))
+        return re.sub(r"\d+|Location: .*", "", plan_of(store.call_args.args[0]))
 
     # Where a long line of a plan is cut off would depend on the digits of its ids.
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "100000"}):

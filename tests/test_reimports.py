@@ -59,7 +59,7 @@ def test_overlapping_files_post_only_what_no_earlier_accepted_file_brought(spark
 
     def add(pages_by_file):
         status = OverlappingLogs(spark, str(tmp_path / "state")).add(logs(spark, pages_by_file), settings, tracker)
-        return sorted(status.select("file_id", "known_hits", "submitted", "first_new_line").collect())
+        return sorted(status.select("file_id", "known_hits", "new_hits", "first_new_line").collect())
 
     assert add({1: "acc", 2: "de!", 3: "cccd"}) == [(1, 0, 2, 2), (2, None, None, None), (3, 2, 2, 3)]
     for _ in range(2):
