@@ -5,12 +5,10 @@ match. The array may be null, and may hold nulls and repeats; `array_min` gives
 Matchers are plain expressions, so they need no shuffle, cannot skew and also work on streams.
 """
 
-import fnmatch
 import functools
-import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +16,10 @@ import regex
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from hitmill.functions.globs import GLOB, any_glob, matches_glob, parse_glob
+from hitmill.functions.lookup import ConstantTable
 from hitmill.functions.regexes import (
     jvm_regex,
     python_regex,
@@ -33,6 +34,11 @@ Patterns = tuple[tuple[int, str], ...]
 # A signature is looked up by at most this many characters of a word that it requires.
 _INDEX_WORD_LENGTH = 16
 
+# Paths often begin alike, so a glob is looked up by more.
+_GLOB_WORD_LENGTH = 64
+
+_MOST_COMPILED_GLOBS = 24
+
 
 def no_rules() -> Column:
     """The empty array of rule ids."""
@@ -40,33 +46,31 @@ def no_rules() -> Column:
 
 
 def matching_globs(text: Column, globs: Patterns) -> Column:
-    """The globs that match all of the text, case-sensitively. `*` also crosses slashes."""
-    if not globs:
-        return no_rules()
-    tests = [(rule_id, text.rlike(any_glob([glob]))) for rule_id, glob in globs]
-    return F.when(text.rlike(any_glob(glob for _, glob in globs)), _ids_where(tests))
-
+    """The globs that match all of the text, case-sensitively. `*` also crosses slashes.
 
-def any_glob(globs: Iterable[str]) -> str:
-    """One pattern for `rlike` that matches what any of the globs does."""
-    # A glob has no POSIX classes, so nothing in it may be taken for the end of one.
-    alternatives = "|".join(map(fnmatch.translate, globs)).replace(":]", r"\:]")
-    return jvm_regex(rf"\A(?:{alternatives or '(?!)'})")
-
-
-def any_glob_of(globs: Column | str) -> Column:
-    """`any_glob` for a column of lists, in which nulls are ignored."""
+    A few are compiled into one pattern. Of more, one scan finds those whose longest literal the text has.
+    """
+    if len(globs) <= _MOST_COMPILED_GLOBS:
+        tests = [(rule_id, text.rlike(any_glob([glob]))) for rule_id, glob in globs]
+        return F.when(text.rlike(any_glob(glob for _, glob in globs)), _ids_where(tests))
+    parsed = [{"id": rule_id, "glob": parse_glob(glob)} for rule_id, glob in globs]
+    rule_type = f"struct<id: bigint, glob: {from_arrow_type(GLOB).simpleString()}>"
+    candidates = _WordIndex([(rule["glob"]["longest"][:_GLOB_WORD_LENGTH], rule) for rule in parsed], rule_type)
+    return F.filter(candidates.filed_for(text), lambda rule: matches_glob(text, rule["glob"]))["id"]
 
-    @F.arrow_udf("string")
-    def translate(lists: pa.Array) -> pa.Array:
-        return pa.array([any_glob(listed or ()) for listed in lists.to_pylist()], pa.string())
 
-    return translate(F.array_compact(globs))
+def matching_suffixes(text: Column, suffixes: Patterns) -> Column:
+    """The suffixes that end the text, taken literally. It takes one lookup for each length that they have."""
+    ids_by_suffix = defaultdict(list)
+    for rule_id, suffix in suffixes:
+        ids_by_suffix[suffix].append(rule_id)
+    table = ConstantTable(ids_by_suffix, "array<bigint>")
 
+    def of_length(length: Column) -> Column:
+        return F.coalesce(table[F.substr(text.cast("binary"), -length, length).cast("string")], no_rules())
 
-def matching_suffixes(text: Column, suffixes: Patterns) -> Column:
-    """The suffixes that end the text, taken literally."""
-    return _ids_where([(rule_id, text.endswith(suffix)) for rule_id, suffix in suffixes])
+    lengths = F.lit(sorted({len(suffix.encode()) for suffix in ids_by_suffix})).cast("array<int>")
+    return F.flatten(F.transform(lengths, of_length))
 
 
 def is_signature(pattern: str) -> bool:
@@ -86,11 +90,8 @@ def matching_signatures(agent: Column, signatures: Patterns) -> Column:
     """
     index = _index_signatures(signatures)
     found = _ids_where([(rule_id, agent.rlike(pattern)) for rule_id, pattern in index.unindexed])
-    if index.word_regex:
-        by_word = F.from_json(F.lit(index.by_word), "map<string, array<struct<id: bigint, regex: string>>>")
-        words = F.array_distinct(F.regexp_extract_all(agent, F.lit(index.word_regex), 1))
-        candidates = F.flatten(F.transform(words, lambda word: by_word[word]))
-        confirmed = F.filter(candidates, lambda candidate: F.rlike(agent, candidate["regex"]))
+    if index.by_word:
+        confirmed = F.filter(index.by_word.filed_for(agent), lambda candidate: F.rlike(agent, candidate["regex"]))
         found = F.concat(found, confirmed["id"])
     if index.beyond_jvm:
         found = F.concat(found, _matching_in_python(agent, index.beyond_jvm))
@@ -115,9 +116,25 @@ def _ids_where(tests: list[tuple[int, Column]]) -> Column:
     return F.array(*(F.when(test, rule_id) for rule_id, test in tests)).cast("array<bigint>")
 
 
+class _WordIndex:
+    """Rules, each filed under a word without which it cannot match. The empty word is in every text."""
+
+    def __init__(self, filed: Sequence[tuple[str, dict]], rule_type: str):
+        filed_under, by_word = shortest_prefixes(word for word, _ in filed if word) | {"": ""}, defaultdict(list)
+        for word, rule in filed:
+            by_word[filed_under[word]].append(rule)
+        self._table, self._has_empty_word = ConstantTable(by_word, f"array<{rule_type}>"), "" in by_word
+        self._finder = word_finder(words) if (words := sorted(filter(None, by_word))) else "((?!))"
+
+    def filed_for(self, text: Column) -> Column:
+        """The rules whose word the text has, found in one scan of it."""
+        words = F.array_distinct(F.regexp_extract_all(text, F.lit(self._finder), 1))
+        words = F.array_append(words, "") if self._has_empty_word else words
+        return F.flatten(F.transform(words, lambda word: self._table[word]))
+
+
 class _SignatureIndex(NamedTuple):
-    word_regex: str
-    by_word: str
+    by_word: _WordIndex | None
     unindexed: Patterns
     beyond_jvm: Patterns
 
@@ -126,14 +143,13 @@ class _SignatureIndex(NamedTuple):
 def _index_signatures(signatures: Patterns) -> _SignatureIndex:
     spelled = {pattern: jvm_regex(_searchable(pattern)) for _, pattern in signatures if _suits_jvm(pattern)}
     required = {pattern: [word[:_INDEX_WORD_LENGTH] for word in required_words(pattern)] for pattern in spelled}
-    filed_under = shortest_prefixes(word for words in required.values() for word in words)
-    by_word = defaultdict(list)
-    for rule_id, pattern in signatures:
-        for word in sorted({filed_under[word] for word in required.get(pattern, ())}):
-            by_word[word].append({"id": rule_id, "regex": spelled[pattern]})
+    filed = [
+        (word, {"id": rule_id, "regex": spelled[pattern]})
+        for rule_id, pattern in signatures
+        for word in sorted(set(required.get(pattern, ())))
+    ]
     return _SignatureIndex(
-        word_regex=word_finder(sorted(by_word)) if by_word else "",
-        by_word=json.dumps(by_word),
+        by_word=_WordIndex(filed, "struct<id: bigint, regex: string>") if filed else None,
         unindexed=tuple((rule_id, spelled[pattern]) for rule_id, pattern in signatures if required.get(pattern) == []),
         beyond_jvm=tuple((rule_id, pattern) for rule_id, pattern in signatures if pattern not in spelled),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.matching import any_glob_of
+from hitmill.functions.globs import matches_glob, parsed_globs
 from hitmill.functions.text import fingerprint
 from hitmill.functions.urls import bare_host
 from hitmill.functions.values import status_code, total
@@ -63,21 +63,37 @@ def _globs() -> Column:
     return F.when(bare.endswith("*"), F.array(bare)).otherwise(F.array(bare, F.concat(bare, F.lit("[?#;]*"))))
 
 
-def _fixed_section(path: Column) -> Column:
-    """The first segment with its slashes, or nothing if it is the only one or is variable."""
-    return F.regexp_extract(path, r"\A/(?!\{(?:id|name)\})[^/]*/", 0)
+def _possible_pairs(templates: DataFrame, uris: DataFrame) -> DataFrame:
+    """Each URI with the parsed globs of the templates whose `prefix` it starts with and whose `marker` it has.
+
+    A template's prefix is the folder before its first variable part, or all of it if it has none. Its marker
+    is the last literal segment after that, which tells apart the many templates of one folder.
+    """
+    template, uri = F.col("template"), F.col("uri")
+    prefix = F.regexp_replace(template, r"(?s)(?<=/)[^/]*?(?:\{(?:id|name)\}|;).*", "")
+    markers = F.regexp_extract_all(F.substr(template, F.length(prefix) + 1), F.lit(r"/([^/?#;{]++)(?!\{)"), 1)
+    marker = F.coalesce(F.try_element_at(markers, F.lit(-1)), F.lit(""))
+    keys = {"prefix": prefix, "marker": marker, "globs": parsed_globs("globs")}
+    rules = materialize(templates.withColumns(keys).select("host", template, *keys), "glob-rules")
+
+    def folder(depth: Column) -> Column:
+        return F.concat(F.call_function("substring_index", uri, F.lit("/"), depth), F.lit("/"))
+
+    depths = F.lit(rules.agg(F.collect_set(F.regexp_count("prefix", F.lit("/")))).first()[0]).cast("array<int>")
+    prefixes = F.array_distinct(F.array_append(F.transform(depths, folder), F.regexp_extract(uri, r"\A[^?#;]*", 0)))
+    exposed = uris.select("host", uri, "requests", template.alias("own"), F.explode(prefixes).alias("prefix"))
+    by_prefix = SkewedTable(materialize(exposed, "exposed-uris"), ["host", "prefix"])
+    in_use = by_prefix.join(rules.select("host", "prefix").distinct())
+    segments = F.array_distinct(F.array_append(F.regexp_extract_all(uri, F.lit("/([^/?#;]++)"), 1), ""))
+    marked = materialize(in_use.withColumn("marker", F.explode(segments)), "marked-uris")
+    return SkewedTable(marked, ["host", "prefix", "marker"]).join(rules)
 
 
 def _effects_of_globs(templates: DataFrame, uris: DataFrame) -> DataFrame:
-    """What each template's globs drop. A URI meets only the templates of its own path, of its section and of none."""
-    template, uri = F.col("template"), F.col("uri")
-    reach = F.when(template.rlike(r"\{(?:id|name)\}|;"), _fixed_section(template)).otherwise(template)
-    rules = templates.select("host", template, reach.alias("reach"), any_glob_of("globs").alias("regex"))
-    reaches = F.array_distinct(F.array(F.regexp_extract(uri, r"\A[^?#;]*", 0), _fixed_section(uri), F.lit("")))
-    exposed = uris.select("host", uri, "requests", template.alias("own"), F.explode(reaches).alias("reach"))
-    pairs = SkewedTable(materialize(exposed, "exposed-uris"), ["host", "reach"]).join(materialize(rules, "glob-rules"))
+    """What each template's globs drop."""
+    template, pairs = F.col("template"), _possible_pairs(templates, uris)
     is_own = F.col("own") == template
-    return pairs.where(F.rlike(uri, "regex")).groupBy("host", template).agg(
+    return pairs.where(F.exists("globs", lambda glob: matches_glob(F.col("uri"), glob))).groupBy("host", template).agg(
         total(F.when(is_own, F.col("requests"))).alias("dropped_requests"),
         total(F.when(~is_own, F.col("requests"))).alias("other_requests"),
         F.count_distinct(F.when(~is_own, F.col("own"))).alias("other_templates"),

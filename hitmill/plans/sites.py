@@ -1,12 +1,13 @@
 """Preparing the imports of many sites in one pass, each file under its own site's settings.
 
-The settings are joined to the lines as data, so the plan is the same for any number of sites.
+The settings are joined to the lines as data, so the plan is the same for any number of sites, and no
+pattern is compiled for a line.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.matching import any_glob_of
+from hitmill.functions.globs import matches_glob, parsed_globs
 from hitmill.operators.batches import batch_count, file_payloads
 from hitmill.operators.files import if_accepted, lines_of
 from hitmill.operators.filters import Chain, matching_rules, with_chain_verdicts
@@ -39,7 +40,7 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
 
     # A site's own rules have no ids, so a match counts as one of rule 0.
     own_rules = {
-        "path": F.array(F.when(F.rlike("uri", "path_regex"), 0)),
+        "path": F.array(F.when(F.exists("globs", lambda glob: matches_glob(F.col("uri"), glob)), 0)),
         "extension": F.array(F.when(F.exists("extensions", lambda suffix: F.endswith("url_path", suffix)), 0)),
         "bot": F.when(F.col("exclude_bots"), matching_rules("bot", shared.patterns("bot"))),
     }
@@ -62,10 +63,10 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
 
 
 def _usable_sites(site_settings: DataFrame) -> tuple[DataFrame, Networks]:
-    """The sites that can be imported, stored with their globs as one `path_regex`, and all their networks."""
+    """The sites that can be imported, stored with their parsed `globs`, and all their networks."""
     usable = site_settings.where(F.col("batch_size") >= 1)
     blocks = usable.select("site_id", F.posexplode(F.array_compact("addresses")).alias("rule_id", "pattern"))
     networks = Networks.from_table(blocks, scope="site_id")
     with_networks = networks.ranges.select("scope", F.lit(True)).toDF("site_id", "has_networks").distinct()
-    sites = usable.withColumn("path_regex", any_glob_of("paths")).drop("paths", "addresses")
+    sites = usable.withColumn("globs", parsed_globs("paths")).drop("paths", "addresses")
     return materialize(sites.join(with_networks, "site_id", "left").fillna({"has_networks": False}), "sites"), networks

@@ -7,10 +7,11 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hitmill.defaults import BOT_SIGNATURES, STATIC_EXTENSIONS
 from hitmill.functions.addresses import address_key
-from hitmill.functions.matching import matching_globs, matching_signatures
+from hitmill.functions.matching import matching_globs, matching_signatures, matching_suffixes
 from hitmill.functions.regexes import required_words
 from hitmill.limits import CONFIGURATION_ROWS, INLINE_ADDRESS_RULES
 from hitmill.operators.filters import with_network_outcome, with_verdicts
@@ -176,6 +177,27 @@ def test_globs_match_like_the_standard_library(spark, globs, uris):
     patterns = RuleSet.from_lists(paths=globs).patterns("path")
     expected = [{rule_id for rule_id, glob in patterns if fnmatch.fnmatchcase(uri, glob)} for uri in uris]
     assert matched_ids(spark, matching_globs, patterns, uris) == expected
+    assert matched_ids(spark, matching_globs, patterns[:20], uris) == [ids & {*range(21)} for ids in expected]
+
+
+@settings(max_examples=4)
+@given(batches_of(joined("a", "b", ".", "é", "🦊"), 60), batches_of(joined("a", "b", "B", ".", "é", "©", "🦊")))
+def test_suffixes_match_like_endswith(spark, suffixes, paths):
+    patterns = RuleSet.from_lists(extensions=suffixes).patterns("extension")
+    expected = [{rule_id for rule_id, suffix in patterns if path.endswith(suffix)} for path in paths]
+    assert matched_ids(spark, matching_suffixes, patterns, [*paths, None]) == [*expected, set()]
+
+
+@pytest.mark.parametrize(("matcher", "pattern"), [(matching_globs, "/section/{}/*"), (matching_suffixes, "/{}/x")])
+def test_the_expression_is_the_same_for_thirty_rules_and_thirty_thousand(spark, matcher, pattern):
+    few, many = (tuple((n, pattern.format(n)) for n in range(count)) for count in (30, 30_000))
+    assert matched_ids(spark, matcher, many, ["/section/29999/x", "/section/30000/x"]) == [{29_999}, set()]
+
+    def expressions(patterns):
+        matched = spark.range(1).select(matcher(F.col("id").cast("string"), patterns).alias("ids"))
+        return re.findall(r'"class":"([\w.]+)"', matched._jdf.queryExecution().optimizedPlan().toJSON())
+
+    assert expressions(many) == expressions(few)
 
 
 def test_a_signature_is_found_at_the_end_of_a_very_long_agent(spark):
