@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitmill.functions.addresses import address_key, client_ip
-from hitmill.functions.matching import Patterns, matching_globs, matching_signatures, matching_suffixes
+from hitmill.functions.matching import Patterns, matching_globs, matching_signatures, matching_suffixes, no_rules
 from hitmill.functions.urls import repair_slashes, uri_path
 from hitmill.functions.values import bind
 from hitmill.operators.networks import Networks, with_network_rules
@@ -109,15 +109,14 @@ def trackable(records: DataFrame, rules: RuleSet) -> DataFrame:
 class Chain:
     """The rules as expressions over a row, so that they may differ from row to row.
 
-    `matches` gives the ids of the matching path, extension and bot rules. `first` chooses the
-    deciding one among such ids, or among those of the `networks` of the row's `scope`.
+    `matches` gives the ids of the matching path, extension and bot rules. Of the `networks`, only those
+    of the row's `scope` apply.
     """
 
     matches: Mapping[str, Column]
     networks: Networks
     has_networks: Column
     scope: Column | int = 0
-    first: Callable[[Column], Column] = F.array_min
 
     @classmethod
     def of(cls, rules: RuleSet) -> Self:
@@ -128,22 +127,43 @@ class Chain:
 
 def with_chain_verdicts(records: DataFrame, chain: Chain) -> DataFrame:
     """Like `with_verdicts`, for rules that may depend on the row."""
-
-    def first_match(kind: str) -> Column:
-        def labelled(rule_id: Column) -> Column:
-            return F.when(rule_id.isNotNull(), F.struct(F.lit(kind).alias("kind"), rule_id.alias("rule_id")))
-
-        return bind(chain.first(chain.matches[kind]).cast("bigint"), labelled)
-
     findings = {
-        "_match": F.coalesce(*map(first_match, _MATCHERS)),
+        "_match": _first_match({kind: F.array_min(ids) for kind, ids in chain.matches.items()}),
         "_has_networks": chain.has_networks,
         # Taken in the same projection as the matchers, the key costs no further copy of the row.
         "address": _request_parts()["address"],
     }
     rows = with_network_rules(with_request_parts(records).withColumns(findings), chain.networks, chain.scope)
-    rows = rows.withColumn("_network_rule", chain.first(F.col("network_rules"))).drop("network_rules")
-    return with_fields_of(rows, _decision(from_lines="parsed" in records.columns)).drop(*findings, "_network_rule")
+    return _with_decision(rows.withColumn("_network_rule", F.array_min("network_rules")).drop("network_rules"))
+
+
+def with_all_matches(records: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add the request parts, and as `matches` the sorted ids of the rules of all kinds that match."""
+    of_kinds = (F.coalesce(matching_rules(kind, rules.patterns(kind)), no_rules()) for kind in _MATCHERS)
+    matches = F.sort_array(F.array_distinct(F.array_compact(F.concat(*of_kinds, "network_rules"))))
+    located = with_network_rules(with_request_parts(records), rules.networks)
+    return located.withColumn("matches", matches).drop("network_rules")
+
+
+def with_verdicts_from(located: DataFrame, deciding_rules: Mapping[str, Column], has_networks: Column) -> DataFrame:
+    """Like `with_verdicts`, for records with request parts whose deciding rule of each kind, or null, is known."""
+    findings = {"_match": _first_match(deciding_rules), "_network_rule": deciding_rules["address"]}
+    return _with_decision(located.withColumns(findings | {"_has_networks": has_networks}))
+
+
+def _first_match(deciding_rules: Mapping[str, Column]) -> Column:
+    def of_kind(kind: str) -> Column:
+        def labelled(rule_id: Column) -> Column:
+            return F.when(rule_id.isNotNull(), F.struct(F.lit(kind).alias("kind"), rule_id.alias("rule_id")))
+
+        return bind(deciding_rules[kind].cast("bigint"), labelled)
+
+    return F.coalesce(*map(of_kind, _MATCHERS))
+
+
+def _with_decision(rows: DataFrame) -> DataFrame:
+    decided = with_fields_of(rows, _decision(from_lines="parsed" in rows.columns))
+    return decided.drop("_match", "_has_networks", "_network_rule", "address")
 
 
 @functools.cache

@@ -1,59 +1,85 @@
 """Judging each request by the rules that were in force when it was received.
 
-Every version of an edited rule is a rule of its own, with the period in which it holds. All are
-matched at once, and only those of the right period count. So the plan does not grow with the edits.
+Requests are matched once against the distinct patterns that were in force at any time among them. Which of the
+matches count is settled by two temporal joins: of each request with its *era*, the period between two changes, and
+of each distinct era and set of matches with the versions of those patterns. The history stays in the cluster, and
+versions that ended before the first request or began after the last cost nothing.
 """
 
-import json
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.functions.blocks import parse_network
-from hitmill.limits import fetch_configuration
-from hitmill.operators.filters import Chain, with_chain_verdicts
+from hitmill.operators.filters import with_all_matches, with_verdicts_from
+from hitmill.operators.periods import join_periods
+from hitmill.operators.skew import join_lookup
 from hitmill.rules import RuleSet
+from hitmill.schema import DROPPED
 from hitmill.storage.scratch import materialize
 
-_PERIODS = "array<struct<version: bigint, rule_id: bigint, since: bigint, until: bigint, is_network: boolean>>"
-_ALWAYS = -(2**63), 2**63 - 1
+_CASE = ["matches", "_era"]
 
 
 def with_verdicts_as_received(requests: DataFrame, rule_table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Like `with_verdicts` under the changes made up to each row's `received_at`; the latest is `rules_as_of`."""
-    versions = materialize(_versions(rule_table, changes), "rule-versions")
-    unedited = rule_table.join(changes, "rule_id", "left_anti")
-    rules = RuleSet.from_table(unedited.union(versions.select("version", "kind", "pattern").dropna()))
-    listed = [
-        row.asDict() | {"is_network": row.kind == "address" and parse_network(row.pattern or "") is not None}
-        for row in fetch_configuration(versions)
-    ]
-    periods, now = F.from_json(F.lit(json.dumps(listed)), _PERIODS), F.unix_micros("received_at")
-
-    def holds(period: Column) -> Column:
-        return (period["since"] <= now) & (now < period["until"])
-
-    def rule_in_force(matched: Column) -> Column:
-        period = F.get(periods, (F.array_position(periods["version"], matched) - 1).cast("int"))
-        return F.when(period.isNull(), matched).when(holds(period), period["rule_id"])
-
-    lasting_networks = bool(RuleSet.from_table(unedited.where(F.col("kind") == "address")).networks)
-    chain = replace(
-        Chain.of(rules),
-        has_networks=F.lit(lasting_networks) | F.exists(periods, lambda period: period["is_network"] & holds(period)),
-        first=lambda matched: F.array_min(F.transform(matched, rule_in_force)),
-    )
-    changed = F.filter(periods["since"], lambda since: since.between(_ALWAYS[0] + 1, now))
-    return with_chain_verdicts(requests, chain).withColumn("rules_as_of", F.timestamp_micros(F.array_max(changed)))
+    """Like `with_verdicts` under the changes made up to each row's `received_at`; the latest is `rules_as_of`.
+
+    A row without that time is judged like the earliest.
+    """
+    received = F.unix_micros("received_at")
+    first, last = requests.agg(F.min(received), F.max(received)).fillna(0).first()
+    versions = materialize(_versions(rule_table, changes, first, last + 1), "rule-versions")
+    patterns = versions.select("pattern_id", "kind", "pattern").dropna().distinct()
+    rules = RuleSet.from_table(patterns.withColumnRenamed("pattern_id", "rule_id"))
 
+    timed = requests.withColumn("_received", F.coalesce(received, F.lit(first)))
+    in_eras = join_periods(with_all_matches(timed, rules), _eras(versions, first, last + 1), "_received")
+    matched = materialize(in_eras, "matched-requests")
+    decided = join_lookup(matched, _deciding_rules(matched, versions), _CASE, "left")
+    judged = with_verdicts_from(decided, {kind: F.col("_rules")[kind] for kind in DROPPED}, F.col("_networks") > 0)
+    return judged.drop(*_CASE, "_received", "_rules", "_networks")
 
-def _versions(rule_table: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each state of each edited rule, from `since` up to `until` in microseconds. A deleted rule has no kind."""
-    original = rule_table.join(changes, "rule_id", "left_semi").withColumn("since", F.lit(_ALWAYS[0]))
+
+def _versions(rule_table: DataFrame, changes: DataFrame, start: int, stop: int) -> DataFrame:
+    """Each state of each rule within a span, from `since` up to `until` in microseconds. A deleted one has no kind."""
     kind = F.when(~F.col("deleted"), F.col("kind")).alias("kind")
-    since = F.unix_micros("changed_at").alias("since")
-    edits = changes.distinct().select("rule_id", kind, "pattern", since, "change_id")
-    until = F.lead("since", default=_ALWAYS[1]).over(Window.partitionBy("rule_id").orderBy("since", "change_id"))
-    states = original.unionByName(edits, allowMissingColumns=True).withColumn("until", until)
-    return states.withColumn("version", F.xxhash64("rule_id", "since")).where(F.col("since") < F.col("until"))
+    edits = changes.select("rule_id", kind, "pattern", "changed_at", "change_id")
+    states = rule_table.select("rule_id", "kind", "pattern").unionByName(edits, allowMissingColumns=True)
+    changed = F.unix_micros("changed_at")
+    replaced = F.lead(changed).over(Window.partitionBy("rule_id").orderBy("changed_at", "change_id"))
+    period = {"since": F.greatest(changed, F.lit(start)), "until": F.least(replaced, F.lit(stop))}
+    lasting = states.withColumns(period).where(F.col("since") < F.col("until"))
+    return lasting.withColumn("pattern_id", F.xxhash64("kind", "pattern"))
+
+
+def _eras(versions: DataFrame, start: int, stop: int) -> DataFrame:
+    """The periods between changes. Each `_era` has its `rules_as_of` and its number of valid `_networks`."""
+
+    @F.arrow_udf("int")
+    def count_networks(patterns: pa.Array) -> pa.Array:
+        return pa.array([int(parse_network(text or "") is not None) for text in patterns.to_pylist()], pa.int32())
+
+    counted = versions.withColumn("gain", count_networks(F.when(F.col("kind") == "address", F.col("pattern"))))
+    begun = F.struct("since", F.col("changed_at").alias("as_of"), "gain")
+    ended = F.struct(F.col("until").alias("since"), F.lit(None).alias("as_of"), (-F.col("gain")).alias("gain"))
+    events = counted.select(F.inline(F.array(begun, ended)))
+    beginning = versions.sparkSession.range(start, start + 1, numPartitions=1).select("id", F.lit(None), F.lit(0))
+    moments = events.union(beginning).groupBy("since").agg(F.max("as_of").alias("as_of"), F.sum("gain").alias("gain"))
+    # There is one row for each moment of the span at which a rule changed, so one task can put them in order.
+    in_order = Window.orderBy("since")
+    return moments.select(
+        "since",
+        F.lead("since", default=stop).over(in_order).alias("until"),
+        F.col("since").alias("_era"),
+        F.col("as_of").alias("rules_as_of"),
+        F.sum("gain").over(in_order).alias("_networks"),
+    )
+
+
+def _deciding_rules(matched: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each distinct set of matches and era, stored: as `_rules` the lowest id in force of each kind."""
+    cases = matched.select(_CASE).distinct().withColumn("pattern_id", F.explode("matches"))
+    periods = versions.select("pattern_id", "kind", "rule_id", "since", "until")
+    in_force = join_periods(cases, periods, "_era", ["pattern_id"])
+    lowest = (F.min(F.when(F.col("kind") == kind, F.col("rule_id"))).alias(kind) for kind in DROPPED)
+    return materialize(in_force.groupBy(_CASE).agg(F.struct(*lowest).alias("_rules")), "deciding-rules")

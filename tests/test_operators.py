@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hitmill.operators import graphs
-from hitmill.operators import similarity
+from hitmill.operators import graphs, similarity
 from hitmill.operators.bloom import probe_bloom_filter, write_bloom_filter
 from hitmill.operators.line_keys import keyed_by_content
 from hitmill.operators.ordering import OrderedGroups, following, group_sum, latest, previous, running_sum
+from hitmill.operators.periods import join_periods
 from hitmill.operators.similarity import find_similar_partners
 from hitmill.operators.skew import HotKeys, SkewedTable
 from hitmill.operators.spans import event_spans
@@ -156,9 +156,20 @@ def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):
 
 
 def test_content_keys_agree_exactly_as_far_as_files_do_across_stretches(spark):
-    length, edited = 40_000, {1: 0, 2: 20_000, 3: 1}
-    numbers = spark.range(1, length + 1).select(F.explode(F.lit([*edited])).alias("file_id"), F.col("id").alias("line_no"))
-    is_edited = F.col("line_no") == F.get(F.lit([*edited.values()]), F.col("file_id") - 1)
-    keyed = keyed_by_content(numbers.withColumn("digest", is_edited.cast("string")))
+    lines = spark.range(1, 40_001).toDF("line_no").withColumn("file_id", F.explode(F.lit([0, 1, 20_000])))
+    keyed = keyed_by_content(lines.withColumn("digest", (F.col("line_no") == F.col("file_id")).cast("string")))
     holders = keyed.groupBy("key", "shelf").agg(F.array_sort(F.collect_list("file_id")).cast("string").alias("files"))
-    assert dict(holders.groupBy("files").count().collect()) == {"[1, 2]": 19_999, "[1]": 20_001, "[2]": 20_001, "[3]": length}
+    expected = {"[0, 20000]": 19_999, "[0]": 20_001, "[20000]": 20_001, "[1]": 40_000}
+    assert dict(holders.groupBy("files").count().collect()) == expected
+
+
+def test_moments_meet_exactly_the_periods_that_hold_them(spark):
+    draw = random.Random(0)
+    starts = [draw.randint(-(10**digits), 10**digits) for digits in [1, 3, 6, 18] * 50]
+    periods = [(n, n % 3, since, since + draw.choice([0, 1, 16, 17, 5000, 2**62])) for n, since in enumerate(starts)]
+    moments = {(key, edge + shift) for _, key, *edges in periods for edge in edges for shift in (-1, 0)}
+    rows = spark.createDataFrame([*moments], "key int, at bigint")
+    table = spark.createDataFrame(periods, "n int, key int, since bigint, until bigint")
+    assert sorted(join_periods(rows, table, "at", ["key"]).collect()) == sorted(
+        (key, at, n) for key, at in moments for n, own, since, until in periods if key == own and since <= at < until
+    )
