@@ -22,6 +22,12 @@ _OPTIONAL_FIELDS = ("http_x_forwarded_for", "remote_addr", "http_accept", "geoip
 
 _OBJECT_START = re.compile(r'\{[ \t\r\n]*["}]')
 
+# Python would accept NaN and Infinity, which `int` refuses, and refuse integers that `float` accepts.
+_STRICT_NUMBERS = {"parse_constant": int, "parse_int": float}
+
+# A failure within so many characters of the end of a text may be due to that end, as in a cut escape.
+_LONGEST_TOKEN = 12
+
 
 def salvage(tables: SortedLines, settings: ImportSettings) -> DataFrame:
     """Mend the quarantined lines, add their hits to `recovered`, and release the lines that are fully mended.
@@ -54,15 +60,29 @@ def mended_records(line: Column) -> Column:
 
 
 def _mended(line: str) -> Iterator[str]:
-    # Python would accept NaN and Infinity, which `int` refuses, and refuse integers that `float` accepts.
-    decoder, position = json.JSONDecoder(parse_constant=int, parse_int=float), 0
+    decoder, position = json.JSONDecoder(**_STRICT_NUMBERS), 0
     while start := _OBJECT_START.search(line, position):
-        try:
-            members, position = decoder.raw_decode(line, start.start())
-        except (ValueError, RecursionError):
-            position = start.start() + 1
-            continue
+        members, position = _object_at(decoder, line, start.start())
         if isinstance(members.get("request_uri"), str):
             # Of repeated keys the last counts, so appending leaves every other value as it was written.
             additions = "".join(f',"{field}":""' for field in _OPTIONAL_FIELDS if members.get(field) is None)
             yield f"{line[start.start() : position - 1]}{additions}}}"
+
+
+def _object_at(decoder: json.JSONDecoder, line: str, start: int) -> tuple[dict, int]:
+    """The members of the object that begins at a place, or none, and where to search on.
+
+    Reporting a failure takes time for all the text before it, so the decoder sees a window that grows as needed.
+    """
+    size = 1024
+    while True:
+        try:
+            members, length = decoder.raw_decode(line[start : start + size])
+            return members, start + length
+        except json.JSONDecodeError as failure:
+            ran_out = failure.pos >= size - _LONGEST_TOKEN or failure.msg.startswith("Unterminated string")
+            if not ran_out or start + size >= len(line):
+                return {}, start + 1
+        except (ValueError, RecursionError):
+            return {}, start + 1
+        size *= 4

@@ -7,13 +7,13 @@ import pytest
 
 from hitmill.plans.hit_store import SortedLines
 from hitmill.plans.reimports import LineLedger, OverlappingLogs
-from hitmill.plans.salvage import salvage
+from hitmill.plans.salvage import mended_records, salvage
 from hitmill.rules import RuleSet
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet
 from hitmill.sources.tables import SCHEMAS
 from tests.fake_tracker import TRACKER, FakeTracker
-from tests.support import lines, log_line, stopped_at_commit
+from tests.support import evaluate, lines, log_line, stopped_at_commit
 
 
 @pytest.fixture
@@ -87,3 +87,8 @@ def test_salvage_finds_whole_objects_and_adds_their_hits_once(spark, settings, t
     salvage(tables, settings)
     assert sorted(hit.line_no for hit in tables.recovered.read().collect()) == [1, 1, 3, 4, 5]
     assert [row.line for row in tables.quarantine.read().orderBy("line_no").collect()] == [*damaged][4:]
+
+
+def test_long_objects_are_found_whole_after_a_megabyte_of_false_starts(spark):
+    records = [log_line(http_referer="ü" * length) for length in (*range(60, 110), 5000)]
+    assert evaluate(spark, mended_records, ['{"a" ' * 200_000 + "".join(records)]) == [records]
