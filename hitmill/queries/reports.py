@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hitmill.plans import load, site_reports, visits
+from hitmill.plans import load, page_loads, site_reports, software, visits
 from hitmill.plans.links import LinkGraph
 from hitmill.settings import ImportSettings
 from hitmill.sources.tables import read_archive, read_hits, read_requests, read_rules
@@ -101,3 +101,13 @@ def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clicks each page lies from a home page, and which pages no followed link reaches."""
     return LinkGraph.of(read_hits(spark, data_dir)).click_depth()
+
+
+def client_software(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report which platforms, browsers and tools each site's visitors use, and in which versions."""
+    return software.software_shares(read_hits(spark, data_dir))
+
+
+def page_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit the dropped static assets to the page views that loaded them, to show what the tracker never sees."""
+    return page_loads.page_weights(read_requests(spark, data_dir), read_rules(spark, data_dir))

@@ -139,6 +139,25 @@ def test_site_search_terms(spark, data_dir):
     assert_same_rows(dicts(reports.site_search_terms(spark, data_dir)), expected)
 
 
+def test_client_software(spark, data_dir):
+    def declared(agent):
+        outside, depth = "", 0
+        for character in agent:
+            outside += "" if depth else character.replace("(", " ")
+            depth = max(depth + (character == "(") - (character == ")"), 0)
+        platform = re.split("[;()]", agent.partition("(")[2])[0].strip(" ") or None
+        pieces = (re.match("([^/]+)/([0-9]+)", piece) for piece in outside.split(" "))
+        return {(platform, *found.groups()) for found in pieces if found} or {(platform, None, None)}
+
+    hits, visitors = stored_rows(data_dir, "tracked_hits"), defaultdict(list)
+    for hit in hits:
+        for software in declared(hit["ua"] or ""):
+            visitors[hit["idsite"], *software].append((hit["cip"], hit["ua"]))
+    site_hits = Counter(hit["idsite"] for hit in hits)
+    expected = [(*key, len(own), len(set(own)), len(own) / site_hits[key[0]]) for key, own in visitors.items()]
+    assert Counter(map(tuple, reports.client_software(spark, data_dir).collect())) == Counter(expected)
+
+
 def test_anonymize_hits(spark, data_dir):
     # The secret is made up for the test.
     secret = b"made-up secret"

@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
-from hitmill.queries import audits, filtering, reports, upkeep
+from hitmill.queries import audits, filtering, reports, streams, upkeep
 from tests.odd_warehouse import write_warehouse
 from tests.support import REQUEST, dicts, log_line
 
@@ -159,3 +159,86 @@ def test_extending_the_signatures_never_lets_a_bot_back_in(run):
         ("Zorp", 1, 1, 1, 1),
         (None, 1, 1, 1, 1),
     ]
+
+
+JOURNEYS = [
+    *(hit(seconds, path) for seconds, path in [(0, "/a"), (10, "/a?x"), (30, "/b"), (60, "/a"), (60, "/b")]),
+    *(hit(seconds, path) for seconds, path in [(1861, "/a"), (3661, "/c")]),
+    hit(5, "/b", "another"),
+]
+A, B, C = (f"https://example.org/{page}" for page in "abc")
+
+
+def test_a_reload_is_no_move_and_no_move_joins_two_visits(run):
+    moves = run(reports.page_transitions, tracked_hits=numbered("hit_id", JOURNEYS))
+    assert moves == [("1", A, B, 2, 1, 2 / 3), ("1", A, C, 1, 1, 1 / 3), ("1", B, A, 1, 1, 1.0)]
+
+
+def test_the_last_hit_of_a_visit_is_an_exit_and_has_no_time_on_page(run):
+    assert run(reports.entry_exit_pages, tracked_hits=numbered("hit_id", JOURNEYS)) == [
+        ("1", A, 4, 2, 0, 0, (10 + 20 + 0 + 1800) / 4),
+        ("1", B, 3, 1, 2, 1, 30.0),
+        ("1", C, 1, 0, 1, 0, None),
+    ]
+
+
+def test_a_cohort_is_the_week_of_the_first_hit_and_may_skip_weeks(run):
+    times = {"a": [0, 5, 2 * WEEK], "b": [WEEK - 1], "c": [-1, 0]}
+    hits = [hit(seconds, visitor=visitor) for visitor, own in times.items() for seconds in own]
+    assert run(reports.weekly_retention, tracked_hits=numbered("hit_id", hits)) == [
+        ("1", date(2024, 1, 1), 0, 1, 1, 1.0),
+        ("1", date(2024, 1, 1), 1, 1, 1, 1.0),
+        ("1", date(2024, 1, 8), 0, 2, 2, 1.0),
+        ("1", date(2024, 1, 8), 2, 1, 2, 0.5),
+    ]
+
+
+def test_a_link_has_recovered_only_if_its_page_was_served_after_its_last_failure(run):
+    answers = [(0, "404", f"{B}?x"), (5, "410", B), (9, "404", "-"), (9, "200", C), (20, "301", C), (20, "403", B)]
+    hits = [hit(seconds, "/a#top", dimension2=status, urlref=referrer) for seconds, status, referrer in answers]
+    assert run(reports.broken_links, tracked_hits=numbered("hit_id", hits)) == [
+        ("1", A, B, 2, at(0), at(5), True),
+        ("1", A, None, 1, at(9), at(9), False),
+    ]
+
+
+def test_an_asset_goes_to_one_view_of_the_last_thirty_seconds_or_to_none(run):
+    page = "https://www.example.org/a"
+    views = [request(seconds, request_uri="/a?q", bytes_sent="1") for seconds in (-40, -10, -10)]
+    views += [request(request_uri="/a", time_iso8601="soon", bytes_sent="many")]
+    asset = {"request_uri": "/a.js", "http_referer": f"{page}?q"}
+    assets = [request(seconds, **asset, bytes_sent=size) for seconds, size in [(-10, "10"), (20, "20"), (21, "400")]]
+    assets += [request(**asset, http_user_agent=None, bytes_sent="800")]
+    rules = [{"rule_id": 1, "kind": "extension", "pattern": "js"}]
+    weights = run(reports.page_weights, access_log=numbered("record_id", views + assets), exclusion_rules=rules)
+    assert weights == [(page, 4, 3, 2, 3, 30), (None, 0, 0, 2, 0, 1200)]
+
+
+def test_software_is_declared_only_outside_comments(run):
+    agents = ["A/05.1( X11 (b) C/2; d)D/7x A/05 /3 E/x F/1/2) (G/4", ")H/1()", None, None]
+    hits = numbered("hit_id", [hit(0, ua=agent) for agent in agents])
+    assert run(reports.client_software, tracked_hits=hits) == [
+        *(("1", "X11", *software, 1, 1, 0.25) for software in [("A", "05"), ("D", "7"), ("F", "1")]),
+        ("1", None, ")H", "1", 1, 1, 0.25),
+        ("1", None, None, None, 2, 1, 0.5),
+    ]
+
+
+def test_a_change_holds_from_its_own_moment_and_the_last_of_a_moment_wins(run):
+    rules = [{"rule_id": 7, "kind": "bot", "pattern": "curl"}]
+    edits = [(10, 9, "path", "/items*"), (20, 9, "path", "*"), (20, 9, None, None), (20, 3, "bot", "curl")]
+    edits += [(30, 3, None, None), (30, 7, "address", "10.0.0.0/8"), (40, 7, "address", "no block")]
+    changes = [
+        {"changed_at": at(seconds), "rule_id": rule_id, "kind": kind, "pattern": pattern, "deleted": kind is None}
+        for seconds, rule_id, kind, pattern in edits
+    ]
+    requests = [request(seconds, remote_addr="?", http_x_forwarded_for="") for seconds in (9, 10, 19, 20, 39, 40)]
+    tables = {"access_log": numbered("record_id", requests), "rule_changes": numbered("change_id", changes)}
+    assert run(streams.stream_rule_updates, exclusion_rules=rules, **tables) == [
+        (0, "bot", 7, None),
+        (1, "path", 9, at(10)),
+        (2, "path", 9, at(10)),
+        (3, "bot", 3, at(20)),
+        (4, "error", None, at(30)),
+        (5, "kept", None, at(40)),
+    ]
