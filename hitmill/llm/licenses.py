@@ -3,8 +3,8 @@
 A notice that may have k edits is cut into k + 1 seeds, of which one must survive intact. One
 Aho-Corasick pass finds all seeds, and bounded-error matching runs only around those.
 
-Texts and notices are compared as words joined by single spaces, with A-Z in lower case. A word is
-a stretch of ASCII letters, digits and non-ASCII characters. A null text is empty.
+Texts and notices are compared as stretches of letters and digits, joined by single spaces and with A-Z
+in lower case. Words are counted more coarsely: there every non-ASCII character is part of one.
 """
 
 import re
@@ -31,6 +31,10 @@ NOTICES = LICENSE_NAMES | {
     "permission is hereby granted free of charge": "mit",
     "apache license version 2.0": "apache",
     "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
+    "lgplv3": "lgpl",
+    "agplv3": "agpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
     "mozilla public license": "mpl",
@@ -44,14 +48,29 @@ NOTICES = LICENSE_NAMES | {
     "creative commons attribution-sharealike": "cc-by-sa",
     "cc by-nc": "cc-by-nc",
     "creative commons attribution-noncommercial": "cc-by-nc",
+    "cc by-nc-sa": "cc-by-nc-sa",
+    "creative commons attribution-noncommercial-sharealike": "cc-by-nc-sa",
+    "cc by-nc-nd": "cc-by-nc-nd",
+    "creative commons attribution-noncommercial-noderivatives": "cc-by-nc-nd",
     "cc by-nd": "cc-by-nd",
     "creative commons attribution-noderivatives": "cc-by-nd",
     "cc0 1.0": "cc0",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
+    # SPDX identifiers. Those that are also ordinary words need their label before them.
+    "license-identifier: mit": "mit",
+    "license-identifier: apache": "apache",
+    "bsd-2-clause": "bsd",
+    "bsd-3-clause": "bsd",
+    "gpl-2.0": "gpl",
+    "gpl-3.0": "gpl",
+    "lgpl-2.1": "lgpl",
+    "lgpl-3.0": "lgpl",
+    "agpl-3.0": "agpl",
+    "mpl-2.0": "mpl",
 }
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\W_]+")
 
 _FINDING = pa.struct(
     {
@@ -63,6 +82,7 @@ _FINDING = pa.struct(
         "edits": pa.int32(),
         "score": pa.float64(),
         "superseded": pa.bool_(),
+        "is_plain": pa.bool_(),
     }
 )
 _SCAN = pa.struct({"n_words": pa.int64(), "findings": pa.list_(_FINDING)})
@@ -76,10 +96,13 @@ def scan_licenses(
     A finding has the `label` and `notice`, its `start` and exclusive `end` in code points, the number
     of its first `word`, its `edits`, and as `score` the share of the notice that is intact. It covers
     whole words. It is `superseded` if it overlaps a finding with another label that explains more
-    characters, as "general public license" does within "lesser general public license".
+    characters, as "general public license" does within "lesser general public license". It `is_plain`
+    if it neither holds nor touches a non-ASCII character, such as a curly quotation mark.
 
     A notice may have an edit for every `characters_per_edit`. A shorter one may still have one in a
     word of more than half that length, such as "license", while the acronym beside it must be exact.
+
+    A null text is empty. Repeated rows each get their scan, other columns play no part, and no rows give none.
     """
     return over_texts(_NoticeSearch(notices, characters_per_edit, most_edits), _SCAN, text)
 
@@ -125,7 +148,8 @@ class _NoticeSearch:
 
     def __call__(self, texts: pa.Array) -> list[dict]:
         characters = Characters.of(pc.ascii_lower(texts))
-        words = characters.words(lambda alphabet: np.strings.isalnum(alphabet) | (alphabet > "\x7f"))
+        is_alphanumeric = characters.classify(np.strings.isalnum)
+        words, counted = map(characters.stretches, (is_alphanumeric, is_alphanumeric | (characters.points > 0x7F)))
         # In `joined`, word i follows the space at `spaces[i]`.
         spaces = bounds_of(words.lengths + 1)
         points = np.full(spaces[-1] + 1, ord(" "), "<u4")
@@ -137,18 +161,20 @@ class _NoticeSearch:
             matches = self._matches(joined[first : stop + 1])
             for match, superseded in zip(matches, _superseded(matches), strict=True):
                 first_word, after = spaces.searchsorted([first + match.start - 1, first + match.end])
+                start, end = words.starts[first_word], words.ends[after - 1]
                 yield {
                     "label": match.notice.label,
                     "notice": match.notice.phrase,
-                    "start": words.starts[first_word] - characters.bounds[row],
-                    "end": words.ends[after - 1] - characters.bounds[row],
-                    "word": first_word - words.bounds[row],
+                    "start": start - characters.bounds[row],
+                    "end": end - characters.bounds[row],
+                    "word": counted.ends.searchsorted(start) - counted.bounds[row],
                     "edits": match.edits,
                     "score": match.intact / len(match.notice.words),
                     "superseded": superseded,
+                    "is_plain": characters.string[max(start - 1, 0) : end + 1].isascii(),
                 }
 
-        return [{"n_words": count, "findings": [*findings(row)]} for row, count in enumerate(words.counts.tolist())]
+        return [{"n_words": count, "findings": [*findings(row)]} for row, count in enumerate(counted.counts.tolist())]
 
     def _matches(self, joined: str) -> list[_Match]:
         """Verify the notice around each place that a seed points at. The text has a space at both ends."""

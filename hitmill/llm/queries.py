@@ -102,7 +102,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(findings["label"])), ",")
 
     def is_named(finding: Column) -> Column:
-        return finding["notice"].isin(*LICENSE_NAMES) & (finding["edits"] == 0)
+        return finding["notice"].isin(*LICENSE_NAMES) & (finding["edits"] == 0) & finding["is_plain"]
 
     scanned = read_texts(spark, data_dir, "documents").select("doc_id", scan_licenses("text").alias("scan"))
     findings = F.col("scan.findings")

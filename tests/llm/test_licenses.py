@@ -1,5 +1,6 @@
 """Licence scans. The damaged notices are made up for the tests."""
 
+import itertools
 import random
 import re
 
@@ -30,7 +31,7 @@ def test_exact_names_are_found_where_their_words_follow_each_other(spark, texts)
             for name, label in LICENSE_NAMES.items()
             if words[at : at + len(name.split())] == name.split()
         ]
-        exact = [one for one in scan.findings if one.notice in LICENSE_NAMES and not one.edits]
+        exact = [one for one in scan.findings if one.notice in LICENSE_NAMES and not one.edits and one.is_plain]
         assert [(one.word, one.label) for one in exact] == expected
         assert scan.n_words == len(words)
 
@@ -49,6 +50,31 @@ def test_a_notice_is_found_wherever_its_allowed_edits_fall(spark):
         assert [(one.label, one.edits <= edits) for one in scan.findings] == [("bsd", True)]
 
 
+def test_seeds_find_what_comparing_every_run_of_words_finds(spark):
+    generator, notice = random.Random(2), "abba baab abab"
+
+    def distance(text):
+        row = range(len(notice) + 1)
+        for done, character in enumerate(text, 1):
+            above, row = row, [done]
+            for place, letter in enumerate(notice):
+                row.append(min(above[place] + (character != letter), above[place + 1] + 1, row[place] + 1))
+        return row[-1]
+
+    def fewest_edits(words):
+        runs = (" ".join(words[start:stop]) for start, stop in itertools.combinations(range(len(words) + 1), 2))
+        return min([3, *map(distance, runs)])
+
+    damage = ["", "a", "b", " ", "ab"]
+    texts = [
+        "".join(generator.choice(damage) if generator.random() < 0.2 else letter for letter in f"ab {notice} ba")
+        for _ in range(500)
+    ]
+    scans = applied(spark, lambda text: scan_licenses(text, {notice: "x"}, characters_per_edit=7), texts)
+    found = [min([3, *(finding.edits for finding in scan.findings)]) for scan in scans]
+    assert found == [fewest_edits(text.split()) for text in texts] and {*found} == {0, 1, 2, 3}
+
+
 def test_spans_point_into_the_original_text_and_the_best_notice_wins(spark):
     cases = {
         "🦊 (c) ALL  Rights -- Resreved.": [],
@@ -56,6 +82,9 @@ def test_spans_point_into_the_original_text_and_the_best_notice_wins(spark):
         "Apache Licence": [("apache", "Apache Licence", 1)],
         "the GNU Lesser General Public License": [("lgpl", "Lesser General Public License", 0)],
         "Komm mit. Licensed under CC BY-NC 4.0": [("cc-by-nc", "CC BY-NC", 0)],
+        "under the “MIT\xa0License”": [("mit", "MIT\xa0License", 0)],
+        "GPLv3 or CC BY-NC-ND": [("gpl", "GPLv3", 0), ("cc-by-nc-nd", "CC BY-NC-ND", 0)],
+        "SPDX-License-Identifier: Apache-2.0": [("apache", "License-Identifier: Apache", 0)],
         "submit license keys to the general public": [],
     }
     assert dict(zip(cases, map(described, cases, applied(spark, scan_licenses, [*cases])), strict=True)) == cases
@@ -85,10 +114,11 @@ def test_odd_rows_have_no_findings_and_no_notice_spans_two_texts(spark):
 
 
 def test_the_report_keeps_exact_names_beside_what_supersedes_them(spark, tmp_path):
-    texts = ["MIT License or Lesser General Public License", "apache licence", None]
+    texts = ["MIT License or Lesser General Public License", "apache licence", None, "“MIT License”"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     assert [row[:8] for row in sorted(queries.license_scan(spark, str(tmp_path)).collect())] == [
         (0, 7, 2, 0, 4, "gpl,mit", "gpl,lgpl,mit", 1.0),
         (1, 2, 0, None, None, "", "apache", 13 / 14),
         (2, 0, 0, None, None, "", "", 0.0),
+        (3, 2, 0, None, None, "", "mit", 1.0),
     ]
