@@ -5,7 +5,8 @@ cancels all that they share, and the rest is read out by peeling cells that hold
 (Goodrich and Mitzenmacher, 2011). So a table need only be as large as the edit, not as the text.
 
 A paragraph is a line that is not blank, without the white space around it. Their order does not
-matter, but their number does. A null text is empty and has no paragraph.
+matter, but their number does. A null text is empty and has no paragraph. Rows are independent:
+repeated ones each get their result, other columns play no part, and no rows give none.
 """
 
 import base64

@@ -57,6 +57,29 @@ def test_the_longest_piece_goes_to_the_cheapest_sequence_with_room():
     assert len(balance([7, 7, 6], Packing(capacity=10, smallest_cut=4))) == 3
 
 
+@given(batches_of(st.lists(st.integers(1, 50), max_size=30), 40))
+def test_the_heaps_choose_what_looking_at_every_sequence_chooses(pools):
+    packing = Packing(capacity=20, hidden_size=2, smallest_cut=3)
+
+    def naive(lengths):
+        pieces = [Piece(n, at, min(20, length - at)) for n, length in enumerate(lengths) for at in range(0, length, 20)]
+        waiting = [piece for piece in pieces if piece.length < 20]
+        sequences = [[] for _ in range(0, sum(piece.length for piece in waiting), 20)]
+        costs, rooms = defaultdict(float), defaultdict(lambda: 20)
+        while waiting:
+            waiting.remove(piece := min(waiting, key=lambda piece: (-piece.length, piece)))
+            chosen = min(range(len(sequences)), key=lambda n: (-min(rooms[n], piece.length), costs[n]))
+            if rooms[chosen] < min(piece.length, 3):
+                chosen, sequences = len(sequences), [*sequences, []]
+            taken = min(rooms[chosen], piece.length)
+            waiting += [Piece(piece.document, piece.start + taken, piece.length - taken)] * (taken < piece.length)
+            sequences[chosen].append(piece._replace(length=taken))
+            rooms[chosen], costs[chosen] = rooms[chosen] - taken, costs[chosen] + packing.cost(taken)
+        return [[piece] for piece in pieces if piece.length == 20] + sequences
+
+    assert [balance(lengths, packing) for lengths in pools] == [*map(naive, pools)]
+
+
 def test_costs_vary_less_than_when_sequences_are_filled_in_order_of_length():
     generator, packing = random.Random(0), Packing()
     lengths = [min(1 + int(generator.lognormvariate(5.5, 1)), 2047) for _ in range(4000)]

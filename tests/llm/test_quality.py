@@ -60,6 +60,30 @@ def test_a_circular_boundary_is_learned_and_noise_is_calibrated(spark):
     assert (chances[inside].mean(), chances[~inside].mean()) == pytest.approx((0.7, 0), abs=0.1)
 
 
+def test_raw_scores_approach_those_of_exact_kernel_ridge_regression(spark):
+    labels = ((POINTS**2).sum(axis=1) < 2).astype(float)
+    model = CalibratedRidge.fit(examples(spark, labels), features(600), penalty=1.0)
+    kernel = np.exp(-((POINTS[:, None] - POINTS) ** 2).sum(axis=2) / (2 * 1.5**2))
+    exact = kernel @ np.linalg.pinv(kernel + np.eye(len(POINTS)), hermitian=True) @ (labels - labels.mean())
+    assert model.features(rows_as_lists(POINTS)) @ model.weights == pytest.approx(exact, abs=0.05)
+
+
+def test_the_calibration_is_that_of_fitting_again_without_each_row(spark):
+    labels = ((POINTS**2).sum(axis=1) < 1 + np.arange(len(POINTS)) % 3).astype(float)
+    vectors, centred = features(16)(rows_as_lists(POINTS)), labels - labels.mean()
+
+    def left_out(row):
+        others = np.delete(vectors, row, axis=0)
+        weights = np.linalg.pinv(others.T @ others + 0.05 * np.eye(16)) @ others.T @ np.delete(centred, row)
+        return labels.mean() + vectors[row] @ weights
+
+    scores = np.floor(500 * np.array([*map(left_out, range(len(POINTS)))])).clip(-1, 500)
+    steps, pools, counts = np.unique(scores, return_inverse=True, return_counts=True)
+    knots, levels = isotonic((steps + 0.5) / 500, np.bincount(pools, labels), counts)
+    model = CalibratedRidge.fit(examples(spark, labels), features(16), penalty=0.05)
+    assert model.knots == pytest.approx(knots) and model.levels == pytest.approx(levels)
+
+
 def test_held_out_labels_are_never_seen_and_repeated_ones_are_averaged(spark):
     labels = documents(spark, [(n, 1) for n in range(50)] + [(0, 0), (1, None), (None, 1)], LABELS)
     held_out = {row.doc_id for row in labels.where(is_held_out()).collect()}
