@@ -5,13 +5,17 @@ sets share, down to single tokens. The known sets of a bucket resemble each othe
 suffices, so a set first tries one of them for each bucket. That settles most sets that have a
 partner in linear work.
 
-The others are held against all known sets, so no partner is missed. With every set's tokens sorted
-from rare to common, two sets can only be similar enough if they share an early token, if enough
-tokens remain after it (Xiao et al., 2008), and if small bitmaps of their tokens differ little
-(Sandes et al., 2020). A salted join tests these bounds, and only the pairs that pass are measured.
-Its work grows with the product of the unsettled and the known sets that share an early token.
+The others are held against all known sets of their buckets. With every set's tokens sorted from rare
+to common, two sets can only be similar enough if they share an early token, if enough tokens remain
+after it (Xiao et al., 2008), and if small bitmaps of their tokens differ little (Sandes et al., 2020).
+A salted join tests these bounds, and only the pairs that pass are measured.
+
+Buckets of early tokens lose no partner, but they fill up as the sets grow in number. So their meetings are
+counted first. If there are many, bands are tried instead: longer ones keep buckets small, and more of them
+are then needed to find a pair at the threshold 99 times in 100. The buckets that take the least work are used.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -30,6 +34,15 @@ _BITMAP_WORDS = [f"bits_{index}" for index in range(12)]
 # A seeker meets many holders of a token, so tokens with so many times fewer seekers are worth splitting.
 _MEETING_COST = 100
 
+# Filing a set in a bucket takes as long as so many meetings.
+_FILING_COST = 20
+
+# Bands that must find every partner: their lengths, the signature that they draw on, and how often they may miss.
+_FULL_BAND_LENGTHS, _FULL_SIGNATURE, _MISS_PROBABILITY = range(3, 9), 512, 0.01
+
+# The meetings under bands of some length are estimated from so many of them.
+_TRIAL_BANDS = 8
+
 # Keeps a floating-point error from excluding a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 
@@ -44,10 +57,10 @@ def find_similar_partners(sets: DataFrame, threshold: float) -> DataFrame:
     sets = sets.where(F.size("tokens") > 0).withColumns({"id": fingerprint(F.col("item")), "tokens": hashed})
     sets = materialize(sets, "token-sets")
     holders, seekers = sets.where("known"), sets.where(~F.col("known"))
-    close = candidate_pairs(seekers, holders, _band_keys("tokens", lengths=(6, 4)))
+    close = candidate_pairs(seekers, holders, _band_keys("tokens", np.repeat([6, 4], _BANDS)))
     settled = materialize(_best_partners(close, seekers, holders, threshold), "settled-items")
     unsettled = seekers.join(settled, "id", "left_anti")
-    distant = candidate_pairs(unsettled, holders, F.concat(_band_keys("tokens", lengths=(3, 2)), "tokens"))
+    distant = candidate_pairs(unsettled, holders, F.concat(_band_keys("tokens", np.repeat([3, 2], _BANDS)), "tokens"))
     settled = settled.unionByName(materialize(_best_partners(distant, seekers, holders, threshold), "settled-items"))
     unsettled = materialize(seekers.join(settled, "id", "left_anti"), "unsettled-items")
     possible = _possible_pairs(unsettled.unionByName(holders), threshold)
@@ -70,9 +83,10 @@ def candidate_pairs(seekers: DataFrame, holders: DataFrame, buckets: Column) ->
 
 def _possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     """Each unknown set's `id` with the `partner_id` of every known set that the bounds do not rule out, stored."""
-    postings = materialize(_early_tokens(sets, threshold), "early-tokens")
-    holders = postings.where("known").select("token", F.col("outline").alias("holder"))
-    seekers = postings.where(~F.col("known")).select("token", "outline.*")
+    outline = ["size", "remaining", "id", "shareable", *_BITMAP_WORDS]
+    postings = materialize(_cheapest_postings(sets, threshold).select("known", "token", *outline), "postings")
+    holders = postings.where("known").select("token", F.struct(*outline).alias("holder"))
+    seekers = postings.where(~F.col("known"))
     holder = F.col("holder")
     needed = (F.col("size") + holder["size"]) * (threshold / (1 + threshold)) - _SLACK
     differing = sum(F.bit_count(F.col(name).bitwiseXOR(holder[name])) for name in _BITMAP_WORDS)
@@ -85,8 +99,37 @@ def _possible_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return materialize(met.select("id", holder["id"].alias("partner_id")).distinct(), "candidates")
 
 
-def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each `token` that could be the first one a set shares with a partner, with an `outline` of the set.
+def _cheapest_postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set's outline once for every bucket, or `token`, that it is filed in, with the tokens `remaining` there."""
+    outlines = materialize(_outlines(sets).where(F.col("shareable") + _SLACK >= F.col("size") * threshold), "outlines")
+    by_token = outlines.select("*", F.posexplode("common_first").alias("more_common", "token"))
+    by_token = by_token.withColumn("remaining", F.col("more_common") + 1)
+    by_token = by_token.where(F.col("remaining") + _SLACK >= F.col("size") * threshold)
+
+    missed = {length: max(1 - threshold**length, _MISS_PROBABILITY) for length in _FULL_BAND_LENGTHS}
+    bands = {length: math.ceil(math.log(_MISS_PROBABILITY, chance)) for length, chance in missed.items()}
+    work = {0: 0.0} | _work(by_token.withColumn("length", F.lit(0)))
+    if work[0] > _FILING_COST * min(bands.values()) * outlines.count():
+        outlines = materialize(outlines.join(sets.select("id", "tokens"), "id"), "outlines")
+        tried = np.repeat(_FULL_BAND_LENGTHS, _TRIAL_BANDS)
+        trial = outlines.select("known", F.posexplode(_band_keys("tokens", tried)).alias("band", "token"))
+        measured = _work(trial.withColumn("length", F.get(F.lit(tried.tolist()), "band")))
+        work |= {length: measured[length] * bands[length] / _TRIAL_BANDS for length in bands}
+    if not (length := min(work, key=work.get)):
+        return by_token
+    keys = _band_keys("tokens", [length] * bands[length], _FULL_SIGNATURE)
+    return outlines.select("*", F.explode(keys).alias("token"), F.col("shareable").alias("remaining"))
+
+
+def _work(postings: DataFrame) -> dict[int, float]:
+    """For each `length` of band, what it takes to file these postings and let those of each bucket meet."""
+    meetings = F.count_if("known").cast("double") * F.count_if(~F.col("known"))
+    buckets = postings.groupBy("length", "token").agg((meetings + _FILING_COST * F.count("*")).alias("work"))
+    return dict(buckets.groupBy("length").sum("work").collect())
+
+
+def _outlines(sets: DataFrame) -> DataFrame:
+    """Each set's `size`, and its `shareable` tokens as a number, as bitmaps and in the order `common_first`.
 
     Tokens that only one side has can never be shared. Leaving them out tightens every bound.
     """
@@ -95,7 +138,6 @@ def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
     shareable = tokens.groupBy("token").agg(pairs.alias("pairs")).where(F.col("pairs") > 0)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("token", F.lit(64)).cast("int"))
     word = F.pmod(F.shiftright("token", 6), F.lit(len(_BITMAP_WORDS)))
-    remaining = (F.col("more_common") + 1).alias("remaining")
     return (
         SkewedTable(tokens, ["token"])
         .join(materialize(shareable, "shareable-tokens"))
@@ -105,27 +147,22 @@ def _early_tokens(sets: DataFrame, threshold: float) -> DataFrame:
             F.count("*").alias("shareable"),
             *(F.bit_or(F.when(word == n, bit).otherwise(0)).alias(name) for n, name in enumerate(_BITMAP_WORDS)),
         )
-        .select("*", F.posexplode("common_first").alias("more_common", "token"))
-        .select("known", "token", F.struct("size", remaining, "id", "shareable", *_BITMAP_WORDS).alias("outline"))
-        .where(F.col("outline.remaining") + _SLACK >= F.col("outline.size") * threshold)
     )
 
 
-def _band_keys(tokens: str, lengths: Sequence[int]) -> Column:
-    """For each length, a key for every one of `_BANDS` choices of that many values of a set's signature."""
+def _band_keys(tokens: str, lengths: Sequence[int], hashes: int = _BANDS) -> Column:
+    """For each of the lengths, a key of so many values, chosen at random, of a set's signature."""
     generator = np.random.default_rng(0)
-    multipliers = generator.integers(1 << 62, size=_BANDS) * 2 + 1
-    # Multiplying a signature by this matrix adds up each band's values with random weights.
-    weights = np.zeros((_BANDS, _BANDS * len(lengths)), np.int64)
-    for band, length in enumerate(np.repeat(lengths, _BANDS)):
-        members = generator.choice(_BANDS, length, replace=False)
-        weights[members, band] = generator.integers(1 << 62, size=length) * 2 + 1
+    multipliers = generator.integers(1 << 62, size=hashes) * 2 + 1
+    # A key is the sum of its band's values with random weights.
+    bands = [(generator.choice(hashes, n, replace=False), generator.integers(1 << 62, size=n) * 2 + 1) for n in lengths]
 
     @F.arrow_udf("array<bigint>")
     def keys(sets: pa.Array) -> pa.Array:
         values, starts = sets.flatten().to_numpy(), sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        signatures = np.stack([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers], axis=1)
-        return pa.FixedSizeListArray.from_arrays((signatures @ weights).ravel(), weights.shape[1]).cast(sets.type)
+        signatures = np.stack([np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers])
+        found = np.stack([weights @ signatures[members] for members, weights in bands], axis=1)
+        return pa.FixedSizeListArray.from_arrays(found.ravel(), len(bands)).cast(sets.type)
 
     return keys(tokens)
 

@@ -146,6 +146,20 @@ def test_a_partner_is_found_though_shorter_near_misses_hold_every_token_that_it_
     assert sorted(found.collect()) == sorted((item, "partner", 0.5) for item, *_ in seekers)
 
 
+def test_sets_that_crowd_every_token_meet_in_long_bands_and_still_find_their_partners(spark):
+    draw, tokens = random.Random(0), [*map(str, range(60))]
+    holders = [draw.sample(tokens, 12) for _ in range(6000)]
+    at_threshold = [own[:8] + draw.sample(sorted({*tokens} - {*own}), 4) for own in holders[:400]]
+    seekers = at_threshold + [draw.sample(tokens, 12) for _ in range(5600)]
+    rows = [(f"{known}-{n}", own, known) for known, sets in enumerate([seekers, holders]) for n, own in enumerate(sets)]
+    sets = spark.createDataFrame(rows, "id string, tokens array<string>, known int")
+    sets = sets.selectExpr("id", "transform(tokens, token -> xxhash64(token)) AS tokens", "known = 1 AS known")
+    with mock.patch.object(similarity, "_band_keys", wraps=similarity._band_keys) as banded:
+        pairs = set(similarity._possible_pairs(sets, 0.5).collect())
+    assert len(set(banded.call_args.args[1])) == 1
+    assert sum((f"0-{n}", f"1-{n}") in pairs for n in range(400)) >= 0.97 * 400
+
+
 def test_a_bloom_filter_misses_nothing_and_seldom_errs(spark, tmp_path):
     values = spark.range(40_000).withColumn("value", F.md5(F.col("id").cast("string")))
     write_bloom_filter(values.where("id < 20000"), "value", str(tmp_path / "filter"))
