@@ -98,7 +98,7 @@ class DeliveryLedger:
         return batches.join(self.acknowledged(), BATCH_KEY, "left_anti")
 
     def _receipts_of(self, batches: DataFrame) -> DataFrame:
-        return _with_ok(self._receipts.matching(batches, ["file_id"]))
+        return _with_ok(self._receipts.matching(batches.select("file_id").distinct(), ["file_id"]))
 
     def _planned(self, batches: DataFrame, run: str) -> DataFrame:
         """Add `changed`, and the next `attempt` of each batch that is neither acknowledged nor tried in this run."""

@@ -62,9 +62,12 @@ class Outbox:
 
     def owed(self) -> DataFrame:
         """The hits that the tracker has yet to acknowledge, with their `file_id` and `line_no`."""
-        if self._dispatch.version == 0:
-            return self._dispatch.read().select(_DUE)
-        return self._dispatch.read().join(self.ledger.acknowledged(self._run()), BATCH_KEY, "left_anti").select(_DUE)
+        hits = self._dispatch.read()
+        if self._dispatch.version:
+            batches, acknowledged = hits.where("batch_pos = 1").select(BATCH_KEY), self.ledger.acknowledged(self._run())
+            refused = materialize(batches.join(acknowledged, BATCH_KEY, "left_anti"), "refused-batches")
+            hits = hits.limit(0) if refused.isEmpty() else join_lookup(hits, refused, BATCH_KEY, "left_semi")
+        return hits.withColumn("is_new", F.lit(False)).select(_DUE)
 
     def send(
         self,
@@ -89,7 +92,7 @@ class Outbox:
         own = materialize(self._own_lines(holders.where(~F.col("is_refused"))), "own-lines")
         new_lines = own.where("is_new")
         due = hits.join(broadcast_if_few(new_lines, new_lines.count()), LINE_KEY).select(_DUE)
-        if not (owed := materialize(self.owed(), "owed-hits")).isEmpty():
+        if not (owed := self.owed()).isEmpty():
             owed = _handed_on(owed, states, holders)
             due, states = due.union(owed), self._with_absent(states, owed)
 

@@ -20,6 +20,9 @@ from hitmill.sources.log_files import LogFiles
 from hitmill.storage.scratch import materialize
 from hitmill.storage.table import StoredTable
 
+# A file gives the same lines as long as these stay the same.
+_READING = ["stamp", "last_line_waits"]
+
 
 class LogFollower:
     """Imports the same folders again and again. Its lasting state is an `outbox` and a list of finished files.
@@ -31,14 +34,15 @@ class LogFollower:
     def __init__(self, spark: SparkSession, folder: str):
         self.outbox = Outbox(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
-        self._finished = StoredTable(spark, f"{folder}/finished", f"stamp bigint, rules string, {counts}")
+        reading = "stamp bigint, last_line_waits boolean, rules string"
+        self._finished = StoredTable(spark, f"{folder}/finished", f"{reading}, {counts}")
 
     def catch_up(self, logs: LogFiles, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
         """Post the hits of all new lines of accepted files, and those that earlier runs still owe."""
         rules = settings.active_rules.digest()
         finished = self._finished.read().where(F.col("rules") == rules).drop("rules")
-        unchanged = logs.files.join(finished, "stamp").withColumn("state", F.lit(ACCEPTED))
-        changed = materialize(logs.files.join(finished, "stamp", "left_anti"), "changed-files")
+        unchanged = logs.files.join(finished, _READING).withColumn("state", F.lit(ACCEPTED))
+        changed = materialize(logs.files.join(finished, _READING, "left_anti"), "changed-files")
         judged = JudgedLogs.of(LogFiles(changed), settings, digests=True)
         states = materialize(judged.files.unionByName(unchanged, allowMissingColumns=True), "file-states")
 

@@ -66,6 +66,7 @@ def test_after_an_outage_growth_and_rotation_every_hit_has_arrived_once(site):
     assert site.run() == {"log.1.gz": ("accepted", 1, 1, 0, True), "log": ("accepted", 2, 2, 0, True)}
     assert site.received() == "aaabcde"
     receipts = Outbox(site.spark, site.ledger).ledger.receipts().select("attempt", "n_hits", "http_status").collect()
+    assert site.spark.read.parquet(f"{site.ledger}/claims").count() == 7
     assert sorted(receipts) == [(1, 1, 503), (1, 2, 503), (2, 2, 200), (2, 2, 200), (3, 1, 200), (3, 2, 200)]
 
 
