@@ -93,8 +93,8 @@ def suffix_false_positives(requests: DataFrame, rules: RuleSet) -> DataFrame:
     """Paths dropped as assets although no dot precedes the ending, with the hits that this loses."""
     path, suffixes = F.col("url_path"), rules.patterns("extension")
     dotted = tuple((rule_id, suffix if suffix.startswith(".") else f".{suffix}") for rule_id, suffix in suffixes)
-    longest_first = sorted({suffix for _, suffix in suffixes}, key=lambda suffix: (-len(suffix), suffix))
-    longest = F.coalesce(*(F.when(path.endswith(end), end) for end in longest_first), F.lit(None).cast("string"))
+    lengths = matching_suffixes(path, tuple((len(suffix), suffix) for _, suffix in suffixes))
+    longest = F.right(path, F.array_max(lengths).cast("int"))
     unsound = F.when(F.array_min(matching_suffixes(path, dotted)).isNull(), longest)
     suspects = with_computed(with_request_parts(requests), suffix=unsound).where(F.col("suffix").isNotNull())
     # Only a path rule comes before the extension rules, so every other suspect was dropped by its suffix.
