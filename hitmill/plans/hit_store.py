@@ -5,13 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.operators.files import is_accepted
+from hitmill.operators.files import is_accepted, lines_of
 from hitmill.operators.hits import bad_lines, judge_lines, kept_hits, with_day
+from hitmill.operators.line_keys import LINE_KEY, keyed_by_content
 from hitmill.operators.skew import join_lookup
 from hitmill.plans.judging import JudgedLogs
 from hitmill.schema import DROPPED, HIT_FIELDS, KEPT, text_columns
 from hitmill.settings import ImportSettings
-from hitmill.sources.log_files import Logs
+from hitmill.sources.log_files import LogFiles, Logs
 from hitmill.storage.scratch import materialize, scratch_scope
 from hitmill.storage.table import StoredTable
 
@@ -35,20 +36,26 @@ class HitStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.hits = StoredTable(spark, f"{folder}/hits", HIT_COLUMNS, partition_by="day")
-        self.files = StoredTable(spark, f"{folder}/files", f"{_FILE_COLUMNS}, days array<date>")
+        self.files = StoredTable(spark, f"{folder}/files", f"{_FILE_COLUMNS}, days array<date>, last_key binary")
         self.not_imported = StoredTable(spark, f"{folder}/not-imported", _FILE_COLUMNS)
         self._begun = StoredTable(spark, f"{folder}/begun", "file_id bigint, days array<date>")
 
     def add(self, logs: Logs, settings: ImportSettings, replace_paths: bool = False) -> None:
         """Store the hits of the accepted files among those not handled before.
 
-        With `replace_paths`, a path keeps only the hits of its newest accepted file.
+        With `replace_paths`, a path keeps only the hits of its newest accepted file. Otherwise, a file
+        in storage that begins with all the lines of an earlier one adds only its further lines, so it may
+        have grown, or been touched, copied or rotated.
         """
         with scratch_scope(self.hits.spark):
             handled = self.files.read()
             new_files = materialize(logs.files.join(handled, "file_id", "left_anti"), "new-files")
-            if not new_files.isEmpty():
-                self._store(JudgedLogs.of(logs.only(new_files), settings), handled, replace_paths)
+            if new_files.isEmpty():
+                return
+            by_content = isinstance(logs, LogFiles) and not replace_paths
+            judged = JudgedLogs.of(logs.only(new_files), settings, digests=by_content)
+            unkeyed = replace(judged, files=judged.files.withColumn("last_key", F.lit(None).cast("binary")))
+            self._store(_continuations(judged, handled) if by_content else unkeyed, handled, replace_paths)
 
     def _store(self, judged: JudgedLogs, handled: DataFrame, replace_paths: bool) -> None:
         # The day is wrapped because a set would drop the null of hits without a valid time.
@@ -86,13 +93,31 @@ class HitStore:
     def _swap_hits(self, obsolete: DataFrame, added: DataFrame) -> None:
         """In one commit, add hits and drop those of obsolete files, rewriting only the days that lose some."""
         losing = self.hits.partitions_of(obsolete.select(F.explode("days").alias("day")))
-        rows = with_day(added).drop("stretch")
+        rows = with_day(added).select(self.hits.schema.names)
         if losing:
             gone = materialize(obsolete.select("file_id").distinct(), "obsolete-files")
             rows = rows.unionByName(join_lookup(self.hits.read(losing), gone, ["file_id"], "left_anti"))
         self.hits.replace(rows, losing)
 
 
+def _continuations(judged: JudgedLogs, handled: DataFrame) -> JudgedLogs:
+    """The logs with each file's `last_key`, and without its lines up to the last one at which another file ends."""
+    keyed = materialize(keyed_by_content(judged.lines.select(*LINE_KEY, "digest")), "line-keys")
+    last_keys = keyed.groupBy("file_id").agg(F.max_by("key", "line_no").alias("last_key"))
+    files = materialize(judged.files.join(last_keys, "file_id", "left"), "keyed-files")
+
+    def ends_of(some: DataFrame, is_new: bool) -> DataFrame:
+        end = F.struct(F.lit(is_new).alias("is_new"), "file_id").alias("end")
+        return some.where(is_accepted()).select(F.col("last_key").alias("key"), end)
+
+    # Of files that are equal, one that was handled comes first, and else that with the least id.
+    ends = ends_of(handled, False).union(ends_of(files, True)).groupBy("key").agg(F.min("end").alias("end"))
+    reached = join_lookup(keyed, materialize(ends, "file-ends"), ["key"])
+    known = reached.where("end.file_id != file_id").groupBy("file_id").agg(F.max("line_no").alias("known"))
+    known = materialize(files.select("file_id").join(known, "file_id", "left").fillna(0), "known-lines")
+    return JudgedLogs(files, lines_of(judged.lines, known, ["known"]).where("line_no > known").drop("known", "digest"))
+
+
 def _newest_per_path(files: DataFrame) -> DataFrame:
     newest = F.max_by(F.struct(*files.columns), F.struct("arrived_at", "file_id"))
     return files.groupBy("path").agg(newest.alias("file")).select("file.*")

@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from hitmill.delivery.outbox import Outbox
+from hitmill.plans.hit_store import HitStore
 from hitmill.plans.importing import ImportFailed, run_import
 from hitmill.plans.reimports import LineLedger, OverlappingLogs
 from hitmill.rules import RuleSet
@@ -133,3 +134,13 @@ def test_a_backfill_knows_a_file_that_was_renamed_and_has_grown(site):
     actions = LineLedger(site.spark, site.ledger).backfill(site.opened(), edited, site.tracker).actions
     assert sorted(actions.select("line_no", "action").collect()) == [(1, "retract"), (2, "send"), (4, "send")]
     assert site.received() == "abcx"
+
+
+def test_a_hit_store_takes_only_the_further_lines_of_a_copied_rotated_or_grown_file(site):
+    store = HitStore(site.spark, site.ledger)
+    site.write(log=text("aab"), copy=text("aab"), early=text("a"))
+    store.add(site.opened(), site.settings)
+    (site.logs / "log").rename(site.logs / "log.1")
+    site.write(copy=text("aabc"), log=text("b"))
+    store.add(site.opened(), site.settings)
+    assert "".join(sorted(hit.url[-1] for hit in store.hits.read().collect())) == "aabbc"
