@@ -15,6 +15,7 @@ _PUNCTUATION = re.compile("[.,;:!?…、。，；：！？،؟।]")
 _WEIGHTS = {Marking.NONE: 1, Marking.DOUBTFUL: 0.02, Marking.NAMED: 0.004, Marking.DECLARED: 0.001, Marking.HIDDEN: 0}
 
 # Ratios count so many times in an article and again beside the headline, as a very short story needs.
+# So do those of a run of paragraphs away from the headline, if it is the page's greatest or lies in an article.
 _EMPHASIS = 4
 
 # The share of a ratio that enters a box from around it, and that which leaves it. Within an article, boxes are
@@ -24,12 +25,13 @@ _INTO_BOX, _OUT_OF_BOX, _WITHIN_ARTICLE = 0.55, 0.2, 0.92
 # A list or box with more link text than this is a menu.
 _MOST_LINK_SHARE = 0.8
 
-# A story has so many times the prose of the byline or teaser between it and the headline.
+# A story has so many times the prose of the lead between it and the headline.
 _STORY_PER_LEAD = 4
 
 # A headline outside the story's box belongs to it if at most so many blocks lie between them.
 _HEADLINE_DISTANCE = 3
 
+# The most characters of a byline, or of a commenter's name and date.
 _LONGEST_SIGNATURE = 60
 
 _GROUPING_TAGS = PROSE_TAGS | {"section", "header", "details", "summary"}
@@ -50,13 +52,14 @@ class TagPaths:
         self._headline = _headline(blocks, elements)
         self._path_of, self._examples = self._numbered(elements)
         self.of_blocks = [self._path_of[block.element] for block in blocks]
-        self.ratios = self._ratios()
+        self.ratios, self._is_run = self._measured()
+        self._fullest = int(self.ratios[:, 0].argmax())
         # Comments without a name are told by their shape. They compete, but get nothing from the article around them.
         signed = Counter(self._path_of[element] for element in elements if self._is_signed(element))
         self._comments = {path for path, count in signed.items() if count > 1}
         discounts = self._discounts()
         self.weights = self._weights(discounts)
-        self.steps = [*self._steps(discounts), *self._step_to_headline()]
+        self.steps = [*self._steps(discounts), *self._steps_to_head()]
 
     def _numbered(self, elements: Sequence[Element]) -> tuple[dict[Element, int], list[Element]]:
         """The path of each element, and the first element of each path."""
@@ -68,10 +71,10 @@ class TagPaths:
                 examples.append(element)
         return path_of, examples
 
-    def _ratios(self) -> np.ndarray:
-        """Text and punctuation outside links, each taken per block and per container.
+    def _measured(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and punctuation outside links, each taken per block and per container, and whether a path is a run.
 
-        An article has its paragraphs in one container, while comments and teasers each have their own.
+        An article has a run of paragraphs in one container, while comments and teasers each have their own.
         """
         totals, containers = [[0.0, 0.0, 0] for _ in self._examples], [set() for _ in self._examples]
         for (text, link_share, element), path in zip(self._blocks, self.of_blocks, strict=True):
@@ -80,8 +83,9 @@ class TagPaths:
             totals[path][2] += 1
             containers[path].add(_container(element))
         length, marks, blocks = np.array(totals).T
-        spread = np.maximum(blocks * np.array([*map(len, containers)], float) ** 3, 1) ** 0.25
-        return np.column_stack([length / spread, np.sign(length) + marks / spread])
+        boxes = np.array([*map(len, containers)], float)
+        spread = np.maximum(blocks * boxes**3, 1) ** 0.25
+        return np.column_stack([length / spread, np.sign(length) + marks / spread]), (boxes == 1) & (blocks > 1)
 
     def _discounts(self) -> list[float]:
         """The factor of each path's last element."""
@@ -96,22 +100,24 @@ class TagPaths:
     def _story_wrappers(self) -> Iterator[Element]:
         """The elements around the path with the most prose whose names mislead, since that path is the story.
 
-        It is, if the element has the headline too, or if little else lies between the headline and a run of
-        paragraphs or a box whose name also speaks of content.
+        A name misleads if its element has the headline too. Unless the page declares its article elsewhere, it also
+        does if a run of paragraphs directly follows the headline, or if it is doubtful and little else comes first.
         """
-        path = int(self.ratios[:, 0].argmax())
-        own = [number for number, other in enumerate(self.of_blocks) if other == path]
-        if not own:
+        if self._fullest not in self.of_blocks:
             return
-        lead = self._prose[own[0]] - self._prose[0 if self._headline is None else self._headline + 1]
-        comes_first = 0 <= _STORY_PER_LEAD * lead < self.ratios[path, 0]
-        element = self._blocks[own[0]].element
-        is_run = len(own) > 1 and _container(self._blocks[own[1]].element) is _container(element)
+        first = self.of_blocks.index(self._fullest)
+        element = self._blocks[first].element
+        lead = self._prose[first] - self._prose[0 if self._headline is None else self._headline + 1]
+        articles = (other.article for other in self._examples if other.article and other.tag == "p")
+        is_elsewhere = not element.article and any(article.marking is Marking.NONE for article in articles)
+        comes_first = 0 <= _STORY_PER_LEAD * lead < self.ratios[self._fullest, 0]
+        is_headed_run = self._headline is not None and 0 <= lead <= _LONGEST_SIGNATURE and self._is_run[self._fullest]
         while element:
-            is_named = Marking.DOUBTFUL <= element.marking <= Marking.NAMED
-            is_believed = element.marking is Marking.DOUBTFUL or is_run
-            if is_named and (self._has_headline(element) or (comes_first and is_believed)):
-                yield element
+            if element.marking in (Marking.DOUBTFUL, Marking.NAMED):
+                is_part = element.article not in (None, element)
+                is_likely = (comes_first or is_part) if element.marking is Marking.DOUBTFUL else is_headed_run
+                if self._has_headline(element) or (is_likely and not is_elsewhere):
+                    yield element
             element = element.parent
 
     def _weights(self, discounts: list[float]) -> np.ndarray:
@@ -122,6 +128,10 @@ class TagPaths:
             inherited = min(inherited, 1) if self._path_of[element] in self._comments else inherited
             is_outermost_article = element.article is element and not element.parent.article
             weights.append(inherited * discount * _EMPHASIS ** (is_outermost_article + (element is headed)))
+        for path in np.flatnonzero(self._is_run) if headed else ():
+            element = self._examples[path]
+            if (element.article or path == self._fullest) and not headed.first <= element.first < headed.stop:
+                weights[path] *= _EMPHASIS
         return np.array(weights, float)
 
     def _steps(self, discounts: list[float]) -> list[tuple[int, int, float]]:
@@ -129,7 +139,8 @@ class TagPaths:
         upward, downward = [], []
         for path, element in enumerate(self._examples[1:], 1):
             is_box = element.layout is element and _container(element) is element
-            if element.tag in PROSE_TAGS and not is_box:
+            fills_parent = element.stop - element.first == element.parent.stop - element.parent.first
+            if fills_parent or (element.tag in PROSE_TAGS and not is_box):
                 into = out_of = 1.0
             elif element.parent.article:
                 into = out_of = 1.0 if element.tag in _GROUPING_TAGS else _WITHIN_ARTICLE
@@ -142,13 +153,15 @@ class TagPaths:
             downward.append((parent, path, into * discounts[path] * (path not in self._comments)))
         return upward[::-1] + downward
 
-    def _step_to_headline(self) -> Iterator[tuple[int, int, float]]:
-        """A headline just before the strongest path is its title, in whatever box it stands."""
-        if self._headline is not None:
-            strongest = int((self.ratios[:, 0] * self.weights).argmax())
-            unmarked = (path for path in self.of_blocks[self._headline + 1 :] if self.weights[path] >= 1)
-            if strongest in itertools.islice(unmarked, _HEADLINE_DISTANCE + 1):
-                yield strongest, self.of_blocks[self._headline], 1.0
+    def _steps_to_head(self) -> Iterator[tuple[int, int, float]]:
+        """A headline just before the strongest path is its title, and paragraphs between them are its lead."""
+        if self._headline is None:
+            return
+        strongest, later = int((self.ratios[:, 0] * self.weights).argmax()), self.of_blocks[self._headline + 1 :]
+        following = [*itertools.islice((path for path in later if self.weights[path] >= 1), _HEADLINE_DISTANCE + 1)]
+        if strongest in following:
+            leads = [path for path in following[: following.index(strongest)] if self._examples[path].tag == "p"]
+            yield from ((strongest, path, 1.0) for path in (self.of_blocks[self._headline], *leads))
 
     def _has_headline(self, element: Element) -> bool:
         return self._headline is not None and element.first <= self._headline < element.stop

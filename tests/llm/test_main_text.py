@@ -102,12 +102,31 @@ def test_short_closing_steps_lone_links_and_lesser_titles_stay(spark):
     pages = {
         f"<article><h1>Title</h1>{STORY}{steps}</article>": ["Step 1", "Stir.", "Step 2", "Stir."],
         f'<article><h1>Title</h1>{STORY}<p><a href="/">The full report</a></article>': ["The full report"],
+        f'<div><h1>Title</h1>{STORY}<div class="x"><div class="y"><pre>run()</pre></div></div></div>': ["run()"],
         f'<article class="post comments-open"><h2>Title</h2>{STORY}</article><div>{ASIDE}</div>': [],
     }
     found = applied(spark, main_text, [*pages])
     assert [text.split("\n") for text in found] == [["Title", *STORY_LINES, *more] for more in pages.values()]
 
 
+def test_a_story_of_any_length_stays_with_its_lead_though_only_that_is_in_the_article(spark):
+    stories = [[sentences(n, 45) for n in range(count)] for count in (2, 5, 100)]
+    pages = [f'<article><h1>Title</h1><p>{ASIDE}</article><div><p>{"<p>".join(story)}</div>' for story in stories]
+    assert applied(spark, main_text, pages) == ["\n".join(["Title", ASIDE, *story]) for story in stories]
+
+
+def test_the_path_with_the_most_prose_is_believed_within_the_article_but_not_named_beside_it(spark):
+    brief, long = f"<h1>Title</h1><p>{ASIDE}</p>", f"<p>{A}<p>{B}"
+    pages = {
+        f'<article>{brief}<div class="text-widget">{long}</div></article>': [A, B],
+        f"<article>{brief}</article><article>{long}</article>": [A, B],
+        f'<article>{brief}</article><div class="comment">{long}</div>': [],
+        f'<div class="cookie-text">{long}</div><article>{brief.replace("h1", "h2")}</article>': [],
+    }
+    found = applied(spark, main_text, [*pages])
+    assert [text.split("\n") for text in found] == [["Title", ASIDE, *more] for more in pages.values()]
+
+
 def test_on_nameless_boxes_the_plain_ratios_decide(spark):
     generator = random.Random(0)
 
