@@ -21,20 +21,20 @@ from hitmill.storage.scratch import materialize
 from hitmill.storage.table import StoredTable
 
 # A file gives the same lines as long as these stay the same.
-_READING = ["stamp", "last_line_waits"]
+_READING = ["edition", "last_line_waits"]
 
 
 class LogFollower:
     """Imports the same folders again and again. Its lasting state is an `outbox` and a list of finished files.
 
-    A file that was accepted is not even opened again until it, or the rules, have changed. Under changed
-    rules, the lines that are newly kept are posted, and none that the tracker has.
+    A file that is accepted and owed nothing is not read again until it, or the rules, have changed, even if
+    rotation renames it. Under changed rules, the lines that are newly kept are posted, and none that the tracker has.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outbox = Outbox(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in COUNTS)
-        reading = "stamp bigint, last_line_waits boolean, rules string"
+        reading = "edition bigint, last_line_waits boolean, rules string"
         self._finished = StoredTable(spark, f"{folder}/finished", f"{reading}, {counts}")
 
     def catch_up(self, logs: LogFiles, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
@@ -50,5 +50,6 @@ class LogFollower:
         narrow = with_day(judged.lines.select(*LINE_KEY, "digest", is_kept, "hit.cdt")).drop("cdt")
         keyed = keyed_by_content(narrow).where("is_kept")
         dispatch = self.outbox.send(states, keyed, kept_hits(judged.lines), settings, transport)
-        self._finished.replace(states.where(is_accepted()).withColumn("rules", F.lit(rules)))
+        settled = states.where(is_accepted()).join(dispatch.batches.where(~F.col("delivered")), "file_id", "left_anti")
+        self._finished.replace(settled.select(*_READING, F.lit(rules).alias("rules"), *COUNTS).distinct())
         return dispatch

@@ -13,8 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Log files are many and of very different sizes, so tasks are balanced by bytes rather than by files.
     "spark.sql.files.openCostInBytes": "128k",
-    # A job with one task for each file is slower than the driver at looking up a few hundred of them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # By default every named log file is looked up by a task of its own, which costs more than the lookup.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # The JVM never compiles a larger method, so a stage with long rule lists is better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams and graph algorithms repeat their plans, and can then reuse code that is already compiled.

@@ -3,6 +3,7 @@
 Names are carried as bytes, so that none can be misread, and whatever fails does so for one entry alone.
 """
 
+import codecs
 import fnmatch
 import functools
 import glob
@@ -30,7 +31,7 @@ _ENTRIES = pa.schema(_NAMED | {"is_open": pa.bool_(), "patterns": pa.list_(pa.bi
 
 _FILES = pa.schema(
     _NAMED
-    | dict.fromkeys(("stamp", "size", "modified_ms"), pa.int64())
+    | dict.fromkeys(("stamp", "edition", "size", "modified_ms"), pa.int64())
     | dict.fromkeys(("has_order_mark", "is_unended"), pa.bool_())
 )
 
@@ -38,14 +39,15 @@ _ROWS_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    r"""Each file's `path`, `location`, `stamp`, `size`, `modified_ms`, `has_order_mark` and `is_unended`, stored.
+    r"""Each file's `path`, `location`, `size` and `modified_ms`, and if it `has_order_mark` or `is_unended`, stored.
 
     A path names a file, or a folder with all files below it. If it is neither, it is taken for a
     pattern whose `*`, `?` and `[...]` match within one name. A path that finds nothing, and an entry that
     cannot be listed or opened, is a row with a `problem`. A file found twice is listed once.
 
-    The `stamp` tells files apart, and stays the same until a file is written, touched or renamed. `path` is for
-    people: a byte that is not UTF-8 is shown as `\xHH`. To name such a file, use surrogates, as `os.fsdecode` does.
+    A `stamp` tells files apart, and stays the same until a file is written, touched or renamed. Its `edition`
+    also outlasts a renaming, where the storage can tell. `path` is for people: a byte that is not UTF-8 is
+    shown as `\xHH`. To name such a file, use surrogates, as `os.fsdecode` does.
     """
     root, working = files.qualified(spark, "/").rstrip("/"), files.qualified(spark, ".")
 
@@ -72,7 +74,7 @@ def changed_files(listed: DataFrame, count: int, decompress: bool = False) -> Da
 
     def if_changed(file: dict) -> list[dict]:
         try:
-            is_same = _stamp(file["location"], status_of(file["location"]).version) == file["stamp"]
+            is_same = _stable_id(status_of(file["location"]).version) == file["stamp"]
         except READ_ERRORS:
             is_same = False
         return [] if is_same and (not decompress or can_decompress(file["location"])) else [file]
@@ -134,17 +136,24 @@ def _inspect(entry: dict) -> list[dict]:
     if problem is None:
         try:
             folder, name = posixpath.split(entry["location"])
-            location = posixpath.join(resolved(folder), name)
-            size, modified_ms, version = status_of(location)
-            known = {"location": location, "stamp": _stamp(location, version), "size": size, "modified_ms": modified_ms}
-            return [entry | known | edges_of(location, size)._asdict()]
+            return [entry | _described(posixpath.join(resolved(folder), name))]
         except READ_ERRORS as failure:
             problem = str(failure)
     return [entry | {"stamp": _stable_id(entry["path"].encode()), "problem": problem}]
 
 
-def _stamp(location: bytes, version: bytes) -> int:
-    return _stable_id(resolved(location) + version)
+def _described(location: bytes) -> dict:
+    status = status_of(location)
+    head, is_unended = edges_of(location, status.size)
+    return {
+        "location": location,
+        "stamp": _stable_id(status.version),
+        "edition": _stable_id(status.edition + head),
+        "size": status.size,
+        "modified_ms": status.modified_ms,
+        "has_order_mark": head.startswith(codecs.BOM_UTF8),
+        "is_unended": is_unended,
+    }
 
 
 def _stable_id(description: bytes) -> int:

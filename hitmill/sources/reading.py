@@ -1,6 +1,5 @@
 """Reading a file from start to end in a task, for the few that Spark's text source refuses, alters or fails on."""
 
-import codecs
 import contextlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -18,14 +17,14 @@ CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 READ_ERRORS = (OSError, ValueError, pa.ArrowException)
 
-_BLOCK_BYTES = 4 << 20
+_HEAD_BYTES, _BLOCK_BYTES = 4096, 4 << 20
 _LINES = pa.schema({"file_id": pa.int64(), "count": pa.int64(), "line": pa.binary(), "read_error": pa.string()})
 
 
 class Edges(NamedTuple):
-    """Whether a file's text begins with a byte-order mark, and whether it stops within a line."""
+    """The first bytes of a file's text, and whether that stops within a line."""
 
-    has_order_mark: bool
+    head: bytes
     is_unended: bool
 
 
@@ -46,7 +45,7 @@ def edges_of(location: bytes, size: int) -> Edges:
     with open_file(location) as file:
         is_unended = size > 0 and not _codec(location) and file.read_at(1, size - 1) not in b"\r\n"
     with _text_of(location, size) as text:
-        return Edges(text.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8, is_unended)
+        return Edges(text.read(_HEAD_BYTES), is_unended)
 
 
 def can_decompress(location: bytes) -> bool:

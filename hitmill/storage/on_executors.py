@@ -15,10 +15,15 @@ import pyarrow.fs
 
 
 class FileStatus(NamedTuple):
-    """What the storage says of a file. The `version` changes whenever the file is written, touched or replaced."""
+    """What the storage says of a file.
+
+    The `edition` changes when the file is written, touched or replaced, but on a mounted disk not when it is
+    renamed. The `version` changes with anything that is done to it.
+    """
 
     size: int
     modified_ms: int
+    edition: bytes
     version: bytes
 
 
@@ -72,14 +77,16 @@ def status_of(location: bytes) -> FileStatus:
     if path := mounted_path(location):
         found = os.stat(path)
         is_file, size, modified_ns = stat.S_ISREG(found.st_mode), found.st_size, found.st_mtime_ns
-        hidden_changes = found.st_ino, found.st_ctime_ns
+        identity, changed_ns = found.st_ino, found.st_ctime_ns
     else:
         system, name = file_system(location.decode())
         info = system.get_file_info(name)
-        is_file, size, modified_ns, hidden_changes = info.is_file, info.size, info.mtime_ns or 0, ()
+        is_file, size, modified_ns = info.is_file, info.size, info.mtime_ns or 0
+        identity, changed_ns = location, modified_ns
     if not is_file:
         raise OSError("No such file, or not a regular one")
-    return FileStatus(size, modified_ns // 1_000_000, repr((size, modified_ns, *hidden_changes)).encode())
+    edition = repr((identity, size, modified_ns)).encode()
+    return FileStatus(size, modified_ns // 1_000_000, edition, b"%b %d %b" % (edition, changed_ns, resolved(location)))
 
 
 def open_file(location: bytes) -> pa.NativeFile:

@@ -93,12 +93,13 @@ def test_a_refused_hit_stays_owed_though_its_file_is_rejected_or_vanishes(site):
     assert site.received() == "abc"
 
 
-def test_a_file_is_opened_again_only_if_it_or_the_rules_have_changed(site):
+def test_a_file_is_read_again_only_if_its_content_or_the_rules_may_have_changed(site):
     site.write(log=text("axb"))
     site.run()
+    (site.logs / "log").rename(site.logs / "log.1")
     with mock.patch.object(scanning, "text_lines", side_effect=AssertionError):
-        assert site.run(batch_size=1) == {"log": ("accepted", 0, 0, 0, True)}
-    assert site.run(rules=RuleSet()) == {"log": ("accepted", 1, 1, 0, True)}
+        assert site.run(batch_size=1) == {"log.1": ("accepted", 0, 0, 0, True)}
+    assert site.run(rules=RuleSet()) == {"log.1": ("accepted", 1, 1, 0, True)}
     for change in ({"site_id": "8"}, {"tracker": replace(TRACKER, url="https://other.invalid")}):
         with pytest.raises(ValueError, match="this ledger serves"):
             site.run(rules=RuleSet(), **change)
