@@ -7,6 +7,7 @@ texts between its wildcards. Finding these in order decides a glob that has only
 
 import fnmatch
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -22,11 +23,16 @@ GLOB = pa.struct(
         "middles": pa.list_(pa.string()),
         # Null if the glob has no wildcard, and its head is thus all of it.
         "tail": pa.string(),
-        "longest": pa.string(),
+        # The longest literal after the head.
+        "marker": pa.string(),
         "regex": pa.string(),
     }
 )
 
+# A list of globs is filed by so many literal characters at their start. Those with fewer are filed under none.
+_FILED_BY = 4
+_FILED_GLOBS = pa.map_(pa.string(), pa.list_(GLOB))
+
 _WILDCARD = re.compile(r"\*|\?|\[!?+\]?+[^\]]*+\]")
 
 
@@ -44,18 +50,33 @@ def parse_glob(glob: str) -> dict:
         "head": literals[0],
         "middles": [*filter(None, literals[1:-1])],
         "tail": literals[-1] if len(literals) > 1 else None,
-        "longest": max(literals, key=len),
+        "marker": max(literals[1:], key=len, default=""),
         "regex": any_glob([glob]) if set(_WILDCARD.findall(glob)) - {"*"} else None,
     }
 
 
 def parsed_globs(globs: Column | str) -> Column:
-    """A column of lists of globs as lists of `GLOB`. A null list is empty, and nulls in a list are ignored."""
+    """A column of lists of globs, prepared for `matches_any_glob`. A null list is empty, and null globs are ignored."""
+
+    def filed(listed: list[str] | None) -> dict[str, list[dict]]:
+        by_beginning = defaultdict(list)
+        for glob in map(parse_glob, listed or ()):
+            by_beginning[glob["head"][:_FILED_BY] if len(glob["head"]) >= _FILED_BY else ""].append(glob)
+        return by_beginning
 
     def parse(lists: pa.Array) -> pa.Array:
-        return pa.array([[*map(parse_glob, listed or ())] for listed in lists.to_pylist()], pa.list_(GLOB))
+        return pa.array([*map(filed, lists.to_pylist())], _FILED_GLOBS)
+
+    return F.arrow_udf(parse, from_arrow_type(_FILED_GLOBS))(F.array_compact(globs))
+
+
+def matches_any_glob(text: Column, globs: Column) -> Column:
+    """Whether one of some `parsed_globs` matches. Only those are tried that begin like the text, or with a wildcard."""
+
+    def any_under(beginning: Column | str) -> Column:
+        return F.exists(globs[beginning], lambda glob: matches_glob(text, glob))
 
-    return F.arrow_udf(parse, from_arrow_type(pa.list_(GLOB)))(F.array_compact(globs))
+    return (any_under(F.substring(text, 1, _FILED_BY)) | any_under("")).eqNullSafe(True)
 
 
 def matches_glob(text: Column, glob: Column) -> Column:
@@ -69,4 +90,4 @@ def matches_glob(text: Column, glob: Column) -> Column:
     # Unlike `rlike`, this function keeps its compiled pattern until a row brings another.
     fits_regex = glob["regex"].isNull() | (F.regexp_instr(text, glob["regex"]) > 0)
     fits = F.when(tail.isNull(), text == head).when(has_literals, fits_regex).otherwise(False)
-    return text.startswith(head) & text.contains(glob["longest"]) & fits
+    return text.startswith(head) & text.contains(glob["marker"]) & fits

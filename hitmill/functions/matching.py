@@ -55,7 +55,8 @@ def matching_globs(text: Column, globs: Patterns) -> Column:
         return F.when(text.rlike(any_glob(glob for _, glob in globs)), _ids_where(tests))
     parsed = [{"id": rule_id, "glob": parse_glob(glob)} for rule_id, glob in globs]
     rule_type = f"struct<id: bigint, glob: {from_arrow_type(GLOB).simpleString()}>"
-    candidates = _WordIndex([(rule["glob"]["longest"][:_GLOB_WORD_LENGTH], rule) for rule in parsed], rule_type)
+    words = (max(rule["glob"]["head"], rule["glob"]["marker"], key=len)[:_GLOB_WORD_LENGTH] for rule in parsed)
+    candidates = _WordIndex([*zip(words, parsed, strict=True)], rule_type)
     return F.filter(candidates.filed_for(text), lambda rule: matches_glob(text, rule["glob"]))["id"]
 
 

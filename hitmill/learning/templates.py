@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.globs import matches_glob, parsed_globs
+from hitmill.functions.globs import matches_any_glob, parsed_globs
 from hitmill.functions.text import fingerprint
 from hitmill.functions.urls import bare_host
 from hitmill.functions.values import status_code, total
@@ -93,7 +93,7 @@ def _effects_of_globs(templates: DataFrame, uris: DataFrame) -> DataFrame:
     """What each template's globs drop."""
     template, pairs = F.col("template"), _possible_pairs(templates, uris)
     is_own = F.col("own") == template
-    return pairs.where(F.exists("globs", lambda glob: matches_glob(F.col("uri"), glob))).groupBy("host", template).agg(
+    return pairs.where(matches_any_glob(F.col("uri"), F.col("globs"))).groupBy("host", template).agg(
         total(F.when(is_own, F.col("requests"))).alias("dropped_requests"),
         total(F.when(~is_own, F.col("requests"))).alias("other_requests"),
         F.count_distinct(F.when(~is_own, F.col("own"))).alias("other_templates"),

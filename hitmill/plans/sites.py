@@ -7,7 +7,7 @@ pattern is compiled for a line.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitmill.functions.globs import matches_glob, parsed_globs
+from hitmill.functions.globs import matches_any_glob, parsed_globs
 from hitmill.operators.batches import batch_count, file_payloads
 from hitmill.operators.files import if_accepted, lines_of
 from hitmill.operators.filters import Chain, matching_rules, with_chain_verdicts
@@ -40,7 +40,7 @@ def prepare_site_imports(logs: LogSet, site_settings: DataFrame, shared: RuleSet
 
     # A site's own rules have no ids, so a match counts as one of rule 0.
     own_rules = {
-        "path": F.array(F.when(F.exists("globs", lambda glob: matches_glob(F.col("uri"), glob)), 0)),
+        "path": F.array(F.when(matches_any_glob(F.col("uri"), F.col("globs")), 0)),
         "extension": F.array(F.when(F.exists("extensions", lambda suffix: F.endswith("url_path", suffix)), 0)),
         "bot": F.when(F.col("exclude_bots"), matching_rules("bot", shared.patterns("bot"))),
     }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hitmill.defaults import BOT_SIGNATURES, STATIC_EXTENSIONS
 from hitmill.functions.addresses import address_key
+from hitmill.functions.globs import matches_any_glob, parsed_globs
 from hitmill.functions.matching import matching_globs, matching_signatures, matching_suffixes
 from hitmill.functions.regexes import required_words
 from hitmill.limits import CONFIGURATION_ROWS, INLINE_ADDRESS_RULES
@@ -178,6 +179,11 @@ def test_globs_match_like_the_standard_library(spark, globs, uris):
     expected = [{rule_id for rule_id, glob in patterns if fnmatch.fnmatchcase(uri, glob)} for uri in uris]
     assert matched_ids(spark, matching_globs, patterns, uris) == expected
     assert matched_ids(spark, matching_globs, patterns[:20], uris) == [ids & {*range(21)} for ids in expected]
+    own_lists = [(uri, [globs[n % 40], uri[: n % 6] + globs[n % 37], None]) for n, uri in enumerate(uris * 5)]
+    rows = spark.createDataFrame([*own_lists, ("", None)], "uri string, globs array<string>")
+    found = rows.withColumn("globs", parsed_globs("globs")).select(matches_any_glob(F.col("uri"), F.col("globs")))
+    matches = [any(fnmatch.fnmatchcase(uri, glob) for glob in own[:-1]) for uri, own in own_lists]
+    assert [row[0] for row in found.collect()] == [*matches, False]
 
 
 @settings(max_examples=4)
