@@ -2,6 +2,10 @@
 
 No piece reaches across a space, so every path through a text passes through every word border. The
 probability of a text is thus the product of its words', and the words of a chunk advance side by side.
+
+A very long word, such as an encoded file or a script without spaces, is cut into blocks that advance side by
+side too. The recursion is linear, so a block is summed up by a small matrix from the last nodes before it to
+its own last nodes. Only those matrices are applied one after the other, and the result is the same.
 """
 
 import functools
@@ -12,29 +16,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hitmill.llm.arrays import bounds_of
+from hitmill.llm.arrays import bounds_of, ranges
 from hitmill.llm.language_model.vocabulary import Vocabulary
 from hitmill.llm.texts import chunk_slices
 
 _DEAD, _ROOT = 0, 1
 
+_BLOCK_BYTES = 512
+
+# The log weight of no path at all. Unlike minus infinity, it can be subtracted from itself.
+_IMPOSSIBLE = -1e30
+
 
 class _Sweep(NamedTuple):
-    """A forward pass. Each word has a node before its space and one after every byte, from its `origins` on."""
+    """A forward pass. Each word has a node before its space and one after every byte, from its `origins` to its `ends`.
+
+    A word begins with a head of at most one block's length. Any rest is whole blocks, which follow `block_origins`.
+    """
 
     origins: np.ndarray
-    lengths: np.ndarray
+    head_lengths: np.ndarray
+    block_origins: np.ndarray
+    ends: np.ndarray
     # For each node: the longest piece that ends there, and the log probability of all paths that lead there.
     longest: np.ndarray
     forward: np.ndarray
 
-    def levels(self, backwards: bool = False) -> Iterator[np.ndarray]:
-        """The nodes of all words that lie one byte from their origin, then two bytes, and so on."""
-        longest_first = np.argsort(-self.lengths, kind="stable")
-        origins, depths = self.origins[longest_first], np.arange(1, self.lengths.max(initial=0) + 1)
-        reaching = (-self.lengths[longest_first]).searchsorted(-depths, side="right")
-        return (origins[: reaching[depth - 1]] + depth for depth in depths[:: -1 if backwards else 1])
-
 
 class Lattice:
     """Sums over segmentations under one vocabulary. Words are in lower case and without white space."""
@@ -61,43 +68,82 @@ class Lattice:
         self._arcs = np.array([own + [len(pieces)] * (width - len(own)) for own in suffixes], np.int32).T.copy()
         self._lengths = np.array([*map(len, pieces), 0])
         self._log_chances = np.append(np.log(vocabulary.chances[:-1]), -np.inf)
+        self._block = max(_BLOCK_BYTES, 2 * self._lengths.max())
 
     def log_probabilities(self, words: pa.Array) -> np.ndarray:
         """For each word, the natural log of the summed probability of all its segmentations."""
         sweeps = (self._sweep(words[some]) for some in chunk_slices(words))
-        return np.concatenate([sweep.forward[sweep.origins + sweep.lengths] for sweep in sweeps])
+        return np.concatenate([sweep.forward[sweep.ends] for sweep, _ in sweeps])
 
     def expected_uses(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used in so many of each word, if segmentations count by their probability."""
         uses = np.zeros(len(self._lengths))
         for some in chunk_slices(words):
-            sweep = self._sweep(words[some])
+            sweep, transfers = self._sweep(words[some])
+            blocks = sweep.block_origins, np.full_like(sweep.block_origins, self._block)
+            self._advance(sweep, *blocks)
             flow = np.zeros(len(sweep.forward))
-            flow[sweep.origins + sweep.lengths] = counts[some]
-            for nodes in sweep.levels(backwards=True):
-                pieces, sources, weights = self._arcs_into(nodes, sweep)
-                shares = flow[nodes] * np.exp(weights - sweep.forward[nodes])
-                flow[sources] += shares
-                np.add.at(uses, pieces.ravel(), shares.ravel())
+            flow[sweep.ends] = counts[some]
+            for before, last, transfer in self._links(sweep.block_origins[::-1], transfers[::-1]):
+                flow[before] += np.exp(sweep.forward[before, None] + transfer - sweep.forward[last]) @ flow[last]
+            # What a block hands back over its border has been counted above, and reaches only finished nodes.
+            for stretches in ((sweep.origins, sweep.head_lengths), blocks):
+                for nodes in _levels(*stretches, backwards=True):
+                    pieces, sources, weights = self._arcs_into(nodes, sweep)
+                    shares = flow[nodes] * np.exp(weights - sweep.forward[nodes])
+                    flow[sources] += shares
+                    np.add.at(uses, pieces.ravel(), shares.ravel())
         return uses[:-1]
 
-    def _sweep(self, words: pa.Array) -> _Sweep:
+    def _sweep(self, words: pa.Array) -> tuple[_Sweep, np.ndarray]:
+        """The forward pass through the heads and the last nodes of every block, and the blocks' `_transfers`."""
         # The line feed gives a word's origin a place. No piece holds both it and the space after it.
         spaced = pc.binary_replace_slice(words.cast(pa.large_binary()), 0, 0, b"\n ")
         lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
-        bounds = bounds_of(lengths + 1)
+        bounds, block_counts = bounds_of(lengths + 1), (lengths - 1) // self._block
+        origins, heads = bounds[:-1], lengths - self._block * block_counts
+        blocks = np.repeat(origins + heads, block_counts) + self._block * ranges(0, block_counts)
         spelled = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, bounds[-1])
-        sweep = _Sweep(bounds[:-1], lengths, self._longest_pieces(spelled), np.zeros(len(spelled)))
-        for nodes in sweep.levels():
+        sweep = _Sweep(origins, heads, blocks, origins + lengths, self._longest_pieces(spelled), np.zeros(len(spelled)))
+        self._advance(sweep, origins, heads)
+        transfers = self._transfers(sweep)
+        for before, last, transfer in self._links(blocks, transfers):
+            sweep.forward[last] = _log_sum(sweep.forward[before, None] + transfer)
+        return sweep, transfers
+
+    def _advance(self, sweep: _Sweep, origins: np.ndarray, lengths: np.ndarray) -> None:
+        for nodes in _levels(origins, lengths):
             *_, weights = self._arcs_into(nodes, sweep)
-            greatest = weights.max(axis=0)
-            sweep.forward[nodes] = greatest + np.log(np.exp(weights - greatest).sum(axis=0))
-        return sweep
+            sweep.forward[nodes] = _log_sum(weights)
+
+    def _transfers(self, sweep: _Sweep) -> np.ndarray:
+        """For each block, the log weight of the paths that enter it from the i-th last node to its own j-th last."""
+        origins, blocks = sweep.block_origins, np.arange(len(sweep.block_origins))
+        if not len(blocks):
+            return np.empty((0, 0, 0))
+        depths = range(1, self._block + 1)
+        width = max(self._lengths[sweep.longest[origins + depth]].max() for depth in depths)
+        # No piece is longer than `width`, so a ring of so many nodes is all that the recursion remembers.
+        ring, back = np.full((width, len(blocks), width), _IMPOSSIBLE), np.arange(width)
+        ring[-back % width, :, back] = 0
+        for depth in depths:
+            pieces = self._pieces_into(origins + depth, sweep)
+            reached = ring[(depth - self._lengths[pieces]) % width, blocks]
+            ring[depth % width] = _log_sum(reached + self._log_chances[pieces, None])
+        return ring[(self._block - back) % width].transpose(1, 2, 0)
+
+    def _links(self, origins: np.ndarray, transfers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each block: the last nodes before it, its own last nodes, and its matrix between them."""
+        before = origins[:, None] - np.arange(transfers.shape[1])
+        return zip(before, before + self._block, transfers, strict=True)
+
+    def _pieces_into(self, nodes: np.ndarray, sweep: _Sweep) -> np.ndarray:
+        longest = sweep.longest[nodes]
+        return self._arcs[: self._arc_counts[longest].max()].take(longest, axis=1)
 
     def _arcs_into(self, nodes: np.ndarray, sweep: _Sweep) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A column for each node: the pieces that end there, where they start, and the log weight of their paths."""
-        longest = sweep.longest[nodes]
-        pieces = self._arcs[: self._arc_counts[longest].max()].take(longest, axis=1)
+        pieces = self._pieces_into(nodes, sweep)
         sources = nodes - self._lengths.take(pieces)
         return pieces, sources, sweep.forward.take(sources) + self._log_chances.take(pieces)
 
@@ -119,3 +165,17 @@ class Lattice:
         table = np.zeros(len(self._piece_at) << 8, np.int32)
         table[self._edges] = np.arange(2, len(self._piece_at))
         return table
+
+
+def _levels(origins: np.ndarray, lengths: np.ndarray, backwards: bool = False) -> Iterator[np.ndarray]:
+    """The nodes of all stretches that lie one byte from their origin, then two bytes, and so on."""
+    longest_first = np.argsort(-lengths, kind="stable")
+    origins, depths = origins[longest_first], np.arange(1, lengths.max(initial=0) + 1)
+    reaching = (-lengths[longest_first]).searchsorted(-depths, side="right")
+    return (origins[: reaching[depth - 1]] + depth for depth in depths[:: -1 if backwards else 1])
+
+
+def _log_sum(weights: np.ndarray) -> np.ndarray:
+    """Add up along the first axis, in log space."""
+    greatest = weights.max(axis=0)
+    return greatest + np.log(np.exp(weights - greatest).sum(axis=0))

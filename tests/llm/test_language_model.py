@@ -5,13 +5,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from hitmill.llm import queries
-from hitmill.llm.language_model import LanguageModelTraining, Vocabulary, fit_language_model
+from hitmill.llm.language_model import LanguageModelTraining, Vocabulary, fit_language_model, lattice
 from hitmill.llm.language_model.lattice import Lattice
 from tests.llm.support import ODD_ROWS, applied, documents, sentences, with_clashing_columns
 from tests.support import LARGE_SCALE_PLANS, plan_of, spark_settings, stored_rows
@@ -77,6 +78,32 @@ def test_a_stored_vocabulary_is_a_distribution_that_spells_anything():
     assert Lattice(vocabulary).log_probabilities(pa.array(words)) == pytest.approx(np.log(expected))
 
 
+def test_words_cut_into_blocks_keep_the_sums_and_uses_of_all_their_segmentations(monkeypatch):
+    monkeypatch.setattr(lattice, "_BLOCK_BYTES", 1)
+    generator, uses, sums = random.Random(0), Counter(), []
+    words = ["".join(generator.choices("aaabbbé", k=1 + n % 19)) for n in range(60)] + ["ab" * 9]
+    for count, word in enumerate(words):
+        ways = segmentations(f" {word}".encode(), SMALL)
+        sums.append(sum(chance for _, chance in ways))
+        for pieces, chance in ways:
+            uses.update({piece: count * pieces.count(piece) * chance / sums[-1] for piece in pieces})
+    cut, words = Lattice(SMALL), pa.array(words)
+    assert cut.log_probabilities(words) == pytest.approx(np.log(sums))
+    assert cut.expected_uses(words, np.arange(len(words))) == pytest.approx([uses[piece] for piece in SMALL.pieces])
+
+
+def test_a_text_without_spaces_scores_the_same_in_far_fewer_steps_than_it_has_bytes(monkeypatch):
+    words = pa.array(["x" * 20_000, "长江从哪里流入大海" * 300, "a", "=" * 511, "=" * 512, "information" * 200])
+    vocabulary, counts = Vocabulary.load(), np.arange(1, 7)
+    cut = Lattice(vocabulary)
+    with mock.patch.object(lattice, "_log_sum", wraps=lattice._log_sum) as steps:
+        found = cut.log_probabilities(words)
+    monkeypatch.setattr(lattice, "_BLOCK_BYTES", 100_000)
+    whole = Lattice(vocabulary)
+    assert steps.call_count < 1200 and found == pytest.approx(whole.log_probabilities(words), rel=1e-10)
+    assert cut.expected_uses(words, counts) == pytest.approx(whole.expected_uses(words, counts))
+
+
 def test_a_very_long_word_does_not_underflow():
     chances = chances_of(SMALL)
     (found,) = Lattice(SMALL).log_probabilities(pa.array(["b" * 20_000]))
