@@ -10,6 +10,7 @@ part of every bound, and they are looked up only for an entry that its rarer ter
 """
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -22,7 +23,10 @@ BLOCK_SIZE = 4
 _COMMON_SHARE = 0.7
 
 # Queries are taken in groups that touch about so many blocks, which bounds the memory of a search.
-_BLOCKS_PER_STEP = 1 << 18
+_BLOCKS_PER_STEP = 1 << 19
+
+# Their bounds are added up in smaller groups still, whose arrays stay in a core's cache.
+_BLOCKS_PER_SUM = 1 << 14
 
 # Bounds are added up in a table of all blocks if at least one in so many is touched, and else by sorting.
 _DENSE_FROM = 32
@@ -30,7 +34,7 @@ _DENSE_FROM = 32
 # Bounds are sums in another order than scores, so they are given this much leeway.
 _ROUNDING = 1e-9
 
-_EXHAUSTED = np.iinfo(np.int32).max
+_ENOUGH, _EXHAUSTED = np.iinfo(np.uint8).max, np.iinfo(np.int32).max
 
 
 class BlockMaxIndex:
@@ -44,8 +48,10 @@ class BlockMaxIndex:
         self._vocabulary, terms, holders = np.unique(terms, return_inverse=True, return_counts=True)
         self._blocks = int(entries.max(initial=0)) // BLOCK_SIZE + 1
 
-        commonest_first = np.lexsort((terms, -holders[terms], entries))
-        terms, entries, impacts = terms[commonest_first], entries[commonest_first], impacts[commonest_first]
+        ranks = np.argsort(np.argsort(-holders, kind="stable"))
+        commonest_first = np.argsort(entries << 32 | ranks[terms])
+        terms, entries = (numbers.astype(np.int32)[commonest_first] for numbers in (terms, entries))
+        impacts = impacts[commonest_first]
         is_common = _running_sums(impacts, *runs(entries)) < _COMMON_SHARE * threshold
         self._common_terms, self._common_impacts = terms[is_common], impacts[is_common]
         self._common_bounds = entries[is_common].searchsorted(np.arange(self._blocks * BLOCK_SIZE + 1))
@@ -55,13 +61,16 @@ class BlockMaxIndex:
         self._needed_in_block = self._needed.reshape(-1, BLOCK_SIZE).min(axis=1)
 
         rare = np.flatnonzero(~is_common)
-        rare = rare[np.argsort(terms[rare], kind="stable")]
+        rare = np.sort(terms[rare].astype(np.int64) << 32 | rare) & 0xFFFFFFFF
         terms, self._entries, self._impacts = terms[rare], entries[rare], impacts[rare]
         # A segment is the part of one posting list that lies in one block.
-        segment_starts = np.union1d(runs(terms)[0], runs(self._entries // BLOCK_SIZE)[0])
-        self._segment_bounds = np.append(segment_starts, len(terms))
+        segment_starts = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(self._entries // BLOCK_SIZE, prepend=-1))
+        self._segment_bounds = np.append(segment_starts, len(terms)).astype(np.int32)
         self._segment_blocks = self._entries[segment_starts] // BLOCK_SIZE
         self._segment_maxima = np.maximum.reduceat(self._impacts, segment_starts)
+        # Each maximum in 255ths of what its block needs, rounded up. One that is enough alone needs no more.
+        shares = self._segment_maxima / self._needed_in_block[self._segment_blocks]
+        self._segment_points = np.minimum(np.ceil(shares * _ENOUGH), _ENOUGH).astype(np.uint8)
         self._first_segments = terms[segment_starts].searchsorted(np.arange(len(self._vocabulary)))
         self._segment_counts = np.diff(self._first_segments, append=len(segment_starts))
 
@@ -80,12 +89,11 @@ class BlockMaxIndex:
         pairs = np.sort((queries << 32 | terms)[terms >= 0])
         pairs = pairs[runs(pairs)[0]]
         queries, terms = pairs >> 32, pairs & 0xFFFFFFFF
-        starts, _ = runs(queries)
-        work = bounds_of(self._segment_counts[terms])[starts]
-        steps = itertools.pairwise([*starts[runs(work // _BLOCKS_PER_STEP)[0]], len(pairs)])
-        found = [(queries[:0], self._entries[:0], self._impacts[:0])]
-        for step in itertools.starmap(slice, steps):
-            close = self._traverse(*self._live_segments(queries[step], terms[step]))
+        counts, found = self._segment_counts[terms], [(queries[:0], self._entries[:0], self._impacts[:0])]
+        for step in _groups(queries, counts, _BLOCKS_PER_STEP):
+            groups = _groups(queries[step], counts[step], _BLOCKS_PER_SUM)
+            live = [self._live_segments(queries[step][some], terms[step][some]) for some in groups]
+            close = self._traverse(*map(np.concatenate, zip(*live, strict=True)))
             found += (self._completed(*some, pairs[step]) for some in close)
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
@@ -93,12 +101,15 @@ class BlockMaxIndex:
         """The segments in the blocks that may hold a result, each with its lane: a number for query and block."""
         counts = self._segment_counts[terms]
         segments = ranges(self._first_segments[terms], counts)
-        blocks = self._segment_blocks[segments]
-        lanes = np.repeat((queries - queries[0]) * self._blocks, counts) + blocks
-        is_dense = (queries[-1] - queries[0] + 1) * self._blocks <= _DENSE_FROM * len(lanes)
-        places = lanes if is_dense else np.unique(lanes, return_inverse=True)[1]
-        is_live = np.bincount(places, self._segment_maxima[segments])[places] >= self._needed_in_block[blocks]
-        return lanes[is_live] + queries[0] * self._blocks, segments[is_live]
+        lanes = np.repeat((queries - queries[0]) * self._blocks, counts)
+        lanes += self._segment_blocks.take(segments)
+        places, size = lanes, (queries[-1] - queries[0] + 1) * self._blocks
+        if size > _DENSE_FROM * len(lanes):
+            places, size = np.unique(lanes, return_inverse=True)[1], len(lanes)
+        points = np.zeros(size, np.uint32)
+        np.add.at(points, places, self._segment_points.take(segments).astype(np.uint32))
+        live = np.flatnonzero(points.take(places) >= _ENOUGH)
+        return lanes[live] + queries[0] * self._blocks, segments[live]
 
     def _traverse(self, lanes: np.ndarray, segments: np.ndarray) -> list[tuple[np.ndarray, ...]]:
         """Run WAND in every lane, with one cursor for each of its segments. Scores are those of the rare terms."""
@@ -140,6 +151,13 @@ class BlockMaxIndex:
         return queries[passes], entries[passes], scores[passes]
 
 
+def _groups(queries: np.ndarray, work: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut sorted pairs into slices of about so much work. No query is ever cut."""
+    starts, _ = runs(queries)
+    cuts = starts[runs(bounds_of(work)[starts] // size)[0]]
+    return itertools.starmap(slice, itertools.pairwise([*cuts.tolist(), len(queries)]))
+
+
 def _running_sums(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Cumulative sums that begin afresh with every run."""
     running = np.cumsum(values)

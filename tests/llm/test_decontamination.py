@@ -24,6 +24,7 @@ ITEMS += [(31, "a b", None), (32, None, None), (None, None, "one of no name"), I
 @pytest.mark.parametrize("threshold", [0.05, 0.9, 2.0, 3.5])
 def test_wand_finds_exactly_what_scoring_everything_finds(monkeypatch, threshold, dense_from):
     monkeypatch.setattr(wand, "_BLOCKS_PER_STEP", 5000)
+    monkeypatch.setattr(wand, "_BLOCKS_PER_SUM", 700)
     monkeypatch.setattr(wand, "_DENSE_FROM", dense_from)
     generator, chances = np.random.default_rng(0), 1 / np.arange(1, 201) ** 0.7
     impacts = generator.random((90, 200)) * (generator.random((90, 200)) < chances)
