@@ -29,7 +29,8 @@ from hitmill.storage.scratch import materialize
 from hitmill.storage.table import StoredTable
 
 _CLAIM = "key binary, shelf bigint, day date, file_id bigint"
-_DUE = ["key", "shelf", "day", *LINE_KEY, "is_new", *HIT_FIELDS]
+_OWN = ["key", "shelf", "day", *LINE_KEY, "is_new"]
+_DUE = [*_OWN, *HIT_FIELDS]
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,7 @@ class Outbox:
 
     def owed(self) -> DataFrame:
         """The hits that the tracker has yet to acknowledge, with their `file_id` and `line_no`."""
-        hits = self._dispatch.read()
-        if self._dispatch.version:
-            batches, acknowledged = hits.where("batch_pos = 1").select(BATCH_KEY), self.ledger.acknowledged(self._run())
-            refused = materialize(batches.join(acknowledged, BATCH_KEY, "left_anti"), "refused-batches")
-            hits = hits.limit(0) if refused.isEmpty() else join_lookup(hits, refused, BATCH_KEY, "left_semi")
-        return hits.withColumn("is_new", F.lit(False)).select(_DUE)
+        return self._owed()[0]
 
     def send(
         self,
@@ -83,25 +79,60 @@ class Outbox:
         `keyed` has the `key`, `shelf` and `day` of the kept lines of the files in `states`, and `hits` their fields. A
         line goes to the accepted file that comes first by the file columns of `precedence`, then by id.
         """
-        tracker = settings.required_tracker()
-        self._require_destination(tracker, settings.site_id)
-        self._note_claims()
+        self._open(settings)
         ranks = ["is_refused", *precedence]
         ranked = lines_of(keyed, states.withColumn("is_refused", ~is_accepted()), ranks)
         holders = materialize(first_holders(ranked, *ranks), "holders")
         own = materialize(self._own_lines(holders.where(~F.col("is_refused"))), "own-lines")
         new_lines = own.where("is_new")
-        due = hits.join(broadcast_if_few(new_lines, new_lines.count()), LINE_KEY).select(_DUE)
-        if not (owed := self.owed()).isEmpty():
-            owed = _handed_on(owed, states, holders)
-            due, states = due.union(owed), self._with_absent(states, owed)
+        count = new_lines.count()
+        new_hits = hits.join(broadcast_if_few(new_lines, count), LINE_KEY)
+        return self._post(states, holders, own, new_hits if count else new_hits.limit(0), settings, transport)
+
+    def send_owed(self, states: DataFrame, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
+        """A run that has read no line, and so posts only what is owed."""
+        self._open(settings)
+        nothing = self._dispatch.read().limit(0)
+        return self._post(states, nothing, nothing.select(_OWN), nothing, settings, transport)
+
+    def _open(self, settings: ImportSettings) -> None:
+        self._require_destination(settings.required_tracker(), settings.site_id)
+        self._note_claims()
+
+    def _owed(self) -> tuple[DataFrame, DataFrame | None]:
+        """The owed hits, and the stored keys of their refused batches if there are any."""
+        hits = self._dispatch.read().withColumn("is_new", F.lit(False))
+        if self._dispatch.version:
+            batches, acknowledged = hits.where("batch_pos = 1").select(BATCH_KEY), self.ledger.acknowledged(self._run())
+            refused = materialize(batches.join(acknowledged, BATCH_KEY, "left_anti"), "refused-batches")
+            if not refused.isEmpty():
+                return join_lookup(hits, refused, BATCH_KEY, "left_semi").select(_DUE), refused
+        return hits.limit(0).select(_DUE), None
+
+    def _post(
+        self,
+        states: DataFrame,
+        holders: DataFrame,
+        own: DataFrame,
+        new_hits: DataFrame,
+        settings: ImportSettings,
+        transport: Transport | None,
+    ) -> Dispatch:
+        """Commit the new and the owed hits as this run's dispatch, and post it."""
+        due, (owed, refused) = new_hits.select(_DUE), self._owed()
+        if refused is not None:
+            gone = refused.select("file_id").join(states, "file_id", "left_anti")
+            if not (gone := materialize(gone.distinct(), "absent-files")).isEmpty():
+                owed = _handed_on(owed, gone, holders)
+                states = self._with_absent(states, owed)
+            due = due.union(owed)
 
         self._paths.replace(states)
         self._dispatch.replace(assign_batches(number_file_hits(due), settings.batch_size))
         self._note_claims()
-        batches = encode_file_batches(self._dispatch.read())
+        batches, tracker = encode_file_batches(self._dispatch.read()), settings.required_tracker()
         status = self.ledger.post_all(batches, tracker, transport, self._run(), attempt=self._dispatch.version)
-        counts = new_lines.groupBy("file_id").agg(F.count("*").alias("new_hits"))
+        counts = own.where("is_new").groupBy("file_id").agg(F.count("*").alias("new_hits"))
         return Dispatch(states.join(counts, "file_id", "left").fillna({"new_hits": 0}), status, own)
 
     def _run(self) -> str:
@@ -116,7 +147,7 @@ class Outbox:
         owners = self._claims.matching(holders, ["key"]).select("key", F.col("file_id").alias("owner"))
         lines = holders.join(owners, "key", "left").withColumn("is_new", F.isnull("owner"))
         own = lines.where(F.col("is_new") | (F.col("owner") == F.col("file_id")))
-        return own.select("key", "shelf", "day", *LINE_KEY, "is_new")
+        return own.select(_OWN)
 
     def _with_absent(self, states: DataFrame, owed: DataFrame) -> DataFrame:
         gone = owed.select("file_id").distinct().join(states, "file_id", "left_anti")
@@ -133,11 +164,8 @@ class Outbox:
             raise ValueError(f"this ledger serves {served}; use a new one, or edit {note} if the tracker has moved")
 
 
-def _handed_on(owed: DataFrame, states: DataFrame, holders: DataFrame) -> DataFrame:
-    """Owed hits, of which those whose file is gone pass to the file that now holds their line, if any does."""
-    gone = materialize(owed.select("file_id").distinct().join(states, "file_id", "left_anti"), "absent-files")
-    if gone.isEmpty():
-        return owed
+def _handed_on(owed: DataFrame, gone: DataFrame, holders: DataFrame) -> DataFrame:
+    """Owed hits, of which those whose file is `gone` pass to the file that now holds their line, if any does."""
     heirs = holders.select("key", F.struct(*LINE_KEY).alias("heir"))
     orphans = join_lookup(owed, gone, ["file_id"], "left_semi").join(heirs, "key", "left")
     moved = orphans.withColumns({name: F.coalesce(F.col("heir")[name], name) for name in LINE_KEY})

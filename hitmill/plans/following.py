@@ -5,12 +5,12 @@ own from the start through that line. So a log that has grown or moved brings on
 now holds another log is read from its start.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.delivery.outbox import Dispatch, Outbox
 from hitmill.delivery.transport import Transport
-from hitmill.operators.files import ACCEPTED, COUNTS, is_accepted
+from hitmill.operators.files import COUNTS, UNREADABLE
 from hitmill.operators.hits import kept_hits, with_day
 from hitmill.operators.line_keys import LINE_KEY, keyed_by_content
 from hitmill.plans.judging import JudgedLogs
@@ -23,33 +23,47 @@ from hitmill.storage.table import StoredTable
 # A file gives the same lines as long as these stay the same.
 _READING = ["edition", "last_line_waits"]
 
+# What judging those lines says of the file.
+_OUTCOME = dict.fromkeys(("state", "cause", "problem"), "string") | dict.fromkeys(("first_bad_line", *COUNTS), "bigint")
+
 
 class LogFollower:
     """Imports the same folders again and again. Its lasting state is an `outbox` and a list of finished files.
 
-    A file that is accepted and owed nothing is not read again until it, or the rules, have changed, even if
-    rotation renames it. Under changed rules, the lines that are newly kept are posted, and none that the tracker has.
+    A file that has been accepted or rejected and is owed nothing is not read again until it, or the rules, have
+    changed, even if rotation renames it. Under changed rules, the lines that are newly kept are posted, and none
+    that the tracker has.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outbox = Outbox(spark, folder)
-        counts = ", ".join(f"{name} bigint" for name in COUNTS)
+        outcome = ", ".join(f"{name}: {kind}" for name, kind in _OUTCOME.items())
         reading = "edition bigint, last_line_waits boolean, rules string"
-        self._finished = StoredTable(spark, f"{folder}/finished", f"{reading}, {counts}")
+        self._finished = StoredTable(spark, f"{folder}/finished", f"{reading}, outcome struct<{outcome}>")
 
     def catch_up(self, logs: LogFiles, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
         """Post the hits of all new lines of accepted files, and those that earlier runs still owe."""
-        rules = settings.active_rules.digest()
+        rules, outcome = settings.active_rules.digest(), F.col("outcome")
         finished = self._finished.read().where(F.col("rules") == rules).drop("rules")
-        unchanged = logs.files.join(finished, _READING).withColumn("state", F.lit(ACCEPTED))
-        changed = materialize(logs.files.join(finished, _READING, "left_anti"), "changed-files")
-        judged = JudgedLogs.of(LogFiles(changed), settings, digests=True)
-        states = materialize(judged.files.unionByName(unchanged, allowMissingColumns=True), "file-states")
-
-        is_kept = (F.col("verdict") == KEPT).alias("is_kept")
-        narrow = with_day(judged.lines.select(*LINE_KEY, "digest", is_kept, "hit.cdt")).drop("cdt")
-        keyed = keyed_by_content(narrow).where("is_kept")
-        dispatch = self.outbox.send(states, keyed, kept_hits(judged.lines), settings, transport)
-        settled = states.where(is_accepted()).join(dispatch.batches.where(~F.col("delivered")), "file_id", "left_anti")
-        self._finished.replace(settled.select(*_READING, F.lit(rules).alias("rules"), *COUNTS).distinct())
+        listed = materialize(logs.files.join(finished, _READING, "left"), "known-files")
+        remembered = {name: outcome[name] for name in _OUTCOME}
+        states = listed.where(outcome.isNotNull()).withColumns(remembered).drop("outcome")
+        if (changed := listed.where(outcome.isNull()).drop("outcome")).isEmpty():
+            dispatch = self.outbox.send_owed(states, settings, transport)
+        else:
+            judged = JudgedLogs.of(LogFiles(changed), settings, digests=True)
+            states = states.unionByName(judged.files)
+            dispatch = self.outbox.send(states, _kept_keys(judged.lines), kept_hits(judged.lines), settings, transport)
+
+        refused = dispatch.batches.where(~F.col("delivered"))
+        settled = states.where(F.col("state") != UNREADABLE).join(refused, "file_id", "left_anti")
+        noted = settled.select(*_READING, F.lit(rules).alias("rules"), F.struct(*_OUTCOME).alias("outcome"))
+        self._finished.replace(noted.dropDuplicates(_READING))
         return dispatch
+
+
+def _kept_keys(lines: DataFrame) -> DataFrame:
+    """The keys of the kept ones among judged lines. The others are links in the chain too."""
+    is_kept = (F.col("verdict") == KEPT).alias("is_kept")
+    narrow = with_day(lines.select(*LINE_KEY, "digest", is_kept, "hit.cdt")).drop("cdt")
+    return keyed_by_content(narrow).where("is_kept")

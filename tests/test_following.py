@@ -14,7 +14,7 @@ from hitmill.plans.reimports import LineLedger, OverlappingLogs
 from hitmill.rules import RuleSet
 from hitmill.settings import ImportSettings
 from hitmill.sources import scanning
-from hitmill.sources.log_files import open_logs
+from hitmill.sources.log_files import LogFiles, open_logs
 from tests.fake_tracker import TRACKER, FakeTracker
 from tests.support import log_line, stopped_at_commit
 
@@ -106,6 +106,29 @@ def test_a_file_is_read_again_only_if_its_content_or_the_rules_may_have_changed(
     assert site.received() == "abx"
 
 
+def test_a_rejected_file_keeps_failing_unread_until_it_is_mended(site):
+    def failures():
+        options = {"transport": site.tracker, "ledger_folder": site.ledger, "check": False}
+        report = run_import(site.spark, [str(site.logs)], site.settings, **options)
+        return report.files.columns, report.failures.select("cause", "line_no", "detail").collect()
+
+    site.write(log=text("ab!"))
+    first = failures()
+    (site.logs / "log").rename(site.logs / "log.1")
+    with mock.patch.object(LogFiles, "scan", side_effect=AssertionError):
+        assert failures() == first and [row.line_no for row in first[1]] == [3]
+    site.write(**{"log.1": text("abc")})
+    assert site.run() == {"log.1": ("accepted", 3, 3, 0, True)} and site.received() == "abc"
+
+
+def test_a_run_that_finds_nothing_to_read_still_posts_what_is_owed(site):
+    site.write(log=text("abc"))
+    site.run(site.outage)
+    (site.logs / "log").unlink()
+    assert site.run() == {"log": ("absent", 0, 3, 0, True)}
+    assert site.run() == {} and site.received() == "abc"
+
+
 @pytest.mark.parametrize("commit", [3, 4, 5, 6], ids=["dispatch", "claims", "receipts", "finished files"])
 def test_a_run_may_stop_before_any_commit(site, commit):
     site.write(log=text("abc"))
