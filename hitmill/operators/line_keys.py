@@ -12,6 +12,9 @@ from hitmill.operators.ordering import OrderedGroups, running_sum, running_xor
 
 LINE_KEY = ["file_id", "line_no"]
 
+# The numbers that a chain of lines comes to.
+CHAIN = ("_high", "_low", "shelf")
+
 # So many characters of an ISO 8601 time name its minute.
 _MINUTE_LENGTH = 16
 
@@ -21,20 +24,24 @@ def keyed_by_number(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"key": _packed(*LINE_KEY), "shelf": F.col("file_id")})
 
 
-def keyed_by_content(lines: DataFrame) -> DataFrame:
+def keyed_by_content(lines: DataFrame, skipped_chain: Column | None = None) -> DataFrame:
     """Lines are the same if their files agree from the start through them, whatever these are called.
 
     It takes all lines of each file, with the `digest` of their text. A key chains the digests up to its
     line, each scrambled with its number. The chain is an exclusive or, so every stretch of a long file
     works out a digest of its own block, and needs nothing of the stretches before it but theirs.
+    Likewise, a file's first lines may be left out if `skipped_chain` is a struct of their `CHAIN`.
     """
-    links = {
-        "_high": running_xor(F.xxhash64("line_no", "digest")),
-        "_low": running_xor(F.xxhash64("digest", "line_no")),
-        "shelf": running_xor(F.when(F.col("line_no") == 1, F.xxhash64("digest")).otherwise(0)),
-    }
-    chained = OrderedGroups.sliced_by(with_stretch(lines), ["file_id"], ["line_no"], "stretch").with_columns(**links)
-    return chained.rows.withColumn("key", _packed("_high", "_low")).drop("_high", "_low", "digest")
+    in_order = OrderedGroups.sliced_by(with_stretch(lines), ["file_id"], ["line_no"], "stretch")
+    chained = in_order.with_columns(**{name: running_xor(link) for name, link in _links().items()}).rows
+    if skipped_chain is not None:
+        chained = chained.withColumns({name: F.col(name).bitwiseXOR(skipped_chain[name]) for name in CHAIN})
+    return chained.withColumn("key", _packed("_high", "_low")).drop("_high", "_low", "digest")
+
+
+def chains_of(lines: DataFrame) -> DataFrame:
+    """Each `file_id` with the `CHAIN` of its given lines. Those of two parts of a file combine by exclusive or."""
+    return lines.groupBy("file_id").agg(*(F.bit_xor(link).alias(name) for name, link in _links().items()))
 
 
 def keyed_by_text(lines: DataFrame) -> DataFrame:
@@ -52,5 +59,11 @@ def first_holders(keyed: DataFrame, *precedence: str) -> DataFrame:
     return keyed.groupBy("key", "shelf", "day").agg(first).select("key", "shelf", "day", "first.*")
 
 
+def _links() -> dict[str, Column]:
+    of_first_line = F.when(F.col("line_no") == 1, F.xxhash64("digest")).otherwise(0)
+    links = F.xxhash64("line_no", "digest"), F.xxhash64("digest", "line_no"), of_first_line
+    return dict(zip(CHAIN, links, strict=True))
+
+
 def _packed(high: Column | str, low: Column | str) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (high, low))))

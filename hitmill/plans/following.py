@@ -13,7 +13,7 @@ from hitmill.delivery.transport import Transport
 from hitmill.operators.files import COUNTS, UNREADABLE
 from hitmill.operators.hits import kept_hits, with_day
 from hitmill.operators.line_keys import LINE_KEY, keyed_by_content
-from hitmill.plans.judging import JudgedLogs
+from hitmill.plans.bookmarks import Bookmarks, ResumedLogs
 from hitmill.schema import KEPT
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogFiles
@@ -28,11 +28,11 @@ _OUTCOME = dict.fromkeys(("state", "cause", "problem"), "string") | dict.fromkey
 
 
 class LogFollower:
-    """Imports the same folders again and again. Its lasting state is an `outbox` and a list of finished files.
+    """Imports the same folders again and again. Its lasting state is an `outbox`, the finished files and bookmarks.
 
     A file that has been accepted or rejected and is owed nothing is not read again until it, or the rules, have
-    changed, even if rotation renames it. Under changed rules, the lines that are newly kept are posted, and none
-    that the tracker has.
+    changed, even if rotation renames it. One that has grown or been copied is parsed from its bookmark on. Under
+    changed rules, the lines that are newly kept are posted, and none that the tracker has.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,6 +40,7 @@ class LogFollower:
         outcome = ", ".join(f"{name}: {kind}" for name, kind in _OUTCOME.items())
         reading = "edition bigint, last_line_waits boolean, rules string"
         self._finished = StoredTable(spark, f"{folder}/finished", f"{reading}, outcome struct<{outcome}>")
+        self._bookmarks = Bookmarks(spark, f"{folder}/bookmarks")
 
     def catch_up(self, logs: LogFiles, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
         """Post the hits of all new lines of accepted files, and those that earlier runs still owe."""
@@ -51,19 +52,25 @@ class LogFollower:
         if (changed := listed.where(outcome.isNull()).drop("outcome")).isEmpty():
             dispatch = self.outbox.send_owed(states, settings, transport)
         else:
-            judged = JudgedLogs.of(LogFiles(changed), settings, digests=True)
+            judged = ResumedLogs.of(LogFiles(changed), self._bookmarks.under(rules), settings)
             states = states.unionByName(judged.files)
             dispatch = self.outbox.send(states, _kept_keys(judged.lines), kept_hits(judged.lines), settings, transport)
+            # A bookmark stays before the owed lines of its log, so that they pass to whichever file holds them next.
+            owed = states.join(_refused(dispatch), "file_id", "left_semi").select("first_line")
+            self._bookmarks.advance(judged.reached.join(owed, "first_line", "left_anti"), listed, rules)
 
-        refused = dispatch.batches.where(~F.col("delivered"))
-        settled = states.where(F.col("state") != UNREADABLE).join(refused, "file_id", "left_anti")
+        settled = states.where(F.col("state") != UNREADABLE).join(_refused(dispatch), "file_id", "left_anti")
         noted = settled.select(*_READING, F.lit(rules).alias("rules"), F.struct(*_OUTCOME).alias("outcome"))
         self._finished.replace(noted.dropDuplicates(_READING))
         return dispatch
 
 
+def _refused(dispatch: Dispatch) -> DataFrame:
+    return dispatch.batches.where(~F.col("delivered"))
+
+
 def _kept_keys(lines: DataFrame) -> DataFrame:
     """The keys of the kept ones among judged lines. The others are links in the chain too."""
     is_kept = (F.col("verdict") == KEPT).alias("is_kept")
-    narrow = with_day(lines.select(*LINE_KEY, "digest", is_kept, "hit.cdt")).drop("cdt")
-    return keyed_by_content(narrow).where("is_kept")
+    narrow = with_day(lines.select(*LINE_KEY, "digest", "skipped_chain", is_kept, "hit.cdt")).drop("cdt")
+    return keyed_by_content(narrow, F.col("skipped_chain")).where("is_kept")

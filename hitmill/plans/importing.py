@@ -28,7 +28,7 @@ from hitmill.storage.scratch import new_folder, scratch_scope
 
 LINE_COUNTS = ("found", *(f"by_{kind}" for kind in DROPPED), "to_submit")
 
-_OF_LISTING = ("location", "stamp", "edition", "has_order_mark")
+_OF_LISTING = ("location", "stamp", "edition", "first_line", "ended_bytes", "has_order_mark")
 
 _CHANGED = (
     "the ledger shows that the file was delivered under other rules, another batch size, site or endpoint; "

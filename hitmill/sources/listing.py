@@ -31,7 +31,7 @@ _ENTRIES = pa.schema(_NAMED | {"is_open": pa.bool_(), "patterns": pa.list_(pa.bi
 
 _FILES = pa.schema(
     _NAMED
-    | dict.fromkeys(("stamp", "edition", "size", "modified_ms"), pa.int64())
+    | dict.fromkeys(("stamp", "edition", "first_line", "size", "ended_bytes", "modified_ms"), pa.int64())
     | dict.fromkeys(("has_order_mark", "is_unended"), pa.bool_())
 )
 
@@ -48,6 +48,8 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     A `stamp` tells files apart, and stays the same until a file is written, touched or renamed. Its `edition`
     also outlasts a renaming, where the storage can tell. `path` is for people: a byte that is not UTF-8 is
     shown as `\xHH`. To name such a file, use surrogates, as `os.fsdecode` does.
+
+    `first_line` is a digest that stays with a log as it grows or moves. For `ended_bytes`, see `Edges`.
     """
     root, working = files.qualified(spark, "/").rstrip("/"), files.qualified(spark, ".")
 
@@ -59,12 +61,12 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     pending = spark.createDataFrame(pa.Table.from_pylist([*map(named, paths)], _ENTRIES))
     levels, open_count, file_count = [], len(paths), 0
     while open_count or not levels:
-        levels.append(materialize(_expanded(pending, open_count, _explore, _ENTRIES), "listing"))
+        levels.append(materialize(expanded(pending, open_count, _explore, _ENTRIES), "listing"))
         pending = levels[-1].where("is_open")
         open_count, count = levels[-1].agg(F.count_if("is_open"), F.count("*")).first()
         file_count += count - open_count
     found = functools.reduce(DataFrame.union, levels).where(~F.col("is_open"))
-    inspected = _expanded(found.select(*_NAMED), file_count, _inspect, _FILES)
+    inspected = expanded(found.select(*_NAMED), file_count, _inspect, _FILES)
     once = inspected.groupBy("stamp").agg(F.min(F.struct(*inspected.columns)).alias("file"))
     return materialize(once.select("file.*"), "files")
 
@@ -74,15 +76,15 @@ def changed_files(listed: DataFrame, count: int, decompress: bool = False) -> Da
 
     def if_changed(file: dict) -> list[dict]:
         try:
-            is_same = _stable_id(status_of(file["location"]).version) == file["stamp"]
+            is_same = stable_id(status_of(file["location"]).version) == file["stamp"]
         except READ_ERRORS:
             is_same = False
         return [] if is_same and (not decompress or can_decompress(file["location"])) else [file]
 
-    return _expanded(listed.select("file_id", "location", "stamp"), count, if_changed, pa.schema({"file_id": "int64"}))
+    return expanded(listed.select("file_id", "location", "stamp"), count, if_changed, pa.schema({"file_id": "int64"}))
 
 
-def _expanded(rows: DataFrame, count: int, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
+def expanded(rows: DataFrame, count: int, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
     """The rows that a function makes of each of `count` rows. These stand for slow calls, so all cores share them."""
 
     def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,24 +141,27 @@ def _inspect(entry: dict) -> list[dict]:
             return [entry | _described(posixpath.join(resolved(folder), name))]
         except READ_ERRORS as failure:
             problem = str(failure)
-    return [entry | {"stamp": _stable_id(entry["path"].encode()), "problem": problem}]
+    return [entry | {"stamp": stable_id(entry["path"].encode()), "problem": problem}]
 
 
 def _described(location: bytes) -> dict:
     status = status_of(location)
-    head, is_unended = edges_of(location, status.size)
+    head, is_unended, ended_bytes = edges_of(location, status.size)
     return {
         "location": location,
-        "stamp": _stable_id(status.version),
-        "edition": _stable_id(status.edition + head),
+        "stamp": stable_id(status.version),
+        "edition": stable_id(status.edition + head),
+        "first_line": stable_id(head.partition(b"\n")[0]),
         "size": status.size,
+        "ended_bytes": ended_bytes,
         "modified_ms": status.modified_ms,
         "has_order_mark": head.startswith(codecs.BOM_UTF8),
         "is_unended": is_unended,
     }
 
 
-def _stable_id(description: bytes) -> int:
+def stable_id(description: bytes) -> int:
+    """A digest that fits a bigint and is the same on every machine."""
     return int.from_bytes(hashlib.sha256(description).digest()[:8]) >> 1
 
 

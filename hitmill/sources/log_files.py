@@ -97,6 +97,9 @@ def open_logs(
         "arrived_at": F.timestamp_millis("modified_ms"),
         "readable": F.isnull("problem"),
         "last_line_waits": F.col("is_unended") & F.lit(live),
+        # A later run cannot read on from the last line end if this one takes the unended line after it.
+        "ended_bytes": F.when(F.lit(live) | ~F.col("is_unended"), F.col("ended_bytes")),
+        "skipped_bytes": F.lit(0).cast("bigint"),
     }
     return LogFiles(list_files(spark, paths).withColumns(known).drop("modified_ms", "is_unended"))
 

@@ -1,4 +1,4 @@
-"""Reading a file from start to end in a task, for the few that Spark's text source refuses, alters or fails on."""
+"""Reading a file in a task, for the few that Spark's text source refuses, alters, fails on or cannot enter midway."""
 
 import contextlib
 from collections.abc import Iterable, Iterator
@@ -6,34 +6,45 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hitmill.storage.on_executors import open_file
 
 # The endings of compressed files, with Arrow's names for their codecs.
-CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 READ_ERRORS = (OSError, ValueError, pa.ArrowException)
 
-_HEAD_BYTES, _BLOCK_BYTES = 4096, 4 << 20
+REPLACED = "the file has been cut or replaced since it was listed"
+
+_HEAD_BYTES, _TAIL_BYTES, _BLOCK_BYTES = 4096, 64 << 10, 4 << 20
 _LINES = pa.schema({"file_id": pa.int64(), "count": pa.int64(), "line": pa.binary(), "read_error": pa.string()})
 
 
 class Edges(NamedTuple):
-    """The first bytes of a file's text, and whether that stops within a line."""
+    """The first bytes of a file's text, and whether that stops within a line.
+
+    `ended_bytes` reach through the last line end, if that is an LF and near the end of a file that is not compressed.
+    """
 
     head: bytes
     is_unended: bool
+    ended_bytes: int | None
+
+
+def is_compressed() -> Column:
+    """Whether a listed file's name says so."""
+    return F.substring_index(F.col("location").cast("string"), ".", -1).isin(*_CODECS)
 
 
 def read_whole_files(listed: DataFrame) -> DataFrame:
-    """`file_id`, `position` and `line` for listed files, as far as they went when listed.
+    """`file_id`, `position` and `line` for listed files, after their `skipped_bytes` and as far as they were listed.
 
     A failure is a row with a `read_error` in place of a line. A file whose `last_line_waits` is read without it.
     """
-    files = listed.select("file_id", "location", "size", "last_line_waits")
+    files = listed.select("file_id", "location", "size", "skipped_bytes", "last_line_waits")
     lines = files.mapInArrow(_read, from_arrow_schema(_LINES))
     position = F.struct(F.lit("").alias("part"), F.lit(0).cast("bigint").alias("offset"), "count").alias("position")
     line = F.make_valid_utf8(F.col("line").cast("string")).alias("line")
@@ -42,16 +53,20 @@ def read_whole_files(listed: DataFrame) -> DataFrame:
 
 def edges_of(location: bytes, size: int) -> Edges:
     """A look at both ends of a file. A compressed one is no longer being written, so it counts as ended."""
-    with open_file(location) as file:
-        is_unended = size > 0 and not _codec(location) and file.read_at(1, size - 1) not in b"\r\n"
-    with _text_of(location, size) as text:
-        return Edges(text.read(_HEAD_BYTES), is_unended)
+    with text_of(location, size) as text:
+        head = text.read(_HEAD_BYTES)
+    if _codec(location):
+        return Edges(head, False, None)
+    with text_of(location, size, max(size - _TAIL_BYTES, 0)) as text:
+        _, line_feed, rest = text.read(_TAIL_BYTES).rpartition(b"\n")
+    ended_bytes = size - len(rest) if line_feed and b"\r" not in rest else None
+    return Edges(head, rest[-1:] not in (b"", b"\r"), ended_bytes)
 
 
 def can_decompress(location: bytes) -> bool:
     """False for a compressed file that is cut or damaged anywhere."""
     try:
-        with _text_of(location, 0) as text:
+        with text_of(location, 0) as text:
             while text.read(_BLOCK_BYTES):
                 pass
     except READ_ERRORS:
@@ -60,25 +75,28 @@ def can_decompress(location: bytes) -> bool:
 
 
 def _codec(location: bytes) -> str | None:
-    return CODECS.get(location.rpartition(b".")[2].decode(errors="replace"))
+    return _CODECS.get(location.rpartition(b".")[2].decode(errors="replace"))
 
 
 @contextlib.contextmanager
-def _text_of(location: bytes, size: int) -> Iterator[pa.NativeFile]:
-    """The first `size` bytes of a plain file, or all the text of a compressed one."""
+def text_of(location: bytes, size: int, start: int = 0) -> Iterator[pa.NativeFile]:
+    """The first `size` bytes of a plain file, or all the text of a compressed one, from byte `start` on."""
     with open_file(location) as file:
         if file.size() < size:
-            raise OSError("the file has been cut or replaced since it was listed")
+            raise OSError(REPLACED)
         codec = _codec(location)
-        with pa.CompressedInputStream(file, codec) if codec else file.get_stream(0, size) as text:
+        with pa.CompressedInputStream(file, codec) if codec else file.get_stream(start, size - start) as text:
+            for offset in range(0, start if codec else 0, _BLOCK_BYTES):
+                text.read(min(start - offset, _BLOCK_BYTES))
             yield text
 
 
 def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for file_id, location, size, last_line_waits in (row.values() for batch in batches for row in batch.to_pylist()):
+    files = (row.values() for batch in batches for row in batch.to_pylist())
+    for file_id, location, size, skipped_bytes, last_line_waits in files:
         done = 0
         try:
-            with _text_of(location, size) as text:
+            with text_of(location, size, skipped_bytes) as text:
                 for lines in _lines_by_block(text, last_line_waits):
                     counts, no_errors = np.arange(done, done + len(lines)), pa.nulls(len(lines), pa.string())
                     yield pa.record_batch([np.full_like(counts, file_id), counts, lines, no_errors], schema=_LINES)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hitmill.limits import FILES_PER_SCAN, SPLIT_BYTES
 from hitmill.operators.skew import join_lookup
 from hitmill.sources.listing import changed_files
-from hitmill.sources.reading import CODECS, read_whole_files
+from hitmill.sources.reading import is_compressed, read_whole_files
 from hitmill.storage.scratch import materialize
 
 # Turns lines into rows that have a `file_id`, at least one for every file, without mixing the lines of two files.
@@ -45,9 +45,9 @@ _RUN_BITS = 10
 def scan_files(listed: DataFrame, step: Step) -> DataFrame:
     """Store what a step makes of the `file_id`, `position`, `line` and `read_error` of listed files."""
     spark, location = listed.sparkSession, F.col("location").cast("string")
-    is_compressed = F.substring_index(location, ".", -1).isin(*CODECS)
-    text_bytes = F.col("size") * F.when(is_compressed, _COMPRESSION_RATIO).otherwise(1)
-    wanted = listed.where(F.isnull("problem") & (F.col("size") > 0)).withColumn("text_bytes", text_bytes)
+    size = F.col("size")
+    text_bytes = F.when(is_compressed(), size * _COMPRESSION_RATIO).otherwise(size - F.col("skipped_bytes"))
+    wanted = listed.where(F.isnull("problem") & (text_bytes > 0)).withColumn("text_bytes", text_bytes)
 
     ordinary = wanted.where(_is_ordinary(location)).select("file_id", "location", "stamp", "text_bytes")
     files, scans, count = ordinary.toLocalIterator(), [], 0
@@ -81,7 +81,7 @@ def text_lines(spark: SparkSession, paths: Sequence[str], **options: bool) -> Da
 
 def _is_ordinary(location: Column) -> Column:
     has_plain_name = location.rlike(_PLAIN_LOCATION) & ~location.rlike(_SPECIAL_NAME)
-    return has_plain_name & ~F.col("has_order_mark") & ~F.col("last_line_waits")
+    return has_plain_name & ~F.col("has_order_mark") & ~F.col("last_line_waits") & (F.col("skipped_bytes") == 0)
 
 
 def _scanned_by_spark(spark: SparkSession, files: list[Row], step: Step) -> list[DataFrame]:

@@ -10,6 +10,7 @@ import pytest
 from hitmill.delivery.outbox import Outbox
 from hitmill.plans.hit_store import HitStore
 from hitmill.plans.importing import ImportFailed, run_import
+from hitmill.plans.judging import JudgedLogs
 from hitmill.plans.reimports import LineLedger, OverlappingLogs
 from hitmill.rules import RuleSet
 from hitmill.settings import ImportSettings
@@ -49,6 +50,21 @@ class Site:
         assert report.ok == all(row.ok for row in rows) == report.failures.isEmpty()
         return {Path(row.path).name: row[1:] for row in rows}
 
+    def reading(self, live=True):
+        """How many lines a run parses, and each file's lines found, hits, first bad line and new hits."""
+        parsed, judge = [], JudgedLogs.of
+
+        def counting(*arguments, **options):
+            judged = judge(*arguments, **options)
+            parsed.append(judged.lines.count())
+            return judged
+
+        manner = {"transport": self.tracker, "ledger_folder": self.ledger, "live": live, "check": False}
+        with mock.patch.object(JudgedLogs, "of", counting):
+            files = run_import(self.spark, [str(self.logs)], self.settings, **manner).files
+        rows = files.select("path", "found", "to_submit", "first_bad_line", "new_hits").collect()
+        return sum(parsed), {Path(row.path).name: row[1:] for row in rows}
+
     def received(self):
         return "".join(sorted(url[-1] for url in self.tracker.urls()))
 
@@ -129,7 +145,48 @@ def test_a_run_that_finds_nothing_to_read_still_posts_what_is_owed(site):
     assert site.run() == {} and site.received() == "abc"
 
 
-@pytest.mark.parametrize("commit", [3, 4, 5, 6], ids=["dispatch", "claims", "receipts", "finished files"])
+def test_only_the_gained_lines_of_a_log_are_parsed_though_all_are_counted(site):
+    site.write(log=text("axb") + text("c")[:50])
+    assert site.reading() == (3, {"log": (3, 2, None, 2)})
+    site.write(log=text("axbcd"), copy=text("axb"))
+    assert site.reading() == (2, {"log": (5, 4, None, 2), "copy": (3, 2, None, 0)})
+    # Other line ends fit no bookmark. That file is parsed from its start, and must come to the same keys.
+    site.write(**{"log.1.gz": gzip.compress(text("axbcde")), "log": text("axbcdf!")})
+    site.write(crlf=text("axbcd").replace(b"\n", b"\r\n"))
+    unchanged = {"copy": (3, 2, None, 0), "crlf": (5, 4, None, 0)}
+    assert site.reading() == (1 + 2 + 5, {"log.1.gz": (6, 5, None, 1), "log": (None, None, 7, 0), **unchanged})
+    assert site.received() == "abcde"
+
+
+def test_a_log_is_parsed_from_its_start_unless_it_goes_on_after_a_whole_known_line(site, large_scale_plans):
+    half_ended = text("e")[:-1] + b"\r"
+    site.write(edited=text("abc"), crlf=half_ended, unended=text("gh")[:-1], grown=text("jk"), tripled=text("m"))
+    site.reading(live=False)
+    site.write(edited=text("adc"), crlf=half_ended + b"\n" + text("f"), unended=text("ghi"))
+    site.write(grown=text("jkl"), tripled=text("mno"))
+    _, files = site.reading(live=False)
+    gained_one = dict.fromkeys(("unended", "grown"), (3, 3, None, 1))
+    assert files == {"edited": (3, 3, None, 2), "crlf": (2, 2, None, 1), "tripled": (3, 3, None, 2), **gained_one}
+    assert site.received() == "abccdefghijklmno"
+
+
+def test_a_log_that_is_replaced_after_its_bookmark_was_proven_posts_nothing_from_its_middle(site):
+    def after_rotation(*arguments, **options):
+        site.write(log=text("defg"), busy=text("hijk"), fresh=text("ln"))
+        return judge(*arguments, **options)
+
+    judge = JudgedLogs.of
+    site.write(log=text("ab"), busy=text("hi"))
+    site.run()
+    site.write(log=text("abc"), busy=text("hij"), fresh=text("lm"))
+    with mock.patch.object(JudgedLogs, "of", after_rotation):
+        states = {name: row[:2] for name, row in site.run().items()}
+    assert states == {"log": ("unreadable", 0), "busy": ("accepted", 1), "fresh": ("accepted", 2)}
+    site.write(**{"log.1": text("abc"), "fresh.1": text("lm")})
+    assert all(row[-1] for row in site.run().values()) and site.received() == "abcdefghijklmn"
+
+
+@pytest.mark.parametrize("commit", range(3, 8), ids=["dispatch", "claims", "receipts", "bookmarks", "finished files"])
 def test_a_run_may_stop_before_any_commit(site, commit):
     site.write(log=text("abc"))
     with stopped_at_commit(commit):
