@@ -6,13 +6,22 @@ q words longer than the match and that neither neighbour continues, so nothing h
 """
 
 import bisect
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 
 from hitmill.llm.periodic_runs.suffixes import lcp_array, suffix_array
 
+# Sorted positions, cut into blocks. Long loops over the same words fill one list at several places at once,
+# and in a single block each insertion would move all the positions after it.
+_Positions = list[list[int]]
+_BLOCK_POSITIONS = 512
+
+_FEW_CLASSES = 3
+
 
 @dataclass(frozen=True)
 class RunRule:
@@ -62,14 +71,36 @@ class _Interval:
 
     depth: int
     size: int = 0
-    classes: dict[int, list[int]] = field(default_factory=dict)
+    classes: dict[int, _Positions] = field(default_factory=dict)
+    # The positions of all classes together, once there are too many classes to try each.
+    directory: _Positions | None = None
+
+    def classes_near(self, position: int, left: np.ndarray) -> Iterable[int]:
+        """A few left words, among them those of the suffixes just before and just after a position."""
+        if len(self.classes) <= _FEW_CLASSES:
+            return self.classes
+        if self.directory is None:
+            everyone = sorted(one for blocks in self.classes.values() for block in blocks for one in block)
+            self.directory = [everyone[at : at + _BLOCK_POSITIONS] for at in range(0, self.size, _BLOCK_POSITIONS)]
+        return {left.item(one) for one in _neighbours(self.directory, position)}
+
+    def absorb(self, other: Self) -> None:
+        """Take over the suffixes of another interval, in time that follows their number alone."""
+        for word, positions in other.classes.items():
+            own = self.classes.setdefault(word, positions)
+            for position in itertools.chain.from_iterable(positions):
+                if own is not positions:
+                    _insert(own, position)
+                if self.directory:
+                    _insert(self.directory, position)
+        self.size += other.size
 
 
 def _close_pairs(suffixes: list, shared: list, left: np.ndarray, rule: RunRule) -> Iterator[tuple[int, int, int]]:
     """Start, distance and match length of maximal pairs whose match spans their distance often enough."""
     stack = [_Interval(0)]
     for position, with_next in zip(suffixes, shared, strict=True):
-        child = _Interval(0, 1, {left.item(position): [position]})
+        child = _Interval(0, 1, {left.item(position): [[position]]})
         while child and stack[-1].depth >= max(with_next, 1):
             parent = stack[-1]
             for start, distance in _adopt(parent, child, left, reach=parent.depth // (rule.least_repeats - 1)):
@@ -86,17 +117,37 @@ def _adopt(parent: _Interval, child: _Interval, left: np.ndarray, reach: int) ->
     A text can have quadratically many maximal pairs. But the two halves of a run are neighbours among
     the occurrences of their words, so each position needs only its nearest partners in a class.
     """
-    few, many = (child.classes, parent.classes) if child.size <= parent.size else (parent.classes, child.classes)
-    pairs = []
-    for word, positions in few.items():
-        for position in positions:
-            nearby = many if len(many) <= 2 * reach else left[max(position - reach, 0) : position + reach + 1].tolist()
-            for partners in (many[other] for other in nearby if other != word and other in many):
-                place = bisect.bisect(partners, position)
-                nearest = partners[max(place - 1, 0) : place + 1]
-                pairs += ((min(one, position), abs(one - position)) for one in nearest if abs(one - position) <= reach)
-    for word, positions in few.items():
-        for position in positions:
-            bisect.insort(many.setdefault(word, []), position)
-    parent.classes, parent.size = many, parent.size + child.size
+    few, many = (child, parent) if child.size <= parent.size else (parent, child)
+    pairs = [
+        (min(partner, position), abs(partner - position))
+        for word, positions in few.classes.items()
+        for position in itertools.chain.from_iterable(positions)
+        for other in many.classes_near(position, left)
+        if other != word
+        for partner in _neighbours(many.classes[other], position)
+        if abs(partner - position) <= reach
+    ]
+    many.absorb(few)
+    parent.size, parent.classes, parent.directory = many.size, many.classes, many.directory
     return pairs
+
+
+def _neighbours(blocks: _Positions, position: int) -> list[int]:
+    """The listed positions just before and just after one that is not listed."""
+    number = _block_of(blocks, position)
+    place = bisect.bisect(block := blocks[number], position)
+    if place == len(block) and number + 1 < len(blocks):
+        return [block[-1], blocks[number + 1][0]]
+    return block[max(place - 1, 0) : place + 1]
+
+
+def _insert(blocks: _Positions, position: int) -> None:
+    number = _block_of(blocks, position)
+    bisect.insort(block := blocks[number], position)
+    if len(block) >= 2 * _BLOCK_POSITIONS:
+        blocks[number : number + 1] = block[:_BLOCK_POSITIONS], block[_BLOCK_POSITIONS:]
+
+
+def _block_of(blocks: _Positions, position: int) -> int:
+    """The last block that begins before a position, or else the first."""
+    return bisect.bisect(blocks, [position], 1) - 1

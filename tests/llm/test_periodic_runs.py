@@ -3,11 +3,12 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from hitmill.llm.periodic_runs import RunRule, periodic_runs
+from hitmill.llm.periodic_runs import RunRule, maximal_pairs, periodic_runs
 from hitmill.llm.periodic_runs.suffixes import lcp_array, suffix_array
 from tests.llm.support import ODD_ROWS, applied, odd_documents
 from tests.support import plan_of
@@ -48,6 +49,26 @@ def test_suffixes_are_sorted_and_their_common_beginnings_measured():
         assert lcp_array(np.array(symbols), np.array(order)).tolist() == expected
 
 
+@pytest.mark.parametrize("block", [1, 3])
+@pytest.mark.parametrize("rule", [RunRule(), RunRule(2, 2)])
+def test_no_partner_is_lost_at_the_border_between_two_blocks_of_a_class_list(monkeypatch, rule, block):
+    monkeypatch.setattr(maximal_pairs, "_BLOCK_POSITIONS", block)
+    generator = random.Random(2)
+    for n in range(60):
+        labelled = [word for row in range(12) for word in (f"row{row}", *nested_loops(generator, 1))]
+        words = nested_loops(generator, 1 + n % 2) + generator.choices("ab", k=40) + labelled
+        symbols = np.append(np.unique(words, return_inverse=True)[1], -1)
+        assert [*map(tuple, maximal_pairs.find_runs(symbols, rule))] == plain_runs(words, rule)[0]
+
+
+def test_the_work_for_each_word_does_not_grow_with_the_number_of_loops_over_it():
+    # A table of zeros in which every row has a label of its own.
+    symbols = np.concatenate([np.append(np.zeros(150, int), -1 - row) for row in range(100)])
+    with mock.patch.object(maximal_pairs, "_block_of", wraps=maximal_pairs._block_of) as searches:
+        found = maximal_pairs.find_runs(symbols, RunRule())
+    assert found.tolist() == [[151 * row, 150, 1] for row in range(100)] and searches.call_count < 10 * len(symbols)
+
+
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(2, 2), RunRule(15, 3)])
 def test_all_runs_are_found_and_no_others(spark, rule):
     generator, fibonacci = random.Random(1), ["a", "a b"]
