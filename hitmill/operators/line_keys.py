@@ -7,8 +7,10 @@ lines share, so that lasting state can keep them together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitmill.limits import BROADCAST_ROWS
 from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum, running_xor
+from hitmill.storage.scratch import materialize
 
 LINE_KEY = ["file_id", "line_no"]
 
@@ -18,6 +20,9 @@ CHAIN = ("_high", "_low", "shelf")
 # So many characters of an ISO 8601 time name its minute.
 _MINUTE_LENGTH = 16
 
+# A bitmap covers 2^8 line numbers, in words of 2^6 bits.
+_BITMAP_BITS, _WORD_BITS = 8, 6
+
 
 def keyed_by_number(lines: DataFrame) -> DataFrame:
     """For files whose ids last: lines are the same if they have the same `file_id` and `line_no`."""
@@ -59,6 +64,23 @@ def first_holders(keyed: DataFrame, *precedence: str) -> DataFrame:
     return keyed.groupBy("key", "shelf", "day").agg(first).select("key", "shelf", "day", "first.*")
 
 
+def only_lines(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose `file_id` and `line_no` are among the chosen ones.
+
+    The choice travels as one bit per line, so wide rows stay where they are long after a list of
+    the lines would be too large to broadcast. Beyond that, they move with their neighbours, unsorted.
+    """
+    word_count, block = 1 << (_BITMAP_BITS - _WORD_BITS), F.shiftright("line_no", _BITMAP_BITS).alias("_block")
+    word = F.pmod(F.shiftright("line_no", _WORD_BITS), F.lit(word_count)).cast("int")
+    place = F.pmod("line_no", F.lit(1 << _WORD_BITS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = F.array(*(F.bit_or(F.when(word == n, bit)) for n in range(word_count))).alias("_words")
+    bitmaps = materialize(chosen.groupBy("file_id", block).agg(words), "line-bitmaps")
+    strategy = "broadcast" if bitmaps.count() <= BROADCAST_ROWS.of(rows.sparkSession) else "shuffle_hash"
+    near = rows.select("*", block).join(bitmaps.hint(strategy), ["file_id", "_block"])
+    return near.where(F.bit_get(F.get("_words", word), place) == 1).select(rows.columns)
+
+
 def _links() -> dict[str, Column]:
     of_first_line = F.when(F.col("line_no") == 1, F.xxhash64("digest")).otherwise(0)
     links = F.xxhash64("line_no", "digest"), F.xxhash64("digest", "line_no"), of_first_line

@@ -1,10 +1,14 @@
 """Logs that come again, overlap or are damaged. All of them are made up for the tests."""
 
 import datetime
+import re
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
+from hitmill.limits import BROADCAST_ROWS
+from hitmill.operators import line_keys
 from hitmill.plans.hit_store import SortedLines
 from hitmill.plans.reimports import LineLedger, OverlappingLogs
 from hitmill.plans.salvage import mended_records, salvage
@@ -12,8 +16,9 @@ from hitmill.rules import RuleSet
 from hitmill.settings import ImportSettings
 from hitmill.sources.log_files import LogSet
 from hitmill.sources.tables import SCHEMAS
+from hitmill.storage import scratch
 from tests.fake_tracker import TRACKER, FakeTracker
-from tests.support import evaluate, lines, log_line, stopped_at_commit
+from tests.support import LARGE_SCALE_PLANS, evaluate, lines, log_line, plan_of, spark_settings, stopped_at_commit
 
 
 @pytest.fixture
@@ -92,3 +97,27 @@ def test_salvage_finds_whole_objects_and_adds_their_hits_once(spark, settings, t
 def test_long_objects_are_found_whole_after_a_megabyte_of_false_starts(spark):
     records = [log_line(http_referer="ü" * length) for length in (*range(60, 110), 5000)]
     assert evaluate(spark, mended_records, ['{"a" ' * 200_000 + "".join(records)]) == [records]
+
+
+def test_a_backfill_of_more_lines_than_can_be_broadcast_shuffles_only_due_hits(spark, settings, tmp_path):
+    tracker, ledger = FakeTracker(tmp_path / "posts"), LineLedger(spark, str(tmp_path / "ledger"))
+    with (
+        spark_settings(spark, LARGE_SCALE_PLANS | {BROADCAST_ROWS.setting: "3"}),
+        mock.patch.object(scratch, "write_parquet", wraps=scratch.write_parquet) as stored,
+    ):
+        ledger.backfill(logs(spark, {1: "acdbefg"}), settings, tracker)
+        plans = "".join(plan_of(call.args[0], "formatted") for call in stored.call_args_list)
+    assert [url[-1] for url in tracker.urls()] == [*"cdefg"]
+    assert sorted(row.line_no for row in ledger.delivered().collect()) == [2, 3, 5, 6, 7]
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans)
+    assert shuffled and not any(re.search(r"\bhit#", columns) for columns in shuffled)
+
+
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_bitmaps_choose_exactly_the_given_lines(spark, broadcast_rows):
+    numbers = [-(2**63), *range(-300, 600), 2**40, 2**63 - 1]
+    rows, schema = [(file_id, number) for file_id in (1, 2) for number in numbers], "file_id bigint, line_no bigint"
+    chosen = [row for row in rows if row[0] == 1 and row[1] % 3 and not 64 <= row[1] < 128] + [(2, 63)]
+    with spark_settings(spark, {BROADCAST_ROWS.setting: broadcast_rows}):
+        found = line_keys.only_lines(*(spark.createDataFrame(some * 2, schema) for some in (rows, chosen)))
+        assert sorted(map(tuple, found.collect())) == sorted(chosen * 2)
