@@ -5,10 +5,11 @@ import json
 import sys
 import time
 from pathlib import Path
+from unittest import mock
 
 from pyspark import cloudpickle
 
-from hitmill.delivery.transport import Tracker, Transport
+from hitmill.delivery.transport import Sender, Tracker, Transport
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,3 +42,18 @@ class FakeTracker(Transport):
     def urls(self):
         """The URL of every hit received."""
         return [hit["url"] for post in self.posts() for hit in post["requests"]]
+
+
+@contextlib.contextmanager
+def noted_chunks(folder):
+    """Yield a list that gets the sizes, in bytes, of the chunks of bodies that delivery tasks were handed."""
+
+    class NotingSender(Sender):
+        def __call__(self, chunks):
+            return super().__call__((folder / str(chunk.nbytes)).touch() or chunk for chunk in chunks)
+
+    folder.mkdir()
+    sizes = []
+    with mock.patch("hitmill.delivery.ledger.Sender", NotingSender):
+        yield sizes
+    sizes.extend(int(path.name) for path in folder.iterdir())
