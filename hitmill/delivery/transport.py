@@ -162,9 +162,11 @@ class Sender:
         with contextlib.closing(_Connection(self.tracker, self.transport)) as connection:
             for chunk in chunks:
                 receipts = []
-                for batch in chunk.to_pylist():
+                for place in range(len(chunk)):
                     if connection.posts == self.stop_after:
                         break
+                    # As Python text a body can take four times its bytes, so only one is decoded at a time.
+                    (batch,) = chunk.slice(place, 1).to_pylist()
                     receipt = journal.receipt(batch | {"run": self.run}, connection.post)
                     receipts.append(receipt | {"sent_at": datetime.datetime.fromisoformat(receipt["sent_at"])})
                 yield pa.RecordBatch.from_pylist(receipts, schema=RECEIPT)

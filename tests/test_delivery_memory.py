@@ -1,11 +1,14 @@
 """A delivery task holds few request bodies, however many it posts. The oversized hits are made up for the tests."""
 
+import tracemalloc
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import DeliveryLedger
+from hitmill.delivery.transport import Sender
 from tests.fake_tracker import TRACKER, FakeTracker, noted_chunks
 
 MB = 1 << 20
@@ -34,3 +37,18 @@ def test_a_stopped_and_a_resumed_run_hand_bodies_over_a_few_at_a_time(spark, tmp
     assert len(tracker.posts()) == ledger.acknowledged().count() == 24
     assert max(sizes) < 4 * MB
     assert spark.conf.get(BATCH_BYTES, None) is None
+
+
+def test_a_task_decodes_one_body_at_a_time(tmp_path):
+    body = '{"requests":[{"url":"\U0001f600' + "x" * (MB // 8) + '"}]}'
+    chunk = pa.RecordBatch.from_pylist([{"file_id": 1, "batch_no": n, "attempt": 1, "body": body} for n in range(100)])
+    sender = Sender(TRACKER, FakeTracker(tmp_path / "posts"), str(tmp_path / "journal"), "run")
+    tracemalloc.start()
+    try:
+        (receipts,) = sender([chunk])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert receipts["batch_no"].to_pylist() == [*range(100)]
+    assert set(receipts["http_status"].to_pylist()) == {200}
+    assert peak < chunk.nbytes / 2
