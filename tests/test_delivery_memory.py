@@ -1,5 +1,6 @@
 """A delivery task holds few request bodies, however many it posts. The oversized hits are made up for the tests."""
 
+import datetime
 import tracemalloc
 from dataclasses import replace
 
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 
 from hitmill.delivery.ledger import DeliveryLedger
 from hitmill.delivery.transport import Sender
+from hitmill.rules import RuleSet
+from hitmill.settings import ImportSettings
+from hitmill.sources.log_files import LogSet
+from hitmill.sources.tables import SCHEMAS
+from hitmill.streaming.imports import FileImport
+from hitmill.streaming.replay import Replay, backfill
 from tests.fake_tracker import TRACKER, FakeTracker, noted_chunks
+from tests.support import lines, log_line
 
 MB = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -52,3 +60,15 @@ def test_a_task_decodes_one_body_at_a_time(tmp_path):
     assert receipts["batch_no"].to_pylist() == [*range(100)]
     assert set(receipts["http_status"].to_pylist()) == {200}
     assert peak < chunk.nbytes / 2
+
+
+def test_a_stream_hands_bodies_over_a_few_at_a_time(spark, tmp_path):
+    arrival = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
+    files = spark.createDataFrame([(1, "1.log", 1, arrival, True)], SCHEMAS["log_files"])
+    archive = LogSet(files, lines(spark, *[log_line(http_referer="x" * (MB // 8))] * 80))
+    settings = ImportSettings(RuleSet.from_lists(paths=["/admin"]), tracker=ONE_CONNECTION, batch_size=4)
+    job = FileImport(spark, str(tmp_path / "job"), archive.only, settings, FakeTracker(tmp_path / "posts"))
+    with noted_chunks(tmp_path / "chunks") as sizes:
+        backfill(job, Replay(files, "arrived_at"))
+    assert job.totals.read().first().hits_delivered == 80
+    assert max(sizes) < 4 * MB
