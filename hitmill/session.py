@@ -7,6 +7,13 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# For scans of logs. By default a file counts as 4 MB more than it holds, so a task takes 32 small logs at most,
+# and every named file is looked up by a task of its own. Opening a log costs about as much as parsing 16 kB.
+MANY_FILES = {
+    "spark.sql.files.openCostInBytes": "16k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 # By default Python is sent 64 MB at a time, and every task holds several copies of that outside the heap.
 SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 

@@ -1,13 +1,18 @@
 """Putting logs that are archived in tables back into text files, to import them as they first came."""
 
+import itertools
+import operator
+import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum
+from hitmill.session import MANY_FILES, SMALL_ARROW_BATCHES, default_settings
 from hitmill.sources.log_files import LogSet, number_lines
 from hitmill.sources.scanning import text_lines
 from hitmill.storage import files
@@ -18,7 +23,7 @@ _SHELVES = 256
 
 
 def restore_lines(archive: LogSet, folder: str, keep_line_numbers: bool = False) -> LogSet:
-    """Write each archived log as JSON-lines text in its own subfolder, and open that text.
+    """Write each archived log as a JSON-lines text file below a new folder, and open that text.
 
     A long log is written as several parts by several tasks. Lines are numbered afresh from 1
     unless `keep_line_numbers` asks for the archive's numbers, which may have gaps.
@@ -40,10 +45,7 @@ def lay_out(contents: DataFrame, folder: str) -> None:
 
     Content is compressed if its path ends like a compressed file's.
     """
-    if files.exists(contents.sparkSession, folder):
-        raise FileExistsError(folder)
-    files.make_folder(contents.sparkSession, folder)
-    location = files.qualified(contents.sparkSession, folder)
+    location = _made_anew(contents.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(location)
@@ -59,15 +61,64 @@ def lay_out(contents: DataFrame, folder: str) -> None:
     contents.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
+def joined_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], Iterator[pa.Buffer]]]:
+    """For each run of rows that agree in their other columns, all integers: those, and its `text` in pieces.
+
+    No value may be null. The pieces are views of the batches, so no line is copied or looked at.
+    """
+
+    def pieces() -> Iterator[tuple[tuple[int, ...], pa.Buffer]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([column.to_numpy() for column in batch.drop_columns("text").columns])
+            starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1)]
+            texts = batch["text"].cast(pa.large_binary())
+            _, offsets, content = texts.buffers()
+            offsets = np.frombuffer(offsets, np.int64, texts.offset + len(texts) + 1)[texts.offset :]
+            for start, end in itertools.pairwise([*starts, len(batch)]):
+                yield tuple(keys[start].tolist()), content[int(offsets[start]) : int(offsets[end])]
+
+    for key, run in itertools.groupby(pieces(), operator.itemgetter(0)):
+        yield key, (piece for _, piece in run)
+
+
+def _made_anew(spark: SparkSession, folder: str) -> str:
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    files.make_folder(spark, folder)
+    return files.qualified(spark, folder)
+
+
 def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
-    """Write each `value` as a line. These files are ordinary and nobody else writes them, so none needs routing."""
-    # Spark lists each top-level subfolder in a task of its own, so neighbouring logs share one.
-    shelf = F.pmod(F.shiftright("file_id", 3), F.lit(_SHELVES))
-    # The order must begin with the partition columns, or the writer replaces it with a sort of its own.
-    in_order = texts.withColumn("shelf", shelf).sortWithinPartitions("shelf", "file_id", "line_no")
-    in_order.select("shelf", "file_id", "value").write.partitionBy("shelf", "file_id").text(folder)
-    file_id = F.substring_index(F.substring_index("position.part", "=", -1), "/", 1).cast("bigint")
-    return text_lines(texts.sparkSession, [folder]).select(file_id.alias("file_id"), "position", "line")
+    """Write each `value` as a line. These files are ordinary and nobody else writes them, so none needs routing.
+
+    Spark's own writer would need a folder for every log, and commit them one by one. Here each task
+    publishes its files itself, under names that a second attempt would give the same content.
+    """
+    spark, location = texts.sparkSession, _made_anew(texts.sparkSession, folder)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (system, root), shelves = file_system(location), set()
+        for (file_id, part), pieces in joined_texts(batches):
+            # Subfolders are listed in parallel. Neighbouring logs share one, so that few logs need few.
+            if (shelf := f"{root}/{(file_id >> 3) % _SHELVES}") not in shelves:
+                system.create_dir(shelf)
+                shelves.add(shelf)
+            with system.open_output_stream(draft := f"{shelf}/_{uuid.uuid4().hex}.draft") as file:
+                for piece in pieces:
+                    file.write(piece)
+            system.move(draft, f"{shelf}/{file_id}.{part}.jsonl")
+        yield from ()
+
+    text = F.concat(F.coalesce("value", F.lit("")), F.lit("\n")).cast("binary").alias("text")
+    in_order = texts.where(F.isnotnull("file_id")).sortWithinPartitions("file_id", "line_no")
+    parts = in_order.select(F.col("file_id").cast("bigint"), F.spark_partition_id().alias("part"), text)
+    with default_settings(spark, SMALL_ARROW_BATCHES | MANY_FILES):
+        parts.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+        lines = text_lines(spark, [folder])
+    file_id = F.substring_index(F.substring_index("position.part", "/", -1), ".", 1).cast("bigint")
+    # Of the long URI, only the part's number is needed from here on.
+    part = F.substring_index(F.substring_index("position.part", ".", -2), ".", 1)
+    return lines.select(file_id.alias("file_id"), F.col("position").withField("part", part).alias("position"), "line")
 
 
 def _renumber(lines: DataFrame, archived: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hitmill.operators.files import line_number_shift, lines_of
 from hitmill.operators.skew import broadcast_if_few
+from hitmill.session import MANY_FILES, default_settings
 from hitmill.sources.listing import list_files
 from hitmill.sources.scanning import Step, scan_files
 from hitmill.storage.scratch import materialize
@@ -52,7 +53,8 @@ class LogSet(Logs):
     numbered: Callable[[DataFrame], DataFrame] = lambda lines: lines
 
     def scan(self, step: Step) -> DataFrame:
-        return materialize(step(self.lines), "scanned")
+        with default_settings(self.lines.sparkSession, MANY_FILES):
+            return materialize(step(self.lines), "scanned")
 
     def only(self, files: DataFrame) -> Self:
         lines = lines_of(self.lines, files) if "line_no" in self.lines.columns else self.lines

@@ -7,6 +7,7 @@ import ipaddress
 import itertools
 import json
 import math
+import uuid
 from unittest import mock
 
 import duckdb
@@ -168,6 +169,25 @@ def spark_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextlib.contextmanager
+def untuned_scans(spark):
+    """List and split files as Spark does by default. The list that is yielded gets the tasks of each stage."""
+    names = ("spark.sql.files.openCostInBytes", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    with spark_settings(spark, {name: spark.conf.get(name) for name in names}):
+        for name in names:
+            spark.conf.unset(name)
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            yield tasks
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert not any(spark.conf.get(name, None) for name in names)
+    status = context.statusTracker()
+    stages = (stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds)
+    tasks.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
 @contextlib.contextmanager
 def stopped_at_commit(number, raised=InterruptedError):
     """Expect the block to fail, as in a crash, just before its n-th table commit would be published."""
