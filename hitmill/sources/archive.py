@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitmill.operators.files import with_stretch
+from hitmill.operators.files import lines_of, with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum
 from hitmill.session import MANY_FILES, SMALL_ARROW_BATCHES, default_settings
 from hitmill.sources.log_files import LogSet, number_lines
@@ -122,9 +122,17 @@ def _write_and_scan(texts: DataFrame, folder: str) -> DataFrame:
 
 
 def _renumber(lines: DataFrame, archived: DataFrame) -> DataFrame:
-    """Give the n-th line of each file the n-th lowest of its archived numbers. The result is stored."""
-    numbers = with_stretch(archived.select("file_id", "line_no"))
-    in_order = OrderedGroups.sliced_by(numbers, ["file_id"], ["line_no"], "stretch")
+    """Give the n-th of each file's stored lines the n-th lowest of its archived numbers.
+
+    Files that the archive numbers from 1 without gaps are right as they are. Only the others are joined and stored.
+    """
+    numbers, count = archived.select("file_id", "line_no"), F.count("*")
+    is_plain = (F.count_distinct("line_no") == count) & (F.min("line_no") == 1) & (F.max("line_no") == count)
+    kinds = materialize(numbers.groupBy("file_id").agg(is_plain.alias("is_plain")), "numberings")
+    if (gapped := kinds.where(~F.col("is_plain"))).isEmpty():
+        return lines
+    in_order = OrderedGroups.sliced_by(lines_of(numbers, gapped), ["file_id"], ["line_no"], "stretch")
     ranked = in_order.with_columns(_rank=running_sum(F.lit(1))).rows.drop("stretch")
-    renumbered = lines.withColumnRenamed("line_no", "_rank").join(ranked, ["file_id", "_rank"]).drop("_rank")
-    return materialize(renumbered, "renumbered-lines")
+    renumbered = lines_of(lines, gapped).withColumnRenamed("line_no", "_rank").join(ranked, ["file_id", "_rank"])
+    plain = lines_of(lines, kinds.where("is_plain")).select(lines.columns)
+    return plain.union(materialize(renumbered.select(lines.columns), "renumbered-lines"))

@@ -38,3 +38,14 @@ def test_restored_lines_keep_their_order_across_parts_and_batches(spark, tmp_pat
     assert in_order(read_numbered_lines(logs)) == [*long, (2**40, 1, ""), (2**40, 2, " a\tb"), (2**40, 3, "")]
     with pytest.raises(FileExistsError):
         restore_lines(archive, str(tmp_path / "logs"))
+
+
+def test_only_logs_with_gaps_are_stored_again_to_get_their_numbers(spark, tmp_path):
+    numbers = {1: [1, 2, 3], 2: [1, 2, 70_000], 3: [0, 2], 4: [1, 1, 3], 5: [1]}
+    rows = [(file_id, number, f"{file_id}:{number}") for file_id in numbers for number in numbers[file_id]]
+    logs = restore_lines(archive_of(spark, rows), str(tmp_path / "logs"), keep_line_numbers=True)
+    stored = logs.scan(lambda lines: lines)
+    numbered = logs.numbered(stored)
+    assert in_order(numbered) == rows
+    copied = spark.read.parquet(*(path for path in numbered.inputFiles() if "/renumbered-lines-" in path))
+    assert {row.file_id for row in copied.collect()} == {2, 3, 4}
