@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hitmill.limits import FILES_PER_SCAN, SPLIT_BYTES
 from hitmill.operators.skew import join_lookup
+from hitmill.session import MANY_FILES, default_settings
 from hitmill.sources.listing import changed_files
 from hitmill.sources.reading import is_compressed, read_whole_files
 from hitmill.storage.scratch import materialize
@@ -88,7 +89,8 @@ def _scanned_by_spark(spark: SparkSession, files: list[Row], step: Step) -> list
     """The stored result for those of the files that Spark can read, if there are any."""
     while files:
         try:
-            return [materialize(step(_lines_from_spark(spark, files)), "scanned")]
+            with default_settings(spark, MANY_FILES):
+                return [materialize(step(_lines_from_spark(spark, files)), "scanned")]
         except (Py4JJavaError, PySparkException) as failure:
             if not _FAILED_READ.search(message := str(failure)):
                 raise
