@@ -13,7 +13,7 @@ from hitmill.delivery.transport import ACKNOWLEDGED, RECEIPT, HttpTransport, Sen
 from hitmill.functions.values import quotient
 from hitmill.limits import BATCHES_PER_TASK
 from hitmill.operators.skew import broadcast_if_few
-from hitmill.session import SMALL_ARROW_BATCHES, default_settings
+from hitmill.session import SMALL_ARROW_BATCHES, sizes_at_most
 from hitmill.storage import files
 from hitmill.storage.buckets import BucketedTable
 from hitmill.storage.scratch import materialize, new_folder, scratch_scope
@@ -124,7 +124,7 @@ class DeliveryLedger:
     def _post(self, wave: DataFrame, sender: Sender) -> None:
         """Post a wave and commit its receipts, after which its journal is no longer needed."""
         # A stream runs its increments in a session of their own, so the bound is set on that of the wave.
-        few_bodies_at_once = default_settings(wave.sparkSession, SMALL_ARROW_BATCHES)
+        few_bodies_at_once = sizes_at_most(wave.sparkSession, SMALL_ARROW_BATCHES)
         with few_bodies_at_once, files.folder_until_success(self._spark, sender.journal_folder):
             receipts = wave.mapInArrow(sender, from_arrow_schema(RECEIPT))
             self._receipts.append(receipts, load=sender.journal_folder.rpartition("/")[2])

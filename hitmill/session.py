@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 import contextlib
+import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,24 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextlib.contextmanager
+def sizes_at_most(spark: SparkSession, bounds: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use these sizes in bytes, except where the session has chosen smaller ones."""
+    chosen = {name: spark.conf.get(name, bound) for name, bound in bounds.items()}
+    larger = [name for name, bound in bounds.items() if _in_bytes(chosen[name]) > _in_bytes(bound)]
+    for name in larger:
+        spark.conf.set(name, bounds[name])
+    try:
+        with default_settings(spark, bounds):
+            yield
+    finally:
+        for name in larger:
+            spark.conf.set(name, chosen[name])
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings spell it, such as `1024`, `256k` or `64MB`."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -17,7 +17,7 @@ from hitmill.sources.tables import SCHEMAS
 from hitmill.streaming.imports import FileImport
 from hitmill.streaming.replay import Replay, backfill
 from tests.fake_tracker import TRACKER, FakeTracker, noted_chunks
-from tests.support import lines, log_line
+from tests.support import lines, log_line, spark_settings
 
 MB = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -72,3 +72,17 @@ def test_a_stream_hands_bodies_over_a_few_at_a_time(spark, tmp_path):
         backfill(job, Replay(files, "arrived_at"))
     assert job.totals.read().first().hits_delivered == 80
     assert max(sizes) < 4 * MB
+
+
+@pytest.mark.parametrize(("chosen", "most"), [("64MB", 4 * MB), ("256k", MB)])
+def test_a_session_can_lower_the_bound_of_a_stream_but_not_raise_it(spark, tmp_path, chosen, most):
+    arrival = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
+    files = spark.createDataFrame([(1, "1.log", 1, arrival, True)], SCHEMAS["log_files"])
+    archive = LogSet(files, lines(spark, *[log_line(http_referer="x" * (MB // 8))] * 80))
+    settings = ImportSettings(RuleSet.from_lists(paths=["/admin"]), tracker=ONE_CONNECTION, batch_size=4)
+    job = FileImport(spark, str(tmp_path / "job"), archive.only, settings, FakeTracker(tmp_path / "posts"))
+    with spark_settings(spark, {BATCH_BYTES: chosen}), noted_chunks(tmp_path / "chunks") as sizes:
+        backfill(job, Replay(files, "arrived_at"))
+        assert spark.conf.get(BATCH_BYTES) == chosen
+    assert job.totals.read().first().hits_delivered == 80
+    assert max(sizes) < most
