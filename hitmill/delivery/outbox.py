follow_live_logs: stop going over the same lines again

Symptom: A run parsed a log again from before its refused hits, added up the line chains once for the keys and once for the bookmarks, and counted its new lines twice.
Evidence: In the event log for 101,700 lines, the three runs parsed 134,492 lines and scanned that stored copy up to seven times each; 2,148,143 rows were read in all.
Fix: Bookmarks also remember the place after owed lines and go back only when an owed file is gone. Chains per stretch and totals per file are stored once and shared, and a first run stores its keys once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2262 -> 2014 s, shuffle 8.48 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.61 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 9228 -> 7576 s, shuffle 51.79 -> 49.10 GB, spill 0.95 -> 1.07 GB, read 49.18 -> 33.65 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 561 -> 519 MB; with hot keys, at 1 GB of input CPU 2257 -> 1918 s, shuffle 8.48 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 5.61 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -39,12 +39,22 @@ class Dispatch:
 
     `files` are the given file states with their `new_hits`, and an `absent` row for each earlier file that was
     still owed hits. `batches` has the status of every post. `own_lines` are the lines that no other file
-    brought first, each with whether it `is_new` in this run.
+    brought first, each with whether it `is_new` in this run. `own_totals` has, for each file with such lines,
+    their number as `own_hits`, the `new_hits` among them and the `first_own_line`.
     """
 
     files: DataFrame
     batches: DataFrame
     own_lines: DataFrame
+    own_totals: DataFrame
+
+
+@dataclass(frozen=True)
+class Debts:
+    """The `hits` that are owed as a run begins, and the stored ids of their files that are `gone`; None if none are."""
+
+    hits: DataFrame | None = None
+    gone: DataFrame | None = None
 
 
 class Outbox:
@@ -65,6 +75,14 @@ class Outbox:
         """The hits that the tracker has yet to acknowledge, with their `file_id` and `line_no`."""
         return self._owed()[0]
 
+    def debts(self, present: DataFrame) -> Debts:
+        """What the next run must make good, if it finds the files with these ids."""
+        owed, refused = self._owed()
+        if refused is None:
+            return Debts()
+        gone = materialize(refused.select("file_id").join(present, "file_id", "left_anti").distinct(), "absent-files")
+        return Debts(owed, None if gone.isEmpty() else gone)
+
     def send(
         self,
         states: DataFrame,
@@ -73,27 +91,31 @@ class Outbox:
         settings: ImportSettings,
         transport: Transport | None = None,
         precedence: tuple[str, ...] = (),
+        debts: Debts | None = None,
     ) -> Dispatch:
         """Post the hits of unclaimed lines and all that are owed. The number of the run is every post's `attempt`.
 
         `keyed` has the `key`, `shelf` and `day` of the kept lines of the files in `states`, and `hits` their fields. A
         line goes to the accepted file that comes first by the file columns of `precedence`, then by id.
+        A caller who has just asked for the `debts` can pass them, so that they are not worked out again.
         """
         self._open(settings)
         ranks = ["is_refused", *precedence]
         ranked = lines_of(keyed, states.withColumn("is_refused", ~is_accepted()), ranks)
         holders = materialize(first_holders(ranked, *ranks), "holders")
-        own = materialize(self._own_lines(holders.where(~F.col("is_refused"))), "own-lines")
-        new_lines = own.where("is_new")
-        count = new_lines.count()
-        new_hits = hits.join(broadcast_if_few(new_lines, count), LINE_KEY)
-        return self._post(states, holders, own, new_hits if count else new_hits.limit(0), settings, transport)
+        own = self._own_lines(holders.where(~F.col("is_refused")))
+        totals = materialize(_own_totals(own), "own-totals")
+        count = totals.agg(F.sum("new_hits")).first()[0] or 0
+        new_hits = hits.join(broadcast_if_few(own.where("is_new"), count), LINE_KEY)
+        new_hits = new_hits if count else new_hits.limit(0)
+        return self._post(states, holders, own, totals, new_hits, debts or self.debts(states), settings, transport)
 
     def send_owed(self, states: DataFrame, settings: ImportSettings, transport: Transport | None = None) -> Dispatch:
         """A run that has read no line, and so posts only what is owed."""
         self._open(settings)
         nothing = self._dispatch.read().limit(0)
-        return self._post(states, nothing, nothing.select(_OWN), nothing, settings, transport)
+        own = nothing.select(_OWN)
+        return self._post(states, nothing, own, _own_totals(own), nothing, self.debts(states), settings, transport)
 
     def _open(self, settings: ImportSettings) -> None:
         self._require_destination(settings.required_tracker(), settings.site_id)
@@ -114,16 +136,17 @@ class Outbox:
         states: DataFrame,
         holders: DataFrame,
         own: DataFrame,
+        totals: DataFrame,
         new_hits: DataFrame,
+        debts: Debts,
         settings: ImportSettings,
         transport: Transport | None,
     ) -> Dispatch:
         """Commit the new and the owed hits as this run's dispatch, and post it."""
-        due, (owed, refused) = new_hits.select(_DUE), self._owed()
-        if refused is not None:
-            gone = refused.select("file_id").join(states, "file_id", "left_anti")
-            if not (gone := materialize(gone.distinct(), "absent-files")).isEmpty():
-                owed = _handed_on(owed, gone, holders)
+        due, owed = new_hits.select(_DUE), debts.hits
+        if owed is not None:
+            if debts.gone is not None:
+                owed = _handed_on(owed, debts.gone, holders)
                 states = self._with_absent(states, owed)
             due = due.union(owed)
 
@@ -132,8 +155,8 @@ class Outbox:
         self._note_claims()
         batches, tracker = encode_file_batches(self._dispatch.read()), settings.required_tracker()
         status = self.ledger.post_all(batches, tracker, transport, self._run(), attempt=self._dispatch.version)
-        counts = own.where("is_new").groupBy("file_id").agg(F.count("*").alias("new_hits"))
-        return Dispatch(states.join(counts, "file_id", "left").fillna({"new_hits": 0}), status, own)
+        counted = states.join(totals.select("file_id", "new_hits"), "file_id", "left").fillna({"new_hits": 0})
+        return Dispatch(counted, status, own, totals)
 
     def _run(self) -> str:
         return f"dispatch-{self._dispatch.version}"
@@ -147,7 +170,8 @@ class Outbox:
         owners = self._claims.matching(holders, ["key"]).select("key", F.col("file_id").alias("owner"))
         lines = holders.join(owners, "key", "left").withColumn("is_new", F.isnull("owner"))
         own = lines.where(F.col("is_new") | (F.col("owner") == F.col("file_id")))
-        return own.select(_OWN)
+        # Before the first dispatch nothing is claimed, so the stored holders serve as they are.
+        return materialize(own.select(_OWN), "own-lines") if self._dispatch.version else own.select(_OWN)
 
     def _with_absent(self, states: DataFrame, owed: DataFrame) -> DataFrame:
         gone = owed.select("file_id").distinct().join(states, "file_id", "left_anti")
@@ -164,6 +188,11 @@ class Outbox:
             raise ValueError(f"this ledger serves {served}; use a new one, or edit {note} if the tracker has moved")
 
 
+def _own_totals(own: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("own_hits"), F.count_if("is_new").alias("new_hits")
+    return own.groupBy("file_id").agg(*counts, F.min("line_no").alias("first_own_line"))
+
+
 def _handed_on(owed: DataFrame, gone: DataFrame, holders: DataFrame) -> DataFrame:
     """Owed hits, of which those whose file is `gone` pass to the file that now holds their line, if any does."""
     heirs = holders.select("key", F.struct(*LINE_KEY).alias("heir"))

@@ -4,7 +4,7 @@ Each gives a line a `key` of 16 bytes, and a `shelf` that follows from the key a
 lines share, so that lasting state can keep them together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitmill.limits import BROADCAST_ROWS
@@ -17,6 +17,8 @@ LINE_KEY = ["file_id", "line_no"]
 # The numbers that a chain of lines comes to.
 CHAIN = ("_high", "_low", "shelf")
 
+_STRETCH = ["file_id", "stretch"]
+
 # So many characters of an ISO 8601 time name its minute.
 _MINUTE_LENGTH = 16
 
@@ -29,24 +31,32 @@ def keyed_by_number(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"key": _packed(*LINE_KEY), "shelf": F.col("file_id")})
 
 
-def keyed_by_content(lines: DataFrame, skipped_chain: Column | None = None) -> DataFrame:
+def keyed_by_content(
+    lines: DataFrame, skipped_chain: Column | None = None, chains: DataFrame | None = None
+) -> DataFrame:
     """Lines are the same if their files agree from the start through them, whatever these are called.
 
     It takes all lines of each file, with the `digest` of their text. A key chains the digests up to its
     line, each scrambled with its number. The chain is an exclusive or, so every stretch of a long file
     works out a digest of its own block, and needs nothing of the stretches before it but theirs.
     Likewise, a file's first lines may be left out if `skipped_chain` is a struct of their `CHAIN`.
+    A caller who has stored the `chains_of` these lines can pass them as `chains`, which saves a pass.
     """
-    in_order = OrderedGroups.sliced_by(with_stretch(lines), ["file_id"], ["line_no"], "stretch")
+    chains = (chains_of(lines) if chains is None else chains).where(F.isnotnull("stretch"))
+    earlier = Window.partitionBy("file_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*(F.coalesce(F.bit_xor(name).over(earlier), F.lit(0)).alias(name) for name in CHAIN))
+    placed = with_stretch(lines).join(chains.select(*_STRETCH, before.alias("_before")), _STRETCH)
+    in_order = OrderedGroups(placed, _STRETCH, ["line_no"])
     chained = in_order.with_columns(**{name: running_xor(link) for name, link in _links().items()}).rows
+    chained = chained.withColumns({name: F.col(name).bitwiseXOR(F.col("_before")[name]) for name in CHAIN})
     if skipped_chain is not None:
         chained = chained.withColumns({name: F.col(name).bitwiseXOR(skipped_chain[name]) for name in CHAIN})
-    return chained.withColumn("key", _packed("_high", "_low")).drop("_high", "_low", "digest")
+    return chained.withColumn("key", _packed("_high", "_low")).drop("_high", "_low", "_before", "digest")
 
 
 def chains_of(lines: DataFrame) -> DataFrame:
-    """Each `file_id` with the `CHAIN` of its given lines. Those of two parts of a file combine by exclusive or."""
-    return lines.groupBy("file_id").agg(*(F.bit_xor(link).alias(name) for name, link in _links().items()))
+    """The `CHAIN` of the given lines of each `file_id` and `stretch`. Those of one file combine by exclusive or."""
+    return with_stretch(lines).groupBy(_STRETCH).agg(*(F.bit_xor(link).alias(name) for name, link in _links().items()))
 
 
 def keyed_by_text(lines: DataFrame) -> DataFrame:

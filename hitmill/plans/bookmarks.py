@@ -27,35 +27,50 @@ _FIELDS = ("length", "checksum", *CHAIN, *COUNTS)
 
 
 class Bookmarks:
-    """For each `first_line` that some log has, one `bookmark`. They hold only under the rules of one digest."""
+    """For each `first_line` that some log has, a `bookmark` before its owed lines and the `latest` one.
+
+    They hold only under the rules of one digest.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         bookmark = ", ".join(f"{name}: bigint" for name in _FIELDS)
-        self._table = StoredTable(spark, folder, f"first_line bigint, rules string, bookmark struct<{bookmark}>")
-
-    def under(self, rules: str) -> DataFrame:
-        """Those that were set under these rules."""
+        places = f"bookmark struct<{bookmark}>, latest struct<{bookmark}>"
+        self._table = StoredTable(spark, folder, f"first_line bigint, rules string, {places}")
+
+    def under(self, rules: str, past_owed: bool = False) -> DataFrame:
+        """One `bookmark` per log that was set under these rules: the latest if owed lines need not be read again."""
+        chosen = F.coalesce("latest", "bookmark") if past_owed else F.col("bookmark")
+        return self._stored(rules).select("first_line", chosen.alias("bookmark"))
+
+    def advance(self, reached: DataFrame, owed: DataFrame, listed: DataFrame, rules: str) -> None:
+        """Move each to the furthest place `reached`, if any, and forget those whose log is no longer listed.
+
+        Of a log whose `first_line` is among the `owed` ones, only the latest moves.
+        """
+        earlier = self._stored(rules).join(listed, "first_line", "left_semi")
+        marked = reached.join(owed.select("first_line", F.lit(True).alias("is_owed")).distinct(), "first_line", "left")
+        settled = F.when(F.isnull("is_owed"), F.col("bookmark")).alias("bookmark")
+        moved = marked.select("first_line", settled, F.col("bookmark").alias("latest"))
+        both = earlier.withColumn("is_new", F.lit(False)).unionByName(moved.withColumn("is_new", F.lit(True)))
+        furthest = map(_furthest, ("bookmark", "latest"))
+        self._table.replace(both.groupBy("first_line").agg(*furthest).withColumn("rules", F.lit(rules)))
+
+    def _stored(self, rules: str) -> DataFrame:
         return self._table.read().where(F.col("rules") == rules).drop("rules")
 
-    def advance(self, reached: DataFrame, listed: DataFrame, rules: str) -> None:
-        """Move each to the furthest place `reached`, if any, and forget those whose log is no longer listed."""
-        earlier = self.under(rules).join(listed, "first_line", "left_semi")
-        both = earlier.withColumn("is_new", F.lit(False)).unionByName(reached.withColumn("is_new", F.lit(True)))
-        furthest = F.max(F.struct("is_new", "bookmark"))["bookmark"].alias("bookmark")
-        self._table.replace(both.groupBy("first_line").agg(furthest).withColumn("rules", F.lit(rules)))
-
 
 @dataclass(frozen=True)
 class ResumedLogs:
     """Logs that have been judged from their bookmarks on.
 
     `files` are the states of the whole files. `lines` are the judged lines beyond the bookmarks, numbered within
-    the whole file, each with the `skipped_chain` of the lines before those. `reached` has the `first_line` and a
-    new `bookmark` of each accepted file that may grow further.
+    the whole file, each with the `skipped_chain` of the lines before those. `chains` are the stored `chains_of`
+    these lines. `reached` has the `first_line` and a new `bookmark` of each accepted file that may grow further.
     """
 
     files: DataFrame
     lines: DataFrame
+    chains: DataFrame
     reached: DataFrame
 
     @classmethod
@@ -70,7 +85,9 @@ class ResumedLogs:
         skipped = {"skipped_lines": bookmark["found"], "skipped_chain": chain}
         lines = lines_of(judged.lines, placed.withColumns(skipped), [*skipped])
         lines = lines.withColumn("line_no", F.col("line_no") + F.col("skipped_lines")).drop("skipped_lines", "stretch")
-        return cls(states.select(judged.files.columns).drop("bookmark", "checksums"), lines, _reached(states, lines))
+        chains = materialize(chains_of(lines), "chains")
+        files = states.select(judged.files.columns).drop("bookmark", "checksums")
+        return cls(files, lines, chains, _reached(states, chains))
 
 
 def _with_proven_bookmarks(files: DataFrame, bookmarks: DataFrame) -> DataFrame:
@@ -110,12 +127,17 @@ def _whole_states(states: DataFrame, replaced: DataFrame) -> DataFrame:
     return counted.withColumn("first_bad_line", F.col("first_bad_line") + bookmark["found"])
 
 
-def _reached(states: DataFrame, lines: DataFrame) -> DataFrame:
+def _reached(states: DataFrame, chains: DataFrame) -> DataFrame:
     sound = states.where(is_accepted() & F.isnull("is_replaced") & F.isnotnull("checksums.ended"))
     chain = {name: F.coalesce(name, F.lit(0)).bitwiseXOR(F.col("bookmark")[name]) for name in CHAIN}
     counts = {name: F.col(name) for name in COUNTS}
     bookmark = _bookmark(length=F.col("ended_bytes"), checksum=F.col("checksums.ended"), **chain, **counts)
-    return sound.join(chains_of(lines), "file_id", "left").select("first_line", bookmark.alias("bookmark"))
+    gained = chains.groupBy("file_id").agg(*(F.bit_xor(name).alias(name) for name in CHAIN))
+    return sound.join(gained, "file_id", "left").select("first_line", bookmark.alias("bookmark"))
+
+
+def _furthest(place: str) -> Column:
+    return F.max(F.when(F.isnotnull(place), F.struct("is_new", place)))[place].alias(place)
 
 
 def _bookmark(**fields: Column) -> Column:

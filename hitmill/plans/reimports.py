@@ -144,8 +144,8 @@ class OverlappingLogs:
         hits = kept_hits(judged.lines)
         keyed = with_day(keyed_by_text(hits.select(*LINE_KEY, "digest", "cdt")))
         dispatch = self.outbox.send(judged.files, keyed, hits, settings, transport, precedence=("arrived_at",))
-        summaries = F.count("*").alias("own"), F.min("line_no").alias("first_new_line")
-        own = dispatch.own_lines.groupBy("file_id").agg(*summaries)
+        summaries = F.col("own_hits").alias("own"), F.col("first_own_line").alias("first_new_line")
+        own = dispatch.own_totals.select("file_id", *summaries)
         status = file_status(dispatch.files, dispatch.batches).join(own, "file_id", "left")
         new_hits = F.coalesce("own", F.lit(0))
         return status.withColumns(if_accepted(new_hits=new_hits, known_hits=F.col("to_submit") - new_hits)).drop("own")

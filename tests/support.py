@@ -7,13 +7,16 @@ import ipaddress
 import itertools
 import json
 import math
+import re
 import uuid
+from collections import Counter
 from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
 from hitmill.queries.sql import statement
@@ -188,6 +191,20 @@ def untuned_scans(spark):
     tasks.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
 
 
+@contextlib.contextmanager
+def scratch_scans():
+    """The counter that is yielded gets, by label, how often the tables written in the block scan a scratch folder."""
+    write, scans = DataFrameWriter.parquet, Counter()
+
+    def counting(writer, *arguments, **options):
+        with spark_settings(writer._spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            scans.update(re.findall(r"FileScan parquet .*/([a-z-]+)-[0-9a-f]{12}\]", plan_of(writer._df)))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", counting):
+        yield scans
+
+
 @contextlib.contextmanager
 def stopped_at_commit(number, raised=InterruptedError):
     """Expect the block to fail, as in a crash, just before its n-th table commit would be published."""

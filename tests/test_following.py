@@ -17,7 +17,7 @@ from hitmill.settings import ImportSettings
 from hitmill.sources import scanning
 from hitmill.sources.log_files import LogFiles, open_logs
 from tests.fake_tracker import TRACKER, FakeTracker
-from tests.support import log_line, stopped_at_commit
+from tests.support import log_line, scratch_scans, stopped_at_commit
 
 
 def text(pages):
@@ -50,7 +50,7 @@ class Site:
         assert report.ok == all(row.ok for row in rows) == report.failures.isEmpty()
         return {Path(row.path).name: row[1:] for row in rows}
 
-    def reading(self, live=True):
+    def reading(self, live=True, transport=None):
         """How many lines a run parses, and each file's lines found, hits, first bad line and new hits."""
         parsed, judge = [], JudgedLogs.of
 
@@ -59,7 +59,7 @@ class Site:
             parsed.append(judged.lines.count())
             return judged
 
-        manner = {"transport": self.tracker, "ledger_folder": self.ledger, "live": live, "check": False}
+        manner = {"transport": transport or self.tracker, "ledger_folder": self.ledger, "live": live, "check": False}
         with mock.patch.object(JudgedLogs, "of", counting):
             files = run_import(self.spark, [str(self.logs)], self.settings, **manner).files
         rows = files.select("path", "found", "to_submit", "first_bad_line", "new_hits").collect()
@@ -87,6 +87,14 @@ def test_after_an_outage_growth_and_rotation_every_hit_has_arrived_once(site):
     assert sorted(receipts) == [(1, 1, 503), (1, 2, 503), (2, 2, 200), (2, 2, 200), (3, 1, 200), (3, 2, 200)]
 
 
+def test_keys_and_bookmarks_share_one_pass_and_a_first_run_stores_its_keys_once(site):
+    site.write(log=text("axb") + text("c")[:50], empty=b"")
+    with scratch_scans() as scans:
+        assert site.run() == {"log": ("accepted", 2, 2, 0, True), "empty": ("accepted", 0, 0, 0, True)}
+    # Line numbers, file states, chains, keys, and two for the numbered hits.
+    assert (scans["scanned"], scans["own-lines"]) == (6, 0)
+
+
 def test_files_share_their_lines_only_as_far_as_they_agree_from_the_start(site, large_scale_plans):
     site.write(log=text("abcd"), copy=text("abcd"), short=text("ab"))
     assert sum(new for _, new, *_ in site.run().values()) == 4
@@ -158,6 +166,16 @@ def test_only_the_gained_lines_of_a_log_are_parsed_though_all_are_counted(site):
     assert site.received() == "abcde"
 
 
+def test_owed_lines_are_parsed_again_only_to_find_who_holds_them_once_their_file_is_gone(site):
+    site.write(log=text("axb"))
+    assert site.reading(transport=site.outage) == (3, {"log": (3, 2, None, 2)})
+    site.write(other=text("c"))
+    assert site.reading(transport=site.outage) == (1, {"log": (3, 2, None, 0), "other": (1, 1, None, 1)})
+    (site.logs / "log").rename(site.logs / "log.1")
+    assert site.run() == {"log.1": ("accepted", 0, 2, 0, True), "other": ("accepted", 0, 1, 0, True)}
+    assert site.received() == "abc"
+
+
 def test_a_log_is_parsed_from_its_start_unless_it_goes_on_after_a_whole_known_line(site, large_scale_plans):
     half_ended = text("e")[:-1] + b"\r"
     site.write(edited=text("abc"), crlf=half_ended, unended=text("gh")[:-1], grown=text("jk"), tripled=text("m"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hitmill.operators import graphs, similarity
 from hitmill.operators.bloom import probe_bloom_filter, write_bloom_filter
-from hitmill.operators.line_keys import keyed_by_content
+from hitmill.operators.line_keys import chains_of, keyed_by_content
 from hitmill.operators.ordering import OrderedGroups, following, group_sum, latest, previous, running_sum
 from hitmill.operators.periods import join_periods
 from hitmill.operators.similarity import find_similar_partners
@@ -187,3 +187,15 @@ def test_moments_meet_exactly_the_periods_that_hold_them(spark):
     assert sorted(join_periods(rows, table, "at", ["key"]).collect()) == sorted(
         (key, at, n) for key, at in moments for n, own, since, until in periods if key == own and since <= at < until
     )
+
+
+def test_given_chains_carry_keys_across_stretches_also_for_repeated_and_unnumbered_lines(spark):
+    numbers = [-1, 1, 2, 2, 20_000, 20_001, 70_000, None]
+    rows = [(file_id, number, None if number == 20_001 else str(number)) for file_id in (1, None) for number in numbers]
+    lines = spark.createDataFrame(rows, "file_id bigint, line_no bigint, digest string")
+    whole = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    halves = (F.bit_xor(F.xxhash64(*names)).over(whole) for names in (("line_no", "digest"), ("digest", "line_no")))
+    plain = lines.dropna(subset=["file_id", "line_no"]).select("line_no", F.format_string("%016X%016X", *halves))
+    for chains in (None, chains_of(lines)):
+        keyed = keyed_by_content(lines, chains=chains)
+        assert sorted(keyed.select("line_no", F.hex("key")).collect()) == sorted(plain.collect())
