@@ -18,7 +18,16 @@ from hitmill.sources.log_files import LogSet
 from hitmill.sources.tables import SCHEMAS
 from hitmill.storage import scratch
 from tests.fake_tracker import TRACKER, FakeTracker
-from tests.support import LARGE_SCALE_PLANS, evaluate, lines, log_line, plan_of, spark_settings, stopped_at_commit
+from tests.support import (
+    LARGE_SCALE_PLANS,
+    evaluate,
+    lines,
+    log_line,
+    plan_of,
+    scratch_scans,
+    spark_settings,
+    stopped_at_commit,
+)
 
 
 @pytest.fixture
@@ -59,6 +68,21 @@ def test_a_backfill_sends_what_is_missing_once_despite_a_crash_and_another_batch
     assert (pages_sent(tracker), [hit.url[-1] for hit in ledger.retracted.read().collect()]) == ("af", ["c"])
 
 
+def test_a_backfill_picks_its_due_hits_once_also_among_repeated_and_unnumbered_lines(spark, settings, tmp_path):
+    plain, ledger = logs(spark, {1: "acd", 2: ""}), LineLedger(spark, str(tmp_path / "ledger"))
+    odd = [(1, 1, log_line(request_uri="/a")), (1, None, log_line(request_uri="/e")), (None, 1, None)]
+    same = replace(plain, lines=plain.lines.union(spark.createDataFrame(odd, SCHEMAS["log_lines"])))
+    changed, tracker = replace(settings, rules=RuleSet.from_lists(paths=["/c"])), FakeTracker(tmp_path / "posts")
+    with scratch_scans() as first:
+        ledger.backfill(same, settings, tracker)
+    with scratch_scans() as second:
+        actions = ledger.backfill(same, changed, tracker).actions
+    assert sorted(actions.select("line_no", "action").collect()) == [(1, "send"), (1, "send"), (2, "retract")]
+    assert "".join(sorted(pages_sent(tracker))) == "aacd"
+    # The judged lines give file states, keys and due hits; the keys give shelves and due lines.
+    assert (first["line-keys"], second["scanned"], second["line-keys"]) == (0, 3, 2)
+
+
 def test_overlapping_files_post_only_what_no_earlier_accepted_file_brought(spark, settings, tmp_path):
     tracker = FakeTracker(tmp_path / "posts")
 
