@@ -7,9 +7,10 @@ lines share, so that lasting state can keep them together.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitmill.limits import BROADCAST_ROWS
+from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
 from hitmill.operators.files import with_stretch
 from hitmill.operators.ordering import OrderedGroups, running_sum, running_xor
+from hitmill.operators.skew import HotKeys
 from hitmill.storage.scratch import materialize
 
 LINE_KEY = ["file_id", "line_no"]
@@ -61,7 +62,10 @@ def chains_of(lines: DataFrame) -> DataFrame:
 
 def keyed_by_text(lines: DataFrame) -> DataFrame:
     """Lines are the same if each is its file's n-th of one text. They need that text's `digest` and time, `cdt`."""
-    repeats = OrderedGroups.sliced_by(with_stretch(lines), ["file_id", "digest"], ["line_no"], "stretch")
+    known = lines.dropna(subset=[*LINE_KEY, "digest"])
+    # A file's first lines are too few to make a text hot, so the sample can skip them, and all short files.
+    later = known.where(~F.col("line_no").between(0, HOT_GROUP_ROWS.of(lines.sparkSession)))
+    repeats = OrderedGroups.with_hot_groups_split(known, HotKeys.find(later, ["file_id", "digest"]), ["line_no"])
     counted = repeats.with_columns(_occurrence=running_sum(F.lit(1))).rows
     key = _packed(F.xxhash64("_occurrence", "digest"), F.xxhash64("digest", "_occurrence"))
     shelf = F.xxhash64(F.substring("cdt", 1, _MINUTE_LENGTH))

@@ -6,8 +6,10 @@ from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from hitmill.limits import BROADCAST_ROWS
+from hitmill.limits import BROADCAST_ROWS, HOT_GROUP_ROWS
 from hitmill.operators import line_keys
 from hitmill.plans.hit_store import SortedLines
 from hitmill.plans.reimports import LineLedger, OverlappingLogs
@@ -96,6 +98,21 @@ def test_overlapping_files_post_only_what_no_earlier_accepted_file_brought(spark
     assert "".join(sorted(pages_sent(tracker))) == "cccdde"
 
 
+@pytest.mark.parametrize("hot_group_rows", ["10000", "3"])
+def test_text_keys_count_repeats_in_one_scan_unless_a_text_is_hot(spark, hot_group_rows):
+    repeats = [(1, number, "a") for number in (-5, 1, 2, 2, *range(100, 90_000, 1000))]
+    odd = [(1, 3, "b"), (2, 1, "a"), (1, None, "a"), (None, 1, "a"), (1, 4, None)]
+    rows = spark.createDataFrame(repeats + odd, "file_id bigint, line_no bigint, digest string")
+    rows = scratch.materialize(rows.withColumn("cdt", F.lit(None).cast("string")), "texts")
+    nth = F.row_number().over(Window.partitionBy("file_id", "digest").orderBy("line_no")).cast("bigint")
+    key = F.format_string("%016X%016X", F.xxhash64(nth, "digest"), F.xxhash64("digest", nth))
+    plain = rows.dropna(subset=["file_id", "line_no", "digest"]).select("file_id", "line_no", key)
+    with spark_settings(spark, {HOT_GROUP_ROWS.setting: hot_group_rows}):
+        keyed = line_keys.keyed_by_text(rows)
+    assert sorted(keyed.select("file_id", "line_no", F.hex("key")).collect()) == sorted(plain.collect())
+    assert (plan_of(keyed).count("FileScan") == 1) == (hot_group_rows == "10000")
+
+
 def test_salvage_finds_whole_objects_and_adds_their_hits_once(spark, settings, tmp_path):
     good, excluded = log_line(request_uri="/x"), log_line(request_uri="/a")
     damaged = {
